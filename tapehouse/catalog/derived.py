@@ -9,10 +9,10 @@ def _derived(name: str, columns: str, **settings) -> Table:
     return Table(name, "derived", Load.DERIVED, typed(columns), **settings)
 
 
-def _per_table(name: str, columns: str, *further_levels: str) -> Table:
+def _per_table(name: str, columns: str, *further_levels: str, **settings) -> Table:
     """A record with one folder per table, so that loads of different tables never touch the same file."""
     levels = ("table_name", *further_levels)
-    return _derived(name, f"table_name {columns}", key_column="table_name", partition_by=levels)
+    return _derived(name, f"table_name {columns}", key_column="table_name", partition_by=levels, **settings)
 
 
 RESEARCH_TABLES = (
@@ -82,8 +82,8 @@ NEWS_TABLES = (
 )
 
 PROGRESS_TABLES = (
-    _per_table("cursors", "key last_date last_seq:l"),
-    _per_table("manifest", "key date status n_rows:l n_codes:l n_bytes:l error load_id"),
+    _per_table("cursors", "key last_date last_seq:l", is_small=True),
+    _per_table("manifest", "key date status n_rows:l n_codes:l n_bytes:l error load_id", is_small=True),
     _per_table("stock_cursors", "ts_code last_date"),
     _per_table("rejected_responses", "seq:l ts_code win_start win_end verdict error load_id", "load_id"),
     _derived(

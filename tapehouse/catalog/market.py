@@ -39,6 +39,11 @@ def _panel(name: str, group: str, first_date: str, columns: str, **settings) ->
     return _dated(name, group, first_date, columns, kept=_NUMBERED_ARRIVAL, **settings)
 
 
+def _stock_list(name: str, first_date: str, columns: str, accepts: str | None = None) -> Table:
+    """A daily list of a few stocks. An empty list is an answer, unlike a day that was never loaded."""
+    return _dated(name, "stock", first_date, columns, accepts=accepts, records_empty_dates=True, counts_codes=True)
+
+
 def _snapshot(name: str, group: str, columns: str, **settings) -> Table:
     defaults = {"load": Load.SNAPSHOT, "order": ("ts_code",), "has_editions": True}
     return Table(name, group, columns=typed(columns), **defaults | settings)
@@ -81,6 +86,7 @@ def _minute_bars(name: str) -> Table:
         code_column="order_book_id",
         date_column="req_date",
         partition_by=("req_date", "trade_date"),
+        counts_codes=True,
         open_schema=True,
     )
 
@@ -97,6 +103,7 @@ STOCK_TABLES = (
         key_column="exchange",
         partition_by=("exchange",),
         unique_by=("exchange", "cal_date"),
+        is_small=True,
     ),
     _snapshot(
         "basic",
@@ -117,15 +124,8 @@ STOCK_TABLES = (
         limit_status:l""",
         optional=("turnover_rate_f", "volume_ratio", "pe", "ps", "ps_ttm", "dv_ratio", "dv_ttm", "free_share"),
     ),
-    _dated("stock_st", "stock", "20160101", "ts_code name trade_date type type_name", records_empty_dates=True),
-    _dated(
-        "suspend_d",
-        "stock",
-        "20000104",
-        "ts_code trade_date suspend_timing suspend_type",
-        accepts="suspend_type = 'S'",
-        records_empty_dates=True,
-    ),
+    _stock_list("stock_st", "20160101", "ts_code name trade_date type type_name"),
+    _stock_list("suspend_d", "20000104", "ts_code trade_date suspend_timing suspend_type", "suspend_type = 'S'"),
     _panel("stk_limit", "stock", "20070104", "trade_date ts_code pre_close:d up_limit:d down_limit:d"),
     _dated(
         "stk_holdertrade",

@@ -67,6 +67,8 @@ class Table:
         unique_by: Columns of which only the last arrival is kept.
         open_schema: Whether columns beyond the declared ones are stored and served.
         has_editions: Whether the table can be replaced whole.
+        is_small: Whether the calendar and the catalog bound its size, so that one task can write it.
+        counts_codes: Whether the manifest records each date's distinct instruments, at the cost of a shuffle.
         marker_column: Rows in which this is null only mark a key as present but empty.
     """
 
@@ -90,6 +92,8 @@ class Table:
     unique_by: tuple[str, ...] = ()
     open_schema: bool = False
     has_editions: bool = False
+    is_small: bool = False
+    counts_codes: bool = False
     marker_column: str | None = None
 
     @property
@@ -107,6 +111,11 @@ class Table:
         """The stored columns as a DDL string."""
         return as_schema(self.stored_columns)
 
+    @property
+    def takes_every_row(self) -> bool:
+        """Whether a chosen delivery is stored just as it came."""
+        return not (self.accepts or self.drops_repeats)
+
     @property
     def load_unit(self) -> list[str]:
         """The columns that identify what is written once: the date, or a key and the date."""

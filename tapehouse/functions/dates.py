@@ -85,13 +85,16 @@ ALL_DATES = DateRange()
 
 
 def parse_day(day: Column | str) -> Column:
-    """``YYYYMMDD`` text as a date; malformed text gives null."""
-    return F.when(F.regexp_like(day, F.lit(r"^[0-9]{8}\z")), F.try_to_date(day, "yyyyMMdd"))
+    """``YYYYMMDD`` text as a date; malformed text gives null. A cast is much cheaper than a format pattern."""
+    dash = F.lit("-")
+    dashed = F.overlay(F.overlay(day, dash, 7, 0), dash, 5, 0)
+    return F.when(F.regexp_like(day, F.lit(r"^[0-9]{8}\z")), dashed).try_cast("date")
 
 
 def format_day(moment: Column | str) -> Column:
     """The ``YYYYMMDD`` day of a date or of a timestamp without zone."""
-    return F.replace(F.to_date(moment).cast("string"), F.lit("-"))
+    day = F.to_date(moment)
+    return F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("string"), 8, "0")
 
 
 def days_from_to(first: Column, last: Column) -> Column:

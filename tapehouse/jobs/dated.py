@@ -1,124 +1,202 @@
 """Load dated tables: each date is written once, from its first delivery.
 
 A load makes two passes, whatever the number of dates. The first reads only the key columns and plans
-every date; the second writes the chosen deliveries.
+every date of all its tables at once. The second writes each table's chosen deliveries in one job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import Table
+from tapehouse.catalog import Period, Table, table_named, tables_named
 from tapehouse.catalog.market import HOME_EXCHANGE
-from tapehouse.functions.dates import DateRange, shift_day
+from tapehouse.functions.dates import ALL_DATES, DateRange, shift_day
 from tapehouse.jobs.report import LoadReport
-from tapehouse.operators.arrivals import loadable_rows, of_deliveries
-from tapehouse.operators.calendar import due_dates, on_days
-from tapehouse.operators.progress import EMPTY, SKIPPED, WRITTEN
-from tapehouse.session import materialize
-from tapehouse.sources import Warehouse
-from tapehouse.sources.base import narrow
-from tapehouse.sources.ledger import NO_KEY, Cursor, Ledger
+from tapehouse.operators.arrivals import loadable_rows, of_deliveries, union_shards
+from tapehouse.operators.calendar import all_days, due_dates
+from tapehouse.operators.progress import EMPTY, MANIFEST_KEY, NO_KEY, SKIPPED, WRITTEN
+from tapehouse.session import materialize, run_concurrently
+from tapehouse.sources import TableSource, Warehouse
+from tapehouse.sources.base import column_per_table, with_load_unit
+from tapehouse.sources.ledger import Cursor, Ledger
+
+
+@dataclass(frozen=True)
+class TablePlan:
+    """One table's planned ``dates``, their totals, and the span of the dates to write."""
+
+    dates: DataFrame
+    report: LoadReport
+    written_span: DateRange
+
+    @property
+    def table(self) -> Table:
+        """The table that is loaded."""
+        return table_named(self.report.table_name)
+
+    def write(self, store: Warehouse, source: TableSource) -> None:
+        """Write the chosen deliveries."""
+        table = self.table
+        if not self.report.n_rows:
+            store.create(table.name)
+            return
+        own_names = dict(zip(("date", "key"), reversed(table.load_unit), strict=False))
+        chosen = self.dates.where(F.col("status") == WRITTEN).withColumnsRenamed(own_names)
+        rows = of_deliveries(source.read(table.name, self.written_span), chosen, table.load_unit)
+        store.write_partitions(table.name, loadable_rows(rows, table), self.report.n_rows)
+
+    def record(self, ledger: Ledger, load_id: str | None = None) -> None:
+        """Enter the written dates in the manifest, and the empty ones if the table records those."""
+        table = self.table
+        if self.report.written_days or (self.report.empty_days and table.records_empty_dates):
+            statuses = [WRITTEN, EMPTY] if table.records_empty_dates else [WRITTEN]
+            unrecorded = ["fetched_at"] if table.counts_codes else ["fetched_at", "n_codes"]
+            entries = self.dates.where(F.col("status").isin(statuses)).drop(*unrecorded)
+            ledger.record(table.name, entries.withColumn("load_id", F.lit(load_id).cast("string")))
 
 
 def load_dated(
-    store: Warehouse, table: Table, rows: DataFrame, dates: DateRange, keys: Sequence[str] | None = None
-) -> LoadReport:
-    """Load the due dates of a range from a table's delivered ``rows``.
-
-    The range needs an end. Without a start it resumes the day after the cursor, or begins at the
-    table's first date. ``keys`` limits a keyed table to some keys, each of which gets a cursor.
+    store: Warehouse,
+    source: TableSource,
+    ranges: Mapping[str, DateRange],
+    keys: Mapping[str, Sequence[str]] | None = None,
+) -> list[LoadReport]:
+    """Load the due dates of each table's range from the rows delivered in ``source``.
+
+    A range needs an end. Without a start it resumes the day after the cursor, or begins at the
+    table's first date. ``keys`` limits a keyed table to some keys; each gets a cursor at the range's end.
     """
-    ledger, cursor_keys = Ledger(store), keys or (NO_KEY,)
-    cursor = ledger.cursor(table.name, cursor_keys).last_date
-    start = dates.start or (shift_day(cursor, 1) if cursor else table.first_date)
-    if start > dates.end:
-        return LoadReport(table.name, last_date=cursor)
-
-    dates = DateRange(start, dates.end)
-    calendar = store.calendar(exchanges=[HOME_EXCHANGE]) if table.period.needs_calendar else None
-    due = due_dates(store.spark, calendar, table.period, dates)
-    # A week that began before the range is due on its Monday.
-    scanned = dates if due is None else DateRange(shift_day(start, -6), dates.end)
-    report = load_dates(store, table, narrow(rows, table, scanned, keys), due)
-
-    reached = dates.end if keys else report.last_date
-    if reached is not None and reached > (cursor or ""):
-        ledger.advance_to(table.name, Cursor(reached), cursor_keys)
-        cursor = reached
-    return report._replace(last_date=cursor)
-
-
-def load_arrivals(store: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None) -> LoadReport:
-    """Load whatever dates ``rows`` hold, however late they come. The manifest notes ``load_id`` with each."""
-    report = load_dates(store, table, rows, None, load_id)
-    if report.last_date is not None:
-        Ledger(store).advance_to(table.name, Cursor(report.last_date))
-    return report
+    ledger, keys = Ledger(store), keys or {}
+    cursors = ledger.cursors({name: keys.get(name, [NO_KEY]) for name in ranges}) if ranges else {}
+    reports = {name: LoadReport(name, last_date=cursor.last_date) for name, cursor in cursors.items()}
+    starts = {name: dates.start or _resume_date(name, cursors[name]) for name, dates in ranges.items()}
+    ranges = {name: DateRange(starts[name], dates.end) for name, dates in ranges.items() if starts[name] <= dates.end}
+    if not ranges:
+        return list(reports.values())
+
+    plan = materialize(_plan_ranges(store, source, ranges, keys))
+
+    def load(share: TablePlan) -> LoadReport:
+        share.write(store, source)
+        share.record(ledger)
+        name, report = share.table.name, share.report
+        reached = ranges[name].end if name in keys else report.last_date
+        if reached is None or reached <= (cursors[name].last_date or ""):
+            return report._replace(last_date=cursors[name].last_date)
+        ledger.advance_to(name, Cursor(reached), keys.get(name, [NO_KEY]))
+        return report._replace(last_date=reached)
+
+    loaded = run_concurrently(store.spark, load, split_plan(plan, list(ranges)))
+    return list((reports | {report.table_name: report for report in loaded}).values())
+
+
+def load_arrivals(
+    store: Warehouse,
+    source: TableSource,
+    names: Sequence[str],
+    load_id: str | None = None,
+    trading_days_only: bool = False,
+) -> list[LoadReport]:
+    """Load whatever dates ``source`` holds, however late they come. The manifest notes ``load_id`` with each.
+
+    With ``trading_days_only``, tables that follow the calendar leave out the days on which it is closed.
+    """
+    ledger, is_wanted = Ledger(store), F.lit(True)
+    if trading_days_only:
+        undated = [table.name for table in tables_named(names) if not table.period.needs_calendar]
+        is_wanted = F.col("table_name").isin(undated) | F.array_contains(all_days(store.trading_days()), F.col("date"))
+    sizes = delivery_sizes(source, names).withColumn("is_due", is_wanted)
+    plan = materialize(plan_load(sizes, None, ledger.finished(*names)))
 
+    def load(share: TablePlan) -> LoadReport:
+        share.write(store, source)
+        share.record(ledger, load_id)
+        if share.report.last_date is not None:
+            ledger.advance_to(share.table.name, Cursor(share.report.last_date))
+        return share.report
 
-def load_dates(
-    store: Warehouse, table: Table, rows: DataFrame, due: DataFrame | None, load_id: str | None = None
-) -> LoadReport:
-    """Write the ``due`` dates that the manifest lacks, then record them; ``last_date`` is the latest handled."""
-    ledger, rows = Ledger(store), loadable_rows(rows, table)
-    plan = materialize(plan_load(table, rows, due, ledger.finished(table.name)))
-    report = write_planned(store, table, rows, plan)
+    return run_concurrently(store.spark, load, split_plan(plan, names))
 
-    recorded = [WRITTEN, EMPTY] if table.records_empty_dates else [WRITTEN]
-    if report.written_days or (report.empty_days and table.records_empty_dates):
-        entries = plan.where(F.col("status").isin(recorded)).drop("fetched_at")
-        ledger.record(table.name, entries.withColumn("load_id", F.lit(load_id).cast("string")))
-    return report
 
+def _resume_date(name: str, cursor: Cursor) -> str:
+    return shift_day(cursor.last_date, 1) if cursor.last_date else table_named(name).first_date
 
-def _unit_names(table: Table) -> dict[str, str]:
-    """How a plan and the manifest name the columns of the table's load unit."""
-    return dict(zip(reversed(table.load_unit), ("date", "key"), strict=False))
 
+def _plan_ranges(
+    store: Warehouse, source: TableSource, ranges: Mapping[str, DateRange], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    def takes(name: str) -> Column:
+        is_listed = F.col("key").isin(*keys[name]) if name in keys else F.lit(True)
+        return (F.col("table_name") == name) & ranges[name].covers("date") & is_listed
 
-def plan_load(table: Table, rows: DataFrame, due: DataFrame | None, finished: DataFrame) -> DataFrame:
-    """One row per due ``date`` (and ``key``): its ``status`` and its first delivery's time and size.
+    periods = {name: table_named(name).period for name in ranges}
+    needs_calendar = any(period.needs_calendar for period in periods.values())
+    calendar = store.calendar(exchanges=[HOME_EXCHANGE]) if needs_calendar else None
+    due = due_dates(store.spark, calendar, {name: (period, ranges[name]) for name, period in periods.items()})
 
-    Without ``due``, the dates that were delivered are due. A date that is ``finished`` is skipped.
+    # A week that began before the range is due on its Monday.
+    first = shift_day(min(dates.start for dates in ranges.values()), -6)
+    sizes = delivery_sizes(source, list(ranges), DateRange(first, max(dates.end for dates in ranges.values())))
+    as_delivered = [takes(name) for name, period in periods.items() if period is Period.AS_DELIVERED]
+    sizes = sizes.withColumn("is_due", reduce(or_, as_delivered, F.lit(False)))
+    return plan_load(sizes, due, Ledger(store).finished(*ranges))
+
+
+def delivery_sizes(source: TableSource, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
+    """The loadable ``n_rows`` and ``n_codes`` per ``table_name``, ``key``, ``date`` and ``fetched_at``."""
+    tables = tables_named(names)
+    selective = [table for table in tables if not table.takes_every_row]
+    parts = [loadable_rows(source.stack([table.name], dates), table) for table in selective]
+    if plain := [table.name for table in tables if table.takes_every_row]:
+        parts.append(source.stack(plain, dates))
+    counted = {table.name: table.code_column if table.counts_codes else None for table in tables}
+    n_codes = F.count_distinct(column_per_table(counted)) if any(counted.values()) else F.lit(0).cast("bigint")
+    deliveries = with_load_unit(union_shards(parts), names).groupBy(*MANIFEST_KEY, "fetched_at")
+    return deliveries.agg(F.count("*").alias("n_rows"), n_codes.alias("n_codes"))
+
+
+def plan_load(sizes: DataFrame, due: DataFrame | None, finished: DataFrame) -> DataFrame:
+    """One row per table, key and due date: its ``status``, and the time and size of its first delivery.
+
+    A date is due if it is in ``due`` or one of its ``sizes`` has a true ``is_due``. It is skipped if it
+    is ``finished``, and otherwise written or, for want of a delivery, empty.
     """
-    names = _unit_names(table)
-    unit = list(names.values())
-    delivered = rows.withColumnsRenamed(names)
+    facts = [
+        sizes.withColumn("delivery", F.struct("fetched_at", "n_rows", "n_codes")),
+        finished.withColumns({"is_finished": F.lit(True), "is_due": F.lit(False)}),
+    ]
     if due is not None:
-        delivered = on_days(delivered, due, "date")
-    first = (
-        delivered.groupBy(*unit, "fetched_at")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(table.code_column).alias("n_codes"))
-        .groupBy(*unit)
-        .agg(F.min(F.struct("fetched_at", "n_rows", "n_codes")).alias("delivery"))
-        .select(*unit, "delivery.*")
-    )
-    dates = first if due is None else due.toDF("date").join(first, "date", "left")
-    status = f"CASE WHEN is_finished THEN '{SKIPPED}' WHEN n_rows = 0 THEN '{EMPTY}' ELSE '{WRITTEN}' END"
+        facts.append(due.withColumn("is_due", F.lit(True)))
     return (
-        dates.fillna(0, ["n_rows", "n_codes"])
-        .join(finished.selectExpr(*unit, "true AS is_finished"), unit, "left")
-        .withColumn("status", F.expr(status))
-        .drop("is_finished")
+        union_shards(facts)
+        .fillna(NO_KEY, ["key"])
+        .groupBy(*MANIFEST_KEY)
+        .agg(*map(F.expr, ("min(delivery) AS first", "bool_or(is_due) AS is_due", "bool_or(is_finished) AS is_finished")))
+        .where("is_due")
+        .selectExpr(
+            *MANIFEST_KEY,
+            f"CASE WHEN is_finished THEN '{SKIPPED}' WHEN first IS NULL THEN '{EMPTY}' ELSE '{WRITTEN}' END AS status",
+            "first.fetched_at",
+            "coalesce(first.n_rows, 0) AS n_rows",
+            "coalesce(first.n_codes, 0) AS n_codes",
+        )
     )
 
 
-def write_planned(store: Warehouse, table: Table, rows: DataFrame, plan: DataFrame) -> LoadReport:
-    """Write the deliveries that a plan chose, in one job, and sum the plan up."""
-    totals = plan.selectExpr(
-        *[f"count_if(status = '{status}')" for status in (WRITTEN, EMPTY, SKIPPED)],
-        f"coalesce(sum(n_rows) FILTER (WHERE status = '{WRITTEN}'), 0)",
-        "max(date)",
+def split_plan(plan: DataFrame, names: Sequence[str]) -> list[TablePlan]:
+    """Each table's share of a materialized plan. The totals, one row per table, come from a single job."""
+    written = f"FILTER (WHERE status = '{WRITTEN}')"
+    totals = plan.groupBy("table_name").agg(
+        *[F.expr(f"count_if(status = '{status}')") for status in (WRITTEN, EMPTY, SKIPPED)],
+        *map(F.expr, (f"coalesce(sum(n_rows) {written}, 0)", "max(date)", f"min(date) {written}", f"max(date) {written}")),
     )
-    report = LoadReport(table.name, *totals.first())
-    if report.n_rows:
-        columns = {plan_name: column for column, plan_name in _unit_names(table).items()}
-        chosen = plan.where(F.col("status") == WRITTEN).withColumnsRenamed(columns)
-        store.write_partitions(table.name, of_deliveries(rows, chosen, table.load_unit), report.n_rows)
-    else:
-        store.create(table.name)
-    return report
+    shares = {name: (LoadReport(name), ALL_DATES) for name in names}
+    for *report, first_written, last_written in totals.collect():
+        shares[report[0]] = LoadReport(*report), DateRange(first_written, last_written)
+    return [TablePlan(plan.where(F.col("table_name") == name), *share) for name, share in shares.items()]

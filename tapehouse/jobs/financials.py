@@ -11,9 +11,7 @@ from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.financials import (
     ACCEPTED,
-    accepted_responses,
     advance_stock_cursors,
-    judge_responses,
     refresh_windows,
     replace_window,
     validate_window,
@@ -33,28 +31,25 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadRep
     cursor = ledger.cursor(table.name)
     if cursor.last_seq is not None:
         responses = responses.where(F.col("seq") > cursor.last_seq)
+    judged = materialize(validate_window(responses, table.date_column))
     is_accepted = F.col("verdict") == ACCEPTED
-    batch = (
-        validate_window(responses, table.date_column)
-        .agg(
-            F.max("seq").alias("last_seq"),
-            F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
-            F.collect_set(F.when(is_accepted, bucket_of(table))).alias("buckets"),
-            F.count_if(~is_accepted).alias("n_rejected"),
-            F.sum("n_kept").alias("n_rows"),
-        )
-        .first()
-    )
+    batch = judged.agg(
+        F.max("seq").alias("last_seq"),
+        F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
+        F.collect_set(F.when(is_accepted, bucket_of(table))).alias("buckets"),
+        F.count_if(~is_accepted).alias("n_rejected"),
+        F.sum("n_kept").alias("n_rows"),
+    ).first()
     store.create(table.name)
     if batch.last_seq is None:
         return LoadReport(table.name, last_date=cursor.last_date)
 
     if batch.n_rejected:
-        rejected = judge_responses(responses, table.date_column).where(~is_accepted)
-        labelled = rejected.withColumns({"table_name": F.lit(table.name), "load_id": F.lit(cursor.next_load_id)})
-        store.write_partitions("rejected_responses", labelled.select(*table_named("rejected_responses").columns))
+        labels = {"table_name": F.lit(table.name), "load_id": F.lit(cursor.next_load_id)}
+        rejected = judged.where(~is_accepted).withColumns(labels).select(*table_named("rejected_responses").columns)
+        store.write_partitions("rejected_responses", rejected)
     if batch.buckets:
-        _apply(store, table, accepted_responses(responses, table.date_column), batch.buckets)
+        _apply(store, table, judged.where(is_accepted), batch.buckets)
     ledger.advance_to(table.name, Cursor(batch.last_date, batch.last_seq))
     last_date = max(filter(None, (cursor.last_date, batch.last_date)), default=None)
     return LoadReport(table.name, n_rows=batch.n_rows, last_date=last_date)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import MINUTE_INSTRUMENTS, Table
+from tapehouse.catalog import MINUTE_INSTRUMENTS
 from tapehouse.errors import TableNotLoaded
 from tapehouse.functions.dates import DateRange
 from tapehouse.functions.logic import decode
-from tapehouse.jobs.dated import load_dated, plan_load, write_planned
+from tapehouse.jobs.dated import delivery_sizes, load_dated, plan_load, split_plan
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.minutes import active_instrument_bars
 from tapehouse.operators.progress import EMPTY, FAILED, SKIPPED, SUCCESS, WRITTEN
 from tapehouse.session import materialize
-from tapehouse.sources import Warehouse
+from tapehouse.sources import TableSource, Warehouse
+from tapehouse.sources.base import Filtered
 from tapehouse.sources.ledger import Ledger
 
 
@@ -26,30 +30,29 @@ def of_active_instruments(store: Warehouse, bars: DataFrame) -> DataFrame:
     return active_instrument_bars(bars, store.stack(lists))
 
 
-def load_minute_bars(store: Warehouse, table: Table, rows: DataFrame, dates: DateRange) -> LoadReport:
-    """Load the bars of active instruments, each trading day once."""
-    return load_dated(store, table, of_active_instruments(store, rows), dates)
+def load_minute_bars(store: Warehouse, source: TableSource, ranges: Mapping[str, DateRange]) -> list[LoadReport]:
+    """Load the bars of active instruments for each table's range, each trading day once."""
+    return load_dated(store, Filtered(source, partial(of_active_instruments, store)), ranges)
 
 
-def backfill_minute_bars(store: Warehouse, table: Table, rows: DataFrame, dates: DateRange) -> DataFrame:
+def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates: DateRange) -> DataFrame:
     """Fill in a range of history and account for every trading day in the manifest.
 
     A day is 'skipped' if its files are there already, whoever wrote them, and 'failed' if nothing
     was delivered for it. Failures do not stop the run, and only they are tried again by the next.
     Returns the run's synced, skipped and failed days and written rows per month.
     """
-    ledger = Ledger(store)
-    bars = of_active_instruments(store, rows).where(dates.covers(table.date_column))
-    days = store.trading_days(dates)
-    finished = ledger.finished(table.name).select("date")
-    present = finished.union(store.stored_bytes(table.name).select("date")).distinct()
-    plan = materialize(plan_load(table, bars, days, present))
-    write_planned(store, table, bars, plan)
+    ledger, bars = Ledger(store), Filtered(source, partial(of_active_instruments, store))
+    due = store.trading_days(dates).select(F.lit(name).alias("table_name"), F.col("trade_date").alias("date"))
+    finished = ledger.finished(name).select("table_name", "date")
+    present = finished.unionByName(store.stored_bytes(name).select(F.lit(name).alias("table_name"), "date"))
+    plan = materialize(plan_load(delivery_sizes(bars, [name], dates), due, present))
+    split_plan(plan, [name])[0].write(store, bars)
 
     sizes = [F.expr(f"IF(status = '{WRITTEN}', {name}, NULL) AS {name}") for name in ("n_rows", "n_codes", "n_bytes")]
     entries = (
         plan.join(finished, "date", "left_anti")
-        .join(store.stored_bytes(table.name), "date", "left")
+        .join(store.stored_bytes(name), "date", "left")
         .select(
             "date",
             decode("status", {WRITTEN: SUCCESS, SKIPPED: SKIPPED, EMPTY: FAILED}).alias("status"),
@@ -57,7 +60,7 @@ def backfill_minute_bars(store: Warehouse, table: Table, rows: DataFrame, dates:
             F.when(F.col("status") == EMPTY, "no bars of active instruments were delivered").alias("error"),
         )
     )
-    ledger.record(table.name, entries)
+    ledger.record(name, entries)
     return plan.groupBy(F.substring("date", 1, 6).alias("month")).agg(
         F.expr(f"count_if(status = '{WRITTEN}') AS synced_days"),
         F.expr(f"count_if(status = '{SKIPPED}') AS skipped_days"),

@@ -150,13 +150,14 @@ def value_offences(
         offences.append(bar_offences(checked(source.stack(bar_tables, dates))))
     if factor_tables := [name for name in names if name in FACTOR_TABLES]:
         factors = checked(source.stack(factor_tables, dates))
-        offences.append(quality.check_rows(factors, [quality.POSITIVE_FACTOR]))
-        offences.append(quality.check_duplicate_keys(factors))
-        offences.append(quality.check_factor_jumps(factors))
-        if paired := [name for name in factor_tables if source.has(TARGETS[name].bars)]:
-            bars = checked(bars_to_adjust(source, paired, dates))
-            offences.append(quality.check_factor_coverage(bars, factors))
-            offences.append(quality.check_return_jumps(bars, factors, return_limit()))
+        pairs = materialize(quality.pair_factors(factors, checked(bars_to_adjust(source, factor_tables, dates))))
+        offences += [
+            quality.check_rows(factors, [quality.POSITIVE_FACTOR]),
+            quality.check_repeated_factors(pairs),
+            quality.check_factor_jumps(pairs),
+            quality.check_factor_coverage(pairs),
+            quality.check_return_jumps(pairs, return_limit()),
+        ]
     return offences
 
 
@@ -166,8 +167,10 @@ def bar_offences(bars: DataFrame) -> DataFrame:
 
 
 def bars_to_adjust(source: TableSource, factor_tables: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
-    """The bars that these factor tables adjust, each under its factor table's ``table_name``."""
-    factor_table_of = {TARGETS[name].bars: name for name in factor_tables}
+    """The available bars that these factor tables adjust, each under its factor table's ``table_name``."""
+    factor_table_of = {TARGETS[name].bars: name for name in factor_tables if source.has(TARGETS[name].bars)}
+    if not factor_table_of:
+        return literal_rows(source.spark, [], "table_name string, ts_code string, trade_date string, close double")
     return source.stack(list(factor_table_of), dates).withColumn("table_name", decode("table_name", factor_table_of))
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import Period, Table, tables_named
+from tapehouse.catalog import Table
 from tapehouse.catalog.market import HOME_EXCHANGE
 from tapehouse.functions.dates import DateRange
-from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import due_dates
 from tapehouse.operators.progress import pending_dates
 from tapehouse.operators.universe import INDEX_POOLS
 from tapehouse.sources import TableSource, Warehouse
-from tapehouse.sources.base import with_load_date
-from tapehouse.sources.ledger import NO_KEY, Ledger
+from tapehouse.sources.base import with_load_unit
+from tapehouse.sources.ledger import Ledger
 
 
 def adopt_cursors(store: Warehouse, source: TableSource, names: Sequence[str]) -> None:
@@ -25,11 +23,9 @@ def adopt_cursors(store: Warehouse, source: TableSource, names: Sequence[str]) -
 
     The calendar gets a cursor per exchange, and index weights one per pool index.
     """
-    keyed = [table for table in tables_named(names) if table.key_column]
-    keys = [F.when(F.col("table_name") == table.name, F.col(table.key_column)) for table in keyed]
     reached = (
-        with_load_date(source.stack(names), names)
-        .groupBy("table_name", F.coalesce(*keys, F.lit(NO_KEY)).alias("key"))
+        with_load_unit(source.stack(names), names)
+        .groupBy("table_name", "key")
         .agg(F.max("date").alias("last_date"))
         .where((F.col("table_name") != "index_weight") | F.col("key").isin(*INDEX_POOLS))
     )
@@ -38,13 +34,5 @@ def adopt_cursors(store: Warehouse, source: TableSource, names: Sequence[str]) -
 
 def missing_dates(source: TableSource, tables: Sequence[Table], loaded: DataFrame, dates: DateRange) -> DataFrame:
     """Each table's due dates in a range that are not among the ``loaded`` ones, by the source's calendar."""
-    names_by_period = defaultdict(list)
-    for table in tables:
-        if table.period is not Period.AS_DELIVERED:
-            names_by_period[table.period].append(table.name)
-    calendar = source.calendar(dates, [HOME_EXCHANGE])
-    due = union_shards(
-        due_dates(source.spark, calendar, period, dates).toDF("date").withColumn("table_name", F.explode(F.lit(names)))
-        for period, names in names_by_period.items()
-    )
-    return pending_dates(due, loaded.distinct())
+    schedules = {table.name: (table.period, dates) for table in tables}
+    return pending_dates(due_dates(source.spark, source.calendar(dates, [HOME_EXCHANGE]), schedules), loaded.distinct())

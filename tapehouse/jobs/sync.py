@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from tapehouse.catalog import DELIVERED_TABLES, GROUPS, Load, Table
 from tapehouse.functions.dates import DateRange, market_today, require_day
@@ -53,14 +56,24 @@ def sync(
     starts = table_starts or {}
     ranges = {table.name: DateRange(starts.get(table.name, start_date), end_date or today) for table in tables}
 
-    def load(table: Table) -> LoadReport:
-        report = _load_table(store, deliveries, table, ranges[table.name], today, indices)
-        logger.info("loaded %s", report)
-        return report
+    def of_kind(load: Load) -> dict[str, DateRange]:
+        return {table.name: ranges[table.name] for table in tables if table.load is load}
 
-    foundations = [table for table in tables if table.load in (Load.CALENDAR, Load.SNAPSHOT)]
-    dependants = [table for table in tables if table not in foundations]
-    return [report for stage in (foundations, dependants) for report in run_concurrently(store.spark, load, stage)]
+    def one_by_one(*loads: Load) -> list[Callable[[], list[LoadReport]]]:
+        return [partial(_load_table, store, deliveries, table, today) for table in tables if table.load in loads]
+
+    foundations = one_by_one(Load.CALENDAR, Load.SNAPSHOT)
+    dependants = [
+        partial(load_dated, store, deliveries, of_kind(Load.DATED), {"index_weight": indices}),
+        partial(load_minute_bars, store, deliveries, of_kind(Load.MINUTE)),
+        *one_by_one(Load.PULL, Load.MIRROR),
+    ]
+    reports = []
+    for stage in (foundations, dependants):
+        for report in chain.from_iterable(run_concurrently(store.spark, operator.call, stage)):
+            logger.info("loaded %s", report)
+            reports.append(report)
+    return reports
 
 
 def select_tables(deliveries: Deliveries, selection: str | Sequence[str]) -> list[Table]:
@@ -75,19 +88,12 @@ def select_tables(deliveries: Deliveries, selection: str | Sequence[str]) -> lis
     ]
 
 
-def _load_table(
-    store: Warehouse, deliveries: Deliveries, table: Table, dates: DateRange, today: str, indices: Sequence[str]
-) -> LoadReport:
-    if table.load is Load.MIRROR:
-        return load_mirror(store, table, deliveries.feed(table.name))
-    rows = deliveries.read(table.name)
+def _load_table(store: Warehouse, deliveries: Deliveries, table: Table, today: str) -> list[LoadReport]:
     match table.load:
         case Load.CALENDAR:
-            return load_calendar(store, rows)
+            return [load_calendar(store, deliveries.read(table.name))]
         case Load.SNAPSHOT:
-            return load_snapshot(store, table, rows, today)
+            return [load_snapshot(store, table, deliveries.read(table.name), today)]
         case Load.PULL:
-            return load_latest_pull(store, table, rows)
-        case Load.MINUTE:
-            return load_minute_bars(store, table, rows, dates)
-    return load_dated(store, table, rows, dates, indices if table.key_column == "index_code" else None)
+            return [load_latest_pull(store, table, deliveries.read(table.name))]
+    return [load_mirror(store, table, deliveries.feed(table.name))]

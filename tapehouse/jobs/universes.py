@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tapehouse.operators.universe import (
     research_universe,
     universe_detail,
 )
-from tapehouse.session import materialize
+from tapehouse.session import literal_rows, materialize
 from tapehouse.sources import TableSource, Warehouse
 from tapehouse.sources.ledger import Ledger
 
@@ -80,10 +80,12 @@ def select_pools(
     pools: Sequence[str] = POOLS,
     rules: PoolRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The members of ``pools`` on ``days``, which lie within ``dates``, without storing them."""
+    """The members of ``pools`` on ``days``, which lie within ``dates``. Without weights the index pools are empty."""
     detail = universe_detail(read_pool_inputs(source, dates, rules), days, rules, every_stock=False)
-    has_weights = source.has("index_weight")
-    weights = source.read("index_weight", DateRange(end=dates.end), list(INDEX_POOLS)) if has_weights else None
+    if source.has("index_weight"):
+        weights = source.read("index_weight", DateRange(end=dates.end), list(INDEX_POOLS))
+    else:
+        weights = literal_rows(source.spark, [], table_named("index_weight").schema)
     return pool_members(detail, weights, days, pools, rules)
 
 
@@ -169,10 +171,9 @@ def build_research_panel(
 ) -> None:
     """Store, by date, the research pool's members with adjusted close, valuation and industry."""
     source = source or store
-    days, inputs = buildable_days(source, dates), read_pool_inputs(source, dates, rules)
+    factors = {"factors": (source.read("adj_factor", dates), ["adj_factor"])}
+    days, inputs = buildable_days(source, dates), replace(read_pool_inputs(source, dates, rules), carried=factors)
     members = research_universe(universe_detail(inputs, days, rules, every_stock=False))
-    spells = keep_latest(source.read("sw_member"), table_named("sw_member").unique_by)
-    bars = inputs.bars.where(dates.covers("trade_date"))
-    panel = assemble_panel(members, bars, source.read("adj_factor", dates), inputs.valuation, spells)
+    panel = assemble_panel(members, keep_latest(source.read("sw_member"), table_named("sw_member").unique_by))
     emptied = days.subtract(members.select("trade_date").distinct())
     store.rebuild_partitions("research_panel", panel, emptied, dates, members.count())

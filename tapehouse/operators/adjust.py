@@ -23,7 +23,7 @@ WIDE_LIMIT_SUFFIX = ".BJ"
 
 
 def _history(*by: str) -> Window:
-    return Window.partitionBy(*by, "ts_code").orderBy("trade_date")
+    return Window.partitionBy("ts_code", *by).orderBy("trade_date")
 
 
 def _so_far(window: Window) -> Window:

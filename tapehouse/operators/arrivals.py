@@ -48,6 +48,22 @@ def first_arrivals(rows: DataFrame, *values: str, by: Sequence[str] = ()) -> Dat
     return coded.groupBy(*keys).agg(*[F.expr(f"min_by({name}, seq) AS {name}") for name in map(quoted, values)])
 
 
+def side_by_side(tables: Mapping[str, tuple[DataFrame, Sequence[str]]], by: Sequence[str] = ()) -> DataFrame:
+    """The first arrivals of several tables in one row per code and date that any of them has.
+
+    ``tables`` gives, under a label, each table's rows and the values to take from them. ``n_<label>``
+    counts the table's rows for the key, and null codes share one row. This is a full outer join of
+    :func:`first_arrivals`, with a single shuffle and no sort however many tables take part.
+    """
+    keys = [*by, *CODE_AND_DATE]
+    parts, aggregates = [], []
+    for label, (rows, values) in tables.items():
+        parts.append(rows.selectExpr(*keys, *values, f"{'seq' if 'seq' in rows.columns else '0L'} AS seq_{label}"))
+        aggregates.append(f"count(seq_{label}) AS n_{label}")
+        aggregates.extend(f"min_by({name}, seq_{label}) AS {name}" for name in values)
+    return union_shards(parts).groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], sequence: str = "seq") -> DataFrame:
     """The last arrival per key, whole, its nulls included. Null keys equal each other."""
     others = [name for name in rows.columns if name not in keys]

@@ -6,6 +6,7 @@ exchanges times days whatever the market data weighs, so sets of days are always
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,8 @@ from tapehouse.functions.dates import (
     require_day,
 )
 from tapehouse.functions.logic import labels_where
-from tapehouse.operators.arrivals import keep_latest
+from tapehouse.operators.arrivals import keep_latest, union_shards
+from tapehouse.session import across_all_cores
 
 
 def merge_calendar(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -101,8 +103,23 @@ def natural_days(spark: SparkSession, dates: DateRange) -> DataFrame:
     return offsets.select(format_day(F.date_add(F.lit(first), F.col("id").cast("int"))).alias("trade_date"))
 
 
-def due_dates(spark: SparkSession, calendar: DataFrame | None, period: Period, dates: DateRange) -> DataFrame | None:
-    """The dates of a closed range on which a table is due; ``None`` if it takes whatever arrives."""
+def due_dates(
+    spark: SparkSession, calendar: DataFrame | None, schedules: Mapping[str, tuple[Period, DateRange]]
+) -> DataFrame:
+    """Each ``table_name`` with every ``date`` on which it is due, given its period and a closed range.
+
+    A table that takes whatever arrives is never due.
+    """
+    tables = defaultdict(list)
+    for name, schedule in schedules.items():
+        tables[schedule].append(name)
+    return union_shards(
+        _due_days(spark, calendar, *schedule).select(F.explode(F.lit(names)), "trade_date").toDF("table_name", "date")
+        for schedule, names in tables.items()
+    )
+
+
+def _due_days(spark: SparkSession, calendar: DataFrame | None, period: Period, dates: DateRange) -> DataFrame:
     match period:
         case Period.TRADING_DAY:
             return trading_days(calendar, dates)
@@ -114,7 +131,7 @@ def due_dates(spark: SparkSession, calendar: DataFrame | None, period: Period, d
             return natural_days(spark, dates)
         case Period.ISO_WEEK:
             return natural_days(spark, dates).select(monday_of("trade_date").alias("trade_date")).distinct()
-    return None
+    return natural_days(spark, dates).limit(0)
 
 
 def monday_of(day: str) -> Column:
@@ -173,4 +190,5 @@ def _periods_touched(ranges: DataFrame, period: str) -> DataFrame:
     """One row per range and period. Malformed and reversed ranges give none."""
     bounds = {"first_day": parse_day("start_date"), "last_day": parse_day("end_date")}
     starts = F.expr(f"sequence(trunc(first_day, '{period}'), last_day, INTERVAL 1 {period})")
-    return ranges.withColumns(bounds).where("first_day <= last_day").withColumn("period_start", F.explode(starts))
+    valid = across_all_cores(ranges).withColumns(bounds).where("first_day <= last_day")
+    return valid.withColumn("period_start", F.explode(starts))

@@ -11,34 +11,43 @@ from tapehouse.operators.calendar import all_days
 _SNAPSHOT = ["index_code", "snapshot_date"]
 
 
-def index_members_asof(weights: DataFrame, days: DataFrame, from_next_day: bool = False) -> DataFrame:
+def index_members_asof(weights: DataFrame, days: DataFrame) -> DataFrame:
     """Every index's constituents and weights on each of ``days``, from its latest snapshot, however old.
 
-    A snapshot counts whole: a stock that it lacks is no member, whatever older ones said. It is in
-    force from its own date or, with ``from_next_day``, from the day after. A constituent listed
-    twice keeps its greater weight.
+    A snapshot counts whole: a stock that it lacks is no member, whatever older ones said. A
+    constituent listed twice keeps its greater weight.
 
     Days are matched to snapshot dates alone. Constituents are multiplied by their days only after
     the last shuffle.
     """
     dated = weights.withColumnRenamed("trade_date", "snapshot_date")
-    constituents = (
-        dated.where("con_code IS NOT NULL").groupBy(*_SNAPSHOT, "con_code").agg(F.max("weight").alias("weight"))
-    )
-    has_begun = "day > {}" if from_next_day else "day >= {}"
-    in_force = f"{has_begun.format('snapshot_date')} AND ({has_begun.format('next_date')}) IS NOT TRUE"
+    listed = dated.where("con_code IS NOT NULL").groupBy(*_SNAPSHOT, "con_code").agg(F.max("weight").alias("weight"))
+    next_date = F.lead("snapshot_date").over(Window.partitionBy("index_code").orderBy("snapshot_date"))
     terms = (
         dated.select(*_SNAPSHOT)
         .distinct()
-        .withColumn("next_date", F.lead("snapshot_date").over(Window.partitionBy("index_code").orderBy("snapshot_date")))
-        .withColumn("days", all_days(days))
-        .selectExpr(*_SNAPSHOT, f"filter(days, day -> {in_force}) AS days")
+        .withColumns({"next_date": next_date, "days": all_days(days)})
+        .selectExpr(*_SNAPSHOT, "filter(days, day -> day >= snapshot_date AND (day >= next_date) IS NOT TRUE) AS days")
     )
-    return constituents.join(terms, _SNAPSHOT).select(
+    return listed.join(terms, _SNAPSHOT).select(
         "index_code", F.explode("days").alias("trade_date"), "con_code", "snapshot_date", "weight"
     )
 
 
+def join_index_members(panel: DataFrame, weights: DataFrame, days: DataFrame, from_next_day: bool = False) -> DataFrame:
+    """Each panel row on ``days`` once per index that its code is in on its date, with ``index_code`` and ``weight``.
+
+    Membership changes only on snapshot dates. So constituents are listed once per stretch between
+    two of those, rather than once per day, and each day looks up its stretch.
+    """
+    snapshot_days = weights.select("trade_date")
+    members = index_members_asof(weights, snapshot_days)
+    stretch = f"array_max(filter(changes, day -> day {'<' if from_next_day else '<='} trade_date)) AS stretch"
+    stretches = days.withColumn("changes", all_days(snapshot_days)).selectExpr("trade_date", stretch)
+    constituents = members.selectExpr("con_code AS ts_code", "trade_date AS stretch", "index_code", "weight")
+    return panel.join(F.broadcast(stretches), "trade_date").join(constituents, ["ts_code", "stretch"]).drop("stretch")
+
+
 def replicate_indices(index_bars: DataFrame, stock_bars: DataFrame, weights: DataFrame) -> DataFrame:
     """Each index's daily change beside the weighted mean change of its constituents.
 
@@ -47,14 +56,9 @@ def replicate_indices(index_bars: DataFrame, stock_bars: DataFrame, weights: Dat
     """
     index_changes = first_arrivals(index_bars, "pct_chg").toDF("index_code", "trade_date", "index_pct")
     stock_changes = first_arrivals(stock_bars, "pct_chg").where("pct_chg IS NOT NULL")
-    quoted_indices = index_bars.selectExpr("ts_code AS index_code").distinct()
-    members = index_members_asof(
-        weights.join(quoted_indices, "index_code", "left_semi"), index_bars.select("trade_date"), from_next_day=True
-    )
     return (
-        members.where("weight > 0")
-        .withColumnRenamed("con_code", "ts_code")
-        .join(stock_changes, CODE_AND_DATE)
+        join_index_members(stock_changes, weights, index_bars.select("trade_date").distinct(), from_next_day=True)
+        .where("weight > 0")
         .groupBy("index_code", "trade_date")
         .agg(F.count("*").alias("n_used"), F.expr("sum(weight * pct_chg) / sum(weight) AS replicated_pct"))
         .join(index_changes, ["index_code", "trade_date"])

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NO_KEY = ""
 MANIFEST_KEY = ["table_name", "key", "date"]
 
 # Manifest statuses. Only a failed date is tried again.

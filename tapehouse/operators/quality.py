@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.logic import decode, labels_where
-from tapehouse.operators.adjust import adjusted_closes, return_jumps
-from tapehouse.operators.arrivals import first_arrivals, union_shards
+from tapehouse.operators.adjust import return_jumps
+from tapehouse.operators.arrivals import side_by_side, union_shards
 
 WARN, FAIL = "warn", "fail"
 PARTITION = ["table_name", "trade_date"]
@@ -104,50 +104,50 @@ def check_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def check_duplicate_keys(rows: DataFrame) -> DataFrame:
     """All rows that share a code and date; null codes equal each other."""
-    repeated = rows.groupBy(*PARTITION, "ts_code").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    return _offences(repeated, DUPLICATE_KEY, _as_json("ts_code", "n_rows"), "n_rows")
+    return _repeated_keys(rows.groupBy(*PARTITION, "ts_code").agg(F.count("*").alias("n_rows")))
 
 
-def check_factor_jumps(factors: DataFrame, threshold: float = 0.5) -> DataFrame:
+def _repeated_keys(counted: DataFrame) -> DataFrame:
+    return _offences(counted.where("n_rows > 1"), DUPLICATE_KEY, _as_json("ts_code", "n_rows"), "n_rows")
+
+
+def pair_factors(factors: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per table, code and date with its first factor and close: what the factor checks read.
+
+    ``bars`` carry the ``table_name`` of the factor table that adjusts them.
+    """
+    return side_by_side({"factors": (factors, ["adj_factor"]), "bars": (bars, ["close"])}, by=["table_name"])
+
+
+def check_repeated_factors(pairs: DataFrame) -> DataFrame:
+    """:func:`check_duplicate_keys` for factors, from the counts that pairing has made anyway."""
+    return _repeated_keys(pairs.withColumnRenamed("n_factors", "n_rows"))
+
+
+def check_factor_jumps(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Factors that differ by more than ``threshold`` from a positive one on the code's previous row."""
-    previous = F.lag("adj_factor").over(Window.partitionBy("table_name", "ts_code").orderBy("trade_date"))
+    previous = F.lag("adj_factor").over(Window.partitionBy("ts_code", "table_name").orderBy("trade_date"))
     jumps = (
-        first_arrivals(factors, "adj_factor", by=["table_name"])
+        pairs.where("ts_code IS NOT NULL AND n_factors > 0")
         .withColumn("previous", previous)
         .where(F.expr("previous > 0") & (F.expr("abs(try_divide(adj_factor, previous) - 1)") > threshold))
     )
     return _offences(jumps, FACTOR_JUMP, _as_json("ts_code", "previous", "adj_factor"))
 
 
-def check_factor_coverage(bars: DataFrame, factors: DataFrame, minimum: float = 0.95) -> DataFrame:
-    """Dates with factors for less than ``minimum`` of the codes that have a bar; counts the codes without one.
-
-    ``bars`` carry the ``table_name`` of the factor table that should cover them.
-    """
-    sides = {"bar": bars.select(*PARTITION, "ts_code"), "factor": factors.select(*PARTITION, "ts_code")}
-    slots = (
-        union_shards(sides, tag="side")
-        .where("ts_code IS NOT NULL")
-        .groupBy(*PARTITION, "ts_code")
-        .agg(F.expr("bool_or(side = 'bar') AS has_bar"), F.expr("bool_or(side = 'factor') AS has_factor"))
-        .groupBy(*PARTITION, F.when(~F.col("has_factor"), F.pmod(F.hash("ts_code"), _SAMPLE_SLOTS)))
-        .agg(
-            F.expr("count_if(has_bar) AS n_bars"),
-            F.expr("count_if(has_factor) AS n_factors"),
-            F.expr("count_if(NOT has_factor) AS n_lacking"),
-            F.expr("min(ts_code) AS ts_code"),
-        )
-    )
-    date = Window.partitionBy(*PARTITION)
-    coverage = F.try_divide(F.sum(F.expr("n_bars - n_lacking")).over(date), F.sum("n_bars").over(date))
-    is_thin = (F.sum("n_factors").over(date) > 0) & (coverage < minimum)
-    uncovered = slots.withColumn("is_thin", is_thin).where("is_thin AND n_lacking > 0")
-    return _offences(uncovered, FACTOR_COVERAGE, _as_json("ts_code"), "n_lacking")
+def check_factor_coverage(pairs: DataFrame, minimum: float = 0.95) -> DataFrame:
+    """Dates with factors for less than ``minimum`` of the codes that have a bar; counts the codes without one."""
+    coded = pairs.where("ts_code IS NOT NULL")
+    coverage = F.expr("try_divide(count_if(n_bars > 0 AND n_factors > 0), count_if(n_bars > 0))")
+    dates = coded.groupBy(*PARTITION).agg(((F.sum("n_factors") > 0) & (coverage < minimum)).alias("is_thin"))
+    uncovered = coded.where("n_factors = 0").join(F.broadcast(dates.where("is_thin")), PARTITION, "left_semi")
+    return _offences(uncovered, FACTOR_COVERAGE, _as_json("ts_code"))
 
 
-def check_return_jumps(bars: DataFrame, factors: DataFrame, limit: Column | float) -> DataFrame:
-    """Adjusted closes that moved by more than ``limit``. ``bars`` carry their factor table's ``table_name``."""
-    jumps = return_jumps(adjusted_closes(bars, factors, by=["table_name"]), limit, by=["table_name"])
+def check_return_jumps(pairs: DataFrame, limit: Column | float) -> DataFrame:
+    """Adjusted closes that moved by more than ``limit``."""
+    closes = pairs.withColumn("adj_close", F.expr("close * adj_factor")).where("adj_close > 0")
+    jumps = return_jumps(closes, limit, by=["table_name"])
     return _offences(jumps, RETURN_JUMP, _as_json("ts_code", "prev_trade_date", "adjusted_return"))
 
 

@@ -1,45 +1,86 @@
-"""Exact ranks inside groups that are too large for one task."""
+"""Exact ranks and cut-offs within days whose cross-section is too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions.logic import holds
 from tapehouse.session import materialize
 
+# One task may sort this many rows.
+MAX_ROWS_PER_SORT = 1_000_000
 
-def rank_within_day(rows: DataFrame, value: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Add the ascending ``rank`` of ``value`` within each ``trade_date``, and the day's ``n_ranked``.
+_BINS_PER_DOUBLING = 16
 
-    Rows without a value are not counted and have a null rank.
 
-    A window per day would sort a whole cross-section in one task. Here all rows are range
-    partitioned, which cuts a day, and even a run of tied values, into even slices. A rank is then a
-    row's place in its slice plus the sizes of the day's earlier slices. Slice bounds come from
+def flag_smallest(
+    rows: DataFrame, value: str, shares: Mapping[str, float], max_rows_per_sort: int = MAX_ROWS_PER_SORT
+) -> DataFrame:
+    """Add one flag per entry of ``shares``: whether the row is among its day's ``floor(share * n)`` smallest.
+
+    The ``n`` rows of a ``trade_date`` that have a ``value`` compete, and ties go to the lower
+    ``ts_code``. ``rows`` are read three times, so they should be materialized.
+
+    The rows are neither shuffled nor sorted. A histogram per day shows in which bin each cut-off
+    lies, only those bins are ranked, and the cut-offs, one row per day, are broadcast back.
+    """
+    competes = F.col(value).isNotNull()
+    contestants = rows.where(competes).select("trade_date", _bin_of(F.col(value)).alias("bin"), value, "ts_code")
+    targets = materialize(_cutoff_bins(contestants, shares))
+    candidates = contestants.join(F.broadcast(targets), ["trade_date", "bin"])
+
+    group, order = ["trade_date", "flag"], [value, "ts_code"]
+    if targets.where(F.col("size") > max_rows_per_sort).isEmpty():
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        ranked = rank_large_groups(candidates, group, order)
+
+    standing = F.struct(*order)
+    last_rows = [F.max(F.when(F.col("flag") == flag, standing)).alias(flag) for flag in shares]
+    cutoffs = materialize(ranked.where("rank = place").groupBy("trade_date").agg(*last_rows))
+    flags = {flag: competes & holds(standing <= F.col(flag)) for flag in shares}
+    return rows.join(F.broadcast(cutoffs), "trade_date", "left").withColumns(flags)
+
+
+def _bin_of(value: Column) -> Column:
+    """A logarithmic bin that never falls as the value rises. Doubles span some 33,000 of them."""
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BINS_PER_DOUBLING)
+
+
+def _cutoff_bins(contestants: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Per day and ``flag``: the ``bin`` that holds the last flagged row, its ``size``, and that row's ``place``."""
+    day = Window.partitionBy("trade_date").orderBy("bin")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        contestants.groupBy("trade_date", "bin")
+        .agg(F.count("*").alias("size"))
+        .withColumns({"through": F.sum("size").over(day), "total": F.sum("size").over(whole_day)})
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))))
+        .selectExpr("trade_date", "bin", "size", "key AS flag", "floor(total * value) - (through - size) AS place")
+        .where("place BETWEEN 1 AND size")
+    )
+
+
+def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ascending ``rank`` by ``order`` within each of a bounded number of groups, however large they are.
+
+    Range partitioning cuts a group, and even a run of tied values, into even slices. A rank is then
+    a row's place in its slice plus the sizes of the group's earlier slices. Slice bounds come from
     sampling, so the slices are checkpointed before anything is counted.
     """
-    order = ["trade_date", F.asc_nulls_last(value), *tie_breakers]
     placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
         .withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
-    day = Window.partitionBy("trade_date")
-    # At most one row per day plus one per partition, hence safe to broadcast.
-    slices = (
-        placed.groupBy("trade_date", "slice")
-        .agg(F.min("position").alias("first_position"), F.count(value).alias("size"))
-        .select(
-            "trade_date",
-            "slice",
-            (F.sum("size").over(day.orderBy("slice")) - F.expr("size + first_position - 1")).alias("shift"),
-            F.sum("size").over(day).alias("n_ranked"),
-        )
-    )
-    return (
-        placed.join(F.broadcast(slices), ["trade_date", "slice"])
-        .withColumn("rank", F.when(F.col(value).isNotNull(), F.expr("position + shift")))
-        .drop("slice", "position", "shift")
+    through = F.sum("slice_size").over(Window.partitionBy(*group).orderBy("slice"))
+    # At most one row per group plus one per partition, hence safe to broadcast.
+    shifts = (
+        placed.groupBy(*group, "slice")
+        .agg(F.count("*").alias("slice_size"), F.max("position").alias("last_position"))
+        .select(*group, "slice", (through - F.col("last_position")).alias("shift"))
     )
+    return placed.join(F.broadcast(shifts), [*group, "slice"]).selectExpr(*rows.columns, "position + shift AS rank")

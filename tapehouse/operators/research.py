@@ -19,17 +19,9 @@ def _by_code() -> Window:
     return Window.partitionBy("ts_code").orderBy("trade_date")
 
 
-def assemble_panel(
-    members: DataFrame, bars: DataFrame, factors: DataFrame, valuation: DataFrame, spells: DataFrame
-) -> DataFrame:
-    """Pool members with that very day's adjusted close, valuation and level-1 industry, or nulls."""
-    panel = (
-        members.select(*CODE_AND_DATE)
-        .join(first_arrivals(bars, "close"), CODE_AND_DATE, "left")
-        .join(first_arrivals(factors, "adj_factor"), CODE_AND_DATE, "left")
-        .join(first_arrivals(valuation, "total_mv", "pb"), CODE_AND_DATE, "left")
-        .selectExpr("trade_date", "ts_code", "close * adj_factor AS adj_close", "total_mv", "pb")
-    )
+def assemble_panel(members: DataFrame, spells: DataFrame) -> DataFrame:
+    """Pool members, whose detail carries ``adj_factor``, with that day's adjusted close, valuation and industry."""
+    panel = members.selectExpr("trade_date", "ts_code", "close * adj_factor AS adj_close", "total_mv", "pb")
     return attach_industry(panel, spells)
 
 
@@ -48,14 +40,10 @@ def pool_forward_returns(pools: DataFrame, bars: DataFrame, factors: DataFrame)
     )
 
 
-def book_to_price(members: DataFrame, valuation: DataFrame, master: DataFrame) -> DataFrame:
-    """Members with positive valuations: book-to-price as ``factor``, log market value as ``size``, and industry."""
-    values = first_arrivals(valuation, "pb", "total_mv").where("pb > 0 AND total_mv > 0")
-    return (
-        values.join(members, CODE_AND_DATE, "left_semi")
-        .join(master.select("ts_code", "industry"), "ts_code")
-        .selectExpr("trade_date", "ts_code", "industry", "1 / pb AS factor", "ln(total_mv) AS size")
-    )
+def book_to_price(members: DataFrame) -> DataFrame:
+    """Pool members with positive valuations: book-to-price as ``factor`` and log market value as ``size``."""
+    valued = members.where("pb > 0 AND total_mv > 0")
+    return valued.selectExpr("trade_date", "ts_code", "industry", "1 / pb AS factor", "ln(total_mv) AS size")
 
 
 def neutralize(exposures: DataFrame) -> DataFrame:

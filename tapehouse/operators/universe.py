@@ -6,18 +6,20 @@ is false.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.dates import days_from_to, format_day, parse_day
-from tapehouse.functions.logic import decode, holds, labels_where
-from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, union_shards
-from tapehouse.operators.calendar import all_days, on_days
-from tapehouse.operators.indices import index_members_asof
-from tapehouse.operators.ranking import rank_within_day
+from tapehouse.functions.dates import format_day, parse_day
+from tapehouse.functions.logic import decode, holds
+from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, side_by_side, union_shards
+from tapehouse.operators.calendar import all_days
+from tapehouse.operators.indices import join_index_members
+from tapehouse.operators.ranking import flag_smallest
+from tapehouse.session import materialize
 
 RESEARCH_POOL = "univ_research_base"
 TRADE_POOL = "univ_trade_base"
@@ -37,6 +39,7 @@ FLAGS = (
     "locked_up",
     "locked_down",
 )
+_HAS_MEAN = "recent.oldest_date >= lookback_start AND NOT isnan(recent.mean)"
 _IN_RESEARCH = "is_common AND is_listed AND is_old_enough AND NOT is_st AND is_liquid AND passes_research_mv"
 _IN_TRADE = f"{_IN_RESEARCH} AND passes_trade_mv AND NOT (is_suspended OR locked_up OR locked_down)"
 
@@ -59,7 +62,10 @@ DEFAULT_RULES = PoolRules()
 
 @dataclass(frozen=True)
 class PoolInputs:
-    """The tables that the conditions read. ``bars`` must reach back by the liquidity lookback."""
+    """The tables that the conditions read. ``bars`` must reach back by the liquidity lookback.
+
+    ``carried`` names further tables and values, as for ``side_by_side``, that the detail should hold.
+    """
 
     master: DataFrame
     bars: DataFrame
@@ -67,20 +73,58 @@ class PoolInputs:
     limits: DataFrame
     risk_warnings: DataFrame
     suspensions: DataFrame
+    carried: Mapping[str, tuple[DataFrame, Sequence[str]]] = field(default_factory=dict)
 
 
-def cross_section(days: DataFrame, master: DataFrame, valuation: DataFrame, every_stock: bool = True) -> DataFrame:
-    """One row per day and stock of the master, whatever its status, with its ``total_mv``.
+def cross_section(
+    inputs: PoolInputs, days: DataFrame, rules: PoolRules = DEFAULT_RULES, every_stock: bool = True
+) -> DataFrame:
+    """One row per day and stock of the master, whatever its status, with all that the conditions read.
 
     A stock without a market value is in no pool and moves nobody's rank. Unless ``every_stock`` is
-    asked for, such rows are never made, which spares the days before listing and after delisting.
+    asked for, such rows are left out, which spares the days before listing and after delisting.
+
+    The inputs meet in one shuffle by code and date. A second, by code, serves the trailing mean and
+    the join with the master.
     """
-    stocks = master.select("ts_code", "symbol", "market", "list_date", "delist_date")
-    values = first_arrivals(on_days(valuation, days), "total_mv")
-    if not every_stock:
-        return values.where("total_mv IS NOT NULL").join(stocks, "ts_code")
-    grid = stocks.withColumn("days", all_days(days)).withColumn("trade_date", F.explode("days")).drop("days")
-    return grid.join(values, CODE_AND_DATE, "left")
+    bars = inputs.bars.withColumn("is_one_price", F.expr("open = high AND high = low AND low = close"))
+    tables = {
+        "bars": (bars, ["close", "amount", "is_one_price"]),
+        "valuations": (inputs.valuation, ["total_mv", "pb"]),
+        "limits": (inputs.limits, ["up_limit", "down_limit"]),
+        "risk_warnings": (inputs.risk_warnings, []),
+        "suspensions": (inputs.suspensions, []),
+        **inputs.carried,
+    }
+    if every_stock:
+        grid = inputs.master.withColumn("days", all_days(days)).select("ts_code", F.explode("days").alias("trade_date"))
+        tables["grid"] = (grid, [])
+    histories = side_by_side(tables).where("ts_code IS NOT NULL").repartition("ts_code")
+
+    bars_only = Window.partitionBy("ts_code", F.expr("n_bars > 0")).orderBy("trade_date")
+    so_far = Window.partitionBy("ts_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    listing = {"listed_on": parse_day("list_date"), "delisted_on": parse_day("delist_date")}
+    stocks = inputs.master.withColumns(listing).select("ts_code", "symbol", "market", "industry", *listing)
+    section = (
+        histories.withColumn("recent", F.when(F.expr("n_bars > 0"), _recent_bars(bars_only, rules)))
+        .withColumn("recent", F.last("recent", ignorenulls=True).over(so_far))
+        .join(F.broadcast(_with_lookback(days, rules)), "trade_date")
+        .join(stocks, "ts_code")
+    )
+    return section if every_stock else section.where("total_mv IS NOT NULL")
+
+
+def _recent_bars(history: Window, rules: PoolRules) -> Column:
+    """The ``mean`` amount and the ``oldest_date`` of the last bars; the mean is NaN if one of them has no amount."""
+    total = F.sum(F.expr("coalesce(amount, double('NaN'))")).over(history.rowsBetween(1 - rules.liquidity_bars, 0))
+    oldest_date = F.lag("trade_date", rules.liquidity_bars - 1).over(history)
+    return F.struct((total / rules.liquidity_bars).alias("mean"), oldest_date.alias("oldest_date"))
+
+
+def _with_lookback(days: DataFrame, rules: PoolRules) -> DataFrame:
+    """Date arithmetic is done here, once per day, rather than once per stock and day."""
+    dated = days.withColumn("day", parse_day("trade_date"))
+    return dated.withColumn("lookback_start", format_day(F.date_sub("day", rules.liquidity_lookback_days)))
 
 
 def flag_common_share(section: DataFrame) -> DataFrame:
@@ -92,99 +136,81 @@ def flag_common_share(section: DataFrame) -> DataFrame:
 
 def flag_listing(section: DataFrame, min_age_days: int = DEFAULT_RULES.min_age_days) -> DataFrame:
     """Add ``is_listed`` (and not yet delisted) and ``is_old_enough``. Malformed dates count as missing."""
-    day, listed, delisted = parse_day("trade_date"), parse_day("list_date"), parse_day("delist_date")
     return section.withColumns(
         {
-            "is_listed": holds(listed <= day) & ~holds(delisted <= day),
-            "is_old_enough": holds(F.datediff(day, listed) >= min_age_days),
+            "is_listed": holds("listed_on <= day") & ~holds("delisted_on <= day"),
+            "is_old_enough": holds(F.datediff("day", "listed_on") >= min_age_days),
         }
     )
 
 
-def flag_st_suspended(section: DataFrame, risk_warnings: DataFrame, suspensions: DataFrame) -> DataFrame:
+def flag_st_suspended(section: DataFrame) -> DataFrame:
     """Add ``is_st`` and ``is_suspended``: whether the stock is on that list on the day."""
-    lists = {"is_st": risk_warnings.select(*CODE_AND_DATE), "is_suspended": suspensions.select(*CODE_AND_DATE)}
-    notices = union_shards(lists, tag="flag").groupBy(*CODE_AND_DATE)
-    flags = notices.agg(*[F.bool_or(F.col("flag") == flag).alias(flag) for flag in lists])
-    return section.join(flags, CODE_AND_DATE, "left").fillna(False, list(lists))
+    return section.selectExpr("*", "n_risk_warnings > 0 AS is_st", "n_suspensions > 0 AS is_suspended")
 
 
-def flag_one_price_limit(section: DataFrame, bars: DataFrame, limits: DataFrame) -> DataFrame:
+def flag_one_price_limit(section: DataFrame) -> DataFrame:
     """Add ``locked_up`` and ``locked_down``: the whole day traded at one price, within a cent of a limit."""
-    locks = (
-        first_arrivals(bars, "open", "high", "low", "close")
-        .where("open = high AND high = low AND low = close")
-        .join(first_arrivals(limits, "up_limit", "down_limit"), CODE_AND_DATE)
-        .selectExpr(
-            *CODE_AND_DATE,
-            "abs(close - up_limit) < 0.01D AS locked_up",
-            "abs(close - down_limit) < 0.01D AS locked_down",
-        )
-    )
-    return section.join(locks, CODE_AND_DATE, "left").fillna(False, ["locked_up", "locked_down"])
+    locks = {f"locked_{side}": holds(f"is_one_price AND abs(close - {side}_limit) < 0.01D") for side in ("up", "down")}
+    return section.withColumns(locks)
 
 
-def trailing_liquidity(bars: DataFrame, days: DataFrame, rules: PoolRules = DEFAULT_RULES) -> DataFrame:
-    """The mean amount of each code's last bars on each of ``days``, where all of them are recent and filled.
+def flag_liquid(section: DataFrame, min_mean_amount: float = DEFAULT_RULES.min_mean_amount) -> DataFrame:
+    """Add ``is_liquid``: the last bars are all recent, all have an amount, and average enough.
 
-    A code needs no bar on the day itself, or a suspension would drop it from the research pool. So
-    a bar's mean stays in force until the next bar, or until its oldest bar leaves the lookback.
+    A stock needs no bar on the day itself, or a suspension would drop it from the research pool.
     """
-    history = Window.partitionBy("ts_code").orderBy("trade_date")
-    last_bars = history.rowsBetween(1 - rules.liquidity_bars, 0)
-    means = first_arrivals(bars, "amount").select(
-        *CODE_AND_DATE,
-        F.avg("amount").over(last_bars).alias("avg_amount_20d"),
-        F.count("amount").over(last_bars).alias("n_amounts"),
-        F.lag("trade_date", rules.liquidity_bars - 1).over(history).alias("oldest_date"),
-        F.lead("trade_date").over(history).alias("next_date"),
-    )
-    last_day = F.least(
-        F.date_sub(parse_day("next_date"), 1), F.date_add(parse_day("oldest_date"), rules.liquidity_lookback_days)
-    )
-    carried = (
-        means.where(F.col("n_amounts") == rules.liquidity_bars)
-        .withColumn("day", F.explode(days_from_to(parse_day("trade_date"), last_day)))
-        .select("ts_code", format_day("day").alias("trade_date"), "avg_amount_20d", "oldest_date")
-    )
-    return on_days(carried, days).withColumn("is_liquid", F.col("avg_amount_20d") >= rules.min_mean_amount)
-
-
-def flag_liquid(section: DataFrame, liquidity: DataFrame) -> DataFrame:
-    """Add ``is_liquid`` from the result of :func:`trailing_liquidity`."""
-    liquid = liquidity.where("is_liquid").select(*CODE_AND_DATE, "is_liquid")
-    return section.join(liquid, CODE_AND_DATE, "left").fillna(False, ["is_liquid"])
+    return section.withColumn("is_liquid", holds(F.expr(_HAS_MEAN) & (F.col("recent.mean") >= min_mean_amount)))
 
 
 def flag_cap_floor(section: DataFrame, rules: PoolRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``cap_rank`` and whether the stock is above the smallest few percent by market value.
+    """Add whether the stock is above the smallest few percent by market value, for research and for trading.
 
-    All stocks with a value are ranked, before any other condition; ties go to the lower code.
+    All stocks with a value are ranked, before any other condition.
     """
     floors = {"passes_research_mv": rules.research_cap_floor, "passes_trade_mv": rules.trade_cap_floor}
-    flags = {flag: holds(F.col("rank") > F.floor(F.col("n_ranked") * share)) for flag, share in floors.items()}
-    ranked = rank_within_day(section, "total_mv", ["ts_code"])
-    return ranked.withColumns(flags).withColumnRenamed("rank", "cap_rank").drop("n_ranked")
+    smallest = flag_smallest(section, "total_mv", floors)
+    return smallest.withColumns({flag: F.expr(f"total_mv IS NOT NULL AND NOT {flag}") for flag in floors})
+
+
+def trailing_liquidity(bars: DataFrame, days: DataFrame, rules: PoolRules = DEFAULT_RULES) -> DataFrame:
+    """The figures behind ``is_liquid``, for every code and each of ``days`` on which they are defined.
+
+    A bar's mean stays in force until the code's next bar, or until its oldest bar leaves the lookback.
+    """
+    history = Window.partitionBy("ts_code").orderBy("trade_date")
+    last_day = F.least(F.lead("bar_day").over(history) - 1, F.date_add("bar_day", rules.liquidity_lookback_days))
+    return (
+        first_arrivals(bars, "amount")
+        .withColumn("bar_day", parse_day("trade_date"))
+        .withColumns({"recent": _recent_bars(history, rules), "last_day": last_day})
+        .selectExpr("ts_code", "recent", "explode(sequence(0, datediff(last_day, bar_day))) AS age", "bar_day")
+        .join(F.broadcast(_with_lookback(days, rules)), F.expr("day = date_add(bar_day, age)"))
+        .where(_HAS_MEAN)
+        .selectExpr(*CODE_AND_DATE, "recent.mean AS avg_amount_20d", "recent.oldest_date")
+        .withColumn("is_liquid", F.col("avg_amount_20d") >= rules.min_mean_amount)
+    )
 
 
 def universe_detail(
     inputs: PoolInputs, days: DataFrame, rules: PoolRules = DEFAULT_RULES, every_stock: bool = True
 ) -> DataFrame:
-    """Per day and stock: ``total_mv``, ``cap_rank`` and all of :data:`FLAGS`.
+    """Per day and stock: all of :data:`FLAGS`, the close, valuation and industry, and any carried values.
 
-    The joins share one partitioning, by code and date. Ranking comes last and checkpoints its rows,
-    so any number of pools can be cut from the result without reading the inputs again.
+    The rows are checkpointed, so any number of pools can be cut from them without reading the inputs again.
     """
-    return (
-        cross_section(days, inputs.master, inputs.valuation, every_stock)
+    carried = [name for _, values in inputs.carried.values() for name in values]
+    section = (
+        cross_section(inputs, days, rules, every_stock)
         .transform(flag_common_share)
         .transform(flag_listing, rules.min_age_days)
-        .drop("symbol", "market", "list_date", "delist_date")
-        .transform(flag_st_suspended, inputs.risk_warnings, inputs.suspensions)
-        .transform(flag_one_price_limit, inputs.bars, inputs.limits)
-        .transform(flag_liquid, trailing_liquidity(inputs.bars, days, rules))
-        .transform(flag_cap_floor, rules)
+        .transform(flag_st_suspended)
+        .transform(flag_one_price_limit)
+        .transform(flag_liquid, rules.min_mean_amount)
     )
+    flags = [flag for flag in FLAGS if flag in section.columns]
+    kept = section.select(*CODE_AND_DATE, "close", "total_mv", "pb", "industry", *carried, *flags)
+    return flag_cap_floor(materialize(kept), rules)
 
 
 def research_universe(detail: DataFrame) -> DataFrame:
@@ -199,30 +225,33 @@ def trade_universe(detail: DataFrame) -> DataFrame:
 
 def smallcap_universe(detail: DataFrame, share: float = DEFAULT_RULES.smallcap_share) -> DataFrame:
     """The smallest ``share`` of each day's tradable stocks, rounded down."""
-    ranked = rank_within_day(trade_universe(detail).select(*CODE_AND_DATE, "cap_rank"), "cap_rank")
-    return ranked.where(F.col("rank") <= F.floor(F.col("n_ranked") * share)).select(*CODE_AND_DATE)
+    return flag_smallest(trade_universe(detail), "total_mv", {"is_small": share}).where("is_small").drop("is_small")
 
 
-def index_universes(detail: DataFrame, members: DataFrame) -> DataFrame:
-    """Tradable stocks that are ``members`` of a pool index on the day, with the pool as ``universe``."""
-    pooled = members.select(F.col("con_code").alias("ts_code"), "trade_date", "index_code")
-    tradable = trade_universe(detail).join(pooled, CODE_AND_DATE)
-    return tradable.select(*CODE_AND_DATE, decode("index_code", INDEX_POOLS).alias("universe"))
+def index_universes(detail: DataFrame, weights: DataFrame, days: DataFrame) -> DataFrame:
+    """Tradable stocks that a pool index's latest snapshot holds, with the pool as ``universe``."""
+    members = join_index_members(trade_universe(detail).select(*CODE_AND_DATE), weights, days)
+    return members.select("trade_date", decode("index_code", INDEX_POOLS).alias("universe"), "ts_code")
 
 
 def pool_members(
     detail: DataFrame,
-    weights: DataFrame | None,
+    weights: DataFrame,
     days: DataFrame,
     pools: Sequence[str] = POOLS,
     rules: PoolRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The members of ``pools`` as ``trade_date, universe, ts_code``. Without weights the index pools are empty."""
-    base_pools = labels_where({RESEARCH_POOL: F.expr(_IN_RESEARCH), TRADE_POOL: F.expr(_IN_TRADE)})
-    parts = [detail.select("trade_date", F.explode(base_pools).alias("universe"), "ts_code")]
-    if SMALLCAP_POOL in pools:
-        parts.append(smallcap_universe(detail, rules.smallcap_share).withColumn("universe", F.lit(SMALLCAP_POOL)))
-    indices = [index for index, pool in INDEX_POOLS.items() if pool in pools]
-    if indices and weights is not None:
-        parts.append(index_universes(detail, index_members_asof(weights.where(F.col("index_code").isin(indices)), days)))
-    return union_shards(parts).where(F.col("universe").isin(*pools))
+    """The members of ``pools`` as ``trade_date, universe, ts_code``."""
+    selections = {
+        RESEARCH_POOL: research_universe,
+        TRADE_POOL: trade_universe,
+        SMALLCAP_POOL: partial(smallcap_universe, share=rules.smallcap_share),
+    }
+    parts = [
+        select(detail).select("trade_date", F.lit(pool).alias("universe"), "ts_code")
+        for pool, select in selections.items()
+        if pool in pools
+    ]
+    if indices := [index for index, pool in INDEX_POOLS.items() if pool in pools]:
+        parts.append(index_universes(detail, weights.where(F.col("index_code").isin(indices)), days))
+    return union_shards(parts)

@@ -70,7 +70,6 @@ def universe_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
 def neutralize_value_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Book-to-price on each day's research pool, with size and industry effects removed."""
     deliveries = Deliveries(spark, folder)
-    inputs = universes.read_pool_inputs(deliveries)
-    detail = universe.universe_detail(inputs, universes.buildable_days(deliveries), every_stock=False)
-    exposures = research.book_to_price(universe.research_universe(detail), inputs.valuation, inputs.master)
-    return research.neutralize(exposures)
+    inputs, days = universes.read_pool_inputs(deliveries), universes.buildable_days(deliveries)
+    members = universe.research_universe(universe.universe_detail(inputs, days, every_stock=False))
+    return research.neutralize(research.book_to_price(members))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.api import MarketData
-from tapehouse.catalog import MEMBERSHIPS, table_named
+from tapehouse.catalog import MEMBERSHIPS
 from tapehouse.jobs.dated import load_arrivals
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.industry import industry_tree
@@ -34,7 +34,7 @@ def query_by_name(spark: SparkSession, folder: str) -> DataFrame:
 def query_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen fields of a quarter's stored raw bars, for all stocks listed in Shenzhen."""
     store, deliveries = new_warehouse(spark), Deliveries(spark, folder)
-    load_arrivals(store, table_named("daily_kline"), deliveries.read("daily_kline"))
+    load_arrivals(store, deliveries, ["daily_kline"])
     codes = MarketData(deliveries).stock_basic(exchange="SZSE", fields="ts_code")
     fields = "trade_date, ts_code, close, pct_chg, vol, amount"
     return MarketData(store).daily(ts_code=codes, fields=fields, **FOURTH_QUARTER)

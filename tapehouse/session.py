@@ -57,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def across_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are small but stand for much work, which partitioning by size cannot know."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *rows.columns)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few settings or totals as a DataFrame. Arrow keeps Python workers out of the plan."""
     struct = StructType.fromDDL(schema)

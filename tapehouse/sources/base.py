@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named, tables_named
@@ -15,6 +15,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import trading_days
 from tapehouse.operators.conform import cast_columns
+from tapehouse.operators.progress import NO_KEY
 
 
 class TableSource(ABC):
@@ -62,7 +63,7 @@ class TableSource(ABC):
 
     def loaded_dates(self, names: Sequence[str]) -> DataFrame:
         """The ``date`` values that each ``table_name`` holds, possibly repeated."""
-        return with_load_date(self.stack(names), names).select("table_name", "date")
+        return with_load_unit(self.stack(names), names).select("table_name", "date")
 
 
 def narrow(rows: DataFrame, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
@@ -72,9 +73,19 @@ def narrow(rows: DataFrame, table: Table, dates: DateRange, keys: Sequence[str]
     return rows if keys is None else rows.where(F.col(table.key_column).isin(list(keys)))
 
 
-def with_load_date(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``date`` to stacked tables, whatever each one calls its date column."""
-    return stacked.withColumn("date", F.coalesce(*dict.fromkeys(table.date_column for table in tables_named(names))))
+def with_load_unit(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``key`` and ``date`` to stacked tables, whatever each one calls its key and date columns."""
+    tables = tables_named(names)
+    key = column_per_table({table.name: table.key_column for table in tables})
+    date = column_per_table({table.name: table.date_column for table in tables})
+    return stacked.withColumns({"key": F.coalesce(key, F.lit(NO_KEY)), "date": date})
+
+
+def column_per_table(columns: Mapping[str, str | None]) -> Column:
+    """In stacked tables, the text column that is named for each row's table, or null if none is."""
+    choices = {column or "CAST(NULL AS string)" for column in columns.values()}
+    cases = " ".join(f"WHEN '{name}' THEN {column}" for name, column in columns.items() if column)
+    return F.expr(choices.pop() if len(choices) == 1 else f"CASE table_name {cases} END")
 
 
 class Frames(TableSource):
@@ -92,3 +103,21 @@ class Frames(TableSource):
 
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
         return cast_columns(self._frames[table.name], table.columns, keep_others=True)
+
+
+class Filtered(TableSource):
+    """Another source with one filter applied to the rows of all its tables."""
+
+    def __init__(self, source: TableSource, keep: Callable[[DataFrame], DataFrame]):
+        super().__init__(source.spark)
+        self._source = source
+        self._keep = keep
+
+    def has(self, name: str) -> bool:
+        return self._source.has(name)
+
+    def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
+        return self._keep(self._source.read(table.name, dates, keys))
+
+    def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
+        return self._keep(self._source.stack(names, dates))

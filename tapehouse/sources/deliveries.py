@@ -172,11 +172,7 @@ class AsLoaded(TableSource):
     def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows of several tables; plain dated tables with one date column are settled in one pass."""
         unit = table_named(names[0]).load_unit
-
-        def is_plain(table: Table) -> bool:
-            return table.period is not None and table.load_unit == unit and not (table.accepts or table.drops_repeats)
-
-        if all(map(is_plain, tables_named(names))):
+        if all(table.period and table.load_unit == unit and table.takes_every_row for table in tables_named(names)):
             return first_deliveries(self._deliveries.stack(names, dates), ["table_name", *unit])
         return super().stack(names, dates)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table
-from tapehouse.session import literal_rows
+from tapehouse.session import across_all_cores, literal_rows
 from tapehouse.sources import files
 from tapehouse.sources.warehouse import Warehouse
 
@@ -29,11 +29,6 @@ def _arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, path))
 
 
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows that name files are tiny but stand for much work, which adaptive coalescing cannot know."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-
-
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
     """The visible folders directly under ``root``, as ``root`` and ``folder``."""
 
@@ -73,7 +68,7 @@ def list_data_files(folders: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(found or [folder], schema)
 
-    return _spread(folders.select("root", "folder"), "root", "folder").mapInArrow(
+    return across_all_cores(folders.select("root", "folder")).mapInArrow(
         contents, "root string, folder string, path string, n_bytes bigint"
     )
 
@@ -100,7 +95,7 @@ def open_data_files(listing: DataFrame, read_pages: bool = True) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([describe(file) for file in batch.to_pylist()], schema)
 
-    return _spread(listing, "folder", "path").mapInArrow(
+    return across_all_cores(listing).mapInArrow(
         descriptions, "root string, folder string, n_rows bigint, columns array<string>, error string"
     )
 

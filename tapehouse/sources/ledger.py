@@ -6,19 +6,17 @@ stored, and a job that stopped in between repeats at most its last write.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
-from tapehouse.operators.progress import FAILED, advance_cursors, load_status, update_manifest
+from tapehouse.operators.progress import FAILED, NO_KEY, advance_cursors, load_status, update_manifest
 from tapehouse.session import literal_rows
 from tapehouse.sources.warehouse import Warehouse
 
-NO_KEY = ""
-
 
 class Cursor(NamedTuple):
     """How far a table is loaded, by date and, for tables fed by a log, by arrival number."""
@@ -40,10 +38,16 @@ class Ledger:
 
     def cursor(self, name: str, keys: Sequence[str] = (NO_KEY,)) -> Cursor:
         """The least of a table's cursors for ``keys``; empty unless every key has one."""
-        found = self._store.scan("cursors", keys=[name]).where(F.col("key").isin(*keys)).collect()
-        if len(found) < len(set(keys)):
-            return Cursor()
-        return min(Cursor(row.last_date, row.last_seq) for row in found)
+        return self.cursors({name: keys})[name]
+
+    def cursors(self, keys_by_table: Mapping[str, Sequence[str]]) -> dict[str, Cursor]:
+        """:meth:`cursor` for several tables in one read. There is one stored row per table and key."""
+        rows = self._store.scan("cursors", keys=list(keys_by_table)).collect()
+        stored = {(row.table_name, row.key): Cursor(row.last_date, row.last_seq) for row in rows}
+        return {
+            name: min((stored.get((name, key), Cursor()) for key in keys), key=lambda cursor: cursor.last_date or "")
+            for name, keys in keys_by_table.items()
+        }
 
     def advance_to(self, name: str, cursor: Cursor, keys: Sequence[str] = (NO_KEY,)) -> None:
         """Move one table's cursors forward."""
@@ -63,9 +67,9 @@ class Ledger:
         """The manifest entries of these tables."""
         return self._store.scan("manifest", keys=names)
 
-    def finished(self, name: str) -> DataFrame:
-        """The manifest entries of a table that need no further attempt."""
-        return self.manifest(name).where(F.col("status") != FAILED)
+    def finished(self, *names: str) -> DataFrame:
+        """The manifest entries of these tables that need no further attempt."""
+        return self.manifest(*names).where(F.col("status") != FAILED)
 
     def record(self, name: str, entries: DataFrame) -> None:
         """Upsert manifest entries: ``date``, ``status``, a ``key`` if the table has one, and any counts."""

@@ -169,7 +169,7 @@ class Warehouse(TableSource):
         """Files are sorted by instrument, so that their statistics let a read of a few codes skip most pages."""
         if table.buckets:
             rows = rows.withColumn(BUCKET, bucket_of(table))
-        rows = spread_over_folders(rows, table.partition_by, n_rows)
+        rows = rows.coalesce(1) if table.is_small else spread_over_folders(rows, table.partition_by, n_rows)
         if table.code_column:
             rows = rows.sortWithinPartitions(*table.partition_by, table.code_column)
         return rows.write.partitionBy(list(table.partition_by))

@@ -13,9 +13,7 @@ from tapehouse.catalog import DAILY_BARS, Table, tables_named
 from tapehouse.catalog.table import as_schema
 from tapehouse.jobs.dated import load_arrivals
 from tapehouse.jobs.quality import bar_offences
-from tapehouse.operators.calendar import on_days
 from tapehouse.operators.quality import PARTITION, to_findings
-from tapehouse.session import run_concurrently
 from tapehouse.sources import AsLoaded, Deliveries, Warehouse
 from tapehouse.sources.ledger import Ledger
 from tapehouse.streaming.landing import Landing
@@ -42,25 +40,17 @@ def stream_load(
     With ``check``, the dates that a batch stored are then checked and the findings added to the table
     ``load_findings``. Neither a finding nor a failing check stops the load.
     """
-    tables = tables_named(names)
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
         deliveries = Deliveries(store.spark, datasets={"daily_bars": batch})
-
-        def load(table: Table) -> None:
-            rows = deliveries.read(table.name)
-            if trading_days_only and table.period.needs_calendar:
-                rows = on_days(rows, store.trading_days())
-            load_arrivals(store, table, rows, load_id)
-
-        run_concurrently(store.spark, load, tables)
+        load_arrivals(store, deliveries, names, load_id, trading_days_only)
         if check:
             try:
                 check_load(store, deliveries, names, load_id)
             except Exception:
                 logger.exception("the check of load %s failed; its bars are stored", load_id)
 
-    return landing.start(store.spark, landing_schema(tables), load_batch)
+    return landing.start(store.spark, landing_schema(tables_named(names)), load_batch)
 
 
 def check_load(store: Warehouse, deliveries: Deliveries, names: Sequence[str], load_id: str) -> None:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.catalog import table_named
 from tapehouse.catalog.table import as_schema, typed
 from tapehouse.jobs.dated import load_arrivals
 from tapehouse.operators.conform import cast_columns
 from tapehouse.operators.minutes import ACTIVITY, daily_sums
 from tapehouse.session import materialize
-from tapehouse.sources import Warehouse
+from tapehouse.sources import Frames, Warehouse
 from tapehouse.streaming.landing import Landing
 
 LANDED_COLUMNS = typed("req_date feed order_book_id datetime:ts volume:d total_turnover:d num_trades:d fetched_at:ts")
@@ -28,7 +27,7 @@ def stream_minute_sums(store: Warehouse, landing: Landing) -> StreamingQuery:
     def sum_batch(batch: DataFrame, load_id: str) -> None:
         # Bars without keys are kept here: a delivery that has only those is still its day's first.
         sums = daily_sums(cast_columns(batch, LANDED_COLUMNS), by=["feed", "req_date", "fetched_at"], keep_keyless=True)
-        load_arrivals(store, table_named("minute_sums"), materialize(sums), load_id)
+        load_arrivals(store, Frames(store.spark, {"minute_sums": materialize(sums)}), ["minute_sums"], load_id)
 
     return landing.start(store.spark, as_schema(LANDED_COLUMNS), sum_batch)
 

@@ -22,15 +22,19 @@ _FILLED_BAR_COLUMNS = ("ts_code", "open", "high", "low", "close", "vol", "amount
 
 @dataclass(frozen=True)
 class Audit:
-    """The ``rows`` that an audit returns, and the SQL condition under which one of them is a failure."""
+    """The ``rows`` that an audit returns, and the SQL condition under which one of them is a failure.
+
+    An audit that ``needs_rows`` also fails if it found nothing to judge.
+    """
 
     rows: DataFrame
     failure: str
+    needs_rows: bool = False
 
     @property
     def failed(self) -> bool:
         """Whether the audit found more than warnings."""
-        return not self.rows.where(self.failure).isEmpty()
+        return not self.rows.where(self.failure).isEmpty() or (self.needs_rows and self.rows.isEmpty())
 
 
 def audit_minute_store(
@@ -42,8 +46,8 @@ def audit_minute_store(
     """Judge every day of minute bars. A missing column fails at once; faulty and missing days fail the audit."""
     for table in tables_named(names):
         require_columns(source.present_columns(table.name, dates), table.name, table.required)
-    days = audits.minute_day_audit(source.stack(names, dates), source.trading_days(dates), min_rows)
-    return Audit(days, "verdict IN ('error', 'missing')")
+    days = audits.minute_day_audit(source.stack(names, dates), source.trading_days(dates), dates, min_rows)
+    return Audit(days, "verdict IN ('error', 'missing')", needs_rows=True)
 
 
 def audit_daily_store(source: TableSource, expected: DateRange, name: str = "daily_kline") -> Audit:

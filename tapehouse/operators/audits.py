@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.functions.numbers import round_half_even
 from tapehouse.operators.calendar import date_spine, on_days
 from tapehouse.operators.quality import FAIL, WARN
+from tapehouse.session import materialize
 
 # The first and last bar of a session end at these times. Bars during lunch are not judged.
 SESSION = ("09:31:00", "15:00:00")
@@ -21,11 +23,14 @@ UP_BAND = (1.09, 1.21)
 DOWN_BAND = (0.79, 0.91)
 
 
-def minute_day_audit(bars: DataFrame, open_days: DataFrame, min_rows: int = MIN_MINUTE_ROWS) -> DataFrame:
+def minute_day_audit(
+    bars: DataFrame, open_days: DataFrame, span: DateRange = ALL_DATES, min_rows: int = MIN_MINUTE_ROWS
+) -> DataFrame:
     """Per ``table_name`` and requested day: size, time span, counts of faulty rows and a ``verdict``.
 
-    The verdict is 'missing' for an open day without rows inside the table's span, 'error' if a row
-    is of another day, lacks a key or lies outside the session, 'warn' for a thin day, else 'ok'.
+    The verdict is 'missing' for an open day without rows, 'error' if a row is of another day, lacks a
+    key or lies outside the session, 'warn' for a thin day, else 'ok'. Days are expected throughout
+    ``span`` or, where that is open, from the table's own first day to its last.
     """
     time_of_day = "datetime - CAST(CAST(datetime AS date) AS timestamp_ntz)"
     opening, closing = (f"INTERVAL '{time}' HOUR TO SECOND" for time in SESSION)
@@ -34,14 +39,18 @@ def minute_day_audit(bars: DataFrame, open_days: DataFrame, min_rows: int = MIN_
         "null_key_rows": "order_book_id IS NULL OR datetime IS NULL",
         "out_of_session_rows": f"{time_of_day} NOT BETWEEN {opening} AND {closing}",
     }
-    stored = bars.groupBy("table_name", "req_date").agg(
+    measured = bars.groupBy("table_name", "req_date").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("order_book_id").alias("symbols"),
         F.min("datetime").alias("min_datetime"),
         F.max("datetime").alias("max_datetime"),
         *[F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()],
     )
-    spans = stored.groupBy("table_name").agg(F.min("req_date").alias("start_date"), F.max("req_date").alias("end_date"))
+    stored = materialize(measured)
+    spans = stored.groupBy("table_name").agg(
+        F.coalesce(F.lit(span.start), F.min("req_date")).alias("start_date"),
+        F.coalesce(F.lit(span.end), F.max("req_date")).alias("end_date"),
+    )
     expected = on_days(date_spine(spans).selectExpr("table_name", "day AS req_date"), open_days, "req_date")
     verdict = f"""CASE WHEN n_rows = 0 THEN 'missing' WHEN {" + ".join(faults)} > 0 THEN 'error'
         WHEN n_rows < {min_rows:d} THEN 'warn' ELSE 'ok' END"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -20,12 +21,19 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# On one machine, hundreds of shuffle tasks and a job for listing folders cost more than they save.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master`` the launcher's choice applies."""
+    """Start or join a session. Without ``master`` the launcher's choice applies; a local one is tuned for that."""
     builder = SparkSession.builder.appName("tapehouse").config("spark.ui.enabled", "false")
     if master is not None:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=settings or {}).getOrCreate()
 
 

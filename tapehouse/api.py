@@ -174,7 +174,7 @@ class MarketData:
     all_etf_instruments = partialmethod(_minute_instruments, "etf_instruments")
 
     def _minute_rows(self, name: str, ids: Codes, dates: DateRange) -> DataFrame:
-        return filter_members(self._source.read(name).where(dates.covers("trade_date")), "order_book_id", ids)
+        return filter_members(self._source.minute_bars(name, dates), "order_book_id", ids)
 
     def _stories(
         self,

@@ -254,7 +254,9 @@ FUTURES_TABLES = (
         s_hedging_margin_rate:d long_margin_rate:d short_margin_rate:d offset_today_fee:d exchange""",
     ),
     _dated("fut_mapping", "futures", "19950417", "ts_code trade_date mapping_ts_code"),
-    _dated("ft_limit", "futures", "20050101", "trade_date ts_code name up_limit:d down_limit:d m_ratio:d cont exchange"),
+    _dated(
+        "ft_limit", "futures", "20050101", "trade_date ts_code name up_limit:d down_limit:d m_ratio:d cont exchange"
+    ),
     _period_bars("fut_weekly", Period.WEEK_END),
     _period_bars("fut_monthly", Period.MONTH_END),
     _dated(

@@ -101,6 +101,11 @@ class Table:
         """The declared columns that every delivery and every stored file must have."""
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def required_on_delivery(self) -> list[str]:
+        """The required columns, and those by which a load tells deliveries apart."""
+        return [name for name in self.stored_columns if name not in self.optional]
+
     @property
     def stored_columns(self) -> dict[str, str]:
         """Declared and kept columns with their types."""

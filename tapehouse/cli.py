@@ -6,6 +6,7 @@ The exit status is 1 when a check or an audit finds a failure, and 2 when a requ
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,7 @@ from tapehouse.catalog import DELIVERED_TABLES, GROUPS, MINUTE_BARS, table_named
 from tapehouse.errors import TableNotLoaded
 from tapehouse.functions.dates import DateRange, market_today
 from tapehouse.jobs import audits
+from tapehouse.jobs.factors import validate_factors
 from tapehouse.jobs.financials import next_requests
 from tapehouse.jobs.minutes import backfill_minute_bars
 from tapehouse.jobs.news import rebuild_news, sync_news
@@ -25,7 +27,6 @@ from tapehouse.jobs.report import as_frame
 from tapehouse.jobs.status import missing_dates
 from tapehouse.jobs.sync import sync
 from tapehouse.jobs.universes import build_research_panel, build_universes
-from tapehouse.operators import adjust
 from tapehouse.operators.audits import MIN_MINUTE_ROWS
 from tapehouse.session import build_session
 from tapehouse.sources import Deliveries, Warehouse
@@ -48,6 +49,10 @@ def _dates(arguments: Arguments) -> DateRange:
     return DateRange(arguments.start_date, arguments.end_date)
 
 
+def _reports_folder(store: Warehouse, arguments: Arguments) -> str:
+    return arguments.reports or store.reports_folder
+
+
 def _sync(store: Warehouse, arguments: Arguments) -> None:
     """Load tables or market groups from a folder of deliveries."""
     deliveries = Deliveries(store.spark, arguments.deliveries)
@@ -96,7 +101,6 @@ def _build_universes(store: Warehouse, arguments: Arguments) -> None:
     """Build the daily stock pools."""
     dates = {"date": arguments.date, "start_date": arguments.start_date, "end_date": arguments.end_date}
     report = build_universes(store, incremental=not arguments.rebuild, **dates)
-    report.days.groupBy("action", "lacking").agg(F.count("*").alias("n_days")).show(truncate=False)
     sizes = report.counts.groupBy("action", "universe").agg(F.sum("n_members").alias("n_members"))
     _emit(sizes.orderBy("action", "universe"), arguments)
 
@@ -109,18 +113,16 @@ def _build_panel(store: Warehouse, arguments: Arguments) -> None:
 def _quality(store: Warehouse, arguments: Arguments) -> bool:
     """Check bars and factors, and write a report."""
     options = ("table", "market", "all_tables", "mode", "date", "start_date", "end_date")
-    reports_folder = arguments.reports or f"{store.root}/quality_reports"
-    report = run_quality(store, reports_folder, **{name: getattr(arguments, name) for name in options})
+    request = {name: getattr(arguments, name) for name in options}
+    report = run_quality(store, _reports_folder(store, arguments), **request)
     _emit(report.summary.orderBy("table_name"), arguments)
-    print(f"report written to {report.folder}")
     return report.failed
 
 
 def _validate_factors(store: Warehouse, arguments: Arguments) -> None:
     """Compare published adjustment factors with those that prices imply."""
-    bars, factors = (store.read(name, _dates(arguments)) for name in ("daily_kline", "adj_factor"))
-    differences = adjust.reconcile_factors(adjust.derive_factors(bars), factors)
-    _emit(adjust.factor_mismatches(differences) if arguments.days else adjust.reconcile_summary(differences), arguments)
+    summary = validate_factors(store, _reports_folder(store, arguments), _dates(arguments))
+    _emit(summary.orderBy(F.desc("max_diff_pct")), arguments)
 
 
 def _report_audit(audit: audits.Audit, arguments: Arguments) -> bool:
@@ -161,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapehouse", description="A Spark warehouse for Chinese market data.")
     parser.add_argument("--warehouse", required=True, help="the root folder of the stored tables")
     parser.add_argument("--master", help="the Spark master; by default the launcher's")
+    parser.add_argument("--reports", help="the folder for reports; by default inside the warehouse")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=60, help="how many rows to print otherwise")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -196,9 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--all", dest="all_tables", action="store_true")
     command.add_argument("--mode", choices=("daily", "full"), default="daily")
     command.add_argument("--date", metavar="YYYYMMDD", help="the day that daily mode checks")
-    command.add_argument("--reports", help="the folder for reports; by default inside the warehouse")
-    command = add("validate-factors", _validate_factors, dates="optional")
-    command.add_argument("--days", action="store_true", help="list the days that differ instead of a summary")
+    add("validate-factors", _validate_factors, dates="optional")
     add("audit-daily", _audit_daily, dates="required")
     command = add("audit-minute", _audit_minute, dates="optional")
     command.add_argument("table", choices=MINUTE_BARS)
@@ -214,6 +215,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tapehouse").setLevel(logging.INFO)
     try:
         failed = arguments.run(Warehouse(build_session(arguments.master), arguments.warehouse), arguments)
     except (ValueError, NotImplementedError, TableNotLoaded) as refusal:

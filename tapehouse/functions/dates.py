@@ -70,6 +70,12 @@ class DateRange:
         bounds = ((">=", self.start), ("<=", self.end))
         return F.expr(" AND ".join(f"`{column}` {sign} '{day}'" for sign, day in bounds if day) or "true")
 
+    def covers_moment(self, column: str) -> Column:
+        """The condition that the timestamp in ``column`` falls on a day of the range."""
+        bounds = ((">=", self.start, "00:00:00"), ("<=", self.end, "23:59:59.999999"))
+        tests = [f"`{column}` {sign} TIMESTAMP_NTZ '{require_day(day)} {time}'" for sign, day, time in bounds if day]
+        return F.expr(" AND ".join(tests) or "true")
+
     def prefixes(self, stem: str = "") -> list[str]:
         """The fewest digit prefixes that together match exactly the range, for use in path patterns."""
         low, high = self.start or "0" * 8, self.end or "9" * 8
@@ -85,7 +91,7 @@ ALL_DATES = DateRange()
 
 
 def parse_day(day: Column | str) -> Column:
-    """``YYYYMMDD`` text as a date; malformed text gives null. A cast is much cheaper than a format pattern."""
+    """``YYYYMMDD`` text as a date; malformed text gives null."""
     dash = F.lit("-")
     dashed = F.overlay(F.overlay(day, dash, 7, 0), dash, 5, 0)
     return F.when(F.regexp_like(day, F.lit(r"^[0-9]{8}\z")), dashed).try_cast("date")
@@ -107,14 +113,13 @@ def iso_week(day: Column) -> Column:
     return F.format_string("%04d%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))
 
 
-def parse_wall_clock(text: Column | str) -> Column:
+def parse_wall_clock(column: str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text as a timestamp without zone; anything else gives null."""
     shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-    return F.when(F.regexp_like(text, F.lit(shape)), F.concat(text)).try_cast("timestamp_ntz")
+    return F.when(F.col(column).rlike(shape), F.col(column)).try_cast("timestamp_ntz")
 
 
-def wall_clock_day(text: Column | str) -> Column:
+def wall_clock_day(column: str) -> Column:
     """The ``YYYYMMDD`` day that starts a ``YYYY-MM-DD ...`` text, or null if none does."""
-    return F.when(
-        F.regexp_like(text, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")), F.replace(F.substring(text, 1, 10), F.lit("-"))
-    )
+    start = F.substring(column, 1, 10)
+    return F.when(start.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.replace(start, F.lit("-")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,26 +16,29 @@ from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import require_columns
 from tapehouse.session import materialize
 from tapehouse.sources import TableSource, Warehouse
-from tapehouse.sources.inventory import inspect_partitions, list_data_files, list_folders
+from tapehouse.sources.inventory import list_data_files, list_folders
 
 _FILLED_BAR_COLUMNS = ("ts_code", "open", "high", "low", "close", "vol", "amount")
+_IS_FAILURE = f"severity = '{quality.FAIL}'"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Audit:
-    """The ``rows`` that an audit returns, and the SQL condition under which one of them is a failure.
-
-    An audit that ``needs_rows`` also fails if it found nothing to judge.
-    """
+    """The ``rows`` that an audit returns, and whether it ``failed``, which warnings alone do not make it."""
 
     rows: DataFrame
-    failure: str
-    needs_rows: bool = False
+    failed: bool
+
 
-    @property
-    def failed(self) -> bool:
-        """Whether the audit found more than warnings."""
-        return not self.rows.where(self.failure).isEmpty() or (self.needs_rows and self.rows.isEmpty())
+def _conclude(subject: str, rows: DataFrame, failure: str, needs_rows: bool = False) -> Audit:
+    """The audit fails if a row meets the condition ``failure``, or if it ``needs_rows`` and has none to judge."""
+    rows = materialize(rows)
+    failed = not rows.where(failure).isEmpty() or (needs_rows and rows.isEmpty())
+    if failed:
+        logger.error("the audit of %s found failures", subject)
+    return Audit(rows, failed)
 
 
 def audit_minute_store(
@@ -47,7 +51,7 @@ def audit_minute_store(
     for table in tables_named(names):
         require_columns(source.present_columns(table.name, dates), table.name, table.required)
     days = audits.minute_day_audit(source.stack(names, dates), source.trading_days(dates), dates, min_rows)
-    return Audit(days, "verdict IN ('error', 'missing')", needs_rows=True)
+    return _conclude(", ".join(names), days, "verdict IN ('error', 'missing')", needs_rows=True)
 
 
 def audit_daily_store(source: TableSource, expected: DateRange, name: str = "daily_kline") -> Audit:
@@ -58,15 +62,15 @@ def audit_daily_store(source: TableSource, expected: DateRange, name: str = "dai
         latest = DateRange.of(last_day)
         require_columns(source.present_columns(name, latest), name, table_named(name).required)
         problems.append(audits.null_counts(source.read(name, latest), _FILLED_BAR_COLUMNS))
-    return Audit(union_shards(problems), f"severity = '{quality.FAIL}'")
+    return _conclude(name, union_shards(problems), _IS_FAILURE)
 
 
 def audit_files(spark: SparkSession, folder: str, partition_column: str = "trade_date") -> Audit:
     """Find misnamed date folders, and missing, empty or undersized data files, by names and sizes alone."""
-    return Audit(audits.file_audit(list_data_files(list_folders(spark, folder)), partition_column), "true")
+    return _conclude(folder, audits.file_audit(list_data_files(list_folders(spark, folder)), partition_column), "true")
 
 
 def audit_partitions(store: Warehouse, names: Sequence[str], expected: DataFrame, read_pages: bool = True) -> Audit:
     """Find the ``expected`` partitions that are missing, unreadable, empty or short of columns."""
-    inspected = materialize(inspect_partitions(store, tables_named(names), expected, read_pages))
-    return Audit(quality.to_findings(quality.check_partitions(inspected)), f"severity = '{quality.FAIL}'")
+    inspected = materialize(store.inspect(names, ALL_DATES, expected, read_pages))
+    return _conclude(", ".join(names), quality.to_findings(quality.check_partitions(inspected)), _IS_FAILURE)

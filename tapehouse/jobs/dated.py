@@ -177,7 +177,7 @@ def plan_load(sizes: DataFrame, due: DataFrame | None, finished: DataFrame) -> D
         union_shards(facts)
         .fillna(NO_KEY, ["key"])
         .groupBy(*MANIFEST_KEY)
-        .agg(*map(F.expr, ("min(delivery) AS first", "bool_or(is_due) AS is_due", "bool_or(is_finished) AS is_finished")))
+        .agg(F.min("delivery").alias("first"), *[F.bool_or(flag).alias(flag) for flag in ("is_due", "is_finished")])
         .where("is_due")
         .selectExpr(
             *MANIFEST_KEY,
@@ -194,7 +194,10 @@ def split_plan(plan: DataFrame, names: Sequence[str]) -> list[TablePlan]:
     written = f"FILTER (WHERE status = '{WRITTEN}')"
     totals = plan.groupBy("table_name").agg(
         *[F.expr(f"count_if(status = '{status}')") for status in (WRITTEN, EMPTY, SKIPPED)],
-        *map(F.expr, (f"coalesce(sum(n_rows) {written}, 0)", "max(date)", f"min(date) {written}", f"max(date) {written}")),
+        F.expr(f"coalesce(sum(n_rows) {written}, 0)"),
+        F.expr("max(date)"),
+        F.expr(f"min(date) {written}"),
+        F.expr(f"max(date) {written}"),
     )
     shares = {name: (LoadReport(name), ALL_DATES) for name in names}
     for *report, first_written, last_written in totals.collect():

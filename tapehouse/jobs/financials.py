@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +12,24 @@ from tapehouse.catalog import Table, table_named
 from tapehouse.functions.dates import require_day
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import union_shards
+from tapehouse.operators.conform import conform
 from tapehouse.operators.financials import (
     ACCEPTED,
     advance_stock_cursors,
     refresh_windows,
+    refused_numbers,
     replace_window,
+    strict_records,
     validate_window,
 )
 from tapehouse.session import materialize
 from tapehouse.sources import Warehouse
 from tapehouse.sources.ledger import Cursor, Ledger
+from tapehouse.sources.reports import write_report
 from tapehouse.sources.warehouse import BUCKET, bucket_of
 
+logger = logging.getLogger(__name__)
+
 
 def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadReport:
     """Apply the responses that arrived since the last run. ``n_rows`` counts the records they brought.
@@ -48,6 +57,7 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadRep
         labels = {"table_name": F.lit(table.name), "load_id": F.lit(cursor.next_load_id)}
         rejected = judged.where(~is_accepted).withColumns(labels).select(*table_named("rejected_responses").columns)
         store.write_partitions("rejected_responses", rejected)
+        logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
     if batch.buckets:
         _apply(store, table, judged.where(is_accepted), batch.buckets)
     ledger.advance_to(table.name, Cursor(batch.last_date, batch.last_seq))
@@ -79,3 +89,13 @@ def next_requests(store: Warehouse, name: str, end: str) -> DataFrame:
     """For every stock of the master that is not mirrored through ``end``, the window to fetch next."""
     require_day(end)
     return refresh_windows(store.read("basic"), stock_cursors(store, name), end)
+
+
+def conform_records(responses: DataFrame, table: Table, extras: Sequence[str], reports_folder: str) -> DataFrame:
+    """Records in the table's declared schema, with the named ``extras`` as columns and their numbers read strictly.
+
+    A response with an unreadable number gives no records, and is reported with the column and the text.
+    """
+    folder = write_report(reports_folder, {"refused_responses": refused_numbers(responses, table, extras)})
+    logger.info("refused %s responses are listed in %s", table.name, folder)
+    return conform(strict_records(responses, table, extras), table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -20,6 +21,9 @@ from tapehouse.session import materialize
 from tapehouse.sources import TableSource, Warehouse
 from tapehouse.sources.base import Filtered
 from tapehouse.sources.ledger import Ledger
+from tapehouse.sources.reports import write_report
+
+logger = logging.getLogger(__name__)
 
 
 def of_active_instruments(store: Warehouse, bars: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates
 
     A day is 'skipped' if its files are there already, whoever wrote them, and 'failed' if nothing
     was delivered for it. Failures do not stop the run, and only they are tried again by the next.
-    Returns the run's synced, skipped and failed days and written rows per month.
+    Reports and returns the run's synced, skipped and failed days and written rows per month.
     """
     ledger, bars = Ledger(store), Filtered(source, partial(of_active_instruments, store))
     due = store.trading_days(dates).select(F.lit(name).alias("table_name"), F.col("trade_date").alias("date"))
@@ -61,9 +65,11 @@ def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates
         )
     )
     ledger.record(name, entries)
-    return plan.groupBy(F.substring("date", 1, 6).alias("month")).agg(
+    months = plan.groupBy(F.substring("date", 1, 6).alias("month")).agg(
         F.expr(f"count_if(status = '{WRITTEN}') AS synced_days"),
         F.expr(f"count_if(status = '{SKIPPED}') AS skipped_days"),
         F.expr(f"count_if(status = '{EMPTY}') AS failed_days"),
         F.expr(f"sum(IF(status = '{WRITTEN}', n_rows, 0)) AS n_rows"),
     )
+    logger.info("the backfill of %s is summed up in %s", name, write_report(store.reports_folder, {"months": months}))
+    return months

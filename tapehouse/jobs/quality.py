@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import tables_named
 from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.functions.logic import decode
 from tapehouse.operators import quality
@@ -17,10 +17,11 @@ from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import expected_dates
 from tapehouse.operators.quality import PARTITION
 from tapehouse.session import literal_rows, materialize
-from tapehouse.sources import TableSource, Warehouse
-from tapehouse.sources.inventory import inspect_partitions
+from tapehouse.sources import TableSource
 from tapehouse.sources.reports import write_quality_report
 
+logger = logging.getLogger(__name__)
+
 
 class Target(NamedTuple):
     """A table that is checked. A factor table names the ``bars`` it adjusts and the largest plausible return."""
@@ -44,16 +45,12 @@ FACTOR_TABLES = tuple(name for name, target in TARGETS.items() if target.bars)
 
 @dataclass(frozen=True)
 class QualityReport:
-    """The ``findings`` of a run, their ``summary`` per table, and the ``folder`` they were written to."""
+    """A run's ``findings``, their ``summary`` per table, and its ``folder``. Warnings alone do not fail it."""
 
     findings: DataFrame
     summary: DataFrame
     folder: str
-
-    @property
-    def failed(self) -> bool:
-        """Whether any finding is a failure; warnings alone do not fail a run."""
-        return not self.findings.where(F.col("severity") == quality.FAIL).isEmpty()
+    failed: bool
 
 
 def select_targets(
@@ -86,22 +83,25 @@ def run_quality(
     """Check the selected tables and write the report to a new folder under ``reports_folder``.
 
     'daily' mode checks one ``date`` by itself. 'full' mode checks every day from ``start_date`` to
-    ``end_date`` on which the table's market was open. In a warehouse the files are inspected first,
-    and the value rules then skip what could not be read.
+    ``end_date`` on which the table's market was open. Partitions are inspected first, and the value
+    rules then skip what is unreadable or absent.
     """
     names = select_targets(table, market, all_tables)
     dates = _dates_to_check(mode, date, start_date, end_date)
     expected = materialize(expected_partitions(source, names, dates, use_calendar=mode == "full"))
-    if isinstance(source, Warehouse):
-        partitions = materialize(inspect_partitions(source, tables_named(names), expected))
-        offences = _stored_offences(source, names, dates, partitions)
-    else:
-        partitions = materialize(quality.count_partitions(source.stack(names, dates), expected))
-        offences = [quality.check_missing_partitions(partitions), *value_offences(source, names, dates, expected)]
+    partitions = materialize(source.inspect(names, dates, expected))
+    readable = partitions.where("n_rows > 0").select(*PARTITION)
+    value_faults = value_offences(source.tolerant(), list(filter(source.has, names)), dates, readable)
+    offences = union_shards([quality.check_partitions(partitions), *value_faults])
+    findings = materialize(quality.without_unjudgeable(quality.to_findings(offences), partitions))
 
-    findings = materialize(quality.to_findings(union_shards(offences)))
     summary = quality.quality_summary(_targets(source, names), partitions, findings)
-    return QualityReport(findings, summary, write_quality_report(findings, summary, reports_folder, mode, names, dates))
+    folder = write_quality_report(findings, summary, reports_folder, mode, names, dates)
+    failed = not findings.where(F.col("severity") == quality.FAIL).isEmpty()
+    logger.info("the quality report is in %s", folder)
+    if failed:
+        logger.error("the quality check of %s found failures", ", ".join(names))
+    return QualityReport(findings, summary, folder, failed)
 
 
 def _dates_to_check(mode: str, date: str | None, start_date: str | None, end_date: str | None) -> DateRange:
@@ -128,15 +128,6 @@ def expected_partitions(
     return expected_dates(source.spark, calendar, {name: TARGETS[name].market for name in names}, dates)
 
 
-def _stored_offences(store: Warehouse, names: Sequence[str], dates: DateRange, inspected: DataFrame) -> list[DataFrame]:
-    tolerant = Warehouse(store.spark, store.root, skip_corrupt_files=True)
-    readable = inspected.where("n_rows > 0").select(*PARTITION)
-    values = value_offences(tolerant, [name for name in names if store.has(name)], dates, readable)
-    unjudged = F.broadcast(quality.rules_without_columns(inspected))
-    judged = [offences.join(unjudged, [*PARTITION, "rule"], "left_anti") for offences in values]
-    return [quality.check_partitions(inspected), *judged]
-
-
 def value_offences(
     source: TableSource, names: Sequence[str], dates: DateRange, partitions: DataFrame
 ) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +34,8 @@ BUILT, LACKS_INPUT = "built", "lacks_input"
 _DAILY_INPUTS = ("daily_kline", "daily_basic", "stk_limit")
 _SPARSE_INPUTS = ("stock_st", "suspend_d")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -125,7 +128,7 @@ def build_universes(
     days = materialize(_plan_days(candidates, loaded, inputs, complete))
 
     new_days = days.where(F.col("action") == BUILT).select("trade_date")
-    span = DateRange(*new_days.agg(F.min("trade_date"), F.max("trade_date")).first())
+    span = _announce(days)
     if span.is_closed:
         _store_pools(store, materialize(select_pools(source, new_days, span, pools, rules)), new_days, span, pools)
     else:
@@ -152,6 +155,21 @@ def _plan_days(days: DataFrame, loaded: DataFrame, inputs: Sequence[str], comple
     )
 
 
+def _announce(days: DataFrame) -> DateRange:
+    """Log what the planned days come to, and return the span of those to build."""
+    outline = days.selectExpr(
+        f"min(trade_date) FILTER (WHERE action = '{BUILT}') AS first_new",
+        f"max(trade_date) FILTER (WHERE action = '{BUILT}') AS last_new",
+        f"count_if(action = '{BUILT}') AS n_new",
+        f"count_if(action = '{SKIPPED}') AS n_skipped",
+        f"sort_array(collect_list(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')) AS lacking",
+    ).first()
+    logger.info("building pools for %d days and skipping %d", outline.n_new, outline.n_skipped)
+    if outline.lacking:
+        logger.warning("these trading days lack an input and get no pools: %s", ", ".join(outline.lacking))
+    return DateRange(outline.first_new, outline.last_new)
+
+
 def _store_pools(store: Warehouse, members: DataFrame, days: DataFrame, span: DateRange, pools: Sequence[str]) -> None:
     """Write the members, then record every pool of every day, so that an empty pool counts as built."""
     slots = days.select("trade_date", F.explode(F.lit(list(pools))).alias("universe"))

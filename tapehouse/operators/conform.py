@@ -23,7 +23,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     A missing column fails unless it is optional, in which case it becomes a typed null. Further
     columns are dropped, except for tables with an open schema.
     """
-    require_columns(rows.columns, table.name, [name for name in table.stored_columns if name not in table.optional])
+    require_columns(rows.columns, table.name, table.required_on_delivery)
     return cast_columns(rows, table.stored_columns, keep_others=table.open_schema)
 
 

@@ -22,7 +22,9 @@ ACCEPTED = "accepted"
 
 # Arrival numbers are unique, so a block of 2^16 of them holds at most that many responses.
 _BLOCK_BITS = 16
+
 _MAX_EXTRA_COLUMNS = 1000
+_RESERVED_NAMES = ("bucket", "feed", "seq", "table_name", "pull_code", "pull_start", "pull_end", "pull_seq")
 
 
 def judge_responses(responses: DataFrame, range_column: str) -> DataFrame:
@@ -96,7 +98,7 @@ def extra_columns(records: DataFrame) -> list[str]:
         return []
     name = F.col("name")
     names = records.select(F.explode("extras.name").alias("name")).distinct()
-    usable = names.where(name.rlike(r"^[a-z][a-z0-9_]*\z") & ~name.isin(*records.columns, "bucket"))
+    usable = names.where(name.rlike(r"^[a-z][a-z0-9_]*\z") & ~name.isin(*records.columns, *_RESERVED_NAMES))
     return [row.name for row in usable.orderBy("name").take(_MAX_EXTRA_COLUMNS)]
 
 
@@ -113,9 +115,9 @@ def spread_extras(records: DataFrame, table: Table, names: Sequence[str]) -> Dat
     return records.withColumns({name: typed_value(name) for name in names})
 
 
-def _first_bad_number(table: Table) -> Column:
-    """A response's first extra that gives a declared number as text that is none, or null."""
-    numbers = [name for name, kind in table.columns.items() if kind != "string"]
+def _first_bad_number(table: Table, names: Sequence[str]) -> Column:
+    """Of a response's named extras that are declared as numbers, the first that is none, or null."""
+    numbers = [name for name in names if table.columns.get(name, "string") != "string"]
 
     def bad_extras(record: Column) -> Column:
         def is_bad(extra: Column, place: Column) -> Column:
@@ -128,9 +130,9 @@ def _first_bad_number(table: Table) -> Column:
     return F.get(F.flatten(F.array_compact(F.transform("records", bad_extras))), 0)
 
 
-def refused_numbers(responses: DataFrame, table: Table) -> DataFrame:
-    """The responses that strict reading refuses, with the first offending ``column`` and ``text``."""
-    offences = responses.select("seq", "ts_code", _first_bad_number(table).alias("extra"))
+def refused_numbers(responses: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
+    """The responses that :func:`strict_records` refuses, with the first offending ``column`` and ``text``."""
+    offences = responses.select("seq", "ts_code", _first_bad_number(table, names).alias("extra"))
     return offences.where("extra IS NOT NULL").selectExpr(
         "seq", "ts_code", "extra.name AS `column`", "extra.value AS text"
     )
@@ -138,7 +140,7 @@ def refused_numbers(responses: DataFrame, table: Table) -> DataFrame:
 
 def strict_records(responses: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
     """Records with the named extras as columns. One unreadable number refuses its whole response."""
-    readable = responses.where(_first_bad_number(table).isNull())
+    readable = responses.where(_first_bad_number(table, names).isNull())
     return spread_extras(response_records(readable), table, names)
 
 

@@ -62,6 +62,10 @@ def industry_returns(bars: DataFrame, spells: DataFrame) -> DataFrame:
     return (
         attach_industry(first_arrivals(bars, "pct_chg", "amount"), spells)
         .groupBy("l1_code", "trade_date")
-        .agg(F.count("l1_code").alias("n_stocks"), F.avg("pct_chg").alias("mean_pct_chg"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("l1_code").alias("n_stocks"),
+            F.avg("pct_chg").alias("mean_pct_chg"),
+            F.sum("amount").alias("amount"),
+        )
         .where("n_stocks > 0")
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.logic import decode, labels_where
+from tapehouse.functions.logic import decode, holds, labels_where
 from tapehouse.operators.adjust import return_jumps
 from tapehouse.operators.arrivals import side_by_side, union_shards
 
@@ -151,39 +151,38 @@ def check_return_jumps(pairs: DataFrame, limit: Column | float) -> DataFrame:
     return _offences(jumps, RETURN_JUMP, _as_json("ts_code", "prev_trade_date", "adjusted_return"))
 
 
-def count_partitions(rows: DataFrame, expected: DataFrame) -> DataFrame:
-    """The ``n_rows`` of each expected table and date; null where there are none."""
-    return expected.join(rows.groupBy(*PARTITION).agg(F.count("*").alias("n_rows")), PARTITION, "left")
-
-
-def check_missing_partitions(partitions: DataFrame) -> DataFrame:
-    """Expected dates without an ``n_rows``."""
-    return _offences(partitions.where("n_rows IS NULL"), MISSING_PARTITION)
-
-
 def check_partitions(inspected: DataFrame) -> DataFrame:
-    """Faults of the stored files themselves, from the result of ``inspect_partitions``.
+    """Faults of whole partitions, from the result of ``TableSource.inspect``, including missing columns.
 
-    A table without a folder has that one offence, with a null date.
+    A table that is not there has that one offence, with a null date.
     """
-    absent_tables = inspected.where("NOT has_table").selectExpr("table_name", "CAST(NULL AS string) AS trade_date")
-    sound = inspected.where("has_table AND error IS NULL")
-    short = sound.where("size(missing_columns) > 0")
-    return union_shards(
-        [
-            _offences(absent_tables.distinct(), TABLE_EXISTS),
-            _offences(inspected.where("error IS NOT NULL"), READABLE, _as_json("error")),
-            check_missing_partitions(sound),
-            _offences(sound.where("n_rows = 0"), EMPTY_PARTITION),
-            _offences(short, REQUIRED_COLUMNS, _as_json("missing_columns"), "size(missing_columns)"),
-        ]
+    faults = {
+        READABLE.name: F.expr("error IS NOT NULL"),
+        MISSING_PARTITION.name: F.expr("error IS NULL AND n_rows IS NULL"),
+        EMPTY_PARTITION.name: F.expr("n_rows = 0"),
+    }
+    unsound = inspected.where("has_table").select(
+        *PARTITION,
+        F.explode(labels_where(faults)).alias("rule"),
+        F.expr("1L AS n_bad"),
+        F.when(faults[READABLE.name], _as_json("error")).alias("example"),
     )
+    absent = inspected.where("NOT has_table").selectExpr("table_name", "CAST(NULL AS string) AS trade_date").distinct()
+    return union_shards([unsound, _offences(absent, TABLE_EXISTS), check_required_columns(inspected)])
+
+
+def check_required_columns(inspected: DataFrame) -> DataFrame:
+    """Readable partitions that lack required columns; counts the columns."""
+    short = inspected.where("n_rows IS NOT NULL AND size(missing_columns) > 0")
+    return _offences(short, REQUIRED_COLUMNS, _as_json("missing_columns"), "size(missing_columns)")
 
 
-def rules_without_columns(inspected: DataFrame) -> DataFrame:
-    """The table, date and ``rule`` combinations that cannot be judged because the files lack their columns."""
-    blocked = {rule.name: F.arrays_overlap("missing_columns", F.lit(list(rule.columns))) for rule in RULES if rule.columns}
-    return inspected.select(*PARTITION, F.explode(labels_where(blocked)).alias("rule"))
+def without_unjudgeable(findings: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Drop the findings of value rules whose columns the partition lacks; those were judged on padded nulls."""
+    needs = decode("rule", {rule.name: F.lit(list(rule.columns)) for rule in RULES if rule.columns})
+    shortfalls = F.broadcast(inspected.select(*PARTITION, "missing_columns"))
+    is_unjudgeable = holds(F.arrays_overlap("missing_columns", needs))
+    return findings.join(shortfalls, PARTITION, "left").where(~is_unjudgeable).drop("missing_columns")
 
 
 def to_findings(offences: DataFrame) -> DataFrame:

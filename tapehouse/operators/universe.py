@@ -76,16 +76,10 @@ class PoolInputs:
     carried: Mapping[str, tuple[DataFrame, Sequence[str]]] = field(default_factory=dict)
 
 
-def cross_section(
-    inputs: PoolInputs, days: DataFrame, rules: PoolRules = DEFAULT_RULES, every_stock: bool = True
-) -> DataFrame:
-    """One row per day and stock of the master, whatever its status, with all that the conditions read.
-
-    A stock without a market value is in no pool and moves nobody's rank. Unless ``every_stock`` is
-    asked for, such rows are left out, which spares the days before listing and after delisting.
+def cross_section(inputs: PoolInputs, days: DataFrame, every_stock: bool = True) -> DataFrame:
+    """One row per code and date with its bar, valuation, limits and notices, from a single shuffle.
 
-    The inputs meet in one shuffle by code and date. A second, by code, serves the trailing mean and
-    the join with the master.
+    With ``every_stock``, each stock of the master has a row on each of ``days``, even if no input has one.
     """
     bars = inputs.bars.withColumn("is_one_price", F.expr("open = high AND high = low AND low = close"))
     tables = {
@@ -99,19 +93,20 @@ def cross_section(
     if every_stock:
         grid = inputs.master.withColumn("days", all_days(days)).select("ts_code", F.explode("days").alias("trade_date"))
         tables["grid"] = (grid, [])
-    histories = side_by_side(tables).where("ts_code IS NOT NULL").repartition("ts_code")
+    return side_by_side(tables).where("ts_code IS NOT NULL")
 
-    bars_only = Window.partitionBy("ts_code", F.expr("n_bars > 0")).orderBy("trade_date")
+
+def attach_recent_bars(section: DataFrame, rules: PoolRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``recent``, the figures of the code's last bars up to each row's date, also on dates without a bar."""
+    has_bar = F.expr("n_bars > 0")
+    bars_only = Window.partitionBy("ts_code", has_bar).orderBy("trade_date")
     so_far = Window.partitionBy("ts_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    listing = {"listed_on": parse_day("list_date"), "delisted_on": parse_day("delist_date")}
-    stocks = inputs.master.withColumns(listing).select("ts_code", "symbol", "market", "industry", *listing)
-    section = (
-        histories.withColumn("recent", F.when(F.expr("n_bars > 0"), _recent_bars(bars_only, rules)))
+    # One shuffle by code serves both windows, and the join with the master that follows.
+    return (
+        section.repartition("ts_code")
+        .withColumn("recent", F.when(has_bar, _recent_bars(bars_only, rules)))
         .withColumn("recent", F.last("recent", ignorenulls=True).over(so_far))
-        .join(F.broadcast(_with_lookback(days, rules)), "trade_date")
-        .join(stocks, "ts_code")
     )
-    return section if every_stock else section.where("total_mv IS NOT NULL")
 
 
 def _recent_bars(history: Window, rules: PoolRules) -> Column:
@@ -127,11 +122,11 @@ def _with_lookback(days: DataFrame, rules: PoolRules) -> DataFrame:
     return dated.withColumn("lookback_start", format_day(F.date_sub("day", rules.liquidity_lookback_days)))
 
 
-def flag_common_share(section: DataFrame) -> DataFrame:
+def flag_common_share(stocks: DataFrame) -> DataFrame:
     """Add ``is_common``: a mainland listing that is neither a B share nor a depositary receipt."""
     is_mainland = holds("right(ts_code, 3) IN ('.SH', '.SZ', '.BJ')")
     is_other_kind = holds("left(symbol, 3) IN ('200', '900')") | holds(F.col("market").rlike(r"(?i)^CDR\z"))
-    return section.withColumn("is_common", is_mainland & ~is_other_kind)
+    return stocks.withColumn("is_common", is_mainland & ~is_other_kind)
 
 
 def flag_listing(section: DataFrame, min_age_days: int = DEFAULT_RULES.min_age_days) -> DataFrame:
@@ -197,17 +192,25 @@ def universe_detail(
 ) -> DataFrame:
     """Per day and stock: all of :data:`FLAGS`, the close, valuation and industry, and any carried values.
 
+    The stocks are those of the master, whatever their status. One without a market value is in no
+    pool and moves nobody's rank, so unless ``every_stock`` is asked for it has no row that day.
+
     The rows are checkpointed, so any number of pools can be cut from them without reading the inputs again.
     """
-    carried = [name for _, values in inputs.carried.values() for name in values]
+    listing = {"listed_on": parse_day("list_date"), "delisted_on": parse_day("delist_date")}
+    stocks = flag_common_share(inputs.master).withColumns(listing).select("ts_code", "industry", "is_common", *listing)
     section = (
-        cross_section(inputs, days, rules, every_stock)
-        .transform(flag_common_share)
-        .transform(flag_listing, rules.min_age_days)
+        cross_section(inputs, days, every_stock)
         .transform(flag_st_suspended)
         .transform(flag_one_price_limit)
+        .transform(attach_recent_bars, rules)
+        .where("true" if every_stock else "total_mv IS NOT NULL")
+        .join(F.broadcast(_with_lookback(days, rules)), "trade_date")
+        .join(stocks, "ts_code")
+        .transform(flag_listing, rules.min_age_days)
         .transform(flag_liquid, rules.min_mean_amount)
     )
+    carried = [name for _, values in inputs.carried.values() for name in values]
     flags = [flag for flag in FLAGS if flag in section.columns]
     kept = section.select(*CODE_AND_DATE, "close", "total_mv", "pb", "industry", *carried, *flags)
     return flag_cap_floor(materialize(kept), rules)

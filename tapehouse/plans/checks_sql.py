@@ -15,8 +15,9 @@ from tapehouse.plans.shared_sql import (
     first_delivery,
 )
 
-_TARGETS = """(VALUES ('daily_kline', 'stock'), ('adj_factor', 'stock'), ('index_daily', 'index'), ('fund_daily', 'etf'),
-    ('fund_adj', 'etf'), ('fut_daily', 'futures'), ('opt_daily', 'options')) targets(feed, market)"""
+_TARGETS = """(VALUES ('daily_kline', 'stock'), ('adj_factor', 'stock'), ('index_daily', 'index'),
+    ('fund_daily', 'etf'), ('fund_adj', 'etf'), ('fut_daily', 'futures'), ('opt_daily', 'options'))
+    targets(feed, market)"""
 _OPEN_DATES = f"""(SELECT DISTINCT feed, cal_date AS trade_date FROM {_TARGETS} JOIN {CALENDAR}
     ON market = 'options' OR (market = 'futures') != (exchange IN ('SSE', 'SZSE'))
     WHERE is_open = '1' AND cal_date {IN_PERIOD})"""

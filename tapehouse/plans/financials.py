@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.catalog import table_named, tables_named
-from tapehouse.jobs.financials import next_requests
+from tapehouse.jobs.financials import conform_records, next_requests
 from tapehouse.operators import financials
 from tapehouse.operators.arrivals import union_shards
-from tapehouse.operators.conform import conform
 from tapehouse.plans.setting import RUN_DATE, by_feed, loaded_warehouse, read_through
+from tapehouse.session import scratch_folder
 from tapehouse.sources import AsLoaded, Deliveries
 
 _FEEDS = ("income", "balancesheet", "dividend")
@@ -42,14 +42,14 @@ def financial_refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_financial_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Income records in the declared schema, read strictly: late numbers are typed and unknown columns stay text."""
-    table = table_named("income")
-    records = financials.strict_records(Deliveries(spark, folder).feed(table.name), table, _LATE_COLUMNS)
-    return conform(records, table).select("response_seq", "record_no", "ts_code", "end_date", "revenue", *_LATE_COLUMNS)
+    responses, reports = Deliveries(spark, folder).feed("income"), scratch_folder(spark, "reports")
+    records = conform_records(responses, table_named("income"), _LATE_COLUMNS, reports)
+    return records.select("response_seq", "record_no", "ts_code", "end_date", "revenue", *_LATE_COLUMNS)
 
 
 def refused_financial_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The income responses that strict reading refuses, with the offending column and text."""
-    return financials.refused_numbers(Deliveries(spark, folder).feed("income"), table_named("income"))
+    return financials.refused_numbers(Deliveries(spark, folder).feed("income"), table_named("income"), _LATE_COLUMNS)
 
 
 def query_financial_tables(spark: SparkSession, folder: str) -> DataFrame:

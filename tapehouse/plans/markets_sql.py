@@ -101,5 +101,6 @@ _SHARE_BARS = first_arrival(f"(SELECT * FROM {BARS} WHERE feed IN ('daily_kline'
 RECONCILE_MINUTE_WITH_DAILY = f"""
 SELECT ts_code, trade_date, n_bars, volume AS minute_volume, 100 * vol AS daily_volume,
     CASE abs(volume - 100 * vol) < 1 WHEN true THEN 'match' WHEN false THEN 'mismatch' ELSE 'unknown' END AS verdict
-FROM ({MINUTE_SUMS_WITH_COUNTS}) JOIN instruments USING (order_book_id)
+FROM (SELECT ts_code, trade_date, count(*) AS n_bars, sum(volume) AS volume
+    FROM {STORED_MINUTES} JOIN instruments USING (order_book_id) WHERE datetime IS NOT NULL GROUP BY ALL)
 LEFT JOIN {_SHARE_BARS} USING (ts_code, trade_date)"""

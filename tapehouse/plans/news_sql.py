@@ -10,7 +10,8 @@ _REQUEST_DAY = "strftime(win_start::TIMESTAMP, '%Y%m%d')"
 _IN_READING_PERIOD = "pub_time BETWEEN '2024-12-09 00:00:00' AND '2025-01-31 23:59:59'"
 
 SYNC_NEWS = f"""
-SELECT news_id, first(api ORDER BY seq) AS api, first(src ORDER BY seq) AS src, first(pub_time ORDER BY seq) AS pub_time,
+SELECT news_id, first(api ORDER BY seq) AS api, first(src ORDER BY seq) AS src,
+    first(pub_time ORDER BY seq) AS pub_time,
     coalesce(first(title ORDER BY seq), '') AS title, arg_max(content, seq) AS content,
     arg_max(channels, seq) AS channels, sha1(arg_max(content, seq)) AS content_hash,
     min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at

@@ -1,6 +1,7 @@
 """The pool plans, stated in DuckDB SQL."""
 
 from tapehouse.plans.shared_sql import (
+    IN_QUARTER,
     LIMITS,
     PERIOD_DAYS,
     STOCK_BARS,
@@ -30,7 +31,8 @@ def _liquidity(days: str) -> str:
 
 
 def _has_notice(condition: str) -> str:
-    return f"EXISTS (SELECT 1 FROM stock_notices n WHERE n.ts_code = i.ts_code AND notice_date = cal_date AND {condition})"
+    return f"""EXISTS (SELECT 1 FROM stock_notices n
+        WHERE n.ts_code = i.ts_code AND notice_date = cal_date AND {condition})"""
 
 
 TRAILING_LIQUIDITY = _liquidity(PERIOD_DAYS)
@@ -87,7 +89,7 @@ LEFT JOIN ({BUILD_UNIVERSES}) USING (trade_date, universe)
 WHERE trade_date >= '20240801' GROUP BY trade_date, universe"""
 
 QUERY_UNIVERSE = f"""
-SELECT * FROM ({BUILD_UNIVERSES}) WHERE universe = 'univ_trade_hs300' AND trade_date BETWEEN '20241001' AND '20241231'"""
+SELECT * FROM ({BUILD_UNIVERSES}) WHERE universe = 'univ_trade_hs300' AND trade_date {IN_QUARTER}"""
 
 INDEX_MEMBERS_ASOF = f"""
 SELECT t.index_code, cal_date AS trade_date, con_code, snapshot_date, max(weight) AS weight

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.api import MarketData
+from tapehouse.jobs.factors import validate_factors
 from tapehouse.jobs.quality import FACTOR_TABLES, bars_to_adjust, return_limit
 from tapehouse.operators import adjust
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.plans.setting import FOURTH_QUARTER
+from tapehouse.session import scratch_folder
 from tapehouse.sources import Deliveries
 
 
@@ -41,19 +43,15 @@ def derive_factors(spark: SparkSession, folder: str) -> DataFrame:
     return adjust.derive_factors(Deliveries(spark, folder).read("daily_kline"))
 
 
-def _reconciled_factors(spark: SparkSession, folder: str) -> DataFrame:
-    bars, factors = _bars_and_factors(spark, folder)
-    return adjust.reconcile_factors(adjust.derive_factors(bars), factors)
-
-
 def validate_adj_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Per stock, how far its published factors stray from those that its prices imply."""
-    return adjust.reconcile_summary(_reconciled_factors(spark, folder))
+    return validate_factors(Deliveries(spark, folder), scratch_folder(spark, "reports"))
 
 
 def factor_mismatch_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a stock's published and derived factors disagree, with both rebased factors."""
-    return adjust.factor_mismatches(_reconciled_factors(spark, folder))
+    bars, factors = _bars_and_factors(spark, folder)
+    return adjust.factor_mismatches(adjust.reconcile_factors(adjust.derive_factors(bars), factors))
 
 
 def non_unit_factors(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ FROM (SELECT unnest(['daily', 'index_daily', 'fund_daily', 'fut_daily', 'fut_wee
 LEFT JOIN {STORED_DATED_ROWS} ON api_name = replace(table_name, '_kline', '') AND day {IN_QUARTER} GROUP BY api_name"""
 
 QUERY_DAILY_BARS = f"""
-SELECT trade_date, ts_code, close, pct_chg, vol, amount FROM {first_delivery(BARS, "trade_date", "feed = 'daily_kline'")}
+SELECT trade_date, ts_code, close, pct_chg, vol, amount
+FROM {first_delivery(BARS, "trade_date", "feed = 'daily_kline'")}
 WHERE trade_date {IN_QUARTER}
     AND ts_code IN (SELECT ts_code FROM instruments WHERE feed = 'basic' AND exchange = 'SZSE' AND list_status = 'L')"""
 

@@ -45,8 +45,8 @@ def stream_load_and_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_minute_sums(spark: SparkSession, folder: str) -> DataFrame:
     """The daily sums that a stream of minute deliveries arrives at, late deliveries included."""
-    store = new_warehouse(spark)
-    _run(store, minutes.stream_minute_sums, Deliveries(spark, folder).dataset("minute_bars"), arrival_clock())
+    store, history = new_warehouse(spark), Deliveries(spark, folder).dataset("minute_bars")
+    _run(store, minutes.stream_minute_sums, history.select(*minutes.LANDED_COLUMNS), arrival_clock())
     return minutes.current_minute_sums(store)
 
 

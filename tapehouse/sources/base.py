@@ -16,6 +16,7 @@ from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import trading_days
 from tapehouse.operators.conform import cast_columns
 from tapehouse.operators.progress import NO_KEY
+from tapehouse.session import literal_rows
 
 
 class TableSource(ABC):
@@ -61,6 +62,32 @@ class TableSource(ABC):
         """The columns that the table's rows for these dates really have, without those a read fills with nulls."""
         return self.read(name, dates).columns
 
+    def minute_bars(self, name: str, days: DateRange) -> DataFrame:
+        """The bars of a minute table whose own time falls on ``days``, whichever day they were requested for."""
+        return self.read(name).where(days.covers_moment("datetime"))
+
+    def tolerant(self) -> TableSource:
+        """This source for use by checks, which must go on past the faults that they report."""
+        return self
+
+    def inspect(self, names: Sequence[str], dates: DateRange, expected: DataFrame) -> DataFrame:
+        """What there is for each ``expected`` ``table_name`` and ``trade_date``, all within ``dates``.
+
+        Adds ``has_table``, an ``error`` if the date cannot be read, its ``n_rows`` (null if it is
+        absent or unreadable), and the required ``missing_columns``.
+        """
+        available = [name for name in names if self.has(name)]
+
+        def describe(name: str) -> tuple:
+            present = self.present_columns(name, dates) if name in available else []
+            return name, name in available, None, [c for c in table_named(name).required if c not in present]
+
+        schema = "table_name string, has_table boolean, error string, missing_columns array<string>"
+        rows = self.tolerant().stack(available, dates) if available else expected.limit(0)
+        sizes = rows.groupBy("table_name", "trade_date").agg(F.count("*").alias("n_rows"))
+        described = expected.join(literal_rows(self.spark, map(describe, names), schema), "table_name")
+        return described.join(sizes, ["table_name", "trade_date"], "left")
+
     def loaded_dates(self, names: Sequence[str]) -> DataFrame:
         """The ``date`` values that each ``table_name`` holds, possibly repeated."""
         return with_load_unit(self.stack(names), names).select("table_name", "date")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ class Deliveries(TableSource):
         super().__init__(spark)
         self._folder = folder
         self._datasets = dict(datasets or {})
+        self._requires_columns = True
+
+    def tolerant(self) -> Deliveries:
+        twin = copy(self)
+        twin._requires_columns = False
+        return twin
 
     def _path(self, dataset: str) -> str:
         return f"{self._folder}/{dataset}.parquet"
@@ -99,7 +106,11 @@ class Deliveries(TableSource):
         return listed.withColumns({"type": F.lit(kind), "market": F.lit("cn")})
 
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
-        return conform(_in_table_terms(self.feed(table.name), table), table)
+        rows = _in_table_terms(self.feed(table.name), table)
+        return conform(rows, table) if self._requires_columns else cast_columns(rows, table.stored_columns)
+
+    def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
+        return _in_table_terms(self.feed(name), table_named(name)).columns
 
     def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows of several tables, reading each shared dataset once rather than once per table."""
@@ -121,7 +132,7 @@ class Deliveries(TableSource):
         columns = {"table_name": "string"}
         for table in tables:
             rows = _in_table_terms(rows, table)
-            require_columns(rows.columns, table.name, table.required)
+            require_columns(rows.columns, table.name, table.required_on_delivery if self._requires_columns else [])
             columns |= table.stored_columns
         return narrow(cast_columns(rows, columns, keep_others=first.open_schema), first, dates, None)
 
@@ -176,5 +187,11 @@ class AsLoaded(TableSource):
             return first_deliveries(self._deliveries.stack(names, dates), ["table_name", *unit])
         return super().stack(names, dates)
 
+    def tolerant(self) -> AsLoaded:
+        return AsLoaded(self._deliveries.tolerant())
+
+    def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
+        return self._deliveries.present_columns(name, dates)
+
     def loaded_dates(self, names: Sequence[str]) -> DataFrame:
         return self._deliveries.loaded_dates(names)

@@ -8,7 +8,7 @@ self-contained, so executors need not have this package installed.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tapehouse.catalog import Table
 from tapehouse.session import across_all_cores, literal_rows
 from tapehouse.sources import files
-from tapehouse.sources.warehouse import Warehouse
 
 _HIDDEN_PREFIXES = (".", "_")
 _FOLDER = {"root": pa.string(), "folder": pa.string()}
@@ -100,21 +99,20 @@ def open_data_files(listing: DataFrame, read_pages: bool = True) -> DataFrame:
     )
 
 
-def inspect_partitions(
-    store: Warehouse, tables: list[Table], expected: DataFrame, read_pages: bool = True
-) -> DataFrame:
-    """What the files say about each expected ``table_name`` and ``trade_date``.
+def inspect_partitions(locations: Mapping[Table, str], expected: DataFrame, read_pages: bool = True) -> DataFrame:
+    """What the files under each table's location say about every expected ``table_name`` and ``trade_date``.
 
     Adds ``has_table``, an ``error`` if a file is unreadable, ``n_rows`` (null unless there are files
     and all are readable) and the ``missing_columns`` that some file lacks.
     """
+    spark = expected.sparkSession
 
     def describe(table: Table) -> tuple:
         in_files = [name for name in table.required if name not in table.partition_by]
-        return table.name, _arrow_uri(store.spark, store.location(table.name)), store.has(table.name), in_files
+        return table.name, _arrow_uri(spark, locations[table]), files.exists(spark, locations[table]), in_files
 
     schema = "table_name string, root string, has_table boolean, required array<string>"
-    described = F.broadcast(literal_rows(store.spark, map(describe, tables), schema))
+    described = F.broadcast(literal_rows(spark, map(describe, locations), schema))
     folders = expected.join(described, "table_name").withColumn("folder", F.expr("'trade_date=' || trade_date"))
     return (
         open_data_files(list_data_files(folders), read_pages)

@@ -16,6 +16,7 @@ from tapehouse.operators.progress import FAILED
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
 from tapehouse.sources.base import TableSource, narrow
+from tapehouse.sources.inventory import inspect_partitions
 
 BUCKET = "bucket"
 
@@ -47,6 +48,14 @@ class Warehouse(TableSource):
         self.root = str(root).rstrip("/")
         self._skip_corrupt_files = skip_corrupt_files
 
+    @property
+    def reports_folder(self) -> str:
+        """Where jobs put their reports, unless told otherwise."""
+        return f"{self.root}/reports"
+
+    def tolerant(self) -> Warehouse:
+        return Warehouse(self.spark, self.root, skip_corrupt_files=True)
+
     def location(self, name: str) -> str:
         """The folder that holds a table's current data."""
         folder = f"{self.root}/{name}"
@@ -107,6 +116,15 @@ class Warehouse(TableSource):
             return super().present_columns(name, dates)
         return self.spark.read.option("basePath", folder).parquet(pattern, mergeSchema=True).columns
 
+    def minute_bars(self, name: str, days: DateRange) -> DataFrame:
+        return self.read(name).where(days.covers("trade_date"))
+
+    def inspect(
+        self, names: Sequence[str], dates: DateRange, expected: DataFrame, read_pages: bool = True
+    ) -> DataFrame:
+        """As for any source, but from the files themselves; without ``read_pages``, from their footers alone."""
+        return inspect_partitions({table_named(name): self.location(name) for name in names}, expected, read_pages)
+
     def loaded_dates(self, names: Sequence[str]) -> DataFrame:
         return self.scan("manifest", keys=names).where(F.col("status") != FAILED).select("table_name", "date")
 

@@ -47,14 +47,13 @@ def replay(
 ) -> None:
     """Run a stream over recorded deliveries, to seed its tables or to rehearse it.
 
-    The history lands in ``waves`` of about equal size, in the order of the numeric ``clock``; rows
-    with the same reading land together. After each wave the stream is started and left to catch up.
+    The history lands in ``waves``, each an equal stretch of the whole-numbered ``clock``, so rows with
+    the same reading land together. After each wave the stream is started and left to catch up.
     """
-    cuts = F.percentile_approx(clock, [wave / waves for wave in range(1, waves)])
-    bounds = sorted(set(history.agg(cuts).first()[0] or [])) if waves > 1 else []
-    for after, until in pairwise([None, *bounds, None]):
-        wave = history if after is None else history.where(clock > after)
-        landing.drop(wave if until is None else wave.where(clock <= until))
+    first, last = history.agg(F.coalesce(F.min(clock), F.lit(0)), F.coalesce(F.max(clock), F.lit(0))).first()
+    starts = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
+    for wave_start, next_start in pairwise(starts):
+        landing.drop(history.where(clock.between(wave_start, next_start - 1)))
         start().awaitTermination()
 
 

@@ -30,7 +30,8 @@ def frame(columns: str, rows: Iterable[Sequence]) -> DataFrame:
 def records(columns: Mapping[str, str], rows: Iterable[Mapping]) -> DataFrame:
     """Dictionaries as a DataFrame. ``seq`` counts up, ``fetched_at`` is one evening, and the rest is null."""
     filled = [{"seq": number, "fetched_at": EVENING, **row} for number, row in enumerate(rows, 1)]
-    return literal_rows(SparkSession.active(), [[row.get(name) for name in columns] for row in filled], as_schema(columns))
+    values = [[row.get(name) for name in columns] for row in filled]
+    return literal_rows(SparkSession.active(), values, as_schema(columns))
 
 
 def table_rows(name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -46,7 +47,8 @@ def deliveries(**tables: Iterable[Mapping]) -> Deliveries:
 def bar(code: str | None, day: str, close: float | None = 10.0, **changes) -> dict:
     """A flat daily bar that breaks no rule, unless ``changes`` make it."""
     prices = dict.fromkeys(("open", "high", "low", "close", "pre_close"), close)
-    return {"ts_code": code, "trade_date": day, **prices, "change": 0, "pct_chg": 0, "vol": 100, "amount": 100, **changes}
+    activity = {"change": 0, "pct_chg": 0, "vol": 100, "amount": 100}
+    return {"ts_code": code, "trade_date": day, **prices, **activity, **changes}
 
 
 def factor(code: str | None, day: str, value: float | None, **changes) -> dict:

@@ -34,7 +34,7 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Assert equal column names, types and rows, in any row order and up to floating-point noise."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     actual = actual.drop_columns([name for name in OPEN_COLUMNS if name in actual.column_names])
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:

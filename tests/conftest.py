@@ -14,9 +14,14 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving shows up any dependence on the session's time zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
-    session = build_session("local[*]", {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false", **settings})
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving shows up any dependence on the session's time zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -33,7 +33,7 @@ def test_native_dates_flags_and_integers_are_converted(spark):
 
 
 def test_a_first_delivery_stays_whole_and_later_ones_add_nothing():
-    rows = frame("day code fetched_at:ts", [("1", "A", EVENING), ("1", "A", EVENING), ("1", "B", LATER), ("2", None, LATER)])
+    rows = frame("day code fetched_at:ts", [*[("1", "A", EVENING)] * 2, ("1", "B", LATER), ("2", None, LATER)])
     assert listed(first_deliveries(rows, ["day"]), "day", "code") == [("1", "A"), ("1", "A"), ("2", None)]
 
 

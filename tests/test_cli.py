@@ -54,7 +54,9 @@ def test_failures_found_give_status_one(run, command):
     assert run(command) == 1
 
 
-@pytest.mark.parametrize("command", ["query daily", "quality --all", "sync bonds --deliveries SAMPLES", "query opt_basic"])
+@pytest.mark.parametrize(
+    "command", ["query daily", "quality --all", "sync bonds --deliveries SAMPLES", "query opt_basic"]
+)
 def test_refused_requests_give_status_two(run, capsys, command):
     assert run(command) == 2
     assert "tapehouse: " in capsys.readouterr().err

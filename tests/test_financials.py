@@ -22,7 +22,8 @@ RESPONSES = """seq bigint, ts_code string, win_start string, win_end string, err
 
 
 def record(day, revenue=1.0, code=STOCK, extras=()):
-    return {"ts_code": code, "ann_date": day, "revenue": revenue, "extras": [{"name": n, "value": v} for n, v in extras]}
+    pairs = [{"name": name, "value": value} for name, value in extras]
+    return {"ts_code": code, "ann_date": day, "revenue": revenue, "extras": pairs}
 
 
 def response(seq, start, end, records=(), code=STOCK, error=None):
@@ -95,7 +96,7 @@ def test_the_mirror_and_its_cursors_equal_applying_responses_one_by_one(seed, cu
 
 def test_the_stored_mirror_replaces_windows_gains_columns_and_can_be_emptied(store):
     history = response(1, "20000101", "20241231", [record("20220401", 1), record("20230401", 2), record("20240401", 3)])
-    extras = [("ebit", "7e2"), ("rd_exp", "withheld"), ("carbon_cost", "12"), ("Odd name", "x")]
+    extras = [("ebit", "7e2"), ("rd_exp", "withheld"), ("carbon_cost", "12"), ("Odd name", "x"), ("feed", "y")]
     restated = response(2, "20230101", "20241231", [record("20230401", 20, extras=extras)] * 2)
     assert load(store, history) == [1, 2, 3]
     assert load(store, history, restated) == load(store, history, restated) == [1, 20, 20]
@@ -111,7 +112,8 @@ def test_the_stored_mirror_replaces_windows_gains_columns_and_can_be_emptied(sto
 
 def test_reading_one_stock_opens_one_bucket(store):
     codes = [f"{number:06d}.SZ" for number in range(20)]
-    load(store, *[response(n, "20000101", "20241231", [record("20240401", n, code)], code) for n, code in enumerate(codes)])
+    window = ("20000101", "20241231")
+    load(store, *[response(n, *window, [record("20240401", n, code)], code) for n, code in enumerate(codes)])
     answer = MarketData(store).income(ts_code=codes[7], fields="revenue")
     assert (listed(answer), len(answer.inputFiles())) == ([7], 1)
 
@@ -147,9 +149,10 @@ def test_one_unreadable_number_refuses_its_whole_response():
         response(1, "20000101", "20241231", [record("20240401", extras=readable)]),
         response(2, "20000101", "20241231", [record("20240401"), record("20240401", extras=[("rd_exp", "1,000")])]),
     )
-    records = financials.strict_records(rows, INCOME, ["ebit", "note"])
+    names = ["ebit", "rd_exp", "note"]
+    records = financials.strict_records(rows, INCOME, names)
     assert listed(records, "response_seq", "ebit", "note") == [(1, 1.5, "text")]
-    assert listed(financials.refused_numbers(rows, INCOME)) == [(2, STOCK, "rd_exp", "1,000")]
+    assert listed(financials.refused_numbers(rows, INCOME, names)) == [(2, STOCK, "rd_exp", "1,000")]
 
 
 def test_a_statement_counts_from_the_day_after_its_announcement():

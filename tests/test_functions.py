@@ -67,7 +67,8 @@ def test_rounding_agrees_with_numpy_on_every_tenth_of_a_cent(spark):
 
 def test_numbers_are_read_strictly():
     assert evaluate(strict_number(F.col("x")), ["-1.5", "+2", "1.0e+06", "3E2"]) == [-1.5, 2, 1e6, 300]
-    assert set(evaluate(strict_number(F.col("x")), ["", "-", "1.", ".5", " 1", "1\n", "NaN", "1d", "１", None])) == {None}
+    other_texts = ["", "-", "1.", ".5", " 1", "1\n", "NaN", "1d", "１", None]
+    assert set(evaluate(strict_number(F.col("x")), other_texts)) == {None}
 
 
 def test_lists_come_as_text_collections_or_single_values():

@@ -173,7 +173,7 @@ def minute_deliveries(spark, *bars):
 
 def test_minute_bars_of_active_instruments_keep_extras_and_are_found_by_their_own_day(spark, store):
     noon = datetime(2024, 1, 8, 12)
-    rows = minute_deliveries(spark, (TUESDAY, "A", noon), (TUESDAY, "A", None), (TUESDAY, "B", noon), (TUESDAY, None, noon))
+    rows = minute_deliveries(spark, (TUESDAY, "A", None), *[(TUESDAY, name, noon) for name in ("A", "B", None)])
     with pytest.raises(TableNotLoaded, match="instruments"):
         sync(store, rows, "stock_minute", MONDAY, FRIDAY)
     sync(store, rows, "minute", MONDAY, FRIDAY)

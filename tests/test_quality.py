@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tapehouse import AsLoaded, run_quality, sync
+from tapehouse import AsLoaded, Deliveries, run_quality, sync
 from tapehouse.jobs.quality import select_targets
 from tapehouse.operators import quality
 from tests.builders import NAN, bar, calendar_rows, deliveries, factor, listed, table_rows
@@ -20,7 +20,8 @@ def checked(name, rows):
 
 
 def pairs_of(factors, bars=()):
-    return quality.pair_factors(checked("adj_factor", factors), checked("daily_kline", bars).replace("daily_kline", "adj_factor"))
+    to_adjust = checked("daily_kline", bars).replace("daily_kline", "adj_factor")
+    return quality.pair_factors(checked("adj_factor", factors), to_adjust)
 
 
 def findings_of(offences):
@@ -108,7 +109,15 @@ def test_a_warehouse_run_reports_damaged_files_and_checks_the_rest(store, tmp_pa
         ("daily_kline", DAYS[3], "readable_parquet", 1),
         ("daily_kline", DAYS[4], "missing_partition", 1),
     ]
-    assert listed(report.summary, "table_name", "n_partitions", "n_rows") == [("adj_factor", 0, 0), ("daily_kline", 3, 2)]
+    sizes = listed(report.summary, "table_name", "n_partitions", "n_rows")
+    assert sizes == [("adj_factor", 0, 0), ("daily_kline", 3, 2)]
+
+
+def test_deliveries_that_lack_a_column_get_a_finding_and_the_other_rules(spark, tmp_path):
+    short = table_rows("daily_kline", [bar("A", DAYS[0], vol=0)]).drop("amount")
+    source = AsLoaded(Deliveries(spark, datasets={"daily_kline": short}))
+    report = run_quality(source, str(tmp_path), market="stock", date=DAYS[0])
+    assert listed(report.findings, "rule") == ["positive_vol", "required_columns", "table_directory_exists"]
 
 
 def test_factors_are_checked_even_without_their_bars(store, tmp_path):
@@ -117,7 +126,9 @@ def test_factors_are_checked_even_without_their_bars(store, tmp_path):
     assert listed(report.findings, "rule") == ["positive_adj_factor"]
 
 
-@pytest.mark.parametrize("selectors", [{}, {"table": "daily_kline", "all_tables": True}, {"table": "basic"}, {"market": "bonds"}])
+@pytest.mark.parametrize(
+    "selectors", [{}, {"table": "daily_kline", "all_tables": True}, {"table": "basic"}, {"market": "bonds"}]
+)
 def test_exactly_one_known_selector_is_needed(selectors):
     with pytest.raises(ValueError):
         select_targets(**selectors)
@@ -125,7 +136,11 @@ def test_exactly_one_known_selector_is_needed(selectors):
 
 @pytest.mark.parametrize(
     "dates",
-    [{"start_date": DAYS[0], "end_date": DAYS[1]}, {"mode": "full", "start_date": DAYS[0]}, {"mode": "full", "date": DAYS[0]}],
+    [
+        {"start_date": DAYS[0], "end_date": DAYS[1]},
+        {"mode": "full", "start_date": DAYS[0]},
+        {"mode": "full", "date": DAYS[0]},
+    ],
 )
 def test_dates_must_suit_the_mode(store, dates):
     with pytest.raises(ValueError, match="mode takes"):

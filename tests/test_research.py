@@ -24,7 +24,8 @@ def test_market_models_equal_a_line_fit_and_need_enough_varying_days():
     chance = np.random.default_rng(6)
     index_changes, stock_changes = [*chance.normal(size=30), *[0.1] * 25], chance.normal(size=55)
     spans = {"fitted": range(30), "too short": range(19), "flat market": range(30, 55)}
-    bars = table_rows("daily_kline", [bar(code, str(d), pct_chg=stock_changes[d]) for code in spans for d in spans[code]])
+    stock_bars = [bar(code, str(day), pct_chg=stock_changes[day]) for code, days in spans.items() for day in days]
+    bars = table_rows("daily_kline", stock_bars)
     index = table_rows("index_daily", [bar("399300.SZ", str(d), pct_chg=pct) for d, pct in enumerate(index_changes)])
     beta, alpha = np.polyfit(index_changes[:30], stock_changes[:30], 1)
     assert listed(research.market_models(bars, index)) == [("fitted", 30, pytest.approx(alpha), pytest.approx(beta))]
@@ -60,7 +61,12 @@ def test_an_index_is_replicated_with_the_snapshot_before_each_day():
 def test_a_later_spell_interrupts_an_earlier_one():
     spells = frame(
         "seq:l ts_code in_date out_date l1_code",
-        [(1, "A", "2", None, "long"), (2, "A", "4", "5", "loses"), (3, "A", "4", "5", "short"), (4, "A", None, None, "no")],
+        [
+            (1, "A", "2", None, "long"),
+            (2, "A", "4", "5", "superseded"),
+            (3, "A", "4", "5", "short"),
+            (4, "A", None, None, "undated"),
+        ],
     )
     attached = industry.attach_industry(frame("ts_code trade_date", [("A", day) for day in "12456"]), spells)
     assert [row[1] for row in listed(attached, "trade_date", "l1_code")] == [None, "long", "short", "short", "long"]

@@ -82,9 +82,10 @@ def test_minute_sums_take_late_days_and_add_nothing_twice(store, landing):
         landing.drop(records(minutes.LANDED_COLUMNS, [minute | row for row in rows]))
         run_twice(minutes.stream_minute_sums, store, landing)
 
-    drop({"req_date": TUESDAY, "volume": 1}, {"req_date": TUESDAY, "volume": NAN}, {"req_date": WEDNESDAY, "datetime": None})
+    drop(*[{"req_date": TUESDAY, "volume": volume} for volume in (1, NAN)], {"req_date": WEDNESDAY, "datetime": None})
     drop(*[{"req_date": day, "volume": 10, "fetched_at": LATER} for day in (MONDAY, TUESDAY, WEDNESDAY)])
-    assert listed(minutes.current_minute_sums(store), "trade_date", "n_bars", "volume", "num_trades") == [(MONDAY, 3, 11, None)]
+    sums = listed(minutes.current_minute_sums(store), "trade_date", "n_bars", "volume", "num_trades")
+    assert sums == [(MONDAY, 3, 11, None)]
 
 
 def test_a_replayed_news_batch_invents_no_revision(store, landing):

@@ -32,7 +32,8 @@ def test_a_read_opens_only_the_dates_and_columns_asked_for(store, capsys):
 
 def test_a_read_opens_only_the_keys_asked_for(store):
     indices = ["399300.SZ", "000905.SH", "an odd/name=*"]
-    store.write_partitions("index_weight", table_rows("index_weight", [{"index_code": i, "trade_date": "1"} for i in indices]))
+    weights = [{"index_code": index, "trade_date": "20240131"} for index in indices]
+    store.write_partitions("index_weight", table_rows("index_weight", weights))
     market = MarketData(store)
     assert len(market.index_weight(index_code=indices[0]).inputFiles()) == 1
     assert listed(market.index_weight(index_code=indices[2]), "index_code") == indices[2:]

@@ -84,7 +84,7 @@ NEWS_TABLES = (
 PROGRESS_TABLES = (
     _per_table("cursors", "key last_date last_seq:l", is_small=True),
     _per_table("manifest", "key date status n_rows:l n_codes:l n_bytes:l error load_id", is_small=True),
-    _per_table("stock_cursors", "ts_code last_date"),
+    _per_table("stock_cursors", "ts_code last_date last_seq:l"),
     _per_table("rejected_responses", "seq:l ts_code win_start win_end verdict error load_id", "load_id"),
     _derived(
         "load_findings",

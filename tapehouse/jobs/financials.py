@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named
 from tapehouse.functions.dates import require_day
+from tapehouse.functions.logic import holds
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import conform
@@ -59,24 +60,29 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadRep
         store.write_partitions("rejected_responses", rejected)
         logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
     if batch.buckets:
-        _apply(store, table, judged.where(is_accepted), batch.buckets)
+        _apply(store, table, judged.where(is_accepted), batch.buckets, batch.last_seq)
     ledger.advance_to(table.name, Cursor(batch.last_date, batch.last_seq))
     last_date = max(filter(None, (cursor.last_date, batch.last_date)), default=None)
     return LoadReport(table.name, n_rows=batch.n_rows, last_date=last_date)
 
 
-def _apply(store: Warehouse, table: Table, accepted: DataFrame, buckets: list[int]) -> None:
+def _apply(store: Warehouse, table: Table, accepted: DataFrame, buckets: list[int], last_seq: int) -> None:
     """Rewrite the buckets that the responses touch, then the stocks' cursors.
 
     Every mirrored stock has a marker row. It tells an empty history from a lost one, and it lets a
-    bucket be rewritten when all its records are deleted.
+    bucket be rewritten when all its records are deleted. Records can be applied twice without harm,
+    but cursors could then step over a gap, so they note the last response that they counted.
     """
-    cursors = materialize(advance_stock_cursors(stock_cursors(store, table.name), accepted))
+    counted_to = store.scan("stock_cursors", keys=[table.name]).agg(F.max("last_seq")).scalar()
+    uncounted = accepted.where(~holds(F.col("seq") <= counted_to))
+    cursors = materialize(advance_stock_cursors(stock_cursors(store, table.name), uncounted))
+
     stored = store.scan(table.name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
     markers = stored.select("ts_code").union(accepted.select("ts_code")).distinct()
     old_records = stored.where(f"{table.marker_column} IS NOT NULL") if store.has_files(table.name) else None
     store.write_partitions(table.name, union_shards([replace_window(old_records, accepted, table), markers]))
-    store.write_partitions("stock_cursors", cursors.withColumn("table_name", F.lit(table.name)))
+    labels = {"table_name": F.lit(table.name), "last_seq": F.lit(last_seq).cast("bigint")}
+    store.write_partitions("stock_cursors", cursors.withColumns(labels))
 
 
 def stock_cursors(store: Warehouse, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quality runs and audits over the rows that loads would store."""
+"""Quality runs and audits over the rows that loads store."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from tapehouse.catalog import DAILY_BARS
 from tapehouse.jobs import audits as audit_jobs
 from tapehouse.jobs.quality import FACTOR_TABLES, QualityReport, run_quality
 from tapehouse.operators import audits
-from tapehouse.plans.setting import PERIOD, RUN_DATE, WHOLE_PERIOD, as_loaded, by_feed
+from tapehouse.plans.setting import PERIOD, RUN_DATE, WHOLE_PERIOD, as_loaded, by_feed, loaded_warehouse
 from tapehouse.session import scratch_folder
 
 
@@ -36,6 +36,12 @@ def quality_check_daily(spark: SparkSession, folder: str) -> DataFrame:
     return _quality_run(spark, folder, all_tables=True, mode="daily", date=RUN_DATE).findings
 
 
+def quality_check_stored_etfs(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings for ETF bars and factors that were first loaded, and are then checked from their files."""
+    store = loaded_warehouse(spark, folder, ["trade_cal", "fund_daily", "fund_adj"])
+    return run_quality(store, store.reports_folder, market="etf", mode="full", **WHOLE_PERIOD).findings
+
+
 def audit_minute_store(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on each day of minute bars: wrong dates, null keys, off-session times, thin days and gaps."""
     return by_feed(audit_jobs.audit_minute_store(as_loaded(spark, folder)).rows)

@@ -24,12 +24,13 @@ _OPEN_DATES = f"""(SELECT DISTINCT feed, cal_date AS trade_date FROM {_TARGETS}
 _FAILURES = "('duplicate_key', 'positive_prices', 'ohlc_relationship', 'pct_chg_consistency', 'positive_adj_factor')"
 
 
-def findings_on(dates: str) -> str:
-    """The findings of all rules for the given ``feed`` and ``trade_date`` pairs."""
+def findings_on(dates: str, stored: str = "true") -> str:
+    """The findings of all rules for the given ``feed`` and ``trade_date`` pairs, on the ``stored`` rows."""
+    unit = "feed, trade_date"
     return f"""
     WITH dates AS {dates},
-    bars AS (SELECT * FROM {first_delivery(BARS, "feed, trade_date")} SEMI JOIN dates USING (feed, trade_date)),
-    factors AS (SELECT * FROM {first_delivery(FACTORS, "feed, trade_date")} SEMI JOIN dates USING (feed, trade_date)),
+    bars AS (SELECT * FROM {first_delivery(BARS, unit, stored)} SEMI JOIN dates USING ({unit})),
+    factors AS (SELECT * FROM {first_delivery(FACTORS, unit, stored)} SEMI JOIN dates USING ({unit})),
     keyed AS (SELECT feed, trade_date, ts_code FROM bars UNION ALL SELECT feed, trade_date, ts_code FROM factors),
     coverage AS (
         SELECT DISTINCT IF(b.feed = 'daily_kline', 'adj_factor', 'fund_adj') AS factor_feed, b.trade_date, b.ts_code,
@@ -66,6 +67,9 @@ QUALITY_CHECK_BARS = f"SELECT * FROM ({findings_on(_OPEN_DATES)}) WHERE table_na
 QUALITY_CHECK_FACTORS = f"SELECT * FROM ({findings_on(_OPEN_DATES)}) WHERE table_name NOT IN {BAR_FEEDS}"
 QUALITY_CHECK_DAILY = findings_on(f"(SELECT feed, '20250228' AS trade_date FROM {_TARGETS})")
 
+QUALITY_CHECK_STORED_ETFS = f"""
+SELECT * FROM ({findings_on(_OPEN_DATES, f"trade_date IN {TRADING_DAYS}")}) WHERE table_name LIKE 'fund%'"""
+
 QUALITY_CHECK_ALL = f"""
 SELECT feed AS table_name, market, coalesce(days, 0) AS n_partitions, coalesce(total, 0) AS n_rows,
     (days IS NOT NULL AND warnings IS NULL)::BIGINT AS passed,

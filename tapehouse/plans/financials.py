@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapehouse.catalog import table_named, tables_named
+from tapehouse.catalog import table_named
+from tapehouse.catalog.financial import FINANCIAL_TABLES
 from tapehouse.jobs.financials import conform_records, next_requests
 from tapehouse.operators import financials
 from tapehouse.operators.arrivals import union_shards
@@ -19,12 +21,13 @@ _LATE_COLUMNS = ("rd_exp", "ebit", "ebitda", "carbon_cost")
 
 def validate_financial_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every response, with how many records it has and how many lie in its window."""
-    deliveries = Deliveries(spark, folder)
-    judged = {
-        table.name: financials.validate_window(deliveries.feed(table.name), table.date_column)
-        for table in tables_named(_FEEDS)
-    }
-    return union_shards(judged, tag="feed").select("seq", "feed", "ts_code", "verdict", "n_records", "n_kept")
+    responses = Deliveries(spark, folder).dataset("fin_responses")
+    by_period = F.col("feed").isin([table.name for table in FINANCIAL_TABLES if table.date_column == "end_date"])
+    judged = [
+        financials.validate_window(responses.where(by_period), "end_date"),
+        financials.validate_window(responses.where(~by_period), "ann_date"),
+    ]
+    return union_shards(judged).select("seq", "feed", "ts_code", "verdict", "n_records", "n_kept")
 
 
 def sync_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,13 +58,11 @@ def refused_financial_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def query_financial_tables(spark: SparkSession, folder: str) -> DataFrame:
     """For all stocks: recent income statements, the mid-2024 balance sheets, and two years of dividends."""
     market = read_through(spark, folder)
-    filing = ["ts_code", *_FILING]
+    fields = ["ts_code", *_FILING, "revenue", "n_income", "total_assets", "cash_div_tax"]
     answers = {
-        "income": market.income(
-            start_date="20240101", end_date=RUN_DATE, report_type="1,4", fields=[*filing, "revenue", "n_income"]
-        ),
-        "balancesheet": market.balancesheet(period="20240630", fields=[*filing, "total_assets"]),
-        "dividend": market.dividend(start_date="20230101", end_date="20241231", fields=[*filing, "cash_div_tax"]),
+        "income": market.income(start_date="20240101", end_date=RUN_DATE, report_type="1,4", fields=fields),
+        "balancesheet": market.balancesheet(period="20240630", fields=fields),
+        "dividend": market.dividend(start_date="20230101", end_date="20241231", fields=fields),
     }
     return union_shards(answers, tag="feed")
 

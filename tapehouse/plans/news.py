@@ -64,6 +64,11 @@ def news_load_stats(spark: SparkSession, folder: str) -> DataFrame:
     return news.news_load_stats(news.mark_changes(None, news.observe(fetched)), fetched)
 
 
+def news_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every news request with its stories, its error, and whether it may have been cut off at the row cap."""
+    return news.fetch_log(_fetched(spark, folder)).drop("last_seq")
+
+
 def news_day_status(spark: SparkSession, folder: str) -> DataFrame:
     """Which days of each source are completely fetched, and where requests failed or were cut off."""
     return news.news_day_status(news.fetch_log(_fetched(spark, folder)))

@@ -38,6 +38,12 @@ SELECT run_id, api, src, count(pub_time) AS n_rows,
     count(*) FILTER (seq IN (SELECT seq FROM ({NEWS_REVISIONS}))) AS n_revised
 FROM news_raw GROUP BY run_id, api, src"""
 
+NEWS_FETCH_LOG = f"""
+SELECT api, src, day, run_id, fetch_id, min(win_start) AS win_start, max(win_end) AS win_end,
+    count(pub_time) AS n_rows, max(error) AS error, min(fetched_at) AS fetched_at,
+    n_rows >= IF(api = 'major_news', 400, 1500) AS saturated
+FROM (SELECT *, {_REQUEST_DAY} AS day FROM news_raw) GROUP BY api, src, day, run_id, fetch_id"""
+
 NEWS_DAY_STATUS = f"""
 WITH marked AS (
     SELECT *, count(pub_time) OVER request >= IF(api = 'major_news', 400, 1500) AS saturated,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.api import MarketData
-from tapehouse.catalog import MEMBERSHIPS
+from tapehouse.catalog import MEMBERSHIPS, MINUTE_INSTRUMENTS
 from tapehouse.jobs.dated import load_arrivals
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.industry import industry_tree
@@ -94,6 +94,20 @@ def query_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return union_shards(answers, tag="feed")
 
 
+def query_minute_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume and turnover of all stocks and ETFs, through the minute endpoints."""
+    market = read_through(spark, folder)
+    endpoints = {"stock_minute": market.get_daily_sum, "etf_minute": market.get_etf_daily_sum}
+    return union_shards({feed: get(None, "volume, total_turnover") for feed, get in endpoints.items()}, tag="feed")
+
+
+def query_minute_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored lists of the stocks and ETFs that the minute source knows, with its status for each."""
+    market = MarketData(loaded_warehouse(spark, folder, MINUTE_INSTRUMENTS))
+    fields = "order_book_id, symbol, type, market, status"
+    return market.all_instruments(fields=fields).union(market.all_etf_instruments(fields=fields))
+
+
 def query_index_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Four months of the CSI 300's stored constituent snapshots."""
     market = MarketData(loaded_warehouse(spark, folder, "index_weight"))

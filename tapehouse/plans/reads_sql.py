@@ -1,6 +1,7 @@
 """The read plans, stated in DuckDB SQL."""
 
 from tapehouse.plans.loads_sql import SYNC_HOLDER_TRADES
+from tapehouse.plans.markets_sql import MINUTE_DAILY_SUMS
 from tapehouse.plans.shared_sql import (
     BARS,
     CALENDAR,
@@ -55,6 +56,12 @@ SELECT feed, order_book_id, datetime, trade_date, open, high, low, close, volume
 FROM {STORED_MINUTES} WHERE trade_date BETWEEN '20241209' AND '20250110'
     AND order_book_id IN (SELECT order_book_id FROM instruments WHERE exchange = 'SSE')"""
 
+QUERY_MINUTE_SUMS = f"SELECT * EXCLUDE (num_trades) FROM ({MINUTE_DAILY_SUMS})"
+
+QUERY_MINUTE_INSTRUMENTS = """
+SELECT order_book_id, symbol, IF(feed = 'basic', 'CS', 'ETF') AS type, 'cn' AS market, status
+FROM instruments WHERE feed IN ('basic', 'etf_basic') AND order_book_id IS NOT NULL"""
+
 QUERY_INDEX_WEIGHTS = f"""
 SELECT index_code, con_code, trade_date, weight FROM {STORED_WEIGHTS}
 WHERE index_code = '399300.SZ' AND trade_date BETWEEN '20240930' AND '20250131'"""

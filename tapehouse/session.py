@@ -21,11 +21,13 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-# On one machine, hundreds of shuffle tasks and a job for listing folders cost more than they save.
+# On one machine, fixed costs dominate: surplus tasks, jobs that list folders, recompiling and describing plans.
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

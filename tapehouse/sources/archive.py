@@ -34,7 +34,7 @@ def archive_raw(fetched: DataFrame, folder: str, n_rows: int | None = None) -> N
 
 def read_archive(spark: SparkSession, folder: str, days: DateRange = ALL_DATES) -> DataFrame:
     """The archived stories of the requested ``days``, one row per line."""
-    pattern = f"{folder}/api=*/src=*/day=" + files.any_of(f"{prefix}*" for prefix in days.prefixes())
+    pattern = f"{folder}/api=*/src=*/day={files.any_day_of(days)}"
     if files.has_matches(spark, pattern):
         lines = spark.read.schema(_SCHEMA).options(basePath=folder, mode="FAILFAST", **_FORMAT).json(pattern)
     else:

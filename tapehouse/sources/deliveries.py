@@ -66,6 +66,13 @@ class Deliveries(TableSource):
         self._datasets = dict(datasets or {})
         self._requires_columns = True
 
+    @classmethod
+    def of_feeds(cls, spark: SparkSession, rows: DataFrame, names: Sequence[str]) -> Deliveries:
+        """Deliveries of the named tables from a single DataFrame, in which ``feed`` tells them apart."""
+        shared = {_SHARED_DATASET_OF[name]: rows for name in names if name in _SHARED_DATASET_OF}
+        own = {name: rows.where(F.col("feed") == name) for name in names if name not in _SHARED_DATASET_OF}
+        return cls(spark, datasets=shared | own)
+
     def tolerant(self) -> Deliveries:
         twin = copy(self)
         twin._requires_columns = False

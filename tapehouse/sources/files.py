@@ -7,6 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from tapehouse.functions.dates import DateRange
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -56,3 +58,8 @@ def any_of(names: Iterable[object]) -> str:
     if not choices or not all(re.fullmatch(r"[A-Za-z0-9_.*-]+", choice) for choice in choices):
         return "*"
     return choices[0] if len(choices) == 1 else "{" + ",".join(choices) + "}"
+
+
+def any_day_of(dates: DateRange) -> str:
+    """A glob pattern that matches exactly the ``YYYYMMDD`` days of a range."""
+    return any_of(f"{prefix}*" for prefix in dates.prefixes())

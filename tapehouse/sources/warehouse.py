@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named
@@ -74,50 +74,50 @@ class Warehouse(TableSource):
 
     def has_files(self, name: str) -> bool:
         """Whether anything was ever written to a table."""
-        return self._folders(table_named(name), ALL_DATES, None)[1] is not None
+        return self._find(table_named(name), {}) is not None
 
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
-        rows = self._open(table, dates, keys)
-        if table.open_schema:
-            rows = cast_columns(rows.drop(BUCKET), table.stored_columns, keep_others=True)
-        return rows.where(f"{table.marker_column} IS NOT NULL") if table.marker_column else rows
+        return _as_served(self._open(table, _folder_patterns(table, dates, keys)), table)
+
+    def minute_bars(self, name: str, days: DateRange) -> DataFrame:
+        table = table_named(name)
+        return _as_served(self._open(table, {"trade_date": files.any_day_of(days)}), table)
 
     def scan(self, name: str, dates: DateRange = ALL_DATES, keys: Sequence[str] | None = None) -> DataFrame:
         """A table as it lies in its files, marker rows included; no rows if it was never written."""
         table = table_named(name)
-        return narrow(self._open(table, dates, keys), table, dates, keys)
+        return narrow(self._open(table, _folder_patterns(table, dates, keys)), table, dates, keys)
 
-    def _folders(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> tuple[str, str | None]:
-        """The table's folder, and a pattern for its partitions of these dates and keys, if there are any.
+    def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, str] | None:
+        """A reader and a path for the partitions that match a pattern per folder level, if there are any.
 
-        Spark lists every file under a path before it prunes, so reads start from the pattern instead.
+        Spark lists every file under a path before it prunes, so reads start from the patterns instead.
         """
         folder = self.location(table.name)
-        levels = [f"{column}={_folder_pattern(table, column, dates, keys)}" for column in table.partition_by]
+        levels = [f"{level}={patterns.get(level, '*')}" for level in table.partition_by]
         while len(levels) > 1 and levels[-1].endswith("=*"):
             levels.pop()
-        pattern = "/".join([folder, *levels])
-        return folder, pattern if files.has_matches(self.spark, pattern) else None
+        path = "/".join([folder, *levels])
+        if not files.has_matches(self.spark, path):
+            return None
+        return self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files), path
 
-    def _open(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
-        folder, pattern = self._folders(table, dates, keys)
-        if pattern is None:
+    def _open(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        if (found := self._find(table, patterns)) is None:
             return literal_rows(self.spark, [], f"{table.schema}, {BUCKET} int" if table.buckets else table.schema)
-        reader = self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files)
+        reader, path = found
         if not table.open_schema:
-            return reader.schema(table.schema).parquet(pattern).selectExpr(*table.stored_columns)
+            return reader.schema(table.schema).parquet(path).selectExpr(*table.stored_columns)
         # Without a declared schema, Spark takes the days in folder names for numbers.
         days = {level: F.lpad(F.col(level).cast("string"), 8, "0") for level in table.partition_by if level != BUCKET}
-        return reader.parquet(pattern, mergeSchema=True).withColumns(days)
+        return reader.parquet(path, mergeSchema=True).withColumns(days)
 
     def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
-        folder, pattern = self._folders(table_named(name), dates, None)
-        if pattern is None:
+        table = table_named(name)
+        if (found := self._find(table, _folder_patterns(table, dates, None))) is None:
             return super().present_columns(name, dates)
-        return self.spark.read.option("basePath", folder).parquet(pattern, mergeSchema=True).columns
-
-    def minute_bars(self, name: str, days: DateRange) -> DataFrame:
-        return self.read(name).where(days.covers("trade_date"))
+        reader, path = found
+        return reader.parquet(path, mergeSchema=True).columns
 
     def inspect(
         self, names: Sequence[str], dates: DateRange, expected: DataFrame, read_pages: bool = True
@@ -208,11 +208,17 @@ def _edition_folder(table_folder: str, number: int) -> str:
     return f"{table_folder}/{_EDITION_PREFIX}{number:06d}"
 
 
-def _folder_pattern(table: Table, level: str, dates: DateRange, keys: Sequence[str] | None) -> str:
-    if level == table.date_column:
-        return files.any_of(f"{prefix}*" for prefix in dates.prefixes())
-    if keys is not None and level == table.key_column:
-        return files.any_of(keys)
-    if keys is not None and level == BUCKET:
-        return files.any_of(zlib.crc32(key.encode()) % table.buckets for key in keys)
-    return "*"
+def _folder_patterns(table: Table, dates: DateRange, keys: Sequence[str] | None) -> dict[str, str]:
+    patterns = {table.date_column: files.any_day_of(dates)} if table.date_column else {}
+    if keys is not None and table.buckets:
+        patterns[BUCKET] = files.any_of(zlib.crc32(key.encode()) % table.buckets for key in keys)
+    elif keys is not None:
+        patterns[table.key_column] = files.any_of(keys)
+    return patterns
+
+
+def _as_served(stored: DataFrame, table: Table) -> DataFrame:
+    """Stored rows without markers, and with every declared column even if no file has it."""
+    if table.open_schema:
+        stored = cast_columns(stored.drop(BUCKET), table.stored_columns, keep_others=True)
+    return stored.where(f"{table.marker_column} IS NOT NULL") if table.marker_column else stored

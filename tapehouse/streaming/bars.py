@@ -1,4 +1,4 @@
-"""Load daily bars as they land, and check each load."""
+"""Load daily bars, or any other dated tables, as they land, and check each load of bars."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.catalog import DAILY_BARS, Table, tables_named
+from tapehouse.catalog import DAILY_BARS, Load, Table, tables_named
 from tapehouse.catalog.table import as_schema
 from tapehouse.jobs.dated import load_arrivals
 from tapehouse.jobs.quality import bar_offences
@@ -35,22 +35,26 @@ def stream_load(
     trading_days_only: bool = True,
     check: bool = False,
 ) -> StreamingQuery:
-    """Store the first delivery of each bar table and date, however late it lands.
+    """Store the first delivery of each table and date, however late it lands.
 
-    With ``check``, the dates that a batch stored are then checked and the findings added to the table
+    With ``check``, the bars that a batch stored are then checked and the findings added to the table
     ``load_findings``. Neither a finding nor a failing check stops the load.
     """
+    tables = tables_named(names)
+    if unsuited := [table.name for table in tables if table.load is not Load.DATED]:
+        raise ValueError(f"only daily and periodic tables can be streamed, not {', '.join(unsuited)}")
+    checked = [name for name in names if check and name in DAILY_BARS]
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        deliveries = Deliveries(store.spark, datasets={"daily_bars": batch})
+        deliveries = Deliveries.of_feeds(store.spark, batch, names)
         load_arrivals(store, deliveries, names, load_id, trading_days_only)
-        if check:
+        if checked:
             try:
-                check_load(store, deliveries, names, load_id)
+                check_load(store, deliveries, checked, load_id)
             except Exception:
                 logger.exception("the check of load %s failed; its bars are stored", load_id)
 
-    return landing.start(store.spark, landing_schema(tables_named(names)), load_batch)
+    return landing.start(store.spark, landing_schema(tables), load_batch)
 
 
 def check_load(store: Warehouse, deliveries: Deliveries, names: Sequence[str], load_id: str) -> None:

@@ -122,10 +122,11 @@ def test_reading_one_stock_opens_one_bucket(store):
 def test_a_stopped_load_is_completed_by_the_next(store, stop_at):
     sync(store, deliveries(basic=[{"ts_code": STOCK}]))
     load(store, response(1, "20000101", "20231231", [record("20230401", 1)]))
-    increment = response(2, "20240101", "20240630", [record("20240401", 2)])
+    beyond_a_gap = response(2, "20240701", "20240930")
+    increment = response(3, "20240101", "20240630", [record("20240401", 2)])
     with stopped_before_writing(stop_at):
-        load(store, increment)
-    assert load(store, increment) == [1, 2]
+        load(store, beyond_a_gap, increment)
+    assert load(store, beyond_a_gap, increment) == [1, 2]
     assert listed(next_requests(store, "income", "20241231"), "next_start") == ["20240701"]
 
 

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tapehouse import sync
+from tapehouse.catalog import table_named
 from tapehouse.streaming import bars, jumps, minutes, news
 from tapehouse.streaming.landing import Landing
 from tests.builders import (
@@ -76,6 +77,17 @@ def test_a_failing_check_does_not_stop_the_load(store, landing, caplog):
     assert "broken check" in caplog.text
 
 
+def test_other_dated_tables_can_share_a_landing_folder(store, landing):
+    rows = [bar("A", MONDAY, feed="daily_basic"), factor("B", MONDAY, 2, feed="adj_factor")]
+    columns = {"feed": "string"} | table_named("daily_basic").stored_columns | table_named("adj_factor").stored_columns
+    landing.drop(records(columns, rows))
+    bars.stream_load(store, landing, ["daily_basic", "adj_factor"], trading_days_only=False).awaitTermination()
+    stored = listed(store.stack(["adj_factor", "daily_basic"]), "table_name", "ts_code")
+    assert stored == [("adj_factor", "B"), ("daily_basic", "A")]
+    with pytest.raises(ValueError, match="basic"):
+        bars.stream_load(store, landing, ["basic"])
+
+
 def test_minute_sums_take_late_days_and_add_nothing_twice(store, landing):
     def drop(*rows):
         minute = {"feed": "stock_minute", "order_book_id": "A", "datetime": datetime(2024, 1, 8, 10)}

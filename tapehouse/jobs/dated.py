@@ -106,11 +106,12 @@ def load_arrivals(
     """Load whatever dates ``source`` holds, however late they come. The manifest notes ``load_id`` with each.
 
     With ``trading_days_only``, tables that follow the calendar leave out the days on which it is closed.
+    A report's ``last_date`` is the latest date that arrived, which the cursor may already have passed.
     """
     ledger, is_wanted = Ledger(store), F.lit(True)
     if trading_days_only:
-        undated = [table.name for table in tables_named(names) if not table.period.needs_calendar]
-        is_wanted = F.col("table_name").isin(undated) | F.array_contains(all_days(store.trading_days()), F.col("date"))
+        any_day = [table.name for table in tables_named(names) if not table.period.needs_calendar]
+        is_wanted = F.col("table_name").isin(any_day) | F.array_contains(all_days(store.trading_days()), F.col("date"))
     sizes = delivery_sizes(source, names).withColumn("is_due", is_wanted)
     plan = materialize(plan_load(sizes, None, ledger.finished(*names)))
 

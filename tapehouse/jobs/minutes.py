@@ -53,7 +53,7 @@ def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates
     plan = materialize(plan_load(delivery_sizes(bars, [name], dates), due, present))
     split_plan(plan, [name])[0].write(store, bars)
 
-    sizes = [F.expr(f"IF(status = '{WRITTEN}', {name}, NULL) AS {name}") for name in ("n_rows", "n_codes", "n_bytes")]
+    sizes = [F.expr(f"IF(status = '{WRITTEN}', {size}, NULL) AS {size}") for size in ("n_rows", "n_codes", "n_bytes")]
     entries = (
         plan.join(finished, "date", "left_anti")
         .join(store.stored_bytes(name), "date", "left")

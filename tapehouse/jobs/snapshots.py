@@ -24,7 +24,11 @@ def load_calendar(store: Warehouse, rows: DataFrame) -> LoadReport:
 
 
 def load_snapshot(store: Warehouse, table: Table, rows: DataFrame, as_of: str) -> LoadReport:
-    """Replace a table with ``rows``; a stored row that they lack is gone. The cursor becomes ``as_of``."""
+    """Replace a table with ``rows``, and set its cursor to ``as_of``.
+
+    A stored row that they lack is gone, so the batches of all exchanges must come together. In a
+    dataset of deliveries they do; separate DataFrames are combined with ``union_shards``.
+    """
     store.write_snapshot(table.name, rows)
     Ledger(store).advance_to(table.name, Cursor(as_of))
     return LoadReport(table.name, n_rows=store.read(table.name).count(), last_date=as_of)

@@ -11,7 +11,7 @@ from tapehouse.catalog import Table
 from tapehouse.catalog.market import HOME_EXCHANGE
 from tapehouse.functions.dates import DateRange
 from tapehouse.operators.calendar import due_dates
-from tapehouse.operators.progress import pending_dates
+from tapehouse.operators.progress import MANIFEST_KEY, pending_dates
 from tapehouse.operators.universe import INDEX_POOLS
 from tapehouse.sources import TableSource, Warehouse
 from tapehouse.sources.base import with_load_unit
@@ -23,8 +23,11 @@ def adopt_cursors(store: Warehouse, source: TableSource, names: Sequence[str]) -
 
     The calendar gets a cursor per exchange, and index weights one per pool index.
     """
+    # The greatest of a text column is found by sorting, so rows are first cut down to their distinct dates.
     reached = (
         with_load_unit(source.stack(names), names)
+        .select(*MANIFEST_KEY)
+        .distinct()
         .groupBy("table_name", "key")
         .agg(F.max("date").alias("last_date"))
         .where((F.col("table_name") != "index_weight") | F.col("key").isin(*INDEX_POOLS))

@@ -136,7 +136,9 @@ def build_universes(
 
     sizes = ledger.manifest("universe").selectExpr("date AS trade_date", "key AS universe", "n_rows AS n_members")
     handled = days.where(F.col("action") != LACKS_INPUT).drop("lacking")
-    return BuildReport(days, sizes.where(F.col("universe").isin(*pools)).join(handled, "trade_date"), end)
+    # The next build replaces the manifest's file, and the report must outlive that.
+    counts = materialize(sizes.where(F.col("universe").isin(*pools)).join(handled, "trade_date"))
+    return BuildReport(days, counts, end)
 
 
 def _resume_date(complete: DataFrame) -> str:

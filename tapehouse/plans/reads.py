@@ -21,11 +21,12 @@ def query_by_name(spark: SparkSession, folder: str) -> DataFrame:
         *("daily", "index_daily", "fund_daily", "fut_daily", "fut_weekly", "fut_monthly", "opt_daily"),
         *("adj_factor", "fund_adj", "stock_st", "suspend_d", "daily_basic", "stk_limit"),
     ]
+    # Dates are compared as numbers, since Spark sorts all rows to find the extremes of text.
     extent = (
         "count(*) AS n_rows",
         "count(DISTINCT ts_code) AS n_codes",
-        "min(trade_date) AS first_date",
-        "max(trade_date) AS last_date",
+        "string(min(int(trade_date))) AS first_date",
+        "string(max(int(trade_date))) AS last_date",
     )
     answers = {name: market.query(name, fields="ts_code,trade_date", **FOURTH_QUARTER) for name in endpoints}
     return union_shards({name: answer.selectExpr(*extent) for name, answer in answers.items()}, tag="api_name")

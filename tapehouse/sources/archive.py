@@ -34,9 +34,8 @@ def archive_raw(fetched: DataFrame, folder: str, n_rows: int | None = None) -> N
 
 def read_archive(spark: SparkSession, folder: str, days: DateRange = ALL_DATES) -> DataFrame:
     """The archived stories of the requested ``days``, one row per line."""
-    pattern = f"{folder}/api=*/src=*/day={files.any_day_of(days)}"
-    if files.has_matches(spark, pattern):
-        lines = spark.read.schema(_SCHEMA).options(basePath=folder, mode="FAILFAST", **_FORMAT).json(pattern)
+    if paths := files.partition_paths(spark, folder, {"api": "*", "src": "*", "day": files.any_day_of(days)}):
+        lines = spark.read.schema(_SCHEMA).options(basePath=folder, mode="FAILFAST", **_FORMAT).json(paths)
     else:
         lines = literal_rows(spark, [], _SCHEMA)
     # A folder name cannot tell empty text from null, and feeds and sources are never null.

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators.conform import cast_columns
+from tapehouse.sources import files
 
 
 def scan_evolving(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
@@ -15,4 +16,5 @@ def scan_evolving(spark: SparkSession, path: str, declared: Mapping[str, str]) -
     The ``declared`` columns come first, with their types, then every other column that some file has.
     A row is null in the columns that its file lacks.
     """
-    return cast_columns(spark.read.parquet(path, mergeSchema=True), declared, keep_others=True)
+    paths = list(files.matches(spark, path)) or [path]
+    return cast_columns(spark.read.parquet(*paths, mergeSchema=True), declared, keep_others=True)

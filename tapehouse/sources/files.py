@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -21,17 +21,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def has_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern."""
     filesystem, location = _locate(spark, pattern)
-    return bool(filesystem.globStatus(location))
+    return (status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it is absent."""
-    filesystem, location = _locate(spark, folder)
-    children = filesystem.listStatus(location) if filesystem.exists(location) else []
-    return [child.getPath().getName() for child in children]
+def partition_paths(spark: SparkSession, folder: str, patterns: Mapping[str, str]) -> list[str]:
+    """The paths to read for the partitions that match a pattern per folder level; none if there are none.
+
+    Spark lists every file under a path before it prunes, so a read of a few dates starts from these.
+    """
+    levels = [f"{level}={pattern}" for level, pattern in patterns.items()]
+    depth = max((place for place, pattern in enumerate(patterns.values(), 1) if pattern != "*"), default=0)
+    if depth:
+        return list(matches(spark, "/".join([folder, *levels[:depth]])))
+    return [folder] if any(matches(spark, "/".join([folder, *levels[:1]]))) else []
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

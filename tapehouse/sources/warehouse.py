@@ -21,7 +21,7 @@ from tapehouse.sources.inventory import inspect_partitions
 BUCKET = "bucket"
 
 # Any one task can write this many rows, so skew among their folders does not matter.
-SMALL_WRITE_ROWS = 2_000_000
+SMALL_WRITE_ROWS = 500_000
 
 _EDITION_PREFIX = "edition-"
 _COMPLETE_MARKER = "_COMPLETE"
@@ -66,8 +66,8 @@ class Warehouse(TableSource):
         return next(complete, _edition_folder(folder, 0))
 
     def _edition_numbers(self, folder: str) -> list[int]:
-        names = [name for name in files.child_names(self.spark, folder) if name.startswith(_EDITION_PREFIX)]
-        return sorted((int(name.removeprefix(_EDITION_PREFIX)) for name in names), reverse=True)
+        editions = files.matches(self.spark, f"{folder}/{_EDITION_PREFIX}*")
+        return sorted((int(path.rpartition(_EDITION_PREFIX)[2]) for path in editions), reverse=True)
 
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.location(name))
@@ -88,36 +88,30 @@ class Warehouse(TableSource):
         table = table_named(name)
         return narrow(self._open(table, _folder_patterns(table, dates, keys)), table, dates, keys)
 
-    def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, str] | None:
-        """A reader and a path for the partitions that match a pattern per folder level, if there are any.
-
-        Spark lists every file under a path before it prunes, so reads start from the patterns instead.
-        """
+    def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, list[str]] | None:
+        """A reader and the paths of the partitions that match a pattern per folder level, if there are any."""
         folder = self.location(table.name)
-        levels = [f"{level}={patterns.get(level, '*')}" for level in table.partition_by]
-        while len(levels) > 1 and levels[-1].endswith("=*"):
-            levels.pop()
-        path = "/".join([folder, *levels])
-        if not files.has_matches(self.spark, path):
+        levels = {level: patterns.get(level, "*") for level in table.partition_by}
+        if not (paths := files.partition_paths(self.spark, folder, levels)):
             return None
-        return self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files), path
+        return self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files), paths
 
     def _open(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
         if (found := self._find(table, patterns)) is None:
             return literal_rows(self.spark, [], f"{table.schema}, {BUCKET} int" if table.buckets else table.schema)
-        reader, path = found
+        reader, paths = found
         if not table.open_schema:
-            return reader.schema(table.schema).parquet(path).selectExpr(*table.stored_columns)
+            return reader.schema(table.schema).parquet(*paths).selectExpr(*table.stored_columns)
         # Without a declared schema, Spark takes the days in folder names for numbers.
         days = {level: F.lpad(F.col(level).cast("string"), 8, "0") for level in table.partition_by if level != BUCKET}
-        return reader.parquet(path, mergeSchema=True).withColumns(days)
+        return reader.parquet(*paths, mergeSchema=True).withColumns(days)
 
     def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
         table = table_named(name)
         if (found := self._find(table, _folder_patterns(table, dates, None))) is None:
             return super().present_columns(name, dates)
-        reader, path = found
-        return reader.parquet(path, mergeSchema=True).columns
+        reader, paths = found
+        return reader.parquet(*paths, mergeSchema=True).columns
 
     def inspect(
         self, names: Sequence[str], dates: DateRange, expected: DataFrame, read_pages: bool = True

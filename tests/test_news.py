@@ -94,7 +94,7 @@ def test_a_restart_repeats_no_line_and_invents_no_revision(store, stop_at):
 def test_the_archive_returns_every_text_unchanged_and_only_grows(spark, tmp_path):
     texts = [None, "", "None", ' "quoted"\\\r\n\t ', " 😀\x00"]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    sources = ["", "a/b=%20*", "快报"]
+    sources = ["", "a/b=%20*{c}[d]", "快报"]
     stories = fetched([{"src": src, "content": text, "fetched_at": moment} for src in sources for text in texts])
     archive_raw(stories.where("seq <= 7"), str(tmp_path))
     earlier = {path: path.read_bytes() for path in Path(tmp_path).rglob("*.json.gz")}

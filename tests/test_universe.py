@@ -109,7 +109,7 @@ def test_incremental_builds_from_the_warehouse_equal_one_full_build(store, tmp_p
     tables["stk_limit"] = [row for row in tables["stk_limit"] if row["trade_date"] not in (DAYS[-3], LAST)]
     sync(store, deliveries(**tables), start_date="20231201", end_date=LAST)
 
-    build_universes(store, start_date=DAYS[-5], end_date=DAYS[-4])
+    first = build_universes(store, start_date=DAYS[-5], end_date=DAYS[-4])
     first_files = data_files(store.location("universe"))
     resumed = build_universes(store)
     assert resumed.end_date == DAYS[-2]
@@ -117,6 +117,7 @@ def test_incremental_builds_from_the_warehouse_equal_one_full_build(store, tmp_p
     assert first_files.items() < data_files(store.location("universe")).items()
 
     # The first of these days has too few bars for any member, and still counts as built.
+    assert listed(first.counts.where(first.counts.trade_date == DAYS[-5]), "n_members") == [0] * len(POOLS)
     again = build_universes(store, start_date=DAYS[-5])
     assert listed(again.days.where("action = 'skipped'"), "trade_date") == [DAYS[-5], DAYS[-4], DAYS[-2]]
 

@@ -17,7 +17,6 @@ from tapehouse.functions.text import as_list
 from tapehouse.operators.adjust import BAR_VALUES, adjust_hfq, adjust_qfq
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
 from tapehouse.operators.minutes import daily_sums
-from tapehouse.operators.news import UNKNOWN_DAY
 from tapehouse.operators.news_search import search_titles
 from tapehouse.operators.selection import filter_equal, filter_members, known_columns, ordered_page, select_fields
 from tapehouse.sources import TableSource, Warehouse
@@ -187,10 +186,7 @@ class MarketData:
         fields: Fields = None,
     ) -> DataFrame:
         """The stories published on a range of days, newest first; ``keyword`` is looked for in titles."""
-        first, last = require_day(start_date), require_day(end_date)
-        in_folders = DateRange(start_date, end_date).covers("pub_day") | (F.col("pub_day") == UNKNOWN_DAY)
-        in_range = F.col("pub_time").between(f"{first} 00:00:00", f"{last} 23:59:59")
-        items = filter_equal(self._source.read("news_items", keys=[feed]).where(in_folders & in_range), src=src)
+        items = filter_equal(self._source.news_items(feed, DateRange(start_date, end_date)), src=src)
         if keyword:
             items = search_titles(items, keyword)
         default, on_request = _NEWS_FIELDS[feed]

@@ -9,6 +9,8 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +34,22 @@ from tapehouse.session import build_session
 from tapehouse.sources import Deliveries, Warehouse
 from tapehouse.sources.deliveries import NEWS_DATASET
 from tapehouse.sources.ledger import Ledger
+from tapehouse.streaming.bars import stream_load
+from tapehouse.streaming.jumps import stream_return_jumps
+from tapehouse.streaming.landing import Landing
+from tapehouse.streaming.minutes import stream_minute_sums
+from tapehouse.streaming.news import stream_news
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], bool | None]
 
+_STREAMS = {
+    "bars": partial(stream_load, check=True),
+    "minute-sums": stream_minute_sums,
+    "news": stream_news,
+    "return-jumps": stream_return_jumps,
+}
+
 
 def _emit(rows: DataFrame, arguments: Arguments) -> None:
     """Write a result whole if ``--output`` names a new folder; otherwise print its first rows."""
@@ -78,6 +92,14 @@ def _rebuild_news(store: Warehouse, arguments: Arguments) -> None:
     rebuild_news(store, arguments.archive)
 
 
+def _stream(store: Warehouse, arguments: Arguments) -> None:
+    """Process what has landed in a folder since the stream last ran."""
+    landing = Landing(arguments.landing, arguments.checkpoint)
+    if arguments.every:
+        landing = replace(landing, trigger={"processingTime": arguments.every})
+    _STREAMS[arguments.stream](store, landing).awaitTermination()
+
+
 def _status(store: Warehouse, arguments: Arguments) -> None:
     """Show the last loaded date of every table."""
     _emit(Ledger(store).status([table.name for table in DELIVERED_TABLES]).orderBy("table_name"), arguments)
@@ -136,7 +158,7 @@ def _audit_daily(store: Warehouse, arguments: Arguments) -> bool:
 
 
 def _audit_minute(store: Warehouse, arguments: Arguments) -> bool:
-    """Judge every stored day of a minute table."""
+    """Assess every stored day of a minute table."""
     audit = audits.audit_minute_store(store, [arguments.table], _dates(arguments), arguments.min_rows)
     return _report_audit(audit, arguments)
 
@@ -182,6 +204,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, dates="required", deliveries=True).add_argument("table", choices=MINUTE_BARS)
     add("sync-news", _sync_news, deliveries=True)
     add("rebuild-news", _rebuild_news).add_argument("--archive", help="by default the warehouse's own")
+    command = add("stream", _stream)
+    command.add_argument("stream", choices=_STREAMS)
+    command.add_argument("--landing", required=True, help="the folder into which whole deliveries are dropped")
+    command.add_argument("--checkpoint", required=True, help="the stream's own checkpoint folder")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '1 minute'")
+
     add("status", _status)
     add("pending", _pending, dates="required")
     command = add("next-requests", _next_requests)

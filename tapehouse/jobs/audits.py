@@ -33,7 +33,7 @@ class Audit:
 
 
 def _conclude(subject: str, rows: DataFrame, failure: str, needs_rows: bool = False) -> Audit:
-    """The audit fails if a row meets the condition ``failure``, or if it ``needs_rows`` and has none to judge."""
+    """The audit fails if a row meets the condition ``failure``, or if it ``needs_rows`` and has none to assess."""
     rows = materialize(rows)
     failed = not rows.where(failure).isEmpty() or (needs_rows and rows.isEmpty())
     if failed:
@@ -47,7 +47,7 @@ def audit_minute_store(
     dates: DateRange = ALL_DATES,
     min_rows: int = audits.MIN_MINUTE_ROWS,
 ) -> Audit:
-    """Judge every day of minute bars. A missing column fails at once; faulty and missing days fail the audit."""
+    """Assess every day of minute bars. A missing column fails at once; faulty and missing days fail the audit."""
     for table in tables_named(names):
         require_columns(source.present_columns(table.name, dates), table.name, table.required)
     days = audits.minute_day_audit(source.stack(names, dates), source.trading_days(dates), dates, min_rows)

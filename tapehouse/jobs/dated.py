@@ -73,7 +73,7 @@ def load_dated(
     table's first date. ``keys`` limits a keyed table to some keys; each gets a cursor at the range's end.
     """
     ledger, keys = Ledger(store), keys or {}
-    cursors = ledger.cursors({name: keys.get(name, [NO_KEY]) for name in ranges}) if ranges else {}
+    cursors = ledger.cursors({name: keys.get(name) for name in ranges}) if ranges else {}
     reports = {name: LoadReport(name, last_date=cursor.last_date) for name, cursor in cursors.items()}
     starts = {name: dates.start or _resume_date(name, cursors[name]) for name, dates in ranges.items()}
     ranges = {name: DateRange(starts[name], dates.end) for name, dates in ranges.items() if starts[name] <= dates.end}

@@ -41,9 +41,9 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadRep
     cursor = ledger.cursor(table.name)
     if cursor.last_seq is not None:
         responses = responses.where(F.col("seq") > cursor.last_seq)
-    judged = materialize(validate_window(responses, table.date_column))
+    assessed = materialize(validate_window(responses, table.date_column))
     is_accepted = F.col("verdict") == ACCEPTED
-    batch = judged.agg(
+    batch = assessed.agg(
         F.max("seq").alias("last_seq"),
         F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
         F.collect_set(F.when(is_accepted, bucket_of(table))).alias("buckets"),
@@ -56,11 +56,11 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadRep
 
     if batch.n_rejected:
         labels = {"table_name": F.lit(table.name), "load_id": F.lit(cursor.next_load_id)}
-        rejected = judged.where(~is_accepted).withColumns(labels).select(*table_named("rejected_responses").columns)
+        rejected = assessed.where(~is_accepted).withColumns(labels).select(*table_named("rejected_responses").columns)
         store.write_partitions("rejected_responses", rejected)
         logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
     if batch.buckets:
-        _apply(store, table, judged.where(is_accepted), batch.buckets, batch.last_seq)
+        _apply(store, table, assessed.where(is_accepted), batch.buckets, batch.last_seq)
     ledger.advance_to(table.name, Cursor(batch.last_date, batch.last_seq))
     last_date = max(filter(None, (cursor.last_date, batch.last_date)), default=None)
     return LoadReport(table.name, n_rows=batch.n_rows, last_date=last_date)
@@ -77,9 +77,9 @@ def _apply(store: Warehouse, table: Table, accepted: DataFrame, buckets: list[in
     uncounted = accepted.where(~holds(F.col("seq") <= counted_to))
     cursors = materialize(advance_stock_cursors(stock_cursors(store, table.name), uncounted))
 
-    stored = store.scan(table.name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    stored = store.scan_folders(table.name, BUCKET, buckets).drop(BUCKET)
     markers = stored.select("ts_code").union(accepted.select("ts_code")).distinct()
-    old_records = stored.where(f"{table.marker_column} IS NOT NULL") if store.has_files(table.name) else None
+    old_records = None if stored.isEmpty() else stored.where(f"{table.marker_column} IS NOT NULL")
     store.write_partitions(table.name, union_shards([replace_window(old_records, accepted, table), markers]))
     labels = {"table_name": F.lit(table.name), "last_seq": F.lit(last_seq).cast("bigint")}
     store.write_partitions("stock_cursors", cursors.withColumns(labels))

@@ -61,7 +61,7 @@ def merge_stories(store: Warehouse, fetched: DataFrame) -> DataFrame:
     """
     observations = observe(fetched)
     n_rows, first_seq, days = observations.agg(F.count("*"), F.min("seq"), F.collect_set(publication_day())).first()
-    items = store.scan("news_items").where(F.col("pub_day").isin(days))
+    items = store.scan_folders("news_items", "pub_day", days)
 
     changes = materialize(mark_changes(items, observations))
     recorded = store.scan("news_revisions").where(F.col("seq") >= F.lit(first_seq)).select("seq")

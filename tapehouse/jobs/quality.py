@@ -93,7 +93,7 @@ def run_quality(
     readable = partitions.where("n_rows > 0").select(*PARTITION)
     value_faults = value_offences(source.tolerant(), list(filter(source.has, names)), dates, readable)
     offences = union_shards([quality.check_partitions(partitions), *value_faults])
-    findings = materialize(quality.without_unjudgeable(quality.to_findings(offences), partitions))
+    findings = materialize(quality.without_uncheckable(quality.to_findings(offences), partitions))
 
     summary = quality.quality_summary(_targets(source, names), partitions, findings)
     folder = write_quality_report(findings, summary, reports_folder, mode, names, dates)

@@ -7,6 +7,7 @@ task before the shuffle, so a key that holds much of the table costs no more tha
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,20 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table
 from tapehouse.functions.text import quoted
+from tapehouse.session import materialize
 
 CODE_AND_DATE = ["ts_code", "trade_date"]
 
 
+def as_delivery(rows: DataFrame, fetched_at: datetime, first_seq: int = 0) -> DataFrame:
+    """Stamp rows from another store or a downloader as one delivery, numbered with gaps from ``first_seq``.
+
+    The numbers depend on how the rows are partitioned, so they are checkpointed to stay the same.
+    """
+    arrival = F.lit(fetched_at.isoformat()).cast("timestamp_ntz")
+    return materialize(rows.withColumns({"seq": F.monotonically_increasing_id() + first_seq, "fetched_at": arrival}))
+
+
 def first_deliveries(rows: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Per ``unit`` (a date, or a table or index and a date), all rows with the earliest ``fetched_at``."""
     earliest = rows.groupBy(*unit).agg(F.min("fetched_at").alias("fetched_at"))

@@ -13,7 +13,7 @@ from tapehouse.operators.calendar import date_spine, on_days
 from tapehouse.operators.quality import FAIL, WARN
 from tapehouse.session import materialize
 
-# The first and last bar of a session end at these times. Bars during lunch are not judged.
+# The first and last bar of a session end at these times. Bars during lunch are not assessed.
 SESSION = ("09:31:00", "15:00:00")
 MIN_MINUTE_ROWS = 100_000
 MIN_FILE_BYTES = 500

@@ -17,6 +17,7 @@ from tapehouse.catalog.financial import HISTORY_START
 from tapehouse.functions.dates import format_day, parse_day
 from tapehouse.functions.numbers import strict_number
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, union_shards
+from tapehouse.operators.conform import cast_columns
 
 ACCEPTED = "accepted"
 
@@ -27,7 +28,7 @@ _MAX_EXTRA_COLUMNS = 1000
 _RESERVED_NAMES = ("bucket", "feed", "seq", "table_name", "pull_code", "pull_start", "pull_end", "pull_seq")
 
 
-def judge_responses(responses: DataFrame, range_column: str) -> DataFrame:
+def assess_responses(responses: DataFrame, range_column: str) -> DataFrame:
     """Add each response's ``verdict``: 'failed', 'bad_code', 'null_date' or 'accepted', the first that applies."""
     verdict = f"""CASE
         WHEN error IS NOT NULL OR records IS NULL THEN 'failed'
@@ -38,14 +39,14 @@ def judge_responses(responses: DataFrame, range_column: str) -> DataFrame:
 
 
 def validate_window(responses: DataFrame, range_column: str) -> DataFrame:
-    """Judge responses and clip their records to their window, counting ``n_records`` and ``n_kept``.
+    """Assess responses and clip their records to their window, counting ``n_records`` and ``n_kept``.
 
     A rejected response keeps no records.
     """
     in_window = f"verdict = '{ACCEPTED}' AND record.{range_column} BETWEEN win_start AND win_end"
     count = F.expr("CAST(coalesce(array_size(records), 0) AS bigint)")
     return (
-        judge_responses(responses, range_column)
+        assess_responses(responses, range_column)
         .withColumn("n_records", count)
         .withColumn("records", F.expr(f"filter(records, record -> {in_window})"))
         .withColumn("n_kept", count)
@@ -54,7 +55,7 @@ def validate_window(responses: DataFrame, range_column: str) -> DataFrame:
 
 def accepted_responses(responses: DataFrame, range_column: str) -> DataFrame:
     """The responses that may replace stored data."""
-    return judge_responses(responses, range_column).where(F.col("verdict") == ACCEPTED).drop("verdict")
+    return assess_responses(responses, range_column).where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
 def response_records(responses: DataFrame, *carried: str) -> DataFrame:
@@ -79,7 +80,9 @@ def replace_window(stored: DataFrame | None, accepted: DataFrame, table: Table)
         .drop("record_no", "win_start", "win_end")
     )
     survivors = records.join(windows, is_covered & F.expr("pull_seq > response_seq"), "left_anti")
-    fresh = spread_extras(survivors, table, extra_columns(records))
+    # Declared types keep the files of different loads mergeable, whatever types the source sent.
+    declared = {name: kind for name, kind in table.columns.items() if name in records.columns}
+    fresh = spread_extras(cast_columns(survivors, declared, keep_others=True), table, extra_columns(records))
     return fresh if stored is None else union_shards([stored.join(windows, is_covered, "left_anti"), fresh])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.dates import format_day, parse_wall_clock, wall_clock_day
+from tapehouse.functions.dates import DateRange, format_day, parse_wall_clock, require_day, wall_clock_day
 from tapehouse.functions.text import blank_to_null
 
 # The most rows that one request returns: long articles, and flashes.
@@ -94,6 +94,11 @@ def publication_day() -> Column:
     return F.coalesce(wall_clock_day("pub_time"), F.lit(UNKNOWN_DAY))
 
 
+def published_on(days: DateRange) -> Column:
+    """The condition that a row's ``pub_time``, compared as text, lies within a closed range of days."""
+    return F.col("pub_time").between(f"{require_day(days.start)} 00:00:00", f"{require_day(days.end)} 23:59:59")
+
+
 def mark_changes(items: DataFrame | None, observations: DataFrame) -> DataFrame:
     """Per observation: whether its story ``is_new``, and the version that it ``replaced``, if any.
 

@@ -28,7 +28,7 @@ _OHLC = ("open", "high", "low", "close")
 
 @dataclass(frozen=True)
 class Rule:
-    """A named rule. One that judges single rows has the ``columns`` it reads and the ``violation`` as SQL."""
+    """A named rule. One that tests single rows has the ``columns`` it reads and the ``violation`` as SQL."""
 
     name: str
     severity: str
@@ -177,12 +177,12 @@ def check_required_columns(inspected: DataFrame) -> DataFrame:
     return _offences(short, REQUIRED_COLUMNS, _as_json("missing_columns"), "size(missing_columns)")
 
 
-def without_unjudgeable(findings: DataFrame, inspected: DataFrame) -> DataFrame:
-    """Drop the findings of value rules whose columns the partition lacks; those were judged on padded nulls."""
+def without_uncheckable(findings: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Drop the findings of value rules whose columns the partition lacks; those were assessed on padded nulls."""
     needs = decode("rule", {rule.name: F.lit(list(rule.columns)) for rule in RULES if rule.columns})
     shortfalls = F.broadcast(inspected.select(*PARTITION, "missing_columns"))
-    is_unjudgeable = holds(F.arrays_overlap("missing_columns", needs))
-    return findings.join(shortfalls, PARTITION, "left").where(~is_unjudgeable).drop("missing_columns")
+    is_uncheckable = holds(F.arrays_overlap("missing_columns", needs))
+    return findings.join(shortfalls, PARTITION, "left").where(~is_uncheckable).drop("missing_columns")
 
 
 def to_findings(offences: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ def validate_financial_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every response, with how many records it has and how many lie in its window."""
     responses = Deliveries(spark, folder).dataset("fin_responses")
     by_period = F.col("feed").isin([table.name for table in FINANCIAL_TABLES if table.date_column == "end_date"])
-    judged = [
+    assessed = [
         financials.validate_window(responses.where(by_period), "end_date"),
         financials.validate_window(responses.where(~by_period), "ann_date"),
     ]
-    return union_shards(judged).select("seq", "feed", "ts_code", "verdict", "n_records", "n_kept")
+    return union_shards(assessed).select("seq", "feed", "ts_code", "verdict", "n_records", "n_kept")
 
 
 def sync_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:

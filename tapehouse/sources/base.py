@@ -15,6 +15,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import trading_days
 from tapehouse.operators.conform import cast_columns
+from tapehouse.operators.news import published_on
 from tapehouse.operators.progress import NO_KEY
 from tapehouse.session import literal_rows
 
@@ -39,11 +40,15 @@ class TableSource(ABC):
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
         """At least the table's rows for these dates and keys."""
 
-    def read(self, name: str, dates: DateRange = ALL_DATES, keys: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, narrowed to a range of its date column and to some values of its key column."""
+    def _available(self, name: str) -> Table:
         table = table_named(name)
         if not self.has(name):
             raise TableNotLoaded(name)
+        return table
+
+    def read(self, name: str, dates: DateRange = ALL_DATES, keys: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, narrowed to a range of its date column and to some values of its key column."""
+        table = self._available(name)
         return narrow(self._rows(table, dates, keys), table, dates, keys)
 
     def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
@@ -66,6 +71,10 @@ class TableSource(ABC):
         """The bars of a minute table whose own time falls on ``days``, whichever day they were requested for."""
         return self.read(name).where(days.covers_moment("datetime"))
 
+    def news_items(self, feed: str, days: DateRange) -> DataFrame:
+        """The items of a news feed that were published on ``days``."""
+        return self.read("news_items", keys=[feed]).where(published_on(days))
+
     def tolerant(self) -> TableSource:
         """This source for use by checks, which must go on past the faults that they report."""
         return self

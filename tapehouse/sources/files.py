@@ -65,6 +65,6 @@ def any_of(names: Iterable[object]) -> str:
     return choices[0] if len(choices) == 1 else "{" + ",".join(choices) + "}"
 
 
-def any_day_of(dates: DateRange) -> str:
-    """A glob pattern that matches exactly the ``YYYYMMDD`` days of a range."""
-    return any_of(f"{prefix}*" for prefix in dates.prefixes())
+def any_day_of(dates: DateRange, *further_days: str) -> str:
+    """A glob pattern that matches exactly the ``YYYYMMDD`` days of a range, and any further ones."""
+    return any_of([*(f"{prefix}*" for prefix in dates.prefixes()), *further_days])

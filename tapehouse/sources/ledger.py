@@ -6,6 +6,7 @@ stored, and a job that stopped in between repeats at most its last write.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -36,18 +37,24 @@ class Ledger:
     def __init__(self, store: Warehouse):
         self._store = store
 
-    def cursor(self, name: str, keys: Sequence[str] = (NO_KEY,)) -> Cursor:
-        """The least of a table's cursors for ``keys``; empty unless every key has one."""
-        return self.cursors({name: keys})[name]
-
-    def cursors(self, keys_by_table: Mapping[str, Sequence[str]]) -> dict[str, Cursor]:
-        """:meth:`cursor` for several tables in one read. There is one stored row per table and key."""
-        rows = self._store.scan("cursors", keys=list(keys_by_table)).collect()
-        stored = {(row.table_name, row.key): Cursor(row.last_date, row.last_seq) for row in rows}
-        return {
-            name: min((stored.get((name, key), Cursor()) for key in keys), key=lambda cursor: cursor.last_date or "")
-            for name, keys in keys_by_table.items()
-        }
+    def cursor(self, name: str) -> Cursor:
+        """A table's cursor. For a table with one cursor per key, it is the least of those."""
+        return self.cursors({name: None})[name]
+
+    def cursors(self, keys_by_table: Mapping[str, Sequence[str] | None]) -> dict[str, Cursor]:
+        """Each table's least cursor among the given keys, or among all its keys. A key without one is at the start.
+
+        There is one stored row per table and key, so they are read in one go.
+        """
+        stored = defaultdict(dict)
+        for row in self._store.scan("cursors", keys=list(keys_by_table)).collect():
+            stored[row.table_name][row.key] = Cursor(row.last_date, row.last_seq)
+
+        def least(name: str, keys: Sequence[str] | None) -> Cursor:
+            candidates = [stored[name].get(key, Cursor()) for key in keys or stored[name]]
+            return min(candidates, key=lambda cursor: cursor.last_date or "", default=Cursor())
+
+        return {name: least(name, keys) for name, keys in keys_by_table.items()}
 
     def advance_to(self, name: str, cursor: Cursor, keys: Sequence[str] = (NO_KEY,)) -> None:
         """Move one table's cursors forward."""

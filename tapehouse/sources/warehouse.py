@@ -12,6 +12,7 @@ from tapehouse.catalog import Table, table_named
 from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import cast_columns
+from tapehouse.operators.news import UNKNOWN_DAY, published_on
 from tapehouse.operators.progress import FAILED
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
@@ -72,22 +73,26 @@ class Warehouse(TableSource):
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.location(name))
 
-    def has_files(self, name: str) -> bool:
-        """Whether anything was ever written to a table."""
-        return self._find(table_named(name), {}) is not None
-
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
         return _as_served(self._open(table, _folder_patterns(table, dates, keys)), table)
 
     def minute_bars(self, name: str, days: DateRange) -> DataFrame:
-        table = table_named(name)
+        table = self._available(name)
         return _as_served(self._open(table, {"trade_date": files.any_day_of(days)}), table)
 
+    def news_items(self, feed: str, days: DateRange) -> DataFrame:
+        folders = {"api": feed, "pub_day": files.any_day_of(days, UNKNOWN_DAY)}
+        return self._open(self._available("news_items"), folders).where(published_on(days))
+
     def scan(self, name: str, dates: DateRange = ALL_DATES, keys: Sequence[str] | None = None) -> DataFrame:
         """A table as it lies in its files, marker rows included; no rows if it was never written."""
         table = table_named(name)
         return narrow(self._open(table, _folder_patterns(table, dates, keys)), table, dates, keys)
 
+    def scan_folders(self, name: str, level: str, values: Sequence[object]) -> DataFrame:
+        """Like :meth:`scan`, for the partitions that have one of ``values`` at a folder level."""
+        return self._open(table_named(name), {level: files.any_of(values)}).where(F.col(level).isin(list(values)))
+
     def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, list[str]] | None:
         """A reader and the paths of the partitions that match a pattern per folder level, if there are any."""
         folder = self.location(table.name)

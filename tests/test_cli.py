@@ -62,6 +62,12 @@ def test_refused_requests_give_status_two(run, capsys, command):
     assert "tapehouse: " in capsys.readouterr().err
 
 
+def test_a_stream_takes_what_has_landed(run, spark, data_root, tmp_path):
+    spark.read.parquet(str(data_root / "sf0.001" / "minute_bars.parquet")).write.parquet(f"{tmp_path}/landing")
+    assert run(f"stream minute-sums --landing {tmp_path}/landing --checkpoint {tmp_path}/checkpoint") == 0
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+
+
 def test_a_whole_answer_can_be_written_out(run, spark, tmp_path):
     assert run(f"--output {tmp_path}/answer query pro_bar adj=qfq start_date=20250101") == 0
     assert spark.read.parquet(f"{tmp_path}/answer").count() > 60

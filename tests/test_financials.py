@@ -41,7 +41,7 @@ def load(store, *rows):
 
 def test_the_first_fault_decides_the_verdict():
     year = ("20240101", "20241231")
-    judged = financials.validate_window(
+    assessed = financials.validate_window(
         responses(
             response(1, *year, [record(None, code=OTHER)], error="timeout"),
             response(2, *year, None),
@@ -52,7 +52,7 @@ def test_the_first_fault_decides_the_verdict():
         ),
         "ann_date",
     )
-    assert [row[1:] for row in listed(judged, "seq", "verdict", "n_records", "n_kept")] == [
+    assert [row[1:] for row in listed(assessed, "seq", "verdict", "n_records", "n_kept")] == [
         ("failed", 1, 0),
         ("failed", 0, 0),
         ("bad_code", 2, 0),
@@ -110,6 +110,14 @@ def test_the_stored_mirror_replaces_windows_gains_columns_and_can_be_emptied(sto
     assert load(store, response(4, "20000101", "20241231")) == []
 
 
+def test_a_source_that_changes_a_column_s_type_leaves_the_mirror_readable(store):
+    load(store, response(1, "20000101", "20241231", [record("20240401", 1.5)]))
+    whole_numbers = [response(2, "20000101", "20241231", [record("20240401", 2, OTHER)], OTHER)]
+    delivered = literal_rows(store.spark, whole_numbers, RESPONSES.replace("double", "bigint"))
+    sync(store, Deliveries(store.spark, datasets={"income": delivered}))
+    assert listed(MarketData(store).income(fields="revenue")) == [1.5, 2]
+
+
 def test_reading_one_stock_opens_one_bucket(store):
     codes = [f"{number:06d}.SZ" for number in range(20)]
     window = ("20000101", "20241231")

@@ -7,6 +7,7 @@ import pytest
 from tapehouse import DateRange, Deliveries, MarketData, MissingColumns, TableNotLoaded, Warehouse, sync
 from tapehouse.jobs.minutes import backfill_minute_bars
 from tapehouse.jobs.report import LoadReport
+from tapehouse.operators.arrivals import as_delivery
 from tapehouse.sources.ledger import Ledger
 from tests.builders import (
     LATER,
@@ -32,7 +33,9 @@ def store(store) -> Warehouse:
 
 
 def cursor(store, name):
-    return listed(Ledger(store).status([name]), "last_date")[0]
+    last_date = Ledger(store).cursor(name).last_date
+    assert listed(Ledger(store).status([name])) == [(name, last_date)]
+    return last_date
 
 
 def test_each_trading_day_is_written_once_from_its_first_delivery(store):
@@ -145,6 +148,15 @@ def test_a_run_that_stopped_anywhere_is_completed_by_the_next(store, stop_at):
     assert reports["daily_kline"].n_rows == (2 if stop_at == "manifest" else 0)
 
 
+def test_a_table_stored_elsewhere_can_be_taken_over(spark, store, tmp_path):
+    elsewhere = table_rows("daily_kline", [bar("A", MONDAY), bar("A", TUESDAY)]).drop("seq", "fetched_at")
+    elsewhere.selectExpr("*", "trade_date AS date").write.partitionBy("date").parquet(str(tmp_path / "old"))
+    delivery = as_delivery(spark.read.parquet(str(tmp_path / "old")), LATER)
+    sync(store, Deliveries(spark, datasets={"daily_kline": delivery}), today=TUESDAY)
+    assert listed(store.read("daily_kline"), "trade_date", "fetched_at") == [(MONDAY, LATER), (TUESDAY, LATER)]
+    assert MarketData(store).pro_bar("A", MONDAY).count() == 2
+
+
 def test_impossible_loads_are_refused(spark, store, tmp_path):
     rows = deliveries(daily_kline=[bar("A", MONDAY)])
     with pytest.raises(ValueError, match="unknown tables"):

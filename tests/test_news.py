@@ -120,6 +120,7 @@ def test_stored_stories_are_served_newest_first_for_whole_days(store):
     market = MarketData(store)
     assert in_order(market.news("20240129", "20240130"), "datetime") == times[3:0:-1]
     assert in_order(market.news("20240129", "20240130", "wire", "ETF 1", "title")) == ["Etf 1"]
+    assert len(market.news("20240129", "20240130").inputFiles()) == 3
     assert market.major_news("20240129", "20240130").isEmpty()
 
 

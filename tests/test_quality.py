@@ -66,7 +66,7 @@ def test_a_factor_jump_needs_a_positive_previous_factor():
     assert jumps == [(DAYS[2], "adj_factor_jump", 1), (DAYS[4], "adj_factor_jump", 1)]
 
 
-def test_coverage_is_judged_only_on_dates_with_factors():
+def test_coverage_is_checked_only_on_dates_with_factors():
     bars = [bar(str(number), day) for day in DAYS for number in range(20)]
     covered = {DAYS[0]: range(19), DAYS[1]: [*range(18), 98, 99], DAYS[2]: [99]}
     factors = [factor(str(number), day, 1) for day, numbers in covered.items() for number in numbers]

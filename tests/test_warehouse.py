@@ -50,6 +50,13 @@ def test_a_table_never_loaded_differs_from_a_range_without_rows(store):
     assert dict(nothing.dtypes) == table_named("daily_kline").stored_columns
 
 
+def test_minute_and_news_reads_also_need_their_table(store):
+    with pytest.raises(TableNotLoaded, match="stock_minute"):
+        MarketData(store).get_price("A")
+    with pytest.raises(TableNotLoaded, match="news_items"):
+        MarketData(store).news("20240102", "20240102")
+
+
 def test_a_failed_partition_write_leaves_the_old_data(store):
     store.write_partitions("daily_kline", table_rows("daily_kline", [bar("A", "20240102")]))
     with pytest.raises(PySparkException):

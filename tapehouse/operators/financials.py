@@ -70,6 +70,7 @@ def replace_window(stored: DataFrame | None, accepted: DataFrame, table: Table)
     Nothing is replayed step by step: a record survives exactly if no later response for its stock
     covers its date. So an empty response deletes its window, repeated records all stay, and applying
     responses again changes nothing. A window that was pulled many times counts once, by its last pull.
+    ``accepted`` is read three times, so it should be materialized.
     """
     last_pulls = accepted.groupBy("ts_code", "win_start", "win_end").agg(F.max("seq").alias("pull_seq"))
     windows = last_pulls.toDF("pull_code", "pull_start", "pull_end", "pull_seq")

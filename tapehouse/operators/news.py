@@ -153,10 +153,11 @@ def news_revisions(changes: DataFrame, items: DataFrame | None, observations: Da
     texts = observations.selectExpr("seq AS old_seq", "false AS is_stored", "content")
     if items is not None:
         texts = texts.unionByName(items.selectExpr("last_seq AS old_seq", "true AS is_stored", "content"))
+    # Repeated texts compress so well that Spark, going by file size, would otherwise broadcast them all.
     return (
         changes.where("replaced IS NOT NULL")
         .selectExpr("seq", "news_id", "fetched_at", "replaced.seq AS old_seq", "replaced.is_stored")
-        .join(texts.where("content IS NOT NULL"), ["old_seq", "is_stored"])
+        .join(texts.where("content IS NOT NULL").hint("merge"), ["old_seq", "is_stored"])
         .selectExpr("seq", "news_id", "content", "sha1(content) AS content_hash", "fetched_at AS replaced_at")
     )
 

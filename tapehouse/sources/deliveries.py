@@ -38,6 +38,7 @@ from tapehouse.operators.conform import cast_columns, conform, require_columns
 from tapehouse.operators.financials import accepted_responses, replace_window, response_records
 from tapehouse.operators.minutes import normalize_minute_bars
 from tapehouse.operators.news import observe, upsert_news
+from tapehouse.session import materialize
 from tapehouse.sources import files
 from tapehouse.sources.base import TableSource, narrow
 
@@ -162,7 +163,7 @@ def _in_table_terms(rows: DataFrame, table: Table) -> DataFrame:
 
 
 class AsLoaded(TableSource):
-    """Deliveries seen through the rules by which loads settle repeats, without storing anything.
+    """Deliveries seen through the rules by which loads settle repeats, without storing any table.
 
     A dated table shows the first delivery of each date, the calendar and the industry histories
     their last arrivals, a financial table its mirror, and news one item per story. No calendar or
@@ -180,7 +181,7 @@ class AsLoaded(TableSource):
         if table.name == "news_items":
             return upsert_news(None, observe(self._deliveries.dataset(NEWS_DATASET)))
         if table.load is Load.MIRROR:
-            accepted = accepted_responses(self._deliveries.feed(table.name), table.date_column)
+            accepted = materialize(accepted_responses(self._deliveries.feed(table.name), table.date_column))
             return conform(replace_window(None, accepted, table), table)
         rows = self._deliveries.read(table.name, dates, keys)
         if table.unique_by:

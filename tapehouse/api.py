@@ -16,6 +16,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange, require_day
 from tapehouse.functions.text import as_list
 from tapehouse.operators.adjust import BAR_VALUES, adjust_hfq, adjust_qfq
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
+from tapehouse.operators.financials import has_extra, spread_extras
 from tapehouse.operators.minutes import daily_sums
 from tapehouse.operators.news_search import search_titles
 from tapehouse.operators.selection import filter_equal, filter_members, known_columns, ordered_page, select_fields
@@ -186,7 +187,7 @@ class MarketData:
         fields: Fields = None,
     ) -> DataFrame:
         """The stories published on a range of days, newest first; ``keyword`` is looked for in titles."""
-        items = filter_equal(self._source.news_items(feed, DateRange(start_date, end_date)), src=src)
+        items = filter_equal(self._source.news_items(feed, DateRange(start_date, end_date), keyword), src=src)
         if keyword:
             items = search_titles(items, keyword)
         default, on_request = _NEWS_FIELDS[feed]
@@ -237,7 +238,10 @@ class MarketData:
         offset: int | None = None,
         **members,
     ) -> DataFrame:
-        """``end_date`` bounds the table's range column, whereas ``period`` matches the column ``end_date``."""
+        """``end_date`` bounds the table's range column, whereas ``period`` matches the column ``end_date``.
+
+        An extra that the table does not declare is in ``extras``, and is a text column when named as field or filter.
+        """
         single_date = members.get("ann_date") if table.date_column == "ann_date" else None
         dates = DateRange.of(single_date, start_date, end_date)
         members["end_date"] = period
@@ -247,6 +251,10 @@ class MarketData:
             members["ts_code"], ts_code = ts_code, None
 
         rows = self._source.read(table.name, dates, None if ts_code is None else _stock_codes(ts_code))
+        fields = None if fields is None else as_list(fields)
+        undeclared = sorted({*(fields or ()), *members} - set(rows.columns))
+        extras = [name for name in undeclared if has_extra(self._source.read(table.name), name)]
+        rows = spread_extras(rows, table, extras)
         for column, values in members.items():
             if column.endswith("date") and isinstance(values, str):
                 require_day(values)

@@ -38,13 +38,22 @@ RESEARCH_TABLES = (
     _derived(
         "minute_sums",
         "feed order_book_id trade_date n_bars:l volume:d total_turnover:d num_trades:d",
-        kept=typed("req_date fetched_at:ts"),
+        kept=typed("req_date fetched_at:ts batch_id"),
         date_column="req_date",
         key_column="feed",
         code_column="order_book_id",
         partition_by=("feed", "req_date"),
     ),
-    _derived("last_closes", "table_name ts_code trade_date adj_close:d", has_editions=True),
+    _derived(
+        "resampled_bars",
+        "feed order_book_id minutes:l bar_end:ts n_bars:l open:d high:d low:d close:d volume:d total_turnover:d",
+        kept=typed("trade_date"),
+        date_column="trade_date",
+        key_column="feed",
+        code_column="order_book_id",
+        partition_by=("feed", "minutes", "trade_date"),
+    ),
+    _derived("last_closes", "table_name ts_code trade_date adj_close:d", has_slots=True),
     _derived(
         "return_jumps",
         "table_name ts_code trade_date prev_trade_date adj_close:d prev_adj_close:d adjusted_return:d",
@@ -82,10 +91,22 @@ NEWS_TABLES = (
 )
 
 PROGRESS_TABLES = (
-    _per_table("cursors", "key last_date last_seq:l", is_small=True),
-    _per_table("manifest", "key date status n_rows:l n_codes:l n_bytes:l error load_id", is_small=True),
-    _per_table("stock_cursors", "ts_code last_date last_seq:l"),
+    _per_table("cursors", "key last_date last_seq:l", is_small=True, has_slots=True),
+    _per_table(
+        "manifest",
+        "key date status n_rows:l n_codes:l n_bytes:l error load_id fetched_at:ts",
+        is_small=True,
+        has_slots=True,
+    ),
+    _per_table("stock_cursors", "ts_code last_date n_stored:l", has_slots=True),
     _per_table("rejected_responses", "seq:l ts_code win_start win_end verdict error load_id", "load_id"),
+    _per_table("unreadable_numbers", "seq:l ts_code column text load_id", "load_id"),
+    _per_table(
+        "mirror_changes",
+        "ts_code n_accepted:l n_rejected:l n_unreadable:l n_removed:l n_added:l n_stored:l last_date load_id",
+        "load_id",
+    ),
+    _derived("load_checks", "load_id tables error", partition_by=("load_id",), is_small=True),
     _derived(
         "load_findings",
         "table_name trade_date rule severity n_bad:l message sample",

@@ -33,11 +33,11 @@ def _mirror(name: str, range_column: str, columns: str) -> Table:
         date_column=range_column,
         key_column="ts_code",
         code_column="ts_code",
-        partition_by=("bucket",),
+        partition_by=("bucket", "range_year"),
         buckets=STOCK_BUCKETS,
         first_date=HISTORY_START,
         open_schema=True,
-        marker_column="response_seq",
+        has_slots=True,
     )
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 MARKET_ZONE = "Asia/Shanghai"
 
+# Stands for the year of a date that does not begin with one.
+NO_YEAR = "none"
+
 
 def require_day(value: object) -> date:
     """The date that an argument names; anything but a real ``YYYYMMDD`` day is refused."""
@@ -103,6 +106,17 @@ def format_day(moment: Column | str) -> Column:
     return F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("string"), 8, "0")
 
 
+def year_of(day: str) -> Column:
+    """The four digits that begin a column of dates, which may be malformed."""
+    return F.when(F.col(day).rlike("^[0-9]{4}"), F.substring(day, 1, 4)).otherwise(NO_YEAR)
+
+
+def years_from_to(first: str, last: str) -> Column:
+    """Every value that :func:`year_of` can have for a text between two columns of valid dates."""
+    years = F.sequence(*(F.substring(day, 1, 4).try_cast("int") for day in (first, last)))
+    return F.array_append(F.transform(years, lambda year: F.lpad(year.cast("string"), 4, "0")), NO_YEAR)
+
+
 def days_from_to(first: Column, last: Column) -> Column:
     """The array of dates from ``first`` to ``last``; null, rather than counting down, if reversed."""
     return F.when(first <= last, F.sequence(first, last))

@@ -16,7 +16,7 @@ from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import require_columns
 from tapehouse.session import materialize
 from tapehouse.sources import TableSource, Warehouse
-from tapehouse.sources.inventory import list_data_files, list_folders
+from tapehouse.sources.inventory import inspect_partitions, list_data_files, list_folders
 
 _FILLED_BAR_COLUMNS = ("ts_code", "open", "high", "low", "close", "vol", "amount")
 _IS_FAILURE = f"severity = '{quality.FAIL}'"
@@ -72,5 +72,6 @@ def audit_files(spark: SparkSession, folder: str, partition_column: str = "trade
 
 def audit_partitions(store: Warehouse, names: Sequence[str], expected: DataFrame, read_pages: bool = True) -> Audit:
     """Find the ``expected`` partitions that are missing, unreadable, empty or short of columns."""
-    inspected = materialize(store.inspect(names, ALL_DATES, expected, read_pages))
+    locations = {table_named(name): store.location(name) for name in names}
+    inspected = materialize(inspect_partitions(locations, expected, read_pages))
     return _conclude(", ".join(names), quality.to_findings(quality.check_partitions(inspected)), _IS_FAILURE)

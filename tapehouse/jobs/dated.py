@@ -2,11 +2,12 @@
 
 A load makes two passes, whatever the number of dates. The first reads only the key columns and plans
 every date of all its tables at once. The second writes each table's chosen deliveries in one job.
+The chosen deliveries are noted before they are written, so a later run can tell a complete date from a partial one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,15 +18,19 @@ from pyspark.sql import functions as F
 from tapehouse.catalog import Period, Table, table_named, tables_named
 from tapehouse.catalog.market import HOME_EXCHANGE
 from tapehouse.functions.dates import ALL_DATES, DateRange, shift_day
+from tapehouse.jobs.recovery import adopt_stored_dates
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import loadable_rows, of_deliveries, union_shards
 from tapehouse.operators.calendar import all_days, due_dates
-from tapehouse.operators.progress import EMPTY, MANIFEST_KEY, NO_KEY, SKIPPED, WRITTEN
-from tapehouse.session import materialize, run_concurrently
+from tapehouse.operators.progress import EMPTY, MANIFEST_KEY, NO_KEY, SKIPPED, STARTED, WRITTEN
+from tapehouse.session import give_up_after_failure, materialize, run_concurrently
 from tapehouse.sources import TableSource, Warehouse
 from tapehouse.sources.base import column_per_table, with_load_unit
 from tapehouse.sources.ledger import Cursor, Ledger
 
+# Narrows any rows that have the table's code column to the instruments that are wanted.
+CodeFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TablePlan:
@@ -40,25 +45,38 @@ class TablePlan:
         """The table that is loaded."""
         return table_named(self.report.table_name)
 
-    def write(self, store: Warehouse, source: TableSource) -> None:
-        """Write the chosen deliveries."""
+    def write(
+        self, store: Warehouse, source: TableSource, keep_codes: CodeFilter | None = None, load_id: str | None = None
+    ) -> None:
+        """Note the chosen deliveries in the manifest as started, and write them."""
         table = self.table
+        give_up_after_failure()
         if not self.report.n_rows:
             store.create(table.name)
             return
-        own_names = dict(zip(("date", "key"), reversed(table.load_unit), strict=False))
-        chosen = self.dates.where(F.col("status") == WRITTEN).withColumnsRenamed(own_names)
-        rows = of_deliveries(source.read(table.name, self.written_span), chosen, table.load_unit)
-        store.write_partitions(table.name, loadable_rows(rows, table), self.report.n_rows)
+        chosen = self.dates.where(F.col("status") == WRITTEN)
+        Ledger(store).record(table.name, _as_entries(chosen, table, load_id).withColumn("status", F.lit(STARTED)))
+        rows = _rows_of(source.read(table.name, self.written_span), chosen, table)
+        give_up_after_failure()
+        store.write_partitions(table.name, keep_codes(rows) if keep_codes else rows)
 
     def record(self, ledger: Ledger, load_id: str | None = None) -> None:
         """Enter the written dates in the manifest, and the empty ones if the table records those."""
         table = self.table
         if self.report.written_days or (self.report.empty_days and table.records_empty_dates):
             statuses = [WRITTEN, EMPTY] if table.records_empty_dates else [WRITTEN]
-            unrecorded = ["fetched_at"] if table.counts_codes else ["fetched_at", "n_codes"]
-            entries = self.dates.where(F.col("status").isin(statuses)).drop(*unrecorded)
-            ledger.record(table.name, entries.withColumn("load_id", F.lit(load_id).cast("string")))
+            ledger.record(table.name, _as_entries(self.dates.where(F.col("status").isin(statuses)), table, load_id))
+
+
+def _as_entries(dates: DataFrame, table: Table, load_id: str | None) -> DataFrame:
+    entries = dates.withColumn("load_id", F.lit(load_id).cast("string"))
+    return entries if table.counts_codes else entries.drop("n_codes")
+
+
+def _rows_of(rows: DataFrame, deliveries: DataFrame, table: Table) -> DataFrame:
+    """The loadable rows of deliveries that are named as in the manifest."""
+    own_names = dict(zip(("date", "key"), reversed(table.load_unit), strict=False))
+    return loadable_rows(of_deliveries(rows, deliveries.withColumnsRenamed(own_names), table.load_unit), table)
 
 
 def load_dated(
@@ -66,6 +84,7 @@ def load_dated(
     source: TableSource,
     ranges: Mapping[str, DateRange],
     keys: Mapping[str, Sequence[str]] | None = None,
+    keep_codes: CodeFilter | None = None,
 ) -> list[LoadReport]:
     """Load the due dates of each table's range from the rows delivered in ``source``.
 
@@ -80,10 +99,15 @@ def load_dated(
     if not ranges:
         return list(reports.values())
 
-    plan = materialize(_plan_ranges(store, source, ranges, keys))
+    # A week that began before the range is due on its Monday.
+    first = shift_day(min(dates.start for dates in ranges.values()), -6)
+    span = DateRange(first, max(dates.end for dates in ranges.values()))
+    sizes = delivery_sizes(source, list(ranges), span, keep_codes)
+    run_concurrently(store.spark, lambda name: adopt_stored_dates(store, name, span), ranges)
+    plan = materialize(_plan_ranges(store, sizes, ranges, keys))
 
     def load(share: TablePlan) -> LoadReport:
-        share.write(store, source)
+        share.write(store, source, keep_codes)
         share.record(ledger)
         name, report = share.table.name, share.report
         reached = ranges[name].end if name in keys else report.last_date
@@ -107,16 +131,25 @@ def load_arrivals(
 
     With ``trading_days_only``, tables that follow the calendar leave out the days on which it is closed.
     A report's ``last_date`` is the latest date that arrived, which the cursor may already have passed.
+    Further rows of a delivery that an earlier call stored are added to it.
     """
     ledger, is_wanted = Ledger(store), F.lit(True)
     if trading_days_only:
         any_day = [table.name for table in tables_named(names) if not table.period.needs_calendar]
         is_wanted = F.col("table_name").isin(any_day) | F.array_contains(all_days(store.trading_days()), F.col("date"))
-    sizes = delivery_sizes(source, names).withColumn("is_due", is_wanted)
-    plan = materialize(plan_load(sizes, None, ledger.finished(*names)))
+    sizes = materialize(delivery_sizes(source, names).withColumn("is_due", is_wanted))
+    extremes = F.min("date"), F.max("date")
+    span = DateRange(*sizes.agg(*extremes).first())
+    run_concurrently(store.spark, lambda name: adopt_stored_dates(store, name, span), names if span.is_closed else ())
+    finished = ledger.finished(*names)
+    plan = materialize(plan_load(sizes, None, finished))
+    continued = materialize(finished.join(sizes, [*MANIFEST_KEY, "fetched_at"], "left_semi"))
+    spans = {row[0]: DateRange(*row[1:]) for row in continued.groupBy("table_name").agg(*extremes).collect()}
 
     def load(share: TablePlan) -> LoadReport:
-        share.write(store, source)
+        if share.table.name in spans:
+            _add_further_rows(store, source, share.table, continued, spans[share.table.name], load_id)
+        share.write(store, source, load_id=load_id)
         share.record(ledger, load_id)
         if share.report.last_date is not None:
             ledger.advance_to(share.table.name, Cursor(share.report.last_date))
@@ -125,12 +158,25 @@ def load_arrivals(
     return run_concurrently(store.spark, load, split_plan(plan, names))
 
 
+def _add_further_rows(
+    store: Warehouse, source: TableSource, table: Table, continued: DataFrame, span: DateRange, load_id: str | None
+) -> None:
+    """Append the rows that the ``continued`` deliveries still lack, and count them anew. Doing so twice adds none."""
+    entries = continued.where(F.col("table_name") == table.name)
+    arrived = _rows_of(source.read(table.name, span), entries, table).select(*table.stored_columns)
+    store.append(table.name, arrived.exceptAll(_rows_of(store.read(table.name, span), entries, table)))
+
+    unit = [*MANIFEST_KEY, "fetched_at"]
+    recounted = delivery_sizes(store, [table.name], span).join(entries.select(*unit, "status"), unit)
+    Ledger(store).record(table.name, _as_entries(recounted, table, load_id))
+
+
 def _resume_date(name: str, cursor: Cursor) -> str:
     return shift_day(cursor.last_date, 1) if cursor.last_date else table_named(name).first_date
 
 
 def _plan_ranges(
-    store: Warehouse, source: TableSource, ranges: Mapping[str, DateRange], keys: Mapping[str, Sequence[str]]
+    store: Warehouse, sizes: DataFrame, ranges: Mapping[str, DateRange], keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     def takes(name: str) -> Column:
         is_listed = F.col("key").isin(*keys[name]) if name in keys else F.lit(True)
@@ -141,16 +187,18 @@ def _plan_ranges(
     calendar = store.calendar(exchanges=[HOME_EXCHANGE]) if needs_calendar else None
     due = due_dates(store.spark, calendar, {name: (period, ranges[name]) for name, period in periods.items()})
 
-    # A week that began before the range is due on its Monday.
-    first = shift_day(min(dates.start for dates in ranges.values()), -6)
-    sizes = delivery_sizes(source, list(ranges), DateRange(first, max(dates.end for dates in ranges.values())))
     as_delivered = [takes(name) for name, period in periods.items() if period is Period.AS_DELIVERED]
     sizes = sizes.withColumn("is_due", reduce(or_, as_delivered, F.lit(False)))
     return plan_load(sizes, due, Ledger(store).finished(*ranges))
 
 
-def delivery_sizes(source: TableSource, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
-    """The loadable ``n_rows`` and ``n_codes`` per ``table_name``, ``key``, ``date`` and ``fetched_at``."""
+def delivery_sizes(
+    source: TableSource, names: Sequence[str], dates: DateRange = ALL_DATES, keep_codes: CodeFilter | None = None
+) -> DataFrame:
+    """The loadable ``n_rows`` and ``n_codes`` per ``table_name``, ``key``, ``date`` and ``fetched_at``.
+
+    ``keep_codes`` sees one row per instrument and delivery, so a join in it shuffles none of the delivered rows.
+    """
     tables = tables_named(names)
     selective = [table for table in tables if not table.takes_every_row]
     parts = [loadable_rows(source.stack([table.name], dates), table) for table in selective]
@@ -158,8 +206,11 @@ def delivery_sizes(source: TableSource, names: Sequence[str], dates: DateRange =
         parts.append(source.stack(plain, dates))
     counted = {table.name: table.code_column if table.counts_codes else None for table in tables}
     n_codes = F.count_distinct(column_per_table(counted)) if any(counted.values()) else F.lit(0).cast("bigint")
-    deliveries = with_load_unit(union_shards(parts), names).groupBy(*MANIFEST_KEY, "fetched_at")
-    return deliveries.agg(F.count("*").alias("n_rows"), n_codes.alias("n_codes"))
+    delivery = [*MANIFEST_KEY, "fetched_at"]
+    rows = with_load_unit(union_shards(parts), names).withColumn("count", F.lit(1))
+    if keep_codes is not None:
+        rows = keep_codes(rows.groupBy(*delivery, *{table.code_column for table in tables}).count())
+    return rows.groupBy(*delivery).agg(F.sum("count").alias("n_rows"), n_codes.alias("n_codes"))
 
 
 def plan_load(sizes: DataFrame, due: DataFrame | None, finished: DataFrame) -> DataFrame:

@@ -3,92 +3,142 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named
 from tapehouse.functions.dates import require_day
-from tapehouse.functions.logic import holds
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import conform
 from tapehouse.operators.financials import (
     ACCEPTED,
-    advance_stock_cursors,
-    refresh_windows,
+    UNREADABLE,
+    apply_changes,
+    date_changes,
+    mark_bad_numbers,
     refused_numbers,
-    replace_window,
     strict_records,
     validate_window,
 )
-from tapehouse.session import materialize
+from tapehouse.operators.stock_cursors import advance_stock_cursors, refresh_windows
+from tapehouse.session import give_up_after_failure, materialize, run_concurrently
 from tapehouse.sources import Warehouse
 from tapehouse.sources.ledger import Cursor, Ledger
 from tapehouse.sources.reports import write_report
-from tapehouse.sources.warehouse import BUCKET, bucket_of
+from tapehouse.sources.warehouse import RANGE_YEAR, lies_in, with_folder_levels
 
 logger = logging.getLogger(__name__)
 
 
-def load_mirror(store: Warehouse, table: Table, responses: DataFrame) -> LoadReport:
+def load_mirror(store: Warehouse, table: Table, responses: DataFrame, strict: Iterable[str] = ()) -> LoadReport:
     """Apply the responses that arrived since the last run. ``n_rows`` counts the records they brought.
 
-    Rejected responses change nothing and are listed, with the reason, in ``rejected_responses``.
+    Only the partitions, by bucket of stocks and year, that gain or lose a record are rewritten. Records and cursors
+    change in one commit, so a run that fails anywhere leaves both as they were.
+
+    Three tables tell what the run did. ``rejected_responses`` lists the responses that changed nothing, with the
+    reason. ``unreadable_numbers`` lists every declared number that came as other text: it is stored as null, or, in
+    a ``strict`` column, rejects its response and so keeps the old data. ``mirror_changes`` has the counts per stock.
     """
-    ledger = Ledger(store)
-    cursor = ledger.cursor(table.name)
+    cursor = Ledger(store).cursor(table.name)
     if cursor.last_seq is not None:
         responses = responses.where(F.col("seq") > cursor.last_seq)
-    assessed = materialize(validate_window(responses, table.date_column))
+    assessed = materialize(mark_bad_numbers(validate_window(responses, table.date_column), table, strict))
     is_accepted = F.col("verdict") == ACCEPTED
     batch = assessed.agg(
         F.max("seq").alias("last_seq"),
         F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
-        F.collect_set(F.when(is_accepted, bucket_of(table))).alias("buckets"),
         F.count_if(~is_accepted).alias("n_rejected"),
-        F.sum("n_kept").alias("n_rows"),
+        F.sum(F.array_size("bad_numbers")).alias("n_unreadable"),
+        F.sum(F.when(is_accepted, F.col("n_kept")).otherwise(0)).alias("n_rows"),
     ).first()
+    give_up_after_failure()
     store.create(table.name)
     if batch.last_seq is None:
         return LoadReport(table.name, last_date=cursor.last_date)
 
-    if batch.n_rejected:
-        labels = {"table_name": F.lit(table.name), "load_id": F.lit(cursor.next_load_id)}
-        rejected = assessed.where(~is_accepted).withColumns(labels).select(*table_named("rejected_responses").columns)
-        store.write_partitions("rejected_responses", rejected)
-        logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
-    if batch.buckets:
-        _apply(store, table, assessed.where(is_accepted), batch.buckets, batch.last_seq)
-    ledger.advance_to(table.name, Cursor(batch.last_date, batch.last_seq))
+    accepted = assessed.where(is_accepted)
+    changes = materialize(date_changes(store.scan(table.name), accepted, table))
+    report = partial(_write_run_table, store, table, cursor.next_load_id)
+
+    def report_faults() -> None:
+        if batch.n_rejected:
+            report("rejected_responses", assessed.where(~is_accepted))
+            logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
+        if batch.n_unreadable:
+            report("unreadable_numbers", assessed.select("*", F.inline("bad_numbers").alias("column", "text")))
+            logger.warning("%d %s numbers cannot be read; see unreadable_numbers", batch.n_unreadable, table.name)
+
+    def write_stocks(staged: Warehouse) -> None:
+        stocks = materialize(_stocks_afterwards(store, table.name, assessed, changes))
+        report("mirror_changes", stocks.where("n_accepted + n_rejected > 0"))
+        kept = stocks.select(F.lit(table.name).alias("table_name"), "ts_code", "last_date", "n_stored")
+        staged.commit_partitions("stock_cursors", kept, [(table.name,)])
+
+    with store.one_commit() as staged:
+        writes = (
+            report_faults,
+            partial(write_stocks, staged),
+            partial(_write_records, staged, table, accepted, changes),
+            partial(Ledger(staged).advance_to, table.name, Cursor(batch.last_date, batch.last_seq)),
+        )
+        run_concurrently(store.spark, operator.call, writes)
     last_date = max(filter(None, (cursor.last_date, batch.last_date)), default=None)
     return LoadReport(table.name, n_rows=batch.n_rows, last_date=last_date)
 
 
-def _apply(store: Warehouse, table: Table, accepted: DataFrame, buckets: list[int], last_seq: int) -> None:
-    """Rewrite the buckets that the responses touch, then the stocks' cursors.
+def _write_run_table(store: Warehouse, table: Table, load_id: str, name: str, rows: DataFrame) -> None:
+    labelled = rows.withColumns({"table_name": F.lit(table.name), "load_id": F.lit(load_id)})
+    store.write_partitions(name, labelled.select(*table_named(name).columns))
 
-    Every mirrored stock has a marker row. It tells an empty history from a lost one, and it lets a
-    bucket be rewritten when all its records are deleted. Records can be applied twice without harm,
-    but cursors could then step over a gap, so they note the last response that they counted.
-    """
-    counted_to = store.scan("stock_cursors", keys=[table.name]).agg(F.max("last_seq")).scalar()
-    uncounted = accepted.where(~holds(F.col("seq") <= counted_to))
-    cursors = materialize(advance_stock_cursors(stock_cursors(store, table.name), uncounted))
 
-    stored = store.scan_folders(table.name, BUCKET, buckets).drop(BUCKET)
-    markers = stored.select("ts_code").union(accepted.select("ts_code")).distinct()
-    old_records = None if stored.isEmpty() else stored.where(f"{table.marker_column} IS NOT NULL")
-    store.write_partitions(table.name, union_shards([replace_window(old_records, accepted, table), markers]))
-    labels = {"table_name": F.lit(table.name), "last_seq": F.lit(last_seq).cast("bigint")}
-    store.write_partitions("stock_cursors", cursors.withColumns(labels))
+def _write_records(store: Warehouse, table: Table, accepted: DataFrame, changes: DataFrame) -> None:
+    """Rewrite the partitions that change. Buckets and years bound their number, so they can be listed."""
+    levels = list(table.partition_by)
+    outcome = ("sum(n_removed + n_added) > 0 AS is_changed", "sum(n_before - n_removed + n_added) > 0 AS is_filled")
+    partitions = with_folder_levels(changes, table).groupBy(*levels).agg(*map(F.expr, outcome))
+    if not (changed := partitions.where("is_changed").collect()):
+        return
+    filled, emptied = ([row[: len(levels)] for row in changed if row.is_filled is kind] for kind in (True, False))
+
+    stored = store.scan_folders(table.name, RANGE_YEAR, {row[RANGE_YEAR] for row in changed})
+    stored = stored.where(lies_in(table, filled)).drop(*levels)
+    store.commit_partitions(table.name, apply_changes(stored, accepted, changes, table), filled, emptied)
+
+
+def _stocks_afterwards(store: Warehouse, name: str, assessed: DataFrame, changes: DataFrame) -> DataFrame:
+    """For every stock ever asked for: the counts of this run's responses and records, and its cursor afterwards."""
+    verdict = F.col("verdict")
+    intact = _unless_lost(store, name, changes.select("ts_code", F.col("n_before").alias("n_found")))
+    cursors = advance_stock_cursors(intact, assessed.where(verdict == ACCEPTED))
+    counts = {
+        "n_accepted": F.count_if(verdict == ACCEPTED),
+        "n_rejected": F.count_if(verdict != ACCEPTED),
+        "n_unreadable": F.count_if(verdict == UNREADABLE),
+        "n_removed": F.sum("n_removed"),
+        "n_added": F.sum("n_added"),
+        "n_stored": F.expr("sum(n_before - n_removed + n_added)"),
+    }
+    facts = union_shards([assessed.select("ts_code", "verdict"), changes])
+    totals = facts.groupBy("ts_code").agg(*(count.alias(name) for name, count in counts.items()))
+    return totals.join(cursors, "ts_code", "full").fillna(0, list(counts))
 
 
 def stock_cursors(store: Warehouse, name: str) -> DataFrame:
-    """Each stock's ``last_date`` in a financial table. A stock whose files are lost has no cursor."""
-    cursors = store.scan("stock_cursors", keys=[name]).select("ts_code", "last_date")
-    return cursors.join(store.scan(name).select("ts_code"), "ts_code", "left_semi")
+    """Each stock's ``last_date`` in a financial table. A stock that has lost any of its records has no cursor."""
+    return _unless_lost(store, name, store.scan(name).select("ts_code", F.lit(1).alias("n_found")))
+
+
+def _unless_lost(store: Warehouse, name: str, found: DataFrame) -> DataFrame:
+    """The stored cursors of the stocks of which as many records are ``found`` as the last run left."""
+    totals = found.groupBy("ts_code").agg(F.sum("n_found").alias("n_found"))
+    cursors = store.scan("stock_cursors", keys=[name]).join(totals, "ts_code", "left")
+    return cursors.where("coalesce(n_found, 0) >= n_stored").select("ts_code", "last_date")
 
 
 def next_requests(store: Warehouse, name: str, end: str) -> DataFrame:

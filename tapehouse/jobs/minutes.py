@@ -1,4 +1,4 @@
-"""Load minute bars day by day, and backfill their history."""
+"""Load minute bars day by day, backfill their history, and build longer bars from them."""
 
 from __future__ import annotations
 
@@ -9,20 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import MINUTE_INSTRUMENTS
+from tapehouse.catalog import MINUTE_BARS, MINUTE_INSTRUMENTS
 from tapehouse.errors import TableNotLoaded
-from tapehouse.functions.dates import DateRange
-from tapehouse.functions.logic import decode
-from tapehouse.jobs.dated import delivery_sizes, load_dated, plan_load, split_plan
+from tapehouse.functions.dates import ALL_DATES, DateRange, shift_day
+from tapehouse.jobs.dated import TablePlan, delivery_sizes, load_dated, plan_load, split_plan
+from tapehouse.jobs.recovery import adopt_stored_dates
 from tapehouse.jobs.report import LoadReport
-from tapehouse.operators.minutes import active_instrument_bars
+from tapehouse.operators.minutes import active_instrument_bars, resample
 from tapehouse.operators.progress import EMPTY, FAILED, SKIPPED, SUCCESS, WRITTEN
 from tapehouse.session import materialize
 from tapehouse.sources import TableSource, Warehouse
-from tapehouse.sources.base import Filtered
+from tapehouse.sources.inventory import measure_folders
 from tapehouse.sources.ledger import Ledger
 from tapehouse.sources.reports import write_report
 
+_NOTHING_DELIVERED = "no bars of active instruments were delivered"
+
 logger = logging.getLogger(__name__)
 
 
@@ -36,40 +38,79 @@ def of_active_instruments(store: Warehouse, bars: DataFrame) -> DataFrame:
 
 def load_minute_bars(store: Warehouse, source: TableSource, ranges: Mapping[str, DateRange]) -> list[LoadReport]:
     """Load the bars of active instruments for each table's range, each trading day once."""
-    return load_dated(store, Filtered(source, partial(of_active_instruments, store)), ranges)
+    return load_dated(store, source, ranges, keep_codes=partial(of_active_instruments, store))
+
+
+def extend_minute_bars(store: Warehouse, source: TableSource, name: str, end: str) -> tuple[LoadReport, str | None]:
+    """Load the trading days after the cursor through ``end``, but leave no hole: stop at the first without bars.
+
+    That day is returned beside the report, and the next run asks for it again. Without a cursor only ``end`` is due.
+    """
+    ledger = Ledger(store)
+    cursor = ledger.cursor(name).last_date
+    if cursor is not None and cursor >= end:
+        return LoadReport(name, last_date=cursor), None
+    plan = _plan_days(store, source, name, DateRange(shift_day(cursor, 1) if cursor else end, end), WRITTEN)
+    missing = plan.where(F.col("status") == EMPTY).agg(F.min("date")).first()[0]
+
+    share = _write_days(store, source, name, plan if missing is None else plan.where(F.col("date") < missing))
+    share.record(ledger)
+    _advance_to_last_stored_day(ledger, name)
+    return share.report._replace(last_date=ledger.cursor(name).last_date), missing
 
 
 def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates: DateRange) -> DataFrame:
-    """Fill in a range of history and account for every trading day in the manifest.
+    """Fill in a range of history, account for every trading day in the manifest, and move the cursor.
 
-    A day is 'skipped' if its files are there already, whoever wrote them, and 'failed' if nothing
-    was delivered for it. Failures do not stop the run, and only they are tried again by the next.
-    Reports and returns the run's synced, skipped and failed days and written rows per month.
+    A day is 'skipped' if others have stored readable bars for it, and 'failed' if nothing was delivered for it or its
+    folder cannot be read back. Failures do not stop the run, and only they are tried again by the next. A run that
+    stopped is completed as if it had not. Reports and returns the run's days of each kind and written rows per month.
     """
-    ledger, bars = Ledger(store), Filtered(source, partial(of_active_instruments, store))
-    due = store.trading_days(dates).select(F.lit(name).alias("table_name"), F.col("trade_date").alias("date"))
-    finished = ledger.finished(name).select("table_name", "date")
-    present = finished.unionByName(store.stored_bytes(name).select(F.lit(name).alias("table_name"), "date"))
-    plan = materialize(plan_load(delivery_sizes(bars, [name], dates), due, present))
-    split_plan(plan, [name])[0].write(store, bars)
-
-    sizes = [F.expr(f"IF(status = '{WRITTEN}', {size}, NULL) AS {size}") for size in ("n_rows", "n_codes", "n_bytes")]
-    entries = (
-        plan.join(finished, "date", "left_anti")
-        .join(store.stored_bytes(name), "date", "left")
-        .select(
-            "date",
-            decode("status", {WRITTEN: SUCCESS, SKIPPED: SKIPPED, EMPTY: FAILED}).alias("status"),
-            *sizes,
-            F.when(F.col("status") == EMPTY, "no bars of active instruments were delivered").alias("error"),
-        )
+    ledger, plan = Ledger(store), _plan_days(store, source, name, dates, SUCCESS)
+    written = _write_days(store, source, name, plan)
+
+    folders = store.stored_units(name, written.written_span) if written.report.written_days else ()
+    found = measure_folders(store.spark, store.location(name), folders)
+    status = F.when(F.col("status") == SKIPPED, SKIPPED).when(F.col("error").isNull(), SUCCESS).otherwise(FAILED)
+    days = materialize(
+        plan.join(found.selectExpr("substring_index(folder, '=', -1) AS date", "n_bytes", "error"), "date", "left")
+        .withColumn("error", F.when(F.col("status") == EMPTY, _NOTHING_DELIVERED).otherwise(F.col("error")))
+        .withColumn("status", status)
     )
-    ledger.record(name, entries)
-    months = plan.groupBy(F.substring("date", 1, 6).alias("month")).agg(
-        F.expr(f"count_if(status = '{WRITTEN}') AS synced_days"),
+    sizes = {size: F.when(F.col("status") == SUCCESS, F.col(size)) for size in ("n_rows", "n_codes", "n_bytes")}
+    ledger.record(name, days.where(F.col("status") != SKIPPED).withColumns(sizes))
+    _advance_to_last_stored_day(ledger, name)
+
+    months = days.groupBy(F.substring("date", 1, 6).alias("month")).agg(
+        F.expr(f"count_if(status = '{SUCCESS}') AS synced_days"),
         F.expr(f"count_if(status = '{SKIPPED}') AS skipped_days"),
-        F.expr(f"count_if(status = '{EMPTY}') AS failed_days"),
-        F.expr(f"sum(IF(status = '{WRITTEN}', n_rows, 0)) AS n_rows"),
+        F.expr(f"count_if(status = '{FAILED}') AS failed_days"),
+        F.expr(f"sum(IF(status = '{SUCCESS}', n_rows, 0)) AS n_rows"),
     )
     logger.info("the backfill of %s is summed up in %s", name, write_report(store.reports_folder, {"months": months}))
     return months
+
+
+def build_resampled_bars(store: Warehouse, source: TableSource | None = None, dates: DateRange = ALL_DATES) -> None:
+    """Store longer bars, by feed, length and day, from the minute bars in ``source``, by default the store itself."""
+    source = source or store
+    bars = source.stack(list(filter(source.has, MINUTE_BARS)) or MINUTE_BARS, dates)
+    store.create("resampled_bars")
+    store.write_partitions("resampled_bars", resample(bars.withColumnRenamed("table_name", "feed"), by=["feed"]))
+
+
+def _plan_days(store: Warehouse, source: TableSource, name: str, dates: DateRange, adopted_as: str) -> DataFrame:
+    adopt_stored_dates(store, name, dates, adopted_as)
+    due = store.trading_days(dates).select(F.lit(name).alias("table_name"), F.col("trade_date").alias("date"))
+    sizes = delivery_sizes(source, [name], dates, partial(of_active_instruments, store))
+    return materialize(plan_load(sizes, due, Ledger(store).finished(name)))
+
+
+def _write_days(store: Warehouse, source: TableSource, name: str, plan: DataFrame) -> TablePlan:
+    (share,) = split_plan(plan, [name])
+    share.write(store, source, partial(of_active_instruments, store))
+    return share
+
+
+def _advance_to_last_stored_day(ledger: Ledger, name: str) -> None:
+    ledger.advance([name], ledger.finished(name).selectExpr("table_name", "key", "date AS last_date"))

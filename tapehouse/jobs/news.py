@@ -38,14 +38,14 @@ def sync_news(store: Warehouse, fetched: DataFrame) -> DataFrame:
     if cursor.last_seq is not None:
         fetched = fetched.where(F.col("seq") > cursor.last_seq)
     day = wall_clock_day("win_start")
-    n_rows, last_seq, first_day, last_day = fetched.agg(F.count("*"), F.max("seq"), F.min(day), F.max(day)).first()
+    last_seq, first_day, last_day = fetched.agg(F.max("seq"), F.min(day), F.max(day)).first()
     days = DateRange(first_day, last_day)
 
-    if n_rows:
+    if last_seq is not None:
         archived = read_archive(store.spark, archive_folder(store), days).select("seq")
-        archive_raw(fetched.join(archived, "seq", "left_anti"), archive_folder(store), n_rows)
+        archive_raw(fetched.join(archived, "seq", "left_anti"), archive_folder(store))
     changes = merge_stories(store, fetched)
-    if n_rows:
+    if last_seq is not None:
         store.write_partitions("news_fetches", fetch_log(fetched).withColumn("load_id", F.lit(cursor.next_load_id)))
         store.write_partitions("news_days", news_day_status(store.read("news_fetches")))
         ledger.advance_to("news_items", Cursor(last_day, last_seq))
@@ -60,14 +60,14 @@ def merge_stories(store: Warehouse, fetched: DataFrame) -> DataFrame:
     that caused it, so a repeated attempt adds none twice.
     """
     observations = observe(fetched)
-    n_rows, first_seq, days = observations.agg(F.count("*"), F.min("seq"), F.collect_set(publication_day())).first()
+    first_seq, days = observations.agg(F.min("seq"), F.collect_set(publication_day())).first()
     items = store.scan_folders("news_items", "pub_day", days)
 
     changes = materialize(mark_changes(items, observations))
     recorded = store.scan("news_revisions").where(F.col("seq") >= F.lit(first_seq)).select("seq")
-    if n_rows or not store.has("news_items"):
+    if days or not store.has("news_items"):
         store.append("news_revisions", news_revisions(changes, items, observations).join(recorded, "seq", "left_anti"))
-        store.write_partitions("news_items", upsert_news(items, observations), n_rows + items.count())
+        store.write_partitions("news_items", upsert_news(items, observations))
     return changes
 
 
@@ -75,4 +75,4 @@ def rebuild_news(store: Warehouse, archive: str | None = None) -> None:
     """Replace the items and revisions with what the raw archive alone implies."""
     observations = materialize(observe(read_archive(store.spark, archive or archive_folder(store))))
     store.write_snapshot("news_revisions", news_revisions(mark_changes(None, observations), None, observations))
-    store.write_snapshot("news_items", upsert_news(None, observations), observations.count())
+    store.write_snapshot("news_items", upsert_news(None, observations))

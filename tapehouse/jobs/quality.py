@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.catalog import table_named
 from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.functions.logic import decode
 from tapehouse.operators import quality
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import expected_dates
 from tapehouse.operators.quality import PARTITION
-from tapehouse.session import literal_rows, materialize
+from tapehouse.session import literal_rows, materialize, stored
 from tapehouse.sources import TableSource
 from tapehouse.sources.reports import write_quality_report
 
@@ -83,15 +84,16 @@ def run_quality(
     """Check the selected tables and write the report to a new folder under ``reports_folder``.
 
     'daily' mode checks one ``date`` by itself. 'full' mode checks every day from ``start_date`` to
-    ``end_date`` on which the table's market was open. Partitions are inspected first, and the value
-    rules then skip what is unreadable or absent.
+    ``end_date`` on which the table's market was open. The rows are read once, into tallies that all
+    rules share. Value rules skip the partitions that turn out unreadable or absent.
     """
     names = select_targets(table, market, all_tables)
     dates = _dates_to_check(mode, date, start_date, end_date)
     expected = materialize(expected_partitions(source, names, dates, use_calendar=mode == "full"))
-    partitions = materialize(source.inspect(names, dates, expected))
-    readable = partitions.where("n_rows > 0").select(*PARTITION)
-    value_faults = value_offences(source.tolerant(), list(filter(source.has, names)), dates, readable)
+    tallies = stored(_tally(source.tolerant(), names, dates), "quality-tallies")
+    scanned = _per_table(tallies.where("rule IS NULL")).groupBy(*PARTITION).agg(F.sum("n_rows").alias("n_rows"))
+    partitions = materialize(source.inspect(names, dates, expected, scanned))
+    value_faults = _value_offences(tallies, names, partitions.where("n_rows > 0").select(*PARTITION))
     offences = union_shards([quality.check_partitions(partitions), *value_faults])
     findings = materialize(quality.without_uncheckable(quality.to_findings(offences), partitions))
 
@@ -128,23 +130,46 @@ def expected_partitions(
     return expected_dates(source.spark, calendar, {name: TARGETS[name].market for name in names}, dates)
 
 
-def value_offences(
-    source: TableSource, names: Sequence[str], dates: DateRange, partitions: DataFrame
-) -> list[DataFrame]:
+def _tally(source: TableSource, names: Sequence[str], dates: DateRange) -> DataFrame:
+    """The tallies of the named tables that are there, and of the bars that their factors adjust."""
+
+    def stack(wanted: set[str], value: str) -> DataFrame:
+        available = [name for name in TARGETS if name in wanted and source.has(name)]
+        schema = f"table_name string, ts_code string, trade_date string, {value} double"
+        return source.stack(available, dates) if available else literal_rows(source.spark, [], schema)
+
+    factors = stack(set(names) & set(FACTOR_TABLES), "adj_factor")
+    bars = stack({TARGETS[name].bars or name for name in names}, "close")
+    return quality.tally_rows(bars, factors.withColumn("table_name", adjusted_table()))
+
+
+def adjusted_table() -> Column:
+    """The bars that the factor table in ``table_name`` adjusts."""
+    return decode("table_name", {name: TARGETS[name].bars for name in FACTOR_TABLES})
+
+
+def _factor_table() -> Column:
+    """The table that adjusts the bars in ``table_name``, or null."""
+    return decode("table_name", {TARGETS[name].bars: name for name in FACTOR_TABLES})
+
+
+def _per_table(tallies: DataFrame) -> DataFrame:
+    """The tallies of bars and of factors in rows of their own, each with its ``table_name`` and ``n_rows``."""
+    sides = F.stack(F.lit(2), "table_name", "n_bars", _factor_table(), "n_factors").alias("table_name", "n_rows")
+    return tallies.select("trade_date", "ts_code", "rule", "example", sides).where("n_rows > 0")
+
+
+def _value_offences(tallies: DataFrame, names: Sequence[str], partitions: DataFrame) -> list[DataFrame]:
     """The offences against every value rule that applies to these tables, within the given partitions."""
 
     def checked(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(partitions), PARTITION, "left_semi")
 
-    offences = []
-    if bar_tables := [name for name in names if name not in FACTOR_TABLES]:
-        offences.append(bar_offences(checked(source.stack(bar_tables, dates))))
-    if factor_tables := [name for name in names if name in FACTOR_TABLES]:
-        factors = checked(source.stack(factor_tables, dates))
-        pairs = materialize(quality.pair_factors(factors, checked(bars_to_adjust(source, factor_tables, dates))))
+    offenders = tallies.where("rule IS NOT NULL OR n_bars > 1 OR n_factors > 1")
+    offences = [quality.check_tallies(checked(_per_table(offenders)))]
+    if set(names) & set(FACTOR_TABLES):
+        pairs = checked(tallies.where("rule IS NULL").withColumn("table_name", _factor_table()))
         offences += [
-            quality.check_rows(factors, [quality.POSITIVE_FACTOR]),
-            quality.check_repeated_factors(pairs),
             quality.check_factor_jumps(pairs),
             quality.check_factor_coverage(pairs),
             quality.check_return_jumps(pairs, return_limit()),
@@ -157,11 +182,23 @@ def bar_offences(bars: DataFrame) -> DataFrame:
     return quality.check_rows(bars, quality.BAR_RULES).unionByName(quality.check_duplicate_keys(bars))
 
 
+def factor_load_offences(factors: DataFrame, bars: DataFrame) -> DataFrame:
+    """The offences of newly loaded factors, each date by itself. Coverage counts the bars that arrived before them.
+
+    ``bars`` carry the ``table_name`` of their factor table.
+    """
+    arrivals = factors.groupBy(*PARTITION).agg(F.min("fetched_at").alias("factors_at"))
+    earlier = bars.join(F.broadcast(arrivals), PARTITION).where("fetched_at < factors_at")
+    coverage = quality.check_factor_coverage(quality.pair_factors(factors, earlier))
+    own_faults = [quality.check_rows(factors, [quality.POSITIVE_FACTOR]), quality.check_duplicate_keys(factors)]
+    return union_shards([*own_faults, coverage])
+
+
 def bars_to_adjust(source: TableSource, factor_tables: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
     """The available bars that these factor tables adjust, each under its factor table's ``table_name``."""
     factor_table_of = {TARGETS[name].bars: name for name in factor_tables if source.has(TARGETS[name].bars)}
     if not factor_table_of:
-        return literal_rows(source.spark, [], "table_name string, ts_code string, trade_date string, close double")
+        return literal_rows(source.spark, [], f"table_name string, {table_named('daily_kline').schema}")
     return source.stack(list(factor_table_of), dates).withColumn("table_name", decode("table_name", factor_table_of))
 
 

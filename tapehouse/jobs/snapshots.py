@@ -11,15 +11,17 @@ from tapehouse.functions.dates import format_day
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import keep_latest
 from tapehouse.operators.calendar import calendar_reach, flag_trading_day, merge_calendar
+from tapehouse.session import give_up_after_failure
 from tapehouse.sources import Warehouse
 from tapehouse.sources.ledger import Cursor, Ledger
 
 
 def load_calendar(store: Warehouse, rows: DataFrame) -> LoadReport:
-    """Upsert calendar deliveries. The cursor is the day to which every exchange is covered."""
+    """Upsert calendar deliveries. Each exchange has a cursor, and the least is the day to which all are covered."""
     store.write_partitions("trade_cal", merge_calendar(store.scan("trade_cal"), rows))
-    n_rows, covered_to = calendar_reach(store.read("trade_cal")).selectExpr("sum(n_days)", "min(last_date)").first()
-    Ledger(store).advance_to("trade_cal", Cursor(covered_to))
+    reach = calendar_reach(store.read("trade_cal"))
+    n_rows, covered_to = reach.selectExpr("sum(n_days)", "min(last_date)").first()
+    Ledger(store).advance(["trade_cal"], reach.selectExpr("'trade_cal' AS table_name", "exchange AS key", "last_date"))
     return LoadReport("trade_cal", n_rows=n_rows or 0, last_date=covered_to)
 
 
@@ -29,6 +31,7 @@ def load_snapshot(store: Warehouse, table: Table, rows: DataFrame, as_of: str) -
     A stored row that they lack is gone, so the batches of all exchanges must come together. In a
     dataset of deliveries they do; separate DataFrames are combined with ``union_shards``.
     """
+    give_up_after_failure()
     store.write_snapshot(table.name, rows)
     Ledger(store).advance_to(table.name, Cursor(as_of))
     return LoadReport(table.name, n_rows=store.read(table.name).count(), last_date=as_of)

@@ -17,7 +17,7 @@ from tapehouse.jobs.minutes import load_minute_bars
 from tapehouse.jobs.report import LoadReport
 from tapehouse.jobs.snapshots import load_calendar, load_latest_pull, load_snapshot
 from tapehouse.operators.universe import INDEX_POOLS
-from tapehouse.session import run_concurrently
+from tapehouse.session import run_concurrently, stopping_together
 from tapehouse.sources import Deliveries, Warehouse
 
 ALL = "all"
@@ -39,8 +39,8 @@ def sync(
     """Load the selected tables from ``deliveries`` and report on each.
 
     The calendar and the masters go first, since the other loads read them. Within each of the two
-    stages tables load side by side. A failure stops the run and leaves finished tables as they are;
-    running again loads only what is missing.
+    stages tables load side by side. After a failure no further table begins to write, and finished
+    tables stay as they are; running again loads only what is missing.
 
     Args:
         selection: Table names, market groups or 'all'. A group skips tables that have no deliveries.
@@ -69,10 +69,11 @@ def sync(
         *one_by_one(Load.PULL, Load.MIRROR),
     ]
     reports = []
-    for stage in (foundations, dependants):
-        for report in chain.from_iterable(run_concurrently(store.spark, operator.call, stage)):
-            logger.info("loaded %s", report)
-            reports.append(report)
+    with stopping_together():
+        for stage in (foundations, dependants):
+            for report in chain.from_iterable(run_concurrently(store.spark, operator.call, stage)):
+                logger.info("loaded %s", report)
+                reports.append(report)
     return reports
 
 

@@ -49,7 +49,7 @@ class BuildReport:
 
     days: DataFrame
     counts: DataFrame
-    end_date: str | None
+    end_date: str
 
 
 def required_inputs(source: TableSource) -> tuple[str, ...]:
@@ -108,29 +108,32 @@ def build_universes(
     Inputs come from ``source``, by default the store itself. The range ends by default at the latest
     date that all inputs reach, and starts after the last day that has all pools. An incremental
     build skips such days; a single date is always rebuilt. Days that lack an input are reported and
-    left unbuilt.
+    left unbuilt. A build is refused if an input was never loaded, if the inputs share no date to end
+    at, or if the given start lies after that date; a store that is up to date is no error.
     """
     source, ledger = source or store, Ledger(store)
     asked = DateRange.of(date, start_date, end_date)
     if unknown := set(pools) - set(POOLS):
         raise ValueError(f"unknown pools: {', '.join(sorted(unknown))}")
-    for name in ("trade_cal", "basic"):
+    inputs = required_inputs(source)
+    for name in ("trade_cal", "basic", *inputs):
         if not source.has(name):
             raise TableNotLoaded(name)
 
-    inputs = required_inputs(source)
     loaded = materialize(source.loaded_dates(inputs).distinct())
     built_pools = ledger.manifest("universe").selectExpr("key AS table_name", "date")
     complete = common_dates(built_pools.where(F.lit(incremental and date is None)), pools)
     end = asked.end or latest_common_date(loaded, inputs)
-    start = asked.start or _resume_date(complete)
-    candidates = source.trading_days().where(F.col("trade_date").between(start, F.lit(end)))
+    if end is None:
+        raise ValueError(f"no date is loaded in all of {', '.join(inputs)}")
+    start = DateRange(asked.start, end).start or _resume_date(complete)
+    candidates = source.trading_days().where(F.col("trade_date").between(start, end))
     days = materialize(_plan_days(candidates, loaded, inputs, complete))
 
     new_days = days.where(F.col("action") == BUILT).select("trade_date")
     span = _announce(days)
     if span.is_closed:
-        _store_pools(store, materialize(select_pools(source, new_days, span, pools, rules)), new_days, span, pools)
+        _store_pools(store, select_pools(source, new_days, span, pools, rules), new_days, span, pools)
     else:
         store.create("universe")
 
@@ -164,24 +167,22 @@ def _announce(days: DataFrame) -> DateRange:
         f"max(trade_date) FILTER (WHERE action = '{BUILT}') AS last_new",
         f"count_if(action = '{BUILT}') AS n_new",
         f"count_if(action = '{SKIPPED}') AS n_skipped",
-        f"sort_array(collect_list(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')) AS lacking",
+        f"count_if(action = '{LACKS_INPUT}') AS n_lacking",
+        f"min(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')",
+        f"max(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')",
     ).first()
     logger.info("building pools for %d days and skipping %d", outline.n_new, outline.n_skipped)
-    if outline.lacking:
-        logger.warning("these trading days lack an input and get no pools: %s", ", ".join(outline.lacking))
+    if outline.n_lacking:
+        logger.warning("%d trading days from %s to %s lack an input and get no pools", *outline[-3:])
     return DateRange(outline.first_new, outline.last_new)
 
 
 def _store_pools(store: Warehouse, members: DataFrame, days: DataFrame, span: DateRange, pools: Sequence[str]) -> None:
     """Write the members, then record every pool of every day, so that an empty pool counts as built."""
     slots = days.select("trade_date", F.explode(F.lit(list(pools))).alias("universe"))
-    sizes = materialize(
-        slots.unionByName(members, allowMissingColumns=True)
-        .groupBy("trade_date", "universe")
-        .agg(F.count("ts_code").alias("n_rows"))
-    )
-    n_rows = sizes.agg(F.sum("n_rows")).first()[0]
-    store.rebuild_partitions("universe", members, sizes.where("n_rows = 0"), span, n_rows)
+    store.rebuild_partitions("universe", members, slots, span)
+    written = store.scan("universe", span).groupBy("trade_date", "universe").agg(F.count("ts_code").alias("n_rows"))
+    sizes = slots.join(written, slots.columns, "left").fillna(0)
     status = f"IF(n_rows = 0, '{EMPTY}', '{WRITTEN}') AS status"
     Ledger(store).record("universe", sizes.selectExpr("universe AS key", "trade_date AS date", status, "n_rows"))
 
@@ -195,5 +196,4 @@ def build_research_panel(
     days, inputs = buildable_days(source, dates), replace(read_pool_inputs(source, dates, rules), carried=factors)
     members = research_universe(universe_detail(inputs, days, rules, every_stock=False))
     panel = assemble_panel(members, keep_latest(source.read("sw_member"), table_named("sw_member").unique_by))
-    emptied = days.subtract(members.select("trade_date").distinct())
-    store.rebuild_partitions("research_panel", panel, emptied, dates, members.count())
+    store.rebuild_partitions("research_panel", panel, days, dates)

@@ -7,25 +7,18 @@ may carry ``extras``: name and value pairs for columns that only some answers ha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table
-from tapehouse.catalog.financial import HISTORY_START
-from tapehouse.functions.dates import format_day, parse_day
+from tapehouse.functions.dates import year_of, years_from_to
 from tapehouse.functions.numbers import strict_number
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, union_shards
 from tapehouse.operators.conform import cast_columns
 
-ACCEPTED = "accepted"
-
-# Arrival numbers are unique, so a block of 2^16 of them holds at most that many responses.
-_BLOCK_BITS = 16
-
-_MAX_EXTRA_COLUMNS = 1000
-_RESERVED_NAMES = ("bucket", "feed", "seq", "table_name", "pull_code", "pull_start", "pull_end", "pull_seq")
+ACCEPTED, UNREADABLE = "accepted", "unreadable"
 
 
 def assess_responses(responses: DataFrame, range_column: str) -> DataFrame:
@@ -69,22 +62,59 @@ def replace_window(stored: DataFrame | None, accepted: DataFrame, table: Table)
 
     Nothing is replayed step by step: a record survives exactly if no later response for its stock
     covers its date. So an empty response deletes its window, repeated records all stay, and applying
-    responses again changes nothing. A window that was pulled many times counts once, by its last pull.
-    ``accepted`` is read three times, so it should be materialized.
+    responses again changes nothing. ``accepted`` is read several times, so it should be materialized.
     """
-    last_pulls = accepted.groupBy("ts_code", "win_start", "win_end").agg(F.max("seq").alias("pull_seq"))
-    windows = last_pulls.toDF("pull_code", "pull_start", "pull_end", "pull_seq")
-    is_covered = F.expr(f"ts_code = pull_code AND {table.date_column} BETWEEN pull_start AND pull_end")
-    records = (
-        response_records(accepted, "win_start", "win_end")
-        .where(f"{table.date_column} BETWEEN win_start AND win_end")
-        .drop("record_no", "win_start", "win_end")
+    return apply_changes(stored, accepted, date_changes(stored, accepted, table), table)
+
+
+def date_changes(stored: DataFrame | None, accepted: DataFrame, table: Table) -> DataFrame:
+    """What ``accepted`` responses do to each stock and date that has stored or delivered records.
+
+    ``pull_seq`` is the last response that covers the date, if any does. ``n_before``, ``n_removed`` and ``n_added``
+    count records. Windows meet only the distinct dates of their own stock and years, never the records themselves.
+    """
+    day, place = table.date_column, ["ts_code", table.date_column]
+    delivered = _records_in_window(accepted, table).groupBy(*place, "response_seq").agg(F.count("*").alias("n_brought"))
+    old = [] if stored is None else [stored.select(*place, F.lit(1).alias("n_before"))]
+    dates = (
+        union_shards([delivered.withColumn("n_before", F.lit(0)), *old])
+        .groupBy(*place)
+        .agg(
+            F.sum("n_before").alias("n_before"),
+            F.max("response_seq").alias("seq"),
+            F.max_by("n_brought", "response_seq").alias("n_last"),
+        )
+    )
+    windows = (
+        accepted.groupBy(F.col("ts_code").alias("pull_code"), "win_start", "win_end")
+        .agg(F.max("seq").alias("pull_seq"))
+        .withColumn("pull_year", F.explode(years_from_to("win_start", "win_end")))
     )
-    survivors = records.join(windows, is_covered & F.expr("pull_seq > response_seq"), "left_anti")
-    # Declared types keep the files of different loads mergeable, whatever types the source sent.
+    covers = F.expr(f"ts_code = pull_code AND {day} BETWEEN win_start AND win_end")
+    return (
+        dates.join(windows, covers & (year_of(day) == F.col("pull_year")), "left")
+        .groupBy(*dates.columns)
+        .agg(F.max("pull_seq").alias("pull_seq"))
+        .withColumn("n_removed", F.expr("IF(pull_seq IS NULL, 0, n_before)"))
+        .selectExpr(*place, "pull_seq", "n_before", "n_removed", "IF(pull_seq = seq, n_last, 0) AS n_added")
+    )
+
+
+def apply_changes(stored: DataFrame | None, accepted: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """The ``stored`` records that :func:`date_changes` leaves in place, and the delivered ones that it adds."""
+    place = ["ts_code", table.date_column]
+    pulled = changes.where("pull_seq IS NOT NULL").select(*place, F.col("pull_seq").alias("response_seq"))
+    records = _records_in_window(accepted, table)
+    survivors = records.join(pulled, pulled.columns, "left_semi")
+    # Declared types keep the files of different loads readable as one, whatever types the source sent.
     declared = {name: kind for name, kind in table.columns.items() if name in records.columns}
-    fresh = spread_extras(cast_columns(survivors, declared, keep_others=True), table, extra_columns(records))
-    return fresh if stored is None else union_shards([stored.join(windows, is_covered, "left_anti"), fresh])
+    fresh = spread_extras(cast_columns(survivors, declared, keep_others=True), table, declared_extras(records, table))
+    return fresh if stored is None else union_shards([stored.join(pulled, place, "left_anti"), fresh])
+
+
+def _records_in_window(accepted: DataFrame, table: Table) -> DataFrame:
+    records = response_records(accepted, "win_start", "win_end")
+    return records.where(f"{table.date_column} BETWEEN win_start AND win_end").drop("record_no", "win_start", "win_end")
 
 
 def extra_value(name: str) -> Column:
@@ -92,18 +122,23 @@ def extra_value(name: str) -> Column:
     return F.get(F.filter("extras", lambda extra: extra["name"] == name), 0)["value"]
 
 
-def extra_columns(records: DataFrame) -> list[str]:
-    """The names of the records' extras that can serve as new columns.
-
-    A name must be a plain lower-case identifier that is not taken, and a table cannot grow without
-    end. Any other extra is still stored and served, inside ``extras``.
-    """
+def declared_extras(records: DataFrame, table: Table) -> list[str]:
+    """The declared columns that come as extras. Other extras, of which there may be any number, stay in ``extras``."""
     if "extras" not in records.columns:
         return []
-    name = F.col("name")
-    names = records.select(F.explode("extras.name").alias("name")).distinct()
-    usable = names.where(name.rlike(r"^[a-z][a-z0-9_]*\z") & ~name.isin(*records.columns, *_RESERVED_NAMES))
-    return [row.name for row in usable.orderBy("name").take(_MAX_EXTRA_COLUMNS)]
+    names = records.select(F.explode("extras.name").alias("name"))
+    declared = names.where(_is_one_of(F.col("name"), set(table.columns) - set(records.columns)))
+    return sorted(row.name for row in declared.distinct().collect())
+
+
+def has_extra(records: DataFrame, name: str) -> bool:
+    """Whether any record has an extra of this name."""
+    return "extras" in records.columns and not records.where(F.array_contains("extras.name", name)).isEmpty()
+
+
+def _is_one_of(name: Column, columns: Iterable[str]) -> Column:
+    """One literal for all the column names: building one for each of some hundred is slow."""
+    return F.array_contains(F.array_remove(F.split(F.lit(" ".join(columns)), " "), ""), name)
 
 
 def spread_extras(records: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
@@ -119,19 +154,32 @@ def spread_extras(records: DataFrame, table: Table, names: Sequence[str]) -> Dat
     return records.withColumns({name: typed_value(name) for name in names})
 
 
-def _first_bad_number(table: Table, names: Sequence[str]) -> Column:
-    """Of a response's named extras that are declared as numbers, the first that is none, or null."""
+def bad_numbers(table: Table, names: Iterable[str]) -> Column:
+    """Of a response's named extras that are declared as numbers, all those that are none."""
     numbers = [name for name in names if table.columns.get(name, "string") != "string"]
 
     def bad_extras(record: Column) -> Column:
         def is_bad(extra: Column, place: Column) -> Column:
             counts = F.array_position(record["extras"]["name"], extra["name"]) == place + 1
             is_text = extra["value"].isNotNull() & strict_number(extra["value"]).isNull()
-            return extra["name"].isin(numbers) & is_text & counts
+            return _is_one_of(extra["name"], numbers) & is_text & counts
 
         return F.filter(record["extras"], is_bad)
 
-    return F.get(F.flatten(F.array_compact(F.transform("records", bad_extras))), 0)
+    return F.flatten(F.array_compact(F.transform("records", bad_extras)))
+
+
+def mark_bad_numbers(validated: DataFrame, table: Table, strict: Iterable[str] = ()) -> DataFrame:
+    """Add the ``bad_numbers`` of each validated response. One in a ``strict`` column makes it 'unreadable'."""
+    fields = validated.schema["records"].dataType.elementType.names
+    found = bad_numbers(table, set(table.columns) - set(fields)) if "extras" in fields else F.array()
+    marked = validated.withColumn("bad_numbers", found.cast("array<struct<name: string, value: string>>"))
+    is_refused = F.exists("bad_numbers", lambda extra: _is_one_of(extra["name"], strict))
+    return marked.withColumn("verdict", F.when(is_refused, UNREADABLE).otherwise(F.col("verdict")))
+
+
+def _first_bad_number(table: Table, names: Sequence[str]) -> Column:
+    return F.get(bad_numbers(table, names), 0)
 
 
 def refused_numbers(responses: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
@@ -148,59 +196,6 @@ def strict_records(responses: DataFrame, table: Table, names: Sequence[str]) ->
     return spread_extras(response_records(readable), table, names)
 
 
-def advance_stock_cursors(cursors: DataFrame | None, accepted: DataFrame) -> DataFrame:
-    """Each stock's ``last_date``: how far its history is unbroken after the ``accepted`` responses.
-
-    In arrival order, a window extends the cursor if it starts at the start of history or at most a
-    day after the cursor. That is a fold, and one stock may have very many responses. So each block of
-    arrivals is first summed up by how far it carries a cursor from each of its start dates. Applied
-    latest start first, those reaches cannot build on one another and act just like the block.
-    """
-    start_of_history = F.unix_date(parse_day(F.lit(HISTORY_START)))
-    windows = accepted.select(
-        "ts_code",
-        F.shiftright("seq", _BLOCK_BITS).alias("block"),
-        F.struct(
-            "seq",
-            F.greatest(F.unix_date(parse_day("win_start")) - start_of_history, F.lit(0)).alias("start"),
-            (F.unix_date(parse_day("win_end")) - start_of_history).alias("end"),
-        ).alias("window"),
-    )
-
-    def fold(steps: str, cursor: str) -> str:
-        step = "(reach, step) -> IF(step.start = 0 OR step.start <= reach + 1, greatest(reach, step.end), reach)"
-        return f"aggregate({steps}, {cursor}, {step})"
-
-    reach = fold("windows", "IF(start = 0, NULL, start - 1)")
-    reaches = f"transform(array_distinct(windows.start), start -> struct(block, -start AS turn, start, {reach} AS end))"
-    histories = (
-        windows.groupBy("ts_code", "block")
-        .agg(F.sort_array(F.collect_list("window")).alias("windows"))
-        .groupBy("ts_code")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.expr(reaches)))).alias("reaches"))
-    )
-    if cursors is None:
-        histories = histories.withColumn("last_date", F.lit(None).cast("string"))
-    else:
-        histories = histories.join(cursors.select("ts_code", "last_date"), "ts_code", "full")
-    return (
-        histories.withColumn("cursor", F.unix_date(parse_day("last_date")) - start_of_history)
-        .withColumn("cursor", F.expr(f"coalesce({fold('reaches', 'cursor')}, cursor)"))
-        .select("ts_code", format_day(F.date_from_unix_date(F.col("cursor") + start_of_history)).alias("last_date"))
-    )
-
-
-def refresh_windows(stocks: DataFrame, cursors: DataFrame, end: str) -> DataFrame:
-    """The window to fetch next for each stock that is not current; a stock without a cursor starts over."""
-    next_start = F.coalesce(format_day(F.date_add(parse_day("last_date"), 1)), F.lit(HISTORY_START))
-    return (
-        stocks.select("ts_code")
-        .join(cursors, "ts_code", "left")
-        .where(F.col("last_date").isNull() | (F.col("last_date") < end))
-        .select("ts_code", "last_date", next_start.alias("next_start"), F.lit(end).alias("next_end"))
-    )
-
-
 def latest_statements(valuation: DataFrame, income: DataFrame) -> DataFrame:
     """Each stock-day with the newest main income statement announced before that day.
 
@@ -224,3 +219,45 @@ def latest_statements(valuation: DataFrame, income: DataFrame) -> DataFrame:
         .where(~is_announcement)
         .select(*CODE_AND_DATE, "total_mv", "known.end_date", "known.ann_date", "known.revenue", "known.n_income")
     )
+
+
+def trailing_year(income: DataFrame, balance_sheets: DataFrame) -> DataFrame:
+    """Single-quarter and trailing-twelve-month revenue and profit, with return on equity, per stock and period.
+
+    Statements are year to date, and the latest restatement of each counts. A figure is null unless the very periods
+    that it needs are there, and the return also unless equity is positive.
+    """
+
+    def back(amount: str, quarters: int) -> Column:
+        frame = Window.partitionBy("ts_code").orderBy("serial").rangeBetween(-quarters, -quarters)
+        return F.max(amount).over(frame)
+
+    def single_quarter(amount: str) -> Column:
+        return F.when(quarter == 1, F.col(amount)).otherwise(F.col(amount) - back(amount, 1))
+
+    def twelve_months(amount: str) -> Column:
+        last_year = F.coalesce(*(F.when(quarter == number, back(amount, number)) for number in (1, 2, 3)))
+        return F.when(quarter == 4, F.col(amount)).otherwise(F.col(amount) + last_year - back(amount, 4))
+
+    period, amounts = ["ts_code", "end_date"], ("revenue", "n_income")
+    quarter = F.expr("int(substring(end_date, 5, 2)) DIV 3")
+    equities = _final_statements(balance_sheets, "total_assets", "total_liab")
+    return (
+        _final_statements(income, "n_income", "revenue")
+        .withColumn("serial", F.expr("int(left(end_date, 4)) * 4") + quarter)
+        .select(
+            *period,
+            "ann_date",
+            *(single_quarter(amount).alias(f"q_{amount}") for amount in amounts),
+            *(twelve_months(amount).alias(f"ttm_{amount}") for amount in amounts),
+        )
+        .join(equities.selectExpr(*period, "total_assets - total_liab AS equity"), period, "left")
+        .withColumn("roe_ttm", F.expr("IF(equity > 0, ttm_n_income / equity, NULL)"))
+        .drop("equity")
+    )
+
+
+def _final_statements(records: DataFrame, *amounts: str) -> DataFrame:
+    quarterly = records.where("report_type = '1'").where(F.col("end_date").rlike(r"^[0-9]{4}(0331|0630|0930|1231)\z"))
+    final = F.max(F.struct("ann_date", "update_flag", *amounts)).alias("final")
+    return quarterly.groupBy("ts_code", "end_date").agg(final).select("ts_code", "end_date", "final.*")

@@ -40,12 +40,27 @@ def join_index_members(panel: DataFrame, weights: DataFrame, days: DataFrame, fr
     Membership changes only on snapshot dates. So constituents are listed once per stretch between
     two of those, rather than once per day, and each day looks up its stretch.
     """
+    dated, constituents = _by_stretch(panel, weights, days, from_next_day)
+    return dated.join(constituents, ["ts_code", "stretch"]).drop("stretch")
+
+
+def attach_indices(panel: DataFrame, weights: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``indices`` to each panel row on ``days``: those that its code is in on its date, or null."""
+    dated, constituents = _by_stretch(panel, weights, days, from_next_day=False)
+    memberships = constituents.groupBy("ts_code", "stretch").agg(F.collect_set("index_code").alias("indices"))
+    return dated.join(memberships, ["ts_code", "stretch"], "left").drop("stretch")
+
+
+def _by_stretch(
+    panel: DataFrame, weights: DataFrame, days: DataFrame, from_next_day: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The panel with each row's ``stretch``, and the constituents of every index in each stretch."""
     snapshot_days = weights.select("trade_date")
     members = index_members_asof(weights, snapshot_days)
     stretch = f"array_max(filter(changes, day -> day {'<' if from_next_day else '<='} trade_date)) AS stretch"
     stretches = days.withColumn("changes", all_days(snapshot_days)).selectExpr("trade_date", stretch)
     constituents = members.selectExpr("con_code AS ts_code", "trade_date AS stretch", "index_code", "weight")
-    return panel.join(F.broadcast(stretches), "trade_date").join(constituents, ["ts_code", "stretch"]).drop("stretch")
+    return panel.join(F.broadcast(stretches), "trade_date"), constituents
 
 
 def replicate_indices(index_bars: DataFrame, stock_bars: DataFrame, weights: DataFrame) -> DataFrame:

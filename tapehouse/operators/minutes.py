@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.dates import format_day
+from tapehouse.functions.dates import format_day, parse_day
 from tapehouse.functions.text import quoted
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
 from tapehouse.operators.conform import require_columns
 
 ACTIVITY = ("volume", "total_turnover", "num_trades")
 SHARES_PER_LOT = 100
+BAR_LENGTHS = (5, 15, 30, 60)
+
+# The two half-day sessions open at 09:30 and 13:00, in minutes of the day, and last two hours each.
+_MORNING_OPEN, _AFTERNOON_OPEN, _SESSION_MINUTES = 570, 780, 120
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -51,6 +56,42 @@ def daily_sums(
     return days.agg(F.count("*").alias("n_bars"), *sums).withColumn("trade_date", format_day("trade_date"))
 
 
+def resample(bars: DataFrame, lengths: Sequence[int] = BAR_LENGTHS, by: Sequence[str] = ()) -> DataFrame:
+    """Bars of the given ``minutes``, each named by its ``bar_end``, that never span the lunch break.
+
+    Only bars with an id and a time within their requested day's sessions count. Nulls are skipped, and of prices at
+    the same time the greatest opens or closes. The minute bars are aggregated once, to the longest step that divides
+    all lengths, and every length is rolled up from that.
+    """
+    if not lengths or any(length < 1 or _SESSION_MINUTES % length for length in lengths):
+        raise ValueError(f"bar lengths must divide a session of {_SESSION_MINUTES} minutes")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        ends = rows.withColumn("minute", F.expr("minute + pmod(opens - minute, minutes)"))
+        return ends.groupBy(*by, "order_book_id", "trade_date", "minutes", "opens", "minute").agg(
+            *(F.max(name).alias(name) for name in ("open", "high", "close")),
+            F.min("low").alias("low"),
+            *(F.sum(name).alias(name) for name in ("n_bars", "volume", "total_turnover")),
+        )
+
+    micros = F.expr("(datetime - CAST(to_date(datetime) AS timestamp_ntz)) DIV INTERVAL '0.000001' SECOND")
+    timed = (
+        bars.where("order_book_id IS NOT NULL AND trade_date = req_date")
+        .withColumns({"minute": F.ceil(micros / 60e6), "minutes": F.lit(math.gcd(*lengths)), "n_bars": F.lit(1)})
+        .withColumn("opens", F.when(F.col("minute") > _AFTERNOON_OPEN, _AFTERNOON_OPEN).otherwise(_MORNING_OPEN))
+        .where(F.expr("minute - opens").between(1, _SESSION_MINUTES))
+        .withColumns({"open": _ranked_by(-micros, "open"), "close": _ranked_by(micros, "close")})
+    )
+    rolled_up = merged(merged(timed).withColumn("minutes", F.explode(F.lit(sorted(set(lengths))).cast("array<long>"))))
+    bar_end = parse_day("trade_date").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("minute").cast("int"))
+    values = ("n_bars", "open.open", "high", "low", "close.close", "volume", "total_turnover")
+    return rolled_up.select(*by, "order_book_id", "minutes", bar_end.alias("bar_end"), *values, "trade_date")
+
+
+def _ranked_by(precedence: Column, price: str) -> Column:
+    return F.when(F.col(price).isNotNull(), F.struct(precedence.alias("precedence"), price))
+
+
 def minute_profile(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, time span, requested days and the exact numbers of days and instruments.
 

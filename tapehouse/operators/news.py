@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import DateRange, format_day, parse_wall_clock, require_day, wall_clock_day
 from tapehouse.functions.text import blank_to_null
+from tapehouse.session import materialize
 
 # The most rows that one request returns: long articles, and flashes.
 ARTICLE_ROW_CAP = 400
@@ -31,6 +32,8 @@ _SOURCE_DAY = ["api", "src", "day"]
 # Arrival numbers are unique, so a block of 2^16 of them holds at most that many observations.
 _BLOCK_BITS = 16
 
+_SIEVE_WORDS = 1 << 21
+
 
 def row_cap() -> Column:
     """The most rows that a request to the row's ``api`` returns."""
@@ -48,12 +51,16 @@ def normalize_news(fetched: DataFrame) -> DataFrame:
     return fetched.where(time.isNotNull()).withColumns(cleaned)
 
 
+def story_key() -> Column:
+    """What tells apart the stories of one source and time: the title, or else the start of the content."""
+    return F.coalesce("title", F.substring("content", 1, _UNTITLED_KEY_LENGTH), F.lit(""))
+
+
 def identify_news(stories: DataFrame) -> DataFrame:
     """Add ``news_id``, from feed, source, time and title, and the ``content_hash``. A missing title becomes ''."""
-    key = F.coalesce("title", F.substring("content", 1, _UNTITLED_KEY_LENGTH), F.lit(""))
     return stories.withColumns(
         {
-            "news_id": F.substring(F.sha1(F.concat_ws("|", "api", "src", "pub_time", key)), 1, _ID_LENGTH),
+            "news_id": F.substring(F.sha1(F.concat_ws("|", "api", "src", "pub_time", story_key())), 1, _ID_LENGTH),
             "content_hash": F.sha1("content"),
             "title": F.coalesce("title", F.lit("")),
         }
@@ -149,19 +156,29 @@ def mark_changes(items: DataFrame | None, observations: DataFrame) -> DataFrame:
 
 
 def news_revisions(changes: DataFrame, items: DataFrame | None, observations: DataFrame) -> DataFrame:
-    """The old text, and when it was replaced, for each of the marked ``changes`` that replaced one."""
+    """The old text, and when it was replaced, for each of the marked ``changes`` that replaced one.
+
+    Few texts are ever replaced, so the others are sieved out before any is shuffled.
+    """
     texts = observations.selectExpr("seq AS old_seq", "false AS is_stored", "content")
     if items is not None:
         texts = texts.unionByName(items.selectExpr("last_seq AS old_seq", "true AS is_stored", "content"))
-    # Repeated texts compress so well that Spark, going by file size, would otherwise broadcast them all.
-    return (
-        changes.where("replaced IS NOT NULL")
-        .selectExpr("seq", "news_id", "fetched_at", "replaced.seq AS old_seq", "replaced.is_stored")
-        .join(texts.where("content IS NOT NULL").hint("merge"), ["old_seq", "is_stored"])
-        .selectExpr("seq", "news_id", "content", "sha1(content) AS content_hash", "fetched_at AS replaced_at")
+    described = ("seq", "news_id", "fetched_at", "replaced.seq AS old_seq", "replaced.is_stored")
+    replacements = materialize(changes.where("replaced IS NOT NULL").selectExpr(*described))
+    # Repeated texts compress so well that Spark, going by file size, would otherwise broadcast them.
+    candidates = _sieve(texts.where("content IS NOT NULL"), replacements).hint("merge")
+    return replacements.join(candidates, ["old_seq", "is_stored"]).selectExpr(
+        "seq", "news_id", "content", "sha1(content) AS content_hash", "fetched_at AS replaced_at"
     )
 
 
+def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``old_seq`` is ``wanted``, and perhaps a few more, by a broadcast bitmap of bounded size."""
+    word, bit = f"pmod(shiftright(old_seq, 6), {_SIEVE_WORDS})", "shiftleft(1L, int(old_seq & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} != 0"), "left_semi")
+
+
 def news_load_stats(changes: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per run and source, how many of the marked stories were new, already seen, and among those revised.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.text import contains_ignoring_case
+from tapehouse.operators.news import identify_news, normalize_news, story_key, upsert_news
 
 MIN_KEYWORD_LENGTH = 3
 
@@ -17,13 +18,23 @@ def search_titles(items: DataFrame, keyword: str) -> DataFrame:
     return items.where(contains_ignoring_case("title", keyword))
 
 
+def search_fetched(fetched: DataFrame, keyword: str) -> DataFrame:
+    """:func:`search_titles` on fetched rows, of which only those that may match are hashed and folded into items.
+
+    All rows of a story share its key, and its title is that key or empty. So filtering on the key keeps stories whole.
+    """
+    stories = normalize_news(fetched).withColumn("story_key", story_key())
+    candidates = stories.where(contains_ignoring_case("story_key", keyword))
+    return search_titles(upsert_news(None, identify_news(candidates)), keyword)
+
+
 def stock_mentions(items: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per item and stock whose name occurs anywhere in the title, in any case.
 
     Titles and names are never compared pairwise. At every position of a title, its next characters
     look up the lengths of the names that begin so; the text of each such length is then looked up
     among the names. Both lookups are equi-joins, and a beginning that many names share still yields
-    only one candidate per length.
+    only one candidate per length. A position carries no more of its title than the longest name.
     """
     names = stocks.where(F.length("name") >= MIN_KEYWORD_LENGTH).selectExpr("ts_code", "lower(name) AS keyword")
     beginnings = names.selectExpr(f"left(keyword, {MIN_KEYWORD_LENGTH}) AS beginning", "length(keyword) AS size")
@@ -32,9 +43,10 @@ def stock_mentions(items: DataFrame, stocks: DataFrame) -> DataFrame:
         items.selectExpr(*story, "lower(title) AS title")
         .where(F.length("title") >= MIN_KEYWORD_LENGTH)
         .withColumn("position", F.explode(F.expr(f"sequence(1, length(title) - {MIN_KEYWORD_LENGTH - 1})")))
-        .withColumn("beginning", F.expr(f"substring(title, position, {MIN_KEYWORD_LENGTH})"))
+        .select(*story, F.substring("title", "position", beginnings.agg(F.max("size")).scalar()).alias("ahead"))
+        .withColumn("beginning", F.expr(f"left(ahead, {MIN_KEYWORD_LENGTH})"))
         .join(beginnings.distinct(), "beginning")
-        .selectExpr(*story, "substring(title, position, size) AS keyword")
+        .selectExpr(*story, "left(ahead, size) AS keyword")
         .join(names, "keyword")
         .select("news_id", "ts_code", "src", "pub_time")
         .distinct()

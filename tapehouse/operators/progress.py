@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_KEY = ""
 MANIFEST_KEY = ["table_name", "key", "date"]
 
-# Manifest statuses. Only a failed date is tried again.
-WRITTEN, EMPTY, SKIPPED, SUCCESS, FAILED = "written", "empty", "skipped", "success", "failed"
+# Manifest statuses. Only a failed date, or one whose write has started but not been seen to end, is tried again.
+WRITTEN, EMPTY, SKIPPED, SUCCESS, FAILED, STARTED = "written", "empty", "skipped", "success", "failed", "started"
+
+
+def is_finished() -> Column:
+    """Whether a manifest entry needs no further attempt."""
+    return ~F.col("status").isin(FAILED, STARTED)
 
 
 def advance_cursors(cursors: DataFrame, completed: DataFrame) -> DataFrame:

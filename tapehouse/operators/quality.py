@@ -93,21 +93,45 @@ def _offences(rows: DataFrame, rule: Rule, example: Column | None = None, n_bad:
 
 def check_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Apply single-row rules in one pass. A rule whose columns the rows lack is skipped."""
+    offenders = _with_offences(rows, rules).where("rule IS NOT NULL")
+    return offenders.selectExpr(*PARTITION, "rule", "1L AS n_bad", "example")
+
+
+def _with_offences(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each row once with a null ``rule``, and once more for every rule that it breaks, with an ``example``."""
     applicable = [rule for rule in rules if set(rule.columns) <= set(rows.columns)]
     shown = dict.fromkeys(column for rule in applicable for column in rule.columns)
-    broken = labels_where({rule.name: F.expr(rule.violation) for rule in applicable}).cast("array<string>")
-    offenders = rows.where(" OR ".join(f"({rule.violation})" for rule in applicable) or "false")
-    return offenders.select(
-        *PARTITION, F.explode(broken).alias("rule"), F.expr("1L AS n_bad"), _as_json("ts_code", *shown).alias("example")
+    broken = [f"IF({rule.violation}, array('{rule.name}'), array())" for rule in applicable]
+    named = rows.withColumn("rule", F.expr(f"explode(concat({', '.join(['array(string(NULL))', *broken])}))"))
+    return named.withColumn("example", F.when(F.col("rule").isNotNull(), _as_json("ts_code", *shown)))
+
+
+def tally_rows(bars: DataFrame, factors: DataFrame) -> DataFrame:
+    """All that the value rules and the partition sizes need, from one scan and one shuffle of bars and factors.
+
+    ``factors`` carry the ``table_name`` of the bars that they adjust. Per table, code and date, the row with a null
+    ``rule`` is as in :func:`pair_factors`; the others count the offenders against single-row rules. The hashes have
+    no use but to make the scan decode every column, so that damage in any of them shows as missing rows.
+    """
+    bars = _with_offences(bars.withColumn("bar_hash", F.hash("*")), BAR_RULES)
+    factors = _with_offences(factors.withColumn("factor_hash", F.hash("*")), [POSITIVE_FACTOR])
+    sides = {"bars": (bars, ["close", "bar_hash"]), "factors": (factors, ["adj_factor", "factor_hash"])}
+    return side_by_side(sides, by=["table_name", "rule", "example"])
+
+
+def check_tallies(counted: DataFrame) -> DataFrame:
+    """The offences against single-row rules and unique keys, from one side's tallies with their ``n_rows``."""
+    return counted.where("n_rows > IF(rule IS NULL, 1, 0)").select(
+        *PARTITION,
+        F.coalesce("rule", F.lit(DUPLICATE_KEY.name)).alias("rule"),
+        F.col("n_rows").alias("n_bad"),
+        F.coalesce("example", _as_json("ts_code", "n_rows")).alias("example"),
     )
 
 
 def check_duplicate_keys(rows: DataFrame) -> DataFrame:
     """All rows that share a code and date; null codes equal each other."""
-    return _repeated_keys(rows.groupBy(*PARTITION, "ts_code").agg(F.count("*").alias("n_rows")))
-
-
-def _repeated_keys(counted: DataFrame) -> DataFrame:
+    counted = rows.groupBy(*PARTITION, "ts_code").agg(F.count("*").alias("n_rows"))
     return _offences(counted.where("n_rows > 1"), DUPLICATE_KEY, _as_json("ts_code", "n_rows"), "n_rows")
 
 
@@ -119,11 +143,6 @@ def pair_factors(factors: DataFrame, bars: DataFrame) -> DataFrame:
     return side_by_side({"factors": (factors, ["adj_factor"]), "bars": (bars, ["close"])}, by=["table_name"])
 
 
-def check_repeated_factors(pairs: DataFrame) -> DataFrame:
-    """:func:`check_duplicate_keys` for factors, from the counts that pairing has made anyway."""
-    return _repeated_keys(pairs.withColumnRenamed("n_factors", "n_rows"))
-
-
 def check_factor_jumps(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Factors that differ by more than ``threshold`` from a positive one on the code's previous row."""
     previous = F.lag("adj_factor").over(Window.partitionBy("ts_code", "table_name").orderBy("trade_date"))

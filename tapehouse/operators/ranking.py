@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.logic import holds
+from tapehouse.functions.text import quoted
 from tapehouse.session import materialize
 
 # One task may sort this many rows.
@@ -64,7 +65,7 @@ def _cutoff_bins(contestants: DataFrame, shares: Mapping[str, float]) -> DataFra
     )
 
 
-def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add the ascending ``rank`` by ``order`` within each of a bounded number of groups, however large they are.
 
     Range partitioning cuts a group, and even a run of tied values, into even slices. A rank is then
@@ -83,4 +84,5 @@ def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str
         .agg(F.count("*").alias("slice_size"), F.max("position").alias("last_position"))
         .select(*group, "slice", (through - F.col("last_position")).alias("shift"))
     )
-    return placed.join(F.broadcast(shifts), [*group, "slice"]).selectExpr(*rows.columns, "position + shift AS rank")
+    shifted = placed.join(F.broadcast(shifts), [*group, "slice"])
+    return shifted.selectExpr(*map(quoted, rows.columns), "position + shift AS rank")

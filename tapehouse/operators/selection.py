@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import DateRange
 from tapehouse.functions.text import as_list, quoted
+from tapehouse.operators.ranking import MAX_ROWS_PER_SORT, rank_large_groups
 
 
 def known_columns(rows: DataFrame, names: str | Iterable[str], role: str = "fields") -> list[str]:
@@ -54,18 +55,28 @@ def filter_dates(
 
 
 def ordered_page(
-    rows: DataFrame, order: Sequence[str], limit: int | None = None, offset: int | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    limit: int | None = None,
+    offset: int | None = None,
+    max_rows_per_sort: int = MAX_ROWS_PER_SORT,
 ) -> DataFrame:
     """Sort with nulls last, skip ``offset`` rows and keep ``limit``. A key like ``-name`` is descending.
 
     A page is planned as a per-partition top-k, not as a full sort. Without a limit the skipped rows
-    are subtracted instead, because Spark would move all the remaining rows to one task.
+    are subtracted instead, because Spark would move all the remaining rows to one task. A page that ends
+    beyond what one task may sort is cut from ranks that many tasks work out.
     """
     if min(limit or 0, offset or 0) < 0:
         raise ValueError("limit and offset must not be negative")
     keys = [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
+    skipped = offset or 0
+    if skipped + (limit or 0) > max_rows_per_sort:
+        place = F.col("rank") - skipped
+        page = rank_large_groups(rows, [], keys).where(place > 0 if limit is None else place.between(1, limit))
+        return page.orderBy("rank").drop("rank")
     if limit is not None:
-        return rows.orderBy(*keys).offset(offset or 0).limit(limit)
+        return rows.orderBy(*keys).offset(skipped).limit(limit)
     if offset:
         rows = rows.exceptAll(rows.orderBy(*keys).limit(offset))
     return rows.orderBy(*keys)

@@ -8,18 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import format_day, parse_day
-from tapehouse.functions.logic import decode, holds
-from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, side_by_side, union_shards
+from tapehouse.functions.logic import holds, labels_where
+from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, side_by_side
 from tapehouse.operators.calendar import all_days
-from tapehouse.operators.indices import join_index_members
+from tapehouse.operators.indices import attach_indices
 from tapehouse.operators.ranking import flag_smallest
-from tapehouse.session import materialize
+from tapehouse.session import stored
 
 RESEARCH_POOL = "univ_research_base"
 TRADE_POOL = "univ_trade_base"
@@ -195,7 +194,7 @@ def universe_detail(
     The stocks are those of the master, whatever their status. One without a market value is in no
     pool and moves nobody's rank, so unless ``every_stock`` is asked for it has no row that day.
 
-    The rows are checkpointed, so any number of pools can be cut from them without reading the inputs again.
+    The rows are stored, so the inputs are read once and the search for cut-offs reads only the columns it needs.
     """
     listing = {"listed_on": parse_day("list_date"), "delisted_on": parse_day("delist_date")}
     stocks = flag_common_share(inputs.master).withColumns(listing).select("ts_code", "industry", "is_common", *listing)
@@ -213,7 +212,7 @@ def universe_detail(
     carried = [name for _, values in inputs.carried.values() for name in values]
     flags = [flag for flag in FLAGS if flag in section.columns]
     kept = section.select(*CODE_AND_DATE, "close", "total_mv", "pb", "industry", *carried, *flags)
-    return flag_cap_floor(materialize(kept), rules)
+    return flag_cap_floor(stored(kept, "pool-conditions"), rules)
 
 
 def research_universe(detail: DataFrame) -> DataFrame:
@@ -221,20 +220,15 @@ def research_universe(detail: DataFrame) -> DataFrame:
     return detail.where(_IN_RESEARCH)
 
 
-def trade_universe(detail: DataFrame) -> DataFrame:
-    """Research stocks that could be traded on the day: not suspended, not locked, and a little larger."""
-    return detail.where(_IN_TRADE)
+def is_tradable() -> Column:
+    """Whether a stock is fit for research and could be traded: not suspended, not locked, and a little larger."""
+    return F.expr(_IN_TRADE)
 
 
-def smallcap_universe(detail: DataFrame, share: float = DEFAULT_RULES.smallcap_share) -> DataFrame:
-    """The smallest ``share`` of each day's tradable stocks, rounded down."""
-    return flag_smallest(trade_universe(detail), "total_mv", {"is_small": share}).where("is_small").drop("is_small")
-
-
-def index_universes(detail: DataFrame, weights: DataFrame, days: DataFrame) -> DataFrame:
-    """Tradable stocks that a pool index's latest snapshot holds, with the pool as ``universe``."""
-    members = join_index_members(trade_universe(detail).select(*CODE_AND_DATE), weights, days)
-    return members.select("trade_date", decode("index_code", INDEX_POOLS).alias("universe"), "ts_code")
+def flag_smallcap(detail: DataFrame, share: float = DEFAULT_RULES.smallcap_share) -> DataFrame:
+    """Add ``is_small``: whether the stock is among the smallest ``share`` of the day's tradable ones, rounded down."""
+    competing = detail.withColumn("tradable_mv", F.when(is_tradable(), F.col("total_mv")))
+    return flag_smallest(competing, "tradable_mv", {"is_small": share}).drop("tradable_mv")
 
 
 def pool_members(
@@ -244,17 +238,17 @@ def pool_members(
     pools: Sequence[str] = POOLS,
     rules: PoolRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The members of ``pools`` as ``trade_date, universe, ts_code``."""
-    selections = {
-        RESEARCH_POOL: research_universe,
-        TRADE_POOL: trade_universe,
-        SMALLCAP_POOL: partial(smallcap_universe, share=rules.smallcap_share),
-    }
-    parts = [
-        select(detail).select("trade_date", F.lit(pool).alias("universe"), "ts_code")
-        for pool, select in selections.items()
-        if pool in pools
-    ]
+    """The members of ``pools`` as ``trade_date, universe, ts_code``.
+
+    Every pool lies within the research pool. Once the cut-offs are known, one pass names all pools of each of its rows.
+    An index pool holds the tradable stocks in that index's latest snapshot.
+    """
+    candidates = research_universe(detail)
+    conditions = {RESEARCH_POOL: F.lit(True), TRADE_POOL: is_tradable(), SMALLCAP_POOL: F.col("is_small")}
+    conditions |= {pool: is_tradable() & F.array_contains("indices", index) for index, pool in INDEX_POOLS.items()}
+    if SMALLCAP_POOL in pools:
+        candidates = flag_smallcap(candidates, rules.smallcap_share)
     if indices := [index for index, pool in INDEX_POOLS.items() if pool in pools]:
-        parts.append(index_universes(detail, weights.where(F.col("index_code").isin(indices)), days))
-    return union_shards(parts)
+        candidates = attach_indices(candidates, weights.where(F.col("index_code").isin(indices)), days)
+    names = labels_where({pool: conditions[pool] for pool in pools})
+    return candidates.select("trade_date", F.explode(names).alias("universe"), "ts_code")

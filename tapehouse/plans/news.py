@@ -22,7 +22,7 @@ def _fetched(spark: SparkSession, folder: str) -> DataFrame:
 
 def _new_archive(spark: SparkSession, folder: str) -> str:
     fetched, archive = _fetched(spark, folder), scratch_folder(spark, "archive")
-    archive_raw(fetched, archive, fetched.count())
+    archive_raw(fetched, archive)
     return archive
 
 
@@ -86,7 +86,7 @@ def query_news_flashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_news_titles(spark: SparkSession, folder: str) -> DataFrame:
     """All stories whose title mentions ETFs."""
-    matches = news_search.search_titles(as_loaded(spark, folder).read("news_items"), "etf")
+    matches = news_search.search_fetched(_fetched(spark, folder), "etf")
     return matches.select("news_id", "api", "src", "pub_time", "title")
 
 

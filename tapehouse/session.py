@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import CancelledError, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
+from threading import Event
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,9 +25,14 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-# On one machine, fixed costs dominate: surplus tasks, jobs that list folders, recompiling and describing plans.
+_SHARED_FAILURE: ContextVar[Event | None] = ContextVar("shared_failure", default=None)
+
+_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+# On one machine, fixed costs dominate: surplus tasks, opening and listing folders, recompiling and describing plans.
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -33,7 +42,7 @@ _LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the launcher's choice applies; a local one is tuned for that."""
-    builder = SparkSession.builder.appName("tapehouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tapehouse").config(map=_SETTINGS)
     if master is not None:
         builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=settings or {}).getOrCreate()
@@ -67,6 +76,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder and read them from there.
+
+    The table outlives any executor. Unlike a checkpoint, it is compressed, its columns can be pruned and
+    Spark knows its true size, so a join broadcasts it only if it is small.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers also find this library where the session found it, so that a checkout needs no install."""
+    environment = spark.sparkContext.environment
+    places = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, places)))
+
+
 def across_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that are small but stand for much work, which partitioning by size cannot know."""
     spark = rows.sparkSession
@@ -86,8 +113,36 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
     After a failure no further item starts; those under way finish, then the failure is raised.
     """
+    failed = _SHARED_FAILURE.get() or Event()
+
+    def run(item: Item) -> Result:
+        if failed.is_set():
+            raise CancelledError
+        try:
+            return job(item)
+        except Exception:
+            failed.set()
+            raise
+
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        for unfinished in wait(futures, return_when=FIRST_EXCEPTION).not_done:
-            unfinished.cancel()
-    return [future.result() for future in futures if not future.cancelled()]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item) for item in items]
+    if errors := [error for future in futures if (error := future.exception())]:
+        raise min(errors, key=lambda error: isinstance(error, CancelledError))
+    return [future.result() for future in futures]
+
+
+@contextmanager
+def stopping_together() -> Iterator[None]:
+    """Let a failure in any enclosed :func:`run_concurrently`, however deeply nested, stop all of them."""
+    token = _SHARED_FAILURE.set(Event())
+    try:
+        yield
+    finally:
+        _SHARED_FAILURE.reset(token)
+
+
+def give_up_after_failure() -> None:
+    """End this job if another that it stops together with has failed. Jobs call this before they begin to write."""
+    failed = _SHARED_FAILURE.get()
+    if failed is not None and failed.is_set():
+        raise CancelledError

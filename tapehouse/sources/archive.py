@@ -23,12 +23,12 @@ _SCHEMA = """seq bigint, run_id bigint, fetched_at timestamp_ntz, win_start stri
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def archive_raw(fetched: DataFrame, folder: str, n_rows: int | None = None) -> None:
+def archive_raw(fetched: DataFrame, folder: str) -> None:
     """Append fetched stories to folders by feed, source and requested day. Empty requests leave nothing."""
     lines = fetched.where("pub_time IS NOT NULL").select(
         *_ENVELOPE, F.struct(*_STORY).alias("row"), "api", "src", wall_clock_day("win_start").alias("day")
     )
-    writer = spread_over_folders(lines, _FOLDERS, n_rows).write.partitionBy(*_FOLDERS)
+    writer = spread_over_folders(lines, _FOLDERS).write.partitionBy(*_FOLDERS)
     writer.options(**_FORMAT).json(folder, mode="append", compression="gzip")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +71,22 @@ class TableSource(ABC):
         """The bars of a minute table whose own time falls on ``days``, whichever day they were requested for."""
         return self.read(name).where(days.covers_moment("datetime"))
 
-    def news_items(self, feed: str, days: DateRange) -> DataFrame:
-        """The items of a news feed that were published on ``days``."""
+    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
+        """The items of a news feed published on ``days``. Any whose title lacks ``keyword`` may be left out."""
         return self.read("news_items", keys=[feed]).where(published_on(days))
 
     def tolerant(self) -> TableSource:
         """This source for use by checks, which must go on past the faults that they report."""
         return self
 
-    def inspect(self, names: Sequence[str], dates: DateRange, expected: DataFrame) -> DataFrame:
+    def inspect(
+        self, names: Sequence[str], dates: DateRange, expected: DataFrame, scanned: DataFrame | None = None
+    ) -> DataFrame:
         """What there is for each ``expected`` ``table_name`` and ``trade_date``, all within ``dates``.
 
         Adds ``has_table``, an ``error`` if the date cannot be read, its ``n_rows`` (null if it is
-        absent or unreadable), and the required ``missing_columns``.
+        absent or unreadable), and the required ``missing_columns``. A caller that has read every column
+        of the tolerant source passes each date's ``n_rows`` as ``scanned``, which saves reading them again.
         """
         available = [name for name in names if self.has(name)]
 
@@ -92,10 +95,11 @@ class TableSource(ABC):
             return name, name in available, None, [c for c in table_named(name).required if c not in present]
 
         schema = "table_name string, has_table boolean, error string, missing_columns array<string>"
-        rows = self.tolerant().stack(available, dates) if available else expected.limit(0)
-        sizes = rows.groupBy("table_name", "trade_date").agg(F.count("*").alias("n_rows"))
+        if scanned is None:
+            rows = self.tolerant().stack(available, dates) if available else expected.limit(0)
+            scanned = rows.groupBy("table_name", "trade_date").agg(F.count("*").alias("n_rows"))
         described = expected.join(literal_rows(self.spark, map(describe, names), schema), "table_name")
-        return described.join(sizes, ["table_name", "trade_date"], "left")
+        return described.join(scanned, ["table_name", "trade_date"], "left")
 
     def loaded_dates(self, names: Sequence[str]) -> DataFrame:
         """The ``date`` values that each ``table_name`` holds, possibly repeated."""
@@ -139,21 +143,3 @@ class Frames(TableSource):
 
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
         return cast_columns(self._frames[table.name], table.columns, keep_others=True)
-
-
-class Filtered(TableSource):
-    """Another source with one filter applied to the rows of all its tables."""
-
-    def __init__(self, source: TableSource, keep: Callable[[DataFrame], DataFrame]):
-        super().__init__(source.spark)
-        self._source = source
-        self._keep = keep
-
-    def has(self, name: str) -> bool:
-        return self._source.has(name)
-
-    def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
-        return self._keep(self._source.read(table.name, dates, keys))
-
-    def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
-        return self._keep(self._source.stack(names, dates))

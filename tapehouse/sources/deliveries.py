@@ -37,7 +37,8 @@ from tapehouse.operators.calendar import monday_of
 from tapehouse.operators.conform import cast_columns, conform, require_columns
 from tapehouse.operators.financials import accepted_responses, replace_window, response_records
 from tapehouse.operators.minutes import normalize_minute_bars
-from tapehouse.operators.news import observe, upsert_news
+from tapehouse.operators.news import observe, published_on, upsert_news
+from tapehouse.operators.news_search import search_fetched
 from tapehouse.session import materialize
 from tapehouse.sources import files
 from tapehouse.sources.base import TableSource, narrow
@@ -66,6 +67,7 @@ class Deliveries(TableSource):
         self._folder = folder
         self._datasets = dict(datasets or {})
         self._requires_columns = True
+        self._arrival_days = ALL_DATES
 
     @classmethod
     def of_feeds(cls, spark: SparkSession, rows: DataFrame, names: Sequence[str]) -> Deliveries:
@@ -79,6 +81,12 @@ class Deliveries(TableSource):
         twin._requires_columns = False
         return twin
 
+    def as_of(self, day: str) -> Deliveries:
+        """These deliveries as they stood at the end of a day. Rows that carry no arrival time are always there."""
+        twin = copy(self)
+        twin._arrival_days = DateRange(end=day)
+        return twin
+
     def _path(self, dataset: str) -> str:
         return f"{self._folder}/{dataset}.parquet"
 
@@ -100,7 +108,9 @@ class Deliveries(TableSource):
             # Minute deliveries gain columns over time, so no single file's schema will do.
             merge_schema = dataset in ("minute_bars", *MINUTE_BARS)
             self._datasets[dataset] = self.spark.read.parquet(self._path(dataset), mergeSchema=merge_schema)
-        return self._datasets[dataset]
+        rows = self._datasets[dataset]
+        is_cut_off = self._arrival_days != ALL_DATES and "fetched_at" in rows.columns
+        return rows.where(self._arrival_days.covers_moment("fetched_at")) if is_cut_off else rows
 
     def feed(self, name: str) -> DataFrame:
         """The rows meant for one table, as delivered. For a financial table these are responses."""
@@ -195,6 +205,12 @@ class AsLoaded(TableSource):
             return first_deliveries(self._deliveries.stack(names, dates), ["table_name", *unit])
         return super().stack(names, dates)
 
+    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
+        self._available("news_items")
+        fetched = self._deliveries.dataset(NEWS_DATASET)
+        items = search_fetched(fetched, keyword) if keyword else upsert_news(None, observe(fetched))
+        return items.where((F.col("api") == feed) & published_on(days))
+
     def tolerant(self) -> AsLoaded:
         return AsLoaded(self._deliveries.tolerant())
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tapehouse.functions.dates import DateRange
 
+# Hadoop collapses repeated slashes, so no path holds this.
+_SEPARATOR = "\n////"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -21,10 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern. They leave the JVM as one text, not with a call for each."""
     filesystem, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    if not (found := filesystem.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR).split(_SEPARATOR)
 
 
 def partition_paths(spark: SparkSession, folder: str, patterns: Mapping[str, str]) -> list[str]:
@@ -35,8 +43,8 @@ def partition_paths(spark: SparkSession, folder: str, patterns: Mapping[str, str
     levels = [f"{level}={pattern}" for level, pattern in patterns.items()]
     depth = max((place for place, pattern in enumerate(patterns.values(), 1) if pattern != "*"), default=0)
     if depth:
-        return list(matches(spark, "/".join([folder, *levels[:depth]])))
-    return [folder] if any(matches(spark, "/".join([folder, *levels[:1]]))) else []
+        return matches(spark, "/".join([folder, *levels[:depth]]))
+    return [folder] if matches(spark, "/".join([folder, *levels[:1]])) else []
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -51,6 +59,37 @@ def make_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's content; empty if a write that was cut short left it at odds with its checksum."""
+    filesystem, location = _locate(spark, path)
+    try:
+        with closing(filesystem.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return ""
+        raise
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a newly written folder its final name, so that all its files appear at once."""
+    filesystem, location = _locate(spark, staged)
+    if not filesystem.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"could not rename {staged} to {path}")
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as Arrow's file systems name it."""
+    return re.sub(r"^s3[an]:", "s3:", qualified(spark, path))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     filesystem, location = _locate(spark, path)

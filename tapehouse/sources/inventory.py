@@ -7,8 +7,7 @@ self-contained, so executors need not have this package installed.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,10 +23,6 @@ _HIDDEN_PREFIXES = (".", "_")
 _FOLDER = {"root": pa.string(), "folder": pa.string()}
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, path))
-
-
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
     """The visible folders directly under ``root``, as ``root`` and ``folder``."""
 
@@ -42,7 +37,7 @@ def list_folders(spark: SparkSession, root: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(found, pa.schema(_FOLDER))
 
-    roots = literal_rows(spark, [(_arrow_uri(spark, root),)], "root string")
+    roots = literal_rows(spark, [(files.arrow_uri(spark, root),)], "root string")
     return roots.mapInArrow(children, "root string, folder string")
 
 
@@ -90,15 +85,24 @@ def open_data_files(listing: DataFrame, read_pages: bool = True) -> DataFrame:
             return {**file, "error": f"{file['path']}: {error}"}
 
     def descriptions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({**_FOLDER, "n_rows": pa.int64(), "columns": pa.list_(pa.string()), "error": pa.string()})
+        sizes = {"n_bytes": pa.int64(), "n_rows": pa.int64()}
+        schema = pa.schema({**_FOLDER, **sizes, "columns": pa.list_(pa.string()), "error": pa.string()})
         for batch in batches:
             yield pa.RecordBatch.from_pylist([describe(file) for file in batch.to_pylist()], schema)
 
     return across_all_cores(listing).mapInArrow(
-        descriptions, "root string, folder string, n_rows bigint, columns array<string>, error string"
+        descriptions, "root string, folder string, n_bytes bigint, n_rows bigint, columns array<string>, error string"
     )
 
 
+def measure_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    """Per ``folder`` under ``root``, from footers alone: ``n_rows``, ``n_bytes``, and an ``error`` if a file is bad."""
+    uri = files.arrow_uri(spark, root)
+    listing = list_data_files(literal_rows(spark, [(uri, folder) for folder in folders], "root string, folder string"))
+    totals = ("sum(n_rows) AS n_rows", "sum(n_bytes) AS n_bytes", "min(error) AS error")
+    return open_data_files(listing, read_pages=False).groupBy("folder").agg(*map(F.expr, totals))
+
+
 def inspect_partitions(locations: Mapping[Table, str], expected: DataFrame, read_pages: bool = True) -> DataFrame:
     """What the files under each table's location say about every expected ``table_name`` and ``trade_date``.
 
@@ -109,7 +113,7 @@ def inspect_partitions(locations: Mapping[Table, str], expected: DataFrame, read
 
     def describe(table: Table) -> tuple:
         in_files = [name for name in table.required if name not in table.partition_by]
-        return table.name, _arrow_uri(spark, locations[table]), files.exists(spark, locations[table]), in_files
+        return table.name, files.arrow_uri(spark, locations[table]), files.exists(spark, locations[table]), in_files
 
     schema = "table_name string, root string, has_table boolean, required array<string>"
     described = F.broadcast(literal_rows(spark, map(describe, locations), schema))

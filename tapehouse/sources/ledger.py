@@ -1,7 +1,8 @@
 """The warehouse's record of its own loads: cursors and manifests.
 
-Jobs write data first, the manifest next and the cursor last. Whatever the ledger claims is therefore
-stored, and a job that stopped in between repeats at most its last write.
+Jobs note in the manifest what they are about to write, then write the data, mark it as written and move the
+cursor last. Whatever the ledger calls finished is therefore stored, and after a stop it tells which of the
+files found are complete.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
-from tapehouse.operators.progress import FAILED, NO_KEY, advance_cursors, load_status, update_manifest
+from tapehouse.operators.progress import NO_KEY, advance_cursors, is_finished, load_status, update_manifest
 from tapehouse.session import literal_rows
 from tapehouse.sources.warehouse import Warehouse
 
@@ -63,7 +64,8 @@ class Ledger:
 
     def advance(self, names: Sequence[str], completed: DataFrame) -> None:
         """Move the cursors of the tables ``names`` forward to ``completed``: ``table_name, key, last_date``."""
-        self._store.write_partitions("cursors", advance_cursors(self._store.scan("cursors", keys=names), completed))
+        cursors = advance_cursors(self._store.scan("cursors", keys=names), completed)
+        self._store.commit_partitions("cursors", cursors, [(name,) for name in names])
 
     def status(self, names: Sequence[str]) -> DataFrame:
         """The ``last_date`` of each of these tables; null for one that was never loaded."""
@@ -76,10 +78,10 @@ class Ledger:
 
     def finished(self, *names: str) -> DataFrame:
         """The manifest entries of these tables that need no further attempt."""
-        return self.manifest(*names).where(F.col("status") != FAILED)
+        return self.manifest(*names).where(is_finished())
 
     def record(self, name: str, entries: DataFrame) -> None:
         """Upsert manifest entries: ``date``, ``status``, a ``key`` if the table has one, and any counts."""
         key = F.col("key") if "key" in entries.columns else F.lit(NO_KEY)
         named = entries.withColumns({"table_name": F.lit(name), "key": key})
-        self._store.write_partitions("manifest", update_manifest(self.manifest(name), named))
+        self._store.commit_partitions("manifest", update_manifest(self.manifest(name), named), [(name,)])

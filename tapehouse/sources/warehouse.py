@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named
-from tapehouse.functions.dates import ALL_DATES, DateRange
+from tapehouse.catalog.table import as_schema
+from tapehouse.functions.dates import ALL_DATES, NO_YEAR, DateRange, year_of
+from tapehouse.functions.text import quoted
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import cast_columns
 from tapehouse.operators.news import UNKNOWN_DAY, published_on
-from tapehouse.operators.progress import FAILED
+from tapehouse.operators.progress import is_finished
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
 from tapehouse.sources.base import TableSource, narrow
+from tapehouse.sources.commits import SLOT, Commit, read_commit, write_commit
 from tapehouse.sources.inventory import inspect_partitions
 
-BUCKET = "bucket"
-
-# Any one task can write this many rows, so skew among their folders does not matter.
-SMALL_WRITE_ROWS = 500_000
+BUCKET, RANGE_YEAR = "bucket", "range_year"
 
 _EDITION_PREFIX = "edition-"
 _COMPLETE_MARKER = "_COMPLETE"
@@ -33,11 +37,22 @@ def bucket_of(table: Table) -> Column:
     return (F.crc32(table.key_column) % table.buckets).cast("int")
 
 
+def with_folder_levels(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the columns that only name a row's folder, if the table has any."""
+    return rows.withColumns({BUCKET: bucket_of(table), RANGE_YEAR: year_of(table.date_column)} if table.buckets else {})
+
+
+def lies_in(table: Table, partitions: Iterable[tuple]) -> Column:
+    """Whether a row is in one of these partitions, each given by its folders' values."""
+    return _is_among(table, table.partition_by, (_path_of(table, partition) for partition in partitions))
+
+
 class Warehouse(TableSource):
     """Tables stored under ``root``, on any file system that Spark can reach.
 
     Dated and keyed tables are Hive-partitioned folders. A write stages its files and then swaps only
-    the partitions it has rows for, so a failed write leaves the old data. A table that is replaced
+    the partitions it has rows for. Mirrors, stream state and the ledger are rewritten from their own
+    content, so they change by commit (see :mod:`~tapehouse.sources.commits`). A table that is replaced
     whole gets a new numbered edition, which counts once it is complete; older editions stay.
     Each table must have a single writer at a time.
     """
@@ -48,6 +63,7 @@ class Warehouse(TableSource):
         super().__init__(spark)
         self.root = str(root).rstrip("/")
         self._skip_corrupt_files = skip_corrupt_files
+        self._held_back: dict[str, list[Commit]] | None = None
 
     @property
     def reports_folder(self) -> str:
@@ -80,7 +96,7 @@ class Warehouse(TableSource):
         table = self._available(name)
         return _as_served(self._open(table, {"trade_date": files.any_day_of(days)}), table)
 
-    def news_items(self, feed: str, days: DateRange) -> DataFrame:
+    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
         folders = {"api": feed, "pub_day": files.any_day_of(days, UNKNOWN_DAY)}
         return self._open(self._available("news_items"), folders).where(published_on(days))
 
@@ -93,6 +109,14 @@ class Warehouse(TableSource):
         """Like :meth:`scan`, for the partitions that have one of ``values`` at a folder level."""
         return self._open(table_named(name), {level: files.any_of(values)}).where(F.col(level).isin(list(values)))
 
+    def stored_units(self, name: str, dates: DateRange) -> dict[str, tuple[str, ...]]:
+        """The folders of a dated table's load units within a range, relative to the table, with each unit's values."""
+        table = table_named(name)
+        patterns = dict.fromkeys(table.load_unit, "*") | _folder_patterns(table, dates, None)
+        pattern = "/".join([self.location(name), *(f"{level}={value}" for level, value in patterns.items())])
+        units = (path.split("/")[-len(patterns) :] for path in files.matches(self.spark, pattern))
+        return {"/".join(levels): tuple(unquote(level.partition("=")[2]) for level in levels) for levels in units}
+
     def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, list[str]] | None:
         """A reader and the paths of the partitions that match a pattern per folder level, if there are any."""
         folder = self.location(table.name)
@@ -102,15 +126,40 @@ class Warehouse(TableSource):
         return self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files), paths
 
     def _open(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        if table.has_slots:
+            return self._open_committed(table, patterns)
         if (found := self._find(table, patterns)) is None:
-            return literal_rows(self.spark, [], f"{table.schema}, {BUCKET} int" if table.buckets else table.schema)
+            return literal_rows(self.spark, [], table.schema)
         reader, paths = found
         if not table.open_schema:
-            return reader.schema(table.schema).parquet(*paths).selectExpr(*table.stored_columns)
+            return reader.schema(table.schema).parquet(*paths).selectExpr(*map(quoted, table.stored_columns))
         # Without a declared schema, Spark takes the days in folder names for numbers.
-        days = {level: F.lpad(F.col(level).cast("string"), 8, "0") for level in table.partition_by if level != BUCKET}
+        days = {level: F.lpad(F.col(level).cast("string"), 8, "0") for level in table.partition_by}
         return reader.parquet(*paths, mergeSchema=True).withColumns(days)
 
+    def _open_committed(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        """The slots in use. The others are pruned like any partition, and the commits give the schema."""
+        reader, paths = self._find(table, patterns) or (None, [])
+        owners = [table.name]
+        if _is_kept_per_table(table):
+            pattern = f"{self.location(table.name)}/table_name={patterns.get('table_name', '*')}"
+            owners = [folder.rpartition("=")[2] for folder in files.matches(self.spark, pattern)]
+        commits = [read_commit(self.spark, self._commit_record(owner)) for owner in owners]
+
+        # An open table may declare hundreds of columns. Those that no load has brought are not carried around.
+        columns = {name: table.stored_columns[name] for name in table.required_on_delivery}
+        columns |= {BUCKET: "int", RANGE_YEAR: "string"} if table.buckets else {}
+        for commit in commits:
+            columns |= commit.columns.get(table.name, {})
+        if not paths:
+            return literal_rows(self.spark, [], as_schema(columns))
+        in_use = [f"{path}/{slot}" for commit in commits for path, slot in commit.slots.items() if slot is not None]
+        slots = reader.schema(as_schema(columns | {SLOT: "int"})).parquet(*paths)
+        return slots.where(_is_among(table, [*table.partition_by, SLOT], in_use)).selectExpr(*map(quoted, columns))
+
+    def _commit_record(self, owner: str) -> str:
+        return f"{self.root}/_commits/{owner}"
+
     def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
         table = table_named(name)
         if (found := self._find(table, _folder_patterns(table, dates, None))) is None:
@@ -119,60 +168,91 @@ class Warehouse(TableSource):
         return reader.parquet(*paths, mergeSchema=True).columns
 
     def inspect(
-        self, names: Sequence[str], dates: DateRange, expected: DataFrame, read_pages: bool = True
+        self, names: Sequence[str], dates: DateRange, expected: DataFrame, scanned: DataFrame | None = None
     ) -> DataFrame:
-        """As for any source, but from the files themselves; without ``read_pages``, from their footers alone."""
-        return inspect_partitions({table_named(name): self.location(name) for name in names}, expected, read_pages)
+        """As for any source, but from the files themselves.
 
-    def loaded_dates(self, names: Sequence[str]) -> DataFrame:
-        return self.scan("manifest", keys=names).where(F.col("status") != FAILED).select("table_name", "date")
+        With ``scanned``, only footers are read: a tolerant scan stops at a damaged page, so it comes up short there.
+        """
+        locations = {table_named(name): self.location(name) for name in names}
+        found = inspect_partitions(locations, expected, read_pages=scanned is None)
+        if scanned is None:
+            return found
+        shortfall = F.expr("nullif(n_rows - coalesce(n_scanned, 0), 0)")
+        damage = F.concat(shortfall, F.lit(" rows lie in or after damaged pages"))
+        verdict = {"error": F.coalesce("error", damage), "n_rows": F.when(shortfall.isNull(), F.col("n_rows"))}
+        compared = found.join(scanned.withColumnRenamed("n_rows", "n_scanned"), ["table_name", "trade_date"], "left")
+        return compared.withColumns(verdict).drop("n_scanned")
 
-    def stored_bytes(self, name: str) -> DataFrame:
-        """The ``n_bytes`` of each stored ``date`` of a dated table, from the file listing alone."""
-        if not self.has(name):
-            return literal_rows(self.spark, [], "date string, n_bytes bigint")
-        listing = self.spark.read.load(self.location(name), "binaryFile", recursiveFileLookup=True)
-        date = F.regexp_extract("path", f".*/{table_named(name).date_column}=([0-9]+)/", 1)
-        return listing.groupBy(date.alias("date")).agg(F.sum("length").alias("n_bytes"))
+    def loaded_dates(self, names: Sequence[str]) -> DataFrame:
+        return self.scan("manifest", keys=names).where(is_finished()).select("table_name", "date")
 
     def create(self, name: str) -> None:
         """Make a partitioned table available, without rows if it has none yet."""
         files.make_folder(self.spark, self.location(name))
 
-    def write_snapshot(self, name: str, rows: DataFrame, n_rows: int | None = None) -> None:
+    def write_snapshot(self, name: str, rows: DataFrame) -> None:
         """Replace a table whole. Readers see the old edition until the new one is complete."""
         table, folder = table_named(name), f"{self.root}/{name}"
         if not table.has_editions:
             raise ValueError(f"table {name} is written by partition, not replaced whole")
         edition = _edition_folder(folder, max(self._edition_numbers(folder), default=0) + 1)
-        self._writer(table, rows, n_rows).parquet(edition, mode="errorifexists")
+        _writer(table, rows).parquet(edition, mode="errorifexists")
         files.make_marker(self.spark, f"{edition}/{_COMPLETE_MARKER}")
 
-    def write_partitions(self, name: str, rows: DataFrame, n_rows: int | None = None) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others alone.
-
-        ``n_rows``, if known, lets a small write use more tasks than its size alone would earn.
-        """
+    def write_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into and leave all others alone."""
         table = table_named(name)
-        if not table.partition_by:
-            raise ValueError(f"table {name} has no partitions")
+        if not table.partition_by or table.has_slots:
+            raise ValueError(f"table {name} is replaced whole or by commit")
         if table.has_editions and not self.has(name):
-            self.write_snapshot(name, rows, n_rows)
+            self.write_snapshot(name, rows)
         else:
-            writer = self._writer(table, rows, n_rows).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.location(name), mode="overwrite")
+            _writer(table, rows).parquet(self.location(name), mode="overwrite")
 
-    def rebuild_partitions(
-        self, name: str, rows: DataFrame, emptied: DataFrame, dates: DateRange, n_rows: int | None = None
+    def commit_partitions(
+        self, name: str, rows: DataFrame, filled: Sequence[tuple] = ((),), emptied: Sequence[tuple] = ()
     ) -> None:
-        """Like :meth:`write_partitions`, and also clear the ``emptied`` partitions within ``dates``.
+        """Replace the ``filled`` partitions, which ``rows`` fall into, and clear the ``emptied`` ones, by commit.
+
+        A partition is given by its folders' values. A failure at any point leaves the old data.
+        """
+        table = table_named(name)
+        owners = {_path_of(table, each): each[0] if _is_kept_per_table(table) else name for each in (*filled, *emptied)}
+        before = {owner: read_commit(self.spark, self._commit_record(owner)) for owner in set(owners.values())}
+        slots = {path: before[owners[path]].spare_slot(path) for path in (_path_of(table, each) for each in filled)}
+        if slots:
+            slot = _is_among(table, table.partition_by, filter(slots.get, slots)).cast("int")
+            placed = with_folder_levels(rows, table).withColumn(SLOT, slot)
+            _writer(table, placed).parquet(self.location(name), mode="overwrite")
+        for owner, commit in before.items():
+            columns = {name: {**commit.columns.get(name, {}), **dict(rows.dtypes)}} if table.open_schema else {}
+            self._commit(owner, Commit({path: slots.get(path) for path in owners if owners[path] == owner}, columns))
+
+    @contextmanager
+    def one_commit(self) -> Iterator[Warehouse]:
+        """A view whose commits take effect only when the block succeeds, all at once for a table and its ledger."""
+        view = copy(self)
+        view._held_back = {}
+        yield view
+        for owner, changes in view._held_back.items():
+            self._commit(owner, reduce(Commit.then, changes))
+
+    def _commit(self, owner: str, change: Commit) -> None:
+        if self._held_back is None:
+            write_commit(self.spark, self._commit_record(owner), change)
+        else:
+            self._held_back.setdefault(owner, []).append(change)
+
+    def rebuild_partitions(self, name: str, rows: DataFrame, rebuilt: DataFrame, dates: DateRange) -> None:
+        """Like :meth:`write_partitions`, and also clear those ``rebuilt`` partitions in ``dates`` that get no rows.
 
         Spark leaves a partition alone when it gets no rows, so each one that is stored gets a marker
         row, which reads skip.
         """
         levels = list(table_named(name).partition_by)
-        markers = self.scan(name, dates).select(*levels).distinct().join(emptied, levels, "left_semi")
-        self.write_partitions(name, union_shards([rows, markers]), n_rows)
+        markers = self.scan(name, dates).select(*levels).distinct().join(rebuilt, levels, "left_semi")
+        self.write_partitions(name, union_shards([rows, markers]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -180,27 +260,36 @@ class Warehouse(TableSource):
         if table.has_editions and not self.has(name):
             self.write_snapshot(name, rows)
         else:
-            self._writer(table, rows, None).parquet(self.location(name), mode="append")
+            _writer(table, rows).parquet(self.location(name), mode="append")
 
-    def _writer(self, table: Table, rows: DataFrame, n_rows: int | None) -> DataFrameWriter:
-        """Files are sorted by instrument, so that their statistics let a read of a few codes skip most pages."""
-        if table.buckets:
-            rows = rows.withColumn(BUCKET, bucket_of(table))
-        rows = rows.coalesce(1) if table.is_small else spread_over_folders(rows, table.partition_by, n_rows)
-        if table.code_column:
-            rows = rows.sortWithinPartitions(*table.partition_by, table.code_column)
-        return rows.write.partitionBy(list(table.partition_by))
 
+def spread_over_folders(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together before a partitioned write, but cut a heavy folder into several tasks."""
+    return rows.hint("rebalance", *levels)
 
-def spread_over_folders(rows: DataFrame, levels: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """Bring each folder's rows together before a partitioned write, so that it makes few files.
 
-    Rebalancing cuts a heavy folder into several tasks. It would also merge a small write into one
-    task that opens every folder in turn, so a write known to be small is spread over all cores.
-    """
-    if levels and n_rows is not None and n_rows <= SMALL_WRITE_ROWS:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
-    return rows.hint("rebalance", *levels)
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """Files are sorted by instrument, so that their statistics let a read of a few codes skip most pages."""
+    levels = [*table.partition_by, SLOT] if table.has_slots else list(table.partition_by)
+    rows = rows.coalesce(1) if table.is_small else spread_over_folders(rows, table.partition_by)
+    if table.code_column:
+        rows = rows.sortWithinPartitions(*levels, table.code_column)
+    return rows.write.partitionBy(levels).option("partitionOverwriteMode", "dynamic")
+
+
+def _is_kept_per_table(table: Table) -> bool:
+    """Whether each partition belongs to the table that it is named after, and so shares that table's commits."""
+    return table.key_column == "table_name"
+
+
+def _path_of(table: Table, partition: tuple) -> str:
+    return "/".join(map(str, (table.name, *partition)))
+
+
+def _is_among(table: Table, levels: Sequence[str], paths: Iterable[str]) -> Column:
+    """Whether the table's name and a row's values at these levels make one of the paths, which are plain words."""
+    listed = ", ".join(f"'{path}'" for path in paths if path.partition("/")[0] == table.name)
+    return F.expr(f"concat_ws('/', {', '.join([repr(table.name), *levels])}) IN ({listed})" if listed else "false")
 
 
 def _edition_folder(table_folder: str, number: int) -> str:
@@ -209,6 +298,8 @@ def _edition_folder(table_folder: str, number: int) -> str:
 
 def _folder_patterns(table: Table, dates: DateRange, keys: Sequence[str] | None) -> dict[str, str]:
     patterns = {table.date_column: files.any_day_of(dates)} if table.date_column else {}
+    if table.buckets and dates != ALL_DATES:
+        patterns[RANGE_YEAR] = files.any_of([*(f"{prefix[:4]}*" for prefix in dates.prefixes()), NO_YEAR])
     if keys is not None and table.buckets:
         patterns[BUCKET] = files.any_of(zlib.crc32(key.encode()) % table.buckets for key in keys)
     elif keys is not None:
@@ -219,5 +310,5 @@ def _folder_patterns(table: Table, dates: DateRange, keys: Sequence[str] | None)
 def _as_served(stored: DataFrame, table: Table) -> DataFrame:
     """Stored rows without markers, and with every declared column even if no file has it."""
     if table.open_schema:
-        stored = cast_columns(stored.drop(BUCKET), table.stored_columns, keep_others=True)
+        stored = cast_columns(stored.drop(BUCKET, RANGE_YEAR), table.stored_columns, keep_others=True)
     return stored.where(f"{table.marker_column} IS NOT NULL") if table.marker_column else stored

@@ -1,4 +1,4 @@
-"""Load daily bars, or any other dated tables, as they land, and check each load of bars."""
+"""Load daily bars, or any other dated tables, as they land, and check each load of bars or factors."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.catalog import DAILY_BARS, Load, Table, tables_named
+from tapehouse.catalog import DAILY_BARS, Load, Table, table_named, tables_named
 from tapehouse.catalog.table import as_schema
+from tapehouse.functions.dates import DateRange
 from tapehouse.jobs.dated import load_arrivals
-from tapehouse.jobs.quality import bar_offences
+from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS, bar_offences, bars_to_adjust, factor_load_offences
+from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.quality import PARTITION, to_findings
-from tapehouse.sources import AsLoaded, Deliveries, Warehouse
+from tapehouse.session import literal_rows
+from tapehouse.sources import Deliveries, Warehouse
 from tapehouse.sources.ledger import Ledger
 from tapehouse.streaming.landing import Landing
 
@@ -37,29 +40,52 @@ def stream_load(
 ) -> StreamingQuery:
     """Store the first delivery of each table and date, however late it lands.
 
-    With ``check``, the bars that a batch stored are then checked and the findings added to the table
-    ``load_findings``. Neither a finding nor a failing check stops the load.
+    With ``check``, the bars and factors that a batch stored are then checked and the findings added to the table
+    ``load_findings``. Neither a finding nor a failing check stops the load. Every check gets a row in ``load_checks``,
+    with an ``error`` if it could not run, so that a load without findings is not taken for a clean one.
     """
     tables = tables_named(names)
     if unsuited := [table.name for table in tables if table.load is not Load.DATED]:
         raise ValueError(f"only daily and periodic tables can be streamed, not {', '.join(unsuited)}")
-    checked = [name for name in names if check and name in DAILY_BARS]
+    checked = [name for name in names if check and name in TARGETS]
+    if check and not checked:
+        raise ValueError(f"no quality rules for {', '.join(names)}")
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        deliveries = Deliveries.of_feeds(store.spark, batch, names)
-        load_arrivals(store, deliveries, names, load_id, trading_days_only)
+        load_arrivals(store, Deliveries.of_feeds(store.spark, batch, names), names, load_id, trading_days_only)
         if checked:
-            try:
-                check_load(store, deliveries, checked, load_id)
-            except Exception:
-                logger.exception("the check of load %s failed; its bars are stored", load_id)
+            outcome = [(load_id, ",".join(checked), _try_check(store, checked, load_id))]
+            store.write_partitions("load_checks", literal_rows(store.spark, outcome, table_named("load_checks").schema))
 
     return landing.start(store.spark, landing_schema(tables), load_batch)
 
 
-def check_load(store: Warehouse, deliveries: Deliveries, names: Sequence[str], load_id: str) -> None:
-    """Check the bars that one load stored. The manifest says which, so a replay finds the same ones."""
-    entries = Ledger(store).manifest(*names).where(F.col("load_id") == load_id)
-    stored_dates = entries.selectExpr("table_name", "date AS trade_date")
-    bars = AsLoaded(deliveries).stack(names).join(F.broadcast(stored_dates), PARTITION, "left_semi")
-    store.write_partitions("load_findings", to_findings(bar_offences(bars)).withColumn("load_id", F.lit(load_id)))
+def _try_check(store: Warehouse, names: Sequence[str], load_id: str) -> str | None:
+    """Run a load's check, and give the error if it could not run."""
+    try:
+        check_load(store, names, load_id)
+    except Exception as error:
+        logger.exception("the check of load %s failed; its rows are stored", load_id)
+        return repr(error)
+    return None
+
+
+def check_load(store: Warehouse, names: Sequence[str], load_id: str) -> None:
+    """Check the dates that one load stored. The manifest says which, so a replay finds the same ones."""
+    entries = Ledger(store).finished(*names).where(F.col("load_id") == load_id)
+    loaded, days = entries.agg(F.collect_set("table_name"), F.collect_set("date")).first()
+    if not days:
+        return
+    span, is_loaded_day = DateRange(min(days), max(days)), F.col("trade_date").isin(days)
+    partitions = F.broadcast(entries.selectExpr("table_name", "date AS trade_date"))
+
+    def rows_of(tables: Sequence[str]) -> DataFrame:
+        return store.stack(tables, span).where(is_loaded_day).join(partitions, PARTITION, "left_semi")
+
+    offences = []
+    if bar_tables := [name for name in loaded if name not in FACTOR_TABLES]:
+        offences.append(bar_offences(rows_of(bar_tables)))
+    if factor_tables := [name for name in loaded if name in FACTOR_TABLES]:
+        bars = bars_to_adjust(store, factor_tables, span).where(is_loaded_day)
+        offences.append(factor_load_offences(rows_of(factor_tables), bars))
+    store.write_partitions("load_findings", to_findings(union_shards(offences)).withColumn("load_id", F.lit(load_id)))

@@ -12,7 +12,6 @@ from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS, return_limit
 from tapehouse.operators.adjust import adjusted_closes, return_jumps
 from tapehouse.operators.arrivals import keep_latest
 from tapehouse.operators.conform import cast_columns
-from tapehouse.session import materialize
 from tapehouse.sources import Warehouse
 from tapehouse.streaming.landing import Landing
 
@@ -24,7 +23,8 @@ def stream_return_jumps(store: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch's jumps to the table ``return_jumps``. Bars and factors must land as whole dates, in order.
 
     The table ``last_closes`` remembers each code's last date and adjusted close, and is written after
-    the jumps. Dates up to the remembered one are ignored, so a replay raises no jump twice.
+    the jumps. Dates up to the remembered one are ignored, so a replay raises no jump twice. The table
+    alternates between two slots, so the state takes the same room after any number of batches.
     """
 
     def check_batch(batch: DataFrame, load_id: str) -> None:
@@ -37,9 +37,9 @@ def stream_return_jumps(store: Warehouse, landing: Landing) -> StreamingQuery:
             .join(remembered.selectExpr(*_SERIES, "trade_date AS last_date"), _SERIES, "left")
             .where("last_date IS NULL OR trade_date > last_date")
         )
-        closes = materialize(later.drop("last_date").unionByName(remembered))
+        closes = later.drop("last_date").unionByName(remembered)
         jumps = return_jumps(closes, return_limit(), by=["table_name"])
         store.write_partitions("return_jumps", jumps.withColumn("load_id", F.lit(load_id)))
-        store.write_snapshot("last_closes", keep_latest(closes, _SERIES, "trade_date"))
+        store.commit_partitions("last_closes", keep_latest(closes, _SERIES, "trade_date"))
 
     return landing.start(store.spark, as_schema(LANDED_COLUMNS), check_batch)

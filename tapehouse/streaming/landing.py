@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapehouse.sources import files
+
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -26,8 +29,10 @@ class Landing:
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
 
     def drop(self, rows: DataFrame) -> None:
-        """Add rows to the folder."""
-        rows.write.parquet(self.folder, mode="append")
+        """Add rows to the folder. They are written under a hidden name first, so a stream sees all of them or none."""
+        name = f"drop-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/_{name}")
+        files.publish(rows.sparkSession, f"{self.folder}/_{name}", f"{self.folder}/{name}")
 
     def start(self, spark: SparkSession, schema: str, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Hand each batch of new files to ``handle``, resuming from the checkpoint.
@@ -38,7 +43,8 @@ class Landing:
         def handle_batch(batch: DataFrame, batch_number: int) -> None:
             handle(batch, f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_number}")
 
-        writer = spark.readStream.schema(schema).parquet(self.folder).writeStream.foreachBatch(handle_batch)
+        landed = spark.readStream.schema(schema).parquet(self.folder, recursiveFileLookup=True)
+        writer = landed.writeStream.foreachBatch(handle_batch)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger).start()
 
 

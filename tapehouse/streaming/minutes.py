@@ -27,7 +27,9 @@ def stream_minute_sums(store: Warehouse, landing: Landing) -> StreamingQuery:
     def sum_batch(batch: DataFrame, load_id: str) -> None:
         # Bars without keys are kept here: a delivery that has only those is still its day's first.
         sums = daily_sums(cast_columns(batch, LANDED_COLUMNS), by=["feed", "req_date", "fetched_at"], keep_keyless=True)
-        load_arrivals(store, Frames(store.spark, {"minute_sums": materialize(sums)}), ["minute_sums"], load_id)
+        # The batch's id keeps equal sums apart where a delivery is spread over several batches.
+        sums = materialize(sums.withColumn("batch_id", F.lit(load_id)))
+        load_arrivals(store, Frames(store.spark, {"minute_sums": sums}), ["minute_sums"], load_id)
 
     return landing.start(store.spark, as_schema(LANDED_COLUMNS), sum_batch)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -97,15 +98,31 @@ def data_files(folder: str) -> dict[Path, int]:
 
 
 @contextmanager
-def stopped_before_writing(name: str) -> Iterator[None]:
-    """Expect the enclosed job to stop, as in a crash, when it is about to write the named table."""
-    write = Warehouse.write_partitions
-
-    def stop_or_write(store: Warehouse, table_name: str, *arguments) -> None:
-        if table_name == name:
-            raise RuntimeError("stopped by the test")
-        write(store, table_name, *arguments)
-
-    with mock.patch.object(Warehouse, "write_partitions", stop_or_write):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+def stopped_before_writing(name: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to stop, as in a crash, when it has written a table ``after`` times and does so again."""
+    attempts = count()
+
+    def stopping(write: Callable) -> Callable:
+        def stop_or_write(store: Warehouse, table_name: str, *arguments) -> None:
+            if table_name == name and next(attempts) >= after:
+                raise RuntimeError("stopped by the test")
+            write(store, table_name, *arguments)
+
+        return stop_or_write
+
+    writes = {method: stopping(getattr(Warehouse, method)) for method in ("write_partitions", "commit_partitions")}
+    with mock.patch.multiple(Warehouse, **writes), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the enclosed code."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -171,3 +171,10 @@ def test_unsupported_options_are_refused(market, endpoint, option):
 def test_a_table_that_was_never_loaded_is_an_error(market):
     with pytest.raises(TableNotLoaded, match="opt_basic"):
         market.opt_basic()
+
+
+@pytest.mark.parametrize("limit", [None, 0, 7])
+def test_a_page_too_deep_for_one_task_holds_the_same_rows(limit):
+    rows = frame("a:l b:l", [(number % 5 or None, number) for number in range(60)])
+    deep = ordered_page(rows, ["-a", "b"], limit, offset=45, max_rows_per_sort=10)
+    assert in_order(deep) == in_order(ordered_page(rows, ["-a", "b"], limit, offset=45))

@@ -2,17 +2,23 @@ from __future__ import annotations
 
 import random
 import shutil
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import SparkSession
 
 from tapehouse import Deliveries, MarketData, Warehouse, sync
 from tapehouse.catalog import table_named
 from tapehouse.functions.dates import shift_day
-from tapehouse.jobs.financials import next_requests
+from tapehouse.jobs.financials import load_mirror, next_requests, stock_cursors
 from tapehouse.operators import financials
+from tapehouse.operators.stock_cursors import advance_stock_cursors, compose_steps
 from tapehouse.session import literal_rows
-from tests.builders import deliveries, frame, listed, stopped_before_writing
+from tapehouse.sources import files
+from tests.builders import data_files, deliveries, frame, listed, stopped_before_writing
 
 STOCK, OTHER = "000001.SZ", "600000.SH"
 INCOME = table_named("income")
@@ -90,7 +96,7 @@ def test_the_mirror_and_its_cursors_equal_applying_responses_one_by_one(seed, cu
     history, mirror, cursors = random_history(seed), None, None
     for batch in (responses(*history[:cut]), responses(*history[cut:])):
         mirror = financials.replace_window(mirror, batch, INCOME)
-        cursors = financials.advance_stock_cursors(cursors, batch)
+        cursors = advance_stock_cursors(cursors, batch)
     assert (listed(mirror, "ts_code", "ann_date", "response_seq"), listed(cursors)) == applied_one_by_one(history)
 
 
@@ -101,15 +107,113 @@ def test_the_stored_mirror_replaces_windows_gains_columns_and_can_be_emptied(sto
     assert load(store, history) == [1, 2, 3]
     assert load(store, history, restated) == load(store, history, restated) == [1, 20, 20]
 
-    served = MarketData(store).income(ts_code=STOCK)
-    assert served.columns[len(INCOME.columns) :] == ["extras", "carbon_cost"]
-    assert set(listed(served, "ebit", "rd_exp", "carbon_cost")) == {(None, None, None), (700, None, "12")}
+    assert MarketData(store).income(ts_code=STOCK).columns == [*INCOME.columns, "extras"]
+    served = MarketData(store).income(ts_code=STOCK, fields="ebit,rd_exp,carbon_cost,Odd name")
+    assert set(listed(served)) == {(None, None, None, None), (700, None, "12", "x")}
+    assert listed(store.read("unreadable_numbers"), "seq", "column", "text") == [(2, "rd_exp", "withheld")] * 2
 
     assert load(store, response(3, "20000101", "20241231", [record(None)])) == [1, 20, 20]
     assert listed(store.read("rejected_responses"), "table_name", "seq", "verdict") == [("income", 3, "null_date")]
     assert load(store, response(4, "20000101", "20241231")) == []
 
 
+def test_any_number_of_extras_is_kept_and_declared_columns_are_always_filled(store):
+    extras = [*((f"a{number}", str(number)) for number in range(1500)), ("rd_exp", "5")]
+    load(store, response(1, "20000101", "20241231", [record("20240401", extras=extras), record("20240402")]))
+    market = MarketData(store)
+    assert listed(market.income(a7="7", fields="rd_exp,a1499")) == [(5, "1499")]
+    with pytest.raises(ValueError, match="unknown fields: a1500"):
+        market.income(fields="a1500")
+
+
+def test_an_increment_rewrites_only_the_partitions_that_gain_or_lose_a_record(store):
+    def history(seq, code):
+        return response(seq, "20000101", "20240430", [record(day, 1, code) for day in ("20230401", "20240401")], code)
+
+    load(store, history(1, STOCK), history(2, OTHER))
+    before = data_files(store.location("income"))
+    load(store, response(3, "20240501", "20240501"), response(4, "20240501", "20240501", code=OTHER))
+    assert data_files(store.location("income")) == before
+    assert listed(stock_cursors(store, "income"), "last_date") == ["20240501"] * 2
+
+    assert load(store, response(5, "20240502", "20240502", [record("20240502", 2)])) == [1, 1, 1, 1, 2]
+    ((rewritten, _),) = data_files(store.location("income")).items() ^ before.items()
+    assert "range_year=2024" in rewritten.parts
+    assert all("range_year=2023" in path for path in MarketData(store).income(end_date="20231231").inputFiles())
+
+
+def test_records_with_malformed_dates_are_replaced_like_any_others(store):
+    odd_dates = [record(day) for day in ("201", "20191340", "202x")]
+    assert load(store, response(1, "20000101", "20351231", odd_dates)) == [1, 1, 1]
+    assert load(store, response(2, "20090101", "20200101")) == [1]
+    assert listed(MarketData(store).income(start_date="20290101", end_date="20310101"), "ann_date") == ["202x"]
+
+
+@pytest.mark.parametrize("torn", [False, True])
+def test_a_failure_at_the_commit_leaves_the_old_records_and_cursors(store, torn):
+    load(store, response(1, "20000101", "20221231", [record("20220401", 1)]))
+    load(store, response(2, "20230101", "20231231", [record("20230401", 2)]))
+    restated = response(3, "20000101", "20241231", [record("20230401", 20)])
+
+    def fail(spark, path, text):
+        if torn:
+            Path(path).write_text(text[:40])
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(files, "write_text", fail), pytest.raises(OSError):
+        load(store, restated)
+    assert listed(store.read("income"), "revenue") == [1, 2]
+    assert listed(stock_cursors(store, "income"), "last_date") == ["20231231"]
+    assert load(store, restated) == [20]
+
+
+def test_a_strict_load_keeps_the_old_data_where_a_number_is_unreadable(store):
+    load(store, response(1, "20000101", "20231231", [record("20230401", extras=[("rd_exp", "5")])]))
+    restated = response(2, "20000101", "20241231", [record("20230401", extras=[("rd_exp", "1,000")])])
+    load_mirror(store, INCOME, responses(restated), strict=["rd_exp"])
+    assert listed(store.read("income"), "rd_exp") == [5]
+    assert listed(store.read("rejected_responses"), "seq", "verdict") == [(2, "unreadable")]
+    changes = store.read("mirror_changes").where("load_id = 'after-1'").drop("table_name", "load_id")
+    assert listed(changes) == [(STOCK, 0, 1, 1, 0, 0, 1, "20231231")]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 15), st.integers(0, 15)), max_size=12), st.integers(-1, 16))
+def test_composed_steps_move_any_cursor_as_the_steps_would(steps, cursor):
+    def after(some_steps):
+        reached = cursor
+        for needs, gives in some_steps:
+            reached = max(reached, gives) if reached >= needs else reached
+        return reached
+
+    assert after(reversed(compose_steps(steps))) == after(steps)
+
+
+def test_a_stock_with_very_many_responses_gets_its_cursor(spark):
+    day = "date_format(date_add(DATE '2000-01-01', int(id + IF(id < 150000, 0, id))), 'yyyyMMdd')"
+    daily = spark.range(200_000).selectExpr("id AS seq", "'A' AS ts_code", f"{day} AS win_start", f"{day} AS win_end")
+    assert listed(advance_stock_cursors(None, daily)) == [("A", shift_day("20000101", 149_999))]
+
+
+def test_quarters_and_trailing_years_need_the_very_periods_they_name():
+    periods = {"20230630": 20, "20231231": 50, "20240331": 15, "20240630": 35, "20241231": 70, "20240515": 1}
+    statements = [(STOCK, end, end, "1", "0", amount, amount) for end, amount in periods.items()]
+    superseded = (STOCK, "20240101", "20240630", "1", "1", 999, 999)
+    filing = "ts_code ann_date end_date report_type update_flag"
+    sheets = [(STOCK, "x", "20240630", "1", None, 200, 70), (STOCK, "x", "20241231", "1", None, 1, 2)]
+    figures = financials.trailing_year(
+        frame(f"{filing} revenue:d n_income:d", [*statements, superseded]),
+        frame(f"{filing} total_assets:d total_liab:d", sheets),
+    )
+    assert listed(figures, "end_date", "q_revenue", "ttm_revenue", "roe_ttm") == [
+        ("20230630", None, None, None),
+        ("20231231", None, 50, None),
+        ("20240331", 15, None, None),
+        ("20240630", 20, 65, 0.5),
+        ("20241231", None, 70, None),
+    ]
+
+
 def test_a_source_that_changes_a_column_s_type_leaves_the_mirror_readable(store):
     load(store, response(1, "20000101", "20241231", [record("20240401", 1.5)]))
     whole_numbers = [response(2, "20000101", "20241231", [record("20240401", 2, OTHER)], OTHER)]
@@ -147,9 +251,10 @@ def test_lost_files_restart_a_stock_but_an_empty_history_does_not(store, tmp_pat
     ]
     assert listed(next_requests(store, "income", "20231231"), "ts_code") == [OTHER]
 
+    load(store, response(3, "20000101", "20231231", [record("20230401", code=OTHER)], OTHER))
     without_mirror = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("bucket=*"))
     requests = next_requests(Warehouse(store.spark, without_mirror), "income", "20241231")
-    assert listed(requests, "next_start") == ["20000101", "20000101"]
+    assert listed(requests, "ts_code", "next_start") == [(STOCK, "20240101"), (OTHER, "20000101")]
 
 
 def test_one_unreadable_number_refuses_its_whole_response():

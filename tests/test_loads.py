@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -119,6 +121,12 @@ def test_the_calendar_is_upserted_and_covered_to_its_shortest_exchange(store):
     assert listed(store.trading_days(DateRange(MONDAY, TUESDAY))) == [TUESDAY]
 
 
+def test_adding_a_shorter_exchange_lowers_the_calendar_s_coverage(store):
+    assert cursor(store, "trade_cal") == "20240229"
+    (report,) = sync(store, deliveries(trade_cal=calendar_rows(MONDAY, FRIDAY, "GFEX")))
+    assert report.last_date == cursor(store, "trade_cal") == FRIDAY
+
+
 def test_a_master_is_replaced_whole_even_by_nothing(store):
     sync(store, deliveries(basic=[{"ts_code": "A"}, {"ts_code": "B"}]), today=FRIDAY)
     sync(store, deliveries(basic=[{"ts_code": "B"}]), today=SATURDAY)
@@ -145,7 +153,33 @@ def test_a_run_that_stopped_anywhere_is_completed_by_the_next(store, stop_at):
     reports = {report.table_name: report for report in sync(store, rows, today=TUESDAY)}
     for name in reports:
         assert (listed(store.read(name), "trade_date"), cursor(store, name)) == (list(days), TUESDAY)
-    assert reports["daily_kline"].n_rows == (2 if stop_at == "manifest" else 0)
+
+
+@pytest.mark.parametrize(
+    ("stop_at", "after", "close"), [("daily_kline", 0, 99), ("manifest", 1, 10), ("cursors", 0, 10)]
+)
+def test_a_stored_date_survives_a_rerun_that_sees_only_a_later_delivery(store, stop_at, after, close):
+    with stopped_before_writing(stop_at, after):
+        sync(store, deliveries(daily_kline=[bar("A", MONDAY, 10)]), today=MONDAY)
+    (report,) = sync(store, deliveries(daily_kline=[bar("A", MONDAY, 99, fetched_at=LATER)]), today=MONDAY)
+    assert (listed(store.read("daily_kline"), "close"), report.n_rows) == ([close], int(close == 99))
+    assert listed(Ledger(store).manifest("daily_kline"), "status", "n_rows") == [("written", 1)]
+
+
+def test_a_date_that_was_written_only_in_part_is_loaded_again(store):
+    rows = deliveries(daily_kline=[bar("A", MONDAY), bar("B", MONDAY)])
+    with stopped_before_writing("daily_kline"):
+        sync(store, rows, today=MONDAY)
+    store.write_partitions("daily_kline", rows.read("daily_kline").limit(1))
+    sync(store, rows, today=MONDAY)
+    assert listed(store.read("daily_kline"), "ts_code") == ["A", "B"]
+
+
+def test_no_table_begins_to_write_after_another_has_failed(store):
+    rows = deliveries(daily_kline=[bar("A", MONDAY)], adj_factor=[factor("A", MONDAY, 1)], stock_minute=[])
+    with pytest.raises(TableNotLoaded, match="instruments"):
+        sync(store, rows, today=MONDAY)
+    assert not store.has("daily_kline") and not store.has("adj_factor")
 
 
 def test_a_table_stored_elsewhere_can_be_taken_over(spark, store, tmp_path):
@@ -207,3 +241,34 @@ def test_a_backfill_records_every_day_and_retries_only_failures(spark, store):
     assert backfill(TUESDAY, TUESDAY) == ([("202401", 1, 1, 1, 2)], [*settled, (WEDNESDAY, "failed", None, None)])
     assert Ledger(store).manifest("stock_minute").where("n_bytes > 0 OR error IS NOT NULL").count() == 2
     assert backfill(TUESDAY, WEDNESDAY) == ([("202401", 1, 2, 0, 1)], [*settled, (WEDNESDAY, "success", 1, 1)])
+    assert cursor(store, "stock_minute") == WEDNESDAY
+
+
+def test_a_backfill_that_stopped_before_its_manifest_ends_like_a_clean_run(spark, store, tmp_path):
+    rows = minute_deliveries(spark, (MONDAY, "A", None), (TUESDAY, "A", None))
+    sync(store, rows, "stock_instruments")
+    clean = Warehouse(spark, shutil.copytree(store.root, tmp_path / "clean"))
+
+    def backfill(target):
+        backfill_minute_bars(target, rows, "stock_minute", DateRange(MONDAY, WEDNESDAY))
+        return listed(Ledger(target).manifest("stock_minute")), cursor(target, "stock_minute")
+
+    with stopped_before_writing("manifest", after=1):
+        backfill(store)
+    written = data_files(store.location("stock_minute"))
+    assert backfill(store) == backfill(clean)
+    assert written and written == data_files(store.location("stock_minute"))
+
+
+def test_a_day_of_junk_is_repaired_or_else_reported_but_never_skipped(spark, store):
+    rows = minute_deliveries(spark, (MONDAY, "A", datetime(2024, 1, 8, 10)), (TUESDAY, "A", None))
+    sync(store, rows, "stock_instruments")
+    for day in (MONDAY, TUESDAY):
+        folder = Path(store.location("stock_minute"), f"req_date={day}", f"trade_date={day}")
+        folder.mkdir(parents=True)
+        # Deliberately corrupt, for this test.
+        (folder / "part-0.parquet").write_bytes(b"junk")
+    backfill_minute_bars(store, rows, "stock_minute", DateRange(MONDAY, TUESDAY))
+    statuses = listed(Ledger(store).manifest("stock_minute"), "date", "status")
+    assert statuses == [(MONDAY, "success"), (TUESDAY, "failed")]
+    assert store.read("stock_minute", DateRange(MONDAY, MONDAY)).count() == 1

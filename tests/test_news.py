@@ -14,7 +14,7 @@ import pytest
 from tapehouse import MarketData, sync_news
 from tapehouse.jobs.news import archive_folder, rebuild_news
 from tapehouse.operators import news
-from tapehouse.operators.news_search import stock_mentions
+from tapehouse.operators.news_search import search_fetched, search_titles, stock_mentions
 from tapehouse.operators.news_windows import split_windows
 from tapehouse.sources.archive import archive_raw, read_archive
 from tests.builders import fetched, frame, in_order, listed, stopped_before_writing
@@ -180,3 +180,12 @@ def test_windows_equal_halving_by_recursion():
     expected = halve(0, 86_399, Counter(seconds))
     assert [window for window in expected if window[3]]
     assert listed(windows, "start_second", "end_second", "n_items", "saturated") == expected
+
+
+def test_searching_before_folding_keeps_stories_whole_where_titled_and_untitled_rows_share_an_id():
+    titled_first = [{"title": "ETF up", "content": "old"}, {"content": "ETF up", "channels": "funds"}]
+    untitled_first = [{"content": "ETF down"}, {"title": "ETF down"}]
+    stories = [*titled_first, *untitled_first, {"title": "other", "content": "etf"}]
+    found = search_fetched(fetched(stories), "etf")
+    assert listed(found, "title", "content", "channels") == [("ETF up", "ETF up", "funds")]
+    assert listed(found) == listed(search_titles(items_of(*stories), "etf"))

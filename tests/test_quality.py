@@ -4,12 +4,13 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapehouse import AsLoaded, Deliveries, run_quality, sync
 from tapehouse.jobs.quality import select_targets
 from tapehouse.operators import quality
-from tests.builders import NAN, bar, calendar_rows, deliveries, factor, listed, table_rows
+from tests.builders import NAN, bar, calendar_rows, data_files, deliveries, factor, listed, table_rows
 
 DAYS = ["20240108", "20240109", "20240110", "20240111", "20240112"]
 WEEK = {"mode": "full", "start_date": DAYS[0], "end_date": "20240114"}
@@ -113,6 +114,21 @@ def test_a_warehouse_run_reports_damaged_files_and_checks_the_rest(store, tmp_pa
     assert sizes == [("adj_factor", 0, 0), ("daily_kline", 3, 2)]
 
 
+def test_a_damaged_page_is_found_by_the_one_scan_even_in_a_column_that_no_rule_reads(store, tmp_path):
+    store.write_partitions("daily_kline", table_rows("daily_kline", [bar("A", DAYS[0], vol=0)]))
+    (path,) = data_files(store.location("daily_kline"))
+    chunk = pq.read_metadata(path).row_group(0).column(pq.read_schema(path).get_field_index("change"))
+    # Deliberately corrupt, for this test: a copy for the next day with one page's header overwritten.
+    content = bytearray(path.read_bytes())
+    content[chunk.data_page_offset : chunk.data_page_offset + 8] = b"\xff" * 8
+    (folder := path.parent.with_name(f"trade_date={DAYS[1]}")).mkdir()
+    (folder / path.name).write_bytes(content)
+
+    dates = {"mode": "full", "start_date": DAYS[0], "end_date": DAYS[1]}
+    report = run_quality(store, str(tmp_path / "reports"), table="daily_kline", **dates)
+    assert listed(report.findings, "trade_date", "rule") == [(DAYS[0], "positive_vol"), (DAYS[1], "readable_parquet")]
+
+
 def test_deliveries_that_lack_a_column_get_a_finding_and_the_other_rules(spark, tmp_path):
     short = table_rows("daily_kline", [bar("A", DAYS[0], vol=0)]).drop("amount")
     source = AsLoaded(Deliveries(spark, datasets={"daily_kline": short}))

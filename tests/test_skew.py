@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from tapehouse.operators import adjust, news
-from tests.builders import data_files, listed
+from tapehouse.operators.minutes import active_instrument_bars
+from tests.builders import data_files, listed, settings
 
 N_ROWS = 300_000
 
@@ -63,3 +64,15 @@ def test_a_heavy_date_is_written_by_several_tasks(spark, store, small_tasks):
     files_per_date = Counter(path.parent.name for path in data_files(store.location("daily_kline")))
     assert files_per_date["trade_date=20240131"] > 1
     assert store.read("daily_kline").count() == N_ROWS
+
+
+def test_a_hot_instrument_s_bars_meet_a_large_master_on_several_tasks(spark, small_tasks):
+    bars = spark.range(N_ROWS, numPartitions=12).selectExpr("id", "string(IF(id % 3 > 0, 0, id)) AS order_book_id")
+    master = spark.range(N_ROWS).selectExpr("string(id) AS order_book_id")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    with settings(spark, scaled_down):
+        tasks = active_instrument_bars(bars, master).selectExpr("id", "spark_partition_id() AS task").toPandas()["task"]
+    assert len(tasks) == N_ROWS and tasks.value_counts().max() < N_ROWS / 4

@@ -9,6 +9,7 @@ import pytest
 
 from tapehouse import sync
 from tapehouse.catalog import table_named
+from tapehouse.sources.ledger import Ledger
 from tapehouse.streaming import bars, jumps, minutes, news
 from tapehouse.streaming.landing import Landing
 from tests.builders import (
@@ -16,6 +17,7 @@ from tests.builders import (
     NAN,
     bar,
     calendar_rows,
+    data_files,
     deliveries,
     factor,
     fetched,
@@ -75,6 +77,32 @@ def test_a_failing_check_does_not_stop_the_load(store, landing, caplog):
         bars.stream_load(store, landing, ["daily_kline"], trading_days_only=False, check=True).awaitTermination()
     assert store.read("daily_kline").count() == 1
     assert "broken check" in caplog.text
+    assert listed(store.read("load_checks"), "tables", "error") == [("daily_kline", "RuntimeError('broken check')")]
+
+
+def test_factors_are_checked_against_the_bars_that_arrived_before_them(store, landing):
+    names = ["daily_kline", "adj_factor"]
+    early = [bar(code, MONDAY) for code in "AB"]
+    late = [bar("B", TUESDAY, fetched_at=LATER)]
+    factors = [factor("A", day, value, fetched_at=LATER) for day, value in ((MONDAY, 1), (TUESDAY, 0), (TUESDAY, 1))]
+    for drop in (deliveries(daily_kline=early, adj_factor=[]), deliveries(daily_kline=late, adj_factor=factors)):
+        landing.drop(drop.stack(names).withColumnRenamed("table_name", "feed"))
+        bars.stream_load(store, landing, names, trading_days_only=False, check=True).awaitTermination()
+    assert listed(store.read("load_findings"), "trade_date", "rule", "n_bad") == [
+        (MONDAY, "adjustment_market_coverage", 1),
+        (TUESDAY, "duplicate_key", 2),
+        (TUESDAY, "positive_adj_factor", 1),
+    ]
+    assert listed(store.read("load_checks"), "error") == [None, None]
+
+
+def test_a_delivery_that_is_split_over_two_batches_loses_no_row(store, landing):
+    delivery = stock_bars(bar("A", MONDAY), bar("A", MONDAY), bar("B", MONDAY))
+    for part in ("seq = 1", "seq > 1"):
+        landing.drop(delivery.where(part))
+        run_twice(bars.stream_load, store, landing, names=["daily_kline"], trading_days_only=False)
+    assert listed(store.read("daily_kline"), "seq") == [1, 2, 3]
+    assert listed(Ledger(store).manifest("daily_kline"), "status", "n_rows") == [("written", 3)]
 
 
 def test_other_dated_tables_can_share_a_landing_folder(store, landing):
@@ -115,3 +143,4 @@ def test_jumps_are_raised_once_across_batches_that_lack_the_code(store, landing)
         landing.drop(records(jumps.LANDED_COLUMNS, rows))
         run_twice(jumps.stream_return_jumps, store, landing)
     assert listed(store.read("return_jumps").drop("load_id")) == [("adj_factor", "A", WEDNESDAY, MONDAY, 20, 10, 1)]
+    assert {path.parent.name for path in data_files(store.location("last_closes"))} == {"slot=0", "slot=1"}

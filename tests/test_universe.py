@@ -7,7 +7,18 @@ from tapehouse.functions.dates import shift_day
 from tapehouse.jobs.universes import build_research_panel, read_pool_inputs
 from tapehouse.operators.indices import index_members_asof
 from tapehouse.operators.universe import FLAGS, POOLS, trailing_liquidity, universe_detail
-from tests.builders import bar, calendar_rows, data_files, deliveries, factor, frame, listed, table_rows, weekdays
+from tests.builders import (
+    LATER,
+    bar,
+    calendar_rows,
+    data_files,
+    deliveries,
+    factor,
+    frame,
+    listed,
+    table_rows,
+    weekdays,
+)
 
 DAYS = weekdays("20240101", "20240131")
 LAST = DAYS[-1]
@@ -134,8 +145,30 @@ def test_the_research_panel_has_nulls_where_a_day_lacks_values(store):
     assert panel == [(day, None, None) for day in DAYS[19:-1]] + [(LAST, 15, "banks")]
 
 
-@pytest.mark.parametrize("absent", ["trade_cal", "basic"])
-def test_a_build_needs_the_calendar_and_the_master(store, absent):
+def test_pools_from_the_store_know_only_first_deliveries(store):
+    tables, corrected = market(), {"trade_date": LAST, "fetched_at": LATER}
+    tables["stock_st"] = [{"ts_code": code(3), "trade_date": LAST}, {"ts_code": code(4), **corrected}]
+    tables["index_weight"].append(tables["index_weight"][0] | {"con_code": code(5), "fetched_at": LATER})
+    tables["basic"].append({"ts_code": code(21), "list_date": "20200101"})
+    tables["daily_basic"].append({"ts_code": code(21), "total_mv": 0.5, **corrected})
+    sync(store, deliveries(**tables), start_date="20231201", end_date=LAST)
+
+    assert build_universes(store).end_date == LAST
+    assert members(store, "univ_research_base") == [1, 2, *range(4, 21)]
+    assert members(store, "univ_trade_smallcap") == [2, 4, 5]
+    assert members(store, "univ_trade_hs300") == [9]
+    assert build_universes(store).days.isEmpty()
+    with pytest.raises(ValueError, match="after"):
+        build_universes(store, start_date=shift_day(LAST, 1))
+
+
+def test_a_build_is_refused_if_its_inputs_share_no_date(store):
+    with pytest.raises(ValueError, match="no date is loaded in all"):
+        build_universes(store, deliveries(**market(1) | {"stk_limit": []}))
+
+
+@pytest.mark.parametrize("absent", ["trade_cal", "basic", "daily_basic"])
+def test_a_build_needs_every_input(store, absent):
     tables = {name: rows for name, rows in market(1).items() if name != absent}
     with pytest.raises(TableNotLoaded, match=absent):
         build_universes(store, deliveries(**tables))

@@ -1,6 +1,6 @@
 """The command line: ``python -m tapehouse --warehouse ROOT COMMAND ...``.
 
-The exit status is 1 when a check or an audit finds a failure, and 2 when a request is refused.
+The exit status is 1 when an evening load fails or a check or an audit finds a failure, and 2 when a request is refused.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from tapehouse.functions.dates import DateRange, market_today
 from tapehouse.jobs import audits
 from tapehouse.jobs.factors import validate_factors
 from tapehouse.jobs.financials import next_requests
-from tapehouse.jobs.minutes import backfill_minute_bars
+from tapehouse.jobs.minutes import backfill_minute_bars, build_resampled_bars
 from tapehouse.jobs.news import rebuild_news, sync_news
 from tapehouse.jobs.quality import run_quality
 from tapehouse.jobs.report import as_frame
+from tapehouse.jobs.schedule import evening_run
 from tapehouse.jobs.status import missing_dates
 from tapehouse.jobs.sync import sync
 from tapehouse.jobs.universes import build_research_panel, build_universes
@@ -74,6 +75,13 @@ def _sync(store: Warehouse, arguments: Arguments) -> None:
     _emit(as_frame(store.spark, reports), arguments)
 
 
+def _evening(store: Warehouse, arguments: Arguments) -> bool:
+    """Load the stock tables from their cursors through one day and check it; a failed table stops no other."""
+    status = evening_run(store, Deliveries(store.spark, arguments.deliveries), arguments.date or market_today())
+    _emit(status, arguments)
+    return not status.where("failed").isEmpty()
+
+
 def _backfill(store: Warehouse, arguments: Arguments) -> None:
     """Fill in minute history, trying again only the days that failed."""
     deliveries = Deliveries(store.spark, arguments.deliveries)
@@ -132,6 +140,11 @@ def _build_panel(store: Warehouse, arguments: Arguments) -> None:
     build_research_panel(store, dates=_dates(arguments))
 
 
+def _resample(store: Warehouse, arguments: Arguments) -> None:
+    """Build 5, 15, 30 and 60-minute bars from the stored minute bars."""
+    build_resampled_bars(store, dates=_dates(arguments))
+
+
 def _quality(store: Warehouse, arguments: Arguments) -> bool:
     """Check bars and factors, and write a report."""
     options = ("table", "market", "all_tables", "mode", "date", "start_date", "end_date")
@@ -201,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("sync", _sync, dates="optional", deliveries=True)
     command.add_argument("selection", nargs="+", help=f"table names, 'all', or the groups {', '.join(GROUPS)}")
+    add("evening", _evening, deliveries=True).add_argument("--date", metavar="YYYYMMDD", help="by default today")
     add("backfill", _backfill, dates="required", deliveries=True).add_argument("table", choices=MINUTE_BARS)
     add("sync-news", _sync_news, deliveries=True)
     add("rebuild-news", _rebuild_news).add_argument("--archive", help="by default the warehouse's own")
@@ -220,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--date", metavar="YYYYMMDD", help="build just this day")
     command.add_argument("--rebuild", action="store_true", help="also build the days that are stored")
     add("build-panel", _build_panel, dates="optional")
+    add("resample", _resample, dates="optional")
 
     command = add("quality", _quality, dates="optional")
     command.add_argument("--table")

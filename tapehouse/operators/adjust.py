@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.numbers import round_half_even
-from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
+from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, side_by_side
 
 PRICES = ("open", "high", "low", "close", "pre_close")
 BAR_VALUES = (*PRICES, "change", "pct_chg", "vol", "amount")
@@ -73,6 +73,13 @@ def adjusted_closes(bars: DataFrame, factors: DataFrame, by: Sequence[str] = ())
     return joined.selectExpr(*keys, "close * adj_factor AS adj_close").where("adj_close > 0")
 
 
+def adjusted_prices(bars: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`adjusted_closes`, but close and factor must each be positive, as for a price to trade at."""
+    paired = side_by_side({"bars": (bars, ["close"]), "factors": (factors, ["adj_factor"])}, by)
+    usable = paired.where("ts_code IS NOT NULL AND close > 0 AND adj_factor > 0")
+    return usable.selectExpr(*by, *CODE_AND_DATE, "close * adj_factor AS adj_close")
+
+
 def return_jumps(closes: DataFrame, limit: Column | float, by: Sequence[str] = ()) -> DataFrame:
     """Days on which an adjusted close moved by more than ``limit`` since the code's previous one.
 

@@ -5,6 +5,8 @@ The regressions are solved from grouped moments, so no cross-section or history
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,35 @@ def assemble_panel(members: DataFrame, spells: DataFrame) -> DataFrame:
     return attach_industry(panel, spells)
 
 
+def forward_returns(bars: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per code and date, the adjusted ``forward_return`` to the code's next bar."""
+    forward_return = F.lead("adj_close").over(_by_code()) / F.col("adj_close") - 1
+    return adjusted_closes(bars, factors).select(*CODE_AND_DATE, forward_return.alias("forward_return"))
+
+
+def rolling_features(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add moving averages, 20-bar momentum and 20-bar volatility of ``adj_close``, each null until its window is full.
+
+    Windows count a code's own rows and look only back. All of them share one shuffle and one sort.
+    """
+    history = Window.partitionBy(*by, "ts_code").orderBy("trade_date")
+
+    def over_last(length: int, statistic: Callable[[str], Column], column: str) -> Column:
+        is_full = F.lag(column, length - 1).over(history).isNotNull()
+        return F.when(is_full, statistic(column).over(history.rowsBetween(1 - length, 0)))
+
+    def change(length: int) -> Column:
+        return F.try_divide("adj_close", F.lag("adj_close", length).over(history)) - 1
+
+    features = {f"ma{length}": over_last(length, F.avg, "adj_close") for length in (5, 20, 60)}
+    features |= {"momentum20": change(20), "volatility20": over_last(20, F.stddev_samp, "last_return")}
+    return prices.withColumn("last_return", change(1)).withColumns(features).drop("last_return")
+
+
 def pool_forward_returns(pools: DataFrame, bars: DataFrame, factors: DataFrame) -> DataFrame:
     """Per day and pool, the equal-weight mean of its members' adjusted returns to their next bar."""
-    forward_return = F.lead("adj_close").over(_by_code()) / F.col("adj_close") - 1
-    returns = adjusted_closes(bars, factors).select(*CODE_AND_DATE, forward_return.alias("forward_return"))
     return (
-        pools.join(returns, CODE_AND_DATE, "left")
+        pools.join(forward_returns(bars, factors), CODE_AND_DATE, "left")
         .groupBy("trade_date", "universe")
         .agg(
             F.count("*").alias("n_members"),

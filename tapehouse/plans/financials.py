@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
 from tapehouse.catalog.financial import FINANCIAL_TABLES
-from tapehouse.jobs.financials import conform_records, next_requests
+from tapehouse.functions.dates import format_day
+from tapehouse.jobs.financials import conform_records, load_mirror, next_requests
 from tapehouse.operators import financials
 from tapehouse.operators.arrivals import union_shards
-from tapehouse.plans.setting import RUN_DATE, by_feed, loaded_warehouse, read_through
-from tapehouse.session import scratch_folder
+from tapehouse.plans.setting import RUN_DATE, by_feed, loaded_warehouse, new_warehouse, read_through
+from tapehouse.session import literal_rows, run_concurrently, scratch_folder
 from tapehouse.sources import AsLoaded, Deliveries
+from tapehouse.sources.ledger import Ledger
 
 _FEEDS = ("income", "balancesheet", "dividend")
 _FILING = ("ann_date", "end_date", "report_type", "update_flag")
@@ -37,6 +39,23 @@ def sync_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("feed", "ts_code", "response_seq", *_FILING, *values)
 
 
+def refresh_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """What each night's run changed for each stock, when an unreadable late number keeps the old data."""
+    store, deliveries = new_warehouse(spark), Deliveries(spark, folder)
+
+    def refresh(name: str) -> DataFrame:
+        nights = deliveries.feed(name).select(format_day("fetched_at")).distinct().collect()
+        runs = []
+        for (night,) in sorted(nights):
+            runs.append((night, name, Ledger(store).cursor(name).next_load_id))
+            strict = _LATE_COLUMNS if name == "income" else ()
+            load_mirror(store, table_named(name), deliveries.as_of(night).feed(name), strict)
+        named = literal_rows(spark, runs, "run_date string, feed string, load_id string")
+        return named.join(store.scan("mirror_changes", keys=[name]), "load_id").drop("load_id", "table_name")
+
+    return union_shards(run_concurrently(spark, refresh, _FEEDS))
+
+
 def financial_refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
     """For every stock whose mirror is not current, its stored cursor and the window to fetch next."""
     store = loaded_warehouse(spark, folder, ["basic", *_FEEDS])
@@ -71,3 +90,9 @@ def financials_asof_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock and day with the latest income statement that was public by then."""
     deliveries = Deliveries(spark, folder)
     return financials.latest_statements(deliveries.read("daily_basic"), AsLoaded(deliveries).read("income"))
+
+
+def financials_trailing_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock's single-quarter and trailing-twelve-month revenue and profit, with its return on equity."""
+    mirror = AsLoaded(Deliveries(spark, folder))
+    return financials.trailing_year(mirror.read("income"), mirror.read("balancesheet"))

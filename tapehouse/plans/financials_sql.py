@@ -83,3 +83,56 @@ LEFT JOIN (SELECT * FROM ({SYNC_FINANCIAL_MIRROR}) WHERE feed = 'income' AND rep
 QUALIFY row_number() OVER (PARTITION BY v.ts_code, trade_date
     ORDER BY end_date DESC, ann_date DESC, update_flag DESC NULLS LAST, n_income DESC NULLS LAST,
         revenue DESC NULLS LAST) = 1"""
+
+_IS_UNREADABLE = " OR ".join(f"NOT regexp_full_match({_extra(n)}, '{_NUMBER}')" for n in ("rd_exp", "ebit", "ebitda"))
+
+REFRESH_FINANCIAL_MIRROR = f"""
+WITH RECURSIVE inside AS (SELECT * FROM {_RECORDS} WHERE range_date BETWEEN win_start AND win_end),
+judged AS (SELECT seq, feed, ts_code, win_start, win_end, strftime(fetched_at, '%Y%m%d') AS run_date,
+        seq IN (SELECT seq FROM {_ACCEPTED}) AS is_valid,
+        seq IN (SELECT seq FROM inside WHERE {_IS_UNREADABLE}) AS has_bad_number,
+        row_number() OVER (PARTITION BY feed, ts_code ORDER BY seq) AS n
+    FROM fin_responses),
+steps AS (SELECT *, is_valid AND NOT has_bad_number AS applies FROM judged),
+lives AS (SELECT s.feed, s.ts_code, s.run_date AS added,
+        (SELECT min(run_date) FROM steps l WHERE l.applies AND l.feed = s.feed AND l.ts_code = s.ts_code
+            AND l.seq > s.seq AND range_date BETWEEN l.win_start AND l.win_end) AS removed
+    FROM steps s JOIN inside USING (seq) WHERE s.applies),
+walk(feed, ts_code, n, last_date) AS (
+    SELECT DISTINCT feed, ts_code, 0::BIGINT, NULL::VARCHAR FROM steps
+    UNION ALL
+    SELECT w.feed, w.ts_code, s.n,
+        CASE WHEN applies AND (win_start <= '20000101' OR win_start <= {_DAY_AFTER_CURSOR})
+            THEN greatest(last_date, win_end) ELSE last_date END
+    FROM walk w JOIN steps s ON s.feed = w.feed AND s.ts_code = w.ts_code AND s.n = w.n + 1),
+runs AS (SELECT run_date, feed, ts_code, count(*) FILTER (applies) AS n_accepted,
+        count(*) FILTER (NOT applies) AS n_rejected, count(*) FILTER (is_valid AND has_bad_number) AS n_unreadable,
+        max(last_date) AS last_date
+    FROM steps JOIN walk USING (feed, ts_code, n) GROUP BY ALL)
+SELECT run_date, feed, ts_code, n_accepted, n_rejected, n_unreadable,
+    count(*) FILTER (added < run_date AND removed = run_date) AS n_removed,
+    count(*) FILTER (added = run_date AND coalesce(removed > run_date, true)) AS n_added,
+    count(*) FILTER (added <= run_date AND coalesce(removed > run_date, true)) AS n_stored, last_date
+FROM runs LEFT JOIN lives USING (feed, ts_code) GROUP BY ALL"""
+
+
+def _final(feed: str, first: str, second: str) -> str:
+    return f"""(SELECT *, left(end_date, 4)::INT AS y, end_date[5:6]::INT // 3 AS q FROM ({SYNC_FINANCIAL_MIRROR})
+    WHERE feed = '{feed}' AND report_type = '1' AND regexp_full_match(end_date, '[0-9]{{4}}(0331|0630|0930|1231)')
+    QUALIFY row_number() OVER (PARTITION BY ts_code, end_date
+        ORDER BY ann_date DESC, update_flag DESC NULLS LAST, {first} DESC NULLS LAST, {second} DESC NULLS LAST) = 1)"""
+
+
+FINANCIALS_TRAILING_YEAR = f"""
+WITH income AS {_final("income", "n_income", "revenue")}
+SELECT s.ts_code, s.end_date, s.ann_date, s.revenue - IF(s.q = 1, 0, before.revenue) AS q_revenue,
+    s.n_income - IF(s.q = 1, 0, before.n_income) AS q_n_income,
+    IF(s.q = 4, s.revenue, s.revenue + annual.revenue - year_ago.revenue) AS ttm_revenue,
+    IF(s.q = 4, s.n_income, s.n_income + annual.n_income - year_ago.n_income) AS ttm_n_income,
+    IF(b.total_assets > b.total_liab, ttm_n_income / (b.total_assets - b.total_liab), NULL) AS roe_ttm
+FROM income s
+LEFT JOIN income before ON before.ts_code = s.ts_code AND before.y = s.y AND before.q = s.q - 1
+LEFT JOIN income annual ON annual.ts_code = s.ts_code AND annual.y = s.y - 1 AND annual.q = 4
+LEFT JOIN income year_ago ON year_ago.ts_code = s.ts_code AND year_ago.y = s.y - 1 AND year_ago.q = s.q
+LEFT JOIN {_final("balancesheet", "total_assets", "total_liab")} b
+    ON b.ts_code = s.ts_code AND b.end_date = s.end_date"""

@@ -130,3 +130,36 @@ due AS (
 SELECT table_name, day AS due_date,
     NOT EXISTS (SELECT 1 FROM loaded l WHERE l.table_name = p.table_name AND l.day > p.day) AS after_cursor
 FROM (SELECT * FROM due EXCEPT SELECT * FROM loaded) p"""
+
+RUN_DAILY_SCHEDULE = f"""
+WITH RECURSIVE runs(n, run_date, last_run) AS (VALUES (1, '20250221', ''), (2, '20250224', '20250221'),
+    (3, '20250227', '20250224'), (4, '20250228', '20250227')),
+arrived AS (
+    SELECT run_date, table_name, day, count(*) AS size
+    FROM (SELECT table_name, day, fetched_at FROM {STORED_DATED_ROWS} WHERE day IN {PERIOD_DAYS}
+        UNION ALL SELECT feed, req_date, fetched_at FROM {first_delivery(MINUTES, "feed, req_date", _IS_ACTIVE)}
+        WHERE req_date >= '20241202' AND req_date IN {PERIOD_DAYS})
+    JOIN runs ON strftime(fetched_at, '%Y%m%d') <= run_date GROUP BY ALL),
+minute_days AS (
+    SELECT n, run_date, list(cal_date) FILTER (size NOT NULL) AS present, list(cal_date) FILTER (size IS NULL) AS absent
+    FROM (SELECT * FROM runs JOIN {PERIOD_DAYS} ON cal_date <= run_date)
+    LEFT JOIN (SELECT run_date, day AS cal_date, size FROM arrived WHERE table_name = 'stock_minute')
+    USING (run_date, cal_date) GROUP BY ALL),
+minute_runs(n, run_date, reached_before, hole, last_date) AS (
+    SELECT n, run_date, '', NULL::VARCHAR, list_max(present) FROM minute_days WHERE n = 1
+    UNION ALL
+    SELECT n, run_date, start, hole,
+        coalesce(list_max([d FOR d IN present IF d > start AND d < coalesce(hole, '9')]), last_date)
+    FROM (SELECT *, list_min([d FOR d IN absent IF d > start]) AS hole
+        FROM (SELECT m.*, last_date, coalesce(last_date, (m.run_date::INT - 1)::VARCHAR) AS start
+            FROM minute_runs r JOIN minute_days m ON m.n = r.n + 1))),
+handled AS (
+    SELECT run_date, 'stock_minute' AS table_name, reached_before, last_date, hole NOT NULL AS failed FROM minute_runs
+    UNION ALL
+    SELECT run_date, unnest(['daily_kline', 'adj_factor', 'daily_basic', 'stock_st', 'suspend_d', 'stk_limit']),
+        last_run, (SELECT max(cal_date) FROM {PERIOD_DAYS} WHERE cal_date <= run_date), false
+    FROM runs)
+SELECT h.run_date, h.table_name, count(day) AS written_days, coalesce(sum(size), 0)::BIGINT AS n_rows, last_date, failed
+FROM handled h LEFT JOIN arrived a
+    ON a.run_date = h.run_date AND a.table_name = h.table_name AND day > reached_before AND day <= last_date
+GROUP BY ALL"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.catalog import MEMBERSHIPS, MINUTE_BARS
+from tapehouse.jobs.minutes import build_resampled_bars
 from tapehouse.operators import derivatives, indices, industry, minutes, research, summaries
 from tapehouse.operators.arrivals import first_deliveries, union_shards
-from tapehouse.plans.setting import as_loaded, by_feed
+from tapehouse.plans.setting import as_loaded, by_feed, new_warehouse
 from tapehouse.sources import AsLoaded, Deliveries
 
 
@@ -87,6 +88,13 @@ def minute_daily_sums(spark: SparkSession, folder: str) -> DataFrame:
     return minutes.daily_sums(by_feed(as_loaded(spark, folder).stack(MINUTE_BARS)), by=["feed"]).drop("n_bars")
 
 
+def resample_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored 5, 15, 30 and 60-minute bars of all stocks and ETFs."""
+    store = new_warehouse(spark)
+    build_resampled_bars(store, as_loaded(spark, folder))
+    return store.read("resampled_bars").drop("trade_date")
+
+
 def minute_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The time span, rows, days and instruments of each minute table."""
     return minutes.minute_profile(by_feed(as_loaded(spark, folder).stack(MINUTE_BARS)), by=["feed"])

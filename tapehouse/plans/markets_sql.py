@@ -104,3 +104,16 @@ SELECT ts_code, trade_date, n_bars, volume AS minute_volume, 100 * vol AS daily_
 FROM (SELECT ts_code, trade_date, count(*) AS n_bars, sum(volume) AS volume
     FROM {STORED_MINUTES} JOIN instruments USING (order_book_id) WHERE datetime IS NOT NULL GROUP BY ALL)
 LEFT JOIN {_SHARE_BARS} USING (ts_code, trade_date)"""
+
+RESAMPLE_MINUTE_BARS = f"""
+SELECT feed, order_book_id, minutes::BIGINT AS minutes,
+    time_bucket(to_minutes(minutes), datetime - INTERVAL 1 MICROSECOND, datetime::DATE + opens) + to_minutes(minutes)
+        AS bar_end,
+    count(*) AS n_bars, first(open ORDER BY datetime, open DESC) FILTER (open NOT NULL) AS open, max(high) AS high,
+    min(low) AS low, last(close ORDER BY datetime, close) FILTER (close NOT NULL) AS close, sum(volume) AS volume,
+    sum(total_turnover) AS total_turnover
+FROM {STORED_MINUTES}
+JOIN (VALUES (TIME '09:30', TIME '11:30'), (TIME '13:00', TIME '15:00')) sessions(opens, closes)
+    ON datetime::TIME > opens AND datetime::TIME <= closes
+JOIN (VALUES (5), (15), (30), (60)) lengths(minutes) ON true
+WHERE order_book_id NOT NULL AND trade_date = req_date GROUP BY ALL"""

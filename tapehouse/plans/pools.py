@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.api import MarketData
+from tapehouse.catalog import MASTERS
 from tapehouse.jobs import universes
-from tapehouse.operators import indices, research, universe
-from tapehouse.plans.setting import FIRST_DATE, FOURTH_QUARTER, PERIOD, as_loaded, new_warehouse
+from tapehouse.operators import backtest, indices, research, universe
+from tapehouse.operators.adjust import adjusted_prices
+from tapehouse.operators.arrivals import CODE_AND_DATE
+from tapehouse.plans.setting import FIRST_DATE, FOURTH_QUARTER, PERIOD, as_loaded, loaded_warehouse, new_warehouse
 from tapehouse.sources import Deliveries
 
 
@@ -19,6 +24,14 @@ def build_universes(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("universe")
 
 
+def build_universes_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The six pools as the daily workflow makes them: load the stock tables, then build from the warehouse alone."""
+    inputs = ["trade_cal", *MASTERS, "daily_kline", "daily_basic", "stk_limit", "stock_st", "suspend_d", "index_weight"]
+    store = loaded_warehouse(spark, folder, inputs)
+    universes.build_universes(store)
+    return store.read("universe")
+
+
 def build_universes_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Pool sizes after building through 2024 and then extending to the latest date that all inputs reach."""
     store, deliveries = new_warehouse(spark), Deliveries(spark, folder)
@@ -28,10 +41,10 @@ def build_universes_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_universe(spark: SparkSession, folder: str) -> DataFrame:
-    """A quarter of the stored pool of tradable CSI 300 members."""
-    store, pool = new_warehouse(spark), "univ_trade_hs300"
-    universes.build_universes(store, Deliveries(spark, folder), pools=[pool])
-    return MarketData(store).universe(pool, **FOURTH_QUARTER)
+    """A quarter of the tradable CSI 300 members, from a store that holds all six pools."""
+    store = new_warehouse(spark)
+    universes.build_universes(store, Deliveries(spark, folder))
+    return MarketData(store).universe("univ_trade_hs300", **FOURTH_QUARTER)
 
 
 def universe_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +86,24 @@ def neutralize_value_factor(spark: SparkSession, folder: str) -> DataFrame:
     inputs, days = universes.read_pool_inputs(deliveries), universes.buildable_days(deliveries)
     members = universe.research_universe(universe.universe_detail(inputs, days, every_stock=False))
     return research.neutralize(research.book_to_price(members))
+
+
+def backtest_universes(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily value of each pool as an equal-weight portfolio that is rebalanced monthly, beside the CSI 300."""
+    deliveries = Deliveries(spark, folder)
+    days = universes.buildable_days(deliveries)
+    members = universes.select_pools(deliveries, backtest.rebalance_days(days))
+    prices = adjusted_prices(deliveries.read("daily_kline"), deliveries.read("adj_factor"))
+    benchmark = backtest.benchmark_navs(deliveries.read("index_daily"), research.BROAD_INDEX, days)
+    return backtest.backtest_pools(members, prices, days, universe.POOLS).join(benchmark, "trade_date")
+
+
+def evaluate_stock_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How well valuation, size and turnover predict the next return within each day's research pool."""
+    deliveries, factors = Deliveries(spark, folder), ("pb", "pe_ttm", "total_mv", "turnover_rate")
+    carried = {"ratios": (deliveries.read("daily_basic"), ["pe_ttm", "turnover_rate"])}
+    inputs = replace(universes.read_pool_inputs(deliveries), carried=carried)
+    days = universes.buildable_days(deliveries)
+    members = universe.research_universe(universe.universe_detail(inputs, days, every_stock=False))
+    returns = research.forward_returns(deliveries.read("daily_kline"), deliveries.read("adj_factor"))
+    return backtest.evaluate_factors(members.join(returns, CODE_AND_DATE), factors)

@@ -1,6 +1,7 @@
 """The pool plans, stated in DuckDB SQL."""
 
 from tapehouse.plans.shared_sql import (
+    BARS,
     IN_QUARTER,
     LIMITS,
     PERIOD_DAYS,
@@ -11,6 +12,7 @@ from tapehouse.plans.shared_sql import (
     TRADING_DAYS,
     as_date,
     first_arrival,
+    first_delivery,
     industry_of,
 )
 
@@ -18,6 +20,8 @@ _COMPLETE_DATES = """(SELECT trade_date FROM daily_bars WHERE feed = 'daily_klin
     INTERSECT SELECT trade_date FROM daily_basic INTERSECT SELECT trade_date FROM stk_limit)"""
 _DAYS = f"(SELECT cal_date FROM {TRADING_DAYS} WHERE cal_date IN {_COMPLETE_DATES})"
 _DAY = as_date("cal_date")
+_POOL_DAYS = f"""(SELECT cal_date AS trade_date, unnest(['univ_research_base', 'univ_trade_base', 'univ_trade_smallcap',
+    'univ_trade_hs300', 'univ_trade_zz500', 'univ_trade_zz1000']) AS universe FROM {_DAYS})"""
 
 
 def _liquidity(days: str) -> str:
@@ -80,12 +84,21 @@ JOIN (VALUES ('399300.SZ', 'univ_trade_hs300'), ('000905.SH', 'univ_trade_zz500'
 WHERE w.trade_date = (SELECT max(x.trade_date) FROM index_weight x
     WHERE x.index_code = w.index_code AND x.trade_date <= t.trade_date)"""
 
+_IS_LOADED_DAY = f"trade_date IN {PERIOD_DAYS}"
+
+# The same build, with each input's name standing for its stored rows alone.
+BUILD_UNIVERSES_FROM_STORE = f"""
+WITH daily_bars AS {first_delivery("main.daily_bars", "feed, trade_date", _IS_LOADED_DAY)},
+daily_basic AS {first_delivery("main.daily_basic", "trade_date", _IS_LOADED_DAY)},
+stk_limit AS {first_delivery("main.stk_limit", "trade_date", _IS_LOADED_DAY)},
+stock_notices AS {first_delivery("main.stock_notices", "feed, notice_date", "feed = 'stock_st' OR suspend_type = 'S'")},
+index_weight AS {first_delivery("main.index_weight", "index_code, trade_date", "trade_date >= '20160101'")}
+SELECT * FROM ({BUILD_UNIVERSES})"""
+
 BUILD_UNIVERSES_INCREMENTAL = f"""
 SELECT trade_date, universe, count(ts_code) AS n_members, IF(trade_date <= '20241231', 'skipped', 'built') AS action,
     (SELECT max(trade_date) FROM {_COMPLETE_DATES}) AS end_date
-FROM (SELECT cal_date AS trade_date, unnest(['univ_research_base', 'univ_trade_base', 'univ_trade_smallcap',
-    'univ_trade_hs300', 'univ_trade_zz500', 'univ_trade_zz1000']) AS universe FROM {_DAYS})
-LEFT JOIN ({BUILD_UNIVERSES}) USING (trade_date, universe)
+FROM {_POOL_DAYS} LEFT JOIN ({BUILD_UNIVERSES}) USING (trade_date, universe)
 WHERE trade_date >= '20240801' GROUP BY trade_date, universe"""
 
 QUERY_UNIVERSE = f"""
@@ -102,11 +115,13 @@ RESEARCH_PANEL = f"""
 SELECT trade_date, ts_code, close * adj_factor AS adj_close, total_mv, pb, {industry_of("m")} AS l1_code
 FROM {_RESEARCH} m LEFT JOIN {STOCK_FACTORS} USING (ts_code, trade_date)"""
 
-UNIVERSE_FORWARD_RETURNS = f"""
-WITH worth AS (SELECT ts_code, trade_date, close * adj_factor AS amount
+_GAINS = f"""worth AS (SELECT ts_code, trade_date, close * adj_factor AS amount
     FROM {STOCK_BARS} JOIN {STOCK_FACTORS} USING (ts_code, trade_date) WHERE close * adj_factor > 0),
 gains AS (SELECT a.ts_code, a.trade_date, b.amount / a.amount - 1 AS gain
-    FROM worth a ASOF JOIN worth b ON a.ts_code = b.ts_code AND a.trade_date < b.trade_date)
+    FROM worth a ASOF JOIN worth b ON a.ts_code = b.ts_code AND a.trade_date < b.trade_date)"""
+
+UNIVERSE_FORWARD_RETURNS = f"""
+WITH {_GAINS}
 SELECT trade_date, universe, count(*) AS n_members, count(gain) AS n_returns, avg(gain) AS mean_return
 FROM ({BUILD_UNIVERSES}) LEFT JOIN gains USING (ts_code, trade_date) GROUP BY trade_date, universe"""
 
@@ -119,3 +134,43 @@ SELECT trade_date, ts_code, factor,
     factor - y + x * IF(sum(x * x) OVER by_day < 1e-20, 0, sum(x * y) OVER by_day / sum(x * x) OVER by_day) AS fitted,
     round(factor - fitted, 6) AS residual
 FROM centred WINDOW by_day AS (PARTITION BY trade_date)"""
+
+BACKTEST_UNIVERSES = f"""
+WITH prices AS (SELECT ts_code, trade_date AS since, close * adj_factor AS price
+    FROM {STOCK_BARS} JOIN {STOCK_FACTORS} USING (ts_code, trade_date) WHERE close > 0 AND adj_factor > 0),
+periods AS (SELECT min(cal_date) AS bought, coalesce(lead(min(cal_date)) OVER (ORDER BY min(cal_date)), '9') AS sold
+    FROM {_DAYS} GROUP BY left(cal_date, 6)),
+holdings AS (SELECT universe, trade_date AS bought, m.ts_code, 1 / price / count(*) OVER portfolio AS shares
+    FROM ({BUILD_UNIVERSES}) m ASOF JOIN prices p ON m.ts_code = p.ts_code AND trade_date >= since
+    WINDOW portfolio AS (PARTITION BY universe, trade_date)),
+worth AS (SELECT universe, bought, sold, cal_date, count(*) AS n_held, sum(shares * price) AS growth
+    FROM (SELECT * FROM holdings JOIN periods USING (bought) JOIN {_DAYS} ON cal_date BETWEEN bought AND sold) h
+    ASOF JOIN prices p ON h.ts_code = p.ts_code AND cal_date >= since GROUP BY ALL),
+navs AS (SELECT trade_date, d.universe, coalesce(max(n_held) FILTER (sold > trade_date), 0) AS n_held,
+        coalesce(product(growth), 1) AS nav
+    FROM {_POOL_DAYS} d LEFT JOIN worth w ON w.universe = d.universe AND cal_date = least(sold, trade_date)
+    GROUP BY ALL),
+levels AS (SELECT cal_date AS trade_date, close FROM {_DAYS}
+    ASOF LEFT JOIN (SELECT * FROM {first_arrival(BARS, "index_daily")} WHERE ts_code = '399300.SZ' AND close > 0)
+    ON cal_date >= trade_date)
+SELECT trade_date, universe, n_held, nav, max(nav) OVER (PARTITION BY universe ORDER BY trade_date) AS peak_nav,
+    close / (SELECT close FROM levels ORDER BY trade_date LIMIT 1) AS benchmark_nav
+FROM navs JOIN levels USING (trade_date)"""
+
+_QUINTILE_RETURNS = ", ".join(f"avg(gain) FILTER (quintile = {n}) AS q{n}_return" for n in range(1, 6))
+
+EVALUATE_STOCK_FACTORS = f"""
+WITH {_GAINS},
+observed AS (SELECT trade_date, ts_code, gain, unnest(['pb', 'pe_ttm', 'total_mv', 'turnover_rate']) AS factor,
+        unnest([pb, pe_ttm, total_mv, turnover_rate]) AS x
+    FROM {STOCK_VALUATIONS} JOIN gains USING (ts_code, trade_date) SEMI JOIN {_RESEARCH} USING (ts_code, trade_date)),
+ranked AS (SELECT *, (rank() OVER by_value + count(*) OVER by_value) / 2 AS x_rank,
+        (rank() OVER by_gain + count(*) OVER by_gain) / 2 AS gain_rank,
+        5 * (row_number() OVER (test ORDER BY x, ts_code) - 1) // count(*) OVER test + 1 AS quintile
+    FROM observed WHERE x NOT NULL AND gain NOT NULL
+    WINDOW test AS (PARTITION BY trade_date, factor), by_value AS (PARTITION BY trade_date, factor ORDER BY x),
+        by_gain AS (PARTITION BY trade_date, factor ORDER BY gain))
+SELECT trade_date, factor, count(*) AS n_stocks,
+    IF(min(x) < max(x) AND min(gain) < max(gain), round(corr(x_rank, gain_rank), 9), NULL) AS rank_ic,
+    {_QUINTILE_RETURNS}
+FROM ranked GROUP BY trade_date, factor"""

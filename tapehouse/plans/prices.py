@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.api import MarketData
 from tapehouse.jobs.factors import validate_factors
-from tapehouse.jobs.quality import FACTOR_TABLES, bars_to_adjust, return_limit
-from tapehouse.operators import adjust
+from tapehouse.jobs.quality import FACTOR_TABLES, adjusted_table, bars_to_adjust, return_limit
+from tapehouse.operators import adjust, research
 from tapehouse.operators.arrivals import union_shards
-from tapehouse.plans.setting import FOURTH_QUARTER
+from tapehouse.plans.setting import FOURTH_QUARTER, by_feed
 from tapehouse.session import scratch_folder
 from tapehouse.sources import Deliveries
 
@@ -64,3 +64,10 @@ def adjusted_return_jumps(spark: SparkSession, folder: str) -> DataFrame:
     deliveries, by = Deliveries(spark, folder), ["table_name"]
     closes = adjust.adjusted_closes(bars_to_adjust(deliveries, FACTOR_TABLES), deliveries.stack(FACTOR_TABLES), by)
     return adjust.return_jumps(closes, return_limit(), by)
+
+
+def rolling_price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving averages, momentum and volatility of the adjusted close, for every stock and ETF on every day."""
+    deliveries, by = Deliveries(spark, folder), ["table_name"]
+    prices = adjust.adjusted_prices(bars_to_adjust(deliveries, FACTOR_TABLES), deliveries.stack(FACTOR_TABLES), by)
+    return by_feed(research.rolling_features(prices, by).withColumn("table_name", adjusted_table()))

@@ -75,3 +75,18 @@ def jumps_of(bars: str, factors: str) -> str:
 
 
 ADJUSTED_RETURN_JUMPS = jumps_of(BARS, FACTORS)
+
+
+def _prices_of(bar_feed: str, factor_feed: str) -> str:
+    return f"""SELECT b.feed, ts_code, trade_date, close * adj_factor AS adj_close
+    FROM {first_arrival(BARS, bar_feed)} b JOIN {first_arrival(FACTORS, factor_feed)} USING (ts_code, trade_date)
+    WHERE close > 0 AND adj_factor > 0"""
+
+
+ROLLING_PRICE_FEATURES = f"""
+SELECT feed, ts_code, trade_date, adj_close, IF(len(past) >= 5, list_avg(past[-5:]), NULL) AS ma5,
+    IF(len(past) >= 20, list_avg(past[-20:]), NULL) AS ma20, IF(len(past) = 60, list_avg(past), NULL) AS ma60,
+    adj_close / past[-21] - 1 AS momentum20,
+    IF(len(past) > 20, list_stddev_samp([past[-n] / past[-n - 1] - 1 FOR n IN range(1, 21)]), NULL) AS volatility20
+FROM (SELECT *, list(adj_close) OVER (PARTITION BY feed, ts_code ORDER BY trade_date ROWS 59 PRECEDING) AS past
+    FROM ({_prices_of("daily_kline", "adj_factor")} UNION ALL {_prices_of("fund_daily", "fund_adj")}))"""

@@ -18,6 +18,8 @@ from tapehouse.sources.deliveries import NEWS_DATASET
 from tapehouse.streaming import bars, jumps, minutes, news
 from tapehouse.streaming.landing import Landing, arrival_clock, replay
 
+_FACTORS_AND_BARS = (*FACTOR_TABLES, *(TARGETS[name].bars for name in FACTOR_TABLES))
+
 
 def _run(
     store: Warehouse, stream: Callable[[Warehouse, Landing], StreamingQuery], history: DataFrame, clock: Column
@@ -40,7 +42,15 @@ def stream_load_and_check(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of a stream that stores whatever bars land and checks each load."""
     store, history = new_warehouse(spark), Deliveries(spark, folder).dataset("daily_bars")
     _run(store, partial(bars.stream_load, trading_days_only=False, check=True), history, arrival_clock())
-    return store.read("load_findings").drop("load_id")
+    return store.scan("load_findings").drop("load_id")
+
+
+def stream_factor_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The findings on adjustment factors of a stream that stores bars and factors as they land and checks each load."""
+    store, history = new_warehouse(spark), by_feed(Deliveries(spark, folder).stack(_FACTORS_AND_BARS))
+    stream = partial(bars.stream_load, names=_FACTORS_AND_BARS, trading_days_only=False, check=True)
+    _run(store, stream, history, arrival_clock())
+    return store.scan("load_findings").where(F.col("table_name").isin(*FACTOR_TABLES)).drop("load_id")
 
 
 def stream_minute_sums(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +71,6 @@ def stream_news_items(spark: SparkSession, folder: str) -> DataFrame:
 def stream_return_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """The adjusted-return jumps that a stream raises as whole dates of bars and factors land."""
     store = new_warehouse(spark)
-    feeds = [*FACTOR_TABLES, *(TARGETS[name].bars for name in FACTOR_TABLES)]
-    history = by_feed(Deliveries(spark, folder).stack(feeds)).select(*jumps.LANDED_COLUMNS)
+    history = by_feed(Deliveries(spark, folder).stack(_FACTORS_AND_BARS)).select(*jumps.LANDED_COLUMNS)
     _run(store, jumps.stream_return_jumps, history, F.col("trade_date").cast("bigint"))
     return store.read("return_jumps").drop("load_id")

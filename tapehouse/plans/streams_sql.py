@@ -4,7 +4,7 @@ from tapehouse.plans.checks_sql import findings_on
 from tapehouse.plans.markets_sql import MINUTE_SUMS_WITH_COUNTS
 from tapehouse.plans.news_sql import NEWS_REVISIONS, SYNC_NEWS
 from tapehouse.plans.prices_sql import ADJUSTED_RETURN_JUMPS
-from tapehouse.plans.shared_sql import BAR_FEEDS, BARS, TRADING_DAYS, first_delivery
+from tapehouse.plans.shared_sql import BAR_FEEDS, BARS, FACTORS, TRADING_DAYS, first_delivery
 
 STREAM_LOAD_BARS = f"""
 SELECT seq, feed, ts_code, trade_date, open, high, low, close, vol, amount
@@ -13,6 +13,22 @@ WHERE feed IN ('daily_kline', 'fund_daily', 'fut_daily', 'opt_daily') AND trade_
 
 STREAM_LOAD_AND_CHECK = findings_on(f"(SELECT DISTINCT feed, trade_date FROM daily_bars WHERE feed IN {BAR_FEEDS})")
 
+STREAM_FACTOR_CHECKS = f"""
+WITH factors AS {first_delivery(FACTORS, "feed, trade_date")},
+codes AS (SELECT DISTINCT f.feed, f.trade_date, b.ts_code,
+        (f.feed, f.trade_date, b.ts_code) IN (SELECT (feed, trade_date, ts_code) FROM factors WHERE ts_code NOT NULL)
+            AS covered
+    FROM (SELECT DISTINCT feed, trade_date, fetched_at FROM factors WHERE ts_code NOT NULL) f
+    JOIN {first_delivery(BARS, "feed, trade_date")} b ON b.trade_date = f.trade_date AND b.fetched_at < f.fetched_at
+        AND b.feed = IF(f.feed = 'adj_factor', 'daily_kline', 'fund_daily') AND b.ts_code NOT NULL),
+offenders(table_name, trade_date, rule, severity) AS (
+    (SELECT feed, trade_date, 'duplicate_key', 'fail' FROM factors
+        QUALIFY count(*) OVER (PARTITION BY feed, trade_date, ts_code) > 1)
+    UNION ALL SELECT feed, trade_date, 'positive_adj_factor', 'fail' FROM factors WHERE coalesce(adj_factor, 0) <= 0
+    UNION ALL (SELECT feed, trade_date, 'adjustment_market_coverage', 'warn' FROM codes
+        QUALIFY avg(covered::INT) OVER (PARTITION BY feed, trade_date) < 0.95 AND NOT covered))
+SELECT *, count(*) AS n_bad FROM offenders GROUP BY ALL"""
+
 STREAM_MINUTE_SUMS = MINUTE_SUMS_WITH_COUNTS
 
 STREAM_NEWS_ITEMS = f"""

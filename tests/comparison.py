@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 # Columns whose content is free text or depends on the file format.
 OPEN_COLUMNS = ("message", "sample", "n_bytes")
 
-# Columns rounded to six places, where a tie can fall either way.
-ROUNDED_COLUMNS = ("max_diff_pct", "mean_diff_pct", "residual")
+# Columns that are rounded, with the size of their last place, where a tie can fall either way.
+ROUNDED_COLUMNS = {"max_diff_pct": 1e-6, "mean_diff_pct": 1e-6, "residual": 1e-6, "rank_ic": 1e-9}
 
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
@@ -41,7 +41,7 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         left, right = actual[field.name], expected[field.name]
         assert left.is_null().equals(right.is_null()), f"nulls differ in {field.name}"
         if pa.types.is_floating(field.type):
-            slack = 1.1e-6 if field.name in ROUNDED_COLUMNS else 1e-9
+            slack = 1.1 * ROUNDED_COLUMNS[field.name] if field.name in ROUNDED_COLUMNS else 1e-9
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=slack, err_msg=field.name)
         else:
             assert left.equals(right), f"values differ in {field.name}"

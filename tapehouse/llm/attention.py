@@ -92,6 +92,8 @@ class Network:
         self.weights = self._initial_weights(seed) if weights is None else weights
         self._layers = self._split(self.weights)
         self._causal = np.tri(shape.context, dtype=self.weights.dtype)
+        # Without this, attention hardens on its first guess before the other layers can tell it where to look.
+        self._query_scale = 1 / shape.width
 
     def class_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """At every place, the probability of the given class after the window's inputs up to that place."""
@@ -121,9 +123,9 @@ class Network:
         d_scores *= run.attention
         d_scores *= math.log(2)
         d_queries = (d_scores @ run.embedded).reshape(flat)
-        slopes.query[:] = run.embedded.reshape(flat).T @ d_queries
+        slopes.query[:] = run.embedded.reshape(flat).T @ d_queries * self._query_scale
 
-        d_mixed += d_queries @ _transposed(layers.query)
+        d_mixed += d_queries @ _transposed(layers.query * self._query_scale)
         d_embedded = d_mixed.reshape(cube)
         d_embedded += run.attention.mT @ d_attended
         d_embedded += d_scores.mT @ run.queries
@@ -138,7 +140,8 @@ class Network:
         embedded = layers.embedding.take(inputs, axis=0)
         embedded += layers.position
         flat = (inputs.size, -1)
-        queries, keys = (embedded.reshape(flat) @ layers.query).reshape(embedded.shape), _transposed(embedded)
+        queries = (embedded.reshape(flat) @ (layers.query * self._query_scale)).reshape(embedded.shape)
+        keys = _transposed(embedded)
 
         attention = _exponentiate(queries @ keys)
         attention *= self._causal

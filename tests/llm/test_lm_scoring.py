@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tapehouse.llm import plans
 from tapehouse.llm.attention import Architecture, Network, Windows
 from tapehouse.llm.averaging import averaged_pass
-from tapehouse.llm.frames import stored
 from tapehouse.llm.lm_scoring import AttentionModel, Symbols, score_documents, train_attention_model, with_subword_ids
 from tapehouse.llm.unigram import unigram_scores
+from tapehouse.session import stored
 from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, by_id, documents, odd_documents
 
 TINY = Architecture(width=4, context=6, stride=4, classes=3)
@@ -28,7 +28,7 @@ def next_class_by_hand(network: Network, inputs: list[int]) -> np.ndarray:
     """The class probabilities after one context, with no batching and no mask."""
     embedding, position, query, value, output = network._layers
     seen = embedding[inputs] + position[: len(inputs)]
-    attention = 2 ** (seen @ (seen[-1] @ query))
+    attention = 2 ** (seen @ (seen[-1] @ query) / TINY.width)
     odds = 2 ** (np.tanh(seen[-1] + attention / attention.sum() @ seen @ value) @ output)
     return odds / odds.sum()
 
@@ -91,7 +91,7 @@ def test_the_model_learns_to_look_further_back_than_the_last_word(spark, vocabul
         return "".join(f" {animal} will always {sounds[animal]}" for animal in animals)
 
     right, wrong = {"dogs": "bark", "birds": "sing"}, {"dogs": "sing", "birds": "bark"}
-    docs = documents(spark, [story(-1, right), story(-1, wrong), *(story(seed, right) for seed in range(2, 2000))])
+    docs = documents(spark, [story(-1, right), story(-1, wrong), *(story(seed, right) for seed in range(2, 1200))])
     encoded = stored(with_subword_ids(docs, vocabulary), "test").coalesce(2)
     model = train_attention_model(encoded.where("doc_id > 1"), vocabulary.size)
     scores = by_id(score_documents(encoded.where("doc_id < 2"), model), "score")

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.batches import Columns, annotate
-from tapehouse.llm.frames import look_up, row_key, stored, unused_name, whole_text
+from tapehouse.llm.frames import look_up, row_key, unused_name, whole_text
 from tapehouse.llm.text_stats import total
+from tapehouse.session import stored
 
 # An automaton takes some 300 bytes in each task for every byte of benchmark text.
 MAX_AUTOMATON_TEXT = 2 << 20

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.session import scratch_folder
-
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -26,17 +24,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read them from there.
-
-    The table outlives any executor. Unlike a checkpoint, it is compressed, its columns can be pruned and
-    Spark knows its true size, so a join broadcasts it only if it is small.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add the ``value`` that ``table`` holds for each row's ``key`` as the new column ``name``, or null."""
     key_name = unused_name(rows, f"{name}_key")

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import look_up, stored, unused_name, whole_text
+from tapehouse.llm.frames import look_up, unused_name, whole_text
 from tapehouse.llm.skew import each_salt, salt_of, salts_seen
 from tapehouse.llm.text_stats import WORD, let, text_measures
+from tapehouse.session import stored
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import Columns, binary_rows, expose_library, map_batches, offsets_of, ranges, small_batches
-from tapehouse.llm.frames import row_key, stored, whole_text
+from tapehouse.llm.batches import Columns, binary_rows, map_batches, offsets_of, ranges, small_batches
+from tapehouse.llm.frames import row_key, whole_text
 from tapehouse.llm.sampling import lot_of
 from tapehouse.llm.subwords import Encoder, Vocabulary
+from tapehouse.session import expose_library, stored
 
 # Shard limits come from about this many keys per shard, so at most about half a million keys are collected.
 MAX_SHARDS = 32_768

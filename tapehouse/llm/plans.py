@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.decontamination import find_contamination
-from tapehouse.llm.frames import look_up, row_key, stored
+from tapehouse.llm.frames import look_up, row_key
 from tapehouse.llm.language_id import identify_languages, train_language_model
 from tapehouse.llm.line_frequency import apply_line_rules
 from tapehouse.llm.lm_scoring import score_documents, train_attention_model, with_subword_ids
@@ -18,7 +18,7 @@ from tapehouse.llm.subwords import Vocabulary
 from tapehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tapehouse.llm.unigram import unigram_scores
 from tapehouse.llm.warc import read_archives, write_archives
-from tapehouse.session import scratch_folder
+from tapehouse.session import scratch_folder, stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

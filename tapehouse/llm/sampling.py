@@ -8,7 +8,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.llm.frames import stored, whole_text
+from tapehouse.llm.frames import whole_text
+from tapehouse.session import stored
 
 MAX_CLASSES = 500
 

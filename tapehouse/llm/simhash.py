@@ -20,8 +20,9 @@ from xxhash import xxh64_intdigest
 from tapehouse.llm.batches import Columns, annotate, group_starts, map_batches, offsets_of, whole_groups
 from tapehouse.llm.bit_slices import BITS, bits_of, close_pairs
 from tapehouse.llm.components import LINKS, Forest, connect
-from tapehouse.llm.frames import row_key, stored, unused_name
+from tapehouse.llm.frames import row_key, unused_name
 from tapehouse.llm.skew import each_salt, salt_of, salts_seen, with_group_total
+from tapehouse.session import stored
 
 HASH_SEED = 42
 _SHARED_BANDS = 2

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapehouse.llm.batches import Columns, annotate
-from tapehouse.llm.frames import stored, whole_text
+from tapehouse.llm.frames import whole_text
 from tapehouse.llm.subwords import Vocabulary
-from tapehouse.session import literal_rows
+from tapehouse.session import literal_rows, stored
 from tapehouse.sources import files
 
 GROUP = ("source", "lang", "tokenizer_version")

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.batches import Columns, annotate, map_batches, offsets_of, small_batches
-from tapehouse.llm.frames import look_up, stored, unused_name, whole_text
+from tapehouse.llm.frames import look_up, unused_name, whole_text
 from tapehouse.llm.words import Words
+from tapehouse.session import stored
 
 MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 12

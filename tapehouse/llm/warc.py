@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.batches import SLICE_BYTES, Columns, map_batches, small_batches
-from tapehouse.llm.frames import stored, whole_text
+from tapehouse.llm.frames import whole_text
 from tapehouse.llm.skew import each_salt, salt_of, salts_seen
 from tapehouse.llm.warc_records import (
     MAX_RECORD_BYTES,
@@ -31,7 +31,7 @@ from tapehouse.llm.warc_records import (
     parse_fields,
     salvage,
 )
-from tapehouse.session import across_all_cores
+from tapehouse.session import across_all_cores, stored
 from tapehouse.sources import files
 
 # The profile that the WARC standard defines for a revisit with an unchanged payload.
@@ -81,7 +81,7 @@ def write_archives(
     an id. No rows give no files. Other columns are ignored.
     """
     spark = pages.sparkSession
-    root = _arrow_uri(spark, folder)
+    root = files.arrow_uri(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -126,10 +126,6 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("record_type") == GAP).select("path", "start", "end", "reason")
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", files.qualified(spark, path))
-
-
 def _with_originals(pages: DataFrame, layout: ArchiveFormat) -> DataFrame:
     """Add ``refers_to`` to the pages that repeat another's payload. Only digests are shuffled to find them."""
     payload = whole_text("html").cast("binary")

@@ -193,7 +193,8 @@ def _read_member(data: _Bytes, start: int, max_record_bytes: int) -> tuple[int,
     again = _Inflater(data.stream(start))
     inner = _Bytes(lambda size, offset: content[offset:] if is_whole else again.read(size))
     end = start + inflater.consumed
-    return end, (replace(found, start=start, end=end) for found in _salvage(inner, max_record_bytes, inside_member=True))
+    found = _salvage(inner, max_record_bytes, inside_member=True)
+    return end, (replace(each, start=start, end=end) for each in found)
 
 
 class _Inflater:

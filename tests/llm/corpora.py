@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.session import literal_rows
+from tests.builders import settings
 
 SYLLABLES = "ta ri mo len sa ku vi dor ne pa lu sto gre fi an bel".split()
 
@@ -62,19 +63,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+def as_on_a_cluster(spark: SparkSession) -> AbstractContextManager:
     """Keep small data spread over many tasks and batches, and broadcast nothing unasked."""
-    settings = {
+    spread_out = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return settings(spark, spread_out)

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tapehouse.llm.frames import stored
-from tapehouse.session import literal_rows
+from tapehouse.session import literal_rows, stored
 from tests.llm.corpora import documents, odd_documents, prose
 
 CLEAN, SHOUTING = range(60), range(60, 80)

@@ -120,16 +120,17 @@ def test_every_endpoint_is_listed_here():
 @pytest.mark.parametrize("name", EXPECTED)
 def test_filters_range_and_order(market, name):
     _, _, range_column, order = EXPECTED[name]
-    expected = made_rows(name)
+    expected, filters = made_rows(name), filters_of(name)
     for key in reversed(order.split()):
         expected.sort(key=lambda row, column=key.lstrip("-"): row[column], reverse=key.startswith("-"))
     keys = order.replace("-", "").split()
-    everything = market.query(name, fields=keys, **({"start_date": DAYS[0]} if range_column else {}))
+    unfiltered = {argument: None for argument, _, _ in filters} | ({"start_date": DAYS[0]} if range_column else {})
+    everything = market.query(name, fields=keys, **unfiltered)
     assert [list(row) for row in everything.collect()] == [[row[key] for key in keys] for row in expected]
 
-    request = {"end_date": DAYS[0]} if range_column else {}
-    for argument, column, takes_several in filters_of(name):
-        request[argument] = VALUES.get(column, DAYS)[0] + ",000009.SZ" * takes_several
-    columns = [column for column in expected[0] if column != "monday"]
-    answer = market.query(name, fields=columns, **request).collect()
-    assert [list(row) for row in answer] == [[VALUES.get(column, DAYS)[0] for column in columns]]
+    request, wanted = ({"end_date": DAYS[0]}, {range_column: DAYS[0]}) if range_column else ({}, {})
+    for argument, column, takes_several in filters:
+        wanted[column] = VALUES.get(column, DAYS)[0]
+        request[argument] = wanted[column] + ",000009.SZ" * takes_several
+    answer = market.query(name, fields=list(wanted), **request)
+    assert [row.asDict() for row in answer.collect()] == [wanted for row in expected if wanted.items() <= row.items()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.frames import look_up, unused_name, whole_text
 from tapehouse.llm.skew import each_salt, salt_of, salts_seen
-from tapehouse.llm.text_stats import WORD, let, text_measures
+from tapehouse.llm.text_stats import let, text_measures, words_of
 from tapehouse.session import stored
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -84,7 +84,7 @@ def apply_line_rules(docs: DataFrame, host: Column | str = "source", rules: Line
 def _describe_line(line: Column) -> Column:
     normal = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _SEPARATORS, " "), "[0-9]+", "0"))
     line_hash = let(normal, lambda form: F.when(form != "", F.xxhash64(form)))
-    return F.struct(line_hash.alias("line_hash"), F.regexp_count(line, F.lit(WORD)).alias("n_words"))
+    return F.struct(line_hash.alias("line_hash"), F.size(words_of(line)).alias("n_words"))
 
 
 def _distinct_texts(docs: DataFrame, text_key: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+OTHER_BLANKS = r"[\x09-\x0D]"
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 REPEAT_WINDOW = 5
 
@@ -22,6 +23,11 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text. Splitting at a single character is much faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, OTHER_BLANKS, " "), " "), "")
+
+
 def text_measures(text: Column) -> Column:
     """A struct of counts for a non-null text.
 
@@ -31,7 +37,7 @@ def text_measures(text: Column) -> Column:
     """
 
     def measure(whole: Column, words: Column) -> Column:
-        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD_CHARACTER))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -41,7 +47,7 @@ def text_measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return let(text, lambda whole: let(F.regexp_extract_all(whole, F.lit(WORD), 0), lambda w: measure(whole, w)))
+    return let(text, lambda whole: let(words_of(whole), lambda words: measure(whole, words)))
 
 
 def _count_repeats(items: Column) -> Column:
@@ -49,8 +55,14 @@ def _count_repeats(items: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    return F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(REPEAT_WINDOW))))
+    """A 64-bit hash of every run of five words. Hashes are compared only within one text."""
+
+    def runs(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.size(hashes) - REPEAT_WINDOW + 1)
+        later = range(1, REPEAT_WINDOW)
+        return F.transform(firsts, lambda first, at: F.xxhash64(first, *(F.get(hashes, at + n) for n in later)))
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), runs)
 
 
 def _covered(windows: Column) -> Column:

@@ -20,7 +20,7 @@ INDUSTRY_FILTERS = "l1_code l2_code l3_code ts_code* is_new"
 # Per endpoint: its table, filters, range column and order. A filter marked * takes several values, and one written
 # as argument=column has another name than its column. A key marked - is descending.
 EXPECTED = {
-    "trade_cal": ("trade_cal", "exchange", "cal_date", "cal_date"),
+    "trade_cal": ("trade_cal", "exchange", "cal_date", "exchange cal_date"),
     "stock_basic": ("basic", "ts_code name market list_status exchange is_hs", None, "ts_code"),
     "daily": ("daily_kline", "ts_code*", "trade_date", BY_CODE),
     "adj_factor": ("adj_factor", "ts_code*", "trade_date", BY_CODE),

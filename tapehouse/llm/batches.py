@@ -21,9 +21,16 @@ Columns = Mapping[str, Any]
 # Working arrays are some twenty times the size of their text, so a task takes about this much text at once.
 SLICE_BYTES = 3 << 20
 
+# For work that needs less memory and is done once per distinct word, of which a longer slice has relatively fewer.
+LONG_SLICE_BYTES = 9 << 20
+
 
 def annotate(
-    docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: str, source: Column | None = None
+    docs: DataFrame,
+    describe: Callable[[pa.Array], Columns],
+    schema: str,
+    source: Column | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``describe`` works out from whole texts, or from another non-null ``source`` of bytes.
 
@@ -34,7 +41,7 @@ def annotate(
     layout = to_arrow_schema(struct)
 
     def describe_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(describe(texts[part]), layout) for part in text_slices(texts)]
+        parts = [pa.RecordBatch.from_pydict(describe(texts[part]), layout) for part in text_slices(texts, slice_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Marked so that Spark never copies the call into a later filter, which would do the work twice.
@@ -68,14 +75,16 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Slices of whole texts that are small enough to work on at once."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose texts are small enough to work on at once."""
-    return (batch[part] for batch in batches for part in text_slices(batch[column]))
+    return (batch[part] for batch in batches for part in text_slices(batch[column], slice_bytes))
 
 
 def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.attention import Adam, Architecture, Network, Windows
 from tapehouse.llm.averaging import averaged_pass
-from tapehouse.llm.batches import Columns, annotate, binary_rows, flat_bytes, map_batches, small_batches
+from tapehouse.llm.batches import (
+    LONG_SLICE_BYTES,
+    Columns,
+    annotate,
+    binary_rows,
+    flat_bytes,
+    map_batches,
+    small_batches,
+)
 from tapehouse.llm.sampling import lot_of
 from tapehouse.llm.subwords import Vocabulary
 
@@ -52,17 +60,16 @@ class Symbols:
         share = smoothed / np.bincount(class_of, smoothed)[class_of]
         share[cls.UNSEEN] = share[cls.UNSEEN] / unseen if unseen else 1
         of_id = np.where(is_seen, cls.UNSEEN + np.cumsum(is_seen), cls.UNSEEN)
-        return cls(of_id.astype(np.int32), class_of.astype(np.int32), np.log10(share))
+        return cls(of_id.astype(id_type(len(share))), class_of.astype(id_type(classes)), np.log10(share))
 
     def targets(self, ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols to predict in a batch of documents, each closed by the end symbol, and the offsets between."""
-        data, byte_offsets = flat_bytes(ids)
-        offsets = byte_offsets // 4
-        return np.insert(self.of_id[data.view("<u4")], offsets[1:], self.END), offsets + np.arange(len(offsets))
+        subwords, offsets = _unpack(ids, len(self.of_id))
+        return np.insert(self.of_id.take(subwords), offsets[1:], self.END), offsets + np.arange(len(offsets))
 
     def examples(self, targets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each window's inputs, classes and counted places. The end symbol is also a document's first input."""
-        return windows.cut(np.roll(targets, 1)), windows.cut(self.class_of[targets]), windows.counted()
+        return windows.cut(np.roll(targets, 1)), windows.cut(self.class_of.take(targets)), windows.counted()
 
 
 @dataclass(frozen=True)
@@ -81,19 +88,25 @@ class AttentionModel:
         inputs, classes, counted = self.symbols.examples(targets, windows)
         chances = [network.class_probabilities(inputs[step], classes[step]) for step in _steps(inputs)]
         of_classes = np.log10(np.concatenate(chances)[counted])
-        return np.add.reduceat(self.symbols.log10_share[targets] + of_classes, offsets[:-1])
+        return np.add.reduceat(self.symbols.log10_share.take(targets) + of_classes, offsets[:-1])
+
+
+def id_type(vocabulary_size: int) -> np.dtype:
+    """The narrowest little-endian type that holds every id of a vocabulary."""
+    return np.min_scalar_type(vocabulary_size - 1).newbyteorder("<")
 
 
 def with_subword_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids``, each whole text's subwords as little-endian 32-bit numbers; a null text has none.
+    """Add ``ids``, each whole text's subwords as numbers of :func:`id_type`; a null text has none.
 
     Training and scoring read these several times, so store the result.
     """
 
     def encode(texts: pa.StringArray) -> Columns:
-        return {"ids": binary_rows(*vocabulary.encoder().encode(texts))}
+        ids, offsets = vocabulary.encoder().encode(texts)
+        return {"ids": binary_rows(ids.astype(id_type(vocabulary.size)), offsets)}
 
-    return annotate(docs, encode, "ids binary")
+    return annotate(docs, encode, "ids binary", slice_bytes=LONG_SLICE_BYTES)
 
 
 def train_attention_model(
@@ -128,7 +141,8 @@ def score_documents(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(ids: pa.BinaryArray) -> Columns:
-        return {"score": shared.value.log10_probabilities(ids), "n_subwords": np.diff(flat_bytes(ids)[1]) // 4 + 1}
+        _, offsets = _unpack(ids, len(shared.value.symbols.of_id))
+        return {"score": shared.value.log10_probabilities(ids), "n_subwords": np.diff(offsets) + 1}
 
     return annotate(encoded, score, "score double, n_subwords long", _ids())
 
@@ -137,6 +151,12 @@ def _ids() -> Column:
     return F.coalesce("ids", F.lit(b""))
 
 
+def _unpack(ids: pa.BinaryArray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a batch of documents end to end, and the offsets between the documents."""
+    (data, byte_offsets), kind = flat_bytes(ids), id_type(vocabulary_size)
+    return data.view(kind), byte_offsets // kind.itemsize
+
+
 def _steps(windows: np.ndarray) -> Iterator[slice]:
     size = max(_TOKENS_PER_STEP // windows.shape[1], 1)
     return (slice(first, first + size) for first in range(0, len(windows), size))
@@ -148,7 +168,7 @@ def _count_subwords(encoded: DataFrame, vocabulary_size: int) -> tuple[np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(vocabulary_size + 1, np.int64)
         for batch in small_batches(batches, "ids"):
-            counts[:-1] += np.bincount(flat_bytes(batch["ids"])[0].view("<u4"), minlength=vocabulary_size)
+            counts[:-1] += np.bincount(_unpack(batch["ids"], vocabulary_size)[0], minlength=vocabulary_size)
             counts[-1] += len(batch)
         yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from tiktoken import Encoding
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tapehouse.llm.batches import binary_rows, flat_bytes, offsets_of, ranges
+from tapehouse.llm.batches import binary_rows, flat_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -120,10 +120,8 @@ class ByteLevelEncoder(Encoder):
         cuts = np.flatnonzero(is_cut)
         words = binary_rows(data, cuts).dictionary_encode()
 
-        word_ids, word_offsets = self._encode_words(words.dictionary)
-        index = words.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(word_offsets)[index]
-        return word_ids[ranges(word_offsets[index], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ids, byte_offsets = flat_bytes(binary_rows(*self._encode_words(words.dictionary)).take(words.indices))
+        return ids.view(_NO_IDS.dtype), byte_offsets[np.searchsorted(cuts, text_offsets)] // _NO_IDS.itemsize
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that start at a safe cut are encoded in one run, and told apart by their tokens' sizes."""

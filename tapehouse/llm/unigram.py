@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import Columns, annotate, map_batches, offsets_of, small_batches
+from tapehouse.llm.batches import LONG_SLICE_BYTES, Columns, annotate, map_batches, offsets_of, small_batches
 from tapehouse.llm.frames import look_up, unused_name, whole_text
 from tapehouse.llm.words import Words
 from tapehouse.session import stored
@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, is_training: Column) -> DataFrame:
     """Every ``token`` with its ``count`` in the training documents and its ``occurrences`` in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, slice_bytes=LONG_SLICE_BYTES):
             words, trains = Words(pc.ascii_lower(batch["text"])), batch["trains"].to_numpy(zero_copy_only=False)
             counts = np.bincount(words.index[trains[words.owner]], minlength=len(words.vocabulary))
             yield {"token": words.vocabulary, "count": counts, "occurrences": np.bincount(words.index)}
@@ -104,4 +104,4 @@ def _score_frequent(docs: DataFrame, frequent: DataFrame, name: str) -> DataFram
         return {name: pa.RecordBatch.from_pydict(fields).to_struct_array()}
 
     sums = "struct<n_tokens: long, n_known: long, log_counts: double, rare: array<string>>"
-    return annotate(docs, score, f"{name} {sums}")
+    return annotate(docs, score, f"{name} {sums}", slice_bytes=LONG_SLICE_BYTES)

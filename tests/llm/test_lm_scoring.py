@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tapehouse.llm import plans
 from tapehouse.llm.attention import Architecture, Network, Windows
 from tapehouse.llm.averaging import averaged_pass
-from tapehouse.llm.lm_scoring import AttentionModel, Symbols, score_documents, train_attention_model, with_subword_ids
+from tapehouse.llm.lm_scoring import (
+    AttentionModel,
+    Symbols,
+    id_type,
+    score_documents,
+    train_attention_model,
+    with_subword_ids,
+)
 from tapehouse.llm.unigram import unigram_scores
 from tapehouse.session import stored
 from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, by_id, documents, odd_documents
@@ -61,7 +68,7 @@ def test_all_ids_and_the_end_share_out_each_class_whole(counts):
 def test_batched_windows_score_like_one_token_at_a_time():
     symbols = Symbols.from_counts(np.array([9, 0, 4, 4, 0, 1]), documents=2, classes=3)
     network = random_network(len(symbols.class_of))
-    texts = [np.random.default_rng(size).integers(6, size=size).astype("<u4") for size in (0, 1, 5, 6, 9, 10, 31)]
+    texts = [np.random.default_rng(size).integers(6, size=size, dtype=id_type(6)) for size in (0, 1, 5, 6, 9, 10, 31)]
 
     def by_hand(ids: np.ndarray) -> float:
         tokens, total = [Symbols.END, *symbols.of_id[ids], Symbols.END], 0.0

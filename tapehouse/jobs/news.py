@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.dates import DateRange, wall_clock_day
+from tapehouse.functions.dates import DateRange
 from tapehouse.operators.news import (
     fetch_log,
     mark_changes,
@@ -37,8 +37,8 @@ def sync_news(store: Warehouse, fetched: DataFrame) -> DataFrame:
     cursor = ledger.cursor("news_items")
     if cursor.last_seq is not None:
         fetched = fetched.where(F.col("seq") > cursor.last_seq)
-    day = wall_clock_day("win_start")
-    last_seq, first_day, last_day = fetched.agg(F.max("seq"), F.min(day), F.max(day)).first()
+    requests = materialize(fetch_log(fetched))
+    last_seq, first_day, last_day = requests.agg(F.max("last_seq"), F.min("day"), F.max("day")).first()
     days = DateRange(first_day, last_day)
 
     if last_seq is not None:
@@ -46,10 +46,10 @@ def sync_news(store: Warehouse, fetched: DataFrame) -> DataFrame:
         archive_raw(fetched.join(archived, "seq", "left_anti"), archive_folder(store))
     changes = merge_stories(store, fetched)
     if last_seq is not None:
-        store.write_partitions("news_fetches", fetch_log(fetched).withColumn("load_id", F.lit(cursor.next_load_id)))
+        store.write_partitions("news_fetches", requests.withColumn("load_id", F.lit(cursor.next_load_id)))
         store.write_partitions("news_days", news_day_status(store.read("news_fetches")))
         ledger.advance_to("news_items", Cursor(last_day, last_seq))
-    return news_load_stats(changes, fetched)
+    return news_load_stats(changes, requests)
 
 
 def merge_stories(store: Warehouse, fetched: DataFrame) -> DataFrame:

@@ -179,14 +179,13 @@ def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} != 0"), "left_semi")
 
 
-def news_load_stats(changes: DataFrame, fetched: DataFrame) -> DataFrame:
+def news_load_stats(changes: DataFrame, requests: DataFrame) -> DataFrame:
     """Per run and source, how many of the marked stories were new, already seen, and among those revised.
 
-    ``fetched`` supplies the runs that brought no story at all.
+    Every run among the ``requests`` gets a row, also if it brought no story at all.
     """
-    empty_requests = fetched.where("pub_time IS NULL").select(*_RUN)
     return (
-        changes.unionByName(empty_requests, allowMissingColumns=True)
+        changes.unionByName(requests.select(*_RUN), allowMissingColumns=True)
         .groupBy(*_RUN)
         .agg(
             F.expr("count(is_new) AS n_rows"),

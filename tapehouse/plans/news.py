@@ -61,7 +61,7 @@ def news_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def news_load_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and source, how many stories were new, already known or revised."""
     fetched = _fetched(spark, folder)
-    return news.news_load_stats(news.mark_changes(None, news.observe(fetched)), fetched)
+    return news.news_load_stats(news.mark_changes(None, news.observe(fetched)), fetched.where("pub_time IS NULL"))
 
 
 def news_fetch_log(spark: SparkSession, folder: str) -> DataFrame:

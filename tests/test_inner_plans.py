@@ -72,6 +72,13 @@ def test_mirror_windows_meet_dates_by_stock_and_year(plans_of):
     assert re.search(r"Exchange hashpartitioning\(pull_code#\d+, pull_year", plans[-1])
 
 
+def test_a_news_load_takes_its_span_and_its_log_from_one_pass_over_the_requests(plans_of):
+    plans = plans_of(news.sync_news)
+    assert_scalable(plans)
+    scans = [columns for found in scans_of(plans, "news_raw") for columns in found]
+    assert len([columns for columns in scans if "win_start" in columns and "content" not in columns]) == 1
+
+
 def test_a_keyword_is_looked_for_before_any_shuffle(plans_of):
     assert "(?iu)" in below_last_shuffle(plans_of(news.search_news_titles)[-1])
 

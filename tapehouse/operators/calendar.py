@@ -65,6 +65,12 @@ def flag_trading_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def flag_instrument_days(rows: DataFrame, instruments: DataFrame, calendar: DataFrame) -> DataFrame:
+    """:func:`flag_trading_day` for the ``exchange`` that the master gives each row's code, or null if it has none."""
+    located = rows.join(instruments.select("ts_code", "exchange"), "ts_code", "left")
+    return flag_trading_day(located.select(*rows.columns, "exchange"), calendar)
+
+
 def mark_period_ends(calendar: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
     """Every exchange's open days, marking the last of each ISO week and month.
 

@@ -18,10 +18,8 @@ def period_end_days(spark: SparkSession, folder: str) -> DataFrame:
 def trading_day_flags(spark: SparkSession, folder: str) -> DataFrame:
     """For every delivered bar, whether its instrument's exchange was open that day."""
     deliveries = Deliveries(spark, folder)
-    exchanges = deliveries.dataset("instruments").select("ts_code", "exchange")
     bars = deliveries.dataset("daily_bars").select("seq", "ts_code", "trade_date")
-    located = bars.join(exchanges, "ts_code", "left").select(*bars.columns, "exchange")
-    return calendar.flag_trading_day(located, deliveries.calendar())
+    return calendar.flag_instrument_days(bars, deliveries.dataset("instruments"), deliveries.calendar())
 
 
 def month_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 
 from tapehouse.operators import adjust, news
+from tapehouse.operators.calendar import flag_instrument_days
 from tapehouse.operators.minutes import active_instrument_bars
-from tests.builders import data_files, listed, settings
+from tapehouse.operators.selection import filter_members
+from tests.builders import calendar_rows, data_files, listed, settings, table_rows
 
 N_ROWS = 300_000
 
@@ -66,7 +68,18 @@ def test_a_heavy_date_is_written_by_several_tasks(spark, store, small_tasks):
     assert store.read("daily_kline").count() == N_ROWS
 
 
-def test_a_hot_instrument_s_bars_meet_a_large_master_on_several_tasks(spark, small_tasks):
+def requested_bars(bars, master):
+    return filter_members(bars, "order_book_id", master)
+
+
+def flagged_bars(bars, master):
+    dated = bars.selectExpr("id", "order_book_id AS ts_code", "'20240102' AS trade_date")
+    listings = master.selectExpr("order_book_id AS ts_code", "'SSE' AS exchange")
+    return flag_instrument_days(dated, listings, table_rows("trade_cal", calendar_rows("20240101", "20240105")))
+
+
+@pytest.mark.parametrize("join", [active_instrument_bars, requested_bars, flagged_bars])
+def test_a_hot_instrument_s_bars_meet_a_large_master_on_several_tasks(spark, small_tasks, join):
     bars = spark.range(N_ROWS, numPartitions=12).selectExpr("id", "string(IF(id % 3 > 0, 0, id)) AS order_book_id")
     master = spark.range(N_ROWS).selectExpr("string(id) AS order_book_id")
     scaled_down = {
@@ -74,5 +87,5 @@ def test_a_hot_instrument_s_bars_meet_a_large_master_on_several_tasks(spark, sma
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
     }
     with settings(spark, scaled_down):
-        tasks = active_instrument_bars(bars, master).selectExpr("id", "spark_partition_id() AS task").toPandas()["task"]
+        tasks = join(bars, master).selectExpr("id", "spark_partition_id() AS task").toPandas()["task"]
     assert len(tasks) == N_ROWS and tasks.value_counts().max() < N_ROWS / 4

@@ -21,7 +21,8 @@ def spark() -> Iterator[SparkSession]:
         # A zone with daylight saving shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -65,56 +66,74 @@ class _Layers(NamedTuple):
     position: np.ndarray
     query: np.ndarray
     value: np.ndarray
-    output: np.ndarray
+    group_output: np.ndarray
+    member_output: np.ndarray
 
 
-class _Activations(NamedTuple):
+class _Context(NamedTuple):
+    """What the attention layer works out at every place of a batch of windows."""
+
     embedded: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
+    mixed: np.ndarray
+
+
+class _Prediction(NamedTuple):
+    """What the output layer works out at the counted ``places``, which are ordered so that each group has one span.
+
+    ``chances`` has a column for each place: first the chances of all groups, then those of the right group's members.
+    ``cells`` points at the right group and the right member in it.
+    """
+
+    places: np.ndarray
+    spans: list[slice]
+    outputs: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
-    total_odds: np.ndarray
+    chances: np.ndarray
+    cells: np.ndarray
 
 
 class Network:
     """Token and position embeddings, one masked self-attention layer with a residual path, and a class softmax.
 
     With a single head, only the product of the query and key projections matters, so one matrix stands for both.
-    Logits are in bits. All weights live in one flat array, which is what tasks exchange. Inputs are batches of windows.
+    The softmax has two levels (Goodman, 2001), a group of classes and then a member of it, so a class's exact
+    probability takes about twice the square root of their number in logits. Logits are in bits. All weights live in
+    one flat array, which is what tasks exchange. Inputs are batches of windows.
     """
 
     def __init__(self, shape: Architecture, symbols: int, weights: np.ndarray | None = None, seed: int = 0):
-        heights = (symbols, shape.context, shape.width, shape.width)
-        self._shapes = [*((height, shape.width) for height in heights), (shape.width, shape.classes)]
+        self._group_size = math.isqrt(shape.classes - 1) + 1
+        self._groups = math.ceil(shape.classes / self._group_size)
+        self._last_group_size = shape.classes - (self._groups - 1) * self._group_size
+        groups, members = np.divmod(np.arange(shape.classes), self._group_size)
+        self._rows_of_class = np.stack([groups, self._group_size + members])
+        heights = (symbols, shape.context, shape.width, shape.width, self._group_size)
+        self._shapes = [*((height, shape.width) for height in heights), (self._groups, self._group_size, shape.width)]
+        self._bounds = list(pairwise(accumulate(map(math.prod, self._shapes), initial=0)))
         self.weights = self._initial_weights(seed) if weights is None else weights
         self._layers = self._split(self.weights)
         self._causal = np.tri(shape.context, dtype=self.weights.dtype)
         # Without this, attention hardens on its first guess before the other layers can tell it where to look.
         self._query_scale = 1 / shape.width
 
-    def class_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """At every place, the probability of the given class after the window's inputs up to that place."""
-        run = self._forward(inputs)
-        return (run.odds.ravel()[self._cells(classes)] / run.total_odds).reshape(inputs.shape)
+    def class_probabilities(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """The probability of each counted place's class after the window's inputs up to that place; 1 at the others."""
+        guess = self._predict(self._attend(inputs).mixed, classes, counted)
+        probabilities = np.ones(inputs.size, self.weights.dtype)
+        probabilities[guess.places] = guess.chances.take(guess.cells).prod(axis=0)
+        return probabilities.reshape(inputs.shape)
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean surprise, in bits, at the classes of the counted places."""
-        run, layers = self._forward(inputs), self._layers
-        gradient = np.empty_like(self.weights)
+        run, layers = self._attend(inputs), self._layers
+        gradient = np.zeros_like(self.weights)
         slopes = self._split(gradient)
-        cube, flat = run.embedded.shape, run.hidden.shape
-
-        # The softmax is normalised on the narrow side of each product, which saves a pass over all classes.
-        errors = run.odds
-        errors.ravel()[self._cells(classes)] -= run.total_odds
-        share = np.repeat(counted.ravel() / (run.total_odds * int(counted.sum())), flat[1]).reshape(flat)
-        slopes.output[:] = (run.hidden * share).T @ errors
-        d_mixed = errors @ _transposed(layers.output)
-        d_mixed *= share
-        d_mixed *= 1 - run.hidden * run.hidden
+        cube, flat = run.embedded.shape, run.mixed.shape
+        d_mixed = self._output_gradient(self._predict(run.mixed, classes, counted), slopes, inputs.size)
 
         slopes.value[:] = run.attended.T @ d_mixed
         d_attended = (d_mixed @ _transposed(layers.value)).reshape(cube)
@@ -132,10 +151,10 @@ class Network:
         slopes.position[:] = d_embedded.sum(axis=0)
         symbols = inputs.ravel().astype(np.intp)
         for column, d_column in zip(slopes.embedding.T, d_embedded.reshape(flat).T, strict=True):
-            column[:] = np.bincount(symbols, d_column, len(column))
+            np.add.at(column, symbols, d_column)
         return gradient
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _attend(self, inputs: np.ndarray) -> _Context:
         layers = self._layers
         embedded = layers.embedding.take(inputs, axis=0)
         embedded += layers.position
@@ -147,24 +166,58 @@ class Network:
         attention *= self._causal
         attention *= 1 / _row_sums(attention)
         attended = (attention @ embedded).reshape(flat)
-        hidden = attended @ layers.value
-        hidden += embedded.reshape(flat)
+        mixed = attended @ layers.value
+        mixed += embedded.reshape(flat)
+        return _Context(embedded, queries, keys, attention, attended, mixed)
+
+    def _predict(self, mixed: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> _Prediction:
+        layers, size = self._layers, self._group_size
+        places = counted.ravel().nonzero()[0]
+        places = places.take(classes.take(places).argsort(kind="stable"))
+        cells = self._rows_of_class.take(classes.take(places), axis=1)
+        spans = [slice(*ends) for ends in pairwise(cells[0].searchsorted(np.arange(self._groups + 1)).tolist())]
+        cells *= len(places)
+        cells += np.arange(len(places))
+        hidden = mixed.take(places, axis=0)
         np.tanh(hidden, out=hidden)
 
-        odds = _exponentiate(hidden @ layers.output)
-        return _Activations(embedded, queries, keys, attention, attended, hidden, odds, _row_sums(odds).ravel())
-
-    def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(classes.size) * self._layers.output.shape[1] + classes.ravel()
+        outputs = np.concatenate([layers.group_output[None].repeat(self._groups, axis=0), layers.member_output], axis=1)
+        chances = np.empty((2 * size, len(places)), hidden.dtype)
+        for output, span in zip(outputs, spans, strict=True):
+            np.matmul(output, hidden[span].T, out=chances[:, span])
+        levels = _exponentiate(chances).reshape(2, size, -1)
+        levels[0, self._groups :] = 0
+        levels[1, self._last_group_size :, spans[-1]] = 0
+        levels *= 1 / levels.sum(axis=1, keepdims=True)
+        return _Prediction(places, spans, outputs, hidden, chances, cells)
+
+    def _output_gradient(self, guess: _Prediction, slopes: _Layers, n_places: int) -> np.ndarray:
+        """Fill in the output layer's ``slopes``, and return the gradient at its input, which is 0 where not counted."""
+        errors, (n_counted, width) = guess.chances, guess.hidden.shape
+        errors.ravel()[guess.cells] -= 1
+        errors *= 1 / n_counted
+        d_outputs = np.empty_like(guess.outputs)
+        d_hidden = np.empty((n_counted + 1, width), errors.dtype)
+        for output, d_output, span in zip(guess.outputs, d_outputs, guess.spans, strict=True):
+            np.matmul(errors[:, span], guess.hidden[span], out=d_output)
+            np.matmul(errors[:, span].T, output, out=d_hidden[span])
+        slopes.group_output[:] = d_outputs[:, : self._group_size].sum(axis=0)
+        slopes.member_output[:] = d_outputs[:, self._group_size :]
+
+        d_hidden[:-1] *= 1 - np.square(guess.hidden, out=guess.hidden)
+        d_hidden[-1] = 0
+        row_of_place = np.full(n_places, -1)
+        row_of_place[guess.places] = np.arange(n_counted)
+        return d_hidden.take(row_of_place, axis=0)
 
     def _split(self, flat: np.ndarray) -> _Layers:
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes[:-1]]))
-        return _Layers(*(part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)))
+        return _Layers(*(flat[a:b].reshape(shape) for (a, b), shape in zip(self._bounds, self._shapes, strict=True)))
 
     def _initial_weights(self, seed: int) -> np.ndarray:
-        """Small random weights, but a zero output layer: an untrained network finds all classes equally likely."""
+        """Small random weights, but a zero output layer: an untrained network favours no group and no member."""
         weights = np.random.default_rng(seed).normal(0, 0.2, sum(map(math.prod, self._shapes))).astype(np.float32)
-        self._split(weights).output[:] = 0
+        layers = self._split(weights)
+        layers.group_output[:] = layers.member_output[:] = 0
         return weights
 
 

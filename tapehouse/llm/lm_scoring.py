@@ -86,7 +86,7 @@ class AttentionModel:
         targets, offsets = self.symbols.targets(ids)
         windows = Windows(offsets, self.shape.context, self.shape.stride)
         inputs, classes, counted = self.symbols.examples(targets, windows)
-        chances = [network.class_probabilities(inputs[step], classes[step]) for step in _steps(inputs)]
+        chances = [network.class_probabilities(inputs[step], classes[step], counted[step]) for step in _steps(inputs)]
         of_classes = np.log10(np.concatenate(chances)[counted])
         return np.add.reduceat(self.symbols.log10_share.take(targets) + of_classes, offsets[:-1])
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,22 @@ from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, by_id, documents, odd_d
 TINY = Architecture(width=4, context=6, stride=4, classes=3)
 
 
-def random_network(symbols: int) -> Network:
-    return Network(TINY, symbols, np.random.default_rng(3).normal(0, 0.6, len(Network(TINY, symbols).weights)))
+def random_network(symbols: int, shape: Architecture = TINY) -> Network:
+    return Network(shape, symbols, np.random.default_rng(3).normal(0, 0.6, len(Network(shape, symbols).weights)))
+
+
+def softmax(bits: np.ndarray) -> np.ndarray:
+    return 2**bits / (2**bits).sum()
 
 
 def next_class_by_hand(network: Network, inputs: list[int]) -> np.ndarray:
     """The class probabilities after one context, with no batching and no mask."""
-    embedding, position, query, value, output = network._layers
+    embedding, position, query, value, group_output, member_output = network._layers
     seen = embedding[inputs] + position[: len(inputs)]
-    attention = 2 ** (seen @ (seen[-1] @ query) / TINY.width)
-    odds = 2 ** (np.tanh(seen[-1] + attention / attention.sum() @ seen @ value) @ output)
-    return odds / odds.sum()
+    hidden = np.tanh(seen[-1] + softmax(seen @ (seen[-1] @ query) / TINY.width) @ seen @ value)
+    # Of three classes, two form the first group and one the second.
+    first_group, second_group = softmax(group_output @ hidden)
+    return np.r_[first_group * softmax(member_output[0] @ hidden), second_group]
 
 
 @pytest.mark.parametrize("stride", [1, 4, 6])
@@ -52,12 +58,22 @@ def test_gradient_matches_finite_differences():
     inputs, classes, counted = draw.integers(5, size=(3, 6)), draw.integers(3, size=(3, 6)), draw.random((3, 6)) < 0.8
 
     def surprise(change: np.ndarray) -> float:
-        return -np.log2(Network(TINY, 5, network.weights + change).class_probabilities(inputs, classes))[counted].mean()
+        moved = Network(TINY, 5, network.weights + change)
+        return -np.log2(moved.class_probabilities(inputs, classes, counted))[counted].mean()
 
     expected = [(surprise(step) - surprise(-step)) / 2e-6 for step in np.eye(len(network.weights)) * 1e-6]
     np.testing.assert_allclose(network.gradient(inputs, classes, counted), expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("classes", [1, 2, 3, 5, 9, 50, 63, 64, 300])
+def test_the_classes_after_one_context_share_a_probability_of_one(classes):
+    shape = replace(TINY, classes=classes)
+    inputs = np.tile(np.arange(shape.context), (classes, 1))
+    every_class = np.repeat(np.arange(classes, dtype=id_type(classes)), shape.context).reshape(inputs.shape)
+    chances = random_network(shape.context, shape).class_probabilities(inputs, every_class, np.ones(inputs.shape, bool))
+    np.testing.assert_allclose(chances.sum(axis=0), 1)
+
+
 @pytest.mark.parametrize("counts", [[9, 0, 4, 4, 0, 1], [5, 1, 2], [0, 0]])
 def test_all_ids_and_the_end_share_out_each_class_whole(counts):
     symbols = Symbols.from_counts(np.array(counts), documents=2, classes=3)

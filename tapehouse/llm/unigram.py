@@ -91,7 +91,7 @@ def _score_frequent(docs: DataFrame, frequent: DataFrame, name: str) -> DataFram
     def score(texts: pa.StringArray) -> Columns:
         words = Words(pc.ascii_lower(texts))
         tokens = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
-        counts = shared.value["count"].take(pc.index_in(tokens, shared.value["token"])).fill_null(-1).to_numpy()
+        counts = _counts_of(tokens, shared.value)
         known, logs = counts > 0, np.log10(np.maximum(counts, 0) + 1)
         is_rare = (counts < 0)[words.index]
         rare_offsets = offsets_of(np.bincount(words.owner[is_rare], minlength=len(texts)))
@@ -105,3 +105,14 @@ def _score_frequent(docs: DataFrame, frequent: DataFrame, name: str) -> DataFram
 
     sums = "struct<n_tokens: long, n_known: long, log_counts: double, rare: array<string>>"
     return annotate(docs, score, f"{name} {sums}", slice_bytes=LONG_SLICE_BYTES)
+
+
+def _counts_of(tokens: pa.StringArray, frequent: pa.Table) -> np.ndarray:
+    """The count of each of some distinct tokens, or -1 for one that is not frequent.
+
+    Arrow builds a hash table anew in every call, so it gets the few tokens, and the many frequent ones probe it.
+    """
+    places = pc.index_in(frequent["token"], tokens)
+    counts = np.full(len(tokens), -1)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    return counts

@@ -65,6 +65,25 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
+def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Run ``work`` on each group whole. The caller bounds the groups' size."""
+    expose_library(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    layout = to_arrow_schema(struct)
+    return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_pydict(work(group), layout), struct)
+
+
+def map_cogroups(
+    rows: DataFrame, others: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, with the ``others`` that have the group's key, be they none."""
+    expose_library(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    layout = to_arrow_schema(struct)
+    paired = rows.groupBy(key).cogroup(others.groupBy(key))
+    return paired.applyInArrow(lambda group, more: pa.Table.from_pydict(work(group, more), layout), struct)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a run of items into slices whose sizes add up to ``limit`` at most; a larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -33,3 +33,11 @@ def with_group_total(rows: DataFrame, key: str, total: Column, spread_by: str) -
     salted = rows.withColumn("salt", salt_of(spread_by))
     groups = salted.groupBy(key).agg(total, salts_seen(F.col("salt")).alias("salts"))
     return salted.join(groups.withColumn("salt", each_salt("salts")).drop("salts"), [key, "salt"]).drop("salt")
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join ``rows`` to the one row that ``table`` has for their ``key``, without bringing a common key to one task."""
+    salted = rows.withColumn("salt", salt_of(spread_by))
+    wanted = salted.groupBy(key).agg(salts_seen(F.col("salt")).alias("salts"))
+    copies = table.join(wanted, key).withColumn("salt", each_salt("salts")).drop("salts")
+    return salted.join(copies, [key, "salt"]).drop("salt")

@@ -76,11 +76,11 @@ class NgramHashing:
         characters = np.frombuffer(wide, "<u4").astype(np.uint64)
         word = np.repeat(np.arange(len(framed)), lengths)
 
-        placed = _mix(_mix(characters) + ranges(0, lengths).astype(np.uint64))
+        placed = mix(mix(characters) + ranges(0, lengths).astype(np.uint64))
         owners, hashes = [np.arange(len(framed))], [np.add.reduceat(placed, offsets_of(lengths)[:-1])]
         rolling = np.ones(len(characters) + 1, np.uint64)
         for size in range(1, self.longest + 1):
-            rolling = _mix(rolling[:-1] + characters[size - 1 :])
+            rolling = mix(rolling[:-1] + characters[size - 1 :])
             if size >= self.shortest:
                 inside = word[: len(rolling)] == word[size - 1 :]
                 owners.append(word[size - 1 :][inside])
@@ -88,7 +88,8 @@ class NgramHashing:
         return np.concatenate(owners), (np.concatenate(hashes) >> np.uint64(64 - self.bits)).view(np.int64)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values, one to one."""
     return (values ^ (values >> np.uint64(29))) * _MIXER
 
 

@@ -33,6 +33,9 @@ _FURNITURE_NAMES = frozenset(
     comment comments reply replies""".split()
 )
 
+# The elements in which pages wrap all of their content.
+_WRAPPERS = frozenset("div section article main form table td".split())
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -162,7 +165,7 @@ class _Outline:
         element.end = parent.end = len(self._elements) - 1
         element.has_landmark |= element.name in ("h1", "main")
         parent.has_landmark |= element.has_landmark
-        parent.size += element.size
+        parent.size += element.size if element.has_landmark or not element.is_furniture else 0
         self._current, self._in_link = element.parent, False
         self._n_open[element.name] -= 1
         return element.name
@@ -176,13 +179,13 @@ class _Outline:
         self._texts, self._linked = [], 0
 
     def finish(self) -> list[Block]:
-        """A wrapper around the headline and most of the page is no furniture, whatever it is called."""
+        """A wrapper around the headline and most of the remaining text is no furniture, whatever its class."""
         self._end_block()
         while self._current:
             self._close()
         page, *others = self._elements
         for element in others:
-            wraps_page = element.has_landmark and 2 * element.size > page.size and element.name != "header"
+            wraps_page = element.has_landmark and 2 * element.size > page.size and element.name in _WRAPPERS
             is_own = element.is_furniture and not wraps_page
             element.is_furniture = is_own or self._elements[element.parent].is_furniture
 

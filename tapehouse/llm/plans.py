@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.llm.collocations import mine_collocations
 from tapehouse.llm.decontamination import find_contamination
 from tapehouse.llm.frames import look_up, row_key
 from tapehouse.llm.language_id import identify_languages, train_language_model
 from tapehouse.llm.line_frequency import apply_line_rules
 from tapehouse.llm.lm_scoring import score_documents, train_attention_model, with_subword_ids
+from tapehouse.llm.main_text import extract_main_text
 from tapehouse.llm.packing import pack_documents
 from tapehouse.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from tapehouse.llm.sampling import binary_labels, held_out
 from tapehouse.llm.simhash import near_duplicate_groups
+from tapehouse.llm.spelling import group_variants, word_occurrences
 from tapehouse.llm.subwords import Vocabulary
 from tapehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tapehouse.llm.unigram import unigram_scores
@@ -111,3 +114,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     identified = identify_languages(docs, train_language_model(docs.where(~is_test_document())))
     return identified.select("doc_id", is_test_document().alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without what its host puts around it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with its near words, its usual form and the root of its group."""
+    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most strongly."""
+    return mine_collocations(read_table(spark, folder, "documents"))

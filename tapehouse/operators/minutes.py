@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import format_day, parse_day
 from tapehouse.functions.text import quoted
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
-from tapehouse.operators.conform import require_columns
+from tapehouse.operators.conform import cast_columns, require_columns
 
 ACTIVITY = ("volume", "total_turnover", "num_trades")
 SHARES_PER_LOT = 100
@@ -19,6 +19,7 @@ BAR_LENGTHS = (5, 15, 30, 60)
 
 # The two half-day sessions open at 09:30 and 13:00, in minutes of the day, and last two hours each.
 _MORNING_OPEN, _AFTERNOON_OPEN, _SESSION_MINUTES = 570, 780, 120
+_LAST_HALF_HOUR = _AFTERNOON_OPEN + _SESSION_MINUTES - 30
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -74,13 +75,13 @@ def resample(bars: DataFrame, lengths: Sequence[int] = BAR_LENGTHS, by: Sequence
             *(F.sum(name).alias(name) for name in ("n_bars", "volume", "total_turnover")),
         )
 
-    micros = F.expr("(datetime - CAST(to_date(datetime) AS timestamp_ntz)) DIV INTERVAL '0.000001' SECOND")
-    timed = (
-        bars.where("order_book_id IS NOT NULL AND trade_date = req_date")
-        .withColumns({"minute": F.ceil(micros / 60e6), "minutes": F.lit(math.gcd(*lengths)), "n_bars": F.lit(1)})
-        .withColumn("opens", F.when(F.col("minute") > _AFTERNOON_OPEN, _AFTERNOON_OPEN).otherwise(_MORNING_OPEN))
-        .where(F.expr("minute - opens").between(1, _SESSION_MINUTES))
-        .withColumns({"open": _ranked_by(-micros, "open"), "close": _ranked_by(micros, "close")})
+    timed = _in_session(bars).withColumns(
+        {
+            "minutes": F.lit(math.gcd(*lengths)),
+            "n_bars": F.lit(1),
+            "open": _ranked_by(-_micros_of_day(), "open"),
+            "close": _ranked_by(_micros_of_day(), "close"),
+        }
     )
     rolled_up = merged(merged(timed).withColumn("minutes", F.explode(F.lit(sorted(set(lengths))).cast("array<long>"))))
     bar_end = parse_day("trade_date").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("minute").cast("int"))
@@ -88,10 +89,59 @@ def resample(bars: DataFrame, lengths: Sequence[int] = BAR_LENGTHS, by: Sequence
     return rolled_up.select(*by, "order_book_id", "minutes", bar_end.alias("bar_end"), *values, "trade_date")
 
 
+def _micros_of_day() -> Column:
+    return F.expr("(datetime - CAST(to_date(datetime) AS timestamp_ntz)) DIV INTERVAL '0.000001' SECOND")
+
+
+def _in_session(bars: DataFrame) -> DataFrame:
+    """The bars with an id in their requested day's sessions, with their ``minute`` and when their session ``opens``."""
+    return (
+        bars.where("order_book_id IS NOT NULL AND trade_date = req_date")
+        .withColumn("minute", F.ceil(_micros_of_day() / 60e6))
+        .withColumn("opens", F.when(F.col("minute") > _AFTERNOON_OPEN, _AFTERNOON_OPEN).otherwise(_MORNING_OPEN))
+        .where(F.expr("minute - opens").between(1, _SESSION_MINUTES))
+    )
+
+
 def _ranked_by(precedence: Column, price: str) -> Column:
     return F.when(F.col(price).isNotNull(), F.struct(precedence.alias("precedence"), price))
 
 
+def daily_factors(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What each instrument's bars of a day come to. Bars count as in :func:`resample`, if their close is positive.
+
+    ``vwap`` is turnover over volume. ``realized_vol`` is the root of the summed squared log returns, across lunch and
+    gaps, and ``downside_share`` the falls' part of that sum. ``max_drawdown`` is the deepest fall from the day's
+    highest close so far, ``late_volume_share`` the part traded in the last half hour, and ``premium`` the mean excess
+    of the close over an ETF's ``iopv``. A figure without a divisor is null.
+
+    Of bars with the same time the greatest counts, so a window holds one row per time however often it was delivered.
+    """
+    day, values = [*by, "order_book_id", "trade_date"], ("close", "volume", "total_turnover", "iopv")
+    so_far = Window.partitionBy(*day).orderBy("datetime")
+    path = {"step": F.log(F.col("close") / F.lag("close").over(so_far)), "peak": F.max("close").over(so_far)}
+    factors = (
+        "count(*) AS n_bars",
+        """try_divide(sum(total_turnover) FILTER (WHERE volume IS NOT NULL),
+            sum(volume) FILTER (WHERE total_turnover IS NOT NULL)) AS vwap""",
+        "sqrt(sum(step * step)) AS realized_vol",
+        "try_divide(sum(IF(step < 0, step * step, 0)), sum(step * step)) AS downside_share",
+        "max(1 - close / peak) AS max_drawdown",
+        f"try_divide(sum(IF(minute > {_LAST_HALF_HOUR}, coalesce(volume, 0), 0)), sum(volume)) AS late_volume_share",
+        "avg(IF(iopv > 0, close / iopv - 1, NULL)) AS premium",
+    )
+    return (
+        _in_session(cast_columns(bars, dict.fromkeys(values, "double"), keep_others=True))
+        .where("close > 0")
+        .groupBy(*day, "datetime", "minute")
+        .agg(F.max(F.struct(*values)).alias("bar"))
+        .select(*day, "datetime", "minute", "bar.*")
+        .withColumns(path)
+        .groupBy(*day)
+        .agg(*map(F.expr, factors))
+    )
+
+
 def minute_profile(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, time span, requested days and the exact numbers of days and instruments.
 

@@ -22,6 +22,8 @@ FLASH_ROW_CAP = 1500
 # Stands for the publication day of a story whose time is malformed.
 UNKNOWN_DAY = "00010101"
 
+TEXTS = ("title", "content", "channels")
+
 # A story without a title is identified by this many leading characters of its content.
 _UNTITLED_KEY_LENGTH = 200
 _ID_LENGTH = 16
@@ -46,7 +48,7 @@ def normalize_news(fetched: DataFrame) -> DataFrame:
     Nothing is trimmed or case-folded.
     """
     time = F.col("pub_time")
-    cleaned = {name: blank_to_null(name) for name in ("title", "content", "channels")}
+    cleaned = {name: blank_to_null(name) for name in TEXTS}
     cleaned["pub_time"] = F.when(F.length(time) == 16, F.concat(time, F.lit(":00"))).otherwise(time)
     return fetched.where(time.isNotNull()).withColumns(cleaned)
 
@@ -78,13 +80,20 @@ def upsert_news(items: DataFrame | None, observations: DataFrame) -> DataFrame:
     The first title stays, and content and channels each take their latest non-null value. A stored
     item is just an aggregate of earlier observations, so folding the same ones in again changes nothing.
     """
-    texts = ("title", "content", "channels")
-    parts = observations.selectExpr(
-        *_STORY, *texts, "fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "seq first_seq", "seq last_seq"
+    entries = as_entries(observations)
+    return items_of(entries if items is None else entries.unionByName(items.select(*entries.columns)))
+
+
+def as_entries(observations: DataFrame) -> DataFrame:
+    """Each observation as the item that it alone would make."""
+    return observations.selectExpr(
+        *_STORY, *TEXTS, "fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "seq first_seq", "seq last_seq"
     )
-    if items is not None:
-        parts = parts.unionByName(items.select(*parts.columns))
-    folded = parts.groupBy(*_STORY).agg(
+
+
+def fold_entries(entries: DataFrame, *by: str) -> DataFrame:
+    """Merge the entries of each story, or those that also agree in the columns ``by``, into one."""
+    return entries.groupBy(*_STORY, *by).agg(
         F.expr("min_by(title, first_seq) AS title"),
         F.expr("max_by(content, IF(content IS NULL, NULL, last_seq)) AS content"),
         F.expr("max_by(channels, IF(channels IS NULL, NULL, last_seq)) AS channels"),
@@ -93,7 +102,11 @@ def upsert_news(items: DataFrame | None, observations: DataFrame) -> DataFrame:
         F.expr("min(first_seq) AS first_seq"),
         F.expr("max(last_seq) AS last_seq"),
     )
-    return folded.withColumns({"content_hash": F.sha1("content"), "pub_day": publication_day()})
+
+
+def items_of(entries: DataFrame) -> DataFrame:
+    """One item per story from its entries."""
+    return fold_entries(entries).withColumns({"content_hash": F.sha1("content"), "pub_day": publication_day()})
 
 
 def publication_day() -> Column:

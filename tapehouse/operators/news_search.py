@@ -11,11 +11,16 @@ from tapehouse.operators.news import identify_news, normalize_news, story_key, u
 MIN_KEYWORD_LENGTH = 3
 
 
-def search_titles(items: DataFrame, keyword: str) -> DataFrame:
-    """The items whose title contains ``keyword`` as plain text, in any case."""
+def require_keyword(keyword: str) -> str:
+    """The keyword, unless it is too short to be searched for."""
     if len(keyword) < MIN_KEYWORD_LENGTH:
         raise ValueError(f"a keyword needs at least {MIN_KEYWORD_LENGTH} characters")
-    return items.where(contains_ignoring_case("title", keyword))
+    return keyword
+
+
+def search_titles(items: DataFrame, keyword: str) -> DataFrame:
+    """The items whose title contains ``keyword`` as plain text, in any case."""
+    return items.where(contains_ignoring_case("title", require_keyword(keyword)))
 
 
 def search_fetched(fetched: DataFrame, keyword: str) -> DataFrame:

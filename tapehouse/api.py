@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from functools import partial, partialmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange, require_day
 from tapehouse.functions.text import as_list
 from tapehouse.operators.adjust import BAR_VALUES, adjust_hfq, adjust_qfq
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals
-from tapehouse.operators.financials import has_extra, spread_extras
+from tapehouse.operators.financials import extra_value
 from tapehouse.operators.minutes import daily_sums
 from tapehouse.operators.news_search import search_titles
 from tapehouse.operators.selection import filter_equal, filter_members, known_columns, ordered_page, select_fields
@@ -103,11 +104,12 @@ class MarketData:
         if adj is not None and adj not in _ADJUSTMENTS:
             raise ValueError(f"adj must be None, 'qfq' or 'hfq', not {adj!r}")
         request = {"ts_code": ts_code, "trade_date": trade_date, "start_date": start_date, "end_date": end_date}
-        bars = self._matching(ENDPOINTS["daily"], request)
+        market = MarketData(self._source.prices_by_code(DateRange.of(trade_date, start_date, end_date)))
+        bars = market._matching(ENDPOINTS["daily"], request)
         if adj is None:
             bars = first_arrivals(bars, *BAR_VALUES)
         else:
-            bars = _ADJUSTMENTS[adj](bars, self._matching(ENDPOINTS["adj_factor"], request))
+            bars = _ADJUSTMENTS[adj](bars, market._matching(ENDPOINTS["adj_factor"], request))
         return ordered_page(bars, CODE_AND_DATE, limit, offset)
 
     def _minute_bars(
@@ -185,9 +187,15 @@ class MarketData:
         src: str | None = None,
         keyword: str | None = None,
         fields: Fields = None,
+        *,
+        as_of: datetime | str | None = None,
     ) -> DataFrame:
-        """The stories published on a range of days, newest first; ``keyword`` is looked for in titles."""
-        items = filter_equal(self._source.news_items(feed, DateRange(start_date, end_date), keyword), src=src)
+        """The stories published on a range of days, newest first; ``keyword`` is looked for in titles.
+
+        With ``as_of``, a time at the exchanges, they are served as they had been fetched by then.
+        """
+        moment = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        items = filter_equal(self._source.news_items(feed, DateRange(start_date, end_date), keyword, moment), src=src)
         if keyword:
             items = search_titles(items, keyword)
         default, on_request = _NEWS_FIELDS[feed]
@@ -240,7 +248,7 @@ class MarketData:
     ) -> DataFrame:
         """``end_date`` bounds the table's range column, whereas ``period`` matches the column ``end_date``.
 
-        An extra that the table does not declare is in ``extras``, and is a text column when named as field or filter.
+        Without ``fields``, the declared columns are followed by those that only the source sends; extras are text.
         """
         single_date = members.get("ann_date") if table.date_column == "ann_date" else None
         dates = DateRange.of(single_date, start_date, end_date)
@@ -252,14 +260,27 @@ class MarketData:
 
         rows = self._source.read(table.name, dates, None if ts_code is None else _stock_codes(ts_code))
         fields = None if fields is None else as_list(fields)
-        undeclared = sorted({*(fields or ()), *members} - set(rows.columns))
-        extras = [name for name in undeclared if has_extra(self._source.read(table.name), name)]
-        rows = spread_extras(rows, table, extras)
+        extras = self._undeclared_extras(table, rows.columns, None if fields is None else [*fields, *members])
+        if fields is None:
+            fields = [name for name in rows.columns if name not in (*table.kept, "extras")] + extras
+
+        # Extras go by stand-in names until the end, since Spark would confuse names that differ only in case.
+        stand_ins = {name: f"_extra_{number}" for number, name in enumerate(extras)}
+        rows = rows.withColumns({stand_in: extra_value(name) for name, stand_in in stand_ins.items()})
         for column, values in members.items():
             if column.endswith("date") and isinstance(values, str):
                 require_day(values)
-            rows = rows if values is None else filter_members(rows, column, values)
-        return _page(rows, table, fields, limit, offset)
+            rows = rows if values is None else filter_members(rows, stand_ins.get(column, column), values)
+        page = _page(rows, table, [stand_ins.get(name, name) for name in fields], limit, offset)
+        own_names = {stand_in: name for name, stand_in in stand_ins.items()}
+        return page.toDF(*(own_names.get(column, column) for column in page.columns))
+
+    def _undeclared_extras(self, table: Table, columns: list[str], asked: list[str] | None) -> list[str]:
+        """Those of the ``asked`` names, or all, under which the table has extras but no column."""
+        if asked is not None and set(asked) <= set(columns):
+            return []
+        names = filter_members(self._source.extra_names(table.name), "name", asked)
+        return sorted({row.name for row in names.collect()} - set(columns))
 
 
 def _take_dates(endpoint: Endpoint, arguments: dict[str, object]) -> DateRange:

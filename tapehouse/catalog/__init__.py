@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from tapehouse.catalog.derived import NEWS_TABLES, PROGRESS_TABLES, RESEARCH_TABLES
-from tapehouse.catalog.financial import FINANCIAL_TABLES
+from tapehouse.catalog.financial import FINANCIAL_TABLES, MIRROR_LOGS
 from tapehouse.catalog.market import ETF_TABLES, FUTURES_TABLES, MINUTE_TABLES, OPTION_TABLES, STOCK_TABLES
 from tapehouse.catalog.table import Load, Period, Table
 
 DELIVERED_TABLES = (*STOCK_TABLES, *ETF_TABLES, *FUTURES_TABLES, *OPTION_TABLES, *MINUTE_TABLES, *FINANCIAL_TABLES)
-TABLES = {table.name: table for table in (*DELIVERED_TABLES, *RESEARCH_TABLES, *NEWS_TABLES, *PROGRESS_TABLES)}
+_DERIVED_TABLES = (*RESEARCH_TABLES, *NEWS_TABLES, *MIRROR_LOGS, *PROGRESS_TABLES)
+TABLES = {table.name: table for table in (*DELIVERED_TABLES, *_DERIVED_TABLES)}
 GROUPS = tuple(dict.fromkeys(table.group for table in DELIVERED_TABLES))
 
 MASTERS = ("basic", "etf_basic", "fut_basic", "opt_basic")

@@ -53,7 +53,15 @@ RESEARCH_TABLES = (
         code_column="order_book_id",
         partition_by=("feed", "minutes", "trade_date"),
     ),
-    _derived("last_closes", "table_name ts_code trade_date adj_close:d", has_slots=True),
+    _derived(
+        "intraday_factors",
+        """feed order_book_id trade_date n_bars:l vwap:d realized_vol:d downside_share:d max_drawdown:d
+        late_volume_share:d premium:d""",
+        date_column="trade_date",
+        key_column="feed",
+        code_column="order_book_id",
+        partition_by=("feed", "trade_date"),
+    ),
     _derived(
         "return_jumps",
         "table_name ts_code trade_date prev_trade_date adj_close:d prev_adj_close:d adjusted_return:d",
@@ -72,9 +80,19 @@ NEWS_TABLES = (
         key_column="api",
         code_column="src",
         partition_by=("api", "pub_day"),
-        has_editions=True,
+        log_of="news_items",
+    ),
+    _derived("news_revisions", "seq:l news_id content content_hash replaced_at:ts", log_of="news_items"),
+    _derived(
+        "title_postings",
+        "trigram news_id api pub_time position:l",
+        order=("trigram", "pub_time"),
+        key_column="trigram",
+        code_column="trigram",
+        partition_by=("bucket",),
+        buckets=32,
+        log_of="news_items",
     ),
-    _derived("news_revisions", "seq:l news_id content content_hash replaced_at:ts", has_editions=True),
     _derived(
         "news_fetches",
         "api src day run_id:l fetch_id:l win_start win_end n_rows:l saturated:b error fetched_at:ts last_seq:l",
@@ -98,7 +116,6 @@ PROGRESS_TABLES = (
         is_small=True,
         has_slots=True,
     ),
-    _per_table("stock_cursors", "ts_code last_date n_stored:l", has_slots=True),
     _per_table("rejected_responses", "seq:l ts_code win_start win_end verdict error load_id", "load_id"),
     _per_table("unreadable_numbers", "seq:l ts_code column text load_id", "load_id"),
     _per_table(
@@ -107,11 +124,12 @@ PROGRESS_TABLES = (
         "load_id",
     ),
     _derived("load_checks", "load_id tables error", partition_by=("load_id",), is_small=True),
-    _derived(
+    _per_table(
         "load_findings",
-        "table_name trade_date rule severity n_bad:l message sample",
+        "trade_date rule severity n_bad:l message sample",
+        "trade_date",
         kept=typed("load_id"),
         date_column="trade_date",
-        partition_by=("load_id",),
+        marker_column="rule",
     ),
 )

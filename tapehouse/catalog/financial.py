@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from tapehouse.catalog.table import Load, Table, typed
 
 HISTORY_START = "20000101"
@@ -37,7 +40,35 @@ def _mirror(name: str, range_column: str, columns: str) -> Table:
         buckets=STOCK_BUCKETS,
         first_date=HISTORY_START,
         open_schema=True,
-        has_slots=True,
+        log_of=name,
+    )
+
+
+class MirrorLogs(NamedTuple):
+    """The names of the tables that change together with a mirror's records.
+
+    ``tombstones`` marks the stocks and dates whose earlier records a response has replaced, ``stocks`` has each stock's
+    cursor after every run that asked for it, and ``extras`` the names of the columns that have come as extras.
+    """
+
+    tombstones: str
+    stocks: str
+    extras: str
+
+    @classmethod
+    def of(cls, name: str) -> MirrorLogs:
+        """Those of one financial table."""
+        return cls(*(f"{name}_{part}" for part in cls._fields))
+
+
+def _logs(name: str) -> tuple[Table, ...]:
+    names, log = MirrorLogs.of(name), partial(Table, group="derived", load=Load.DERIVED, log_of=name)
+    like_records = {"key_column": "ts_code", "partition_by": ("bucket", "range_year"), "buckets": STOCK_BUCKETS}
+    tombstone = typed("ts_code range_date pull_seq:l")
+    return (
+        log(names.tombstones, columns=tombstone, code_column="ts_code", date_column="range_date", **like_records),
+        log(names.stocks, columns=typed("ts_code last_date n_stored:l last_seq:l"), code_column="ts_code"),
+        log(names.extras, columns=typed("name")),
     )
 
 
@@ -169,3 +200,5 @@ FINANCIAL_TABLES = (
         "ts_code ann_date end_date pre_date actual_date modify_date",
     ),
 )
+
+MIRROR_LOGS = tuple(log for table in FINANCIAL_TABLES for log in _logs(table.name))

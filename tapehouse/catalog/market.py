@@ -103,6 +103,7 @@ STOCK_TABLES = (
         key_column="exchange",
         partition_by=("exchange",),
         unique_by=("exchange", "cal_date"),
+        has_slots=True,
         is_small=True,
     ),
     _snapshot(

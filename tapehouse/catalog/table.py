@@ -60,7 +60,7 @@ class Table:
         key_column: The key by which a scan can be narrowed to some folders.
         code_column: The instrument, by which rows are sorted inside files.
         partition_by: The folder levels.
-        buckets: If set, keys share this many folders by hash, each divided by the year of the date column.
+        buckets: If set, keys share this many folders by hash.
         accepts: A condition on the delivered rows that belong in the table.
         records_empty_dates: Whether a due date without rows counts as loaded.
         drops_repeats: Whether fully equal rows of a delivery collapse to one.
@@ -68,6 +68,7 @@ class Table:
         open_schema: Whether columns beyond the declared ones are stored and served.
         has_editions: Whether the table can be replaced whole.
         has_slots: Whether partitions are rewritten in place, and so must change by commit, all or nothing.
+        log_of: If set, the table only gains loads, each of which counts from a commit of the named table.
         is_small: Whether the calendar and the catalog bound its size, so that one task can write it.
         counts_codes: Whether the manifest records each date's distinct instruments, at the cost of a shuffle.
         marker_column: Rows in which this is null only mark a key as present but empty.
@@ -94,6 +95,7 @@ class Table:
     open_schema: bool = False
     has_editions: bool = False
     has_slots: bool = False
+    log_of: str | None = None
     is_small: bool = False
     counts_codes: bool = False
     marker_column: str | None = None

@@ -21,9 +21,10 @@ from tapehouse.errors import TableNotLoaded
 from tapehouse.functions.dates import DateRange, market_today
 from tapehouse.jobs import audits
 from tapehouse.jobs.factors import validate_factors
-from tapehouse.jobs.financials import next_requests
-from tapehouse.jobs.minutes import backfill_minute_bars, build_resampled_bars
-from tapehouse.jobs.news import rebuild_news, sync_news
+from tapehouse.jobs.financials import compact_mirror, next_requests
+from tapehouse.jobs.minutes import backfill_minute_bars, build_intraday_factors, build_resampled_bars
+from tapehouse.jobs.news import compact_news, rebuild_news, search_watch_list, sync_news
+from tapehouse.jobs.prices import refresh_bucketed_prices
 from tapehouse.jobs.quality import run_quality
 from tapehouse.jobs.report import as_frame
 from tapehouse.jobs.schedule import evening_run
@@ -31,7 +32,8 @@ from tapehouse.jobs.status import missing_dates
 from tapehouse.jobs.sync import sync
 from tapehouse.jobs.universes import build_research_panel, build_universes
 from tapehouse.operators.audits import MIN_MINUTE_ROWS
-from tapehouse.session import build_session
+from tapehouse.operators.news_search import require_keyword
+from tapehouse.session import build_session, literal_rows
 from tapehouse.sources import Deliveries, Warehouse
 from tapehouse.sources.deliveries import NEWS_DATASET
 from tapehouse.sources.ledger import Ledger
@@ -44,6 +46,7 @@ from tapehouse.streaming.news import stream_news
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], bool | None]
 
+_MIRRORS = [table.name for table in DELIVERED_TABLES if table.group == "finance"]
 _STREAMS = {
     "bars": partial(stream_load, check=True),
     "minute-sums": stream_minute_sums,
@@ -100,9 +103,31 @@ def _rebuild_news(store: Warehouse, arguments: Arguments) -> None:
     rebuild_news(store, arguments.archive)
 
 
+def _search_news(store: Warehouse, arguments: Arguments) -> None:
+    """Count the stories whose title has each keyword, by default each stock's name, from the title index."""
+    if not store.has("title_postings"):
+        raise TableNotLoaded("news_items")
+    given = literal_rows(store.spark, zip(map(require_keyword, arguments.keywords)), "keyword string")
+    keywords = given if arguments.keywords else store.read("basic").selectExpr("name AS keyword")
+    _emit(search_watch_list(store, keywords).orderBy(F.desc("n_matches"), "keyword"), arguments)
+
+
+def _compact(store: Warehouse, arguments: Arguments) -> None:
+    """Merge the loads of the news and of every financial table, so that reads open fewer files."""
+    if store.has("news_items"):
+        compact_news(store)
+    for name in filter(store.has, _MIRRORS):
+        compact_mirror(store, name)
+
+
+def _bucket_prices(store: Warehouse, arguments: Arguments) -> None:
+    """Bring the copies of stock bars and factors that are bucketed by code up to date."""
+    refresh_bucketed_prices(store, arguments.buckets)
+
+
 def _stream(store: Warehouse, arguments: Arguments) -> None:
     """Process what has landed in a folder since the stream last ran."""
-    landing = Landing(arguments.landing, arguments.checkpoint)
+    landing = Landing(arguments.landing, arguments.checkpoint, max_bytes=arguments.max_bytes)
     if arguments.every:
         landing = replace(landing, trigger={"processingTime": arguments.every})
     _STREAMS[arguments.stream](store, landing).awaitTermination()
@@ -145,6 +170,11 @@ def _resample(store: Warehouse, arguments: Arguments) -> None:
     build_resampled_bars(store, dates=_dates(arguments))
 
 
+def _intraday(store: Warehouse, arguments: Arguments) -> None:
+    """Build daily factors from the stored minute bars."""
+    build_intraday_factors(store, dates=_dates(arguments))
+
+
 def _quality(store: Warehouse, arguments: Arguments) -> bool:
     """Check bars and factors, and write a report."""
     options = ("table", "market", "all_tables", "mode", "date", "start_date", "end_date")
@@ -186,6 +216,12 @@ def _audit_files(store: Warehouse, arguments: Arguments) -> bool:
     return _report_audit(audits.audit_files(store.spark, store.location(table.name), table.date_column), arguments)
 
 
+def _audit_redeliveries(store: Warehouse, arguments: Arguments) -> None:
+    """List the values that later deliveries correct, which loads leave as they first came."""
+    corrections = audits.missed_corrections(Deliveries(store.spark, arguments.deliveries))
+    _emit(corrections.orderBy(*corrections.columns[:4]), arguments)
+
+
 def _query(store: Warehouse, arguments: Arguments) -> None:
     """Run an endpoint, as in: query daily ts_code=000001.SZ start_date=20240101 limit=10."""
     request = dict(pair.partition("=")[::2] for pair in arguments.request)
@@ -218,16 +254,20 @@ def build_parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, dates="required", deliveries=True).add_argument("table", choices=MINUTE_BARS)
     add("sync-news", _sync_news, deliveries=True)
     add("rebuild-news", _rebuild_news).add_argument("--archive", help="by default the warehouse's own")
+    add("search-news", _search_news).add_argument("keywords", nargs="*")
+    add("compact", _compact)
+    add("bucket-prices", _bucket_prices).add_argument("--buckets", type=int, help="fixed by the first run")
     command = add("stream", _stream)
     command.add_argument("stream", choices=_STREAMS)
-    command.add_argument("--landing", required=True, help="the folder into which whole deliveries are dropped")
+    command.add_argument("--landing", required=True, help="the folder into which deliveries are dropped")
     command.add_argument("--checkpoint", required=True, help="the stream's own checkpoint folder")
     command.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, as in '1 minute'")
+    command.add_argument("--max-bytes", type=int, help="work off a backlog in batches of at most this size")
 
     add("status", _status)
     add("pending", _pending, dates="required")
     command = add("next-requests", _next_requests)
-    command.add_argument("table", choices=[table.name for table in DELIVERED_TABLES if table.group == "finance"])
+    command.add_argument("table", choices=_MIRRORS)
     command.add_argument("--end-date", metavar="YYYYMMDD", help="by default today")
 
     command = add("build-universes", _build_universes, dates="optional")
@@ -235,6 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--rebuild", action="store_true", help="also build the days that are stored")
     add("build-panel", _build_panel, dates="optional")
     add("resample", _resample, dates="optional")
+    add("intraday", _intraday, dates="optional")
 
     command = add("quality", _quality, dates="optional")
     command.add_argument("--table")
@@ -248,6 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=MINUTE_BARS)
     command.add_argument("--min-rows", type=int, default=MIN_MINUTE_ROWS, help="warn of days with fewer rows")
     add("audit-files", _audit_files).add_argument("table")
+    add("audit-redeliveries", _audit_redeliveries, deliveries=True)
 
     command = add("query", _query)
     command.add_argument("endpoint")

@@ -79,6 +79,10 @@ class DateRange:
         tests = [f"`{column}` {sign} TIMESTAMP_NTZ '{require_day(day)} {time}'" for sign, day, time in bounds if day]
         return F.expr(" AND ".join(tests) or "true")
 
+    def meets_month(self, month: str) -> bool:
+        """Whether any day of a ``YYYYMM`` month lies in the range."""
+        return (self.start or month)[:6] <= month <= (self.end or month)[:6]
+
     def prefixes(self, stem: str = "") -> list[str]:
         """The fewest digit prefixes that together match exactly the range, for use in path patterns."""
         low, high = self.start or "0" * 8, self.end or "9" * 8
@@ -93,6 +97,11 @@ class DateRange:
 ALL_DATES = DateRange()
 
 
+def not_after(column: str, moment: datetime | None) -> Column:
+    """The condition that a timestamp without zone is no later than ``moment``; always true without one."""
+    return F.lit(True) if moment is None else F.col(column) <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def parse_day(day: Column | str) -> Column:
     """``YYYYMMDD`` text as a date; malformed text gives null."""
     dash = F.lit("-")

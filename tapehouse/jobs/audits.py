@@ -14,10 +14,14 @@ from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.operators import audits, quality
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import require_columns
+from tapehouse.operators.redeliveries import redelivery_changes
 from tapehouse.session import materialize
-from tapehouse.sources import TableSource, Warehouse
+from tapehouse.sources import Deliveries, TableSource, Warehouse
 from tapehouse.sources.inventory import inspect_partitions, list_data_files, list_folders
 
+# The datasets that are meant to hold one row per code and date, and number their rows.
+NUMBERED_DATASETS = ("daily_bars", "adj_factors", "daily_basic", "stk_limit")
+
 _FILLED_BAR_COLUMNS = ("ts_code", "open", "high", "low", "close", "vol", "amount")
 _IS_FAILURE = f"severity = '{quality.FAIL}'"
 
@@ -75,3 +79,14 @@ def audit_partitions(store: Warehouse, names: Sequence[str], expected: DataFrame
     locations = {table_named(name): store.location(name) for name in names}
     inspected = materialize(inspect_partitions(locations, expected, read_pages))
     return _conclude(", ".join(names), quality.to_findings(quality.check_partitions(inspected)), _IS_FAILURE)
+
+
+def missed_corrections(deliveries: Deliveries, datasets: Sequence[str] = NUMBERED_DATASETS) -> DataFrame:
+    """How later deliveries differ from the stored first ones, in those of the datasets that are there."""
+
+    def changes_in(dataset: str) -> DataFrame:
+        rows = deliveries.dataset(dataset)
+        table_name = F.col("feed") if "feed" in rows.columns else F.lit(dataset)
+        return redelivery_changes(rows.withColumn("table_name", table_name))
+
+    return union_shards(map(changes_in, list(filter(deliveries.has, datasets)) or datasets))

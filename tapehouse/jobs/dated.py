@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,9 @@ from tapehouse.sources.ledger import Cursor, Ledger
 # Narrows any rows that have the table's code column to the instruments that are wanted.
 CodeFilter = Callable[[DataFrame], DataFrame]
 
+# Where a streamed row came from. It tells equal rows of one delivery apart, and is stored but never served.
+ORIGIN = {"landed_file": "string", "landed_row": "bigint"}
+
 
 @dataclass(frozen=True)
 class TablePlan:
@@ -48,7 +51,11 @@ class TablePlan:
     def write(
         self, store: Warehouse, source: TableSource, keep_codes: CodeFilter | None = None, load_id: str | None = None
     ) -> None:
-        """Note the chosen deliveries in the manifest as started, and write them."""
+        """Note the chosen deliveries in the manifest as started, and write them.
+
+        The write counts its rows. If they are not those planned, the source has changed between the two passes; the
+        load then fails, and the next one takes the dates up again.
+        """
         table = self.table
         give_up_after_failure()
         if not self.report.n_rows:
@@ -58,7 +65,9 @@ class TablePlan:
         Ledger(store).record(table.name, _as_entries(chosen, table, load_id).withColumn("status", F.lit(STARTED)))
         rows = _rows_of(source.read(table.name, self.written_span), chosen, table)
         give_up_after_failure()
-        store.write_partitions(table.name, keep_codes(rows) if keep_codes else rows)
+        written = store.write_partitions(table.name, keep_codes(rows) if keep_codes else rows, {"n_rows": F.count("*")})
+        if written["n_rows"] != self.report.n_rows:
+            raise RuntimeError(f"{table.name}: {self.report.n_rows} rows were planned, but {written['n_rows']} written")
 
     def record(self, ledger: Ledger, load_id: str | None = None) -> None:
         """Enter the written dates in the manifest, and the empty ones if the table records those."""
@@ -131,7 +140,8 @@ def load_arrivals(
 
     With ``trading_days_only``, tables that follow the calendar leave out the days on which it is closed.
     A report's ``last_date`` is the latest date that arrived, which the cursor may already have passed.
-    Further rows of a delivery that an earlier call stored are added to it.
+    Batches may cut deliveries anywhere and come in any order: further rows of a delivery that another batch
+    stored are added to it, and an earlier delivery takes its place.
     """
     ledger, is_wanted = Ledger(store), F.lit(True)
     if trading_days_only:
@@ -140,10 +150,12 @@ def load_arrivals(
     sizes = materialize(delivery_sizes(source, names).withColumn("is_due", is_wanted))
     extremes = F.min("date"), F.max("date")
     span = DateRange(*sizes.agg(*extremes).first())
-    run_concurrently(store.spark, lambda name: adopt_stored_dates(store, name, span), names if span.is_closed else ())
-    finished = ledger.finished(*names)
-    plan = materialize(plan_load(sizes, None, finished))
-    continued = materialize(finished.join(sizes, [*MANIFEST_KEY, "fetched_at"], "left_semi"))
+    adopt = partial(adopt_stored_dates, store, dates=span, load_id=load_id)
+    run_concurrently(store.spark, adopt, names if span.is_closed else ())
+    earliest = sizes.groupBy(*MANIFEST_KEY).agg(F.min("fetched_at").alias("arriving"))
+    met = materialize(ledger.finished(*names).join(earliest, MANIFEST_KEY))
+    plan = materialize(plan_load(sizes, None, met.where("load_id IS NULL OR fetched_at <= arriving")))
+    continued = met.where("load_id IS NOT NULL AND fetched_at = arriving")
     spans = {row[0]: DateRange(*row[1:]) for row in continued.groupBy("table_name").agg(*extremes).collect()}
 
     def load(share: TablePlan) -> LoadReport:
@@ -163,8 +175,13 @@ def _add_further_rows(
 ) -> None:
     """Append the rows that the ``continued`` deliveries still lack, and count them anew. Doing so twice adds none."""
     entries = continued.where(F.col("table_name") == table.name)
-    arrived = _rows_of(source.read(table.name, span), entries, table).select(*table.stored_columns)
-    store.append(table.name, arrived.exceptAll(_rows_of(store.read(table.name, span), entries, table)))
+    arrived = _rows_of(source.read(table.name, span), entries, table)
+    if ORIGIN.keys() <= set(arrived.columns):
+        further = arrived.join(store.scan_hidden(table.name, span, ORIGIN), list(ORIGIN), "left_anti")
+    else:
+        present = _rows_of(store.read(table.name, span), entries, table)
+        further = arrived.select(*present.columns).exceptAll(present)
+    store.append(table.name, further)
 
     unit = [*MANIFEST_KEY, "fetched_at"]
     recounted = delivery_sizes(store, [table.name], span).join(entries.select(*unit, "status"), unit)

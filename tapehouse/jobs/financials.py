@@ -7,30 +7,35 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import Table, table_named
-from tapehouse.functions.dates import require_day
+from tapehouse.catalog.financial import HISTORY_START, MirrorLogs
+from tapehouse.functions.dates import NO_YEAR, require_day
 from tapehouse.jobs.report import LoadReport
-from tapehouse.operators.arrivals import union_shards
+from tapehouse.operators.arrivals import keep_latest, union_shards
 from tapehouse.operators.conform import conform
 from tapehouse.operators.financials import (
     ACCEPTED,
     UNREADABLE,
-    apply_changes,
+    added_records,
     date_changes,
     mark_bad_numbers,
+    names_of_extras,
     refused_numbers,
+    response_records,
     strict_records,
+    tombstones,
     validate_window,
+    without_replaced,
 )
 from tapehouse.operators.stock_cursors import advance_stock_cursors, refresh_windows
-from tapehouse.session import give_up_after_failure, materialize, run_concurrently
+from tapehouse.session import give_up_after_failure, run_concurrently, stored
 from tapehouse.sources import Warehouse
+from tapehouse.sources.layout import RANGE_YEAR, bucket_of
 from tapehouse.sources.ledger import Cursor, Ledger
 from tapehouse.sources.reports import write_report
-from tapehouse.sources.warehouse import RANGE_YEAR, lies_in, with_folder_levels
 
 logger = logging.getLogger(__name__)
 
@@ -38,53 +43,54 @@ logger = logging.getLogger(__name__)
 def load_mirror(store: Warehouse, table: Table, responses: DataFrame, strict: Iterable[str] = ()) -> LoadReport:
     """Apply the responses that arrived since the last run. ``n_rows`` counts the records they brought.
 
-    Only the partitions, by bucket of stocks and year, that gain or lose a record are rewritten. Records and cursors
-    change in one commit, so a run that fails anywhere leaves both as they were.
+    A run costs what it changes. It opens only the buckets of the requested stocks and the years of their windows, and
+    rewrites nothing: it adds its records, and tombstones by which reads skip the replaced ones. Those and the cursors
+    take effect in one commit, so a run that fails anywhere leaves all as it was.
 
     Three tables tell what the run did. ``rejected_responses`` lists the responses that changed nothing, with the
     reason. ``unreadable_numbers`` lists every declared number that came as other text: it is stored as null, or, in
     a ``strict`` column, rejects its response and so keeps the old data. ``mirror_changes`` has the counts per stock.
     """
-    cursor = Ledger(store).cursor(table.name)
+    cursor, logs = Ledger(store).cursor(table.name), MirrorLogs.of(table.name)
     if cursor.last_seq is not None:
         responses = responses.where(F.col("seq") > cursor.last_seq)
-    assessed = materialize(mark_bad_numbers(validate_window(responses, table.date_column), table, strict))
-    is_accepted = F.col("verdict") == ACCEPTED
-    batch = assessed.agg(
-        F.max("seq").alias("last_seq"),
-        F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
-        F.count_if(~is_accepted).alias("n_rejected"),
-        F.sum(F.array_size("bad_numbers")).alias("n_unreadable"),
-        F.sum(F.when(is_accepted, F.col("n_kept")).otherwise(0)).alias("n_rows"),
-    ).first()
+    assessed, batch = _assess(responses, table, strict)
     give_up_after_failure()
     store.create(table.name)
     if batch.last_seq is None:
         return LoadReport(table.name, last_date=cursor.last_date)
 
-    accepted = assessed.where(is_accepted)
-    changes = materialize(date_changes(store.scan(table.name), accepted, table))
+    accepted = assessed.where(F.col("verdict") == ACCEPTED)
+    records, known_stocks = _within_reach(store, table, assessed, batch)
+    changes = stored(date_changes(records, accepted, table), "date-changes")
     report = partial(_write_run_table, store, table, cursor.next_load_id)
 
     def report_faults() -> None:
         if batch.n_rejected:
-            report("rejected_responses", assessed.where(~is_accepted))
+            report("rejected_responses", assessed.where(F.col("verdict") != ACCEPTED))
             logger.warning("%d %s responses were rejected; see rejected_responses", batch.n_rejected, table.name)
         if batch.n_unreadable:
             report("unreadable_numbers", assessed.select("*", F.inline("bad_numbers").alias("column", "text")))
             logger.warning("%d %s numbers cannot be read; see unreadable_numbers", batch.n_unreadable, table.name)
 
     def write_stocks(staged: Warehouse) -> None:
-        stocks = materialize(_stocks_afterwards(store, table.name, assessed, changes))
-        report("mirror_changes", stocks.where("n_accepted + n_rejected > 0"))
-        kept = stocks.select(F.lit(table.name).alias("table_name"), "ts_code", "last_date", "n_stored")
-        staged.commit_partitions("stock_cursors", kept, [(table.name,)])
+        stocks = stored(_stocks_afterwards(known_stocks, assessed, changes), "stocks")
+        report("mirror_changes", stocks)
+        turn = F.lit(batch.last_seq).cast("bigint").alias("last_seq")
+        staged.append_load(logs.stocks, stocks.select("ts_code", "last_date", "n_stored", turn))
+
+    def write_records(staged: Warehouse) -> None:
+        loads = {logs.tombstones: tombstones(changes, table)}
+        if batch.n_rows:
+            names = names_of_extras(response_records(accepted)).join(store.scan(logs.extras), "name", "left_anti")
+            loads |= {table.name: added_records(accepted, changes, table), logs.extras: names}
+        staged.append_loads(loads)
 
     with store.one_commit() as staged:
         writes = (
             report_faults,
             partial(write_stocks, staged),
-            partial(_write_records, staged, table, accepted, changes),
+            partial(write_records, staged),
             partial(Ledger(staged).advance_to, table.name, Cursor(batch.last_date, batch.last_seq)),
         )
         run_concurrently(store.spark, operator.call, writes)
@@ -92,53 +98,99 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame, strict: It
     return LoadReport(table.name, n_rows=batch.n_rows, last_date=last_date)
 
 
+def _assess(responses: DataFrame, table: Table, strict: Iterable[str]) -> tuple[DataFrame, Row]:
+    """The responses with their verdicts, stored for the passes that follow, and what that write measured of them."""
+    is_accepted, measures = F.col("verdict") == ACCEPTED, Observation()
+    assessed = mark_bad_numbers(validate_window(responses, table.date_column), table, strict).observe(
+        measures,
+        F.max("seq").alias("last_seq"),
+        F.min(F.when(is_accepted, F.col("win_start"))).alias("first_date"),
+        F.max(F.when(is_accepted, F.col("win_end"))).alias("last_date"),
+        F.min("ts_code").alias("first_code"),
+        F.max("ts_code").alias("last_code"),
+        F.collect_set(bucket_of(table)).alias("buckets"),
+        F.count_if(~is_accepted).alias("n_rejected"),
+        F.sum(F.array_size("bad_numbers")).alias("n_unreadable"),
+        F.sum(F.when(is_accepted, F.col("n_kept")).otherwise(0)).alias("n_rows"),
+    )
+    return stored(assessed, "responses"), Row(**measures.get)
+
+
+def _within_reach(store: Warehouse, table: Table, assessed: DataFrame, batch: Row) -> tuple[DataFrame, DataFrame]:
+    """The records that a run's windows may replace, and the last entries of its stocks.
+
+    A window from the start of history opens all years, so that its stock's records can be counted anew.
+    """
+    logs, years = MirrorLogs.of(table.name), {RANGE_YEAR: []}
+    if batch.first_date is not None:
+        spanned = [f"{year:04d}" for year in range(int(batch.first_date[:4]), int(batch.last_date[:4]) + 1)]
+        years = {RANGE_YEAR: [*spanned, NO_YEAR]} if batch.first_date > HISTORY_START else {}
+
+    def scan(name: str, **folders: Sequence[object]) -> DataFrame:
+        return store.scan_folders(name, **folders).where(F.col("ts_code").between(batch.first_code, batch.last_code))
+
+    requested = assessed.select("ts_code").distinct()
+    records, marks = (scan(name, bucket=batch.buckets, **years) for name in (table.name, logs.tombstones))
+    records = without_replaced(records, marks, table)
+    return records.join(requested, "ts_code", "semi"), _latest(scan(logs.stocks).join(requested, "ts_code", "semi"))
+
+
+def _latest(stock_entries: DataFrame) -> DataFrame:
+    return keep_latest(stock_entries, ["ts_code"], "last_seq")
+
+
 def _write_run_table(store: Warehouse, table: Table, load_id: str, name: str, rows: DataFrame) -> None:
     labelled = rows.withColumns({"table_name": F.lit(table.name), "load_id": F.lit(load_id)})
     store.write_partitions(name, labelled.select(*table_named(name).columns))
 
 
-def _write_records(store: Warehouse, table: Table, accepted: DataFrame, changes: DataFrame) -> None:
-    """Rewrite the partitions that change. Buckets and years bound their number, so they can be listed."""
-    levels = list(table.partition_by)
-    outcome = ("sum(n_removed + n_added) > 0 AS is_changed", "sum(n_before - n_removed + n_added) > 0 AS is_filled")
-    partitions = with_folder_levels(changes, table).groupBy(*levels).agg(*map(F.expr, outcome))
-    if not (changed := partitions.where("is_changed").collect()):
-        return
-    filled, emptied = ([row[: len(levels)] for row in changed if row.is_filled is kind] for kind in (True, False))
-
-    stored = store.scan_folders(table.name, RANGE_YEAR, {row[RANGE_YEAR] for row in changed})
-    stored = stored.where(lies_in(table, filled)).drop(*levels)
-    store.commit_partitions(table.name, apply_changes(stored, accepted, changes, table), filled, emptied)
+def _stocks_afterwards(known: DataFrame, assessed: DataFrame, changes: DataFrame) -> DataFrame:
+    """For every requested stock: the counts of this run's responses and records, and its cursor afterwards.
 
-
-def _stocks_afterwards(store: Warehouse, name: str, assessed: DataFrame, changes: DataFrame) -> DataFrame:
-    """For every stock ever asked for: the counts of this run's responses and records, and its cursor afterwards."""
-    verdict = F.col("verdict")
-    intact = _unless_lost(store, name, changes.select("ts_code", F.col("n_before").alias("n_found")))
-    cursors = advance_stock_cursors(intact, assessed.where(verdict == ACCEPTED))
+    ``n_stored`` is carried forward. A stock that starts over is counted anew, and loses its cursor if it came up short.
+    """
+    is_accepted = F.col("verdict") == ACCEPTED
     counts = {
-        "n_accepted": F.count_if(verdict == ACCEPTED),
-        "n_rejected": F.count_if(verdict != ACCEPTED),
-        "n_unreadable": F.count_if(verdict == UNREADABLE),
-        "n_removed": F.sum("n_removed"),
-        "n_added": F.sum("n_added"),
-        "n_stored": F.expr("sum(n_before - n_removed + n_added)"),
+        "n_accepted": F.count_if(is_accepted),
+        "n_rejected": F.count_if(~is_accepted),
+        "n_unreadable": F.count_if(F.col("verdict") == UNREADABLE),
+        "starts_over": F.count_if(is_accepted & (F.col("win_start") <= HISTORY_START)) > 0,
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_before", "n_removed", "n_added", "n_stored")},
+    }
+    facts = union_shards([assessed.select("ts_code", "verdict", "win_start"), changes, known])
+    totals = facts.groupBy("ts_code").agg(
+        *(count.alias(name) for name, count in counts.items()), F.max("last_date").alias("last_date")
+    )
+    totals = stored(totals, "stock-totals")
+    intact = totals.where("n_before >= n_stored OR NOT starts_over").select("ts_code", "last_date")
+    afterwards = totals.withColumn("n_stored", F.expr("IF(starts_over, n_before, n_stored) - n_removed + n_added"))
+    cursors = advance_stock_cursors(intact, assessed.where(is_accepted))
+    return afterwards.drop("last_date").join(cursors, "ts_code", "left")
+
+
+def current_records(store: Warehouse, name: str) -> DataFrame:
+    """A mirror's records that nothing has replaced, with just the columns that loads have brought."""
+    return without_replaced(store.scan(name), store.scan(MirrorLogs.of(name).tombstones), table_named(name))
+
+
+def compact_mirror(store: Warehouse, name: str) -> None:
+    """Merge all loads of a mirror into one without the replaced records, so that reads need no join."""
+    logs = MirrorLogs.of(name)
+    merged = {
+        name: current_records(store, name),
+        logs.tombstones: store.scan(logs.tombstones).limit(0),
+        logs.stocks: _latest(store.scan(logs.stocks)),
+        logs.extras: store.scan(logs.extras),
     }
-    facts = union_shards([assessed.select("ts_code", "verdict"), changes])
-    totals = facts.groupBy("ts_code").agg(*(count.alias(name) for name, count in counts.items()))
-    return totals.join(cursors, "ts_code", "full").fillna(0, list(counts))
+    with store.one_commit() as staged:
+        staged.append_loads(merged, replacing=True)
 
 
 def stock_cursors(store: Warehouse, name: str) -> DataFrame:
     """Each stock's ``last_date`` in a financial table. A stock that has lost any of its records has no cursor."""
-    return _unless_lost(store, name, store.scan(name).select("ts_code", F.lit(1).alias("n_found")))
-
-
-def _unless_lost(store: Warehouse, name: str, found: DataFrame) -> DataFrame:
-    """The stored cursors of the stocks of which as many records are ``found`` as the last run left."""
-    totals = found.groupBy("ts_code").agg(F.sum("n_found").alias("n_found"))
-    cursors = store.scan("stock_cursors", keys=[name]).join(totals, "ts_code", "left")
-    return cursors.where("coalesce(n_found, 0) >= n_stored").select("ts_code", "last_date")
+    found = current_records(store, name).groupBy("ts_code").count()
+    cursors = _latest(store.scan(MirrorLogs.of(name).stocks)).join(found, "ts_code", "left")
+    return cursors.where("coalesce(count, 0) >= n_stored").select("ts_code", "last_date")
 
 
 def next_requests(store: Warehouse, name: str, end: str) -> DataFrame:

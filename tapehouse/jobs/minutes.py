@@ -15,7 +15,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange, shift_day
 from tapehouse.jobs.dated import TablePlan, delivery_sizes, load_dated, plan_load, split_plan
 from tapehouse.jobs.recovery import adopt_stored_dates
 from tapehouse.jobs.report import LoadReport
-from tapehouse.operators.minutes import active_instrument_bars, resample
+from tapehouse.operators.minutes import active_instrument_bars, daily_factors, resample
 from tapehouse.operators.progress import EMPTY, FAILED, SKIPPED, SUCCESS, WRITTEN
 from tapehouse.session import materialize
 from tapehouse.sources import TableSource, Warehouse
@@ -93,10 +93,19 @@ def backfill_minute_bars(store: Warehouse, source: TableSource, name: str, dates
 
 def build_resampled_bars(store: Warehouse, source: TableSource | None = None, dates: DateRange = ALL_DATES) -> None:
     """Store longer bars, by feed, length and day, from the minute bars in ``source``, by default the store itself."""
-    source = source or store
-    bars = source.stack(list(filter(source.has, MINUTE_BARS)) or MINUTE_BARS, dates)
+    store.write_partitions("resampled_bars", resample(_all_feeds(source or store, dates), by=["feed"]))
     store.create("resampled_bars")
-    store.write_partitions("resampled_bars", resample(bars.withColumnRenamed("table_name", "feed"), by=["feed"]))
+
+
+def build_intraday_factors(store: Warehouse, source: TableSource | None = None, dates: DateRange = ALL_DATES) -> None:
+    """Store daily factors, by feed and day, from the minute bars in ``source``, by default the store itself."""
+    store.write_partitions("intraday_factors", daily_factors(_all_feeds(source or store, dates), by=["feed"]))
+    store.create("intraday_factors")
+
+
+def _all_feeds(source: TableSource, dates: DateRange) -> DataFrame:
+    bars = source.stack(list(filter(source.has, MINUTE_BARS)) or MINUTE_BARS, dates)
+    return bars.withColumnRenamed("table_name", "feed")
 
 
 def _plan_days(store: Warehouse, source: TableSource, name: str, dates: DateRange, adopted_as: str) -> DataFrame:

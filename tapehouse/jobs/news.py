@@ -1,24 +1,28 @@
-"""Keep the news tables current, and restore them from the raw archive."""
+"""Keep the news tables and their title index current, search them, and restore them from the raw archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.catalog import table_named
 from tapehouse.functions.dates import DateRange
 from tapehouse.operators.news import (
     fetch_log,
+    items_of,
     mark_changes,
     news_day_status,
     news_load_stats,
     news_revisions,
     observe,
     publication_day,
-    upsert_news,
 )
-from tapehouse.session import materialize
+from tapehouse.operators.news_history import log_entries, version_history, without_old_sightings
+from tapehouse.operators.title_index import match_keywords, plan_searches, title_postings, trigrams, watch_list_summary
+from tapehouse.session import materialize, run_concurrently, stored
 from tapehouse.sources import Warehouse
 from tapehouse.sources.archive import archive_raw, read_archive
+from tapehouse.sources.layout import bucket_of
 from tapehouse.sources.ledger import Cursor, Ledger
 
 
@@ -30,49 +34,78 @@ def archive_folder(store: Warehouse) -> str:
 def sync_news(store: Warehouse, fetched: DataFrame) -> DataFrame:
     """Take in the rows fetched since the last run, and return their counts per run and source.
 
-    The rows are archived, folded into items and revisions, and logged per request; days are marked
-    done. Each step can be repeated without effect, and the cursor moves only after all of them.
+    The rows are archived and logged per request, and days are marked done; those steps can be repeated without effect.
+    The changed stories, their revisions, the title index and the cursor then take effect in one commit.
     """
-    ledger = Ledger(store)
-    cursor = ledger.cursor("news_items")
+    cursor = Ledger(store).cursor("news_items")
     if cursor.last_seq is not None:
         fetched = fetched.where(F.col("seq") > cursor.last_seq)
     requests = materialize(fetch_log(fetched))
     last_seq, first_day, last_day = requests.agg(F.max("last_seq"), F.min("day"), F.max("day")).first()
-    days = DateRange(first_day, last_day)
 
     if last_seq is not None:
-        archived = read_archive(store.spark, archive_folder(store), days).select("seq")
+        archived = read_archive(store.spark, archive_folder(store), DateRange(first_day, last_day)).select("seq")
         archive_raw(fetched.join(archived, "seq", "left_anti"), archive_folder(store))
-    changes = merge_stories(store, fetched)
-    if last_seq is not None:
-        store.write_partitions("news_fetches", requests.withColumn("load_id", F.lit(cursor.next_load_id)))
-        store.write_partitions("news_days", news_day_status(store.read("news_fetches")))
-        ledger.advance_to("news_items", Cursor(last_day, last_seq))
+    with store.one_commit() as staged:
+        changes = merge_stories(staged, fetched)
+        if last_seq is not None:
+            store.write_partitions("news_fetches", requests.withColumn("load_id", F.lit(cursor.next_load_id)))
+            store.write_partitions("news_days", news_day_status(store.read("news_fetches")))
+            Ledger(staged).advance_to("news_items", Cursor(last_day, last_seq))
     return news_load_stats(changes, requests)
 
 
-def merge_stories(store: Warehouse, fetched: DataFrame) -> DataFrame:
-    """Fold rows that arrived after everything stored into the items and revisions; return their marked changes.
+def merge_stories(staged: Warehouse, fetched: DataFrame) -> DataFrame:
+    """Add what rows that arrived after everything stored change, and return their marked changes.
 
-    Only the publication days that the rows touch are read and rewritten. Revisions go first, because
-    the texts they preserve are gone once the items are rewritten. A revision is known by the arrival
-    that caused it, so a repeated attempt adds none twice.
+    Only the publication days that the rows touch are read, and nothing stored is rewritten. ``staged`` should be a
+    view from :meth:`~tapehouse.sources.Warehouse.one_commit` in which the caller also notes how far it has come.
     """
     observations = observe(fetched)
-    first_seq, days = observations.agg(F.min("seq"), F.collect_set(publication_day())).first()
-    items = store.scan_folders("news_items", "pub_day", days)
-
-    changes = materialize(mark_changes(items, observations))
-    recorded = store.scan("news_revisions").where(F.col("seq") >= F.lit(first_seq)).select("seq")
-    if days or not store.has("news_items"):
-        store.append("news_revisions", news_revisions(changes, items, observations).join(recorded, "seq", "left_anti"))
-        store.write_partitions("news_items", upsert_news(items, observations))
-    return changes
+    days = observations.agg(F.collect_set(publication_day())).first()[0]
+    return _store_stories(staged, items_of(staged.scan_folders("news_items", pub_day=days)), observations)
 
 
 def rebuild_news(store: Warehouse, archive: str | None = None) -> None:
-    """Replace the items and revisions with what the raw archive alone implies."""
-    observations = materialize(observe(read_archive(store.spark, archive or archive_folder(store))))
-    store.write_snapshot("news_revisions", news_revisions(mark_changes(None, observations), None, observations))
-    store.write_snapshot("news_items", upsert_news(None, observations))
+    """Replace the stories, their revisions and the title index with what the raw archive alone implies."""
+    observations = stored(observe(read_archive(store.spark, archive or archive_folder(store))), "observations")
+    with store.one_commit() as staged:
+        _store_stories(staged, items_of(store.scan_folders("news_items", pub_day=[])), observations, replacing=True)
+        Ledger(staged).advance_to("news_items", Cursor(*observations.agg(F.max("day"), F.max("seq")).first()))
+
+
+def _store_stories(staged: Warehouse, items: DataFrame, observations: DataFrame, replacing: bool = False) -> DataFrame:
+    work = (mark_changes(items, observations), log_entries(items, observations))
+    changes, entries = run_concurrently(staged.spark, lambda rows: stored(rows, "news-changes"), work)
+    loads = {
+        "news_items": entries.drop("is_new"),
+        "news_revisions": news_revisions(changes, items, observations),
+        "title_postings": title_postings(entries.where("is_new")),
+    }
+    staged.append_loads(loads, replacing)
+    return changes
+
+
+def compact_news(store: Warehouse) -> None:
+    """Merge all loads of the news tables into one, so that reads open fewer files. No read changes."""
+    loads = {name: store.scan(name) for name in ("news_revisions", "title_postings")}
+    with store.one_commit() as staged:
+        staged.append_loads(loads | {"news_items": without_old_sightings(store.scan("news_items"))}, replacing=True)
+
+
+def story_versions(store: Warehouse) -> DataFrame:
+    """Every state that each stored story has had, and when it was valid."""
+    return version_history(store.scan("news_items"))
+
+
+def search_watch_list(store: Warehouse, keywords: DataFrame) -> DataFrame:
+    """Look up every ``keyword`` of a list of any length in the title index; see :func:`watch_list_summary`.
+
+    Only the index folders of the keywords' trigrams are opened, once, and only their postings are kept.
+    """
+    wanted = keywords.select(F.explode(trigrams("keyword")).alias("trigram")).distinct()
+    buckets = wanted.agg(F.collect_set(bucket_of(table_named("title_postings")))).first()[0]
+    postings = store.scan_folders("title_postings", bucket=buckets).join(wanted, "trigram", "left_semi")
+    postings = stored(postings, "postings")
+    searches = stored(plan_searches(keywords, postings), "searches")
+    return watch_list_summary(searches, match_keywords(searches, postings))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tapehouse.catalog import Load, table_named
 from tapehouse.functions.dates import DateRange
+from tapehouse.functions.logic import holds
 from tapehouse.operators.progress import NO_KEY, SKIPPED, STARTED, WRITTEN
 from tapehouse.session import literal_rows
 from tapehouse.sources import Warehouse
@@ -12,12 +14,14 @@ from tapehouse.sources.inventory import measure_folders
 from tapehouse.sources.ledger import Ledger
 
 
-def adopt_stored_dates(store: Warehouse, name: str, dates: DateRange, status: str = WRITTEN) -> None:
+def adopt_stored_dates(
+    store: Warehouse, name: str, dates: DateRange, status: str = WRITTEN, load_id: str | None = None
+) -> None:
     """Record as finished the dates of a range whose files are complete, so that no load replaces them.
 
     A date whose write was started gets ``status`` if its footers count just the rows that were announced. Any other
-    is 'skipped' if all its files are readable and hold rows. What is left is loaded again. As a rule every stored date
-    is finished already, and then no file is opened.
+    is 'skipped' if all its files are readable and hold rows. What is left is loaded again, as is whatever the batch
+    ``load_id`` itself had started. As a rule every stored date is finished already, and then no file is opened.
     """
     ledger, units = Ledger(store), store.stored_units(name, dates)
     if not units:
@@ -26,6 +30,8 @@ def adopt_stored_dates(store: Warehouse, name: str, dates: DateRange, status: st
     keyed = {folder: (NO_KEY, *unit)[-2:] for folder, unit in units.items()}
     if not (unsettled := [(folder, *unit) for folder, unit in keyed.items() if unit not in finished]):
         return
+    if table_named(name).load is Load.MINUTE:
+        store.day_index(name).add_stored(dates)
 
     found = measure_folders(store.spark, store.location(name), (folder for folder, _, _ in unsettled))
     sound = found.where("error IS NULL AND n_rows > 0").selectExpr("folder", "n_rows AS n_found", "n_bytes AS size")
@@ -35,6 +41,7 @@ def adopt_stored_dates(store: Warehouse, name: str, dates: DateRange, status: st
         .join(sound, "folder")
         .join(ledger.manifest(name).where(F.col("status") == STARTED), ["key", "date"], "left")
         .where(~is_own | (F.col("n_found") == F.col("n_rows")))
+        .where(~holds(F.col("load_id") == F.lit(load_id)))
         .withColumns({"status": F.when(is_own, status).otherwise(SKIPPED), "n_bytes": F.when(is_own, F.col("size"))})
     )
     ledger.record(name, complete.drop("folder", "n_found", "size"))

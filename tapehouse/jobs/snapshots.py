@@ -11,18 +11,25 @@ from tapehouse.functions.dates import format_day
 from tapehouse.jobs.report import LoadReport
 from tapehouse.operators.arrivals import keep_latest
 from tapehouse.operators.calendar import calendar_reach, flag_trading_day, merge_calendar
-from tapehouse.session import give_up_after_failure
+from tapehouse.session import give_up_after_failure, stored
 from tapehouse.sources import Warehouse
 from tapehouse.sources.ledger import Cursor, Ledger
 
 
 def load_calendar(store: Warehouse, rows: DataFrame) -> LoadReport:
-    """Upsert calendar deliveries. Each exchange has a cursor, and the least is the day to which all are covered."""
-    store.write_partitions("trade_cal", merge_calendar(store.scan("trade_cal"), rows))
-    reach = calendar_reach(store.read("trade_cal"))
-    n_rows, covered_to = reach.selectExpr("sum(n_days)", "min(last_date)").first()
-    Ledger(store).advance(["trade_cal"], reach.selectExpr("'trade_cal' AS table_name", "exchange AS key", "last_date"))
-    return LoadReport("trade_cal", n_rows=n_rows or 0, last_date=covered_to)
+    """Upsert calendar deliveries. Each exchange has a cursor, and the least is the day to which all are covered.
+
+    The days and the cursors change in one commit, so a failure at any point leaves the old calendar.
+    """
+    calendar = stored(merge_calendar(store.scan("trade_cal"), rows), "calendar")
+    reach = calendar_reach(calendar.coalesce(1))
+    exchanges = reach.collect()
+    cursors = reach.selectExpr("'trade_cal' AS table_name", "exchange AS key", "last_date")
+    with store.one_commit() as staged:
+        staged.commit_partitions("trade_cal", calendar, [(each.exchange,) for each in exchanges])
+        Ledger(staged).advance(["trade_cal"], cursors)
+    covered_to = min((each.last_date for each in exchanges), default=None)
+    return LoadReport("trade_cal", n_rows=sum(each.n_days for each in exchanges), last_date=covered_to)
 
 
 def load_snapshot(store: Warehouse, table: Table, rows: DataFrame, as_of: str) -> LoadReport:
@@ -32,9 +39,9 @@ def load_snapshot(store: Warehouse, table: Table, rows: DataFrame, as_of: str) -
     dataset of deliveries they do; separate DataFrames are combined with ``union_shards``.
     """
     give_up_after_failure()
-    store.write_snapshot(table.name, rows)
+    n_rows = store.write_snapshot(table.name, rows)
     Ledger(store).advance_to(table.name, Cursor(as_of))
-    return LoadReport(table.name, n_rows=store.read(table.name).count(), last_date=as_of)
+    return LoadReport(table.name, n_rows=n_rows, last_date=as_of)
 
 
 def load_latest_pull(store: Warehouse, table: Table, rows: DataFrame) -> LoadReport:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
 from tapehouse.errors import TableNotLoaded
-from tapehouse.functions.dates import ALL_DATES, DateRange, shift_day
+from tapehouse.functions.dates import ALL_DATES, DateRange, require_day, shift_day
 from tapehouse.operators.arrivals import keep_latest, loadable_rows
 from tapehouse.operators.progress import EMPTY, SKIPPED, WRITTEN, common_dates, latest_common_date
 from tapehouse.operators.research import assemble_panel
@@ -27,6 +27,7 @@ from tapehouse.operators.universe import (
 )
 from tapehouse.session import literal_rows, materialize
 from tapehouse.sources import TableSource, Warehouse
+from tapehouse.sources.layout import rows_per
 from tapehouse.sources.ledger import Ledger
 
 BUILT, LACKS_INPUT = "built", "lacks_input"
@@ -178,10 +179,13 @@ def _announce(days: DataFrame) -> DateRange:
 
 
 def _store_pools(store: Warehouse, members: DataFrame, days: DataFrame, span: DateRange, pools: Sequence[str]) -> None:
-    """Write the members, then record every pool of every day, so that an empty pool counts as built."""
+    """Write and count the members, then record every pool of every day, so that an empty pool counts as built."""
     slots = days.select("trade_date", F.explode(F.lit(list(pools))).alias("universe"))
-    store.rebuild_partitions("universe", members, slots, span)
-    written = store.scan("universe", span).groupBy("trade_date", "universe").agg(F.count("ts_code").alias("n_rows"))
+    n_slots = len(pools) * ((require_day(span.end) - require_day(span.start)).days + 1)
+    slot = F.when(F.col("ts_code").isNotNull(), F.concat_ws(" ", *slots.columns))
+    measured = store.rebuild_partitions("universe", members, slots, span, {"sizes": rows_per(slot, n_slots)})
+    counted = [(*name.split(), n_rows) for name, n_rows in measured["sizes"] if name is not None]
+    written = literal_rows(store.spark, counted, "trade_date string, universe string, n_rows bigint")
     sizes = slots.join(written, slots.columns, "left").fillna(0)
     status = f"IF(n_rows = 0, '{EMPTY}', '{WRITTEN}') AS status"
     Ledger(store).record("universe", sizes.selectExpr("universe AS key", "trade_date AS date", status, "n_rows"))

@@ -34,15 +34,16 @@ def attach_factors(bars: DataFrame, factors: DataFrame) -> DataFrame:
     """Bars with their ``adj_factor`` and the ``base_factor`` of their code's last kept bar.
 
     A bar without a factor borrows that of the code's next bar that has one, and is dropped if none
-    does. Walking the dates backwards makes both lookups a single running pass.
+    does. Walking the dates backwards makes both lookups a single running pass. On inputs that are
+    bucketed by code, neither the pairing nor that pass shuffles.
     """
-    published = first_arrivals(factors, "adj_factor")
     later_bars = _so_far(Window.partitionBy("ts_code").orderBy(F.desc("trade_date")))
     lookups = {
         "adj_factor": F.last("adj_factor", ignorenulls=True).over(later_bars),
         "base_factor": F.first("adj_factor", ignorenulls=True).over(later_bars),
     }
-    joined = first_arrivals(bars, *BAR_VALUES).join(published, CODE_AND_DATE, "left")
+    paired = side_by_side({"bars": (bars, BAR_VALUES), "factors": (factors, ["adj_factor"])})
+    joined = paired.where("ts_code IS NOT NULL AND n_bars > 0").drop("n_bars", "n_factors")
     return joined.withColumns(lookups).where("adj_factor IS NOT NULL")
 
 

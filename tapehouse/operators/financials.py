@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tapehouse.catalog import Table
 from tapehouse.functions.dates import year_of, years_from_to
 from tapehouse.functions.numbers import strict_number
+from tapehouse.functions.text import quoted
 from tapehouse.operators.arrivals import CODE_AND_DATE, first_arrivals, union_shards
 from tapehouse.operators.conform import cast_columns
+from tapehouse.session import materialize
 
 ACCEPTED, UNREADABLE = "accepted", "unreadable"
 
@@ -62,22 +64,42 @@ def replace_window(stored: DataFrame | None, accepted: DataFrame, table: Table)
 
     Nothing is replayed step by step: a record survives exactly if no later response for its stock
     covers its date. So an empty response deletes its window, repeated records all stay, and applying
-    responses again changes nothing. ``accepted`` is read several times, so it should be materialized.
+    responses again changes nothing. ``accepted`` is read several times, so it should be stored.
     """
-    return apply_changes(stored, accepted, date_changes(stored, accepted, table), table)
+    place = ["ts_code", table.date_column]
+    holders = [_records_in_window(accepted, table), *([] if stored is None else [stored])]
+    pulls = _with_last_pull(union_shards(rows.select(*place) for rows in holders).distinct(), accepted, table)
+    added = added_records(accepted, pulls, table)
+    if stored is None:
+        return added
+    return union_shards([stored.join(pulls.where("pull_seq IS NOT NULL"), place, "left_anti"), added])
+
+
+def _with_last_pull(dates: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
+    """Add to distinct stocks and dates the ``pull_seq`` of the last response that covers each, if any does.
 
+    Windows meet only the dates of their own stock and years, never the records themselves.
+    """
+    windows = (
+        accepted.groupBy(F.col("ts_code").alias("pull_code"), "win_start", "win_end")
+        .agg(F.max("seq").alias("pull_seq"))
+        .withColumn("pull_year", F.explode(years_from_to("win_start", "win_end")))
+    )
+    covers = F.expr(f"ts_code = pull_code AND {table.date_column} BETWEEN win_start AND win_end")
+    covered = dates.join(windows, covers & (year_of(table.date_column) == F.col("pull_year")), "left")
+    return covered.groupBy(*dates.columns).agg(F.max("pull_seq").alias("pull_seq"))
 
-def date_changes(stored: DataFrame | None, accepted: DataFrame, table: Table) -> DataFrame:
+
+def date_changes(stored: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
     """What ``accepted`` responses do to each stock and date that has stored or delivered records.
 
     ``pull_seq`` is the last response that covers the date, if any does. ``n_before``, ``n_removed`` and ``n_added``
-    count records. Windows meet only the distinct dates of their own stock and years, never the records themselves.
+    count records.
     """
-    day, place = table.date_column, ["ts_code", table.date_column]
+    place = ["ts_code", table.date_column]
     delivered = _records_in_window(accepted, table).groupBy(*place, "response_seq").agg(F.count("*").alias("n_brought"))
-    old = [] if stored is None else [stored.select(*place, F.lit(1).alias("n_before"))]
     dates = (
-        union_shards([delivered.withColumn("n_before", F.lit(0)), *old])
+        union_shards([delivered.withColumn("n_before", F.lit(0)), stored.select(*place, F.lit(1).alias("n_before"))])
         .groupBy(*place)
         .agg(
             F.sum("n_before").alias("n_before"),
@@ -85,31 +107,30 @@ def date_changes(stored: DataFrame | None, accepted: DataFrame, table: Table) ->
             F.max_by("n_brought", "response_seq").alias("n_last"),
         )
     )
-    windows = (
-        accepted.groupBy(F.col("ts_code").alias("pull_code"), "win_start", "win_end")
-        .agg(F.max("seq").alias("pull_seq"))
-        .withColumn("pull_year", F.explode(years_from_to("win_start", "win_end")))
-    )
-    covers = F.expr(f"ts_code = pull_code AND {day} BETWEEN win_start AND win_end")
-    return (
-        dates.join(windows, covers & (year_of(day) == F.col("pull_year")), "left")
-        .groupBy(*dates.columns)
-        .agg(F.max("pull_seq").alias("pull_seq"))
-        .withColumn("n_removed", F.expr("IF(pull_seq IS NULL, 0, n_before)"))
-        .selectExpr(*place, "pull_seq", "n_before", "n_removed", "IF(pull_seq = seq, n_last, 0) AS n_added")
-    )
+    counts = ("IF(pull_seq IS NULL, 0, n_before) AS n_removed", "IF(pull_seq = seq, n_last, 0) AS n_added")
+    return _with_last_pull(dates, accepted, table).selectExpr(*place, "pull_seq", "n_before", *counts)
 
 
-def apply_changes(stored: DataFrame | None, accepted: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The ``stored`` records that :func:`date_changes` leaves in place, and the delivered ones that it adds."""
-    place = ["ts_code", table.date_column]
-    pulled = changes.where("pull_seq IS NOT NULL").select(*place, F.col("pull_seq").alias("response_seq"))
+def added_records(accepted: DataFrame, pulls: DataFrame, table: Table) -> DataFrame:
+    """The delivered records that come from the response which ``pulls`` names for their stock and date."""
+    pulled = pulls.select("ts_code", table.date_column, F.col("pull_seq").alias("response_seq"))
     records = _records_in_window(accepted, table)
     survivors = records.join(pulled, pulled.columns, "left_semi")
     # Declared types keep the files of different loads readable as one, whatever types the source sent.
     declared = {name: kind for name, kind in table.columns.items() if name in records.columns}
-    fresh = spread_extras(cast_columns(survivors, declared, keep_others=True), table, declared_extras(records, table))
-    return fresh if stored is None else union_shards([stored.join(pulled, place, "left_anti"), fresh])
+    return spread_extras(cast_columns(survivors, declared, keep_others=True), table, declared_extras(records, table))
+
+
+def tombstones(changes: DataFrame, table: Table) -> DataFrame:
+    """The windows of :func:`date_changes`, cut down to the dates on which they replace stored records."""
+    return changes.where("n_removed > 0").select("ts_code", F.col(table.date_column).alias("range_date"), "pull_seq")
+
+
+def without_replaced(records: DataFrame, marks: DataFrame, table: Table) -> DataFrame:
+    """The records that none of the :func:`tombstones` in ``marks`` replaces."""
+    later = marks.selectExpr("ts_code AS pull_code", "range_date AS pull_date", "pull_seq")
+    replaces = F.expr(f"ts_code = pull_code AND {table.date_column} = pull_date AND response_seq < pull_seq")
+    return records.join(later, replaces, "left_anti")
 
 
 def _records_in_window(accepted: DataFrame, table: Table) -> DataFrame:
@@ -122,18 +143,57 @@ def extra_value(name: str) -> Column:
     return F.get(F.filter("extras", lambda extra: extra["name"] == name), 0)["value"]
 
 
+def names_of_extras(records: DataFrame) -> DataFrame:
+    """Each ``name`` that an extra of the records has and that none of their own fields has, once."""
+    listed = F.col("extras.name") if "extras" in records.columns else F.array().cast("array<string>")
+    fields = set(records.columns) - {"extras", "response_seq", "record_no"}
+    return records.select(F.explode(listed).alias("name")).where(~_is_one_of(F.col("name"), fields)).distinct()
+
+
 def declared_extras(records: DataFrame, table: Table) -> list[str]:
     """The declared columns that come as extras. Other extras, of which there may be any number, stay in ``extras``."""
     if "extras" not in records.columns:
         return []
-    names = records.select(F.explode("extras.name").alias("name"))
-    declared = names.where(_is_one_of(F.col("name"), set(table.columns) - set(records.columns)))
-    return sorted(row.name for row in declared.distinct().collect())
+    declared = names_of_extras(records).where(_is_one_of(F.col("name"), table.columns))
+    return sorted(row.name for row in declared.collect())
+
 
+def filled_columns(records: DataFrame, extra_names: DataFrame) -> DataFrame:
+    """Each record's ``ts_code`` and ``period``, and the names of the fields and extras that it has ``filled``.
 
-def has_extra(records: DataFrame, name: str) -> bool:
-    """Whether any record has an extra of this name."""
-    return "extras" in records.columns and not records.where(F.array_contains("extras.name", name)).isEmpty()
+    An extra counts by its first entry, as text. One that is named like a field counts only if it is in ``extra_names``,
+    that is, if the field was made from it.
+    """
+    fields = [name for name in records.columns if name not in ("extras", "response_seq")]
+    spread = {row.name for row in extra_names.where(_is_one_of(F.col("name"), fields)).collect()}
+    is_filled = F.expr(f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in fields)})")
+
+    def counts(extra: Column, place: Column) -> Column:
+        is_first = F.array_position("extras.name", extra["name"]) == place + 1
+        return is_first & extra["value"].isNotNull() & ~_is_one_of(extra["name"], set(fields) - spread)
+
+    labelled = F.arrays_zip(F.lit(fields).alias("name"), is_filled.alias("is_filled"))
+    filled = F.filter(labelled, lambda field: field["is_filled"])["name"]
+    if "extras" in records.columns:
+        filled = F.array_union(filled, F.coalesce(F.filter("extras", counts)["name"], F.array()))
+    period = F.coalesce("end_date", F.lit("")) if "end_date" in fields else F.lit("")
+    return records.select("ts_code", period.alias("period"), filled.alias("filled"))
+
+
+def column_coverage(filled: DataFrame) -> DataFrame:
+    """From the :func:`filled_columns` of each ``feed``: how well each of its columns is filled in each of its periods.
+
+    ``n_stocks`` counts the stocks behind ``n_filled``. A column that came late has zeros in the periods before.
+    """
+    cells = materialize(
+        filled.select("feed", "period", "ts_code", F.explode("filled").alias("column_name"))
+        .groupBy("feed", "period", "column_name")
+        .agg(F.count("*").alias("n_filled"), F.count_distinct("ts_code").alias("n_stocks"))
+    )
+    # Every record has its code, so that column counts the records.
+    periods = cells.where("column_name = 'ts_code'").selectExpr("feed", "period", "n_filled AS n_records")
+    grid = periods.join(cells.select("feed", "column_name").distinct(), "feed")
+    return grid.join(cells, ["feed", "period", "column_name"], "left").fillna(0)
 
 
 def _is_one_of(name: Column, columns: Iterable[str]) -> Column:

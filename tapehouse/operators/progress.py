@@ -2,6 +2,7 @@
 
 A cursor is the ``last_date`` handled for a ``table_name`` and ``key``; the key is '' unless the table
 is loaded per index or exchange. A manifest has one entry per ``table_name``, ``key`` and ``date``.
+The calendar and the catalog bound both, so they are updated in one task, with no shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.arrivals import keep_latest, union_shards
+
 NO_KEY = ""
 MANIFEST_KEY = ["table_name", "key", "date"]
 
@@ -27,6 +30,7 @@ def advance_cursors(cursors: DataFrame, completed: DataFrame) -> DataFrame:
     """Move cursors to what was ``completed``, but never backwards: a backfill leaves them alone."""
     return (
         cursors.unionByName(completed, allowMissingColumns=True)
+        .coalesce(1)
         .groupBy("table_name", "key")
         .agg(F.max("last_date").alias("last_date"), F.max("last_seq").alias("last_seq"))
     )
@@ -34,7 +38,13 @@ def advance_cursors(cursors: DataFrame, completed: DataFrame) -> DataFrame:
 
 def update_manifest(manifest: DataFrame, entries: DataFrame) -> DataFrame:
     """The manifest with ``entries`` added; the latest entry for a date wins."""
-    return manifest.join(entries, MANIFEST_KEY, "left_anti").unionByName(entries, allowMissingColumns=True)
+    both = union_shards({0: manifest, 1: entries}, tag="turn").coalesce(1)
+    return keep_latest(both, MANIFEST_KEY, "turn").drop("turn")
+
+
+def months_that_differ(manifest: DataFrame, earlier: DataFrame) -> list[str]:
+    """The ``YYYYMM`` months, in order, with entries that are new or changed since an ``earlier`` manifest."""
+    return sorted(manifest.subtract(earlier).agg(F.collect_set(F.substring("date", 1, 6))).first()[0])
 
 
 def load_status(tables: DataFrame, cursors: DataFrame) -> DataFrame:

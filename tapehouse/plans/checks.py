@@ -10,6 +10,7 @@ from tapehouse.jobs.quality import FACTOR_TABLES, QualityReport, run_quality
 from tapehouse.operators import audits
 from tapehouse.plans.setting import PERIOD, RUN_DATE, WHOLE_PERIOD, as_loaded, by_feed, loaded_warehouse
 from tapehouse.session import scratch_folder
+from tapehouse.sources import Deliveries
 
 
 def _quality_run(spark: SparkSession, folder: str, **request) -> QualityReport:
@@ -55,3 +56,8 @@ def audit_daily_store(spark: SparkSession, folder: str) -> DataFrame:
 def limit_band_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how many price limits lie in the usual band around the previous close."""
     return audits.limit_band_audit(as_loaded(spark, folder).read("stk_limit"))
+
+
+def audit_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every code and value that a date's latest delivery adds, drops or corrects, and that loads therefore miss."""
+    return audit_jobs.missed_corrections(Deliveries(spark, folder))

@@ -115,3 +115,30 @@ SELECT trade_date, count(*) AS n_rows,
     count(*) FILTER (round_even(up_limit / nullif(pre_close, 0) * 10000, 0) BETWEEN 10900 AND 12100) AS up_normal,
     count(*) FILTER (round_even(down_limit / nullif(pre_close, 0) * 10000, 0) BETWEEN 7900 AND 9100) AS down_normal
 FROM {first_delivery(LIMITS, "trade_date")} WHERE pre_close IS NOT NULL GROUP BY trade_date"""
+
+
+def _redelivered(dataset: str, table_name: str, columns: str) -> str:
+    cells = ", ".join(f"{{name: '{name}', value: IF(isnan({name}), NULL, {name})::DOUBLE}}" for name in columns.split())
+    return f"""(
+    WITH marked AS (SELECT {table_name} AS table_name, trade_date, ts_code, fetched_at, [{cells}] AS cells,
+            min(fetched_at) OVER day AS stored_at, max(fetched_at) OVER day AS fresh_at
+        FROM {dataset} WINDOW day AS (PARTITION BY table_name, trade_date)
+        QUALIFY ts_code NOT NULL AND stored_at < fresh_at
+            AND seq = min(seq) OVER (PARTITION BY table_name, trade_date, ts_code, fetched_at)),
+    flat AS (SELECT * EXCLUDE (cells), unnest(cells, recursive := true) FROM marked)
+    SELECT DISTINCT table_name, trade_date, ts_code, IF(s.name = f.name, name, '') AS column_name,
+        CASE WHEN s.name IS NULL THEN 'added' WHEN f.name IS NULL THEN 'dropped' ELSE 'changed' END AS kind,
+        IF(kind = 'changed', s.value, NULL) AS stored_value, IF(kind = 'changed', f.value, NULL) AS fresh_value,
+        fresh_at
+    FROM (FROM flat WHERE fetched_at = stored_at) s
+    FULL JOIN (FROM flat WHERE fetched_at = fresh_at) f USING (table_name, trade_date, ts_code, name, fresh_at)
+    WHERE kind != 'changed' OR s.value IS DISTINCT FROM f.value)"""
+
+
+_VALUATION_NUMBERS = "close turnover_rate pe_ttm pb total_share float_share total_mv circ_mv limit_status"
+
+AUDIT_REDELIVERIES = f"""
+{_redelivered("daily_bars", "feed", "open high low close pre_close change pct_chg vol amount pre_settle settle oi")}
+UNION ALL {_redelivered("adj_factors", "feed", "adj_factor discount_rate")}
+UNION ALL {_redelivered("daily_basic", "'daily_basic'", _VALUATION_NUMBERS)}
+UNION ALL {_redelivered("stk_limit", "'stk_limit'", "pre_close up_limit down_limit")}"""

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
 from tapehouse.catalog.financial import FINANCIAL_TABLES
 from tapehouse.functions.dates import format_day
-from tapehouse.jobs.financials import conform_records, load_mirror, next_requests
+from tapehouse.jobs.financials import conform_records, current_records, load_mirror, next_requests
 from tapehouse.operators import financials
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.plans.setting import RUN_DATE, by_feed, loaded_warehouse, new_warehouse, read_through
 from tapehouse.session import literal_rows, run_concurrently, scratch_folder
-from tapehouse.sources import AsLoaded, Deliveries
+from tapehouse.sources import AsLoaded, Deliveries, Warehouse
 from tapehouse.sources.ledger import Ledger
 
 _FEEDS = ("income", "balancesheet", "dividend")
@@ -39,23 +41,32 @@ def sync_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("feed", "ts_code", "response_seq", *_FILING, *values)
 
 
+def _refresh_nightly(store: Warehouse, deliveries: Deliveries, name: str) -> DataFrame:
+    """Apply a feed's responses in one run per night, strictly, and return what each run changed for each stock."""
+    nights = deliveries.feed(name).select(format_day("fetched_at")).distinct().collect()
+    runs, strict = [], _LATE_COLUMNS if name == "income" else ()
+    store.create(name)
+    for (night,) in sorted(nights):
+        runs.append((night, name, Ledger(store).cursor(name).next_load_id))
+        load_mirror(store, table_named(name), deliveries.as_of(night).feed(name), strict)
+    named = literal_rows(store.spark, runs, "run_date string, feed string, load_id string")
+    return named.join(store.scan("mirror_changes", keys=[name]), "load_id").drop("load_id", "table_name")
+
+
 def refresh_financial_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """What each night's run changed for each stock, when an unreadable late number keeps the old data."""
-    store, deliveries = new_warehouse(spark), Deliveries(spark, folder)
-
-    def refresh(name: str) -> DataFrame:
-        nights = deliveries.feed(name).select(format_day("fetched_at")).distinct().collect()
-        runs = []
-        for (night,) in sorted(nights):
-            runs.append((night, name, Ledger(store).cursor(name).next_load_id))
-            strict = _LATE_COLUMNS if name == "income" else ()
-            load_mirror(store, table_named(name), deliveries.as_of(night).feed(name), strict)
-        named = literal_rows(spark, runs, "run_date string, feed string, load_id string")
-        return named.join(store.scan("mirror_changes", keys=[name]), "load_id").drop("load_id", "table_name")
-
+    refresh = partial(_refresh_nightly, new_warehouse(spark), Deliveries(spark, folder))
     return union_shards(run_concurrently(spark, refresh, _FEEDS))
 
 
+def financial_column_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """After all nightly runs, how well each column that the source sends is filled in each report period."""
+    store = new_warehouse(spark)
+    run_concurrently(spark, partial(_refresh_nightly, store, Deliveries(spark, folder)), _FEEDS)
+    filled = {name: financials.filled_columns(current_records(store, name), store.extra_names(name)) for name in _FEEDS}
+    return financials.column_coverage(union_shards(filled, tag="feed"))
+
+
 def financial_refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
     """For every stock whose mirror is not current, its stored cursor and the window to fetch next."""
     store = loaded_warehouse(spark, folder, ["basic", *_FEEDS])

@@ -136,3 +136,28 @@ LEFT JOIN income annual ON annual.ts_code = s.ts_code AND annual.y = s.y - 1 AND
 LEFT JOIN income year_ago ON year_ago.ts_code = s.ts_code AND year_ago.y = s.y - 1 AND year_ago.q = s.q
 LEFT JOIN {_final("balancesheet", "total_assets", "total_liab")} b
     ON b.ts_code = s.ts_code AND b.end_date = s.end_date"""
+
+_TEXT_FIELDS = ["ts_code", "ann_date", "end_date", "report_type", "update_flag", "div_proc", "ex_date"]
+_NUMBER_FIELDS = "basic_eps revenue operate_profit n_income total_assets total_liab stk_div cash_div_tax".split()
+_FILLED_FIELDS = ", ".join(
+    [f"IF(r.{name} NOT NULL, '{name}', NULL)" for name in _TEXT_FIELDS]
+    + [f"IF(NOT isnan(r.{name}), '{name}', NULL)" for name in _NUMBER_FIELDS]
+)
+
+FINANCIAL_COLUMN_COVERAGE = f"""
+WITH inside AS (SELECT *, coalesce(r.end_date, '') AS period FROM {_RECORDS}
+    WHERE range_date BETWEEN win_start AND win_end),
+applied AS (SELECT * FROM {_ACCEPTED}
+    WHERE seq NOT IN (SELECT seq FROM inside WHERE feed = 'income' AND ({_IS_UNREADABLE}))),
+kept AS (SELECT * FROM inside x WHERE seq = (SELECT max(a.seq) FROM applied a
+    WHERE a.feed = x.feed AND a.ts_code = x.ts_code AND x.range_date BETWEEN a.win_start AND a.win_end)),
+filled(feed, period, ts_code, column_name) AS (
+    SELECT feed, period, ts_code, unnest([{_FILLED_FIELDS}]) FROM kept
+    UNION ALL SELECT feed, period, ts_code, e.name
+    FROM (SELECT *, unnest(r.extras) AS e, generate_subscripts(r.extras, 1) AS place FROM kept)
+    QUALIFY place = min(place) OVER (PARTITION BY seq, record_no, e.name)
+        AND e.value NOT NULL AND e.name NOT IN {tuple(_TEXT_FIELDS + _NUMBER_FIELDS)})
+SELECT feed, period, column_name, n_records, count(ts_code) AS n_filled, count(DISTINCT ts_code) AS n_stocks
+FROM (SELECT feed, period, count(*) AS n_records FROM kept GROUP BY ALL)
+JOIN (SELECT DISTINCT feed, column_name FROM filled WHERE column_name NOT NULL) USING (feed)
+LEFT JOIN filled USING (feed, period, column_name) GROUP BY ALL"""

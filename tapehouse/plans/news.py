@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapehouse.api import MarketData
 from tapehouse.catalog import table_named
+from tapehouse.functions.dates import format_day
 from tapehouse.jobs import news as news_jobs
 from tapehouse.operators import news, news_search, news_windows
+from tapehouse.operators.arrivals import union_shards
 from tapehouse.plans.setting import as_loaded, new_warehouse, read_through
-from tapehouse.session import scratch_folder
+from tapehouse.session import literal_rows, scratch_folder
 from tapehouse.sources import Deliveries, Warehouse
 from tapehouse.sources.archive import archive_raw, read_archive
 from tapehouse.sources.deliveries import NEWS_DATASET
 
 _READING_PERIOD = ("20241209", "20250131")
+_WATCHED_PHRASES = ("etf", "100%_", "成交明显放大")
 
 
 def _fetched(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +33,20 @@ def _new_archive(spark: SparkSession, folder: str) -> str:
     return archive
 
 
+def _load_monthly(store: Warehouse, folder: str) -> Iterator[str]:
+    """Load the fetches in one run per month of arrival, oldest first, and give each month once it is stored."""
+    fetched, month = _fetched(store.spark, folder), F.substring(format_day("fetched_at"), 1, 6)
+    for load_month in sorted(fetched.agg(F.collect_set(month)).first()[0]):
+        news_jobs.sync_news(store, fetched.where(month == load_month))
+        yield load_month
+
+
+def _loaded(spark: SparkSession, folder: str) -> Warehouse:
+    store = new_warehouse(spark)
+    news_jobs.sync_news(store, _fetched(spark, folder))
+    return store
+
+
 def stored_items(store: Warehouse) -> DataFrame:
     """A warehouse's news items, without the columns that serve its own upkeep."""
     return store.read("news_items").select(*table_named("news_items").columns)
@@ -33,9 +54,33 @@ def stored_items(store: Warehouse) -> DataFrame:
 
 def sync_news(spark: SparkSession, folder: str) -> DataFrame:
     """The stored items, one per story, after all fetches were archived, folded and logged."""
+    return stored_items(_loaded(spark, folder))
+
+
+def news_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every story with the time for which it was valid, after monthly loads and a compaction."""
     store = new_warehouse(spark)
-    news_jobs.sync_news(store, _fetched(spark, folder))
-    return stored_items(store)
+    if list(_load_monthly(store, folder)):
+        news_jobs.compact_news(store)
+    return news_jobs.story_versions(store)
+
+
+def index_news_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """After each monthly load, what the title index finds for every instrument's name and a few watched phrases."""
+    store, names = new_warehouse(spark), Deliveries(spark, folder).dataset("instruments").select("name")
+    keywords = literal_rows(spark, zip(_WATCHED_PHRASES), "keyword string").union(names)
+    answers = {month: news_jobs.search_watch_list(store, keywords) for month in _load_monthly(store, folder)}
+    return union_shards(answers or {"": news_jobs.search_watch_list(store, keywords.limit(0))}, tag="load_month")
+
+
+def search_stored_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight weeks of flashes about ETFs with their text, found through the stored title index."""
+    return MarketData(_loaded(spark, folder)).news(*_READING_PERIOD, keyword="ETF")
+
+
+def query_news_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored flashes as a reader had them in mid-January, without later stories or later rewrites."""
+    return MarketData(_loaded(spark, folder)).news(*_READING_PERIOD, as_of="2025-01-15 12:00:00")
 
 
 def archive_raw_news(spark: SparkSession, folder: str) -> DataFrame:

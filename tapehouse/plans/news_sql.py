@@ -85,3 +85,40 @@ WITH RECURSIVE windows(api, src, day, cap, low, high, seconds) AS (
         FROM windows WHERE len(seconds) >= cap AND high - low > 60))
 SELECT api, src, day, low AS start_second, high AS end_second, len(seconds) AS n_items, len(seconds) >= cap AS saturated
 FROM windows WHERE len(seconds) < cap OR high - low <= 60"""
+
+SEARCH_STORED_NEWS = f"""
+SELECT pub_time AS datetime, title, content, src, news_id FROM ({SYNC_NEWS})
+WHERE api = 'news' AND title ILIKE '%etf%' AND {_IN_READING_PERIOD}"""
+
+QUERY_NEWS_AS_OF = f"""
+SELECT pub_time AS datetime, coalesce(first(title ORDER BY seq), '') AS title, arg_max(content, seq) AS content,
+    src, news_id
+FROM {_OBSERVATIONS} WHERE api = 'news' AND fetched_at <= '2025-01-15 12:00:00' AND {_IN_READING_PERIOD}
+GROUP BY news_id, src, pub_time"""
+
+NEWS_VERSION_HISTORY = f"""
+WITH states AS (
+    SELECT news_id, valid_from, first(pub_time ORDER BY seq) AS pub_time, coalesce(first(title ORDER BY seq), '') title,
+        arg_max(content, seq) AS content, arg_max(channels, seq) AS channels
+    FROM (SELECT DISTINCT news_id, fetched_at AS valid_from FROM {_OBSERVATIONS}) JOIN {_OBSERVATIONS} USING (news_id)
+    WHERE fetched_at <= valid_from GROUP BY news_id, valid_from),
+versions AS (SELECT * FROM states
+    QUALIFY [content, channels]
+        IS DISTINCT FROM lag([content, channels]) OVER (PARTITION BY news_id ORDER BY valid_from))
+SELECT news_id, row_number() OVER story AS version,
+    CASE WHEN version = 1 THEN 'new' WHEN content IS NOT DISTINCT FROM lag(content) OVER story THEN 'retagged'
+        WHEN lag(content) OVER story IS NULL THEN 'filled' ELSE 'revised' END AS kind,
+    valid_from, lead(valid_from) OVER story AS valid_to, pub_time, title, content, channels
+FROM versions WINDOW story AS (PARTITION BY news_id ORDER BY valid_from)"""
+
+INDEX_NEWS_TITLES = f"""
+WITH keywords AS (
+    SELECT keyword, list_distinct([lower(keyword)[i:i + 2] FOR i IN range(1, length(lower(keyword)) - 1)]) AS parts
+    FROM (SELECT name AS keyword FROM instruments UNION SELECT unnest(['etf', '100%_', '成交明显放大']))
+    WHERE length(keyword) >= 3)
+SELECT load_month, keyword, coalesce(sum(len([1 FOR p IN parts IF contains(lower(title), p)])), 0)::BIGINT n_postings,
+    count(*) FILTER (contains(lower(title), lower(keyword))) AS n_matches,
+    first(news_id ORDER BY pub_time DESC, news_id) FILTER (contains(lower(title), lower(keyword))) AS newest_id
+FROM (SELECT DISTINCT strftime(fetched_at, '%Y%m') AS load_month FROM news_raw)
+LEFT JOIN ({SYNC_NEWS}) ON strftime(first_seen_at, '%Y%m') <= load_month CROSS JOIN keywords
+GROUP BY load_month, keyword"""

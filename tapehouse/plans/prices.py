@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.api import MarketData
+from tapehouse.functions.dates import ALL_DATES
 from tapehouse.jobs.factors import validate_factors
+from tapehouse.jobs.prices import write_bucketed_prices
 from tapehouse.jobs.quality import FACTOR_TABLES, adjusted_table, bars_to_adjust, return_limit
 from tapehouse.operators import adjust, research
 from tapehouse.operators.arrivals import union_shards
-from tapehouse.plans.setting import FOURTH_QUARTER, by_feed
+from tapehouse.plans.setting import FOURTH_QUARTER, by_feed, new_warehouse
 from tapehouse.session import scratch_folder
 from tapehouse.sources import Deliveries
+from tapehouse.sources.bucketed import PRICE_TABLES
 
 
 def _bars_and_factors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -29,6 +32,13 @@ def adjusted_bars_hfq(spark: SparkSession, folder: str) -> DataFrame:
     return adjust.adjust_hfq(*_bars_and_factors(spark, folder))
 
 
+def adjusted_bars_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward-adjusted bars of all stocks from stored copies that are bucketed by code, and so with no shuffle."""
+    store = new_warehouse(spark)
+    write_bucketed_prices(store, Deliveries(spark, folder))
+    return adjust.adjust_qfq(*(store.bucketed(name).read(ALL_DATES) for name in PRICE_TABLES))
+
+
 def adjusted_bars_page(spark: SparkSession, folder: str) -> DataFrame:
     """The same page of a quarter's bars three times: raw, forward-adjusted and back-adjusted."""
     market = MarketData(Deliveries(spark, folder))

@@ -28,6 +28,7 @@ _FORWARD = "adj_factor / nullif(base, 0)"
 
 ADJUSTED_BARS_QFQ = _adjusted(_FORWARD)
 ADJUSTED_BARS_HFQ = _adjusted("adj_factor")
+ADJUSTED_BARS_BUCKETED = ADJUSTED_BARS_QFQ
 
 _PAGE = "ORDER BY ts_code, trade_date LIMIT 1000 OFFSET 100"
 

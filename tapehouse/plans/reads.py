@@ -95,6 +95,12 @@ def query_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return union_shards(answers, tag="feed")
 
 
+def query_stored_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """A month of stored minute bars of all active stocks, found through the day index whenever they were requested."""
+    market = MarketData(loaded_warehouse(spark, folder, ["trade_cal", *MINUTE_INSTRUMENTS, "stock_minute"]))
+    return market.get_price(None, "20241209", "20250110", fields="order_book_id, datetime, req_date, close, volume")
+
+
 def query_minute_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume and turnover of all stocks and ETFs, through the minute endpoints."""
     market = read_through(spark, folder)

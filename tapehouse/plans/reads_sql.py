@@ -7,6 +7,7 @@ from tapehouse.plans.shared_sql import (
     CALENDAR,
     IN_PERIOD,
     IN_QUARTER,
+    PERIOD_DAYS,
     SPELLS,
     STORED_DATED_ROWS,
     STORED_MINUTES,
@@ -56,6 +57,12 @@ SELECT feed, order_book_id, datetime, trade_date, open, high, low, close, volume
 FROM {STORED_MINUTES} WHERE trade_date BETWEEN '20241209' AND '20250110'
     AND order_book_id IN (SELECT order_book_id FROM instruments WHERE exchange = 'SSE')"""
 
+QUERY_STORED_MINUTE_BARS = f"""
+SELECT order_book_id, datetime, req_date, close, volume FROM {STORED_MINUTES}
+WHERE feed = 'stock_minute' AND trade_date BETWEEN '20241209' AND '20250110'
+    AND req_date >= '20241202' AND req_date IN {PERIOD_DAYS}
+    AND order_book_id IN (SELECT order_book_id FROM instruments WHERE status = 'Active')"""
+
 QUERY_MINUTE_SUMS = f"SELECT * EXCLUDE (num_trades) FROM ({MINUTE_DAILY_SUMS})"
 
 QUERY_MINUTE_INSTRUMENTS = """

@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS
+from tapehouse.operators.quality import PARTITION
 from tapehouse.plans.news import stored_items
 from tapehouse.plans.setting import by_feed, loaded_warehouse, new_warehouse
 from tapehouse.session import scratch_folder
 from tapehouse.sources import Deliveries, Warehouse
 from tapehouse.sources.deliveries import NEWS_DATASET
 from tapehouse.streaming import bars, jumps, minutes, news
-from tapehouse.streaming.landing import Landing, arrival_clock, replay
+from tapehouse.streaming.landing import Landing, arrival_clock, replay, replay_backlog
 
 _FACTORS_AND_BARS = (*FACTOR_TABLES, *(TARGETS[name].bars for name in FACTOR_TABLES))
 
 
+def _new_landing(spark: SparkSession) -> Landing:
+    folder = scratch_folder(spark, "stream")
+    return Landing(f"{folder}/landing", f"{folder}/checkpoint")
+
+
 def _run(
     store: Warehouse, stream: Callable[[Warehouse, Landing], StreamingQuery], history: DataFrame, clock: Column
 ) -> None:
-    folder = scratch_folder(store.spark, "stream")
-    landing = Landing(f"{folder}/landing", f"{folder}/checkpoint")
+    landing = _new_landing(store.spark)
     replay(history, clock, landing, partial(stream, store, landing))
 
 
@@ -42,7 +47,7 @@ def stream_load_and_check(spark: SparkSession, folder: str) -> DataFrame:
     """The findings of a stream that stores whatever bars land and checks each load."""
     store, history = new_warehouse(spark), Deliveries(spark, folder).dataset("daily_bars")
     _run(store, partial(bars.stream_load, trading_days_only=False, check=True), history, arrival_clock())
-    return store.scan("load_findings").drop("load_id")
+    return store.read("load_findings").drop("load_id")
 
 
 def stream_factor_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +55,21 @@ def stream_factor_checks(spark: SparkSession, folder: str) -> DataFrame:
     store, history = new_warehouse(spark), by_feed(Deliveries(spark, folder).stack(_FACTORS_AND_BARS))
     stream = partial(bars.stream_load, names=_FACTORS_AND_BARS, trading_days_only=False, check=True)
     _run(store, stream, history, arrival_clock())
-    return store.scan("load_findings").where(F.col("table_name").isin(*FACTOR_TABLES)).drop("load_id")
+    return store.read("load_findings").where(F.col("table_name").isin(*FACTOR_TABLES)).drop("load_id")
+
+
+def stream_split_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, codes and findings per stored date after a backlog was worked off in batches that cut deliveries."""
+    store, names = loaded_warehouse(spark, folder, "trade_cal"), ["stock_st", "suspend_d", "adj_factor", "index_weight"]
+    history = by_feed(Deliveries(spark, folder).stack(names))
+    stream = partial(bars.stream_load, store, names=names, check=True)
+    replay_backlog(history, ["fetched_at", "ts_code", "con_code"], _new_landing(spark), stream)
+
+    sizes = (F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT coalesce(ts_code, con_code)) AS n_codes"))
+    dates = store.stack(names).fillna("", ["index_code"]).groupBy("table_name", "index_code", "trade_date").agg(*sizes)
+    totals = (F.expr("count(*) AS n_findings"), F.expr("sum(n_bad) AS n_bad"))
+    findings = store.read("load_findings").groupBy(*PARTITION).agg(*totals)
+    return dates.join(findings, PARTITION, "left").fillna(0).select(*dates.columns, "n_findings", "n_bad")
 
 
 def stream_minute_sums(spark: SparkSession, folder: str) -> DataFrame:

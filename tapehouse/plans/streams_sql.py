@@ -4,7 +4,15 @@ from tapehouse.plans.checks_sql import findings_on
 from tapehouse.plans.markets_sql import MINUTE_SUMS_WITH_COUNTS
 from tapehouse.plans.news_sql import NEWS_REVISIONS, SYNC_NEWS
 from tapehouse.plans.prices_sql import ADJUSTED_RETURN_JUMPS
-from tapehouse.plans.shared_sql import BAR_FEEDS, BARS, FACTORS, TRADING_DAYS, first_delivery
+from tapehouse.plans.shared_sql import (
+    BAR_FEEDS,
+    BARS,
+    FACTORS,
+    STORED_DATED_ROWS,
+    STORED_WEIGHTS,
+    TRADING_DAYS,
+    first_delivery,
+)
 
 STREAM_LOAD_BARS = f"""
 SELECT seq, feed, ts_code, trade_date, open, high, low, close, vol, amount
@@ -29,6 +37,17 @@ offenders(table_name, trade_date, rule, severity) AS (
         QUALIFY avg(covered::INT) OVER (PARTITION BY feed, trade_date) < 0.95 AND NOT covered))
 SELECT *, count(*) AS n_bad FROM offenders GROUP BY ALL"""
 
+STREAM_SPLIT_DELIVERIES = f"""
+WITH kept(table_name, index_code, trade_date, code) AS (
+    SELECT table_name, '', day, ts_code FROM {STORED_DATED_ROWS}
+        WHERE table_name IN ('stock_st', 'suspend_d', 'adj_factor') AND day IN {TRADING_DAYS}
+    UNION ALL SELECT 'index_weight', index_code, trade_date, con_code FROM {STORED_WEIGHTS}),
+findings AS (SELECT table_name, trade_date, count(*) AS n, sum(n_bad)::BIGINT AS bad FROM ({STREAM_FACTOR_CHECKS})
+    WHERE severity = 'fail' GROUP BY ALL)
+SELECT table_name, index_code, trade_date, count(*) AS n_rows, count(DISTINCT code) AS n_codes,
+    coalesce(n, 0) AS n_findings, coalesce(bad, 0) AS n_bad
+FROM kept LEFT JOIN findings USING (table_name, trade_date) GROUP BY ALL"""
+
 STREAM_MINUTE_SUMS = MINUTE_SUMS_WITH_COUNTS
 
 STREAM_NEWS_ITEMS = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import ALL_DATES, DateRange, wall_clock_day
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
-from tapehouse.sources.warehouse import spread_over_folders
+from tapehouse.sources.layout import spread_over_folders
 
 _FOLDERS = ("api", "src", "day")
 _ENVELOPE = ("seq", "run_id", "fetched_at", "win_start", "win_end")

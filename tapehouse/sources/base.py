@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.calendar import trading_days
 from tapehouse.operators.conform import cast_columns
+from tapehouse.operators.financials import names_of_extras
 from tapehouse.operators.news import published_on
 from tapehouse.operators.progress import NO_KEY
 from tapehouse.session import literal_rows
@@ -71,10 +73,22 @@ class TableSource(ABC):
         """The bars of a minute table whose own time falls on ``days``, whichever day they were requested for."""
         return self.read(name).where(days.covers_moment("datetime"))
 
-    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
-        """The items of a news feed published on ``days``. Any whose title lacks ``keyword`` may be left out."""
+    def news_items(
+        self, feed: str, days: DateRange, keyword: str | None = None, as_of: datetime | None = None
+    ) -> DataFrame:
+        """A feed's items published on ``days``, now or ``as_of`` a time. Any without ``keyword`` may be left out."""
+        if as_of is not None:
+            raise NotImplementedError("this source keeps no earlier versions of stories")
         return self.read("news_items", keys=[feed]).where(published_on(days))
 
+    def extra_names(self, name: str) -> DataFrame:
+        """Each ``name`` under which a financial table has received extras, once."""
+        return names_of_extras(self.read(name))
+
+    def prices_by_code(self, dates: DateRange) -> TableSource:
+        """The source from which stock bars and factors of these dates are best read for work per code."""
+        return self
+
     def tolerant(self) -> TableSource:
         """This source for use by checks, which must go on past the faults that they report."""
         return self

@@ -1,32 +1,34 @@
-"""Commit records, by which partitions that are rewritten in place change all together or not at all.
+"""Commit records, by which the writes of one run take effect all together or not at all.
 
-Such a partition has two slots. A write goes to the one that is not in use, and takes effect only when the record of
-the table that owns it names that slot. The record is kept in two files that are written in turn, so a torn write leaves
-the one before. However many writes there are, nothing accumulates.
+A run never touches files that readers use. A small partition has two slots, and is rewritten into the one that is not
+in use; a large table gains a new load folder. Either counts only once the record of the table that owns it names it.
+The record is kept in two files that are written in turn, so a torn write leaves the one before.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
 from tapehouse.sources import files
 
-SLOT = "slot"
+SLOT, LOAD = "slot", "load"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The slot in use for each partition, by its path, and the stored columns of each table whose schema is open.
+    """The slot in use for each partition, by its path; the loads of each table; and its columns if they are open.
 
-    As a change to another commit, a slot of None empties the partition.
+    ``batch`` names the last batch of a stream that was applied, so that a replay can be recognised.
     """
 
-    slots: Mapping[str, int | None] = field(default_factory=dict)
+    slots: Mapping[str, int] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    loads: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    batch: str | None = None
     number: int = 0
 
     def spare_slot(self, partition: str) -> int:
@@ -35,7 +37,8 @@ class Commit:
 
     def then(self, change: Commit) -> Commit:
         """The next commit: this one with a change applied."""
-        return Commit({**self.slots, **change.slots}, {**self.columns, **change.columns}, self.number + 1)
+        merged = ({**getattr(self, part), **getattr(change, part)} for part in ("slots", "columns", "loads"))
+        return Commit(*merged, change.batch or self.batch, self.number + 1)
 
 
 def read_commit(spark: SparkSession, record: str) -> Commit:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from copy import copy
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tapehouse.catalog import (
 )
 from tapehouse.catalog.financial import FINANCIAL_TABLES
 from tapehouse.errors import TableNotLoaded
-from tapehouse.functions.dates import ALL_DATES, DateRange
+from tapehouse.functions.dates import ALL_DATES, DateRange, not_after
 from tapehouse.operators.arrivals import first_deliveries, keep_latest, loadable_rows, union_shards
 from tapehouse.operators.calendar import monday_of
 from tapehouse.operators.conform import cast_columns, conform, require_columns
@@ -39,7 +40,7 @@ from tapehouse.operators.financials import accepted_responses, replace_window, r
 from tapehouse.operators.minutes import normalize_minute_bars
 from tapehouse.operators.news import observe, published_on, upsert_news
 from tapehouse.operators.news_search import search_fetched
-from tapehouse.session import materialize
+from tapehouse.session import stored
 from tapehouse.sources import files
 from tapehouse.sources.base import TableSource, narrow
 
@@ -69,13 +70,6 @@ class Deliveries(TableSource):
         self._requires_columns = True
         self._arrival_days = ALL_DATES
 
-    @classmethod
-    def of_feeds(cls, spark: SparkSession, rows: DataFrame, names: Sequence[str]) -> Deliveries:
-        """Deliveries of the named tables from a single DataFrame, in which ``feed`` tells them apart."""
-        shared = {_SHARED_DATASET_OF[name]: rows for name in names if name in _SHARED_DATASET_OF}
-        own = {name: rows.where(F.col("feed") == name) for name in names if name not in _SHARED_DATASET_OF}
-        return cls(spark, datasets=shared | own)
-
     def tolerant(self) -> Deliveries:
         twin = copy(self)
         twin._requires_columns = False
@@ -191,7 +185,7 @@ class AsLoaded(TableSource):
         if table.name == "news_items":
             return upsert_news(None, observe(self._deliveries.dataset(NEWS_DATASET)))
         if table.load is Load.MIRROR:
-            accepted = materialize(accepted_responses(self._deliveries.feed(table.name), table.date_column))
+            accepted = stored(accepted_responses(self._deliveries.feed(table.name), table.date_column), "responses")
             return conform(replace_window(None, accepted, table), table)
         rows = self._deliveries.read(table.name, dates, keys)
         if table.unique_by:
@@ -205,9 +199,11 @@ class AsLoaded(TableSource):
             return first_deliveries(self._deliveries.stack(names, dates), ["table_name", *unit])
         return super().stack(names, dates)
 
-    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
+    def news_items(
+        self, feed: str, days: DateRange, keyword: str | None = None, as_of: datetime | None = None
+    ) -> DataFrame:
         self._available("news_items")
-        fetched = self._deliveries.dataset(NEWS_DATASET)
+        fetched = self._deliveries.dataset(NEWS_DATASET).where(not_after("fetched_at", as_of))
         items = search_fetched(fetched, keyword) if keyword else upsert_news(None, observe(fetched))
         return items.where((F.col("api") == feed) & published_on(days))
 

@@ -79,12 +79,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a newly written folder its final name, so that all its files appear at once."""
+    """Give a newly written file or folder its final name, so that it appears all at once."""
     filesystem, location = _locate(spark, staged)
     if not filesystem.rename(location, _locate(spark, path)[1]):
         raise OSError(f"could not rename {staged} to {path}")
 
 
+def stamp(spark: SparkSession, path: str, millisecond: int) -> None:
+    """Set the modification time of a newly written file, by which a stream orders its backlog."""
+    filesystem, location = _locate(spark, path)
+    filesystem.setTimes(location, millisecond, -1)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """A path as Arrow's file systems name it."""
     return re.sub(r"^s3[an]:", "s3:", qualified(spark, path))
@@ -106,4 +118,4 @@ def any_of(names: Iterable[object]) -> str:
 
 def any_day_of(dates: DateRange, *further_days: str) -> str:
     """A glob pattern that matches exactly the ``YYYYMMDD`` days of a range, and any further ones."""
-    return any_of([*(f"{prefix}*" for prefix in dates.prefixes()), *further_days])
+    return any_of([*(f"{prefix}*"[:8] for prefix in dates.prefixes()), *further_days])

@@ -2,58 +2,48 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
+from datetime import datetime
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.catalog import Table, table_named
+from tapehouse.catalog import Load, Table, table_named
+from tapehouse.catalog.financial import MirrorLogs
 from tapehouse.catalog.table import as_schema
-from tapehouse.functions.dates import ALL_DATES, NO_YEAR, DateRange, year_of
+from tapehouse.functions.dates import ALL_DATES, DateRange, not_after
 from tapehouse.functions.text import quoted
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.conform import cast_columns
-from tapehouse.operators.news import UNKNOWN_DAY, published_on
-from tapehouse.operators.progress import is_finished
-from tapehouse.session import literal_rows
+from tapehouse.operators.financials import without_replaced
+from tapehouse.operators.news import UNKNOWN_DAY, items_of, publication_day, published_on
+from tapehouse.operators.progress import is_finished, months_that_differ
+from tapehouse.operators.title_index import match_keywords, plan_searches, trigrams_of
+from tapehouse.session import literal_rows, run_concurrently, stored
 from tapehouse.sources import files
-from tapehouse.sources.base import TableSource, narrow
-from tapehouse.sources.commits import SLOT, Commit, read_commit, write_commit
+from tapehouse.sources.base import Frames, TableSource, narrow
+from tapehouse.sources.bucketed import PRICE_TABLES, BucketedCopy, copy_name
+from tapehouse.sources.commits import LOAD, SLOT, Commit, read_commit, write_commit
+from tapehouse.sources.day_index import DayIndex, stray_folders
 from tapehouse.sources.inventory import inspect_partitions
-
-BUCKET, RANGE_YEAR = "bucket", "range_year"
+from tapehouse.sources.layout import Measured, Metrics, folder_patterns, with_folder_levels, write_rows
 
 _EDITION_PREFIX = "edition-"
 _COMPLETE_MARKER = "_COMPLETE"
 
 
-def bucket_of(table: Table) -> Column:
-    """The folder number of each row of a bucketed table."""
-    return (F.crc32(table.key_column) % table.buckets).cast("int")
-
-
-def with_folder_levels(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the columns that only name a row's folder, if the table has any."""
-    return rows.withColumns({BUCKET: bucket_of(table), RANGE_YEAR: year_of(table.date_column)} if table.buckets else {})
-
-
-def lies_in(table: Table, partitions: Iterable[tuple]) -> Column:
-    """Whether a row is in one of these partitions, each given by its folders' values."""
-    return _is_among(table, table.partition_by, (_path_of(table, partition) for partition in partitions))
-
-
 class Warehouse(TableSource):
     """Tables stored under ``root``, on any file system that Spark can reach.
 
     Dated and keyed tables are Hive-partitioned folders. A write stages its files and then swaps only
-    the partitions it has rows for. Mirrors, stream state and the ledger are rewritten from their own
-    content, so they change by commit (see :mod:`~tapehouse.sources.commits`). A table that is replaced
-    whole gets a new numbered edition, which counts once it is complete; older editions stay.
+    the partitions it has rows for. News and mirrors are logs of changes that a read merges; they, the
+    calendar and the ledger change by commit (see :mod:`~tapehouse.sources.commits`). A table that is
+    replaced whole gets a new numbered edition, which counts once it is complete; older editions stay.
     Each table must have a single writer at a time.
     """
 
@@ -90,82 +80,145 @@ class Warehouse(TableSource):
         return files.exists(self.spark, self.location(name))
 
     def _rows(self, table: Table, dates: DateRange, keys: Sequence[str] | None) -> DataFrame:
-        return _as_served(self._open(table, _folder_patterns(table, dates, keys)), table)
+        rows = self._open(table, folder_patterns(table, dates, keys))
+        if table.load is Load.MIRROR:
+            rows = without_replaced(rows, self.scan(MirrorLogs.of(table.name).tombstones, dates, keys), table)
+        return items_of(rows).select(*table.stored_columns) if table.name == "news_items" else _as_served(rows, table)
 
     def minute_bars(self, name: str, days: DateRange) -> DataFrame:
+        if days == ALL_DATES:
+            return self.read(name)
         table = self._available(name)
-        return _as_served(self._open(table, {"trade_date": files.any_day_of(days)}), table)
+        return _as_served(self._read_files(table, self.day_index(name).folders_of(days)), table)
 
-    def news_items(self, feed: str, days: DateRange, keyword: str | None = None) -> DataFrame:
-        folders = {"api": feed, "pub_day": files.any_day_of(days, UNKNOWN_DAY)}
-        return self._open(self._available("news_items"), folders).where(published_on(days))
+    def day_index(self, name: str) -> DayIndex:
+        """The index by which a minute table's bars are found from their own day."""
+        return DayIndex(self.spark, f"{self.root}/_day_index/{name}", self.location(name))
+
+    def news_items(
+        self, feed: str, days: DateRange, keyword: str | None = None, as_of: datetime | None = None
+    ) -> DataFrame:
+        """A ``keyword`` is looked up in the title index at once, and only the days with a match are opened."""
+        table = self._available("news_items")
+        if keyword:
+            matches = self._title_matches(feed, days, keyword)
+            match_days = matches.agg(F.collect_set(publication_day())).first()[0]
+            entries = self.scan_folders(table.name, api=[feed], pub_day=match_days).join(matches, "news_id", "semi")
+        else:
+            entries = self._open(table, {"api": feed, "pub_day": files.any_day_of(days, UNKNOWN_DAY)})
+        return items_of(entries.where(published_on(days) & not_after("last_seen_at", as_of)))
+
+    def _title_matches(self, feed: str, days: DateRange, keyword: str) -> DataFrame:
+        in_scope = (F.col("api") == feed) & published_on(days)
+        postings = self.scan("title_postings", keys=trigrams_of(keyword)).where(in_scope)
+        search = plan_searches(literal_rows(self.spark, [(keyword,)], "keyword string"), postings)
+        return stored(match_keywords(search, postings), "title-matches")
+
+    def extra_names(self, name: str) -> DataFrame:
+        return self.scan(MirrorLogs.of(name).extras)
+
+    def bucketed(self, name: str) -> BucketedCopy:
+        """The copy of stock bars or factors that is bucketed by code."""
+        return BucketedCopy(self.spark, table_named(name), f"{self.root}/{copy_name(name)}")
+
+    def months_to_bucket(self) -> list[str]:
+        """The months in which loads have changed stock bars or factors since their bucketed copies were made."""
+        copies = self.scan("manifest", keys=list(map(copy_name, PRICE_TABLES)))
+        originals = copies.replace({copy_name(name): name for name in PRICE_TABLES}, subset="table_name")
+        return months_that_differ(self.scan("manifest", keys=PRICE_TABLES), originals)
+
+    def prices_by_code(self, dates: DateRange) -> TableSource:
+        copies = {name: self.bucketed(name) for name in PRICE_TABLES}
+        if not all(each.buckets for each in copies.values()) or any(map(dates.meets_month, self.months_to_bucket())):
+            return self
+        return Frames(self.spark, {name: each.read(dates) for name, each in copies.items()})
 
     def scan(self, name: str, dates: DateRange = ALL_DATES, keys: Sequence[str] | None = None) -> DataFrame:
-        """A table as it lies in its files, marker rows included; no rows if it was never written."""
+        """A table as it lies in its files, with marker rows and with logs unmerged; no rows if it was never written."""
         table = table_named(name)
-        return narrow(self._open(table, _folder_patterns(table, dates, keys)), table, dates, keys)
+        return narrow(self._open(table, folder_patterns(table, dates, keys)), table, dates, keys)
 
-    def scan_folders(self, name: str, level: str, values: Sequence[object]) -> DataFrame:
-        """Like :meth:`scan`, for the partitions that have one of ``values`` at a folder level."""
-        return self._open(table_named(name), {level: files.any_of(values)}).where(F.col(level).isin(list(values)))
+    def scan_folders(self, name: str, **values: Collection[object]) -> DataFrame:
+        """Like :meth:`scan`, for the partitions that have one of the given plain values at each named folder level."""
+        table, patterns = table_named(name), {level: files.any_of(wanted) for level, wanted in values.items()}
+        return self._open(table, patterns) if all(values.values()) else self._read_files(table, [])
 
     def stored_units(self, name: str, dates: DateRange) -> dict[str, tuple[str, ...]]:
         """The folders of a dated table's load units within a range, relative to the table, with each unit's values."""
         table = table_named(name)
-        patterns = dict.fromkeys(table.load_unit, "*") | _folder_patterns(table, dates, None)
+        patterns = dict.fromkeys(table.load_unit, "*") | folder_patterns(table, dates, None)
         pattern = "/".join([self.location(name), *(f"{level}={value}" for level, value in patterns.items())])
         units = (path.split("/")[-len(patterns) :] for path in files.matches(self.spark, pattern))
         return {"/".join(levels): tuple(unquote(level.partition("=")[2]) for level in levels) for levels in units}
 
-    def _find(self, table: Table, patterns: Mapping[str, str]) -> tuple[DataFrameReader, list[str]] | None:
-        """A reader and the paths of the partitions that match a pattern per folder level, if there are any."""
-        folder = self.location(table.name)
-        levels = {level: patterns.get(level, "*") for level in table.partition_by}
-        if not (paths := files.partition_paths(self.spark, folder, levels)):
-            return None
-        return self.spark.read.options(basePath=folder, ignoreCorruptFiles=self._skip_corrupt_files), paths
+    def scan_hidden(self, name: str, dates: DateRange, columns: Mapping[str, str]) -> DataFrame:
+        """Columns that a job has written to a table's files for its own use; null in files that lack them."""
+        table, schema = table_named(name), as_schema(columns)
+        if not (paths := self._find(table, folder_patterns(table, dates, None))):
+            return literal_rows(self.spark, [], schema)
+        return self._reader(table).schema(schema).parquet(*paths).select(*columns)
+
+    def _find(self, table: Table, patterns: Mapping[str, str]) -> list[str]:
+        """The paths of the partitions that match a pattern per folder level."""
+        levels = [LOAD, *table.partition_by] if table.log_of else table.partition_by
+        complete = {level: patterns.get(level, "*") for level in levels}
+        return files.partition_paths(self.spark, self.location(table.name), complete)
+
+    def _reader(self, table: Table) -> DataFrameReader:
+        return self.spark.read.options(basePath=self.location(table.name), ignoreCorruptFiles=self._skip_corrupt_files)
 
     def _open(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        if table.log_of:
+            return self._open_log(table, patterns)
         if table.has_slots:
-            return self._open_committed(table, patterns)
-        if (found := self._find(table, patterns)) is None:
+            return self._open_slots(table, patterns)
+        return self._read_files(table, self._find(table, patterns))
+
+    def _read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return literal_rows(self.spark, [], table.schema)
-        reader, paths = found
+        reader = self._reader(table)
         if not table.open_schema:
             return reader.schema(table.schema).parquet(*paths).selectExpr(*map(quoted, table.stored_columns))
         # Without a declared schema, Spark takes the days in folder names for numbers.
         days = {level: F.lpad(F.col(level).cast("string"), 8, "0") for level in table.partition_by}
         return reader.parquet(*paths, mergeSchema=True).withColumns(days)
 
-    def _open_committed(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
-        """The slots in use. The others are pruned like any partition, and the commits give the schema."""
-        reader, paths = self._find(table, patterns) or (None, [])
+    def _open_log(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        """The committed loads. An open table may declare hundreds of columns; only those that came are carried."""
+        commit = self.last_commit(table.log_of)
+        columns = {name: table.stored_columns[name] for name in table.required_on_delivery}
+        columns |= commit.columns.get(table.name, {})
+        loads = commit.loads.get(table.name)
+        if not (paths := loads and self._find(table, {**patterns, LOAD: files.any_of(loads)})):
+            return literal_rows(self.spark, [], as_schema(columns))
+        levels = dict.fromkeys((LOAD, *table.partition_by), "string")
+        return self._reader(table).schema(as_schema(levels | columns)).parquet(*paths).selectExpr(*map(quoted, columns))
+
+    def _open_slots(self, table: Table, patterns: Mapping[str, str]) -> DataFrame:
+        """The slots in use. The others are pruned like any partition."""
+        if not (paths := self._find(table, patterns)):
+            return self._read_files(table, [])
         owners = [table.name]
         if _is_kept_per_table(table):
             pattern = f"{self.location(table.name)}/table_name={patterns.get('table_name', '*')}"
             owners = [folder.rpartition("=")[2] for folder in files.matches(self.spark, pattern)]
-        commits = [read_commit(self.spark, self._commit_record(owner)) for owner in owners]
+        in_use = [f"{path}/{slot}" for owner in owners for path, slot in self.last_commit(owner).slots.items()]
+        slots = self._reader(table).schema(f"{table.schema}, {SLOT} int").parquet(*paths)
+        return slots.where(_is_among(table, [*table.partition_by, SLOT], in_use)).select(*table.stored_columns)
 
-        # An open table may declare hundreds of columns. Those that no load has brought are not carried around.
-        columns = {name: table.stored_columns[name] for name in table.required_on_delivery}
-        columns |= {BUCKET: "int", RANGE_YEAR: "string"} if table.buckets else {}
-        for commit in commits:
-            columns |= commit.columns.get(table.name, {})
-        if not paths:
-            return literal_rows(self.spark, [], as_schema(columns))
-        in_use = [f"{path}/{slot}" for commit in commits for path, slot in commit.slots.items() if slot is not None]
-        slots = reader.schema(as_schema(columns | {SLOT: "int"})).parquet(*paths)
-        return slots.where(_is_among(table, [*table.partition_by, SLOT], in_use)).selectExpr(*map(quoted, columns))
+    def last_commit(self, owner: str) -> Commit:
+        """What is in effect for a table and for those that change together with it."""
+        return read_commit(self.spark, self._commit_record(owner))
 
     def _commit_record(self, owner: str) -> str:
         return f"{self.root}/_commits/{owner}"
 
     def present_columns(self, name: str, dates: DateRange = ALL_DATES) -> list[str]:
         table = table_named(name)
-        if (found := self._find(table, _folder_patterns(table, dates, None))) is None:
+        if not (paths := self._find(table, folder_patterns(table, dates, None))):
             return super().present_columns(name, dates)
-        reader, paths = found
-        return reader.parquet(*paths, mergeSchema=True).columns
+        return self._reader(table).parquet(*paths, mergeSchema=True).columns
 
     def inspect(
         self, names: Sequence[str], dates: DateRange, expected: DataFrame, scanned: DataFrame | None = None
@@ -191,43 +244,63 @@ class Warehouse(TableSource):
         """Make a partitioned table available, without rows if it has none yet."""
         files.make_folder(self.spark, self.location(name))
 
-    def write_snapshot(self, name: str, rows: DataFrame) -> None:
-        """Replace a table whole. Readers see the old edition until the new one is complete."""
+    def write_snapshot(self, name: str, rows: DataFrame) -> int:
+        """Replace a table whole, and return its rows' number. Readers see the old edition until the new is complete."""
         table, folder = table_named(name), f"{self.root}/{name}"
         if not table.has_editions:
             raise ValueError(f"table {name} is written by partition, not replaced whole")
         edition = _edition_folder(folder, max(self._edition_numbers(folder), default=0) + 1)
-        _writer(table, rows).parquet(edition, mode="errorifexists")
+        written = write_rows(table, rows, edition, "errorifexists", {"n_rows": F.count("*")})
         files.make_marker(self.spark, f"{edition}/{_COMPLETE_MARKER}")
+        return written["n_rows"]
 
-    def write_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others alone."""
-        table = table_named(name)
-        if not table.partition_by or table.has_slots:
-            raise ValueError(f"table {name} is replaced whole or by commit")
-        if table.has_editions and not self.has(name):
-            self.write_snapshot(name, rows)
-        else:
-            _writer(table, rows).parquet(self.location(name), mode="overwrite")
-
-    def commit_partitions(
-        self, name: str, rows: DataFrame, filled: Sequence[tuple] = ((),), emptied: Sequence[tuple] = ()
-    ) -> None:
-        """Replace the ``filled`` partitions, which ``rows`` fall into, and clear the ``emptied`` ones, by commit.
+    def write_partitions(self, name: str, rows: DataFrame, metrics: Metrics | None = None) -> Measured:
+        """Replace the partitions that ``rows`` fall into, leave all others alone, and return the rows' ``metrics``."""
+        return self._write_in_place(table_named(name), rows, "overwrite", metrics or {})
 
-        A partition is given by its folders' values. A failure at any point leaves the old data.
-        """
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table's partitions."""
+        self._write_in_place(table_named(name), rows, "append", {})
+
+    def _write_in_place(self, table: Table, rows: DataFrame, mode: str, metrics: Metrics) -> Measured:
+        if not table.partition_by or table.has_slots or table.log_of:
+            raise ValueError(f"table {table.name} is replaced whole or by commit")
+        strays = {"strays": stray_folders()} if table.load is Load.MINUTE else {}
+        measured = write_rows(table, rows, self.location(table.name), mode, {**metrics, **strays})
+        if strays:
+            self.day_index(table.name).add(measured.pop("strays"))
+        return measured
+
+    def commit_partitions(self, name: str, rows: DataFrame, partitions: Sequence[tuple]) -> None:
+        """Replace by commit the ``partitions`` that ``rows`` fall into, each given by its folders' values."""
         table = table_named(name)
-        owners = {_path_of(table, each): each[0] if _is_kept_per_table(table) else name for each in (*filled, *emptied)}
-        before = {owner: read_commit(self.spark, self._commit_record(owner)) for owner in set(owners.values())}
-        slots = {path: before[owners[path]].spare_slot(path) for path in (_path_of(table, each) for each in filled)}
-        if slots:
-            slot = _is_among(table, table.partition_by, filter(slots.get, slots)).cast("int")
-            placed = with_folder_levels(rows, table).withColumn(SLOT, slot)
-            _writer(table, placed).parquet(self.location(name), mode="overwrite")
-        for owner, commit in before.items():
-            columns = {name: {**commit.columns.get(name, {}), **dict(rows.dtypes)}} if table.open_schema else {}
-            self._commit(owner, Commit({path: slots.get(path) for path in owners if owners[path] == owner}, columns))
+        owners = {_path_of(table, each): each[0] if _is_kept_per_table(table) else name for each in partitions}
+        before = {owner: self.last_commit(owner) for owner in set(owners.values())}
+        slots = {path: before[owner].spare_slot(path) for path, owner in owners.items()}
+        slot = _is_among(table, table.partition_by, filter(slots.get, slots)).cast("int")
+        write_rows(table, rows.withColumn(SLOT, slot), self.location(name), "overwrite")
+        for owner in before:
+            self._commit(owner, Commit({path: slots[path] for path in owners if owners[path] == owner}))
+
+    def append_load(self, name: str, rows: DataFrame, replacing: bool = False) -> None:
+        """Add rows to a log by commit, in a new folder. With ``replacing``, the earlier loads no longer count."""
+        table = table_named(name)
+        before = self.last_commit(table.log_of)
+        load = f"{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder, placed = f"{self.location(name)}/{LOAD}={load}", with_folder_levels(rows, table)
+        loads = [] if replacing else list(before.loads.get(name, ()))
+        if write_rows(table, placed, folder, "errorifexists", {"n_rows": F.count("*")})["n_rows"]:
+            loads.append(load)
+        columns = {name: {**before.columns.get(name, {}), **dict(rows.dtypes)}} if table.open_schema else {}
+        self._commit(table.log_of, Commit(columns=columns, loads={name: loads}))
+
+    def append_loads(self, loads: Mapping[str, DataFrame], replacing: bool = False) -> None:
+        """:meth:`append_load` for several logs side by side. Logs of one table need a view from :meth:`one_commit`."""
+        run_concurrently(self.spark, lambda name: self.append_load(name, loads[name], replacing), loads)
+
+    def note_batch(self, owner: str, batch: str) -> None:
+        """Commit that a stream's batch has been applied to a table."""
+        self._commit(owner, Commit(batch=batch))
 
     @contextmanager
     def one_commit(self) -> Iterator[Warehouse]:
@@ -244,7 +317,9 @@ class Warehouse(TableSource):
         else:
             self._held_back.setdefault(owner, []).append(change)
 
-    def rebuild_partitions(self, name: str, rows: DataFrame, rebuilt: DataFrame, dates: DateRange) -> None:
+    def rebuild_partitions(
+        self, name: str, rows: DataFrame, rebuilt: DataFrame, dates: DateRange, metrics: Metrics | None = None
+    ) -> Measured:
         """Like :meth:`write_partitions`, and also clear those ``rebuilt`` partitions in ``dates`` that get no rows.
 
         Spark leaves a partition alone when it gets no rows, so each one that is stored gets a marker
@@ -252,29 +327,7 @@ class Warehouse(TableSource):
         """
         levels = list(table_named(name).partition_by)
         markers = self.scan(name, dates).select(*levels).distinct().join(rebuilt, levels, "left_semi")
-        self.write_partitions(name, union_shards([rows, markers]))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        table = table_named(name)
-        if table.has_editions and not self.has(name):
-            self.write_snapshot(name, rows)
-        else:
-            _writer(table, rows).parquet(self.location(name), mode="append")
-
-
-def spread_over_folders(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together before a partitioned write, but cut a heavy folder into several tasks."""
-    return rows.hint("rebalance", *levels)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Files are sorted by instrument, so that their statistics let a read of a few codes skip most pages."""
-    levels = [*table.partition_by, SLOT] if table.has_slots else list(table.partition_by)
-    rows = rows.coalesce(1) if table.is_small else spread_over_folders(rows, table.partition_by)
-    if table.code_column:
-        rows = rows.sortWithinPartitions(*levels, table.code_column)
-    return rows.write.partitionBy(levels).option("partitionOverwriteMode", "dynamic")
+        return self.write_partitions(name, union_shards([rows, markers]), metrics)
 
 
 def _is_kept_per_table(table: Table) -> bool:
@@ -287,28 +340,17 @@ def _path_of(table: Table, partition: tuple) -> str:
 
 
 def _is_among(table: Table, levels: Sequence[str], paths: Iterable[str]) -> Column:
-    """Whether the table's name and a row's values at these levels make one of the paths, which are plain words."""
-    listed = ", ".join(f"'{path}'" for path in paths if path.partition("/")[0] == table.name)
-    return F.expr(f"concat_ws('/', {', '.join([repr(table.name), *levels])}) IN ({listed})" if listed else "false")
+    """Whether the table's name and a row's values at these levels make one of the paths."""
+    own = [path for path in paths if path.partition("/")[0] == table.name]
+    return F.concat_ws("/", F.lit(table.name), *levels).isin(own)
 
 
 def _edition_folder(table_folder: str, number: int) -> str:
     return f"{table_folder}/{_EDITION_PREFIX}{number:06d}"
 
 
-def _folder_patterns(table: Table, dates: DateRange, keys: Sequence[str] | None) -> dict[str, str]:
-    patterns = {table.date_column: files.any_day_of(dates)} if table.date_column else {}
-    if table.buckets and dates != ALL_DATES:
-        patterns[RANGE_YEAR] = files.any_of([*(f"{prefix[:4]}*" for prefix in dates.prefixes()), NO_YEAR])
-    if keys is not None and table.buckets:
-        patterns[BUCKET] = files.any_of(zlib.crc32(key.encode()) % table.buckets for key in keys)
-    elif keys is not None:
-        patterns[table.key_column] = files.any_of(keys)
-    return patterns
-
-
-def _as_served(stored: DataFrame, table: Table) -> DataFrame:
+def _as_served(rows: DataFrame, table: Table) -> DataFrame:
     """Stored rows without markers, and with every declared column even if no file has it."""
     if table.open_schema:
-        stored = cast_columns(stored.drop(BUCKET, RANGE_YEAR), table.stored_columns, keep_others=True)
-    return stored.where(f"{table.marker_column} IS NOT NULL") if table.marker_column else stored
+        rows = cast_columns(rows, table.stored_columns, keep_others=True)
+    return rows.where(f"{table.marker_column} IS NOT NULL") if table.marker_column else rows

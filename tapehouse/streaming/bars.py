@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.catalog import DAILY_BARS, Load, Table, table_named, tables_named
 from tapehouse.catalog.table import as_schema
 from tapehouse.functions.dates import DateRange
-from tapehouse.jobs.dated import load_arrivals
+from tapehouse.jobs.dated import ORIGIN, load_arrivals
 from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS, bar_offences, bars_to_adjust, factor_load_offences
 from tapehouse.operators.arrivals import union_shards
 from tapehouse.operators.quality import PARTITION, to_findings
 from tapehouse.session import literal_rows
-from tapehouse.sources import Deliveries, Warehouse
+from tapehouse.sources import Frames, Warehouse
 from tapehouse.sources.ledger import Ledger
 from tapehouse.streaming.landing import Landing
 
@@ -38,9 +38,9 @@ def stream_load(
     trading_days_only: bool = True,
     check: bool = False,
 ) -> StreamingQuery:
-    """Store the first delivery of each table and date, however late it lands.
+    """Store the first delivery of each table and date, however late it lands and however batches cut it.
 
-    With ``check``, the bars and factors that a batch stored are then checked and the findings added to the table
+    With ``check``, the dates of bars and factors that a batch added to are checked whole and their findings replaced in
     ``load_findings``. Neither a finding nor a failing check stops the load. Every check gets a row in ``load_checks``,
     with an ``error`` if it could not run, so that a load without findings is not taken for a clean one.
     """
@@ -50,14 +50,27 @@ def stream_load(
     checked = [name for name in names if check and name in TARGETS]
     if check and not checked:
         raise ValueError(f"no quality rules for {', '.join(names)}")
+    for name in [*names, "load_findings"] if checked else names:
+        store.create(name)
 
     def load_batch(batch: DataFrame, load_id: str) -> None:
-        load_arrivals(store, Deliveries.of_feeds(store.spark, batch, names), names, load_id, trading_days_only)
+        landed = Frames(store.spark, {table.name: _rows_for(table, batch) for table in tables})
+        load_arrivals(store, landed, names, load_id, trading_days_only)
         if checked:
             outcome = [(load_id, ",".join(checked), _try_check(store, checked, load_id))]
             store.write_partitions("load_checks", literal_rows(store.spark, outcome, table_named("load_checks").schema))
 
-    return landing.start(store.spark, landing_schema(tables), load_batch)
+    return landing.start(store.spark, landing_schema(tables), load_batch, _with_origin)
+
+
+def _with_origin(landed: DataFrame) -> DataFrame:
+    return landed.select("*", "_metadata.file_path", "_metadata.row_index").toDF(*landed.columns, *ORIGIN)
+
+
+def _rows_for(table: Table, batch: DataFrame) -> DataFrame:
+    """Rows keep their origin only where nothing else tells a delivery's own repeat from a replay."""
+    origin = [] if "seq" in table.kept or table.drops_repeats else ORIGIN
+    return batch.where(F.col("feed") == table.name).select(*table.stored_columns, *origin)
 
 
 def _try_check(store: Warehouse, names: Sequence[str], load_id: str) -> str | None:
@@ -88,4 +101,5 @@ def check_load(store: Warehouse, names: Sequence[str], load_id: str) -> None:
     if factor_tables := [name for name in loaded if name in FACTOR_TABLES]:
         bars = bars_to_adjust(store, factor_tables, span).where(is_loaded_day)
         offences.append(factor_load_offences(rows_of(factor_tables), bars))
-    store.write_partitions("load_findings", to_findings(union_shards(offences)).withColumn("load_id", F.lit(load_id)))
+    findings = to_findings(union_shards(offences)).withColumn("load_id", F.lit(load_id))
+    store.rebuild_partitions("load_findings", findings, partitions, span)

@@ -2,44 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tapehouse.catalog import table_named
 from tapehouse.catalog.table import as_schema, typed
 from tapehouse.functions.logic import decode
-from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS, return_limit
-from tapehouse.operators.adjust import adjusted_closes, return_jumps
-from tapehouse.operators.arrivals import keep_latest
-from tapehouse.operators.conform import cast_columns
+from tapehouse.jobs.quality import FACTOR_TABLES, TARGETS
+from tapehouse.operators.adjust import WIDE_LIMIT_SUFFIX
+from tapehouse.session import expose_library
 from tapehouse.sources import Warehouse
 from tapehouse.streaming.landing import Landing
 
 LANDED_COLUMNS = typed("seq:l feed ts_code trade_date close:d adj_factor:d")
+
 _SERIES = ["table_name", "ts_code"]
+_STATE = "trade_date string, adj_close double"
 
 
 def stream_return_jumps(store: Warehouse, landing: Landing) -> StreamingQuery:
     """Add each batch's jumps to the table ``return_jumps``. Bars and factors must land as whole dates, in order.
 
-    The table ``last_closes`` remembers each code's last date and adjusted close, and is written after
-    the jumps. Dates up to the remembered one are ignored, so a replay raises no jump twice. The table
-    alternates between two slots, so the state takes the same room after any number of batches.
+    Spark's state store remembers each code's last date and adjusted close. A batch touches only its own codes' state,
+    which is versioned with the checkpoint, so a replay raises the same jumps again and replaces its own output.
+    Dates up to the remembered one are ignored.
     """
+    if landing.max_bytes is not None:
+        raise ValueError("return jumps need whole dates, so their batches cannot be bounded by size")
 
-    def check_batch(batch: DataFrame, load_id: str) -> None:
-        rows = cast_columns(batch, LANDED_COLUMNS)
-        bars = rows.withColumn("table_name", decode("feed", {TARGETS[name].bars: name for name in FACTOR_TABLES}))
-        factors = rows.where(F.col("feed").isin(*FACTOR_TABLES)).withColumnRenamed("feed", "table_name")
-        remembered = store.scan("last_closes")
-        later = (
-            adjusted_closes(bars, factors, by=["table_name"])
-            .join(remembered.selectExpr(*_SERIES, "trade_date AS last_date"), _SERIES, "left")
-            .where("last_date IS NULL OR trade_date > last_date")
-        )
-        closes = later.drop("last_date").unionByName(remembered)
-        jumps = return_jumps(closes, return_limit(), by=["table_name"])
+    def store_jumps(jumps: DataFrame, load_id: str) -> None:
         store.write_partitions("return_jumps", jumps.withColumn("load_id", F.lit(load_id)))
-        store.commit_partitions("last_closes", keep_latest(closes, _SERIES, "trade_date"))
 
-    return landing.start(store.spark, as_schema(LANDED_COLUMNS), check_batch)
+    return landing.start(store.spark, as_schema(LANDED_COLUMNS), store_jumps, track_jumps)
+
+
+def track_jumps(landed: DataFrame) -> DataFrame:
+    """The stream of jumps in a stream of bars and factors. Repeated keys shrink in each task before the shuffle."""
+    expose_library(landed.sparkSession)
+    series_of = {feed: name for name in FACTOR_TABLES for feed in (name, TARGETS[name].bars)}
+    is_factor = F.col("feed").isin(*FACTOR_TABLES)
+    values = landed.where(F.col("feed").isin(*series_of) & ~F.col("ts_code").endswith(WIDE_LIMIT_SUFFIX)).select(
+        decode("feed", series_of).alias("table_name"),
+        *("ts_code", "trade_date", "seq"),
+        is_factor.alias("is_factor"),
+        F.when(is_factor, F.col("adj_factor")).otherwise(F.col("close")).alias("value"),
+    )
+    series = values.mapInPandas(lambda chunks: map(_first_arrivals, chunks), values.schema).groupBy(*_SERIES)
+    jumps = as_schema(table_named("return_jumps").columns)
+    return series.applyInPandasWithState(_follow_series, jumps, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def remembered_closes(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Each code's last ``trade_date`` and ``adj_close``, from the state in a stream's checkpoint."""
+    return spark.read.format("statestore").load(landing.checkpoint).select("key.*", "value.groupState.*")
+
+
+def _first_arrivals(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values("seq").drop_duplicates([*_SERIES, "trade_date", "is_factor"])
+
+
+def _follow_series(series: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One code's jumps in a batch. No more than a chunk and two rows per date are held."""
+    rows = next(chunks)
+    for chunk in chunks:
+        rows = _first_arrivals(pd.concat([rows, chunk]))
+    last_date, last_close = state.get if state.exists else ("", np.nan)
+    dates, closes = _adjusted_closes(rows)
+    is_usable = (closes > 0) & (dates > last_date)
+    dates, closes = np.append(last_date, dates[is_usable]), np.append(last_close, closes[is_usable])
+    if is_usable.any():
+        state.update((str(dates[-1]), float(closes[-1])))
+
+    returns = closes[1:] / closes[:-1] - 1
+    if len(places := np.flatnonzero(np.abs(returns) > TARGETS[series[0]].return_limit)):
+        values = (*series, dates[places + 1], dates[places], closes[places + 1], closes[places], returns[places])
+        yield pd.DataFrame(dict(zip(table_named("return_jumps").columns, values, strict=True)))
+
+
+def _adjusted_closes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The dates that have a bar and a factor, in order, and the product of the first of each to arrive."""
+    by_arrival = np.argsort(rows["seq"].to_numpy())
+    dates, is_factor, values = (rows[name].to_numpy()[by_arrival] for name in ("trade_date", "is_factor", "value"))
+    shared, bars, factors = np.intersect1d(dates[~is_factor], dates[is_factor], return_indices=True)
+    return shared, values[~is_factor][bars] * values[is_factor][factors]

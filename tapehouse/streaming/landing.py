@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tapehouse.sources import files
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
+_BACKLOG_FILES = 8
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A ``folder`` into which whole deliveries are dropped, and the ``checkpoint`` of the stream that reads it.
+    """A ``folder`` into which deliveries are dropped, and the ``checkpoint`` of the stream that reads it.
 
     By default a stream takes what has landed and stops, which suits a scheduled run. A ``trigger``
-    such as ``{"processingTime": "1 minute"}`` keeps it running.
+    such as ``{"processingTime": "1 minute"}`` keeps it running. With ``max_bytes``, a backlog is worked
+    off in batches of whole files, oldest first, that stay within that size unless one file exceeds it.
     """
 
     folder: str
     checkpoint: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    max_bytes: int | None = None
 
     def drop(self, rows: DataFrame) -> None:
         """Add rows to the folder. They are written under a hidden name first, so a stream sees all of them or none."""
@@ -34,8 +39,14 @@ class Landing:
         rows.write.parquet(f"{self.folder}/_{name}")
         files.publish(rows.sparkSession, f"{self.folder}/_{name}", f"{self.folder}/{name}")
 
-    def start(self, spark: SparkSession, schema: str, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Hand each batch of new files to ``handle``, resuming from the checkpoint.
+    def start(
+        self,
+        spark: SparkSession,
+        schema: str,
+        handle: Callable[[DataFrame, str], None],
+        transform: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Hand each batch of new files to ``handle``, after any ``transform`` of the stream, from the checkpoint on.
 
         ``handle`` also gets an id that is unique to the batch and the same if the batch is replayed.
         """
@@ -43,8 +54,9 @@ class Landing:
         def handle_batch(batch: DataFrame, batch_number: int) -> None:
             handle(batch, f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_number}")
 
-        landed = spark.readStream.schema(schema).parquet(self.folder, recursiveFileLookup=True)
-        writer = landed.writeStream.foreachBatch(handle_batch)
+        limit = {} if self.max_bytes is None else {"maxBytesPerTrigger": self.max_bytes}
+        landed = spark.readStream.schema(schema).options(**limit).parquet(self.folder, recursiveFileLookup=True)
+        writer = (transform(landed) if transform else landed).writeStream.foreachBatch(handle_batch)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger).start()
 
 
@@ -63,6 +75,25 @@ def replay(
         start().awaitTermination()
 
 
+def replay_backlog(
+    history: DataFrame, order: Sequence[Column | str], landing: Landing, start: Callable[[Landing], StreamingQuery]
+) -> None:
+    """Rehearse catching up: the history lands as files in ``order``, which cut it wherever a file is full.
+
+    The stream is started after each half, and takes no more than a third of the history in a batch.
+    """
+    spark, staged = history.sparkSession, f"{landing.folder}/_backlog-{uuid.uuid4().hex}"
+    n_files = max(_BACKLOG_FILES, spark.sparkContext.defaultParallelism)
+    history.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(staged)
+    bounded = replace(landing, max_bytes=files.size_of(spark, staged) // 3 + 1)
+    paths = sorted(files.matches(spark, f"{staged}/part-*"))
+    for half in batched(enumerate(paths, time.time_ns() // 1_000_000 - len(paths)), math.ceil(len(paths) / 2)):
+        for millisecond, path in half:
+            files.stamp(spark, path, millisecond)
+            files.publish(spark, path, f"{landing.folder}/{path.rpartition('/')[2]}")
+        start(bounded).awaitTermination()
+
+
 def arrival_clock() -> Column:
     """``fetched_at`` as seconds, to replay deliveries in the order in which they arrived."""
     return F.expr("(fetched_at - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 SECOND")

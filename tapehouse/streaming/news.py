@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.jobs.news import merge_stories
 from tapehouse.sources import Warehouse
+from tapehouse.sources.ledger import Cursor, Ledger
 from tapehouse.streaming.landing import Landing
 
 LANDED_SCHEMA = """seq bigint, run_id bigint, api string, src string, pub_time string, title string, content string,
@@ -14,9 +15,17 @@ LANDED_SCHEMA = """seq bigint, run_id bigint, api string, src string, pub_time s
 
 
 def stream_news(store: Warehouse, landing: Landing) -> StreamingQuery:
-    """Fold fetches, which must land in arrival order, into the stored items. A story of any age can be revised."""
-
-    def merge_batch(batch: DataFrame, _load_id: str) -> None:
-        merge_stories(store, batch)
+    """Fold fetches, which must land in arrival order, into the stored items. A story of any age can be revised.
+
+    A batch's changes take effect in one commit with its name, so a replayed batch is recognised and skipped.
+    """
+
+    def merge_batch(batch: DataFrame, load_id: str) -> None:
+        if store.last_commit("news_items").batch == load_id:
+            return
+        with store.one_commit() as staged:
+            changes = merge_stories(staged, batch)
+            Ledger(staged).advance_to("news_items", Cursor(last_seq=changes.selectExpr("max(seq)").first()[0]))
+            staged.note_batch("news_items", load_id)
 
     return landing.start(store.spark, LANDED_SCHEMA, merge_batch)

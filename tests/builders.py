@@ -10,13 +10,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tapehouse import Deliveries, Warehouse
 from tapehouse.catalog import table_named
 from tapehouse.catalog.table import as_schema, typed
 from tapehouse.functions.dates import require_day, shift_day
 from tapehouse.session import literal_rows
+from tapehouse.sources import files
 
 EVENING = datetime(2024, 1, 31, 18)
 LATER = EVENING + timedelta(days=1)
@@ -103,26 +104,74 @@ def stopped_before_writing(name: str, after: int = 0) -> Iterator[None]:
     attempts = count()
 
     def stopping(write: Callable) -> Callable:
-        def stop_or_write(store: Warehouse, table_name: str, *arguments) -> None:
+        def stop_or_write(store: Warehouse, table_name: str, *arguments) -> object:
             if table_name == name and next(attempts) >= after:
                 raise RuntimeError("stopped by the test")
-            write(store, table_name, *arguments)
+            return write(store, table_name, *arguments)
 
         return stop_or_write
 
-    writes = {method: stopping(getattr(Warehouse, method)) for method in ("write_partitions", "commit_partitions")}
+    methods = ("write_partitions", "commit_partitions", "append_load")
+    writes = {method: stopping(getattr(Warehouse, method)) for method in methods}
     with mock.patch.multiple(Warehouse, **writes), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 
+@contextmanager
+def failing_commits(torn: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to stop at its commit, of which a ``torn`` write leaves the beginning."""
+
+    def fail(spark: SparkSession, path: str, text: str) -> None:
+        if torn:
+            Path(path).write_text(text[:40])
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(files, "write_text", fail), pytest.raises(OSError, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def opened_paths() -> Iterator[list[str]]:
+    """Gather the folders that the enclosed code hands to Spark's Parquet reader."""
+    paths, read = [], DataFrameReader.parquet
+
+    def note_and_read(reader: DataFrameReader, *folders: str, **options) -> DataFrame:
+        paths.extend(folders)
+        return read(reader, *folders, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", note_and_read):
+        yield paths
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark will compute the rows, or has computed them."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_passed(collected: DataFrame, kind: str) -> list[int]:
+    """The rows that each step of a ``kind``, such as 'Scan' or 'Join', gave when the DataFrame was collected."""
+    steps, counts = [collected._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        name = step.nodeName()
+        if kind in name:
+            counts.append(step.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            steps.append(step.plan() if name.endswith("QueryStage") else step.executedPlan())
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change some session settings for the enclosed code."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

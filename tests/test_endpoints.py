@@ -11,7 +11,6 @@ from tapehouse.catalog import table_named
 from tapehouse.catalog.endpoints import ENDPOINTS
 from tapehouse.catalog.financial import FINANCIAL_TABLES
 from tapehouse.session import run_concurrently
-from tapehouse.sources.warehouse import with_folder_levels
 from tests.builders import in_order, table_rows
 
 BY_CODE = "ts_code trade_date"
@@ -102,10 +101,10 @@ def market(spark, tmp_path_factory) -> MarketData:
     def write(name: str) -> None:
         table = table_named(EXPECTED[name][0])
         rows = table_rows(table.name, made_rows(name))
-        if table.has_slots:
-            rows = rows.select(*(column for column in made_rows(name)[0] if column in table.columns))
-            partitions = in_order(with_folder_levels(rows, table), *table.partition_by)
-            store.commit_partitions(table.name, rows, partitions)
+        if table.log_of:
+            store.append_load(table.name, rows.select(*(table.columns.keys() & made_rows(name)[0])))
+        elif table.has_slots:
+            store.commit_partitions(table.name, rows, rows.select(*table.partition_by).collect())
         else:
             (store.write_partitions if table.partition_by else store.write_snapshot)(table.name, rows)
 

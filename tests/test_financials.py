@@ -2,8 +2,6 @@ from __future__ import annotations
 
 import random
 import shutil
-from pathlib import Path
-from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -13,12 +11,11 @@ from pyspark.sql import SparkSession
 from tapehouse import Deliveries, MarketData, Warehouse, sync
 from tapehouse.catalog import table_named
 from tapehouse.functions.dates import shift_day
-from tapehouse.jobs.financials import load_mirror, next_requests, stock_cursors
+from tapehouse.jobs.financials import compact_mirror, load_mirror, next_requests, stock_cursors
 from tapehouse.operators import financials
 from tapehouse.operators.stock_cursors import advance_stock_cursors, compose_steps
 from tapehouse.session import literal_rows
-from tapehouse.sources import files
-from tests.builders import data_files, deliveries, frame, listed, stopped_before_writing
+from tests.builders import data_files, deliveries, failing_commits, frame, listed, opened_paths, stopped_before_writing
 
 STOCK, OTHER = "000001.SZ", "600000.SH"
 INCOME = table_named("income")
@@ -107,7 +104,7 @@ def test_the_stored_mirror_replaces_windows_gains_columns_and_can_be_emptied(sto
     assert load(store, history) == [1, 2, 3]
     assert load(store, history, restated) == load(store, history, restated) == [1, 20, 20]
 
-    assert MarketData(store).income(ts_code=STOCK).columns == [*INCOME.columns, "extras"]
+    assert MarketData(store).income(ts_code=STOCK).columns == [*INCOME.columns, "Odd name", "carbon_cost", "feed"]
     served = MarketData(store).income(ts_code=STOCK, fields="ebit,rd_exp,carbon_cost,Odd name")
     assert set(listed(served)) == {(None, None, None, None), (700, None, "12", "x")}
     assert listed(store.read("unreadable_numbers"), "seq", "column", "text") == [(2, "rd_exp", "withheld")] * 2
@@ -126,7 +123,31 @@ def test_any_number_of_extras_is_kept_and_declared_columns_are_always_filled(sto
         market.income(fields="a1500")
 
 
-def test_an_increment_rewrites_only_the_partitions_that_gain_or_lose_a_record(store):
+def test_extras_keep_their_exact_names_and_an_unknown_field_is_refused_without_reading_a_record(store):
+    extras = [("Revenue", "upper"), ("revenue", "shadowed"), (None, "nameless")]
+    load(store, response(1, "20000101", "20241231", [record("20240401", 7, extras=extras)]))
+    served = MarketData(store).income().first().asDict()
+    assert list(served) == [*INCOME.columns, "Revenue"]
+    assert (served["revenue"], served["Revenue"]) == (7, "upper")
+    for path in data_files(store.location("income")):
+        # Deliberately corrupt, so that any scan would fail.
+        path.write_bytes(b"junk")
+    with pytest.raises(ValueError, match="unknown fields: REVENUE"):
+        MarketData(store).income(fields="REVENUE")
+
+
+def test_stored_increments_equal_applying_responses_one_by_one_also_after_compaction(store):
+    history = random_history(3)
+    for first, end in ((0, 900), (900, 1480), (1480, 1499), (1499, 1500)):
+        load_mirror(store, INCOME, responses(*history[first:end]))
+        if end == 1499:
+            compact_mirror(store, "income")
+            assert store.scan("income_tombstones").isEmpty()
+        mirror = listed(store.read("income"), "ts_code", "ann_date", "response_seq")
+        assert (mirror, listed(stock_cursors(store, "income"))) == applied_one_by_one(history[:end])
+
+
+def test_an_increment_opens_only_its_stock_s_bucket_and_year_and_rewrites_nothing(store):
     def history(seq, code):
         return response(seq, "20000101", "20240430", [record(day, 1, code) for day in ("20230401", "20240401")], code)
 
@@ -136,9 +157,14 @@ def test_an_increment_rewrites_only_the_partitions_that_gain_or_lose_a_record(st
     assert data_files(store.location("income")) == before
     assert listed(stock_cursors(store, "income"), "last_date") == ["20240501"] * 2
 
-    assert load(store, response(5, "20240502", "20240502", [record("20240502", 2)])) == [1, 1, 1, 1, 2]
-    ((rewritten, _),) = data_files(store.location("income")).items() ^ before.items()
-    assert "range_year=2024" in rewritten.parts
+    with opened_paths() as paths:
+        load_mirror(store, INCOME, responses(response(5, "20240301", "20240502", [record("20240502", 2)])))
+    ((added, _),) = data_files(store.location("income")).items() ^ before.items()
+    assert [path.split("/")[-2:] for path in paths if "/income/" in path] == [list(added.parts[-3:-1])]
+    assert store.spark.read.parquet(str(added)).count() == 1
+    assert listed(store.read("income"), "revenue") == [1, 1, 1, 2]
+    changes = store.read("mirror_changes").where("load_id = 'after-4'")
+    assert listed(changes, "ts_code", "n_removed", "n_added", "n_stored") == [(STOCK, 1, 1, 2)]
     assert all("range_year=2023" in path for path in MarketData(store).income(end_date="20231231").inputFiles())
 
 
@@ -154,13 +180,7 @@ def test_a_failure_at_the_commit_leaves_the_old_records_and_cursors(store, torn)
     load(store, response(1, "20000101", "20221231", [record("20220401", 1)]))
     load(store, response(2, "20230101", "20231231", [record("20230401", 2)]))
     restated = response(3, "20000101", "20241231", [record("20230401", 20)])
-
-    def fail(spark, path, text):
-        if torn:
-            Path(path).write_text(text[:40])
-        raise OSError("stopped by the test")
-
-    with mock.patch.object(files, "write_text", fail), pytest.raises(OSError):
+    with failing_commits(torn):
         load(store, restated)
     assert listed(store.read("income"), "revenue") == [1, 2]
     assert listed(stock_cursors(store, "income"), "last_date") == ["20231231"]
@@ -230,7 +250,7 @@ def test_reading_one_stock_opens_one_bucket(store):
     assert (listed(answer), len(answer.inputFiles())) == ([7], 1)
 
 
-@pytest.mark.parametrize("stop_at", ["income", "stock_cursors", "cursors"])
+@pytest.mark.parametrize("stop_at", ["income", "income_tombstones", "income_stocks", "cursors"])
 def test_a_stopped_load_is_completed_by_the_next(store, stop_at):
     sync(store, deliveries(basic=[{"ts_code": STOCK}]))
     load(store, response(1, "20000101", "20231231", [record("20230401", 1)]))
@@ -256,6 +276,10 @@ def test_lost_files_restart_a_stock_but_an_empty_history_does_not(store, tmp_pat
     requests = next_requests(Warehouse(store.spark, without_mirror), "income", "20241231")
     assert listed(requests, "ts_code", "next_start") == [(STOCK, "20240101"), (OTHER, "20000101")]
 
+    restored = Warehouse(store.spark, without_mirror)
+    load(restored, response(4, "20000101", "20230630", [record("20230401", code=OTHER)], OTHER))
+    assert listed(stock_cursors(restored, "income")) == [(STOCK, "20231231"), (OTHER, "20230630")]
+
 
 def test_one_unreadable_number_refuses_its_whole_response():
     readable = [("ebit", "1.5"), ("ebit", "only the first entry counts"), ("rd_exp", None), ("note", "text")]

@@ -19,6 +19,7 @@ from tests.builders import (
     data_files,
     deliveries,
     factor,
+    failing_commits,
     listed,
     stopped_before_writing,
     table_rows,
@@ -121,6 +122,16 @@ def test_the_calendar_is_upserted_and_covered_to_its_shortest_exchange(store):
     assert listed(store.trading_days(DateRange(MONDAY, TUESDAY))) == [TUESDAY]
 
 
+@pytest.mark.parametrize("torn", [False, True])
+def test_a_failure_at_the_swap_leaves_the_old_calendar_and_its_cursor(store, torn):
+    before, update = listed(store.calendar()), deliveries(trade_cal=calendar_rows("20240301", "20240302"))
+    with failing_commits(torn):
+        sync(store, update)
+    assert (listed(store.calendar()), cursor(store, "trade_cal")) == (before, "20240229")
+    sync(store, update)
+    assert (store.calendar().count(), cursor(store, "trade_cal")) == (len(before) + 2, "20240302")
+
+
 def test_adding_a_shorter_exchange_lowers_the_calendar_s_coverage(store):
     assert cursor(store, "trade_cal") == "20240229"
     (report,) = sync(store, deliveries(trade_cal=calendar_rows(MONDAY, FRIDAY, "GFEX")))

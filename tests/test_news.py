@@ -77,7 +77,7 @@ def rewrites():
     return [{"seq": seq, "title": "t", "content": text} for seq, text in enumerate(["A", None, "B", "A"], 1)]
 
 
-@pytest.mark.parametrize("stop_at", ["news_items", "news_fetches", "cursors"])
+@pytest.mark.parametrize("stop_at", ["news_items", "news_revisions", "news_fetches", "cursors"])
 def test_a_restart_repeats_no_line_and_invents_no_revision(store, stop_at):
     sync_news(store, fetched(rewrites()[:1]))
     with stopped_before_writing(stop_at):

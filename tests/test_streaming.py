@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -17,12 +19,12 @@ from tests.builders import (
     NAN,
     bar,
     calendar_rows,
-    data_files,
     deliveries,
     factor,
     fetched,
     listed,
     records,
+    settings,
     stopped_before_writing,
     table_rows,
 )
@@ -38,12 +40,12 @@ def landing(tmp_path) -> Landing:
 class StopsBeforeCommit(Landing):
     """Lets each batch do all its work, then fails before the checkpoint learns of it."""
 
-    def start(self, spark, schema, handle):
+    def start(self, spark, schema, handle, transform=None):
         def handle_and_stop(batch, load_id):
             handle(batch, load_id)
             raise RuntimeError("stopped by the test")
 
-        return super().start(spark, schema, handle_and_stop)
+        return super().start(spark, schema, handle_and_stop, transform)
 
 
 def run_twice(stream, store, landing, **options):
@@ -105,6 +107,40 @@ def test_a_delivery_that_is_split_over_two_batches_loses_no_row(store, landing):
     assert listed(Ledger(store).manifest("daily_kline"), "status", "n_rows") == [("written", 3)]
 
 
+def test_a_backlog_runs_in_bounded_batches_that_may_cut_between_equal_rows(store, landing):
+    warning = table_rows("stock_st", [{"ts_code": "A", "trade_date": MONDAY}]).selectExpr("*", "'stock_st' AS feed")
+    for _ in range(2):
+        landing.drop(warning)
+    query = bars.stream_load(store, replace(landing, max_bytes=1), ["stock_st"], trading_days_only=False)
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, store.read("stock_st").count()) == (1, 2)
+
+    landing.drop(warning)
+    with stopped_before_writing("manifest"):
+        bars.stream_load(store, landing, ["stock_st"], trading_days_only=False).awaitTermination()
+    run_twice(bars.stream_load, store, landing, names=["stock_st"], trading_days_only=False)
+    assert listed(store.read("stock_st"), "ts_code") == ["A"] * 3
+    assert listed(Ledger(store).manifest("stock_st"), "n_rows", "n_codes") == [(3, 1)]
+
+
+def test_a_date_s_findings_follow_its_rows_as_more_or_an_earlier_delivery_lands(store, landing):
+    def findings_after(*factors, stop_at: str | None = None) -> list:
+        landing.drop(table_rows("adj_factor", factors).selectExpr("*", "'adj_factor' AS feed"))
+        stream = partial(bars.stream_load, store, landing, ["adj_factor"], trading_days_only=False, check=True)
+        if stop_at:
+            with stopped_before_writing(stop_at):
+                stream().awaitTermination()
+        stream().awaitTermination()
+        return listed(store.read("load_findings"), "rule", "n_bad")
+
+    assert findings_after(factor("A", MONDAY, 0, fetched_at=LATER)) == [("positive_adj_factor", 1)]
+    completed = findings_after(factor("A", MONDAY, 1, fetched_at=LATER, seq=2))
+    assert completed == [("duplicate_key", 2), ("positive_adj_factor", 1)]
+    assert findings_after(factor("A", MONDAY, 5), factor("B", MONDAY, 6), stop_at="adj_factor") == []
+    assert listed(store.read("adj_factor"), "adj_factor") == [5, 6]
+    assert listed(store.read("load_checks"), "error") == [None] * 3
+
+
 def test_other_dated_tables_can_share_a_landing_folder(store, landing):
     rows = [bar("A", MONDAY, feed="daily_basic"), factor("B", MONDAY, 2, feed="adj_factor")]
     columns = {"feed": "string"} | table_named("daily_basic").stored_columns | table_named("adj_factor").stored_columns
@@ -143,4 +179,22 @@ def test_jumps_are_raised_once_across_batches_that_lack_the_code(store, landing)
         landing.drop(records(jumps.LANDED_COLUMNS, rows))
         run_twice(jumps.stream_return_jumps, store, landing)
     assert listed(store.read("return_jumps").drop("load_id")) == [("adj_factor", "A", WEDNESDAY, MONDAY, 20, 10, 1)]
-    assert {path.parent.name for path in data_files(store.location("last_closes"))} == {"slot=0", "slot=1"}
+    assert listed(jumps.remembered_closes(store.spark, landing)) == [
+        ("adj_factor", "A", WEDNESDAY, 20),
+        ("adj_factor", "B", TUESDAY, 10),
+    ]
+
+
+def test_a_batch_touches_only_its_own_codes_state_and_takes_each_first_arrival(store, landing):
+    def run(day: str, codes: str, closes: list[float]):
+        rows = [bar(code, day, close, feed="daily_kline") for code in codes for close in closes]
+        landing.drop(records(jumps.LANDED_COLUMNS, rows + [factor(code, day, 1, feed="adj_factor") for code in codes]))
+        query = jumps.stream_return_jumps(store, landing)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    run(MONDAY, "ABC", [10])
+    with settings(store.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        state = run(TUESDAY, "B", [30, *[10] * 500])
+    assert (state.numRowsTotal, state.numRowsUpdated) == (3, 1)
+    assert listed(store.read("return_jumps"), "ts_code", "adjusted_return") == [("B", 2)]

@@ -20,7 +20,7 @@ from tapehouse.llm.spelling import group_variants, word_occurrences
 from tapehouse.llm.subwords import Vocabulary
 from tapehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tapehouse.llm.unigram import unigram_scores
-from tapehouse.llm.warc import read_archives, write_archives
+from tapehouse.llm.warc import GAP, quarantined_gaps, read_archives, write_archives
 from tapehouse.session import scratch_folder, stored
 
 
@@ -59,10 +59,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and read the archives back: each record's type, and its payload's size and SHA-1."""
-    entries = read_archives(write_archives(read_table(spark, folder, "pages"), scratch_folder(spark, "archives")))
-    digest = F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest")
-    return entries.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+    """Archive all pages and read the archives back: each record's type, and its payload's size and SHA-1.
+
+    Any bytes that had to be quarantined are logged in the table ``_gaps`` beside the archives.
+    """
+    archives = scratch_folder(spark, "archives")
+    entries = read_archives(write_archives(read_table(spark, folder, "pages"), archives))
+    digested = entries.withColumn("payload_digest", F.coalesce(F.sha1("payload"), "payload_digest"))
+    listing = stored(digested.drop("payload", "fields", "url"), "archive-listing")
+    quarantined_gaps(listing).write.parquet(f"{archives}/_gaps")
+    records = listing.where(F.col("record_type") != GAP)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

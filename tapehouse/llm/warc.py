@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,16 +22,7 @@ from pyspark.sql import functions as F
 from tapehouse.llm.batches import SLICE_BYTES, Columns, map_batches, small_batches
 from tapehouse.llm.frames import whole_text
 from tapehouse.llm.skew import each_salt, salt_of, salts_seen
-from tapehouse.llm.warc_records import (
-    MAX_RECORD_BYTES,
-    Gap,
-    Record,
-    digest_as_hex,
-    format_record,
-    labelled_sha1,
-    parse_fields,
-    salvage,
-)
+from tapehouse.llm.warc_records import Gap, Record, digest_as_hex, format_record, labelled_sha1, parse_fields, salvage
 from tapehouse.session import across_all_cores, stored
 from tapehouse.sources import files
 
@@ -101,21 +93,21 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:").alias("path"))
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(archives: DataFrame) -> DataFrame:
     """One row for every sound record in the files at ``path``, and one for every quarantined gap.
 
     All rows have ``path``, the bytes from ``start`` to before ``end``, and ``record_type``, which is ``gap`` for a gap;
     its ``reason`` is the check that failed. Records have their ``fields`` by lower-case name, ``url``, ``payload`` (the
     HTTP body, or else the whole block), ``payload_bytes`` and the stated ``payload_digest`` in hex. A revisit has no
     payload, but the size and digest of the one it repeats. ``page_id`` and ``refers_to`` are filled in archives from
-    :func:`write_archives`. Files are streamed, one record at a time. An empty file gives no rows.
+    :func:`write_archives`. Files are streamed, one record of any size at a time. An empty file gives no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             filesystem, path = fs.FileSystem.from_uri(uri)
             with filesystem.open_input_file(path) as file:
-                yield from _in_batches(_entry(uri, found) for found in salvage(file.read_at, max_record_bytes))
+                yield from _in_batches(_entry(uri, found) for found in salvage(partial(_read_within, file)))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_TYPES.items())
     return map_batches(across_all_cores(archives.select("path").dropna()).distinct(), read, schema)
@@ -188,6 +180,11 @@ def _write_files(records: Iterator[bytes], root: str, layout: ArchiveFormat) ->
         yield {"path": [f"{root}/{name}"], "n_records": [n_records], "n_bytes": [n_bytes]}
 
 
+def _read_within(file: pa.NativeFile, size: int, offset: int) -> bytes:
+    """Some file systems refuse an offset beyond the end, which a damaged length can ask for."""
+    return file.read_at(size, offset) if offset < file.size() else b""
+
+
 def _entry(path: str, found: Record | Gap) -> dict:
     place = {"path": path, "start": found.start, "end": found.end}
     if isinstance(found, Gap):

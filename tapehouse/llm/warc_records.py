@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from copy import copy
 from dataclasses import dataclass, replace
-
-# A record is held in memory whole. One that claims to be larger than this is quarantined, which is also what keeps a
-# damaged length from pulling the rest of its file into memory.
-MAX_RECORD_BYTES = 256 << 20
+from itertools import chain, islice
 
 _CHUNK = 1 << 16
-_MAX_HEADER_BYTES = 1 << 20
+_USUAL_HEAD_BYTES = 2048
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FORMAT = 31
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _VERSION_BYTES = len(_VERSION_LINES[0])
 _ANY_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
+_HEAD_END = re.compile(b"|".join(map(re.escape, (_BLANK_LINE, *_VERSION_LINES))))
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
@@ -80,36 +80,52 @@ def parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def salvage(read_at: ReadAt, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """Every sound record of a plain or gzipped file, and the gaps between them, in order.
+def salvage(read_at: ReadAt) -> Iterator[Record | Gap]:
+    """Every sound record of a plain or gzipped file, of any size, and the gaps between them, in order.
+
+    ``read_at(size, offset)`` gives the file's bytes, and none beyond its end. After a failed check the search goes on,
+    byte by byte, to the next gzip member or version line that passes all checks. Those are: the member inflates and its
+    checksum holds; the head has the mandatory fields; a blank line follows the block where its length says; and any
+    block digest matches. A large block is checked as it streams by, so a damaged length pulls nothing into memory.
 
-    ``read_at(size, offset)`` gives the file's bytes. After a failed check the search goes on, byte by byte, to the next
-    gzip member or version line that passes all checks. Those are: the member inflates and its checksum holds; the head
-    has the mandatory fields; a blank line follows the block where its length says; and any block digest matches.
+    A damaged member is a gap. If it holds several records, as a file gzipped whole does, those before the damage whose
+    own digests hold are still given, with no bytes of their own.
     """
-    return _salvage(_Bytes(read_at), max_record_bytes, inside_member=False)
+    return _salvage(_Bytes(read_at), inside_member=False)
 
 
 class _Bytes:
     """A sliding buffer over bytes that are read once, in order. Nothing before the last ``release`` is kept."""
 
     def __init__(self, read_at: ReadAt):
-        self.read_at = read_at
+        self._read_at = read_at
         self._buffer = bytearray()
         self._start = 0
 
     def get(self, start: int, end: int) -> bytes:
-        while (held := self._start + len(self._buffer)) < end and (chunk := self.read_at(16 * _CHUNK, held)):
+        while (held := self._start + len(self._buffer)) < end and (chunk := self._read_at(16 * _CHUNK, held)):
             self._buffer += chunk
-        return bytes(self._buffer[start - self._start : end - self._start])
+        return bytes(memoryview(self._buffer)[start - self._start : end - self._start])
+
+    def scout(self) -> ReadAt:
+        """A reader that goes forward without filling the buffer, for as long as that is not filled further."""
+        own_reader = copy(self._read_at) if isinstance(self._read_at, _Inflater) else self._read_at
+
+        def read_ahead(size: int, offset: int) -> bytes:
+            held = self._start + len(self._buffer)
+            return self.get(offset, min(offset + size, held)) if offset < held else own_reader(size, offset)
 
-    def stream(self, start: int) -> Iterator[bytes]:
-        """The bytes from ``start`` on. All but the first few bypass the buffer, so a huge member is never held."""
-        chunk = self.get(start, start + _CHUNK)
-        while chunk:
+        return read_ahead
+
+    def stream(self, start: int, end: float = math.inf) -> Iterator[bytes]:
+        """A stretch in chunks. Only a short one goes through the buffer."""
+        if end - start <= 16 * _CHUNK and start <= self._start + len(self._buffer):
+            yield self.get(start, end)
+            return
+        read_ahead = self.scout()
+        while start < end and (chunk := read_ahead(min(_CHUNK, end - start), start)):
             yield chunk
             start += len(chunk)
-            chunk = self.read_at(4 * _CHUNK, start)
 
     def release(self, place: int) -> None:
         del self._buffer[: place - self._start]
@@ -127,16 +143,21 @@ class _Bytes:
             place += _CHUNK - _VERSION_BYTES
 
 
-def _salvage(data: _Bytes, max_record_bytes: int, inside_member: bool) -> Iterator[Record | Gap]:
-    place, gap = 0, None
+def _salvage(data: _Bytes, inside_member: bool) -> Iterator[Record | Gap]:
+    place, gap, rescued_end = 0, None, 0
     while opening := data.get(place, place + len(_GZIP_MAGIC)):
+        is_member = opening == _GZIP_MAGIC and not inside_member
         try:
-            if opening == _GZIP_MAGIC and not inside_member:
-                end, found = _read_member(data, place, max_record_bytes)
-            else:
-                record = _read_record(data, place, max_record_bytes)
-                end, found = record.end, [record]
+            end, found = (_read_member if is_member else _read_record)(data, place)
+            # Gzip may store records uncompressed, and then the search meets the rescued ones again.
+            if end <= rescued_end and not is_member:
+                raise Damage("inside a damaged member")
         except Damage as damage:
+            if is_member:
+                inflater = _CarefulInflater(data.scout(), place)
+                for record in _rescue_records(inflater):
+                    yield from filter(None, [gap, replace(record, start=place, end=place)])
+                    gap, rescued_end = None, inflater.place
             end = data.next_start(place + 1)
             gap = replace(gap, end=end) if gap else Gap(place, end, str(damage))
         else:
@@ -147,80 +168,116 @@ def _salvage(data: _Bytes, max_record_bytes: int, inside_member: bool) -> Iterat
     yield from filter(None, [gap])
 
 
-def _read_record(data: _Bytes, start: int, max_record_bytes: int) -> Record:
+def _read_record(data: _Bytes, start: int) -> tuple[int, list[Record]]:
     if data.get(start, start + _VERSION_BYTES) not in _VERSION_LINES:
         raise Damage("no version line")
     head = _read_head(data, start)
     fields = parse_fields(head)
     if not _MANDATORY_FIELDS <= fields.keys() or not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed head")
-    if (length := int(fields["content-length"])) > max_record_bytes:
-        raise Damage("record too large")
 
     block_start = start + len(head) + len(_BLANK_LINE)
-    end = block_start + length + len(_BLANK_LINE)
-    if data.get(block_start + length, end) != _BLANK_LINE:
+    block_end = block_start + int(fields["content-length"])
+    end = block_end + len(_BLANK_LINE)
+    if b"".join(data.stream(block_end, end)) != _BLANK_LINE:
         raise Damage("wrong length")
-    block = data.get(block_start, block_start + length)
-    digest = fields.get("warc-block-digest", "")
-    algorithm = digest.partition(":")[0].lower().replace("-", "")
-    if algorithm in _DIGESTS and hashlib.new(algorithm, block).hexdigest() != digest_as_hex(digest):
-        raise Damage("wrong block digest")
-    return Record(start, end, fields, block)
+    if algorithm := _digest_algorithm(fields):
+        digest = hashlib.new(algorithm)
+        for chunk in data.stream(block_start, block_end):
+            digest.update(chunk)
+        if digest.hexdigest() != digest_as_hex(fields["warc-block-digest"]):
+            raise Damage("wrong block digest")
+    return end, [Record(start, end, fields, data.get(block_start, block_end))]
+
+
+def _digest_algorithm(fields: Mapping[str, str]) -> str | None:
+    algorithm = fields.get("warc-block-digest", "").partition(":")[0].lower().replace("-", "")
+    return algorithm if algorithm in _DIGESTS else None
 
 
 def _read_head(data: _Bytes, start: int) -> bytes:
-    for reach in (2048, _MAX_HEADER_BYTES):
-        head, closed, _ = data.get(start, start + reach).partition(_BLANK_LINE)
-        if closed:
-            # A head that was cut short runs on into the next record's, whose fields must not be taken for its own.
-            if any(head.find(line, 1) > 0 for line in _VERSION_LINES):
+    """A head that was cut short runs on into the next record's, whose fields must not be taken for its own."""
+    place, ahead, usual_end = start + 1, b"", start + _USUAL_HEAD_BYTES
+    for chunk in chain(data.stream(place, usual_end), data.stream(usual_end)):
+        place += max(len(ahead) - _VERSION_BYTES, 0)
+        ahead = ahead[-_VERSION_BYTES:] + chunk
+        if found := _HEAD_END.search(ahead):
+            if found[0] != _BLANK_LINE:
                 raise Damage("head cut short")
-            return head
+            return data.get(start, place + found.start())
     raise Damage("head without an end")
 
 
-def _read_member(data: _Bytes, start: int, max_record_bytes: int) -> tuple[int, Iterable[Record | Gap]]:
+def _read_member(data: _Bytes, start: int) -> tuple[int, Iterable[Record | Gap]]:
     """Check a whole gzip member before using any of it. Only one too large to keep is inflated a second time."""
-    inflater = _Inflater(data.stream(start))
-    content = inflater.read(16 * _CHUNK)
-    is_whole = not inflater.read(_CHUNK)
-    while inflater.read(16 * _CHUNK):
-        continue
-    if not content.startswith(_VERSION_LINES):
+    inflater = _Inflater(data.scout(), start)
+    inner = _Bytes(inflater)
+    opening = inner.get(0, 16 * _CHUNK)
+    end = inflater.find_end()
+    if not opening.startswith(_VERSION_LINES):
         raise Damage("gzip member without a record")
+    return end, (replace(each, start=start, end=end) for each in _salvage(inner, inside_member=True))
+
 
-    again = _Inflater(data.stream(start))
-    inner = _Bytes(lambda size, offset: content[offset:] if is_whole else again.read(size))
-    end = start + inflater.consumed
-    found = _salvage(inner, max_record_bytes, inside_member=True)
-    return end, (replace(each, start=start, end=end) for each in found)
+def _rescue_records(inflater: _CarefulInflater) -> Iterator[Record]:
+    """The records of a damaged member that their digests vouch for, unless there is nothing else in it."""
+    found = _salvage(_Bytes(inflater), inside_member=True)
+    if len(first_two := list(islice(found, 2))) == 2:
+        records = (each for each in chain(first_two, found) if isinstance(each, Record))
+        yield from (record for record in records if _digest_algorithm(record.fields))
 
 
 class _Inflater:
-    """The content of the gzip member at the start of some chunks, a bounded amount at a time."""
+    """Reads the content of the gzip member at a ``place`` in a file, forward only. A copy reads on by itself."""
 
-    def __init__(self, chunks: Iterator[bytes]):
-        self._chunks = chunks
+    def __init__(self, read_at: ReadAt, place: int):
+        self._read_at, self.place, self._feed = read_at, place, _CHUNK
         self._state = zlib.decompressobj(_GZIP_FORMAT)
-        self._fed = 0
-
-    @property
-    def consumed(self) -> int:
-        """The member's compressed size, once it has been read to its end."""
-        return self._fed - len(self._state.unused_data)
-
-    def read(self, size: int) -> bytes:
+        self._given = 0
+
+    def __copy__(self) -> _Inflater:
+        twin = object.__new__(type(self))
+        vars(twin).update(vars(self), _state=self._state.copy())
+        return twin
+
+    def __call__(self, size: int, offset: int) -> bytes:
+        while self._given < offset and self._inflate(min(16 * _CHUNK, offset - self._given)):
+            continue
+        return self._inflate(size)
+
+    def find_end(self) -> int:
+        """Check the rest of the member without moving on, and give the place in the file after it."""
+        rest = self if self._state.eof else copy(self)
+        while rest._inflate(16 * _CHUNK):
+            continue
+        return rest.place
+
+    def _inflate(self, size: int) -> bytes:
         """Up to ``size`` more bytes; none only at the member's end."""
         while not self._state.eof:
-            if not (compressed := self._state.unconsumed_tail):
-                compressed = next(self._chunks, b"")
-                self._fed += len(compressed)
+            compressed = self._read_at(self._feed, self.place)
             try:
-                if content := self._state.decompress(compressed, size):
-                    return content
+                content = self._state.decompress(compressed, size)
             except zlib.error as error:
                 raise Damage("broken gzip member") from error
+            unread = self._state.unused_data if self._state.eof else self._state.unconsumed_tail
+            self.place += len(compressed) - len(unread)
+            self._given += len(content)
+            if content:
+                return content
             if not compressed:
                 raise Damage("gzip member cut short")
         return b""
+
+
+class _CarefulInflater(_Inflater):
+    """Gives all that lies before any damage, by closing in on it, and then ends."""
+
+    def _inflate(self, size: int) -> bytes:
+        while self._feed:
+            before = self._state.copy(), self.place
+            try:
+                return super()._inflate(size)
+            except Damage:
+                (self._state, self.place), self._feed = before, self._feed // 2
+        return b""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -26,12 +28,12 @@ BLOCKS = [f"{prose(number, 30)}\r\n\r\nWARC/1.1\r\n\x1f\x8b\x08".encode("latin-1
 
 
 def record(block: bytes, compress: bool) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2024-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:{zlib.crc32(block)}>", "WARC-Date": "2024-01-01"}
     return format_record(fields, block, compress)
 
 
-def salvaged(content: bytes, **limits) -> list[Record | Gap]:
-    return list(salvage(lambda size, offset: content[offset : offset + size], **limits))
+def salvaged(content: bytes) -> list[Record | Gap]:
+    return list(salvage(lambda size, offset: content[offset : offset + size]))
 
 
 def blocks(found: list) -> list[bytes]:
@@ -58,7 +60,7 @@ def test_damage_costs_only_the_records_it_touches_and_every_byte_is_accounted_fo
     [
         (False, lambda data: data.replace(BLOCKS[1][:8], b"x" * 8), "wrong block digest"),
         (False, lambda data: data.replace(BLOCKS[1][:8], b""), "wrong length"),
-        (False, lambda data: data.replace(b"Length: ", b"Length: 99999999"), "record too large"),
+        (False, lambda data: data.replace(b"Length: ", b"Length: 99999999"), "wrong length"),
         (False, lambda data: data.replace(b"Length: ", b"Length: -"), "malformed head"),
         (False, lambda data: data[:40], "head cut short"),
         (False, lambda data: bytes(200_000), "no version line"),
@@ -80,6 +82,34 @@ def test_large_records_and_files_gzipped_as_a_whole_are_read():
         assert [each.block for each in salvaged(archive)] == contents
 
 
+@pytest.mark.parametrize("compress", [True, False])
+def test_size_alone_quarantines_no_record(compress):
+    block, url = bytes(300 << 20), "http://example.org/" + "x" * (3 << 20)
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2024", "WARC-Target-URI": url}
+    (found,) = salvaged(format_record(fields, block, compress))
+    assert found.block == block and found.fields["warc-target-uri"] == url
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_damaged_length_pulls_nothing_into_memory(pack):
+    damaged = record(BLOCKS[0], False).replace(b"Length: ", b"Length: 50000")
+    archive = pack(damaged + record(bytes(1 << 20), False) * 60)
+    tracemalloc.start()
+    kinds = Counter(map(type, salvage(lambda size, offset: archive[offset : offset + size])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == {Gap: 1, Record: 60} and peak < 16 << 20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("spoil", [lambda data: data[:-8], lambda data: data[:-8] + bytes(8)])
+def test_a_damaged_file_that_was_gzipped_whole_keeps_its_sound_records_once(level, spoil):
+    contents = [prose(number).encode() for number in range(1000)]
+    found = salvaged(spoil(gzip.compress(b"".join(record(block, False) for block in contents), level)))
+    assert blocks(found) == contents
+    assert found[1000].start == 0 and "gzip member" in found[1000].reason
+
+
 def test_a_start_that_straddles_two_reads_is_found():
     for size in range((1 << 16) - 12, (1 << 16) + 3):
         assert blocks(salvaged(bytes(size) + record(BLOCKS[0], False))) == [BLOCKS[0]]

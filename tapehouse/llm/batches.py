@@ -141,6 +141,12 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def translate_bytes(texts: pa.StringArray, table: bytes) -> pa.StringArray:
+    """Non-null texts with their bytes mapped by a table, which must leave all bytes beyond ASCII alone."""
+    content, offsets = flat_bytes(texts)
+    return binary_rows(np.frombuffer(content.tobytes().translate(table), np.uint8), offsets).cast(pa.string())
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where items of these lengths begin when laid end to end, and where the last one ends."""
     return np.r_[0, np.cumsum(lengths, dtype=np.int64)]

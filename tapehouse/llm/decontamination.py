@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import lru_cache, reduce
+from itertools import islice
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import Columns, annotate
+from tapehouse.llm.aho_corasick import Automaton
+from tapehouse.llm.batches import Columns, annotate, offsets_of, ranges, translate_bytes
 from tapehouse.llm.frames import look_up, row_key, unused_name, whole_text
 from tapehouse.llm.text_stats import total
+from tapehouse.llm.words import Words
 from tapehouse.session import stored
 
-# An automaton takes some 300 bytes in each task for every byte of benchmark text.
-MAX_AUTOMATON_TEXT = 2 << 20
+# The most benchmark text that is broadcast. Its automaton takes some 25 bytes in each task for every byte of it.
+MAX_AUTOMATON_TEXT = 32 << 20
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -68,48 +70,56 @@ def find_contamination(
 
 
 class Matcher:
-    """The automaton over all windows. Normal text has one space around every word, so only whole words match."""
-
-    def __init__(self, items: Iterable[tuple[str, str]], window: int):
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = _normal_words(text)
-            for first in range(max(len(words) - window + 1, 1) if words else 0):
-                owners[_normal_text(words[first : first + window])].add(item_id)
-        self._owners = list(owners.values())
-        self._sizes = np.array([pattern.count(" ") - 1 for pattern in owners])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-
-    def scan(self, text: str) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
-        """A text's number of words, the items found in it and the merged spans that they cover."""
-        words = _normal_words(text)
-        normal = _normal_text(words)
-        matches = list(self._automaton.iter(normal)) if self._owners else []
-        if not matches:
-            return len(words), [], []
-
-        last_characters, patterns = np.array(matches).T
-        spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == ord(" "))
-        end_words = np.searchsorted(spaces, last_characters)
-        opened = np.bincount(end_words - self._sizes[patterns], minlength=len(spaces))
-        is_hit = np.cumsum(opened - np.bincount(end_words, minlength=len(spaces))) > 0
-        runs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).tolist()
-
-        original = [word.span() for word in _WORD.finditer(text)]
-        spans = [(first, end, original[first][0], original[end - 1][1]) for first, end in runs]
-        return len(words), sorted(set().union(*(self._owners[number] for number in np.unique(patterns)))), spans
-
-
-def _normal_words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMAL_BYTES).split()
-
-
-def _normal_text(words: list[bytes]) -> str:
-    """One character per UTF-8 byte, which keeps the automaton's alphabet small in any script."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    """The automaton over all windows of the items, whose words it knows by number."""
+
+    def __init__(self, items: Sequence[tuple[str, str]], window: int):
+        self._item_ids = [item_id for item_id, _ in items]
+        words = _normal_words(pa.array([text for _, text in items], pa.string()))
+        sizes = words.counts()
+        n_windows = np.maximum(sizes - window + 1, sizes > 0)
+        owners = np.repeat(np.arange(len(items)), n_windows)
+        starts = ranges(offsets_of(sizes)[:-1], n_windows)
+        self._vocabulary = words.vocabulary
+        self._automaton = Automaton(words.index, starts, np.minimum(sizes, window)[owners])
+        self._final_states, self._owners = np.divmod(
+            np.unique(self._automaton.final_states * len(items) + owners), max(len(items), 1)
+        )
+
+    def scan(self, texts: pa.StringArray) -> Columns:
+        """Each text's number of words, the items found in it and the merged spans that they cover."""
+        words = _normal_words(texts)
+        numbers, sizes = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy(), words.counts()
+        places, states = self._automaton.outputs(np.insert(numbers[words.index], offsets_of(sizes)[:-1], -1))
+        is_final = self._pattern_rows(states)[1] > 0
+        in_order = np.flatnonzero(is_final)[np.argsort(places[is_final])]
+        places, states = places[in_order], states[in_order]
+
+        item_ids, spans, text_starts = [[]] * len(texts), [[]] * len(texts), offsets_of(sizes + 1)
+        first_hits = np.searchsorted(places, text_starts)
+        for number in np.flatnonzero(np.diff(first_hits)):
+            own = slice(first_hits[number], first_hits[number + 1])
+            owners = self._owners[ranges(*self._pattern_rows(np.unique(states[own])))]
+            item_ids[number] = sorted({self._item_ids[owner] for owner in np.unique(owners)})
+            end_words = places[own] - text_starts[number]
+            spans[number] = _spans(texts[number].as_py(), end_words - self._automaton.depths(states[own]), end_words)
+        return {"n_words": sizes, "item_ids": item_ids, "spans": spans}
+
+    def _pattern_rows(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the owners of the pattern that ends in each state are listed, and how many there are."""
+        first = np.searchsorted(self._final_states, states)
+        return first, np.searchsorted(self._final_states, states, "right") - first
+
+
+def _normal_words(texts: pa.StringArray) -> Words:
+    return Words(translate_bytes(texts, _NORMAL_BYTES))
+
+
+def _spans(text: str, first_words: np.ndarray, end_words: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Merge matches that touch, and find their words in the original text."""
+    original = [word.span() for word in islice(_WORD.finditer(text), end_words.max())]
+    opened, closed = (np.bincount(bounds, minlength=len(original) + 1) for bounds in (first_words, end_words))
+    runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).tolist()
+    return [(first, end, original[first][0], original[end - 1][1]) for first, end in runs]
 
 
 @lru_cache(maxsize=1)
@@ -121,8 +131,7 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, items.collect()))))
 
     def scan_texts(texts: pa.StringArray) -> Columns:
-        n_words, item_ids, spans = zip(*map(_matcher(shared.value, window).scan, texts.to_pylist()), strict=True)
-        return {"n_words": n_words, "item_ids": item_ids, "spans": spans}
+        return _matcher(shared.value, window).scan(texts)
 
     return annotate(docs, scan_texts, _FINDINGS)
 

@@ -50,6 +50,16 @@ def test_hits_match_a_search_by_hand_with_one_automaton_or_several(spark, max_au
             assert span.end_word not in hit
 
 
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark):
+    words = "transform(sequence(1, 100), place -> md5(string(xxhash64(id, place) % 5000)))"
+    benchmark = spark.range(6500).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    passage = benchmark.where("item_id = 4321").first().text.split()
+    texts = [f"{prose(1, 300)} {' '.join(passage[40:55])} {prose(2)}", " ".join(passage[:9])]
+    found = find_contamination(documents(spark, texts), benchmark)
+    assert physical_plan(found).count("ArrowEvalPython") == 1 and "Join" not in physical_plan(found)
+    assert by_id(found, "n_hit", "item_ids") == {0: (15, ["4321"]), 1: (0, [])}
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     items = [("sum", "What is 2 + 2?", "Four"), ("blank", None, None)]
     benchmark = literal_rows(spark, items, "item_id string, question string, answer string")

@@ -12,6 +12,9 @@ from typing import NamedTuple
 BLOCKS = """array<struct<tags: string, text: string, box: int, box_end: int, box_kind: int, style: int, article: int,
     is_furniture: boolean, is_links: boolean, is_headline: boolean>>"""
 
+# The styles of text under no class: in a paragraph or the like, directly in a box, or directly in a table cell.
+PLAIN, BARE, CELL = range(3)
+
 # HTML elements by what they do to text: hide it, break it, hold it as prose, or group it.
 _UNREAD = "script style title textarea noscript template iframe svg select button"
 _BREAKS = frozenset("br hr".split())
@@ -27,15 +30,19 @@ _IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th":
 # Elements, and words of a class, id or role, that pages use for what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead banner footer contentinfo
-    copyright sidebar aside complementary widget related recommended share sharing social newsletter subscribe
-    cookie cookies consent notice alert modal popup dialog ad ads advert adverts advertisement sponsor sponsored promo
-    comment comments reply replies""".split()
+    """nav navbar navigation menu toolbar topbar breadcrumb breadcrumbs pagination pager header masthead banner
+    footer foot contentinfo copyright legal disclaimer sidebar side rail aside complementary widget
+    related recommended trending share sharing social newsletter subscribe signup login
+    cookie cookies consent gdpr notice alert modal popup dialog
+    ad ads advert adverts advertisement sponsor sponsored promo comment comments discussion reply replies""".split()
 )
 
 # The elements in which pages wrap all of their content.
 _WRAPPERS = frozenset("div section article main form table td".split())
 
+# What menus put between their links.
+_LINK_SEPARATORS = " \t\r\n\xa0|·•»›>/,-–—"
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -45,6 +52,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# In a class such as "has-sidebar", what follows describes the element but does not name it.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no)[-_A-Z]\S*")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -55,10 +64,10 @@ class Block(NamedTuple):
         tags: The tags since the block before, as tokens between spaces.
         box: The number of the nearest grouping element. Those up to ``box_end`` lie inside it.
         box_kind: A digest of the tags and classes that lead to the box.
-        style: A digest of the classes between the box and the text; 0 if there are none.
+        style: A digest of the classes between the box and the text, or else one of the plain styles.
         article: The number of the ``article`` element around it; 0 if there is none.
         is_furniture: Whether the markup calls it a menu, header, footer, sidebar, notice, advert, form or comment.
-        is_links: Whether most of it is the text of links.
+        is_links: Whether over three quarters of it are the text of links.
     """
 
     tags: str
@@ -99,17 +108,20 @@ class _Element:
     is_furniture: bool = False
     end: int = 0
     size: int = 0
+    n_children: int = 0
     has_landmark: bool = False
 
 
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's classes without digits, and whether it is hidden or named as furniture."""
+def _read_attributes(attributes: str, with_id: bool) -> tuple[str, bool]:
+    """An element's classes, and perhaps its id, without digits; and whether it is hidden or named as furniture."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", " ".join(given.get(key, "") for key in ("class", "id", "role")))
+    classes, own_id, role = (given.get(key, "") for key in ("class", "id", "role"))
+    names = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", _MODIFIER.sub("", f"{classes} {own_id} {role}"))
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     is_named = any(name.lower().rstrip("0123456789") in _FURNITURE_NAMES for name in names)
-    return "".join(f".{name}" for name in re.findall(r"[^\s\d]+", given.get("class", ""))), is_hidden or is_named
+    labels = re.findall(r"[^\s\d]+", f"{classes} {own_id}" if with_id else classes)
+    return "".join(f".{label}" for label in labels), is_hidden or is_named
 
 
 def _digest(text: str, before: int) -> int:
@@ -126,12 +138,12 @@ class _Outline:
         self._blocks: list[tuple[str, str, _Element, bool]] = []
         self._tags: list[str] = []
         self._texts: list[str] = []
-        self._in_link, self._linked = False, 0
+        self._in_link, self._link_excess = False, 0
 
     def add_text(self, text: str) -> None:
         text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
         self._texts.append(text)
-        self._linked += len(text.strip()) if self._in_link else 0
+        self._link_excess += len(text.strip(_LINK_SEPARATORS)) * (1 if self._in_link else -3)
 
     def add_tag(self, tag: str, attributes: str) -> None:
         name, classes = tag.removeprefix("/"), ""
@@ -142,7 +154,7 @@ class _Outline:
         elif name in self._n_open:
             self._end_block()
             if name == tag:
-                classes, is_furniture = _read_attributes(attributes)
+                classes, is_furniture = _read_attributes(attributes, with_id=name == "div")
                 self._open(name, classes, is_furniture or name in _FURNITURE_TAGS)
             elif self._n_open[name]:
                 while self._close() != name:
@@ -153,8 +165,10 @@ class _Outline:
         while self._elements[self._current].name in ("p", *_IMPLIED_ENDS.get(name, "").split()):
             self._close()
         parent, number = self._elements[self._current], len(self._elements)
-        box, style = (number, 0) if name in _BOXES else (parent.box, _digest(classes, parent.style))
-        article, kind = number if name == "article" else parent.article, _digest(name + classes, parent.kind)
+        parent.n_children += 1
+        column = str(parent.n_children) if name == "td" else ""
+        box, style = (number, PLAIN) if name in _BOXES else (parent.box, _digest(classes, parent.style))
+        article, kind = number if name == "article" else parent.article, _digest(name + column + classes, parent.kind)
         self._elements.append(_Element(name, self._current, box, article, kind, style, is_furniture))
         self._current = number
         self._n_open[name] += 1
@@ -174,9 +188,9 @@ class _Outline:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             element = self._elements[self._current]
             element.size += len(text)
-            self._blocks.append((" ".join(self._tags), text, element, 2 * self._linked > len(text)))
+            self._blocks.append((" ".join(self._tags), text, element, self._link_excess > 0))
             self._tags = []
-        self._texts, self._linked = [], 0
+        self._texts, self._link_excess = [], 0
 
     def finish(self) -> list[Block]:
         """A wrapper around the headline and most of the remaining text is no furniture, whatever its class."""
@@ -191,7 +205,8 @@ class _Outline:
 
         def as_block(tags: str, text: str, own: _Element, is_links: bool) -> Block:
             box = self._elements[own.box]
-            place = own.box, box.end, box.kind, own.style, own.article
+            style = own.style if own is not box else CELL if own.name in ("td", "th") else BARE
+            place = own.box, box.end, box.kind, style, own.article
             return Block(tags, text, *place, own.is_furniture, is_links, own.name == "h1")
 
         return [as_block(*found) for found in self._blocks]

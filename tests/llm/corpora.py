@@ -59,10 +59,6 @@ def by_id(rows: DataFrame, *columns: str) -> dict:
     return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows.select("doc_id", *columns).collect()}
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def as_on_a_cluster(spark: SparkSession) -> AbstractContextManager:
     """Keep small data spread over many tasks and batches, and broadcast nothing unasked."""
     spread_out = {

@@ -8,8 +8,9 @@ import pytest
 from tapehouse.llm import plans, plans_sql
 from tapehouse.llm.decontamination import MAX_AUTOMATON_TEXT, find_contamination
 from tapehouse.session import literal_rows
+from tests.builders import physical_plan
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, physical_plan, prose
+from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose
 
 ITEMS = "item_id long, text string"
 

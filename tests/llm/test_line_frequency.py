@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapehouse.llm import plans, plans_sql
 from tapehouse.llm.line_frequency import LineRules, apply_line_rules
 from tapehouse.llm.text_stats import text_measures
+from tests.builders import physical_plan
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -17,7 +18,6 @@ from tests.llm.corpora import (
     document_rows,
     documents,
     odd_documents,
-    physical_plan,
     prose,
 )
 
@@ -83,7 +83,7 @@ def test_odd_rows_each_get_a_verdict(spark):
     )
     assert all(row.clean_text == row.text and row.kept == (row.n_words >= 10) for row in rows)
     assert {(row.measures, row.removal, row["a.b"]) for row in rows} == {("mine",) * 3}
-    assert not re.search("Python|Pandas|Arrow", physical_plan(judged))
+    assert not re.search("Python|Pandas|Arrow"(judged))
     assert apply_line_rules(documents(spark, [])).count() == 0
 
 

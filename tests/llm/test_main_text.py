@@ -18,7 +18,8 @@ from tapehouse.llm.main_text import ExtractionRules, extract_main_text, main_blo
 from tapehouse.llm.plans import page_texts, read_table
 from tapehouse.llm.suffix_array import shared_runs, suffix_array
 from tapehouse.session import literal_rows
-from tests.llm.corpora import CLASHING_NAMES, as_on_a_cluster, physical_plan, prose
+from tests.builders import physical_plan
+from tests.llm.corpora import CLASHING_NAMES, as_on_a_cluster, prose
 
 MENU = "".join(f'<a href="/{word}">{word}</a> ' for word in prose("menu", 8).split())
 NOTICE, PLEA, IMPRINT = prose("notice", 150), prose("plea", 20), prose("imprint", 30)
@@ -76,13 +77,27 @@ def test_shared_runs_equal_a_count_of_all_windows(pages, length):
         ("<p>a<p hidden>b<p style='display: none'>c<form><p>d</form>", ["a"]),
         pytest.param("&#" + "9" * 5000 + ";", ["�"], id="huge reference"),
         pytest.param("<div>" * 50_000 + "deep" + "</span></li>" * 50_000, ["deep"], id="deep nesting"),
-        ("<div class=a>first</div><div class=b>later</div>", ["first"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, blocks):
     assert alone(html) == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<div class=a>first</div><div class=b>later</div>", ["first"]),
+        ("<div><div>one paragraph</div><div>another</div></div>", ["one paragraph", "another"]),
+        ("<div id=text><p>the article</div><div id=more><p>teaser</div><div>plug</div>", ["the article"]),
+        ("<table><tr><td>teaser<td>the article<tr><td><td>goes on</table>", ["the article", "goes on"]),
+        ("<div class=a><h1>T</h1><p>short story</div><div class=b><p>a longer reader's remark", ["T", "short story"]),
+        ("<h1>Site</h1><p><a href=/>a</a> | <a href=/>b</a><div class=no-ads><p>see <a href=/>this</a>", ["see this"]),
+    ],
+)
+def test_a_page_without_neighbours_is_judged_by_its_outline(html, blocks):
+    assert alone(html) == blocks
+
+
 def test_articles_come_out_of_any_layout_and_copied_ones_stay(spark):
     rows, expected = [], {}
     for layout, template in LAYOUTS.items():

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.phrase_counts import PhraseCounts, Sharding, count_phrases
 from tapehouse.llm.skew import salted_join
+from tapehouse.operators.ranking import rank_large_groups
 
 SCORE_SCALE = 1_000_000
 
-# A language's best phrases are found in this many groups, then among the winners in fewer.
-_HEATS = (4096, 64, 1)
+# A language's candidates first compete in this many groups, and only the winners are ranked.
+_HEATS = 4096
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,7 @@ def _scored(parts: DataFrame, counts: PhraseCounts, longest: int) -> DataFrame:
 
 
 def _best(candidates: DataFrame, top: int) -> DataFrame:
-    for n_groups in _HEATS:
-        heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n_groups)))
-        rank = F.row_number().over(heat.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        candidates = candidates.withColumn("rank", rank).where(F.col("rank") <= top)
-    return candidates
+    merit = [F.desc("score"), F.desc("a"), "phrase"]
+    heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))).orderBy(*merit)
+    winners = candidates.withColumn("place", F.row_number().over(heat)).where(F.col("place") <= top)
+    return rank_large_groups(winners, ["lang"], merit).where(F.col("rank") <= top)

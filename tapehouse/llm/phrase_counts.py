@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.batches import Columns, binary_rows, flat_bytes, map_cogroups, map_groups
+from tapehouse.llm.batches import Columns, map_cogroups, map_groups, translate_bytes
 from tapehouse.llm.frames import whole_text
 from tapehouse.llm.quotient_filter import FILTER, KeySpace, QuotientFilter, Tally, filters_by_range, merge_filters
 from tapehouse.llm.words import Words
@@ -106,9 +106,8 @@ def _numbered(words: DataFrame) -> tuple[DataFrame, int]:
 def _words_by_language(texts: pa.Table) -> Iterator[tuple[pa.Scalar, Words]]:
     """The words of each language in lower case. Their owners are the pieces between breaks."""
     for lang in texts["lang"].unique():
-        content, offsets = flat_bytes(texts["text"].filter(pc.equal(texts["lang"], lang)).combine_chunks())
-        normal = binary_rows(np.frombuffer(content.tobytes().translate(_NORMAL_BYTES), np.uint8), offsets)
-        yield lang, Words(pc.split_pattern(normal.cast(pa.string()), "\n").flatten())
+        own = texts["text"].filter(pc.equal(texts["lang"], lang)).combine_chunks()
+        yield lang, Words(pc.split_pattern(translate_bytes(own, _NORMAL_BYTES), "\n").flatten())
 
 
 def _count_words(texts: pa.Table) -> Columns:

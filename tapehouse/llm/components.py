@@ -59,7 +59,7 @@ def connect(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
 
 
 def _unite_locally(links: DataFrame, links_at_once: int) -> DataFrame:
-    """Links are dealt out by their larger end, so those into a hub stay spread over all tasks."""
+    """Links are dealt out by their larger end, so those into a hub stay spread over all tasks. Repeats go first."""
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in whole_groups(batches, ["node"], links_at_once):
@@ -68,4 +68,4 @@ def _unite_locally(links: DataFrame, links_at_once: int) -> DataFrame:
             forest.unite(*places.reshape(2, -1))
             yield forest.links()
 
-    return map_batches(links.repartition("node").sortWithinPartitions("node"), unite, LINKS)
+    return map_batches(links.distinct().repartition("node").sortWithinPartitions("node"), unite, LINKS)

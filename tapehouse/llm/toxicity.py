@@ -30,14 +30,13 @@ class ToxicityTraining:
     """How the model is fitted, on at most ``max_rows`` labelled documents.
 
     A term is listed if ``min_documents`` toxic documents have it and it raises the log odds of toxicity by
-    ``min_weight``. The lexicon keeps the ``max_terms`` heaviest, which bounds the model's size.
+    ``min_weight``. Every such term is kept; the sample bounds their number.
     """
 
     max_rows: int = 20_000
     folds: int = 5
     min_documents: int = 3
     min_weight: float = 2.0
-    max_terms: int = 20_000
     boosting: Boosting = Boosting()
 
 
@@ -126,8 +125,7 @@ def _learn_lexicons(sample: DataFrame, training: ToxicityTraining) -> list[Lexic
 
     weights = F.array(*map(weight_without, range(training.folds + 1)))
     weighted = _count_terms(sample, training.folds).select("term", weights.alias("weights"))
-    heaviest = F.array_max("weights")
-    listed = weighted.where(heaviest > 0).orderBy(heaviest.desc(), "term").take(training.max_terms)
+    listed = sorted(weighted.where(F.array_max("weights") > 0).collect())
     terms = pa.array([row.term for row in listed], pa.string())
     return [Lexicon(terms, view) for view in np.reshape([row.weights for row in listed], (-1, training.folds + 1)).T]
 

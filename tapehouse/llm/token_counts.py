@@ -18,6 +18,7 @@ from tapehouse.llm.frames import whole_text
 from tapehouse.llm.subwords import Vocabulary
 from tapehouse.session import literal_rows, stored
 from tapehouse.sources import files
+from tapehouse.sources.layout import spread_over_folders
 
 GROUP = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -25,6 +26,9 @@ MEASURES = ("n_docs", "n_tokens", "n_bytes")
 _TOTALS = "source string, lang string, tokenizer_version string, n_docs long, n_tokens long, n_bytes long"
 _DELTAS = f"doc_id long, {_TOTALS}"
 
+# The journal is divided by a hash of the id, so that a small batch opens only part of it.
+_BUCKETS = 64
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each whole text's ``n_tokens`` and ``n_bytes`` (0 if it is null or empty), and the ``tokenizer_version``.
@@ -71,9 +75,10 @@ class TokenLedger:
             raise KeyError(as_of)
         return self._read(chosen, "totals", _TOTALS)
 
-    def journal(self) -> DataFrame:
-        """All committed deltas. Their sums per group are the totals."""
-        return self._read(self._commits(), "deltas", _DELTAS)
+    def journal(self, docs: DataFrame | None = None) -> DataFrame:
+        """All committed deltas, whose sums per group are the totals; or only the buckets that hold some ``docs``."""
+        buckets = range(_BUCKETS) if docs is None else docs.agg(F.collect_set(_bucket())).first()[0]
+        return self._read(self._commits() if buckets else [], f"deltas/bucket={files.any_of(buckets)}", _DELTAS)
 
     def is_committed(self, batch_id: str) -> bool:
         """Whether a batch of this id has taken effect."""
@@ -85,8 +90,8 @@ class TokenLedger:
         A count replaces what the ledger holds for that id and tokenizer version, also under another source or language.
         A deletion takes back an id's earlier counts of every version and is ignored for an unknown id; an id in both
         frames ends up with just its new counts. Rows of one batch that share an id, or have none, are all counted, and
-        are later replaced or deleted together. No text is read again: earlier counts come from the journal's narrow
-        rows. Returns False, having done nothing, if the batch was already committed.
+        are later replaced or deleted together. No text is read again: earlier counts come from the journal's buckets
+        of these ids. Returns False, having done nothing, if the batch was already committed.
         """
         if self.is_committed(batch_id):
             return False
@@ -104,8 +109,9 @@ class TokenLedger:
         if self.is_committed(batch_id):
             return False
         commit = _Commit(f"{len(self._commits()):012d}", _digest(batch_id), uuid.uuid4().hex)
-        _net(deltas).write.parquet(self._path(commit, "deltas"))
-        changes = self._read([commit], "deltas", _DELTAS).drop("doc_id")
+        divided = spread_over_folders(_net(deltas).withColumn("bucket", _bucket()), ["bucket"])
+        divided.write.partitionBy("bucket").parquet(self._path(commit, "deltas"))
+        changes = self._read([commit], "deltas/bucket=*", _DELTAS).drop("doc_id")
         _nonzero_sums(self.totals().unionByName(changes), *GROUP).write.parquet(self._path(commit, "totals"))
         files.make_marker(self.spark, f"{self.folder}/commits/{'-'.join(commit)}")
         return True
@@ -119,7 +125,7 @@ class TokenLedger:
             .groupBy("key")
             .agg(F.collect_set("version").alias("versions"), F.bool_or("is_deleted").alias("is_deleted"))
         )
-        earlier = self.journal().select("*", _id_key()).join(touched, "key")
+        earlier = self.journal(removed.union(added.select("doc_id"))).select("*", _id_key()).join(touched, "key")
         ended = earlier.where(F.col("is_deleted") | F.array_contains("versions", version))
         return ended.select("doc_id", *GROUP, *((-F.col(name)).alias(name) for name in MEASURES))
 
@@ -131,7 +137,7 @@ class TokenLedger:
         return f"{self.folder}/batches/{commit.number}-{commit.attempt}/{table}"
 
     def _read(self, commits: list[_Commit], table: str, schema: str) -> DataFrame:
-        paths = [self._path(commit, table) for commit in commits]
+        paths = [path for commit in commits for path in files.matches(self.spark, self._path(commit, table))]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
 
@@ -139,6 +145,10 @@ def _digest(batch_id: str) -> str:
     return sha256(batch_id.encode()).hexdigest()
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_BUCKETS))
+
+
 def _id_key() -> Column:
     """The id in a struct, where null equals null."""
     return F.struct("doc_id").alias("key")

@@ -8,6 +8,7 @@ import pytest
 from tapehouse.llm.token_counts import GROUP, MEASURES, TokenLedger, count_tokens
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
+from tests.builders import opened_paths
 from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, documents, odd_documents
 
 COUNTS = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long, n_bytes long"
@@ -41,6 +42,15 @@ def test_inserts_revisions_and_deletes_keep_the_totals_equal_to_a_recount(spark,
         ledger.totals(as_of="unknown")
 
 
+def test_a_small_batch_opens_only_its_ids_buckets(spark, ledger):
+    counts = literal_rows(spark, [(number, "a", "en", "v1", 1, 1) for number in range(500)], COUNTS)
+    ledger.commit("first", counts)
+    with opened_paths() as paths:
+        ledger.commit("second", deleted=counts.where("doc_id = 7"))
+    assert len([path for path in paths if "/000000000000-" in path and "/deltas" in path]) == 1
+    assert as_dict(ledger.totals()) == {("a", "en", "v1"): (499, 499, 499)}
+
+
 def test_a_batch_counts_once_whether_it_is_replayed_or_was_stopped_halfway(spark, ledger, monkeypatch):
     signed = [(1, "a", "en", "v1", 10, None, 1), (1, "a", "en", "v1", -3, None, 0)]
     deltas = literal_rows(spark, signed, f"{COUNTS}, n_docs long")

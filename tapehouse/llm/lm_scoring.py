@@ -6,6 +6,7 @@ its add-one share of that class in the training corpus. Both parts learn from ev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +34,7 @@ from tapehouse.llm.subwords import Vocabulary
 SCHEDULE = ((0.1, 0.04), (0.4, 0.02), (1.0, 0.008))
 
 _TOKENS_PER_STEP = 3840
+_TOKENS_PER_TRAINER = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -114,19 +116,25 @@ def train_attention_model(
     vocabulary_size: int,
     shape: Architecture = Architecture(),
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
+    spread_by: Sequence[str] = ("doc_id",),
 ) -> AttentionModel:
     """Train on the ``ids`` of all rows, for one epoch, by minibatch Adam in every task and averaging between phases.
 
     Repeated rows are learned from as often as they occur. Without rows the result is still a proper distribution.
-    The weights depend a little on how the rows are partitioned, as in any data-parallel training.
+    Rows are dealt by hash to as many trainers as their tokens call for, so their partitioning changes no weight.
+    The columns ``spread_by`` tell copies of a text apart, which would otherwise all go to one trainer.
     """
-    encoded = encoded.select(_ids().alias("ids"))
-    symbols = Symbols.from_counts(*_count_subwords(encoded, vocabulary_size), shape.classes)
+    encoded = encoded.select(_ids().alias("ids"), F.xxhash64(_ids(), *spread_by).alias("turn"))
+    counts, documents = _count_subwords(encoded, vocabulary_size)
+    symbols = Symbols.from_counts(counts, documents, shape.classes)
     shape = replace(shape, classes=int(symbols.class_of.max()) + 1)
     model = AttentionModel(shape, symbols, Network(shape, len(symbols.class_of)).weights)
-    lot, used = lot_of("ids"), 0.0
+    lot, used = lot_of("turn"), 0.0
     for share, rate in schedule:
-        model = _train_phase(model, encoded.where((lot >= used) & (lot < share)), rate)
+        trainers = max(math.ceil((share - used) * counts.sum() / _TOKENS_PER_TRAINER), 1)
+        trainer = F.pmod("turn", F.lit(trainers)).cast("int")
+        dealt = encoded.where((lot >= used) & (lot < share)).repartitionById(trainers, trainer)
+        model = _train_phase(model, dealt.sortWithinPartitions("turn"), rate)
         used = share
     return model
 

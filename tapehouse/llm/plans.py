@@ -84,8 +84,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     vocabulary = Vocabulary.load(spark)
     encoded = stored(with_subword_ids(docs, vocabulary).drop("text"), "subword-ids")
-    scored = score_documents(encoded, train_attention_model(encoded.where(is_training), vocabulary.size))
-    both = look_up(scored.drop("ids"), F.col("key"), baseline, "baseline")
+    model = train_attention_model(encoded.where(is_training), vocabulary.size, spread_by=["key"])
+    both = look_up(score_documents(encoded, model).drop("ids"), F.col("key"), baseline, "baseline")
     return both.select("key.doc_id", "held_out", "baseline.*", "score", "n_subwords")
 
 

@@ -121,6 +121,12 @@ def test_the_model_learns_to_look_further_back_than_the_last_word(spark, vocabul
     assert scores[0] > scores[1] + 100
 
 
+def test_the_partitioning_of_the_rows_changes_no_weight(spark, sample, vocabulary):
+    encoded = stored(with_subword_ids(plans.read_table(spark, sample, "documents"), vocabulary), "test")
+    few, many = (train_attention_model(encoded.repartition(parts), vocabulary.size) for parts in (4, 64))
+    np.testing.assert_array_equal(few.weights, many.weights)
+
+
 def test_odd_rows_each_get_a_score_even_from_an_untrained_model(spark, vocabulary, tokenizer):
     encoded = with_subword_ids(odd_documents(spark), vocabulary)
     model = train_attention_model(encoded.limit(0), vocabulary.size)

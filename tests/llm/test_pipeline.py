@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tapehouse.session import literal_rows, stored
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 CLEAN, SHOUTING = range(60), range(60, 80)
 TOO_SHORT, COPY, NEAR_COPY, LEAK = range(80, 84)
@@ -36,6 +38,27 @@ def test_just_the_clean_documents_are_packed_without_their_boilerplate(spark, fo
     assert packed == {number: [*tokenizer.encode(prose(number, 300)).ids, 1] for number in CLEAN}
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.strip_boilerplate, [1, 2, 3, 4]),
+        (corpus_pipeline.keep_one_of_each_group, [2, 3, 6, 6]),
+        (corpus_pipeline.drop_contaminated, []),
+    ],
+)
+def test_a_stage_of_rules_drops_just_the_odd_rows_that_it_names(spark, folder, stage, dropped):
+    docs = stored(odd_documents(spark), "test")
+    kept = Counter(stage(spark, docs, folder).collect())
+    assert sorted(row.doc_id for row in (Counter(docs.collect()) - kept).elements()) == dropped
+
+
+def test_packing_takes_every_token_of_every_odd_row(spark, folder, tokenizer):
+    pieces, expected = corpus_pipeline.pack_sequences(spark, stored(odd_documents(spark), "test"), folder), Counter()
+    for doc_id, text, _, _ in ODD_ROWS:
+        expected[doc_id] += len(tokenizer.encode(text or "")) + 1
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_filtering_stage_returns_odd_rows_with_their_own_columns(spark, folder, stage):
     docs = stored(odd_documents(spark), "test")

@@ -8,13 +8,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tapehouse.llm.collocations import mine_collocations
 from tapehouse.llm.decontamination import find_contamination
 from tapehouse.llm.language_id import identify_languages, train_language_model
 from tapehouse.llm.line_frequency import apply_line_rules
 from tapehouse.llm.lm_scoring import score_documents, train_attention_model, with_subword_ids
+from tapehouse.llm.main_text import extract_main_text
 from tapehouse.llm.packing import pack_documents
 from tapehouse.llm.quality_classifier import score_quality, train_quality_model
 from tapehouse.llm.simhash import near_duplicate_groups
+from tapehouse.llm.spelling import VariantRules, group_variants, word_occurrences
 from tapehouse.llm.token_counts import TokenLedger, count_tokens
 from tapehouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tapehouse.llm.unigram import unigram_scores
@@ -72,6 +75,14 @@ def token_totals(docs, vocabulary):
     return ledger.totals()
 
 
+def page_texts(docs, _vocabulary):
+    return extract_main_text(docs.selectExpr("doc_id AS page_id", "source AS url", r"replace(text, '\n', '<p>') html"))
+
+
+def spelling_variants(docs, _vocabulary):
+    return group_variants(word_occurrences(docs), VariantRules(min_count=1))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = (f"Accept all cookies\n{prose(number % 40, 200)}" for number in range(50))
@@ -105,6 +116,9 @@ def failing_at_first(map_in_arrow):
         near_duplicates,
         languages,
         token_totals,
+        page_texts,
+        spelling_variants,
+        mine_collocations,
     ],
 )
 def test_a_second_attempt_loses_and_repeats_nothing(docs, vocabulary, monkeypatch, job):

@@ -56,7 +56,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of 2048 tokens: a row per piece, with its ids and their checksum."""
+    """Cut the documents into sequences of 2048 tokens: a row per piece, with its ids and their checksum.
+
+    A null or empty text is just its end token, a long one is cut into many pieces, and repeated rows are each packed.
+    """
     return pack_documents(docs, Vocabulary.load(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 

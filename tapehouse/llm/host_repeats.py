@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.batches import Columns, map_cogroups, map_groups
+from tapehouse.llm.skew import SALTS, salt_of
 from tapehouse.llm.suffix_array import count_owners, shared_runs
 from tapehouse.llm.words import Words, mix
 from tapehouse.session import stored
@@ -32,12 +33,14 @@ class RepeatRules:
     """What counts as repeated: ``min_tokens`` words or tags in a row, on two pages and ``min_share`` of a host's.
 
     ``bin_pages`` is about how many pages one suffix array holds. It changes no result, but should be several times
-    ``1 / min_share``, or the bins of a large host propose nearly every run.
+    ``1 / min_share``, or the bins of a large host propose nearly every run. The sizes of up to
+    ``max_broadcast_hosts`` large hosts are broadcast; more meet their pages in a salted join.
     """
 
     min_tokens: int = 5
     min_share: float = 0.02
     bin_pages: int = 400
+    max_broadcast_hosts: int = 2_000_000
 
 
 class TokenStream:
@@ -82,14 +85,19 @@ class HostBins:
     def __init__(self, pages: DataFrame, rules: RepeatRules):
         self._rules = rules
         sizes = stored(pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages")), "hosts")
-        is_large = F.col("host_pages") > rules.bin_pages
-        self._large = stored(sizes.where(is_large), "large-hosts")
-        in_small_hosts = sizes.where(~is_large).agg(F.sum("host_pages")).first()[0] or 1
-        self._shared_bins = math.ceil(in_small_hosts / rules.bin_pages)
+        is_large = (size := F.col("host_pages")) > rules.bin_pages
+        self._large = sizes.where(is_large)
+        self._n_large, in_small_hosts = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, size))).first()
+        self._shared_bins = math.ceil((in_small_hosts or 1) / rules.bin_pages)
 
     def deal(self, pages: DataFrame) -> DataFrame:
         """Add each page's ``bin``, and ``host_pages`` if its host is divided. Rows of one ``page`` share a bin."""
-        return pages.join(self._large, "host", "left").withColumn("bin", self._bin(F.pmod("page", self._n_bins())))
+        if self._n_large <= self._rules.max_broadcast_hosts:
+            sized = pages.join(F.broadcast(self._large), "host", "left")
+        else:
+            copies = self._large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            sized = pages.withColumn("salt", salt_of("page")).join(copies, ["host", "salt"], "left").drop("salt")
+        return sized.withColumn("bin", self._bin(F.pmod("page", self._n_bins())))
 
     def repeated_runs(self, dealt: DataFrame) -> DataFrame:
         """For each ``bin`` of the pages, every repeated ``run`` of its hosts, with ``n_pages`` of ``host_pages``."""

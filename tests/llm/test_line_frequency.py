@@ -34,6 +34,26 @@ def measured_by_hand(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+def test_the_sample_s_verdicts_match_plain_python(spark, sample):
+    def form(line: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(re.findall(r"[^\W_]+", line.lower())))
+
+    docs = plans.read_table(spark, sample, "documents").collect()
+    texts = {(doc.source, doc.text) for doc in docs}
+    hosts = Counter(host for host, _ in texts)
+    lines = Counter((host, line) for host, text in texts for line in set(map(form, text.split("\n"))) - {""})
+
+    def verdict(host: str, text: str) -> tuple[bool, int]:
+        n_words, *_, n_repeated = measured_by_hand(text)
+        frequent = [line for line in text.split("\n") if lines[host, form(line)] > max(10, hosts[host] / 100)]
+        n_lost = measured_by_hand(" ".join(frequent))[0]
+        return n_words - n_lost >= 10 and 5 * n_repeated <= n_words and 10 * n_lost <= 7 * n_words, n_lost
+
+    expected = {doc.doc_id: verdict(doc.source, doc.text) for doc in docs}
+    assert any(n_lost for _, n_lost in expected.values())
+    assert by_id(plans.line_rule_verdicts(spark, sample), "kept", "n_removed_words") == expected
+
+
 def test_measures_match_a_count_by_hand(spark):
     draw = random.Random(1)
     pieces = ["a ", "b ", "a ", "é🙂 ", "\n", "\r\n", "#<", "\t", " "]

@@ -116,15 +116,15 @@ def test_repeats_are_counted_within_a_host_only(spark):
     assert all(NOTICE in text for text in texts_of(pages_of(spark, rows)).values())
 
 
-@pytest.mark.parametrize("bin_pages", [3, 20, 1000])
-def test_counts_cover_the_whole_host_however_it_is_divided(spark, bin_pages):
+@pytest.mark.parametrize("sizes", [{"bin_pages": 3}, {"bin_pages": 20, "max_broadcast_hosts": 0}, {}])
+def test_counts_cover_the_whole_host_however_it_is_divided(spark, sizes):
     def html(number: int) -> str:
         shared = [prose(("shared", size), 12) for size in (5, 6) if number < size]
         return "".join(f"<p>{text}" for text in (prose(number), *shared, IMPRINT))
 
     pages = pages_of(spark, [(number, "http://one.example/", html(number)) for number in range(60)])
     with as_on_a_cluster(spark):
-        found = extract_main_text(pages, ExtractionRules(RepeatRules(min_share=0.1, bin_pages=bin_pages))).collect()
+        found = extract_main_text(pages, ExtractionRules(RepeatRules(min_share=0.1, **sizes))).collect()
     assert {row.page_id: row.n_repeated_blocks for row in found} == {number: 1 + (number < 6) for number in range(60)}
 
 

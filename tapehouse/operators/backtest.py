@@ -13,6 +13,7 @@ from tapehouse.operators.ranking import rank_large_groups
 from tapehouse.session import materialize
 
 _QUINTILES = 5
+_BLOCK_BITS = 14
 _TEST = ["trade_date", "factor"]
 
 
@@ -101,8 +102,17 @@ def evaluate_factors(exposures: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 
 def _with_mean_rank(rows: DataFrame, column: str) -> DataFrame:
-    """Add each row's ``rank`` by a column and then by code, and as ``<column>_rank`` the mean rank of its ties."""
-    ranked = rank_large_groups(rows, _TEST, [column, "ts_code"])
-    ties = ranked.groupBy(*_TEST, column).agg(F.count("*").alias("n_tied"), F.avg("rank").alias("shared"))
-    joined = ranked.join(ties.where("n_tied > 1"), [*_TEST, column], "left")
-    return joined.withColumn(f"{column}_rank", F.coalesce("shared", "rank")).drop("n_tied", "shared")
+    """Add each row's ``rank`` by a column and then by code, and as ``<column>_rank`` the mean rank of its ties.
+
+    Rows meet their ties' figures by block of ranks, so a value that most stocks share is spread over many tasks.
+    """
+    ranked = rank_large_groups(rows, _TEST, [column, "ts_code"]).withColumn("block", F.shiftright("rank", _BLOCK_BITS))
+    tie, same_value = [*_TEST, column, "block"], Window.partitionBy(*_TEST, column)
+    ties = (
+        ranked.groupBy(*tie)
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+        .withColumns({"low": F.min("low").over(same_value), "high": F.max("high").over(same_value)})
+        .where("low < high")
+    )
+    mean_rank = F.expr("coalesce((low + high) / 2, rank)")
+    return ranked.join(ties, tie, "left").withColumn(f"{column}_rank", mean_rank).drop("block", "low", "high")

@@ -8,10 +8,12 @@ from collections import Counter
 import pytest
 
 from tapehouse.operators import adjust, news
+from tapehouse.operators.backtest import evaluate_factors
 from tapehouse.operators.calendar import flag_instrument_days
 from tapehouse.operators.minutes import active_instrument_bars
+from tapehouse.operators.news_history import log_entries
 from tapehouse.operators.selection import filter_members
-from tests.builders import calendar_rows, data_files, listed, settings, table_rows
+from tests.builders import calendar_rows, data_files, fetched, listed, settings, table_rows
 
 N_ROWS = 300_000
 
@@ -89,3 +91,23 @@ def test_a_hot_instrument_s_bars_meet_a_large_master_on_several_tasks(spark, sma
     with settings(spark, scaled_down):
         tasks = join(bars, master).selectExpr("id", "spark_partition_id() AS task").toPandas()["task"]
     assert len(tasks) == N_ROWS and tasks.value_counts().max() < N_ROWS / 4
+
+
+def test_a_value_that_a_third_of_the_stocks_share_meets_its_mean_rank_in_blocks(spark, capsys):
+    exposures = spark.range(90_000).selectExpr(
+        "string(id) AS ts_code", "'20240102' AS trade_date", "double(id) AS forward_return", "greatest(id, 30000D) size"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tests = evaluate_factors(exposures, ["size"])
+        joins = [step for step in steps_of(tests, capsys) if step.startswith("SortMergeJoin")]
+        assert joins and all("block" in join for join in joins)
+        assert listed(tests, "rank_ic") == [pytest.approx((26 / 27) ** 0.5, abs=1e-5)]
+
+
+def test_copies_of_a_story_are_merged_before_its_versions_are_worked_out(spark, capsys):
+    story = fetched([{"title": "pinned"}])
+    copies = story.drop("seq", "content").join(spark.range(N_ROWS).selectExpr("id AS seq", "string(id) AS content"))
+    entries = log_entries(news.upsert_news(None, news.observe(story.limit(0))), news.observe(copies))
+    steps = [step for step in steps_of(entries, capsys) if re.match("Exchange|.*Aggregate", step)]
+    assert "partial_" in steps[-1]
+    assert listed(entries, "content", "is_new") == [(str(N_ROWS - 1), True)]

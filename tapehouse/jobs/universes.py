@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tapehouse.catalog import table_named
 from tapehouse.errors import TableNotLoaded
 from tapehouse.functions.dates import ALL_DATES, DateRange, require_day, shift_day
-from tapehouse.operators.arrivals import keep_latest, loadable_rows
+from tapehouse.operators.arrivals import keep_latest, loadable_rows, union_shards
 from tapehouse.operators.progress import EMPTY, SKIPPED, WRITTEN, common_dates, latest_common_date
 from tapehouse.operators.research import assemble_panel
 from tapehouse.operators.universe import (
@@ -121,8 +121,9 @@ def build_universes(
         if not source.has(name):
             raise TableNotLoaded(name)
 
-    loaded = materialize(source.loaded_dates(inputs).distinct())
-    built_pools = ledger.manifest("universe").selectExpr("key AS table_name", "date")
+    # The calendar bounds all lists of days, so each is worked on in one task, with no shuffle.
+    loaded = materialize(source.loaded_dates(inputs).distinct()).coalesce(1)
+    built_pools = ledger.manifest("universe").selectExpr("key AS table_name", "date").coalesce(1)
     complete = common_dates(built_pools.where(F.lit(incremental and date is None)), pools)
     end = asked.end or latest_common_date(loaded, inputs)
     if end is None:
@@ -132,7 +133,7 @@ def build_universes(
     days = materialize(_plan_days(candidates, loaded, inputs, complete))
 
     new_days = days.where(F.col("action") == BUILT).select("trade_date")
-    span = _announce(days)
+    span = _announce(days.coalesce(1))
     if span.is_closed:
         _store_pools(store, select_pools(source, new_days, span, pools, rules), new_days, span, pools)
     else:
@@ -151,12 +152,17 @@ def _resume_date(complete: DataFrame) -> str:
 
 
 def _plan_days(days: DataFrame, loaded: DataFrame, inputs: Sequence[str], complete: DataFrame) -> DataFrame:
-    present = loaded.groupBy(F.col("date").alias("trade_date")).agg(F.collect_set("table_name").alias("tables"))
+    facts = {"due": days, "loaded": loaded.withColumnRenamed("date", "trade_date"), "built": complete}
     action = f"CASE WHEN is_complete THEN '{SKIPPED}' WHEN size(lacking) > 0 THEN '{LACKS_INPUT}' ELSE '{BUILT}' END"
     return (
-        days.join(present, "trade_date", "left")
-        .join(complete.withColumn("is_complete", F.lit(True)), "trade_date", "left")
-        .withColumn("lacking", F.array_except(F.lit(list(inputs)), F.coalesce("tables", F.array())))
+        union_shards(facts, tag="fact")
+        .groupBy("trade_date")
+        .agg(
+            F.expr("bool_or(fact = 'due') AS is_due"),
+            F.expr("bool_or(fact = 'built') AS is_complete"),
+            F.array_except(F.lit(list(inputs)), F.collect_set("table_name")).alias("lacking"),
+        )
+        .where("is_due")
         .selectExpr("trade_date", f"{action} AS action", "lacking")
     )
 
@@ -186,7 +192,8 @@ def _store_pools(store: Warehouse, members: DataFrame, days: DataFrame, span: Da
     measured = store.rebuild_partitions("universe", members, slots, span, {"sizes": rows_per(slot, n_slots)})
     counted = [(*name.split(), n_rows) for name, n_rows in measured["sizes"] if name is not None]
     written = literal_rows(store.spark, counted, "trade_date string, universe string, n_rows bigint")
-    sizes = slots.join(written, slots.columns, "left").fillna(0)
+    all_slots = union_shards([slots, written]).coalesce(1)
+    sizes = all_slots.groupBy(*slots.columns).agg(F.expr("coalesce(sum(n_rows), 0) AS n_rows"))
     status = f"IF(n_rows = 0, '{EMPTY}', '{WRITTEN}') AS status"
     Ledger(store).record("universe", sizes.selectExpr("universe AS key", "trade_date AS date", status, "n_rows"))
 

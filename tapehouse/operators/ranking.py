@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.logic import holds
@@ -30,11 +30,12 @@ def flag_smallest(
     """
     competes = F.col(value).isNotNull()
     contestants = rows.where(competes).select("trade_date", _bin_of(F.col(value)).alias("bin"), value, "ts_code")
-    targets = materialize(_cutoff_bins(contestants, shares))
+    bins = Observation()
+    targets = materialize(_cutoff_bins(contestants, shares).observe(bins, F.max("size").alias("largest")))
     candidates = contestants.join(F.broadcast(targets), ["trade_date", "bin"])
 
     group, order = ["trade_date", "flag"], [value, "ts_code"]
-    if targets.where(F.col("size") > max_rows_per_sort).isEmpty():
+    if (bins.get["largest"] or 0) <= max_rows_per_sort:
         ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = rank_large_groups(candidates, group, order)

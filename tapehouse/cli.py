@@ -109,7 +109,7 @@ def _search_news(store: Warehouse, arguments: Arguments) -> None:
         raise TableNotLoaded("news_items")
     given = literal_rows(store.spark, zip(map(require_keyword, arguments.keywords)), "keyword string")
     keywords = given if arguments.keywords else store.read("basic").selectExpr("name AS keyword")
-    _emit(search_watch_list(store, keywords).orderBy(F.desc("n_matches"), "keyword"), arguments)
+    _emit(search_watch_list(store, keywords).summary.orderBy(F.desc("n_matches"), "keyword"), arguments)
 
 
 def _compact(store: Warehouse, arguments: Arguments) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +100,15 @@ def story_versions(store: Warehouse) -> DataFrame:
     return version_history(store.scan("news_items"))
 
 
-def search_watch_list(store: Warehouse, keywords: DataFrame) -> DataFrame:
-    """Look up every ``keyword`` of a list of any length in the title index; see :func:`watch_list_summary`.
+class SearchResults(NamedTuple):
+    """One row per keyword and story in ``matches``, and one per keyword, found or not, in ``summary``."""
+
+    matches: DataFrame
+    summary: DataFrame
+
+
+def search_watch_list(store: Warehouse, keywords: DataFrame) -> SearchResults:
+    """Look up every ``keyword`` of a list of any length in the title index. Null and too short ones are skipped.
 
     Only the index folders of the keywords' trigrams are opened, once, and only their postings are kept.
     """
@@ -108,4 +117,5 @@ def search_watch_list(store: Warehouse, keywords: DataFrame) -> DataFrame:
     postings = store.scan_folders("title_postings", bucket=buckets).join(wanted, "trigram", "left_semi")
     postings = stored(postings, "postings")
     searches = stored(plan_searches(keywords, postings), "searches")
-    return watch_list_summary(searches, match_keywords(searches, postings))
+    matches = match_keywords(searches, postings)
+    return SearchResults(matches, watch_list_summary(searches, matches))

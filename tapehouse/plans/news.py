@@ -69,8 +69,11 @@ def index_news_titles(spark: SparkSession, folder: str) -> DataFrame:
     """After each monthly load, what the title index finds for every instrument's name and a few watched phrases."""
     store, names = new_warehouse(spark), Deliveries(spark, folder).dataset("instruments").select("name")
     keywords = literal_rows(spark, zip(_WATCHED_PHRASES), "keyword string").union(names)
-    answers = {month: news_jobs.search_watch_list(store, keywords) for month in _load_monthly(store, folder)}
-    return union_shards(answers or {"": news_jobs.search_watch_list(store, keywords.limit(0))}, tag="load_month")
+
+    def summary(month: str) -> DataFrame:
+        return news_jobs.search_watch_list(store, keywords).summary.select(F.lit(month).alias("load_month"), "*")
+
+    return union_shards([summary(month) for month in _load_monthly(store, folder)] or [summary("").limit(0)])
 
 
 def search_stored_news(spark: SparkSession, folder: str) -> DataFrame:

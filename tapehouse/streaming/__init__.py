@@ -1,5 +1,5 @@
 """Structured Streaming forms of the incremental jobs. Each stores what its batch counterpart would.
 
-State lives in warehouse tables rather than behind a watermark: a delivery or a revision may come
-weeks late, and none may be dropped.
+State lives in warehouse tables or in Spark's state store, and never behind a watermark: a delivery
+or a revision may come weeks late, and none may be dropped.
 """

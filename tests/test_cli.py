@@ -33,6 +33,11 @@ def run(tmp_path_factory, data_root):
         ("build-panel --start-date 20250220", ""),
         ("validate-factors", "max_diff_pct"),
         ("sync-news --deliveries SAMPLES", "n_revised"),
+        ("search-news etf", "n_postings"),
+        ("compact", ""),
+        ("bucket-prices --buckets 2", ""),
+        ("intraday", ""),
+        ("audit-redeliveries --deliveries SAMPLES", "fresh_value"),
         ("audit-files daily_kline", "problem"),
         ("query stock_basic fields=ts_code,list_status limit=1", "|L "),
     ],

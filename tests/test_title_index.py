@@ -33,7 +33,7 @@ def test_a_watch_list_equals_a_substring_search_after_every_load_and_after_compa
         job(store)
         items = listed(store.read("news_items"), "news_id", "pub_time", "title")
         expected = [by_hand(items, keyword) for keyword in sorted(set(keywords)) if len(keyword) >= 3]
-        assert listed(search_watch_list(store, frame("keyword", zip([*keywords, None])))) == expected
+        assert listed(search_watch_list(store, frame("keyword", zip([*keywords, None]))).summary) == expected
     assert sum(n_matches > 1 for _, _, n_matches, _ in expected) > 10
 
 

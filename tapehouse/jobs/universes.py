@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
@@ -128,12 +128,11 @@ def build_universes(
     end = asked.end or latest_common_date(loaded, inputs)
     if end is None:
         raise ValueError(f"no date is loaded in all of {', '.join(inputs)}")
-    start = DateRange(asked.start, end).start or _resume_date(complete)
+    start = DateRange(asked.start, end).start or _resume_date(store, complete)
     candidates = source.trading_days().where(F.col("trade_date").between(start, end))
-    days = materialize(_plan_days(candidates, loaded, inputs, complete))
+    days, span = _settle(_plan_days(candidates, loaded, inputs, complete))
 
     new_days = days.where(F.col("action") == BUILT).select("trade_date")
-    span = _announce(days.coalesce(1))
     if span.is_closed:
         _store_pools(store, select_pools(source, new_days, span, pools, rules), new_days, span, pools)
     else:
@@ -146,8 +145,8 @@ def build_universes(
     return BuildReport(days, counts, end)
 
 
-def _resume_date(complete: DataFrame) -> str:
-    last = complete.agg(F.max("trade_date")).first()[0]
+def _resume_date(store: Warehouse, complete: DataFrame) -> str:
+    last = store.has("universe") and complete.agg(F.max("trade_date")).first()[0]
     return shift_day(last, 1) if last else table_named("universe").first_date
 
 
@@ -167,21 +166,25 @@ def _plan_days(days: DataFrame, loaded: DataFrame, inputs: Sequence[str], comple
     )
 
 
-def _announce(days: DataFrame) -> DateRange:
-    """Log what the planned days come to, and return the span of those to build."""
-    outline = days.selectExpr(
-        f"min(trade_date) FILTER (WHERE action = '{BUILT}') AS first_new",
-        f"max(trade_date) FILTER (WHERE action = '{BUILT}') AS last_new",
+def _settle(planned: DataFrame) -> tuple[DataFrame, DateRange]:
+    """Work out the planned days once, log what they come to, and return them with the span of those to build."""
+    figures = (
+        f"min(IF(action = '{BUILT}', trade_date, NULL)) AS first_new",
+        f"max(IF(action = '{BUILT}', trade_date, NULL)) AS last_new",
         f"count_if(action = '{BUILT}') AS n_new",
         f"count_if(action = '{SKIPPED}') AS n_skipped",
         f"count_if(action = '{LACKS_INPUT}') AS n_lacking",
-        f"min(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')",
-        f"max(trade_date) FILTER (WHERE action = '{LACKS_INPUT}')",
-    ).first()
+        f"min(IF(action = '{LACKS_INPUT}', trade_date, NULL)) AS first_lacking",
+        f"max(IF(action = '{LACKS_INPUT}', trade_date, NULL)) AS last_lacking",
+    )
+    observation = Observation()
+    days = materialize(planned.observe(observation, *map(F.expr, figures)))
+    outline = Row(**observation.get)
     logger.info("building pools for %d days and skipping %d", outline.n_new, outline.n_skipped)
     if outline.n_lacking:
-        logger.warning("%d trading days from %s to %s lack an input and get no pools", *outline[-3:])
-    return DateRange(outline.first_new, outline.last_new)
+        lacking = outline.n_lacking, outline.first_lacking, outline.last_lacking
+        logger.warning("%d trading days from %s to %s lack an input and get no pools", *lacking)
+    return days, DateRange(outline.first_new, outline.last_new)
 
 
 def _store_pools(store: Warehouse, members: DataFrame, days: DataFrame, span: DateRange, pools: Sequence[str]) -> None:

@@ -36,7 +36,9 @@ def flag_smallest(
 
     group, order = ["trade_date", "flag"], [value, "ts_code"]
     if (bins.get["largest"] or 0) <= max_rows_per_sort:
-        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        # One shuffle by day serves the ranking and the gathering of its cut-offs.
+        by_day = candidates.repartition("trade_date")
+        ranked = by_day.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = rank_large_groups(candidates, group, order)
 

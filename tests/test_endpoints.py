@@ -11,7 +11,7 @@ from tapehouse.catalog import table_named
 from tapehouse.catalog.endpoints import ENDPOINTS
 from tapehouse.catalog.financial import FINANCIAL_TABLES
 from tapehouse.session import run_concurrently
-from tests.builders import in_order, table_rows
+from tests.builders import table_rows
 
 BY_CODE = "ts_code trade_date"
 INDUSTRY_FILTERS = "l1_code l2_code l3_code ts_code* is_new"

@@ -10,7 +10,7 @@ from html import unescape
 from typing import NamedTuple
 
 BLOCKS = """array<struct<tags: string, text: string, box: int, box_end: int, box_kind: int, style: int, article: int,
-    is_furniture: boolean, is_links: boolean, is_headline: boolean>>"""
+    is_furniture: boolean, is_links: boolean, heading: int>>"""
 
 # The styles of text under no class: in a paragraph or the like, directly in a box, or directly in a table cell.
 PLAIN, BARE, CELL = range(3)
@@ -23,6 +23,7 @@ _BOXES = frozenset(
     """div section article main header footer nav aside form fieldset menu dialog details summary center
     table caption thead tbody tfoot tr td th""".split()
 )
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 
 # The open elements that a start tag ends by itself, besides a paragraph.
 _IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -68,6 +69,7 @@ class Block(NamedTuple):
         article: The number of the ``article`` element around it; 0 if there is none.
         is_furniture: Whether the markup calls it a menu, header, footer, sidebar, notice, advert, form or comment.
         is_links: Whether over three quarters of it are the text of links.
+        heading: Its level as a heading; 0 if it is none.
     """
 
     tags: str
@@ -79,7 +81,7 @@ class Block(NamedTuple):
     article: int
     is_furniture: bool
     is_links: bool
-    is_headline: bool
+    heading: int
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -113,15 +115,15 @@ class _Element:
 
 
 @lru_cache(maxsize=4096)
-def _read_attributes(attributes: str, with_id: bool) -> tuple[str, bool]:
-    """An element's classes, and perhaps its id, without digits; and whether it is hidden or named as furniture."""
+def _read_attributes(attributes: str, with_id: bool) -> tuple[str, str, bool]:
+    """An element's classes and perhaps its id; the same without digits; and whether it is hidden or named furniture."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, own_id, role = (given.get(key, "") for key in ("class", "id", "role"))
     names = re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", _MODIFIER.sub("", f"{classes} {own_id} {role}"))
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     is_named = any(name.lower().rstrip("0123456789") in _FURNITURE_NAMES for name in names)
-    labels = re.findall(r"[^\s\d]+", f"{classes} {own_id}" if with_id else classes)
-    return "".join(f".{label}" for label in labels), is_hidden or is_named
+    labels = "".join(f".{label}" for label in (f"{classes} {own_id}" if with_id else classes).split())
+    return labels, re.sub(r"\d+", "", labels), is_hidden or is_named
 
 
 def _digest(text: str, before: int) -> int:
@@ -146,7 +148,7 @@ class _Outline:
         self._link_excess += len(text.strip(_LINK_SEPARATORS)) * (1 if self._in_link else -3)
 
     def add_tag(self, tag: str, attributes: str) -> None:
-        name, classes = tag.removeprefix("/"), ""
+        name, unnumbered = tag.removeprefix("/"), ""
         if name == "a":
             self._in_link = name == tag and "href" in attributes.lower()
         elif name in _BREAKS:
@@ -154,12 +156,12 @@ class _Outline:
         elif name in self._n_open:
             self._end_block()
             if name == tag:
-                classes, is_furniture = _read_attributes(attributes, with_id=name == "div")
+                classes, unnumbered, is_furniture = _read_attributes(attributes, with_id=name == "div")
                 self._open(name, classes, is_furniture or name in _FURNITURE_TAGS)
             elif self._n_open[name]:
                 while self._close() != name:
                     continue
-        self._tags.append(f"<{tag}{classes}>")
+        self._tags.append(f"<{tag}{unnumbered}>")
 
     def _open(self, name: str, classes: str, is_furniture: bool) -> None:
         while self._elements[self._current].name in ("p", *_IMPLIED_ENDS.get(name, "").split()):
@@ -207,6 +209,6 @@ class _Outline:
             box = self._elements[own.box]
             style = own.style if own is not box else CELL if own.name in ("td", "th") else BARE
             place = own.box, box.end, box.kind, style, own.article
-            return Block(tags, text, *place, own.is_furniture, is_links, own.name == "h1")
+            return Block(tags, text, *place, own.is_furniture, is_links, _HEADINGS.get(own.name, 0))
 
         return [as_block(*found) for found in self._blocks]

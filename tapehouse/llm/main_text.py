@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from enum import IntEnum
 from functools import partial
 from itertools import pairwise
 
@@ -14,27 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.llm.article import main_blocks
 from tapehouse.llm.batches import Columns, map_batches, map_cogroups, offsets_of, small_batches
 from tapehouse.llm.frames import whole_text
 from tapehouse.llm.host_repeats import HostBins, RepeatRules, TokenStream
-from tapehouse.llm.html_blocks import BLOCKS, CELL, PLAIN, Block, page_blocks
+from tapehouse.llm.html_blocks import BLOCKS, Block, page_blocks
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 
-class Spread(IntEnum):
-    """How widely a block's text is found among its host's pages."""
-
-    UNIQUE, REPEATED, TEMPLATE = range(3)
-
-
-# What a character counts for in the search for the body, by its spread.
-_WEIGHTS = (1.0, 0.5, 0.01)
-
-# How much more it counts inside an article element, and inside the box of a headline.
-_ARTICLE_FACTOR, _HEADLINE_FACTOR = 4, 3
-
-
 @dataclass(frozen=True)
 class ExtractionRules:
     """A block is repeated if repeated runs cover ``min_cover`` of its words.
@@ -100,7 +86,7 @@ def _extract(rules: ExtractionRules, pages: pa.Table, repeats: pa.Table) -> Colu
 
 
 def _spreads(rules: ExtractionRules, pages: pa.Table, repeats: pa.Table, n_blocks: int) -> np.ndarray:
-    """The :class:`Spread` of every block of the pages."""
+    """The :class:`~tapehouse.llm.article.Spread` of every block of the pages."""
     length = rules.repeats.min_tokens
     stream = TokenStream(pages, length)
     n_words = np.bincount(stream.block[stream.is_word], minlength=n_blocks)
@@ -118,54 +104,3 @@ def _spreads(rules: ExtractionRules, pages: pa.Table, repeats: pa.Table, n_block
     n_runs, n_common = (np.bincount(stream.page[found], minlength=len(pages)) for found in (stream.starts, in_template))
     in_template = in_template[(n_common < n_runs)[stream.page[in_template]]]
     return is_covered(starts).astype(int) + is_covered(in_template)
-
-
-def main_blocks(blocks: Sequence[Block], spreads: Sequence[int]) -> list[str]:
-    """The texts of the blocks that make a page's article, given the :class:`Spread` of each."""
-    if (heaviest := _heaviest_of_body(blocks, spreads)) is None:
-        return []
-    lead, is_copy = blocks[heaviest], spreads[heaviest] != Spread.UNIQUE
-    headline = _headline_of(blocks[: heaviest + 1], spreads)
-
-    # If even the heaviest block of a declared article is on most pages, those pages are near copies.
-    widest = max(Spread.REPEATED, spreads[heaviest] if lead.article else Spread.UNIQUE)
-
-    def belongs(block: Block, is_unique: bool) -> bool:
-        if block.is_furniture or block.is_links:
-            return False
-        is_like_lead = block.box_kind == lead.box_kind and block.style in (PLAIN, lead.style)
-        is_inside = block.article == lead.article if lead.article else lead.box <= block.box <= lead.box_end
-        if is_inside:
-            return is_unique or is_like_lead or block.style == CELL or (is_copy and block.style == PLAIN)
-        return is_like_lead and not lead.article and (is_unique or is_copy)
-
-    return [
-        block.text
-        for place, (block, spread) in enumerate(zip(blocks, spreads, strict=True))
-        if spread <= widest and (place == headline or belongs(block, spread == Spread.UNIQUE))
-    ]
-
-
-def _heaviest_of_body(blocks: Sequence[Block], spreads: Sequence[int]) -> int | None:
-    """The place of the heaviest block in the box with the most weight; None if the page has only furniture."""
-    candidates = {place: block for place, block in enumerate(blocks) if not (block.is_furniture or block.is_links)}
-    headlines = (block for place, block in candidates.items() if block.is_headline and spreads[place] < Spread.TEMPLATE)
-    under_headline = next((range(block.box, block.box_end + 1) for block in headlines), ())
-    weights, boxes = {}, Counter()
-    for place, block in candidates.items():
-        factor = (_ARTICLE_FACTOR if block.article else 1) * (_HEADLINE_FACTOR if block.box in under_headline else 1)
-        weights[place] = len(block.text) * _WEIGHTS[spreads[place]] * factor
-        boxes[block.box] += weights[place]
-    body = max(boxes, key=boxes.get, default=None)
-    return max((place for place in weights if blocks[place].box == body), key=weights.get, default=None)
-
-
-def _headline_of(blocks: Sequence[Block], spreads: Sequence[int]) -> int | None:
-    """The place of the headline over the last of these blocks. One beyond a menu is the site's name."""
-    lead, is_beyond_menu = blocks[-1], False
-    for place, block in reversed(list(enumerate(blocks))):
-        if block.is_headline:
-            names_site = is_beyond_menu or (block.is_furniture and spreads[place] != Spread.UNIQUE)
-            return place if block.article == lead.article != 0 or not names_site else None
-        is_beyond_menu |= block.is_links and not 0 < lead.box <= block.box <= lead.box_end
-    return None

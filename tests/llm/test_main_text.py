@@ -12,9 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tapehouse.llm.article import main_blocks
 from tapehouse.llm.host_repeats import RepeatRules
 from tapehouse.llm.html_blocks import page_blocks
-from tapehouse.llm.main_text import ExtractionRules, extract_main_text, main_blocks
+from tapehouse.llm.main_text import ExtractionRules, extract_main_text
 from tapehouse.llm.plans import page_texts, read_table
 from tapehouse.llm.suffix_array import shared_runs, suffix_array
 from tapehouse.session import literal_rows
@@ -34,6 +35,9 @@ LAYOUTS = {
         {IMPRINT}""",
     "table": f"""<form><table><tr><td>{MENU}<td>{NOTICE}<td><h1>{{0}}</h1>{{1}}<br><br>{{2}}<br>{PLEA}
         <tr><td>{IMPRINT}</table></form>""",
+    "numbered": f"""<div class=c1><h1>Site</h1>{MENU}</div><article><h2>{{0}}</h2><div class=c2><p>{{1}}<p>{{2}}</div>
+        <div class=c3><p>{PLEA}<div><p>{{3}}</div></div></article><div class=c4><p>{{4}}</div>{IMPRINT}""",
+    "bare": f"<div><p>{NOTICE}</div><div><h1>{{0}}</h1><p>{{1}}<p>{{2}}</div><div><p>{{3}}</div><div><p>{IMPRINT}",
     "flat": f"<p>{MENU}<p>{NOTICE}<h1>{{0}}</h1><p>{{1}}<p>{PLEA}<p>{{2}}<p>{IMPRINT}",
 }
 

@@ -83,6 +83,10 @@ def spelling_variants(docs, _vocabulary):
     return group_variants(word_occurrences(docs), VariantRules(min_count=1))
 
 
+def collocations(docs, _vocabulary):
+    return mine_collocations(docs)
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = (f"Accept all cookies\n{prose(number % 40, 200)}" for number in range(50))
@@ -118,7 +122,7 @@ def failing_at_first(map_in_arrow):
         token_totals,
         page_texts,
         spelling_variants,
-        mine_collocations,
+        collocations,
     ],
 )
 def test_a_second_attempt_loses_and_repeats_nothing(docs, vocabulary, monkeypatch, job):

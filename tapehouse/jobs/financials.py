@@ -147,7 +147,7 @@ def _write_run_table(store: Warehouse, table: Table, load_id: str, name: str, ro
 def _stocks_afterwards(known: DataFrame, assessed: DataFrame, changes: DataFrame) -> DataFrame:
     """For every requested stock: the counts of this run's responses and records, and its cursor afterwards.
 
-    ``n_stored`` is carried forward. A stock that starts over is counted anew, and loses its cursor if it came up short.
+    ``n_stored`` is carried forward. A stock that starts over is counted anew, and loses its cursor if the count is off.
     """
     is_accepted = F.col("verdict") == ACCEPTED
     counts = {
@@ -162,7 +162,7 @@ def _stocks_afterwards(known: DataFrame, assessed: DataFrame, changes: DataFrame
         *(count.alias(name) for name, count in counts.items()), F.max("last_date").alias("last_date")
     )
     totals = stored(totals, "stock-totals")
-    intact = totals.where("n_before >= n_stored OR NOT starts_over").select("ts_code", "last_date")
+    intact = totals.where("n_before = n_stored OR NOT starts_over").select("ts_code", "last_date")
     afterwards = totals.withColumn("n_stored", F.expr("IF(starts_over, n_before, n_stored) - n_removed + n_added"))
     cursors = advance_stock_cursors(intact, assessed.where(is_accepted))
     return afterwards.drop("last_date").join(cursors, "ts_code", "left")
@@ -187,10 +187,10 @@ def compact_mirror(store: Warehouse, name: str) -> None:
 
 
 def stock_cursors(store: Warehouse, name: str) -> DataFrame:
-    """Each stock's ``last_date`` in a financial table. A stock that has lost any of its records has no cursor."""
+    """Each stock's ``last_date`` in a financial table. One that has lost records or tombstones has no cursor."""
     found = current_records(store, name).groupBy("ts_code").count()
     cursors = _latest(store.scan(MirrorLogs.of(name).stocks)).join(found, "ts_code", "left")
-    return cursors.where("coalesce(count, 0) >= n_stored").select("ts_code", "last_date")
+    return cursors.where("coalesce(count, 0) = n_stored").select("ts_code", "last_date")
 
 
 def next_requests(store: Warehouse, name: str, end: str) -> DataFrame:

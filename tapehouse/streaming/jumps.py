@@ -33,8 +33,7 @@ def stream_return_jumps(store: Warehouse, landing: Landing) -> StreamingQuery:
     which is versioned with the checkpoint, so a replay raises the same jumps again and replaces its own output.
     Dates up to the remembered one are ignored.
     """
-    if landing.max_bytes is not None:
-        raise ValueError("return jumps need whole dates, so their batches cannot be bounded by size")
+    landing.require_whole_drops("return jumps")
 
     def store_jumps(jumps: DataFrame, load_id: str) -> None:
         store.write_partitions("return_jumps", jumps.withColumn("load_id", F.lit(load_id)))

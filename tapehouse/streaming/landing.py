@@ -33,6 +33,11 @@ class Landing:
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     max_bytes: int | None = None
 
+    def require_whole_drops(self, stream: str) -> None:
+        """Refuse ``max_bytes`` for a stream that depends on order, since the files of one drop have none."""
+        if self.max_bytes is not None:
+            raise ValueError(f"{stream} must be taken in whole drops, so their batches cannot be bounded by size")
+
     def drop(self, rows: DataFrame) -> None:
         """Add rows to the folder. They are written under a hidden name first, so a stream sees all of them or none."""
         name = f"drop-{uuid.uuid4().hex}"

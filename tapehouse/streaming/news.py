@@ -19,6 +19,7 @@ def stream_news(store: Warehouse, landing: Landing) -> StreamingQuery:
 
     A batch's changes take effect in one commit with its name, so a replayed batch is recognised and skipped.
     """
+    landing.require_whole_drops("news fetches")
 
     def merge_batch(batch: DataFrame, load_id: str) -> None:
         if store.last_commit("news_items").batch == load_id:

@@ -164,6 +164,18 @@ def test_minute_sums_take_late_days_and_add_nothing_twice(store, landing):
     assert sums == [(MONDAY, 3, 11, None)]
 
 
+def test_minute_sums_take_a_backlog_in_any_order_but_ordered_streams_refuse_to(store, landing):
+    minute = {"feed": "stock_minute", "order_book_id": "A", "datetime": datetime(2024, 1, 8, 10), "req_date": MONDAY}
+    for part in ({"volume": 99, "fetched_at": LATER}, {"volume": 1}, {"volume": 1}):
+        landing.drop(records(minutes.LANDED_COLUMNS, [minute | part]))
+    bounded = replace(landing, max_bytes=1)
+    minutes.stream_minute_sums(store, bounded).awaitTermination()
+    assert listed(minutes.current_minute_sums(store), "n_bars", "volume") == [(2, 2)]
+    for stream in (news.stream_news, jumps.stream_return_jumps):
+        with pytest.raises(ValueError, match="whole drops"):
+            stream(store, bounded)
+
+
 def test_a_replayed_news_batch_invents_no_revision(store, landing):
     stories = fetched([{"title": "made-up story", "content": text} for text in ("A", "B", None, "A", "C")])
     for batch in ("seq <= 3", "seq > 3"):

@@ -4,30 +4,40 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tapehouse.llm.batches import ranges
+from tapehouse.llm.tree_softmax import Choices, Tree, exponentiate, row_sums, transposed
 
-# Clipping logits keeps their powers finite at a fraction of the cost of subtracting each short row's maximum.
-_LOGIT_LIMIT = 40.0
+# Knuth's multiplier for hashing 32-bit numbers.
+_HASH_MULTIPLIER = np.uint32(2654435761)
+
+# Each layer's learning rate, and the squared slope that every row starts with so that its first steps stay modest.
+_RATES = {"token": 0.3, "pair": 0.3, "position": 0.1, "query": 0.3, "value": 0.1, "output": 0.5}
+_INITIAL_SQUARES = 1.0
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The model's sizes. Scoring windows hold ``context`` tokens and start ``stride`` apart, so they overlap."""
+    """The model's sizes. Scoring windows hold ``context`` tokens and start ``stride`` apart, so they overlap.
+
+    Pairs of neighbouring tokens share ``2 ** pair_bits`` embeddings. The output tree's nodes have ``arity`` children.
+    """
 
     width: int = 16
     context: int = 16
     stride: int = 12
-    classes: int = 64
+    pair_bits: int = 16
+    arity: int = 16
 
     def __post_init__(self) -> None:
-        if not 1 <= self.stride <= self.context or min(self.width, self.classes) < 1:
-            raise ValueError("sizes must be positive, and the stride no longer than the context")
+        if not 1 <= self.stride <= self.context:
+            raise ValueError("the stride must be positive and no longer than the context")
+        if min(self.width, self.arity) < 2 or not 1 <= self.pair_bits <= 32:
+            raise ValueError("width and arity must be at least 2, and pair_bits from 1 to 32")
 
 
 class Windows:
@@ -61,204 +71,144 @@ class Windows:
         return (places >= self._first[:, None]) & (places < self._end[:, None])
 
 
-class _Layers(NamedTuple):
-    embedding: np.ndarray
-    position: np.ndarray
-    query: np.ndarray
-    value: np.ndarray
-    group_output: np.ndarray
-    member_output: np.ndarray
-
-
 class _Context(NamedTuple):
     """What the attention layer works out at every place of a batch of windows."""
 
+    pairs: np.ndarray
     embedded: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
-    mixed: np.ndarray
-
+    hidden: np.ndarray
 
-class _Prediction(NamedTuple):
-    """What the output layer works out at the counted ``places``, which are ordered so that each group has one span.
 
-    ``chances`` has a column for each place: first the chances of all groups, then those of the right group's members.
-    ``cells`` points at the right group and the right member in it.
-    """
+class Slope(NamedTuple):
+    """A layer's gradient: the distinct ``rows`` at which it is not zero, and its ``values`` there."""
 
-    places: np.ndarray
-    spans: list[slice]
-    outputs: np.ndarray
-    hidden: np.ndarray
-    chances: np.ndarray
-    cells: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
 
 
 class Network:
-    """Token and position embeddings, one masked self-attention layer with a residual path, and a class softmax.
+    """Embeddings, one masked self-attention layer with a residual path, and a tree softmax over all symbols.
 
-    With a single head, only the product of the query and key projections matters, so one matrix stands for both.
-    The softmax has two levels (Goodman, 2001), a group of classes and then a member of it, so a class's exact
-    probability takes about twice the square root of their number in logits. Logits are in bits. All weights live in
-    one flat array, which is what tasks exchange. Inputs are batches of windows.
+    A place is embedded by its token, its position and the hashed pair of its token and the one before it in the window
+    (Roy et al., 2022), which spares a narrow network from spelling out words by attention. With a single head, only the
+    product of the query and key projections matters, so one matrix stands for both. The last hidden unit is always 1
+    and carries the output's biases. Inputs are batches of windows.
+
+    Training is Adagrad (Duchi et al., 2011) with one sum of squares for each row, so a step touches only the rows that
+    its batch used. The layers and those sums live in the flat array ``weights``, which is what tasks exchange.
     """
 
-    def __init__(self, shape: Architecture, symbols: int, weights: np.ndarray | None = None, seed: int = 0):
-        self._group_size = math.isqrt(shape.classes - 1) + 1
-        self._groups = math.ceil(shape.classes / self._group_size)
-        self._last_group_size = shape.classes - (self._groups - 1) * self._group_size
-        groups, members = np.divmod(np.arange(shape.classes), self._group_size)
-        self._rows_of_class = np.stack([groups, self._group_size + members])
-        heights = (symbols, shape.context, shape.width, shape.width, self._group_size)
-        self._shapes = [*((height, shape.width) for height in heights), (self._groups, self._group_size, shape.width)]
-        self._bounds = list(pairwise(accumulate(map(math.prod, self._shapes), initial=0)))
-        self.weights = self._initial_weights(seed) if weights is None else weights
-        self._layers = self._split(self.weights)
+    def __init__(self, shape: Architecture, tree: Tree, weights: np.ndarray | None = None, seed: int = 0):
+        shapes = {
+            "token": (len(tree.depths), shape.width),
+            "pair": (1 << shape.pair_bits, shape.width),
+            "position": (shape.context, shape.width),
+            "query": (shape.width, shape.width),
+            "value": (shape.width, shape.width),
+            "output": (len(tree.shares), shape.width, shape.arity),
+        }
+        ends = np.cumsum([*map(math.prod, shapes.values()), *(rows for rows, *_ in shapes.values())])
+        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
+        parts = iter(np.split(self.weights, ends[:-1]))
+        self.layers = {name: next(parts).reshape(sizes) for name, sizes in shapes.items()}
+        self._squares = {name: next(parts) for name in shapes}
+        self._tree, self._pair_bits = tree, shape.pair_bits
         self._causal = np.tri(shape.context, dtype=self.weights.dtype)
         # Without this, attention hardens on its first guess before the other layers can tell it where to look.
         self._query_scale = 1 / shape.width
-
-    def class_probabilities(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The probability of each counted place's class after the window's inputs up to that place; 1 at the others."""
-        guess = self._predict(self._attend(inputs).mixed, classes, counted)
-        probabilities = np.ones(inputs.size, self.weights.dtype)
-        probabilities[guess.places] = guess.chances.take(guess.cells).prod(axis=0)
-        return probabilities.reshape(inputs.shape)
-
-    def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean surprise, in bits, at the classes of the counted places."""
-        run, layers = self._attend(inputs), self._layers
-        gradient = np.zeros_like(self.weights)
-        slopes = self._split(gradient)
-        cube, flat = run.embedded.shape, run.mixed.shape
-        d_mixed = self._output_gradient(self._predict(run.mixed, classes, counted), slopes, inputs.size)
-
-        slopes.value[:] = run.attended.T @ d_mixed
-        d_attended = (d_mixed @ _transposed(layers.value)).reshape(cube)
+        if weights is None:
+            self._initialise(shape.width, seed)
+
+    def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """The log10 probability of each counted place's target after the window's inputs up to it; 0 at the others."""
+        return self._choose(self._attend(inputs), targets, counted).log10_probabilities().reshape(inputs.shape)
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, pace: float = 1.0) -> None:
+        """Take one step against the batch's gradient, with the learning rates multiplied by ``pace``."""
+        for name, (rows, values) in self.gradient(inputs, targets, counted).items():
+            layer, squares, slopes = self.layers[name], self._squares[name], values.reshape(len(rows), -1)
+            squares[rows] = total = squares.take(rows) + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+            slopes *= (-pace * _RATES[name] / np.sqrt(total))[:, None]
+            values += layer.take(rows, axis=0)
+            layer[rows] = values
+
+    def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> dict[str, Slope]:
+        """For each layer, the gradient of the total surprise, in bits, at the targets of the counted places."""
+        run = self._attend(inputs)
+        cube, flat = run.embedded.shape, run.hidden.shape
+        nodes, d_output, d_mixed = self._choose(run, targets, counted).gradient()
+        d_mixed *= 1 - np.square(run.hidden, out=run.hidden)
+
+        d_value = run.attended.T @ d_mixed
+        d_attended = (d_mixed @ transposed(self.layers["value"])).reshape(cube)
         d_scores = d_attended @ run.keys
-        d_scores -= _row_sums(d_scores * run.attention)
+        d_scores -= row_sums(d_scores * run.attention)
         d_scores *= run.attention
         d_scores *= math.log(2)
         d_queries = (d_scores @ run.embedded).reshape(flat)
-        slopes.query[:] = run.embedded.reshape(flat).T @ d_queries * self._query_scale
+        d_query = run.embedded.reshape(flat).T @ d_queries * self._query_scale
 
-        d_mixed += d_queries @ _transposed(layers.query * self._query_scale)
+        d_mixed += d_queries @ transposed(self.layers["query"] * self._query_scale)
         d_embedded = d_mixed.reshape(cube)
         d_embedded += run.attention.mT @ d_attended
         d_embedded += d_scores.mT @ run.queries
-        slopes.position[:] = d_embedded.sum(axis=0)
-        symbols = inputs.ravel().astype(np.intp)
-        for column, d_column in zip(slopes.embedding.T, d_embedded.reshape(flat).T, strict=True):
-            np.add.at(column, symbols, d_column)
-        return gradient
+        dense = {"position": d_embedded.sum(axis=0), "query": d_query, "value": d_value}
+        columns = transposed(d_mixed)
+        return {
+            "token": _sum_by_row(inputs.ravel(), columns),
+            "pair": _sum_by_row(run.pairs.ravel(), columns),
+            **{name: Slope(np.arange(len(values)), values) for name, values in dense.items()},
+            "output": Slope(nodes, d_output),
+        }
 
     def _attend(self, inputs: np.ndarray) -> _Context:
-        layers = self._layers
-        embedded = layers.embedding.take(inputs, axis=0)
-        embedded += layers.position
+        pairs = inputs.astype(np.uint32)
+        pairs[:, 1:] += (pairs[:, :-1] + 1) << 16
+        pairs *= _HASH_MULTIPLIER
+        pairs = (pairs >> (32 - self._pair_bits)).astype(np.min_scalar_type(len(self.layers["pair"]) - 1))
+        embedded = self.layers["token"].take(inputs, axis=0)
+        embedded += self.layers["pair"].take(pairs, axis=0)
+        embedded += self.layers["position"]
         flat = (inputs.size, -1)
-        queries = (embedded.reshape(flat) @ (layers.query * self._query_scale)).reshape(embedded.shape)
-        keys = _transposed(embedded)
+        queries = (embedded.reshape(flat) @ (self.layers["query"] * self._query_scale)).reshape(embedded.shape)
+        keys = transposed(embedded)
 
-        attention = _exponentiate(queries @ keys)
+        attention = exponentiate(queries @ keys)
         attention *= self._causal
-        attention *= 1 / _row_sums(attention)
+        attention *= 1 / row_sums(attention)
         attended = (attention @ embedded).reshape(flat)
-        mixed = attended @ layers.value
-        mixed += embedded.reshape(flat)
-        return _Context(embedded, queries, keys, attention, attended, mixed)
-
-    def _predict(self, mixed: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> _Prediction:
-        layers, size = self._layers, self._group_size
-        places = counted.ravel().nonzero()[0]
-        places = places.take(classes.take(places).argsort(kind="stable"))
-        cells = self._rows_of_class.take(classes.take(places), axis=1)
-        spans = [slice(*ends) for ends in pairwise(cells[0].searchsorted(np.arange(self._groups + 1)).tolist())]
-        cells *= len(places)
-        cells += np.arange(len(places))
-        hidden = mixed.take(places, axis=0)
+        hidden = attended @ self.layers["value"]
+        hidden += embedded.reshape(flat)
         np.tanh(hidden, out=hidden)
-
-        outputs = np.concatenate([layers.group_output[None].repeat(self._groups, axis=0), layers.member_output], axis=1)
-        chances = np.empty((2 * size, len(places)), hidden.dtype)
-        for output, span in zip(outputs, spans, strict=True):
-            np.matmul(output, hidden[span].T, out=chances[:, span])
-        levels = _exponentiate(chances).reshape(2, size, -1)
-        levels[0, self._groups :] = 0
-        levels[1, self._last_group_size :, spans[-1]] = 0
-        levels *= 1 / levels.sum(axis=1, keepdims=True)
-        return _Prediction(places, spans, outputs, hidden, chances, cells)
-
-    def _output_gradient(self, guess: _Prediction, slopes: _Layers, n_places: int) -> np.ndarray:
-        """Fill in the output layer's ``slopes``, and return the gradient at its input, which is 0 where not counted."""
-        errors, (n_counted, width) = guess.chances, guess.hidden.shape
-        errors.ravel()[guess.cells] -= 1
-        errors *= 1 / n_counted
-        d_outputs = np.empty_like(guess.outputs)
-        d_hidden = np.empty((n_counted + 1, width), errors.dtype)
-        for output, d_output, span in zip(guess.outputs, d_outputs, guess.spans, strict=True):
-            np.matmul(errors[:, span], guess.hidden[span], out=d_output)
-            np.matmul(errors[:, span].T, output, out=d_hidden[span])
-        slopes.group_output[:] = d_outputs[:, : self._group_size].sum(axis=0)
-        slopes.member_output[:] = d_outputs[:, self._group_size :]
-
-        d_hidden[:-1] *= 1 - np.square(guess.hidden, out=guess.hidden)
-        d_hidden[-1] = 0
-        row_of_place = np.full(n_places, -1)
-        row_of_place[guess.places] = np.arange(n_counted)
-        return d_hidden.take(row_of_place, axis=0)
-
-    def _split(self, flat: np.ndarray) -> _Layers:
-        return _Layers(*(flat[a:b].reshape(shape) for (a, b), shape in zip(self._bounds, self._shapes, strict=True)))
-
-    def _initial_weights(self, seed: int) -> np.ndarray:
-        """Small random weights, but a zero output layer: an untrained network favours no group and no member."""
-        weights = np.random.default_rng(seed).normal(0, 0.2, sum(map(math.prod, self._shapes))).astype(np.float32)
-        layers = self._split(weights)
-        layers.group_output[:] = layers.member_output[:] = 0
-        return weights
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp2(logits, out=logits)
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """Small products run several times faster on a copy than on a transposed view."""
-    return np.ascontiguousarray(matrices.mT)
-
-
-def _row_sums(rows: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, which is kept. On short rows a product with ones is much faster than ``sum``."""
-    length = rows.shape[-1]
-    return (rows.reshape(-1, length) @ np.ones(length, rows.dtype)).reshape(*rows.shape[:-1], 1)
-
-
-class Adam:
-    """The Adam optimiser (Kingma and Ba, 2015), changing ``weights`` in place."""
-
-    def __init__(self, weights: np.ndarray, rate: float, momentum: float = 0.9, memory: float = 0.99):
-        self._weights, self._rate, self._momentum, self._memory = weights, rate, momentum, memory
-        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
-        self._steps = 0
-
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against one gradient."""
-        self._steps += 1
-        # The tiny offset keeps the sums of unused weights from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self._sum *= self._momentum
-        self._sum += gradient
-        self._squares *= self._memory
-        self._squares += np.square(gradient, out=gradient)
-
-        in_sum, in_squares = ((1 - decay**self._steps) / (1 - decay) for decay in (self._momentum, self._memory))
-        change = np.sqrt(self._squares, out=gradient)
-        change += 1e-6
-        np.divide(self._sum, change, out=change)
-        change *= self._rate * math.sqrt(in_squares) / in_sum
-        self._weights -= change
+        hidden[:, -1] = 1
+        return _Context(pairs, embedded, queries, keys, attention, attended, hidden)
+
+    def _choose(self, run: _Context, targets: np.ndarray, counted: np.ndarray) -> Choices:
+        return Choices(self._tree, self.layers["output"], run.hidden, targets.ravel(), counted.ravel())
+
+    def _initialise(self, width: int, seed: int) -> None:
+        """An untrained network predicts every symbol by its count, and a pair that it never meets adds nothing."""
+        draw = np.random.default_rng(seed)
+        for name in ("token", "position", "query", "value"):
+            self.layers[name][:] = draw.normal(0, 0.2, self.layers[name].shape)
+        self.layers["output"][:] = self._tree.initial_weights(width)
+        for squares in self._squares.values():
+            squares[:] = _INITIAL_SQUARES
+
+
+def _sum_by_row(rows: np.ndarray, columns: np.ndarray) -> Slope:
+    """Add up the slopes of the places that used the same row of an embedding. ``columns`` has one entry a place."""
+    order = rows.argsort(kind="stable")
+    ordered = rows.take(order)
+    is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    group = np.empty_like(order)
+    group[order] = np.cumsum(is_new) - 1
+    distinct = ordered[is_new].astype(np.intp)
+    sums = np.zeros((len(columns), len(distinct)), columns.dtype)
+    for total, column in zip(sums, columns, strict=True):
+        np.add.at(total, group, column)
+    return Slope(distinct, transposed(sums))

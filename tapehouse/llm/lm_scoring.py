@@ -1,7 +1,7 @@
 """Score documents with a causal self-attention model that is trained on the corpus's own subword ids.
 
-A subword's probability is that of its frequency class, which the network predicts from the tokens before it, times
-its add-one share of that class in the training corpus. Both parts learn from every token of every training document.
+The network predicts each subword from the tokens before it, and learns from every token of every training document.
+Corpus counts only shape its output tree and give it a starting point.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.attention import Adam, Architecture, Network, Windows
+from tapehouse.llm.attention import Architecture, Network, Windows
 from tapehouse.llm.averaging import averaged_pass
 from tapehouse.llm.batches import (
     LONG_SLICE_BYTES,
@@ -28,10 +28,11 @@ from tapehouse.llm.batches import (
 )
 from tapehouse.llm.sampling import lot_of
 from tapehouse.llm.subwords import Vocabulary
+from tapehouse.llm.tree_softmax import Tree
 
-# One epoch in three phases: the share of the documents used by the end of each, and its learning rate. The copies are
-# averaged after each phase, and the short first one lets them agree on a starting point.
-SCHEDULE = ((0.1, 0.04), (0.4, 0.02), (1.0, 0.008))
+# One epoch in four phases: the share of the documents used by the end of each, and a factor on its learning rates. The
+# copies are averaged after each phase, and the short first ones let them agree on a starting point.
+SCHEDULE = ((0.02, 1.0), (0.12, 1.0), (0.45, 1.0), (1.0, 0.7))
 
 _TOKENS_PER_STEP = 3840
 _TOKENS_PER_TRAINER = 4 << 20
@@ -42,37 +43,26 @@ class Symbols:
     """The network's alphabet: each subword seen in training, the end of a text, and one symbol for all the rest."""
 
     of_id: np.ndarray
-    class_of: np.ndarray
-    log10_share: np.ndarray
+    tree: Tree
+    n_unseen: int
 
     END = 0
     UNSEEN = 1
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, documents: int, classes: int) -> Symbols:
-        """Divide the symbols, most frequent first, into at most ``classes`` classes of about equal total count."""
+    def from_counts(cls, counts: np.ndarray, documents: int, arity: int) -> Symbols:
+        """Number the symbols and build their tree from add-one counts."""
         is_seen = counts > 0
         unseen = len(counts) - int(is_seen.sum())
-        smoothed = np.r_[documents + 1, min(unseen, 1), counts[is_seen] + 1].astype(np.float64)
-        order = np.argsort(-smoothed, kind="stable")[: np.count_nonzero(smoothed)]
-        before = np.zeros_like(smoothed)
-        before[order] = np.cumsum(smoothed[order]) - smoothed[order]
-        class_of = np.unique((classes * before / smoothed.sum()).astype(int), return_inverse=True)[1]
-
-        share = smoothed / np.bincount(class_of, smoothed)[class_of]
-        share[cls.UNSEEN] = share[cls.UNSEEN] / unseen if unseen else 1
+        smoothed = np.r_[documents + 1, min(unseen, 1), counts[is_seen] + 1]
         of_id = np.where(is_seen, cls.UNSEEN + np.cumsum(is_seen), cls.UNSEEN)
-        return cls(of_id.astype(id_type(len(share))), class_of.astype(id_type(classes)), np.log10(share))
+        return cls(of_id.astype(id_type(len(smoothed))), Tree.from_counts(smoothed, arity), unseen)
 
     def targets(self, ids: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols to predict in a batch of documents, each closed by the end symbol, and the offsets between."""
         subwords, offsets = _unpack(ids, len(self.of_id))
         return np.insert(self.of_id.take(subwords), offsets[1:], self.END), offsets + np.arange(len(offsets))
 
-    def examples(self, targets: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each window's inputs, classes and counted places. The end symbol is also a document's first input."""
-        return windows.cut(np.roll(targets, 1)), windows.cut(self.class_of.take(targets)), windows.counted()
-
 
 @dataclass(frozen=True)
 class AttentionModel:
@@ -84,13 +74,13 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: pa.BinaryArray) -> np.ndarray:
         """The log10 probability of each document's subwords followed by the end of the text."""
-        network = Network(self.shape, len(self.symbols.class_of), self.weights)
-        targets, offsets = self.symbols.targets(ids)
+        network = Network(self.shape, self.symbols.tree, self.weights)
+        symbols, offsets = self.symbols.targets(ids)
         windows = Windows(offsets, self.shape.context, self.shape.stride)
-        inputs, classes, counted = self.symbols.examples(targets, windows)
-        chances = [network.class_probabilities(inputs[step], classes[step], counted[step]) for step in _steps(inputs)]
-        of_classes = np.log10(np.concatenate(chances)[counted])
-        return np.add.reduceat(self.symbols.log10_share.take(targets) + of_classes, offsets[:-1])
+        inputs, targets, counted = _examples(symbols, windows)
+        scores = [network.log10_probabilities(inputs[s], targets[s], counted[s]).sum(axis=1) for s in _steps(inputs)]
+        unseen = np.diff(np.flatnonzero(symbols == Symbols.UNSEEN).searchsorted(offsets))
+        return np.bincount(windows.document, np.concatenate(scores)) - unseen * math.log10(self.symbols.n_unseen or 1)
 
 
 def id_type(vocabulary_size: int) -> np.dtype:
@@ -118,7 +108,7 @@ def train_attention_model(
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
     spread_by: Sequence[str] = ("doc_id",),
 ) -> AttentionModel:
-    """Train on the ``ids`` of all rows, for one epoch, by minibatch Adam in every task and averaging between phases.
+    """Train on the ``ids`` of all rows, for one epoch, by Adagrad in every task and averaging between phases.
 
     Repeated rows are learned from as often as they occur. Without rows the result is still a proper distribution.
     Rows are dealt by hash to as many trainers as their tokens call for, so their partitioning changes no weight.
@@ -126,15 +116,14 @@ def train_attention_model(
     """
     encoded = encoded.select(_ids().alias("ids"), F.xxhash64(_ids(), *spread_by).alias("turn"))
     counts, documents = _count_subwords(encoded, vocabulary_size)
-    symbols = Symbols.from_counts(counts, documents, shape.classes)
-    shape = replace(shape, classes=int(symbols.class_of.max()) + 1)
-    model = AttentionModel(shape, symbols, Network(shape, len(symbols.class_of)).weights)
+    symbols = Symbols.from_counts(counts, documents, shape.arity)
+    model = AttentionModel(shape, symbols, Network(shape, symbols.tree).weights)
     lot, used = lot_of("turn"), 0.0
-    for share, rate in schedule:
+    for share, pace in schedule:
         trainers = max(math.ceil((share - used) * counts.sum() / _TOKENS_PER_TRAINER), 1)
         trainer = F.pmod("turn", F.lit(trainers)).cast("int")
         dealt = encoded.where((lot >= used) & (lot < share)).repartitionById(trainers, trainer)
-        model = _train_phase(model, dealt.sortWithinPartitions("turn"), rate)
+        model = _train_phase(model, dealt.sortWithinPartitions("turn"), pace)
         used = share
     return model
 
@@ -165,6 +154,11 @@ def _unpack(ids: pa.BinaryArray, vocabulary_size: int) -> tuple[np.ndarray, np.n
     return data.view(kind), byte_offsets // kind.itemsize
 
 
+def _examples(symbols: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's inputs, targets and counted places. The end symbol is also a document's first input."""
+    return windows.cut(np.roll(symbols, 1)), windows.cut(symbols), windows.counted()
+
+
 def _steps(windows: np.ndarray) -> Iterator[slice]:
     size = max(_TOKENS_PER_STEP // windows.shape[1], 1)
     return (slice(first, first + size) for first in range(0, len(windows), size))
@@ -186,20 +180,19 @@ def _count_subwords(encoded: DataFrame, vocabulary_size: int) -> tuple[np.ndarra
     return totals[:-1], int(totals[-1])
 
 
-def _train_phase(model: AttentionModel, encoded: DataFrame, rate: float) -> AttentionModel:
-    shape, symbols = model.shape, model.symbols
+def _train_phase(model: AttentionModel, encoded: DataFrame, pace: float) -> AttentionModel:
+    shape, alphabet = model.shape, model.symbols
 
     def improve(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
-        network, optimiser = Network(shape, len(symbols.class_of), weights), Adam(weights, rate)
-        shuffler, tokens = np.random.default_rng(0), 0
+        network, shuffler, tokens = Network(shape, alphabet.tree, weights), np.random.default_rng(0), 0
         for batch in small_batches(batches, "ids"):
-            targets, offsets = symbols.targets(batch["ids"])
+            symbols, offsets = alphabet.targets(batch["ids"])
             windows = Windows(offsets, shape.context, stride=shape.context)
             order = shuffler.permutation(len(windows))
-            inputs, classes, counted = (rows.take(order, axis=0) for rows in symbols.examples(targets, windows))
+            inputs, targets, counted = (rows.take(order, axis=0) for rows in _examples(symbols, windows))
             for step in _steps(inputs):
-                optimiser.step(network.gradient(inputs[step], classes[step], counted[step]))
-            tokens += len(targets)
+                network.learn(inputs[step], targets[step], counted[step], pace)
+            tokens += len(symbols)
         return tokens
 
     return replace(model, weights=averaged_pass(encoded, model.weights, improve))

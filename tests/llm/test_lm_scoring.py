@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +22,37 @@ from tapehouse.llm.lm_scoring import (
     train_attention_model,
     with_subword_ids,
 )
+from tapehouse.llm.tree_softmax import Tree
 from tapehouse.llm.unigram import unigram_scores
 from tapehouse.session import stored
 from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, by_id, documents, odd_documents
 
-TINY = Architecture(width=4, context=6, stride=4, classes=3)
+TINY = Architecture(width=4, context=6, stride=4, pair_bits=3, arity=3)
+COUNTS = np.array([9, 1, 4, 4, 2, 1, 30, 7])
 
 
-def random_network(symbols: int, shape: Architecture = TINY) -> Network:
-    return Network(shape, symbols, np.random.default_rng(3).normal(0, 0.6, len(Network(shape, symbols).weights)))
+def random_network(tree: Tree, shape: Architecture = TINY) -> Network:
+    untrained = Network(shape, tree).weights
+    return Network(shape, tree, untrained + np.random.default_rng(3).uniform(-0.9, 0.9, len(untrained)))
 
 
 def softmax(bits: np.ndarray) -> np.ndarray:
     return 2**bits / (2**bits).sum()
 
 
-def next_class_by_hand(network: Network, inputs: list[int]) -> np.ndarray:
-    """The class probabilities after one context, with no batching and no mask."""
-    embedding, position, query, value, group_output, member_output = network._layers
-    seen = embedding[inputs] + position[: len(inputs)]
+def chance_by_hand(network: Network, tree: Tree, inputs: list[int], target: int) -> float:
+    """The probability of one symbol after one context, with no batching, no mask and no blocks."""
+    token, pair, position, query, value, output = network.layers.values()
+    keys = [(before + 1) * 2**16 + symbol for before, symbol in pairwise([-1, *inputs])]
+    pairs = [key * 2654435761 % 2**32 // 2 ** (32 - TINY.pair_bits) for key in keys]
+    seen = token[inputs] + pair[pairs] + position[: len(inputs)]
     hidden = np.tanh(seen[-1] + softmax(seen @ (seen[-1] @ query) / TINY.width) @ seen @ value)
-    # Of three classes, two form the first group and one the second.
-    first_group, second_group = softmax(group_output @ hidden)
-    return np.r_[first_group * softmax(member_output[0] @ hidden), second_group]
+    chance, item = 1.0, target
+    while tree.above[item] >= 0:
+        node, child = divmod(tree.above[item], TINY.arity)
+        chance *= softmax(np.r_[hidden[:-1], 1] @ output[node])[child]
+        item = len(token) + node
+    return chance
 
 
 @pytest.mark.parametrize("stride", [1, 4, 6])
@@ -53,51 +62,72 @@ def test_windows_count_every_token_exactly_once(stride):
     assert windows.cut(np.arange(offsets[-1]))[windows.counted()].tolist() == list(range(offsets[-1]))
 
 
+def test_frequent_symbols_take_the_fewest_choices():
+    assert Tree.from_counts(np.array([8, 1, 4, 2, 1]), arity=2).depths.tolist() == [1, 4, 2, 3, 4]
+    assert Tree.from_counts(COUNTS, arity=3).depths.tolist() == [1, 4, 3, 2, 3, 4, 1, 2]
+
+
 def test_gradient_matches_finite_differences():
-    draw, network = np.random.default_rng(0), random_network(5)
-    inputs, classes, counted = draw.integers(5, size=(3, 6)), draw.integers(3, size=(3, 6)), draw.random((3, 6)) < 0.8
+    draw, tree = np.random.default_rng(0), Tree.from_counts(COUNTS, TINY.arity)
+    network = random_network(tree)
+    batch = (*draw.integers(len(COUNTS), size=(2, 9, 6)), draw.random((9, 6)) < 0.8)
 
     def surprise(change: np.ndarray) -> float:
-        moved = Network(TINY, 5, network.weights + change)
-        return -np.log2(moved.class_probabilities(inputs, classes, counted))[counted].mean()
+        return -Network(TINY, tree, network.weights + change).log10_probabilities(*batch).sum() / math.log10(2)
 
+    found = Network(TINY, tree, np.zeros_like(network.weights))
+    for name, (rows, values) in network.gradient(*batch).items():
+        found.layers[name][rows] = values
     expected = [(surprise(step) - surprise(-step)) / 2e-6 for step in np.eye(len(network.weights)) * 1e-6]
-    np.testing.assert_allclose(network.gradient(inputs, classes, counted), expected, atol=1e-6)
+    np.testing.assert_allclose(found.weights, expected, atol=1e-6)
 
 
-@pytest.mark.parametrize("classes", [1, 2, 3, 5, 9, 50, 63, 64, 300])
-def test_the_classes_after_one_context_share_a_probability_of_one(classes):
-    shape = replace(TINY, classes=classes)
-    inputs = np.tile(np.arange(shape.context), (classes, 1))
-    every_class = np.repeat(np.arange(classes, dtype=id_type(classes)), shape.context).reshape(inputs.shape)
-    chances = random_network(shape.context, shape).class_probabilities(inputs, every_class, np.ones(inputs.shape, bool))
-    np.testing.assert_allclose(chances.sum(axis=0), 1)
+@pytest.mark.parametrize("arity", [2, 3, 16])
+@pytest.mark.parametrize("symbols", [1, 2, 3, 5, 16, 17, 64, 300])
+def test_the_symbols_after_one_context_share_a_probability_of_one(symbols, arity):
+    shape, tree = replace(TINY, arity=arity), Tree.from_counts(1 + np.arange(symbols) ** 2, arity)
+    inputs = np.tile(np.arange(shape.context) % symbols, (symbols, 1))
+    every_symbol = np.repeat(np.arange(symbols, dtype=id_type(symbols)), shape.context).reshape(inputs.shape)
+    scores = random_network(tree, shape).log10_probabilities(inputs, every_symbol, np.ones(inputs.shape, bool))
+    np.testing.assert_allclose((10**scores).sum(axis=0), 1)
 
 
 @pytest.mark.parametrize("counts", [[9, 0, 4, 4, 0, 1], [5, 1, 2], [0, 0]])
-def test_all_ids_and_the_end_share_out_each_class_whole(counts):
-    symbols = Symbols.from_counts(np.array(counts), documents=2, classes=3)
-    everything = np.r_[symbols.of_id, Symbols.END]
-    np.testing.assert_allclose(np.bincount(symbols.class_of[everything], 10 ** symbols.log10_share[everything]), 1)
+def test_an_untrained_model_gives_add_one_shares_and_unseen_ids_share_one_count(counts):
+    symbols = Symbols.from_counts(np.array(counts), documents=2, arity=TINY.arity)
+    model = AttentionModel(TINY, symbols, Network(TINY, symbols.tree).weights)
+    end, *with_end = 10 ** model.log10_probabilities(pa.array([b"", *(bytes([id_]) for id_ in range(len(counts)))]))
+    smoothed = np.array([3, *(count + 1 if count else 1 / counts.count(0) for count in counts)])
+    np.testing.assert_allclose([end, *(np.array(with_end) / end)], smoothed / smoothed.sum(), rtol=1e-5)
 
 
 def test_batched_windows_score_like_one_token_at_a_time():
-    symbols = Symbols.from_counts(np.array([9, 0, 4, 4, 0, 1]), documents=2, classes=3)
-    network = random_network(len(symbols.class_of))
+    symbols = Symbols.from_counts(np.array([9, 0, 4, 4, 0, 1]), documents=2, arity=TINY.arity)
+    network = random_network(symbols.tree)
     texts = [np.random.default_rng(size).integers(6, size=size, dtype=id_type(6)) for size in (0, 1, 5, 6, 9, 10, 31)]
 
     def by_hand(ids: np.ndarray) -> float:
-        tokens, total = [Symbols.END, *symbols.of_id[ids], Symbols.END], 0.0
+        tokens, total = [Symbols.END, *symbols.of_id[ids].tolist(), Symbols.END], 0.0
         for place, target in enumerate(tokens[1:]):
             start = max(math.ceil((place + 1 - TINY.context) / TINY.stride), 0) * TINY.stride
-            chance = next_class_by_hand(network, tokens[start : place + 1])[symbols.class_of[target]]
-            total += math.log10(chance) + symbols.log10_share[target]
+            chance = chance_by_hand(network, symbols.tree, tokens[start : place + 1], target)
+            total += math.log10(chance / 2 if target == Symbols.UNSEEN else chance)
         return total
 
     found = AttentionModel(TINY, symbols, network.weights).log10_probabilities(pa.array([t.tobytes() for t in texts]))
     np.testing.assert_allclose(found, list(map(by_hand, texts)))
 
 
+def test_context_decides_between_two_rare_symbols_of_one_node():
+    tree = Tree.from_counts(COUNTS, TINY.arity)
+    assert tree.above[1] // TINY.arity == tree.above[5] // TINY.arity
+    network, counted = Network(TINY, tree), np.ones((2, 6), bool)
+    inputs, targets = np.repeat([[[0], [6]], [[1], [5]]], 6, axis=2)
+    for _ in range(100):
+        network.learn(inputs, targets, counted)
+    assert 10 ** network.log10_probabilities(inputs, targets, counted).min() > 0.9
+
+
 def test_copies_are_averaged_by_their_examples(spark):
     def add_mean_id(weights, batches):
         ids = [number for batch in batches for number in batch["id"].to_pylist()]
@@ -166,3 +196,19 @@ def test_held_out_sample_documents_are_predicted_better_than_by_subword_counts(s
     held = [doc_id for doc_id in texts if scores[doc_id][0]]
     counts = np.array([*Counter(token for doc_id in held for token in tokenizer.encode(texts[doc_id]).ids).values()])
     assert sum(scores[doc_id][1] for doc_id in held) > 0.9 * counts @ np.log10(counts / counts.sum())
+
+
+def test_held_out_sample_documents_are_predicted_better_than_by_a_smoothed_bigram(spark, sample, tokenizer):
+    scores = by_id(plans.language_model_scores(spark, sample), "held_out", "score")
+    training, held = Counter(), Counter()
+    for doc_id, text in by_id(plans.read_table(spark, sample, "documents"), "text").items():
+        (held if scores[doc_id][0] else training).update(pairwise([None, *tokenizer.encode(text or "").ids, None]))
+    counts, followers = Counter(after for _, after in training.elements()), Counter(before for before, _ in training)
+    total = counts.total() + tokenizer.get_vocab_size() + 1
+
+    def witten_bell(before, after) -> float:
+        kinds = max(followers[before], 1)
+        return (training[before, after] + kinds * (counts[after] + 1) / total) / (counts[before] + kinds)
+
+    bigram = sum(times * math.log10(witten_bell(*pair)) for pair, times in held.items())
+    assert sum(score for is_held_out, score in scores.values() if is_held_out) > bigram

@@ -11,7 +11,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.catalog.financial import HISTORY_START
@@ -66,10 +66,23 @@ def _condense(steps: DataFrame) -> DataFrame:
 
     expose_library(steps.sparkSession)
     dealt = steps.toDF("ts_code", "block", "turn", "needs", "gives").dropna().repartition("ts_code", "block")
-    ordered = dealt.sortWithinPartitions("ts_code", "block", "turn", F.desc("needs"))
+    ordered = without_idle_steps(dealt).sortWithinPartitions("ts_code", "block", "turn", F.desc("needs"))
     return ordered.select(*names).mapInArrow(condense, "ts_code string, block bigint, needs bigint, gives bigint")
 
 
+def without_idle_steps(steps: DataFrame) -> DataFrame:
+    """Drop the steps that plainly move no cursor, so that re-pulls and retries never reach Python.
+
+    Such a step ends within an earlier one of its block that starts from nothing, or needs no less and gives no more
+    than the step just before it. A block's first step always stays.
+    """
+    in_turn = Window.partitionBy("ts_code", "block").orderBy("turn", F.desc("needs"))
+    needs, gives = F.col("needs"), F.col("gives")
+    reached = F.max(F.when(needs == _NO_CURSOR, gives)).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    repeats = (needs >= F.lag(needs).over(in_turn)) & (gives <= F.lag(gives).over(in_turn))
+    return steps.withColumn("is_idle", (gives <= reached) | repeats).where("is_idle IS NOT TRUE").drop("is_idle")
+
+
 def compose_steps(steps: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Steps whose ``needs`` and ``gives`` both rise, of which the last that a cursor qualifies for does it all."""
     needs, gives = [_NO_CURSOR], [_NO_CURSOR]

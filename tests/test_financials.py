@@ -12,7 +12,7 @@ from tapehouse import Deliveries, MarketData, Warehouse, sync
 from tapehouse.catalog import table_named
 from tapehouse.functions.dates import shift_day
 from tapehouse.jobs.financials import compact_mirror, load_mirror, next_requests, stock_cursors
-from tapehouse.operators import financials, stock_cursors
+from tapehouse.operators import financials
 from tapehouse.operators.stock_cursors import advance_stock_cursors, compose_steps
 from tapehouse.session import literal_rows
 from tests.builders import data_files, deliveries, failing_commits, frame, listed, opened_paths, stopped_before_writing
@@ -216,7 +216,7 @@ def test_a_stock_with_very_many_responses_gets_its_cursor(spark):
 
 
 def test_re_pulls_and_retries_are_dropped_before_the_fold(monkeypatch):
-    def fold_few(steps, fold=stock_cursors.compose_steps):
+    def fold_few(steps, fold=compose_steps):
         steps = list(steps)
         assert len(steps) <= 4
         return fold(steps)
@@ -226,7 +226,7 @@ def test_re_pulls_and_retries_are_dropped_before_the_fold(monkeypatch):
     # The late window counts only when it comes again, after the gap before it is filled.
     windows = [history, *re_pulls, *[late] * 20, *[gap] * 20, *[late] * 20]
     batch = responses(*(response(seq, *window) for seq, window in enumerate(windows)))
-    monkeypatch.setattr(stock_cursors, "compose_steps", fold_few)
+    monkeypatch.setattr("tapehouse.operators.stock_cursors.compose_steps", fold_few)
     assert listed(advance_stock_cursors(None, batch)) == [(STOCK, "20240229")]
     assert listed(advance_stock_cursors(None, batch.where(f"seq < {len(windows) - 20}"))) == [(STOCK, "20240131")]
 

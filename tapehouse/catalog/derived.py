@@ -96,15 +96,13 @@ NEWS_TABLES = (
     _derived(
         "news_fetches",
         "api src day run_id:l fetch_id:l win_start win_end n_rows:l saturated:b error fetched_at:ts last_seq:l",
-        kept=typed("load_id"),
-        partition_by=("load_id",),
+        log_of="news_items",
     ),
     _derived(
         "news_days",
         "api src day n_runs:l failed_windows:l saturated_windows:l done:b n_rows:l",
         date_column="day",
-        key_column="api",
-        partition_by=("api",),
+        partition_by=("day",),
     ),
 )
 

@@ -14,6 +14,7 @@ from tapehouse.catalog import Table, table_named
 from tapehouse.catalog.financial import HISTORY_START, MirrorLogs
 from tapehouse.functions.dates import NO_YEAR, require_day
 from tapehouse.jobs.report import LoadReport
+from tapehouse.jobs.upkeep import merge_small_loads
 from tapehouse.operators.arrivals import keep_latest, union_shards
 from tapehouse.operators.conform import conform
 from tapehouse.operators.financials import (
@@ -45,7 +46,8 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame, strict: It
 
     A run costs what it changes. It opens only the buckets of the requested stocks and the years of their windows, and
     rewrites nothing: it adds its records, and tombstones by which reads skip the replaced ones. Those and the cursors
-    take effect in one commit, so a run that fails anywhere leaves all as it was.
+    take effect in one commit, so a run that fails anywhere leaves all as it was. Now and then a run first merges the
+    small loads of earlier ones.
 
     Three tables tell what the run did. ``rejected_responses`` lists the responses that changed nothing, with the
     reason. ``unreadable_numbers`` lists every declared number that came as other text: it is stored as null, or, in
@@ -60,6 +62,7 @@ def load_mirror(store: Warehouse, table: Table, responses: DataFrame, strict: It
     if batch.last_seq is None:
         return LoadReport(table.name, last_date=cursor.last_date)
 
+    merge_small_loads(store, table.name)
     accepted = assessed.where(F.col("verdict") == ACCEPTED)
     records, known_stocks = _within_reach(store, table, assessed, batch)
     changes = stored(date_changes(records, accepted, table), "date-changes")

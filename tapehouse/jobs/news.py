@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.catalog import table_named
 from tapehouse.functions.dates import DateRange
+from tapehouse.jobs.upkeep import merge_small_loads
 from tapehouse.operators.news import (
     fetch_log,
     items_of,
@@ -36,23 +37,26 @@ def archive_folder(store: Warehouse) -> str:
 def sync_news(store: Warehouse, fetched: DataFrame) -> DataFrame:
     """Take in the rows fetched since the last run, and return their counts per run and source.
 
-    The rows are archived and logged per request, and days are marked done; those steps can be repeated without effect.
-    The changed stories, their revisions, the title index and the cursor then take effect in one commit.
+    The rows are archived, and the days that they ask for are judged anew; those steps can be repeated without effect.
+    The changed stories, their revisions, the title index, the request log and the cursor take effect in one commit.
     """
     cursor = Ledger(store).cursor("news_items")
     if cursor.last_seq is not None:
         fetched = fetched.where(F.col("seq") > cursor.last_seq)
     requests = materialize(fetch_log(fetched))
-    last_seq, first_day, last_day = requests.agg(F.max("last_seq"), F.min("day"), F.max("day")).first()
+    last_seq, days = requests.agg(F.max("last_seq"), F.collect_set("day")).first()
+    first_day, last_day = min(days, default=None), max(days, default=None)
 
     if last_seq is not None:
+        merge_small_loads(store, "news_items")
         archived = read_archive(store.spark, archive_folder(store), DateRange(first_day, last_day)).select("seq")
         archive_raw(fetched.join(archived, "seq", "left_anti"), archive_folder(store))
     with store.one_commit() as staged:
         changes = merge_stories(staged, fetched)
         if last_seq is not None:
-            store.write_partitions("news_fetches", requests.withColumn("load_id", F.lit(cursor.next_load_id)))
-            store.write_partitions("news_days", news_day_status(store.read("news_fetches")))
+            staged.append_load("news_fetches", requests)
+            earlier = store.scan("news_fetches").where(F.col("day").isin(days) | F.col("day").isNull())
+            store.write_partitions("news_days", news_day_status(earlier.unionByName(requests)))
             Ledger(staged).advance_to("news_items", Cursor(last_day, last_seq))
     return news_load_stats(changes, requests)
 

@@ -8,7 +8,7 @@ The record is kept in two files that are written in turn, so a torn write leaves
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -20,14 +20,14 @@ SLOT, LOAD = "slot", "load"
 
 @dataclass(frozen=True)
 class Commit:
-    """The slot in use for each partition, by its path; the loads of each table; and its columns if they are open.
+    """The slot in use for each partition, by its path; each table's loads with their row counts; and its open columns.
 
     ``batch`` names the last batch of a stream that was applied, so that a replay can be recognised.
     """
 
     slots: Mapping[str, int] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    loads: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    loads: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
     batch: str | None = None
     number: int = 0
 

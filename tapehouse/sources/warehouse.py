@@ -190,7 +190,7 @@ class Warehouse(TableSource):
         columns = {name: table.stored_columns[name] for name in table.required_on_delivery}
         columns |= commit.columns.get(table.name, {})
         loads = commit.loads.get(table.name)
-        if not (paths := loads and self._find(table, {**patterns, LOAD: files.any_of(loads)})):
+        if not (paths := loads and self._find(table, {LOAD: files.any_of(loads), **patterns})):
             return literal_rows(self.spark, [], as_schema(columns))
         levels = dict.fromkeys((LOAD, *table.partition_by), "string")
         return self._reader(table).schema(as_schema(levels | columns)).parquet(*paths).selectExpr(*map(quoted, columns))
@@ -282,17 +282,31 @@ class Warehouse(TableSource):
         for owner in before:
             self._commit(owner, Commit({path: slots[path] for path in owners if owners[path] == owner}))
 
+    def load_sizes(self, name: str) -> Mapping[str, int]:
+        """The committed loads of a log, each with its number of rows."""
+        return self.last_commit(table_named(name).log_of).loads.get(name, {})
+
     def append_load(self, name: str, rows: DataFrame, replacing: bool = False) -> None:
         """Add rows to a log by commit, in a new folder. With ``replacing``, the earlier loads no longer count."""
+        self._write_load(name, rows, self.load_sizes(name) if replacing else ())
+
+    def merge_loads(self, name: str, loads: Collection[str]) -> int:
+        """Replace some loads of a log, by commit, with one that has the same rows, and return their number."""
+        if not loads or not set(loads) <= set(self.load_sizes(name)):
+            raise ValueError(f"only committed loads of {name} can be merged")
+        return self._write_load(name, self._open_log(table_named(name), {LOAD: files.any_of(loads)}), loads)
+
+    def _write_load(self, name: str, rows: DataFrame, replaced: Collection[str]) -> int:
         table = table_named(name)
         before = self.last_commit(table.log_of)
         load = f"{before.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         folder, placed = f"{self.location(name)}/{LOAD}={load}", with_folder_levels(rows, table)
-        loads = [] if replacing else list(before.loads.get(name, ()))
-        if write_rows(table, placed, folder, "errorifexists", {"n_rows": F.count("*")})["n_rows"]:
-            loads.append(load)
+        loads = {earlier: size for earlier, size in before.loads.get(name, {}).items() if earlier not in replaced}
+        if n_rows := write_rows(table, placed, folder, "errorifexists", {"n_rows": F.count("*")})["n_rows"]:
+            loads[load] = n_rows
         columns = {name: {**before.columns.get(name, {}), **dict(rows.dtypes)}} if table.open_schema else {}
         self._commit(table.log_of, Commit(columns=columns, loads={name: loads}))
+        return n_rows
 
     def append_loads(self, loads: Mapping[str, DataFrame], replacing: bool = False) -> None:
         """:meth:`append_load` for several logs side by side. Logs of one table need a view from :meth:`one_commit`."""

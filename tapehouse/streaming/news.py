@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapehouse.jobs.news import merge_stories
+from tapehouse.jobs.upkeep import merge_small_loads
 from tapehouse.sources import Warehouse
 from tapehouse.sources.ledger import Cursor, Ledger
 from tapehouse.streaming.landing import Landing
@@ -18,12 +19,14 @@ def stream_news(store: Warehouse, landing: Landing) -> StreamingQuery:
     """Fold fetches, which must land in arrival order, into the stored items. A story of any age can be revised.
 
     A batch's changes take effect in one commit with its name, so a replayed batch is recognised and skipped.
+    Earlier batches are merged now and then, so a stream that never stops does not pile up folders to read.
     """
     landing.require_whole_drops("news fetches")
 
     def merge_batch(batch: DataFrame, load_id: str) -> None:
         if store.last_commit("news_items").batch == load_id:
             return
+        merge_small_loads(store, "news_items")
         with store.one_commit() as staged:
             changes = merge_stories(staged, batch)
             Ledger(staged).advance_to("news_items", Cursor(last_seq=changes.selectExpr("max(seq)").first()[0]))

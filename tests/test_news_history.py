@@ -10,7 +10,7 @@ import pytest
 
 from tapehouse import MarketData, sync_news
 from tapehouse.jobs.news import compact_news, story_versions
-from tapehouse.operators.news import observe, upsert_news
+from tapehouse.operators.news import fetch_log, news_day_status, observe, upsert_news
 from tapehouse.sources.ledger import Ledger
 from tests.builders import EVENING, data_files, failing_commits, fetched, listed
 
@@ -85,3 +85,20 @@ def test_items_revisions_index_and_cursor_change_together_or_not_at_all(store, t
     sync_news(store, rows)
     assert state() == (["B", "C"], ["A"], 2, 3)
     assert story_versions(store).count() == 3
+
+
+def test_a_load_judges_only_its_own_days_and_logs_its_requests_with_its_stories(store):
+    day_before = {"win_start": "2024-01-29 00:00:00", "win_end": "2024-01-29 23:59:59"}
+    failed = fetch(0, fetch_id=2, error="timeout", pub_time=None)
+    rows = fetched([fetch(0, **day_before), failed, fetch(1, "retried", fetch_id=3, run_id=2)])
+    sync_news(store, rows.where("seq <= 2"))
+    assert listed(store.read("news_days"), "day", "done") == [("20240129", True), ("20240130", False)]
+    untouched = data_files(f"{store.location('news_days')}/day=20240129")
+
+    with failing_commits():
+        sync_news(store, rows)
+    assert listed(store.read("news_fetches"), "fetch_id") == [1, 2]
+    sync_news(store, rows)
+    assert listed(store.read("news_fetches"), "fetch_id") == [1, 2, 3]
+    assert listed(store.read("news_days")) == listed(news_day_status(fetch_log(rows)))
+    assert untouched and data_files(f"{store.location('news_days')}/day=20240129") == untouched

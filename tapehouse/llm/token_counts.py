@@ -76,9 +76,12 @@ class TokenLedger:
         return self._read(chosen, "totals", _TOTALS)
 
     def journal(self, docs: DataFrame | None = None) -> DataFrame:
-        """All committed deltas, whose sums per group are the totals; or only the buckets that hold some ``docs``."""
+        """All committed deltas, whose sums per group are the totals; or only the buckets that hold some ``docs``.
+
+        Those up to the last :meth:`compact` come as their sums per document and group.
+        """
         buckets = range(_BUCKETS) if docs is None else docs.agg(F.collect_set(_bucket())).first()[0]
-        return self._read(self._commits() if buckets else [], f"deltas/bucket={files.any_of(buckets)}", _DELTAS)
+        return self._read(self._journal_parts() if buckets else [], f"deltas/bucket={files.any_of(buckets)}", _DELTAS)
 
     def is_committed(self, batch_id: str) -> bool:
         """Whether a batch of this id has taken effect."""
@@ -109,13 +112,28 @@ class TokenLedger:
         if self.is_committed(batch_id):
             return False
         commit = _Commit(f"{len(self._commits()):012d}", _digest(batch_id), uuid.uuid4().hex)
-        divided = spread_over_folders(_net(deltas).withColumn("bucket", _bucket()), ["bucket"])
-        divided.write.partitionBy("bucket").parquet(self._path(commit, "deltas"))
+        self._write_deltas(commit, deltas)
         changes = self._read([commit], "deltas/bucket=*", _DELTAS).drop("doc_id")
         _nonzero_sums(self.totals().unionByName(changes), *GROUP).write.parquet(self._path(commit, "totals"))
         files.make_marker(self.spark, f"{self.folder}/commits/{'-'.join(commit)}")
         return True
 
+    def compact(self) -> None:
+        """Sum the journal into each document's current counts, so that later batches read those instead of its history.
+
+        No total changes, of any batch, and committed ids stay known. Like a batch, a compaction counts from its marker
+        on, so one that stopped halfway has no effect. Without a batch since the last one, nothing is done.
+        """
+        parts = self._journal_parts()
+        if len(parts) > 1:
+            compaction = parts[-1]._replace(attempt=uuid.uuid4().hex)
+            self._write_deltas(compaction, self.journal())
+            files.make_marker(self.spark, f"{self.folder}/compactions/{'-'.join(compaction)}")
+
+    def _write_deltas(self, commit: _Commit, deltas: DataFrame) -> None:
+        divided = spread_over_folders(_net(deltas).withColumn("bucket", _bucket()), ["bucket"])
+        divided.write.partitionBy("bucket").parquet(self._path(commit, "deltas"))
+
     def _reversals(self, added: DataFrame, removed: DataFrame) -> DataFrame:
         """The negated journal rows of the documents that a batch revises or deletes."""
         version = F.struct("tokenizer_version")
@@ -130,7 +148,16 @@ class TokenLedger:
         return ended.select("doc_id", *GROUP, *((-F.col(name)).alias(name) for name in MEASURES))
 
     def _commits(self) -> list[_Commit]:
-        markers = files.matches(self.spark, f"{self.folder}/commits/[0-9]*")
+        return self._marked("commits")
+
+    def _journal_parts(self) -> list[_Commit]:
+        """The last compaction, if there is one, and the batches that it does not cover."""
+        compacted = self._marked("compactions")[-1:]
+        covered = compacted[0].number if compacted else ""
+        return compacted + [commit for commit in self._commits() if commit.number > covered]
+
+    def _marked(self, kind: str) -> list[_Commit]:
+        markers = files.matches(self.spark, f"{self.folder}/{kind}/[0-9]*")
         return sorted(_Commit(*marker.rpartition("/")[2].split("-")) for marker in markers)
 
     def _path(self, commit: _Commit, table: str) -> str:

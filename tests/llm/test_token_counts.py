@@ -8,7 +8,7 @@ import pytest
 from tapehouse.llm.token_counts import GROUP, MEASURES, TokenLedger, count_tokens
 from tapehouse.session import literal_rows
 from tapehouse.sources import files
-from tests.builders import opened_paths
+from tests.builders import listed, opened_paths
 from tests.llm.corpora import ODD_ROWS, as_on_a_cluster, documents, odd_documents
 
 COUNTS = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long, n_bytes long"
@@ -76,3 +76,29 @@ def test_odd_rows_are_all_counted_and_an_empty_batch_changes_nothing(spark, ledg
     ledger.commit("odd", count_tokens(odd_documents(spark), vocabulary))
     ledger.commit("empty", count_tokens(documents(spark, []), vocabulary))
     assert as_dict(ledger.totals()) == {group: tuple(sums) for group, sums in expected.items()}
+
+
+def test_a_compaction_leaves_one_row_per_document_and_changes_no_total(spark, ledger, monkeypatch):
+    def counts(*ids_and_tokens: tuple):
+        return literal_rows(spark, [(doc_id, "a", None, "v1", tokens, 1) for doc_id, tokens in ids_and_tokens], COUNTS)
+
+    ledger.compact()
+    ledger.commit("first", counts((1, 10), (2, 20), (None, 30)))
+    ledger.commit("second", counts((1, 11)), deleted=counts((2, 0)))
+    with monkeypatch.context() as unmarked:
+        unmarked.setattr(files, "make_marker", lambda *_: None)
+        ledger.compact()
+    assert ledger.journal().count() == 5
+
+    ledger.compact()
+    compacted = set(ledger.journal().inputFiles())
+    ledger.compact()
+    assert set(ledger.journal().inputFiles()) == compacted
+    assert listed(ledger.journal(), "doc_id", "n_docs", "n_tokens") == [(None, 1, 30), (1, 1, 11)]
+
+    with opened_paths() as paths:
+        ledger.commit("third", counts((1, 12)), deleted=counts((None, 0)))
+    assert not [path for path in paths if "/000000000000-" in path]
+    assert as_dict(ledger.totals()) == {("a", None, "v1"): (1, 12, 1)}
+    assert as_dict(ledger.totals(as_of="first")) == {("a", None, "v1"): (3, 60, 3)}
+    assert not ledger.commit("first", counts((5, 50)))

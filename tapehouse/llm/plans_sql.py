@@ -72,3 +72,34 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, c
 FROM docs LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_extract_all({_LOWERED}, '[^.,;:!?\x0A-\x0D]+')) AS piece FROM documents)
+), places AS (
+    SELECT lang, unnest(words) AS word, unnest(words[2:]) AS second_word, unnest(words[3:]) AS third_word FROM pieces
+), counts AS (
+    SELECT lang, [word] AS words, count(*) AS f FROM places GROUP BY ALL
+    UNION ALL SELECT lang, [word, second_word], count(*) FROM places WHERE second_word IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT lang, [word, second_word, third_word], count(*) FROM places
+    WHERE third_word IS NOT NULL GROUP BY ALL
+), cuts AS (
+    SELECT whole.lang, whole.words, k, front.words AS first_part, back.words AS rest,
+           whole.f AS a, front.f AS l, back.f AS r,
+           (1000000::HUGEINT * whole.f * whole.f // (front.f::HUGEINT * back.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10) AS whole
+    JOIN counts AS front ON front.lang = whole.lang AND front.words = whole.words[:k]
+    JOIN counts AS back ON back.lang = whole.lang AND back.words = whole.words[k + 1:]
+), absorbed AS (
+    SELECT lang, first_part AS words FROM cuts WHERE 100 * a >= 50 * l
+    UNION SELECT lang, rest FROM cuts WHERE 100 * a >= 50 * r
+), weakest AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts ANTI JOIN absorbed USING (lang, words)
+    QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

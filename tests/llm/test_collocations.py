@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tapehouse.llm.collocations import CollocationRules, cut_score, mine_collocations
 from tapehouse.llm.phrase_counts import Sharding
 from tapehouse.llm.plans import read_table, top_collocations
+from tapehouse.llm.plans_sql import TOP_COLLOCATIONS
 from tapehouse.llm.quotient_filter import KeySpace, Tally, filters_by_range, merge_filters
 from tests.builders import listed
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import as_on_a_cluster, document_rows, documents, odd_documents, prose
 
 
@@ -105,5 +107,7 @@ def test_odd_rows_and_no_rows(spark):
     assert mine_collocations(documents(spark, [])).count() == 0
 
 
-def test_the_sample_matches_a_count_by_hand(spark, sample):
-    assert listed(top_collocations(spark, sample)) == collocations_by_hand(read_table(spark, sample, "documents"))
+def test_the_sample_matches_a_count_by_hand_and_its_sql(spark, sample):
+    phrases = top_collocations(spark, sample)
+    assert listed(phrases) == collocations_by_hand(read_table(spark, sample, "documents"))
+    assert_same_rows(phrases, run_sql(sample, TOP_COLLOCATIONS))

@@ -7,7 +7,7 @@ may carry ``extras``: name and value pairs for columns that only some answers ha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,20 @@ def accepted_responses(responses: DataFrame, range_column: str) -> DataFrame:
     return assess_responses(responses, range_column).where(F.col("verdict") == ACCEPTED).drop("verdict")
 
 
+def narrow_records(responses: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Responses whose records keep only these columns: each as a field if they have one, and otherwise as an extra."""
+    fields = responses.schema["records"].dataType.elementType.names
+    from_extras = set(columns) - set(fields)
+
+    def narrowed(record: Column) -> Column:
+        kept = [record[name].alias(name) for name in fields if name in columns]
+        if from_extras and "extras" in fields:
+            kept.append(F.filter(record["extras"], lambda pair: _is_one_of(pair["name"], from_extras)).alias("extras"))
+        return F.struct(*kept)
+
+    return responses.withColumn("records", F.transform("records", narrowed))
+
+
 def response_records(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per record, with its ``response_seq``, its ``record_no`` from 1, and ``carried`` response columns."""
     numbered = responses.selectExpr("seq", *carried, "posexplode(records) AS (place, record)")

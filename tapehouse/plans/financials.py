@@ -20,6 +20,7 @@ from tapehouse.sources.ledger import Ledger
 
 _FEEDS = ("income", "balancesheet", "dividend")
 _FILING = ("ann_date", "end_date", "report_type", "update_flag")
+_EARNINGS = ("ts_code", *_FILING, "revenue", "n_income")
 _LATE_COLUMNS = ("rd_exp", "ebit", "ebitda", "carbon_cost")
 
 
@@ -100,10 +101,12 @@ def query_financial_tables(spark: SparkSession, folder: str) -> DataFrame:
 def financials_asof_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock and day with the latest income statement that was public by then."""
     deliveries = Deliveries(spark, folder)
-    return financials.latest_statements(deliveries.read("daily_basic"), AsLoaded(deliveries).read("income"))
+    income = AsLoaded(deliveries).statements("income", *_EARNINGS)
+    return financials.latest_statements(deliveries.read("daily_basic"), income)
 
 
 def financials_trailing_year(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock's single-quarter and trailing-twelve-month revenue and profit, with its return on equity."""
     mirror = AsLoaded(Deliveries(spark, folder))
-    return financials.trailing_year(mirror.read("income"), mirror.read("balancesheet"))
+    balance_sheets = mirror.statements("balancesheet", "ts_code", *_FILING, "total_assets", "total_liab")
+    return financials.trailing_year(mirror.statements("income", *_EARNINGS), balance_sheets)

@@ -36,7 +36,7 @@ from tapehouse.functions.dates import ALL_DATES, DateRange, not_after
 from tapehouse.operators.arrivals import first_deliveries, keep_latest, loadable_rows, union_shards
 from tapehouse.operators.calendar import monday_of
 from tapehouse.operators.conform import cast_columns, conform, require_columns
-from tapehouse.operators.financials import accepted_responses, replace_window, response_records
+from tapehouse.operators.financials import accepted_responses, narrow_records, replace_window, response_records
 from tapehouse.operators.minutes import normalize_minute_bars
 from tapehouse.operators.news import observe, published_on, upsert_news
 from tapehouse.operators.news_search import search_fetched
@@ -166,6 +166,10 @@ def _in_table_terms(rows: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
+def _mirror_of(accepted: DataFrame, table: Table) -> DataFrame:
+    return conform(replace_window(None, stored(accepted, "responses"), table), table)
+
+
 class AsLoaded(TableSource):
     """Deliveries seen through the rules by which loads settle repeats, without storing any table.
 
@@ -185,13 +189,24 @@ class AsLoaded(TableSource):
         if table.name == "news_items":
             return upsert_news(None, observe(self._deliveries.dataset(NEWS_DATASET)))
         if table.load is Load.MIRROR:
-            accepted = stored(accepted_responses(self._deliveries.feed(table.name), table.date_column), "responses")
-            return conform(replace_window(None, accepted, table), table)
+            return _mirror_of(self._accepted(table), table)
         rows = self._deliveries.read(table.name, dates, keys)
         if table.unique_by:
             return keep_latest(rows, table.unique_by)
         return rows if table.period is None else first_deliveries(loadable_rows(rows, table), table.load_unit)
 
+    def statements(self, name: str, *columns: str) -> DataFrame:
+        """Some declared columns of a financial table's mirror.
+
+        Unlike :meth:`read`, this stores no other field on the way, and searches the extras only if it needs one.
+        """
+        table = self._available(name)
+        needed = {"ts_code", table.date_column, *columns}
+        return _mirror_of(narrow_records(self._accepted(table), needed), table).select(*columns)
+
+    def _accepted(self, table: Table) -> DataFrame:
+        return accepted_responses(self._deliveries.feed(table.name), table.date_column)
+
     def stack(self, names: Sequence[str], dates: DateRange = ALL_DATES) -> DataFrame:
         """The rows of several tables; plain dated tables with one date column are settled in one pass."""
         unit = table_named(names[0]).load_unit

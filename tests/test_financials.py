@@ -15,6 +15,7 @@ from tapehouse.jobs.financials import compact_mirror, load_mirror, next_requests
 from tapehouse.operators import financials
 from tapehouse.operators.stock_cursors import advance_stock_cursors, compose_steps
 from tapehouse.session import literal_rows
+from tapehouse.sources import AsLoaded
 from tests.builders import data_files, deliveries, failing_commits, frame, listed, opened_paths, stopped_before_writing
 
 STOCK, OTHER = "000001.SZ", "600000.SH"
@@ -322,3 +323,19 @@ def test_a_statement_counts_from_the_day_after_its_announcement():
     days = frame("ts_code trade_date total_mv:d", [(STOCK, day, 1) for day in ("20240410", "20240411", "20240430")])
     panel = financials.latest_statements(days, statements)
     assert listed(panel, "trade_date", "revenue") == [("20240410", None), ("20240411", 1), ("20240430", 2)]
+
+
+def test_some_columns_of_a_mirror_equal_those_of_a_whole_read_and_no_others_are_stored(spark):
+    extras = [("rd_exp", "5"), ("rd_exp", "6"), ("revenue", "shadowed"), ("ebit", "7"), (None, "nameless")]
+    history = responses(
+        response(1, "20000101", "20241231", [record("20240401", 1, extras=extras), record("20240801", 2)]),
+        response(2, "20240701", "20241231", [record("20240901", 3), record("20240901", 3)]),
+        response(3, "20000101", "20241231", [record("20240401", 4, code=OTHER)]),
+    )
+    mirror = AsLoaded(Deliveries(spark, datasets={"income": history}))
+    columns = ("revenue", "rd_exp", "n_income")
+    expected = [(1, 5, None), (3, None, None), (3, None, None)]
+    assert listed(mirror.statements("income", *columns)) == listed(mirror.read("income"), *columns) == expected
+
+    kept = spark.read.parquet(*mirror.statements("income", "revenue").inputFiles())
+    assert kept.schema["records"].dataType.elementType.names == ["ts_code", "ann_date", "revenue"]

@@ -12,6 +12,7 @@ from tapehouse import Deliveries, MarketData, Warehouse, sync
 from tapehouse.catalog import table_named
 from tapehouse.functions.dates import shift_day
 from tapehouse.jobs.financials import compact_mirror, load_mirror, next_requests, stock_cursors
+from tapehouse.jobs.report import LoadReport
 from tapehouse.operators import financials
 from tapehouse.operators.stock_cursors import advance_stock_cursors, compose_steps
 from tapehouse.session import literal_rows
@@ -339,3 +340,26 @@ def test_some_columns_of_a_mirror_equal_those_of_a_whole_read_and_no_others_are_
 
     kept = spark.read.parquet(*mirror.statements("income", "revenue").inputFiles())
     assert kept.schema["records"].dataType.elementType.names == ["ts_code", "ann_date", "revenue"]
+
+
+def test_a_sync_loads_every_mirror_but_only_two_at_a_time(store, monkeypatch):
+    names = ["income", "balancesheet", "cashflow", "express"]
+    under_way, overlaps = set(), []
+
+    def watched_load(warehouse, table, delivered):
+        under_way.add(table.name)
+        overlaps.append(len(under_way))
+        report = load_mirror(warehouse, table, delivered)
+        under_way.remove(table.name)
+        return report
+
+    monkeypatch.setattr("tapehouse.jobs.sync.load_mirror", watched_load)
+    datasets = {
+        name: responses(response(1, "20000101", "20241231", [record("20240401", revenue)]))
+        for revenue, name in enumerate(names)
+    }
+    reports = sync(store, Deliveries(store.spark, datasets=datasets))
+    assert max(overlaps) == 2
+    assert reports == [LoadReport(name, n_rows=1, last_date="20241231") for name in names]
+    for revenue, name in enumerate(names):
+        assert listed(MarketData(store).query(name, fields="revenue")) == [revenue]
